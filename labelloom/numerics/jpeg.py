@@ -1,0 +1,132 @@
+"""JPEG bytes to RGB pixels: by Pillow where it is installed, else by a decoder for baseline files (ITU-T T.81)."""
+
+import importlib.util
+import io
+import re
+import struct
+from collections.abc import Callable
+from functools import lru_cache, partial
+
+import numpy as np
+
+START_OF_IMAGE = b"\xff\xd8"
+BASELINE_FRAME, CODE_TABLES, START_OF_SCAN, QUANTISERS, RESTART_INTERVAL = 0xFFC0, 0xFFC4, 0xFFDA, 0xFFDB, 0xFFDD
+END_OF_SCAN = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
+RESTART = re.compile(rb"\xff[\xd0-\xd7]")
+
+ZIGZAG = sorted(range(64), key=lambda i: (i // 8 + i % 8, i // 8 if (i // 8 + i % 8) % 2 else i % 8))
+COSINES = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) * np.array([[8**-0.5]] + [[0.5]] * 7)
+INVERSE_DCT = np.kron(COSINES, COSINES)[ZIGZAG].astype(np.float32)
+# What luma, blue chroma and red chroma each add to red, green and blue.
+YCBCR_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]], dtype=np.float32)
+
+
+def picture_decoder() -> Callable[[bytes], np.ndarray | None]:
+    """A task's decoder. It returns height x width x 3 bytes, or None for content that is no complete picture."""
+    has_pillow = importlib.util.find_spec("PIL") is not None
+    decode = _decode_with_pillow if has_pillow else partial(_decode_baseline, code_table=lru_cache(32)(_code_table))
+
+    def decode_or_none(content: bytes) -> np.ndarray | None:
+        try:
+            return decode(content)
+        except (ValueError, LookupError, ArithmeticError, OSError, struct.error):
+            return None
+
+    return decode_or_none
+
+
+def _decode_with_pillow(content: bytes) -> np.ndarray:
+    from PIL import Image
+
+    try:
+        return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
+    except (Image.DecompressionBombError, SyntaxError) as error:
+        raise ValueError("not a usable picture") from error
+
+
+def _code_table(definition: bytes) -> list[tuple]:
+    """For any next 16 bits: the bits that code and value take up, the zeros before the value, and the value's bits."""
+    table, symbols = [], list(reversed(definition[16:]))
+    for length, codes in enumerate(definition[:16], 1):
+        for _ in range(codes):
+            zeros, size = divmod(symbols.pop(), 16)
+            table += [(length + size, zeros, size)] * (1 << (16 - length))
+    return table[: 1 << 16] + [()] * ((1 << 16) - len(table))
+
+
+def _read_blocks(data: bytes, layout: list[tuple], units: int) -> np.ndarray:
+    """The coefficients of `units` coding units, each holding one block per (component, DC table, AC table)."""
+    words = np.frombuffer(data + bytes(8 - len(data) % 4), ">u4").tolist()
+    places, values, previous = [], [], [0] * len(layout)
+    buffer = buffered = fetched = 0
+    for block in range(units * len(layout)):
+        component, table, later_table = layout[block % len(layout)]
+        place = 0
+        while place < 64:
+            if buffered < 32:
+                buffer = (buffer & 0xFFFFFFFF) << 32 | words[fetched]
+                buffered, fetched = buffered + 32, fetched + 1
+            used, zeros, size = table[buffer >> (buffered - 16) & 0xFFFF]
+            buffered -= used
+            if place and not size and zeros < 15:
+                break
+            mask = (1 << size) - 1
+            value = buffer >> buffered & mask
+            if 2 * value <= mask:
+                value -= mask
+            if not place:
+                value = previous[component] = previous[component] + value
+                table = later_table
+            places.append(64 * block + place + zeros)
+            values.append(value)
+            place += zeros + 1
+    if 32 * fetched - buffered > 8 * len(data):
+        raise ValueError("the picture is cut off")
+    coefficients = np.zeros(units * len(layout) * 64, np.float32)
+    coefficients[places] = values
+    return coefficients
+
+
+def _decode_baseline(content: bytes, code_table: Callable[[bytes], list[tuple]]) -> np.ndarray:
+    if not content.startswith(START_OF_IMAGE):
+        raise ValueError("not a JPEG file")
+    segments, quantisers, codes, at = {}, {}, {}, 2
+    while START_OF_SCAN not in segments:
+        marker, length = struct.unpack_from(">HH", content, at)
+        body = segments[marker] = content[at + 4 : at + 2 + length]
+        at += 2 + length
+        while marker == QUANTISERS and body:
+            quantisers[body[0]], body = np.frombuffer(body, np.uint8, 64, 1), body[65:]
+        while marker == CODE_TABLES and body:
+            end = 17 + sum(body[1:17])
+            codes[body[0]], body = code_table(body[1:end]), body[end:]
+
+    frame, scan = segments[BASELINE_FRAME], segments[START_OF_SCAN]
+    height, width, count = struct.unpack_from(">HHB", frame, 1)
+    if count not in (1, 3) or scan[0] != count:
+        raise ValueError("neither a grey nor an interleaved colour picture")
+    sampling = [divmod(frame[7 + 3 * c], 16) for c in range(count)] if count == 3 else [(1, 1)]
+    wide, high = map(max, zip(*sampling))
+    rows, columns = -(-height // (8 * high)), -(-width // (8 * wide))
+    owners = [c for c, (across, down) in enumerate(sampling) for _ in range(across * down)]
+    layout = [(c, codes[scan[2 + 2 * c] >> 4], codes[16 | scan[2 + 2 * c] & 15]) for c in owners]
+
+    units = rows * columns
+    interval = int.from_bytes(segments.get(RESTART_INTERVAL, b""), "big") or units
+    pieces = RESTART.split(END_OF_SCAN.split(content[at:], maxsplit=1)[0])
+    coefficients = [
+        _read_blocks(pieces[done // interval].replace(b"\xff\x00", b"\xff"), layout, min(interval, units - done))
+        for done in range(0, units, interval)
+    ]
+    steps = np.concatenate([quantisers[frame[8 + 3 * c]] for c in owners])
+    samples = (np.concatenate(coefficients).reshape(units, -1) * steps).reshape(-1, 64) @ INVERSE_DCT
+    blocks = np.rint(samples).clip(-128.0, 127.0).reshape(rows, columns, -1, 64)
+
+    planes = np.zeros((height, width, 3), np.float32)
+    for c, (across, down) in enumerate(sampling):
+        own = blocks[:, :, owners.index(c) : owners.index(c) + across * down].reshape(rows, columns, down, across, 8, 8)
+        plane = own.transpose(0, 2, 4, 1, 3, 5).reshape(rows * down * 8, -1)
+        if (across, down) != (wide, high):
+            plane = plane.repeat(high // down, 0).repeat(wide // across, 1)
+        planes[:, :, c] = plane[:height, :width]
+    return (planes @ YCBCR_TO_RGB + 128.5).clip(0.0, 255.0).astype(np.uint8)

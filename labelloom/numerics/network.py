@@ -1,0 +1,127 @@
+"""A linear head on pooled features, optionally behind a small convolutional body, and its gradients."""
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+from labelloom.numerics.views import INPUT_SIZE
+
+ACTIVATIONS = ("softmax", "sigmoid")
+
+# Every task receives a copy of the model. A model above this size has to be split into class slices.
+MAX_MODEL_BYTES = 1 << 30
+
+# Maps N x 3 x size x size input to N x features.
+Body = Callable[[np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True, eq=False)
+class Network:
+    """Each layer is a matrix with a row per input and a last row of biases.
+
+    The last layer is the head: a column per class and a last one for the label count. Any layers before it are
+    convolutions whose stride is their width, each followed by a ReLU, and then pooled to their mean.
+    """
+
+    name: str
+    cls_type: str
+    activation: str
+    classes: tuple[str, ...]
+    layers: tuple[np.ndarray, ...]
+    threshold: float = 0.5
+    input_size: int = INPUT_SIZE
+
+    def __post_init__(self):
+        if self.activation not in ACTIVATIONS:
+            raise ValueError(f"unknown activation {self.activation!r}; choose from {', '.join(ACTIVATIONS)}")
+        if sum(layer.nbytes for layer in self.layers) > MAX_MODEL_BYTES:
+            raise ValueError(f"model {self.name} is too large to send to every task; use one model per class slice")
+
+    @property
+    def feature_count(self) -> int:
+        """How many pooled features the head takes."""
+        return len(self.layers[-1]) - 1
+
+    def transferred_to(self, task: "Network") -> "Network":
+        """`task` with this network's body, and with its head too if both have the same classes."""
+        head = self.layers[-1] if self.classes == task.classes else blank_head(self.feature_count, len(task.classes))
+        return replace(task, layers=(*self.layers[:-1], head), input_size=self.input_size)
+
+    def open_body(self) -> Body:
+        """The function from network input to pooled features."""
+        return lambda pictures: _run_body(self.layers[:-1], pictures)[0]
+
+
+def blank_head(features: int, classes: int) -> np.ndarray:
+    """An untrained head layer."""
+    return np.zeros((features + 1, classes + 1), np.float32)
+
+
+def random_body(stages: Sequence[tuple[int, int]], seed: int) -> tuple[np.ndarray, ...]:
+    """Untrained convolutions, one per (kernel width, output channels), scaled as by He et al. (2015)."""
+    chance, layers, channels = np.random.default_rng(seed), [], 3
+    for width, outputs in stages:
+        inputs = width * width * channels
+        kernel = chance.normal(0, math.sqrt(2 / inputs), (inputs, outputs))
+        layers.append(np.vstack([kernel, np.zeros(outputs)]).astype(np.float32))
+        channels = outputs
+    return tuple(layers)
+
+
+def apply_layer(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """Weights times inputs plus bias, along the last axis."""
+    outputs = inputs @ layer[:-1]
+    outputs += layer[-1]
+    return outputs
+
+
+def to_scores(logits: np.ndarray, activation: str) -> np.ndarray:
+    """Row-wise softmax or element-wise sigmoid, safe for any finite logits."""
+    if activation == "sigmoid":
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-logits))
+    powers = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
+    powers /= powers.sum(axis=1, keepdims=True)
+    return powers
+
+
+def _run_body(layers: Sequence[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, list]:
+    """The pooled features, and each convolution's input patches and output."""
+    if not layers:
+        return inputs, []
+    maps, trace = inputs.transpose(0, 2, 3, 1), []
+    for layer in layers:
+        count, side, _, channels = maps.shape
+        width = math.isqrt((len(layer) - 1) // channels)
+        patches = maps.reshape(count, side // width, width, side // width, width * channels).swapaxes(2, 3)
+        maps = np.maximum(apply_layer(layer, patches.reshape(-1, len(layer) - 1)), 0).reshape(*patches.shape[:3], -1)
+        trace.append((patches, maps))
+    return maps.mean(axis=(1, 2)), trace
+
+
+def _layer_gradient(inputs: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    return np.vstack([inputs.reshape(len(slope), -1).T @ slope, slope.sum(axis=0)])
+
+
+def gradients(
+    layers: Sequence[np.ndarray],
+    inputs: np.ndarray,
+    loss_slope: Callable[[np.ndarray], np.ndarray],
+    feature_mask: np.ndarray | float = 1.0,
+) -> list[np.ndarray]:
+    """Each layer's gradient of the loss whose derivative by the head's outputs is `loss_slope(outputs)`."""
+    features, trace = _run_body(layers[:-1], inputs)
+    features = features * feature_mask
+    slope = loss_slope(apply_layer(layers[-1], features))
+    result = [_layer_gradient(features, slope)]
+    if trace:
+        positions = trace[-1][1].shape[1] ** 2
+        slope = (slope @ layers[-1][:-1].T * feature_mask / positions)[:, None, None, :]
+    for layer, (patches, maps) in zip(layers[-2::-1], reversed(trace)):
+        slope = (slope * (maps > 0)).reshape(-1, maps.shape[-1])
+        result.append(_layer_gradient(patches, slope))
+        side = patches.shape[1] * patches.shape[3]
+        slope = (slope @ layer[:-1].T).reshape(patches.shape).swapaxes(2, 3).reshape(len(maps), side, side, -1)
+    return result[::-1]

@@ -75,17 +75,18 @@ def digest_after_share(rows: DataFrame, digest: Column, share: Fraction) -> str:
 def number_by_columns(rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number `rows` from 0 by the columns `order`, which must leave no ties, anew for each value of `within`."""
     ranged = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    return number_as_stored(ranged, F.spark_partition_id(), name, within)
+    return number_as_stored(ranged.withColumn("_range", F.spark_partition_id()), "_range", name, within)
 
 
-def number_as_stored(rows: DataFrame, block: Column, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Number `rows` from 0 by `block` and then as they lie, anew for each value of `within`.
+def number_as_stored(rows: DataFrame, block: str, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Number `rows` from 0 by column `block`, which is dropped, and then as they lie, anew for each value of `within`.
 
     A block is an unbroken run of rows in one partition, such as a sorted range or a split of a file.
     """
-    placed = materialise(rows.withColumns({"_block": block, "_place": F.monotonically_increasing_id()}))
-    blocks = placed.groupBy(*within, "_block").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
-    end = F.sum("size").over(Window.partitionBy(*within).orderBy("_block"))
-    shifts = blocks.select(*within, "_block", (end - F.col("size") - F.col("first")).alias("_shift"))
-    shifted = placed.join(broadcast_if_few(shifts), [*within, "_block"])
-    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    placed = materialise(rows.withColumn("_place", F.monotonically_increasing_id()))
+    blocks = placed.groupBy(*within, block).agg(F.count("*").alias("size"), F.min("_place").alias("first"))
+    end = F.sum("size").over(Window.partitionBy(*within).orderBy(block))
+    shifts = blocks.select(*within, block, (end - F.col("size") - F.col("first")).alias("_shift"))
+    shifted = placed.join(broadcast_if_few(shifts), [*within, block])
+    kept = [column for column in rows.columns if column != block]
+    return shifted.select(*kept, (F.col("_place") + F.col("_shift")).alias(name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import all_finite, array_literal, mean_of_vectors, take
 from labelloom.functions.scores import activate, best_indexes
-from labelloom.sizing import broadcast_if_small
+from labelloom.sizing import broadcast_if_small, is_small
 
 MODEL_COLUMNS = ("model_name", "activation", "classes", "thresholds")
 
@@ -43,23 +43,36 @@ def delivery_report(checked: DataFrame, listed_images: DataFrame) -> DataFrame:
     )
 
 
-def usable_passes(outputs: DataFrame, heads: DataFrame) -> DataFrame:
+def usable_passes(outputs: DataFrame, heads: DataFrame, images: DataFrame | None = None) -> DataFrame:
     """One row per model and image, with the model's columns and the distinct `usable` outputs in pass order.
 
-    This is the only shuffle of logits. Copies collapse before it, leaving an image one vector per model and pass.
-    The result stays partitioned by image for the joins and ensembles that follow. Works on streams too.
+    Given `images`, only those are kept, and their columns are added. Works on streams too.
+
+    This is the only shuffle of logits. Copies collapse before it, so an image has one vector per model and pass however
+    often it was delivered. The result stays partitioned by image for the joins and ensembles that follow.
     """
+    outputs = outputs.where(all_finite(F.col("logits")))
+    if images is not None and is_small(images):
+        outputs = outputs.join(F.broadcast(images), "image_id", "left_semi")
     output = F.struct("model_name", "tta_pass", "logits", "count_output")
-    by_image = outputs.where(all_finite(F.col("logits"))).groupBy("image_id").agg(F.collect_set(output).alias("all"))
-    by_model = by_image.selectExpr("*", "explode(array_distinct(`all`.model_name)) as model_name")
-    usable = "sort_array(filter(`all`, o -> o.model_name = model_name and size(o.logits) = size(classes))) as usable"
-    return with_model(by_model, heads).selectExpr("image_id", *MODEL_COLUMNS, usable).where("size(usable) > 0")
+    by_image = outputs.groupBy("image_id").agg(F.sort_array(F.collect_set(output)).alias("outputs"))
+    if images is not None:
+        by_image = by_image.join(images, "image_id")
+    by_model = with_model(by_image.withColumn("model_name", F.expr("explode(array_distinct(outputs.model_name))")), heads)
+    usable = F.expr("filter(outputs, o -> o.model_name = model_name and size(o.logits) = size(classes))")
+    return by_model.withColumn("usable", usable).where("size(usable) > 0").drop("outputs")
 
 
 def usable_outputs(outputs: DataFrame, heads: DataFrame) -> DataFrame:
     """One row per model, image and usable pass, with the model's columns."""
-    passes = usable_passes(outputs, heads).withColumn("output", F.explode_outer("usable"))
-    return passes.selectExpr("image_id", *MODEL_COLUMNS, "output.tta_pass", "output.logits", "output.count_output")
+    distinct = outputs.where(all_finite(F.col("logits"))).dropDuplicates(["model_name", "image_id", "tta_pass"])
+    return with_model(distinct, heads).where("size(logits) = size(classes)")
+
+
+def plain_outputs(outputs: DataFrame, heads: DataFrame, images: DataFrame) -> DataFrame:
+    """Per model and each of `images`, the usable `logits` and `count_output` of pass 0, with the columns of both."""
+    passes = usable_passes(outputs.where("tta_pass = 0"), heads, images)
+    return passes.selectExpr("*", "usable[0].logits as logits", "usable[0].count_output as count_output").drop("usable")
 
 
 def with_scores(outputs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from labelloom.numerics.jpeg import picture_decoder
 from labelloom.numerics.network import Body
 from labelloom.numerics.views import INPUT_SIZE, Renderer, view_of_pass
 from labelloom.session import materialise
-from labelloom.sizing import MAX_BROADCAST_ROWS, spread
+from labelloom.sizing import broadcast_if_at_most
 from labelloom.sources.tables import arrow_schema
 
 CHANNELS = ("R", "G", "B")
@@ -117,7 +117,7 @@ def measure_sample(files: DataFrame, size: int, seed: int) -> DataFrame:
     key, tried = shuffle_key(f"picture:{seed}", "file_path"), size + size // 10 + 10
     while True:
         paths = files.select("file_path").orderBy(key).limit(tried)
-        chosen = files.join(F.broadcast(paths) if tried <= MAX_BROADCAST_ROWS else paths, "file_path", "left_semi")
+        chosen = files.join(broadcast_if_at_most(paths, tried), "file_path", "left_semi")
         measured = materialise(measure_pictures(chosen))
         found, readable = measured.selectExpr("count(*)", "count_if(readable)").first()
         if readable >= size or found < tried:

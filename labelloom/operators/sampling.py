@@ -11,7 +11,7 @@ from labelloom.functions.arrays import array_literal
 from labelloom.functions.seeded import random_below, shuffle_key
 from labelloom.functions.weights import inverse_frequency_weight
 from labelloom.operators.ordering import lay_out
-from labelloom.sizing import MAX_BROADCAST_ROWS
+from labelloom.sizing import broadcast_if_at_most
 
 DRAWS_PER_EPOCH = 102_400
 WEIGHT_COLUMNS = ("rare_counts", "avg_counts")
@@ -40,7 +40,7 @@ def weighted_draws(images: DataFrame, weight: Column, draws: int, seed: int, epo
     points = numbered.withColumn("_point", random_below(f"draw:{seed}", F.lit(length), "epoch", "draw_no"))
     spans = line.withColumn("_cell", F.expr(f"explode(sequence(_start div {cell}, (_start + _ticks - 1) div {cell}))"))
     hit = F.expr(f"_cell = _point div {cell} and _point >= _start and _point < _start + _ticks")
-    drawn = spans.join(F.broadcast(points) if count <= MAX_BROADCAST_ROWS else points, hit)
+    drawn = spans.join(broadcast_if_at_most(points, count), hit)
     return drawn.select("epoch", "draw_no", *images.columns)
 
 
@@ -53,9 +53,7 @@ def expected_draws(images: DataFrame, weight: Column, draws: int) -> DataFrame:
 def with_draw_counts(images: DataFrame, weight: Column, draws: int, seed: int) -> DataFrame:
     """Add each image's `expected` and actual number of draws, `times_drawn`. `images` is read several times."""
     sample = weighted_draws(images, weight, draws, seed)
-    tallies = sample.groupBy("image_id").agg(F.count("*").alias("times_drawn"))
-    if draws <= MAX_BROADCAST_ROWS:
-        tallies = F.broadcast(tallies)
+    tallies = broadcast_if_at_most(sample.groupBy("image_id").agg(F.count("*").alias("times_drawn")), draws)
     return expected_draws(images, weight, draws).join(tallies, "image_id", "left").fillna({"times_drawn": 0})
 
 

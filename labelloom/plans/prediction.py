@@ -102,10 +102,10 @@ def fixed_threshold_submission(
     """Submit the classes that a model scores above a given threshold; in `development`, for the first images only."""
     project = Project(spark, data_dir)
     classes = load_class_lists(project["model_heads"], [model])[model]
-    listed, scores = project["sample_submission"], project.mean_scores([model])
+    listed = project["sample_submission"]
     if development:
         listed = listed.orderBy("row_no").limit(PREVIEW_IMAGES)
-        scores = scores.where(F.col("image_id").isin([line.image_id for line in listed.collect()]))
+    scores = project.mean_scores([model], images=listed if development else None)
     return _submit(_thresholded(listed, scores, classes, threshold), output_dir)
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from labelloom.functions.weights import inverse_frequency_weight
 from labelloom.operators import classes, labels
 from labelloom.operators.classes import CLASS_TYPES, ClassSlice
-from labelloom.operators.evaluation import with_true_labels
-from labelloom.operators.outputs import mean_over_passes, usable_outputs, usable_passes
+from labelloom.operators.evaluation import index_labels
+from labelloom.operators.outputs import mean_over_passes, plain_outputs, usable_passes
 from labelloom.operators.splits import split_images
 from labelloom.sizing import broadcast_if_small
 from labelloom.sources.tables import read_table
@@ -106,12 +106,14 @@ class Project:
             outputs = outputs.where(F.col("tta_pass") < passes)
         return outputs
 
-    def mean_scores(self, models: Sequence[str] | None = None, passes: int | None = None) -> DataFrame:
-        """Per model and image, the number of usable `passes` and their mean `scores`."""
-        usable = usable_passes(self.outputs(models, passes), self["model_heads"])
+    def mean_scores(
+        self, models: Sequence[str] | None = None, passes: int | None = None, images: DataFrame | None = None
+    ) -> DataFrame:
+        """Per model and image, or only for `images`, the number of usable `passes` and their mean `scores`."""
+        usable = usable_passes(self.outputs(models, passes), self["model_heads"], images)
         return mean_over_passes(usable).select("model_name", "image_id", "passes", "scores")
 
     def tuning_outputs(self, models: Sequence[str] | None = None) -> DataFrame:
         """The usable plain-pass outputs for the tuning images, with the model's columns and the true labels."""
-        outputs = usable_outputs(self.outputs(models, passes=1), self["model_heads"])
-        return with_true_labels(outputs, self["tuning_labels"], F.col("classes"))
+        outputs = plain_outputs(self.outputs(models), self["model_heads"], self["tuning_labels"])
+        return index_labels(outputs, F.col("classes"))

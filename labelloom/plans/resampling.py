@@ -14,6 +14,7 @@ from labelloom.operators.sampling import DRAWS_PER_EPOCH, draw_epochs, epoch_rea
 from labelloom.operators.splits import split_images
 from labelloom.plans.project import MULTI_LABEL_LIMIT, SINGLE_LABEL_LIMIT, Project
 from labelloom.session import fresh_folder
+from labelloom.sizing import spread
 from labelloom.sources.storage import report
 
 
@@ -124,7 +125,8 @@ def balanced_sample(
     project = Project(spark, data_dir)
     classes = list(project.slice_classes(class_slice))
     folded = fold_by_image(project.verdicts(project.index_of(classes)), in_row_order("class_idx").alias("label_idx"))
-    images = split_images(folded.drop("obj_num")).where("subset = 'train'").drop("subset")
+    folded = spread(folded.drop("obj_num"), "image_id", source=project["human_labels"])
+    images = split_images(folded).where("subset = 'train'").drop("subset")
     sample, tallies = sample_balanced(images, len(classes), balance, seed)
     report(spark, output_dir or fresh_folder(spark, "balanced_sample"), tallies=dict(zip(classes, tallies)))
     codes = take(array_literal(classes, "string"), F.col("label_idx"))

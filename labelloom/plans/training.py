@@ -26,7 +26,7 @@ from labelloom.operators.validation import rank_validation_targets, share_in_top
 from labelloom.plans.project import MULTI_LABEL_LIMIT, SINGLE_LABEL_LIMIT, Project
 from labelloom.plans.validation import tuning_images
 from labelloom.session import fresh_folder, materialise
-from labelloom.sizing import MAX_BROADCAST_ROWS, spread
+from labelloom.sizing import broadcast_if_at_most, spread
 from labelloom.sources.model_store import ModelStore
 
 FEATURE_COUNT = 32
@@ -187,7 +187,7 @@ def train_full_network(
     def examples_of(epoch: int) -> DataFrame:
         drawn = draw_epochs(fitted, [epoch], draws, training.seed)
         drawn = drawn.select("file_path", view_seed(training.seed, "epoch", "draw_no"), *multi_label_target())
-        examples = files.join(F.broadcast(drawn) if draws <= MAX_BROADCAST_ROWS else drawn, "file_path")
+        examples = files.join(broadcast_if_at_most(drawn, draws), "file_path")
         return examples.repartition(spark.sparkContext.defaultParallelism, "view_seed").sortWithinPartitions("view_seed")
 
     tuning = index_labels(project["tuning_labels"], array_literal(classes, "string")).withColumns(

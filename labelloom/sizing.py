@@ -13,13 +13,23 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table is small enough to broadcast."""
+    return stored_bytes(table) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Broadcast `rows` if the stored table `bound` is small, else leave them to an adaptive shuffle join.
 
     `bound` defaults to `rows`. Name another table when it caps their number, as the class list does for class
     counts: Spark would judge those by the label table they came from and shuffle that table to join them.
     """
-    return F.broadcast(rows) if stored_bytes(rows if bound is None else bound) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows if bound is None else bound) else rows
+
+
+def broadcast_if_at_most(rows: DataFrame, count: int) -> DataFrame:
+    """Broadcast narrow `rows` if `count`, a known limit on their number, is low enough."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

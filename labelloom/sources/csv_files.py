@@ -1,17 +1,17 @@
 """CSV files in the common dialect: UTF-8, inner quotes doubled, spaces kept, missing values as empty cells."""
 
+import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelloom.sizing import SPLIT_BYTES, stored_bytes
-
 # Cell contents that stand for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-WRITE_OPTIONS = {**DIALECT, "emptyValue": "", "lineSep": "\n"}
+# The line end is stated because Spark, left to detect it, would rewrite carriage returns inside quoted cells.
+DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+WRITE_OPTIONS = {**DIALECT, "emptyValue": ""}
 
 
 def null_words_to_null(cell: Column) -> Column:
@@ -19,42 +19,53 @@ def null_words_to_null(cell: Column) -> Column:
     return F.when(~cell.isin(*NULL_WORDS), cell)
 
 
-def _can_be_split(spark: SparkSession, path: str | list[str]) -> bool:
-    """Whether the files are large, and no quoted cell runs over a line end, so that tasks may share a file."""
-    lines = spark.read.text(path)
-    return stored_bytes(lines) > SPLIT_BYTES and lines.where("regexp_count(value, '\"') % 2 = 1").isEmpty()
+def unescape(name: Column) -> Column:
+    """A percent-encoded name as plain text."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def source_file_name() -> Column:
+    """The name, without its ending, of the CSV file that a row was read from."""
+    return unescape(F.regexp_replace("_metadata.file_name", r"\.csv$", ""))
 
 
 def read_cells(spark: SparkSession, path: str | list[str], names: Sequence[str], header: bool = True) -> DataFrame:
     """The cells of CSV files as text, null where empty.
 
-    With a header the files must have the columns `names`, and all of them the same header. Without one, `names`
-    are the columns.
+    With a header the files must have the columns `names`, and all of them the same header. Without one, `names` are
+    the columns. Tasks share a large file unless some quoted cell runs over a line end.
     """
-    reader = spark.read.options(
-        **DIALECT, header=header, multiLine=not _can_be_split(spark, path), enforceSchema=False, mode="FAILFAST"
-    )
-    found = reader.csv(path).columns if header else []
-    missing = [name for name in names if found and name not in found]
-    if missing:
+    lines = spark.read.text(path, lineSep="\n")
+    (first,) = lines.first() or [""]
+    found = next(csv.reader([first])) if header and first else list(names)
+    if missing := [name for name in names if name not in found]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return reader.schema(", ".join(f"`{name}` string" for name in found or names)).csv(path)
 
+    spans_lines = not lines.where("""contains(value, '"') and regexp_count(value, '"') % 2 = 1""").isEmpty()
+    reader = spark.read.options(**DIALECT, header=header, multiLine=spans_lines, enforceSchema=False, mode="FAILFAST")
+    schema = ", ".join(f"`{name}` string" for name in found)
+    if not first.endswith("\r") or first.count('"') % 2:
+        return reader.schema(schema).csv(path)
 
-def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], header: bool = True, keep_text: bool = False
-) -> DataFrame:
-    """The declared `columns` (name to type) of CSV files.
+    # In a Windows file a carriage return is left on every unquoted last cell, the header's too, and on blank lines.
+    last = f"`{found[-1]}`" if first.endswith('"\r') else f"`{found[-1]}\r`"
+    cells = reader.option("comment", "\r").schema(schema.replace(f"`{found[-1]}`", last)).csv(path)
+    return cells.withColumn(found[-1], F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
 
-    Null words become null. With `keep_text`, text columns are exactly as written instead, and never null.
-    """
 
-    def typed(name: str, kind: str) -> Column:
-        if keep_text and kind == "string":
-            return F.coalesce(name, F.lit("")).alias(name)
-        return null_words_to_null(F.col(name)).cast(kind).alias(name)
+def parse_cell(name: str, kind: str, keep_text: bool = False) -> Column:
+    """Column `name` as type `kind`, with null words as null. With `keep_text`, text is as written and never null."""
+    if keep_text and kind == "string":
+        return F.coalesce(name, F.lit("")).alias(name)
+    return null_words_to_null(F.col(name)).cast(kind).alias(name)
+
 
-    return read_cells(spark, path, list(columns), header).select([typed(*column) for column in columns.items()])
+def read_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str], header: bool = True, keep_text: bool = False
+) -> DataFrame:
+    """The declared `columns` (name to type) of CSV files, each parsed by `parse_cell`."""
+    cells = read_cells(spark, path, list(columns), header)
+    return cells.select([parse_cell(name, kind, keep_text) for name, kind in columns.items()])
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:

@@ -17,8 +17,9 @@ def load_verdicts(spark: SparkSession, csv_path: str, table_path: str) -> DataFr
 
 def read_tuning_labels(spark: SparkSession, csv_path: str) -> DataFrame:
     """Parse the headerless tuning label file into `image_id`, its `codes` and their number `obj_num`."""
-    lines = read_csv(spark, csv_path, COLUMNS["tuning_labels"], header=False)
-    return lines.select("image_id", split_codes("labels").alias("codes")).withColumn("obj_num", F.size("codes"))
+    lines = read_csv(spark, csv_path, COLUMNS["tuning_labels"], header=False, keep_text=True)
+    codes = split_codes(null_words_to_null(F.col("labels")))
+    return lines.select("image_id", codes.alias("codes")).withColumn("obj_num", F.size("codes"))
 
 
 def read_class_table(spark: SparkSession, classes_path: str, descriptions_path: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Submissions as CSV with the header `image_id,labels`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelloom.operators.ordering import number_as_stored
 from labelloom.session import materialise
-from labelloom.sources.csv_files import WRITE_OPTIONS, read_cells, write_csv
+from labelloom.sources.csv_files import WRITE_OPTIONS, read_cells, source_file_name, unescape, write_csv
 from labelloom.sources.storage import Folder
 
 SUBMISSION_COLUMNS = ("image_id", "labels")
@@ -36,16 +36,11 @@ def export_single_files(submissions: DataFrame, output_dir: str) -> list[str]:
     return [f"{folder.path}/{name}" for name in sorted(parts_by_file)]
 
 
-def _unescape(name: Column) -> Column:
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-
 def read_submission_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The records of submission files as plain text, with their `file_name` and their `line_no` from 1."""
-    # The name is escaped once as part of a URI, and once by the export for the file system.
-    name = _unescape(_unescape(F.regexp_replace("_metadata.file_name", r"\.csv$", "")))
+    name = unescape(source_file_name())  # The export escapes characters that a file name cannot hold.
     records = read_cells(spark, paths, SUBMISSION_COLUMNS).select(
         name.alias("file_name"), F.col("_metadata.file_block_start").alias("split"), *SUBMISSION_COLUMNS
     )
-    numbered = number_as_stored(records, F.col("split"), "place", within=["file_name"])
+    numbered = number_as_stored(records, "split", "place", within=["file_name"])
     return numbered.selectExpr("file_name", "place + 1 as line_no", *SUBMISSION_COLUMNS).fillna("")

@@ -50,7 +50,7 @@ def track_predictions(
     """Keep each listed image's labels current as its passes arrive. Unusable rows go to `<output_dir>/quarantine`."""
     classes = load_class_lists(heads, [model])[model]
     own = model_outputs.where(F.col("model_name") == model)
-    passes = outputs.usable_passes(own, heads).join(sample_submission.select("image_id"), "image_id", "left_semi")
+    passes = outputs.usable_passes(own, heads, sample_submission.select("image_id"))
     labels = label_string(classes, indexes_above(F.col("scores"), threshold))
     live = keep_current(outputs.mean_over_passes(passes).select("image_id", "passes", labels), ["image_id"], output_dir, every)
 

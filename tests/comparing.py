@@ -1,6 +1,8 @@
-"""Comparing a job's result with its SQL statement."""
+"""Comparing results with SQL statements, expectations and brute force."""
 
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
@@ -50,3 +52,34 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """`result` is what `statement` gives over the same tables."""
     assert_same_table(result.toArrow(), run_sql(data_dir, statement))
+
+
+def sql_rows(data_dir: str, statement: str) -> list[dict]:
+    """The rows of a DuckDB statement."""
+    return run_sql(data_dir, statement).to_pylist()
+
+
+def rows_of(result: DataFrame) -> list[dict]:
+    """The rows of a Spark result."""
+    return result.toArrow().to_pylist()
+
+
+def side_by_side(*calls: Callable) -> list:
+    """The results of independent calls, made at once: a small Spark job leaves most cores idle."""
+    with ThreadPoolExecutor(len(calls)) as pool:
+        return list(pool.map(lambda call: call(), calls))
+
+
+def assert_near_expectation(observed: float, expected: float) -> None:
+    """A count of random events lies within six standard deviations of its expectation."""
+    assert abs(observed - expected) <= 6 * math.sqrt(expected) + 6, (observed, expected)
+
+
+def mean_f2(pairs: Iterable[tuple[Iterable, Iterable]]) -> float:
+    """The image-averaged F2 of (true, predicted) pairs, by way of precision and recall."""
+    scores = []
+    for true, predicted in ((set(true), set(predicted)) for true, predicted in pairs):
+        hits = len(true & predicted)
+        precision, recall = hits / max(len(predicted), 1), hits / max(len(true), 1)
+        scores.append(5 * precision * recall / (4 * precision + recall) if hits else 0.0)
+    return sum(scores) / len(scores)

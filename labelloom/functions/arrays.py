@@ -1,7 +1,7 @@
 """Arithmetic on array columns."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def array_literal(values: Sequence, element_type: str) -> Column:
+def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array that reaches the JVM in one call, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

@@ -1,4 +1,4 @@
-"""Loss terms of one image. They work on logits, so they stay finite for any finite logit."""
+"""Loss terms. They work on logits, so they stay finite for any finite logit."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,13 +17,13 @@ def softplus(x: Column) -> Column:
     return F.greatest(x.cast("double"), F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))
 
 
-def weighted_bce_terms(logits: Column, true_idx: Column, positive_weight: float = POSITIVE_WEIGHT) -> Column:
-    """Each class's binary cross-entropy, with true classes weighing 1 + `positive_weight`."""
+def _wrongness(logit: Column, is_true: Column) -> Column:
+    return F.when(is_true, -logit).otherwise(logit)
 
-    def term(x: Column, is_true: Column) -> Column:
-        return F.when(is_true, (1 + positive_weight) * softplus(-x)).otherwise(softplus(x))
 
-    return let(true_idx, lambda true: F.transform(logits, lambda x, index: term(x, F.array_contains(true, index))))
+def weighted_bce_term(logit: Column, is_true: Column, positive_weight: float = POSITIVE_WEIGHT) -> Column:
+    """One class's binary cross-entropy; a true class weighs 1 + `positive_weight`."""
+    return F.when(is_true, 1.0 + positive_weight).otherwise(1.0) * softplus(_wrongness(logit, is_true))
 
 
 def cross_entropy(logits: Column, target: Column) -> Column:
@@ -39,13 +39,7 @@ def softmax_focal_term(entropy: Column, gamma: Column) -> Column:
     return F.pow(-F.expm1(-entropy), gamma) * entropy
 
 
-def sigmoid_focal_terms(logits: Column, target: Column, alpha: float = 0.25, gamma: float = 2.0) -> Column:
-    """Each class's focal loss against the one-hot `target` (Lin et al., 2017)."""
-
-    def damped(wrongness: Column) -> Column:
-        return F.pow(sigmoid(wrongness), gamma) * softplus(wrongness)
-
-    def term(x: Column, is_true: Column) -> Column:
-        return F.when(is_true, alpha * damped(-x)).otherwise((1 - alpha) * damped(x))
-
-    return let(target, lambda true: F.transform(logits, lambda x, index: term(x, index == true)))
+def sigmoid_focal_term(logit: Column, is_true: Column, alpha: float = 0.25, gamma: float = 2.0) -> Column:
+    """One class's focal loss (Lin et al., 2017); a true class weighs `alpha` and any other 1 - `alpha`."""
+    wrongness = _wrongness(logit, is_true)
+    return F.when(is_true, alpha).otherwise(1 - alpha) * F.pow(sigmoid(wrongness), gamma) * softplus(wrongness)

@@ -44,10 +44,14 @@ class Network:
         """How many pooled features the head takes."""
         return len(self.layers[-1]) - 1
 
+    def behind(self, body: Sequence[np.ndarray], input_size: int) -> "Network":
+        """This network's head behind the convolutions `body`, which take pictures of `input_size` pixels a side."""
+        return replace(self, layers=(*body, self.layers[-1]), input_size=input_size)
+
     def transferred_to(self, task: "Network") -> "Network":
         """`task` with this network's body, and with its head too if both have the same classes."""
         head = self.layers[-1] if self.classes == task.classes else blank_head(self.feature_count, len(task.classes))
-        return replace(task, layers=(*self.layers[:-1], head), input_size=self.input_size)
+        return replace(task, layers=(head,)).behind(self.layers[:-1], self.input_size)
 
     def open_body(self) -> Body:
         """The function from network input to pooled features."""

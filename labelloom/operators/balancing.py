@@ -10,17 +10,17 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelloom.functions.arrays import array_literal, let
+from labelloom.functions.arrays import array_literal
 from labelloom.functions.seeded import random_bits
 from labelloom.session import materialise
 
 NEVER = (1 << 63) - 1
 
 # Passes are settled together up to this many offers. After the first pass, the class caps bound the images left.
-OFFERS_AT_ONCE = 4_000_000
+OFFERS_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,18 @@ class Balance:
         if not 0 < self.min_labels <= self.max_labels or self.max_passes < 1 or self.background_per_class < 0:
             raise ValueError(f"{self} describes no sample")
 
+    def most_admissions(self, classes: int) -> int:
+        """The largest sample that these limits allow."""
+        return classes * (self.max_labels + self.background_per_class)
+
+
+def fold_shown_classes(verdicts: DataFrame) -> DataFrame:
+    """Per image, `shown`: each distinct non-null `class_idx` with its `repeats`. The class list bounds its length."""
+    pairs = verdicts.groupBy("image_id", "class_idx").agg(F.count("*").alias("repeats"))
+    return pairs.groupBy("image_id").agg(
+        F.expr("collect_list(if(class_idx is null, null, struct(class_idx, repeats))) as shown")
+    )
+
 
 def offers(images: DataFrame, passes: range, balance: Balance, seed: int) -> DataFrame:
     """Each image once per pass, with `pass_no` and a `turn` that orders by pass and then at random."""
@@ -44,24 +56,28 @@ def offers(images: DataFrame, passes: range, balance: Balance, seed: int) -> Dat
     return images.withColumn("pass_no", F.explode(array_literal(passes, "int"))).withColumn("turn", turn)
 
 
-def _full_classes(fill_turns: list[int]) -> Column:
+def _with_full_classes(offered: DataFrame, fill_turns: list[int]) -> DataFrame:
     turns = array_literal(fill_turns, "bigint")
-    return F.filter("label_idx", lambda index: turns[index] < F.col("turn"))
+    return offered.withColumn("filled", F.filter("shown.class_idx", lambda index: turns[index] < F.col("turn")))
+
+
+def _in_time(offered: DataFrame, fill_turns: list[int]) -> DataFrame:
+    return _with_full_classes(offered, fill_turns).where("size(filled) = 0").drop("filled")
 
 
 def _sweep(offered: DataFrame, fill_turns: list[int], room: list[int]) -> list[int]:
     """When each class would use up its `room` if the other classes filled at `fill_turns`."""
-    unblocked = let(
-        _full_classes(fill_turns), lambda full: F.filter("label_idx", lambda i: F.size(F.array_remove(full, i)) == 0)
-    )
-    labels = offered.select("turn", F.explode(unblocked).alias("class_idx"))
+    labels = _with_full_classes(offered, fill_turns).selectExpr("turn", "filled", "inline(shown)")
+    labels = labels.where("size(filled) = 0 or (size(filled) = 1 and filled[0] = class_idx)")
     if max(room) > int(offered.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # Up to that threshold Spark itself trims every class to its first labels before the shuffle.
+        # Up to that threshold Spark itself trims every class to its first offers before the shuffle.
         salted = F.row_number().over(Window.partitionBy("class_idx", F.col("turn") % 1024).orderBy("turn"))
-        labels = labels.withColumn("place", salted).where(F.col("place") <= max(room))
-    placed = labels.withColumn("place", F.expr("row_number() over (partition by class_idx order by turn)"))
-    last = placed.where(f"place <= {max(room)}").where(F.col("place") == array_literal(room, "int")[F.col("class_idx")])
-    filled = dict(last.select("class_idx", "turn").collect())
+        labels = labels.withColumn("place", salted).where(f"place <= {max(room)}")
+    in_turn = "over (partition by class_idx order by turn)"
+    earliest = labels.withColumn("place", F.expr(f"row_number() {in_turn}")).where(f"place <= {max(room)}")
+    left = array_literal(room, "bigint")[F.col("class_idx")] - F.expr(f"sum(repeats) {in_turn}")
+    filling = earliest.withColumn("room", left).where("room <= 0 and room + repeats > 0")
+    filled = dict(filling.select("class_idx", "turn").collect())
     return [filled.get(index, NEVER) for index in range(len(room))]
 
 
@@ -72,8 +88,8 @@ def _admit(offered: DataFrame, room: list[int]) -> DataFrame:
         fill_turns, sweeps = revised, sweeps + 1
         if sweeps == 2:
             # The first sweep guesses too early and so the second too late: offers it refuses can never be admitted.
-            offered = materialise(offered.where(F.size(_full_classes(fill_turns)) == 0))
-    return offered.where(F.size(_full_classes(fill_turns)) == 0)
+            offered = materialise(_in_time(offered, fill_turns))
+    return _in_time(offered, fill_turns)
 
 
 def _admit_background(images: DataFrame, limit: int, passes: range, balance: Balance, seed: int) -> DataFrame:
@@ -83,30 +99,28 @@ def _admit_background(images: DataFrame, limit: int, passes: range, balance: Bal
 
 
 def sample_balanced(images: DataFrame, classes: int, balance: Balance, seed: int) -> tuple[DataFrame, list[int]]:
-    """Sample `images`, whose `label_idx` count from 0 to `classes` - 1; those without any are background.
+    """Sample the images of `fold_shown_classes`, with `classes` classes; images that show none are background.
 
-    Returns the admitted rows with their `pass_no`, and each class's final tally. The last pass is always finished.
-    `images` is read several times.
+    Returns the `pass_no` and `image_id` of every admission, and each class's final tally. The last pass is always
+    finished. `images` is read several times.
     """
-    candidates = images.where("size(label_idx) > 0")
+    candidates = images.where("size(shown) > 0")
     tallies, admitted, finished = np.zeros(classes, int), [], 0
     while finished < balance.max_passes and (tallies < balance.min_labels).any() and (count := candidates.count()):
         passes = range(finished + 1, balance.max_passes + 1)[: max(1, OFFERS_AT_ONCE // count)]
         admitted.append(_admit(offers(candidates, passes, balance, seed), (balance.max_labels - tallies).tolist()))
 
-        labels = admitted[-1].select("pass_no", F.explode("label_idx").alias("class_idx"))
-        gains = labels.groupBy("pass_no", "class_idx").count().toArrow()
-        pass_no, class_idx, gain = (column.to_numpy() for column in gains.columns)
+        gains = admitted[-1].selectExpr("pass_no", "inline(shown)").groupBy("pass_no", "class_idx").sum("repeats")
+        pass_no, class_idx, gain = (column.to_numpy() for column in gains.toArrow().columns)
         for finished in passes:
             tallies[class_idx[pass_no == finished]] += gain[pass_no == finished]
             if (tallies >= balance.min_labels).all():
                 break
         full = array_literal(np.flatnonzero(tallies >= balance.max_labels).tolist(), "int")
-        candidates = candidates.where(~F.arrays_overlap("label_idx", full))
+        candidates = candidates.where(~F.arrays_overlap("shown.class_idx", full))
 
     last_pass = finished if (tallies >= balance.min_labels).all() else balance.max_passes
-    background = _admit_background(
-        images.where("size(label_idx) = 0"), balance.background_per_class * classes, range(1, last_pass + 1), balance, seed
-    )
+    limit = balance.background_per_class * classes
+    background = _admit_background(images.where("size(shown) = 0"), limit, range(1, last_pass + 1), balance, seed)
     sample = reduce(DataFrame.unionByName, admitted, background).where(F.col("pass_no") <= last_pass)
-    return sample.drop("turn"), tallies.tolist()
+    return sample.select("pass_no", "image_id"), tallies.tolist()

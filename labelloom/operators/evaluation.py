@@ -49,7 +49,7 @@ def as_cases(rows: DataFrame) -> DataFrame:
 
 def with_first_target(rows: DataFrame) -> DataFrame:
     """The rows of `with_true_labels` that have a model class, with the first as their single `target`."""
-    return rows.where("size(label_idx) > 0").withColumn("target", F.expr("label_idx[0]"))
+    return rows.where("size(label_idx) > 0").withColumn("target", F.get("label_idx", 0))
 
 
 def outcomes_at(cases: DataFrame, keys: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
@@ -118,7 +118,8 @@ def best_thresholds(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.expr("max(f2) as top"), F.expr("collect_list(struct(threshold_pct, f2, cases)) as curve"))
     )
-    best = curves.where("top is not null").selectExpr("*", f"array_min(filter(curve, p -> p.f2 >= top - {TIE})) as best")
+    first_best = F.expr(f"array_min(filter(curve, point -> point.f2 >= top - {TIE}))")
+    best = curves.where("top is not null").withColumn("best", first_best)
     return best.selectExpr(*keys, "best.cases", "best.threshold_pct / 100 as threshold", "best.f2")
 
 
@@ -144,15 +145,15 @@ def class_errors(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Classes that are never true or predicted have no row.
     """
-    above = indexes_above(F.col("scores"), F.col("threshold")).alias("predicted_idx")
-    verdicts = rows.select(*keys, "true_idx", above).selectExpr(
-        *keys,
-        """inline(concat(
-            transform(predicted_idx, i -> struct(i as class_idx, if(array_contains(true_idx, i), 'hit', 'alarm') as kind)),
-            transform(array_except(true_idx, predicted_idx), i -> struct(i as class_idx, 'miss' as kind))))""",
+    predicted = indexes_above(F.col("scores"), F.col("threshold")).alias("predicted_idx")
+    classes = (
+        rows.select(*keys, "true_idx", predicted)
+        .withColumn("class_idx", F.explode(F.array_union("true_idx", "predicted_idx")))
+        .withColumn("is_true", F.expr("array_contains(true_idx, class_idx)"))
+        .withColumn("is_predicted", F.expr("not is_true or array_contains(predicted_idx, class_idx)"))
     )
-    return verdicts.groupBy(*keys, "class_idx").agg(
-        F.expr("count_if(kind = 'hit') as true_positives"),
-        F.expr("count_if(kind = 'alarm') as false_positives"),
-        F.expr("count_if(kind = 'miss') as false_negatives"),
+    return classes.groupBy(*keys, "class_idx").agg(
+        F.expr("count_if(is_true and is_predicted) as true_positives"),
+        F.expr("count_if(not is_true) as false_positives"),
+        F.expr("count_if(not is_predicted) as false_negatives"),
     )

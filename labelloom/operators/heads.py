@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import all_finite
+from labelloom.functions.targets import distinct_ascending
 from labelloom.numerics.batches import from_cells, from_matrix, to_cells, to_matrix
 from labelloom.numerics.network import Network, apply_layer, to_scores
 from labelloom.operators.evaluation import LOWEST_THRESHOLD
-from labelloom.sizing import spread
+from labelloom.sizing import narrow_early, spread
 
 LOGITS_PER_BLOCK = 1 << 17
 BYTES_PER_BATCH = 1 << 23
@@ -29,7 +30,8 @@ def usable_features(image_features: DataFrame, feature_count: int) -> DataFrame:
 
 def with_features(images: DataFrame, image_features: DataFrame, feature_count: int) -> DataFrame:
     """Those of `images` that have usable `features`, with them."""
-    return spread(images.join(usable_features(image_features, feature_count), "image_id"), "image_id", image_features)
+    features = usable_features(narrow_early(image_features, images, "image_id"), feature_count)
+    return spread(images.join(features, "image_id"), "image_id", source=image_features)
 
 
 def _with_head_result(
@@ -96,7 +98,7 @@ def with_best_classes(images: DataFrame, network: Network, count: int) -> DataFr
 
 
 def multi_label_cases(images: DataFrame, network: Network, positive_weight: float | None = None) -> DataFrame:
-    """Evaluation cases from images with `true_idx`, with their `count_output`.
+    """Evaluation cases from images with `label_idx`, with their `true_idx` and `count_output`.
 
     Given a `positive_weight`, `class_loss` is each image's weighted binary cross-entropy, averaged over the classes.
     """
@@ -113,7 +115,8 @@ def multi_label_cases(images: DataFrame, network: Network, positive_weight: floa
         return [*(from_cells(cells[0], scores[cells], len(logits)) for cells in (likely, true)), count, loss]
 
     fields = "scores array<double>, true_scores array<double>, count_output double, class_loss double"
-    return _with_head_result(images, network, fields, finish, "true_idx")
+    labelled = images.withColumn("true_idx", distinct_ascending("label_idx"))
+    return _with_head_result(labelled, network, fields, finish, "true_idx")
 
 
 def single_label_cases(images: DataFrame, network: Network, targets: Column) -> DataFrame:

@@ -23,7 +23,7 @@ def is_usable_image(blocked_ids: Sequence[str] = BLOCKED_IMAGE_IDS) -> Column:
 def positive_verdicts(
     human_labels: DataFrame, classes: DataFrame, blocked_ids: Sequence[str] = BLOCKED_IMAGE_IDS
 ) -> DataFrame:
-    """The verdicts that put one of `classes` in a usable image, as `image_id`, `row_no` and the columns of `classes`."""
+    """The verdicts that put one of `classes` in a usable image: `image_id`, `row_no` and the columns of `classes`."""
     positive = human_labels.where(F.expr("confidence = 1") & is_usable_image(blocked_ids))
     return positive.selectExpr("image_id", "row_no", "label_name as label_code").join(classes, "label_code")
 

@@ -5,16 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelloom.functions.arrays import array_literal, array_sum
+from labelloom.functions.arrays import array_literal
 from labelloom.functions.losses import (
     COUNT_LOSS_SHARE,
     cross_entropy,
-    sigmoid_focal_terms,
+    sigmoid_focal_term,
     softmax_focal_term,
-    weighted_bce_terms,
+    weighted_bce_term,
 )
 from labelloom.functions.weights import inverse_frequency_weight
-from labelloom.sizing import broadcast_if_small
+from labelloom.operators.outputs import per_model
 
 
 def with_class_weights(rows: DataFrame, heads: DataFrame, class_counts: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def with_class_weights(rows: DataFrame, heads: DataFrame, class_counts: DataFram
         .groupBy("model_name")
         .agg(F.sort_array(F.collect_list(weighted))["weight"].alias("class_weights"))
     )
-    return rows.join(broadcast_if_small(vectors, heads), "model_name")
+    return rows.join(per_model(vectors, heads), "model_name")
 
 
 def count_error(labels: str) -> Column:
@@ -38,20 +38,19 @@ def _with_total(losses: DataFrame, class_loss: str) -> DataFrame:
     return losses.withColumn("loss", F.col(class_loss) + COUNT_LOSS_SHARE * F.col("count_mse"))
 
 
+def _by_class(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """A row per `logit`. These rows are summed in the generated loop that makes them, and never stored."""
+    return rows.select("model_name", "logits", *columns).selectExpr("*", "posexplode(logits) as (class_idx, logit)")
+
+
 def multi_label_loss(rows: DataFrame, positive_weight: float) -> DataFrame:
     """Positive-weighted binary cross-entropy, plain and by `class_weights`, and the label-count error."""
-    terms = rows.withColumn("terms", weighted_bce_terms(F.col("logits"), F.col("true_idx"), positive_weight))
-    weighted = F.zip_with("terms", "class_weights", lambda term, weight: term * weight)
-    images = terms.select(
-        "model_name",
-        (array_sum(F.col("terms")) / F.size("logits")).alias("plain"),
-        (array_sum(weighted) / F.size("logits")).alias("weighted"),
-        count_error("true_idx"),
-    )
-    losses = images.groupBy("model_name").agg(
-        F.expr("count(*) as cases"),
-        F.expr("avg(plain) as bce"),
-        F.expr("avg(weighted) as class_weighted_bce"),
+    term = weighted_bce_term(F.col("logit"), F.expr("array_contains(true_idx, class_idx)"), positive_weight)
+    terms = _by_class(rows, "true_idx", "class_weights", count_error("true_idx")).withColumn("term", term)
+    losses = terms.groupBy("model_name").agg(
+        F.expr("count_if(class_idx = 0) as cases"),
+        F.expr("avg(term) as bce"),
+        F.expr("avg(term * class_weights[class_idx]) as class_weighted_bce"),
         F.expr("avg(count_error) as count_mse"),
     )
     return _with_total(losses, "bce")
@@ -80,7 +79,7 @@ def softmax_focal_loss(
     """The focal loss at each `gamma`. `class_factors` scale it by the target's code; unlisted classes have factor 1."""
     factor = F.lit(1.0)
     if class_factors:
-        codes, values = array_literal(list(class_factors), "string"), array_literal(list(class_factors.values()), "double")
+        codes, values = array_literal(class_factors, "string"), array_literal(class_factors.values(), "double")
         factor = F.coalesce(F.try_element_at(F.map_from_arrays(codes, values), F.expr("classes[target]")), factor)
     images = targeted.select(
         "model_name", cross_entropy(F.col("logits"), F.col("target")).alias("entropy"), factor.alias("factor")
@@ -95,6 +94,6 @@ def softmax_focal_loss(
 
 def sigmoid_focal_loss(targeted: DataFrame, alpha: float, gamma: float) -> DataFrame:
     """The focal loss against the one-hot `target`, averaged over images and classes."""
-    terms = sigmoid_focal_terms(F.col("logits"), F.col("target"), alpha, gamma)
-    images = targeted.select("model_name", (array_sum(terms) / F.size("logits")).alias("term"))
-    return images.groupBy("model_name").agg(F.expr("count(*) as cases"), F.expr("avg(term) as loss"))
+    term = sigmoid_focal_term(F.col("logit"), F.expr("class_idx = target"), alpha, gamma)
+    by_model = _by_class(targeted, "target").groupBy("model_name")
+    return by_model.agg(F.expr("count_if(class_idx = 0) as cases"), F.avg(term).alias("loss"))

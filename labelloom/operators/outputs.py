@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import all_finite, array_literal, mean_of_vectors, take
 from labelloom.functions.scores import activate, best_indexes
-from labelloom.sizing import broadcast_if_small, is_small
+from labelloom.sizing import broadcast_if_at_most, is_small, narrow_early
 
-MODEL_COLUMNS = ("model_name", "activation", "classes", "thresholds")
+
+def per_model(rows: DataFrame, heads: DataFrame) -> DataFrame:
+    """Prepare a table with a row per model, and a few values per model class, for a join with a large one."""
+    if is_small(heads):
+        return F.broadcast(rows)
+    # Weights can make the stored heads large although their class lists are short.
+    return broadcast_if_at_most(rows, heads.select(F.explode("classes")).count())
 
 
 def with_model(rows: DataFrame, heads: DataFrame, how: str = "inner") -> DataFrame:
     """Add the `activation`, `classes` and `thresholds` of each row's model."""
-    return rows.join(broadcast_if_small(heads.select(*MODEL_COLUMNS)), "model_name", how)
+    models = heads.select("model_name", "activation", "classes", "thresholds")
+    return rows.join(per_model(models, heads), "model_name", how)
 
 
 def with_fault(outputs: DataFrame, heads: DataFrame) -> DataFrame:
@@ -52,15 +59,15 @@ def usable_passes(outputs: DataFrame, heads: DataFrame, images: DataFrame | None
     often it was delivered. The result stays partitioned by image for the joins and ensembles that follow.
     """
     outputs = outputs.where(all_finite(F.col("logits")))
-    if images is not None and is_small(images):
-        outputs = outputs.join(F.broadcast(images), "image_id", "left_semi")
+    if images is not None:
+        outputs = narrow_early(outputs, images, "image_id")
     output = F.struct("model_name", "tta_pass", "logits", "count_output")
     by_image = outputs.groupBy("image_id").agg(F.sort_array(F.collect_set(output)).alias("outputs"))
     if images is not None:
         by_image = by_image.join(images, "image_id")
-    by_model = with_model(by_image.withColumn("model_name", F.expr("explode(array_distinct(outputs.model_name))")), heads)
+    by_model = by_image.withColumn("model_name", F.expr("explode(array_distinct(outputs.model_name))"))
     usable = F.expr("filter(outputs, o -> o.model_name = model_name and size(o.logits) = size(classes))")
-    return by_model.withColumn("usable", usable).where("size(usable) > 0").drop("outputs")
+    return with_model(by_model, heads).withColumn("usable", usable).where("size(usable) > 0").drop("outputs")
 
 
 def usable_outputs(outputs: DataFrame, heads: DataFrame) -> DataFrame:
@@ -72,7 +79,8 @@ def usable_outputs(outputs: DataFrame, heads: DataFrame) -> DataFrame:
 def plain_outputs(outputs: DataFrame, heads: DataFrame, images: DataFrame) -> DataFrame:
     """Per model and each of `images`, the usable `logits` and `count_output` of pass 0, with the columns of both."""
     passes = usable_passes(outputs.where("tta_pass = 0"), heads, images)
-    return passes.selectExpr("*", "usable[0].logits as logits", "usable[0].count_output as count_output").drop("usable")
+    output = F.get("usable", 0)
+    return passes.withColumns({"logits": output["logits"], "count_output": output["count_output"]}).drop("usable")
 
 
 def with_scores(outputs: DataFrame) -> DataFrame:
@@ -95,7 +103,7 @@ def mean_up_to_each_pass(passes: DataFrame, outputs: DataFrame, heads: DataFrame
     Every row must have a usable pass 0.
     """
     delivered = outputs.groupBy("model_name").agg(F.collect_set("tta_pass").alias("delivered"))
-    activated = passes.withColumn("by_pass", _scores_by_pass()).join(broadcast_if_small(delivered, heads), "model_name")
+    activated = passes.withColumn("by_pass", _scores_by_pass()).join(per_model(delivered, heads), "model_name")
     so_far = F.expr("slice(by_pass, 1, size(filter(usable.tta_pass, pass -> pass <= last_pass)))")
     return activated.withColumn("last_pass", F.explode("delivered")).withColumn("scores", mean_of_vectors(so_far))
 
@@ -110,7 +118,8 @@ def common_classes(class_lists: Mapping[str, Sequence[str]]) -> list[str]:
 
 def _scores_by_model(scores: DataFrame) -> DataFrame:
     """One row per image, with one score vector per model in `by_model`, in the order of the models' names."""
-    return scores.groupBy("image_id").agg(F.expr("sort_array(collect_list(struct(model_name, scores))).scores by_model"))
+    vectors = F.expr("sort_array(collect_list(struct(model_name, scores))).scores")
+    return scores.groupBy("image_id").agg(vectors.alias("by_model"))
 
 
 def mean_over_models(scores: DataFrame) -> DataFrame:
@@ -130,7 +139,8 @@ def mean_over_each_subset(scores: DataFrame, models: Sequence[str]) -> DataFrame
     ]
     complete = _scores_by_model(scores.where(F.col("model_name").isin(names))).where(F.size("by_model") == len(names))
     expanded = complete.select("*", F.inline(array_literal(subsets, "struct<members: string, places: array<int>>")))
-    return expanded.select("image_id", "members", mean_of_vectors(take(F.col("by_model"), F.col("places"))).alias("scores"))
+    mean = mean_of_vectors(take(F.col("by_model"), F.col("places")))
+    return expanded.select("image_id", "members", mean.alias("scores"))
 
 
 def top_classes(scored: DataFrame, count: int) -> DataFrame:

@@ -48,7 +48,9 @@ def decode_rows(batches: Iterable[pa.RecordBatch]) -> Decoded:
             yield row, decode(row.pop("content"))
 
 
-def _map_pictures(files: DataFrame, schema: str, convert: Callable[[Decoded], Iterator[dict]], values: int) -> DataFrame:
+def _map_pictures(
+    files: DataFrame, schema: str, convert: Callable[[Decoded], Iterator[dict]], values: int
+) -> DataFrame:
     """The rows of `schema`, with about `values` numbers each, that `convert` makes of a task's decoded pictures."""
     layout = arrow_schema(schema)
     batch_rows = max(1, min(MAX_ROWS_PER_BATCH, VALUES_PER_BATCH // values))
@@ -141,7 +143,8 @@ def _render(
             for tta_pass in passes:
                 view = view_of_pass(tta_pass, row["view_seed"] + tta_pass)
                 result = None if pixels is None else step(renderer(pixels, view)[None]).ravel()
-                yield {**row, "tta_pass": tta_pass, "mirrored": view.mirrored, "crop": view.crop, **view.jitter, name: result}
+                changes = {"mirrored": view.mirrored, "crop": view.crop, **view.jitter}
+                yield {**row, "tta_pass": tta_pass, **changes, name: result}
 
     schema = f"""{files.drop("content").schema.toDDL()}, tta_pass int, mirrored boolean, crop array<int>,
         brightness double, contrast double, saturation double, hue double, {name} array<float>"""

@@ -71,7 +71,9 @@ def draw_epochs(images: DataFrame, epochs: Iterable[int], draws: int, seed: int)
     for epoch in epochs:
         by_column.setdefault(weight_column_of(epoch, seed), []).append(epoch)
     samples = [
-        weighted_draws(images.withColumn("weight_column", F.lit(name)), inverse_frequency_weight(name), draws, seed, own)
+        weighted_draws(
+            images.withColumn("weight_column", F.lit(name)), inverse_frequency_weight(name), draws, seed, own
+        )
         for name, own in by_column.items()
     ]
     return reduce(DataFrame.unionByName, samples)

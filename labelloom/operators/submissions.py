@@ -13,14 +13,14 @@ from labelloom.operators.ordering import number_by_columns
 
 
 def label_string(classes: Sequence[str], indexes: Column) -> Column:
-    """The `labels` string of the classes at `indexes`, in that order."""
-    return join_codes(take(array_literal(classes, "string"), indexes)).alias("labels")
+    """The label string of the classes at `indexes`, in that order."""
+    return join_codes(take(array_literal(classes, "string"), indexes))
 
 
-def fill_submission(sample_submission: DataFrame, predictions: DataFrame) -> DataFrame:
-    """A line for every listed image and no other, with its predicted `labels` or the empty string."""
-    lines = sample_submission.drop("labels").join(predictions.select("image_id", "labels"), "image_id", "left")
-    return lines.fillna({"labels": ""})
+def fill_submission(sample_submission: DataFrame, predictions: DataFrame, labels: Column) -> DataFrame:
+    """A line for every listed image and no other, with the `labels` of its row in `predictions`, or else none."""
+    predicted = predictions.select("image_id", labels.alias("labels"))
+    return sample_submission.drop("labels").join(predicted, "image_id", "left").fillna({"labels": ""})
 
 
 def _labels_then_partners() -> Column:
@@ -36,7 +36,7 @@ def merge_by_image(first: DataFrame, second: DataFrame) -> DataFrame:
 def merge_by_position(submissions: DataFrame, first: str, second: str) -> DataFrame:
     """The lines of file `first`, each followed by the codes of the line with the same `ordinal` in file `second`.
 
-    `partner_id` is that line's image, and null if `second` is too short to have one.
+    `same_image` tells whether there is such a line and it is about the same image.
     """
     both = submissions.where(F.col("file_name").isin(first, second))
     lines = number_by_columns(both, ["row_no", "image_id"], "ordinal", within=["file_name"])
@@ -44,7 +44,8 @@ def merge_by_position(submissions: DataFrame, first: str, second: str) -> DataFr
         "ordinal", "image_id as partner_id", "labels as partner_labels"
     )
     paired = lines.where(F.col("file_name") == first).join(partners, "ordinal", "left")
-    return paired.select("ordinal", "image_id", _labels_then_partners(), "partner_id")
+    same_image = F.expr("image_id <=> partner_id as same_image")
+    return paired.select("ordinal", "image_id", _labels_then_partners(), same_image)
 
 
 def score_submissions(submissions: DataFrame, tuning_labels: DataFrame) -> DataFrame:
@@ -65,7 +66,8 @@ def score_submissions(submissions: DataFrame, tuning_labels: DataFrame) -> DataF
 
 def most_frequent_codes(label_strings: DataFrame, limit: int) -> list[str]:
     """The `limit` most frequent codes, most frequent first."""
-    return [code for _, code in sorted(most_frequent(count_codes(label_strings), limit).select("place", "label_code").collect())]
+    top = most_frequent(count_codes(label_strings), limit).select("place", "label_code")
+    return [code for _, code in sorted(top.collect())]
 
 
 def constant_submission(sample_submission: DataFrame, tuning_labels: DataFrame, codes: Sequence[str]) -> DataFrame:

@@ -10,14 +10,17 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from labelloom.functions.losses import COUNT_LOSS_SHARE, POSITIVE_WEIGHT
 from labelloom.functions.seeded import DEFAULT_SEED
+from labelloom.functions.targets import multi_label_target, single_label_target
 from labelloom.numerics.batches import to_cells, to_matrix
 from labelloom.numerics.network import Network, gradients, to_scores
 from labelloom.numerics.views import FIRST_RANDOM_PASS, Renderer, view_of_pass
@@ -31,8 +34,13 @@ MOMENTUM, SQUARE_MOMENTUM = 0.9, 0.999
 # A validation score must rise by more than this share to end a plateau.
 PLATEAU_MARGIN = 1e-4
 
-# A mini-batch: network input, the cells of its true classes, and its true label counts.
-MiniBatch = tuple[np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]
+
+class MiniBatch(NamedTuple):
+    """Network input, the matrix cells of its true classes, and its true label counts."""
+
+    inputs: np.ndarray
+    true: tuple[np.ndarray, np.ndarray]
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -86,7 +94,7 @@ def learning_rate(training: Training, scores: Sequence[float]) -> float:
 
 
 def loss_slope(
-    outputs: np.ndarray, batch: MiniBatch, activation: str, positive_weight: float, class_weights: np.ndarray
+    batch: MiniBatch, activation: str, positive_weight: float, class_weights: np.ndarray, outputs: np.ndarray
 ) -> np.ndarray:
     """The derivative of the training loss by the head's outputs.
 
@@ -112,8 +120,8 @@ def _feature_batches(
     for batch in batches:
         for _ in range(repeats):
             for rows in np.array_split(chance.permutation(batch.num_rows), math.ceil(batch.num_rows / size)):
-                part = batch.take(rows)
-                yield to_matrix(part["features"]), to_cells(part["target_idx"]), part["target_count"].to_numpy()
+                features, targets, counts = batch.select(["features", "target_idx", "target_count"]).take(rows).columns
+                yield MiniBatch(to_matrix(features), to_cells(targets), counts.to_numpy())
 
 
 def _picture_batches(batches: Iterator[pa.RecordBatch], size: int, input_size: int) -> Iterator[MiniBatch]:
@@ -122,7 +130,26 @@ def _picture_batches(batches: Iterator[pa.RecordBatch], size: int, input_size: i
     while part := list(islice(readable, size)):
         inputs = np.stack([render(pixels, view_of_pass(FIRST_RANDOM_PASS, row["view_seed"])) for row, pixels in part])
         targets = pa.array([row["target_idx"] for row, _ in part], pa.list_(pa.int32()))
-        yield inputs, to_cells(targets), np.array([row["target_count"] for row, _ in part])
+        yield MiniBatch(inputs, to_cells(targets), np.array([row["target_count"] for row, _ in part]))
+
+
+class Optimiser:
+    """Adam, or SGD with momentum, for one layer. Its state lasts for one epoch of one task."""
+
+    def __init__(self, layer: np.ndarray, training: Training, rate: float):
+        self._layer, self._training, self._rate = layer, training, rate
+        self._velocity, self._energy, self._steps = np.zeros_like(layer), np.zeros_like(layer), 0
+
+    def step(self, gradient: np.ndarray) -> None:
+        """Move the layer, in place, against `gradient`."""
+        gradient = gradient + self._training.weight_decay * self._layer
+        move = self._velocity = MOMENTUM * self._velocity + gradient
+        if self._training.optimiser == "adam":
+            self._steps += 1
+            self._energy += (1 - SQUARE_MOMENTUM) * (gradient**2 - self._energy)
+            scale = np.sqrt(self._energy / (1 - SQUARE_MOMENTUM**self._steps)) + 1e-8
+            move = (1 - MOMENTUM) / (1 - MOMENTUM**self._steps) * move / scale
+        self._layer -= self._rate * move
 
 
 def _train_task(
@@ -130,41 +157,43 @@ def _train_task(
     network: Network,
     training: Training,
     class_weights: np.ndarray,
-    rate: float,
-    epoch: int,
+    scores: Sequence[float],
     repeats: int,
 ) -> np.ndarray:
     """The task's trained parameters, flat and multiplied by the examples that it saw, followed by that number."""
-    chance = np.random.default_rng([training.seed, epoch, TaskContext.get().partitionId()])
-    layers = [layer.copy() for layer in network.layers]
-    if len(layers) > 1:
+    chance = np.random.default_rng([training.seed, len(scores), TaskContext.get().partitionId()])
+    if len(network.layers) > 1:
         mini_batches = _picture_batches(batches, training.batch_size, network.input_size)
     else:
         mini_batches = _feature_batches(batches, training.batch_size, repeats, chance)
-    loss = {"activation": network.activation, "positive_weight": training.positive_weight, "class_weights": class_weights}
-    state = [(layer, np.zeros_like(layer), np.zeros_like(layer)) for layer in layers]
-    trained, seen = slice(-1 if training.head_only else 0, None), 0
-
-    for step, batch in enumerate(mini_batches, 1):
-        inputs = batch[0]
-        kept = chance.random((len(inputs), network.feature_count)) >= training.dropout
-        slopes = gradients(layers, inputs, partial(loss_slope, batch=batch, **loss), kept / np.float32(1 - training.dropout))
-        for (layer, velocity, energy), slope in zip(state[trained], slopes[trained]):
-            slope += training.weight_decay * layer
-            velocity *= MOMENTUM
-            velocity += slope
-            if training.optimiser == "adam":
-                energy += (1 - SQUARE_MOMENTUM) * (slope * slope - energy)
-                spread = np.sqrt(energy / (1 - SQUARE_MOMENTUM**step)) + 1e-8
-                layer -= rate * (1 - MOMENTUM) / (1 - MOMENTUM**step) * velocity / spread
-            else:
-                layer -= rate * velocity
-        seen += len(inputs)
+    layers, seen = [layer.copy() for layer in network.layers], 0
+    trained = slice(-1 if training.head_only else 0, None)
+    optimisers = [Optimiser(layer, training, learning_rate(training, scores)) for layer in layers[trained]]
+
+    for batch in mini_batches:
+        slope = partial(loss_slope, batch, network.activation, training.positive_weight, class_weights)
+        kept = chance.random((len(batch.inputs), network.feature_count)) >= training.dropout
+        by_layer = gradients(layers, batch.inputs, slope, kept / np.float32(1 - training.dropout))
+        for optimiser, gradient in zip(optimisers, by_layer[trained]):
+            optimiser.step(gradient)
+        seen += len(batch.inputs)
     return np.concatenate([*(layer.ravel() for layer in layers), [1.0]]) * seen
 
 
+def with_targets(images: DataFrame, network: Network, seed: int | str, *keys: str) -> DataFrame:
+    """Add `target_idx` and `target_count`: all classes for a sigmoid network, and a random one for a softmax one."""
+    if network.activation == "sigmoid":
+        return images.select("*", *multi_label_target())
+    return images.select("*", *single_label_target(seed, *keys)).withColumn("target_idx", F.array("target_idx"))
+
+
 def train_epoch(
-    network: Network, examples: DataFrame, count: int, training: Training, class_weights: np.ndarray, scores: Sequence[float]
+    network: Network,
+    examples: DataFrame,
+    count: int,
+    training: Training,
+    class_weights: np.ndarray,
+    scores: Sequence[float],
 ) -> Network:
     """`network` after the epoch that follows the validation `scores`, over about `count` `examples`.
 
@@ -173,14 +202,9 @@ def train_epoch(
     """
     tasks = max(1, count // training.rows_per_task)
     sharing = min(tasks, examples.sparkSession.sparkContext.defaultParallelism)
+    repeats = max(1, math.ceil(training.min_steps * training.batch_size * sharing / max(count, 1)))
     task = partial(
-        _train_task,
-        network=network,
-        training=training,
-        class_weights=class_weights,
-        rate=learning_rate(training, scores),
-        epoch=len(scores),
-        repeats=max(1, math.ceil(training.min_steps * training.batch_size * sharing / max(count, 1))),
+        _train_task, network=network, training=training, class_weights=class_weights, scores=scores, repeats=repeats
     )
     ends = np.cumsum([layer.size for layer in network.layers])
     *sums, (seen,) = np.split(sum_over_partitions(examples.coalesce(tasks), ends[-1] + 1, task), ends)

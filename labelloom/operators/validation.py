@@ -1,12 +1,14 @@
 """The trainers' validation runs over held-out images with `features` and `label_idx`."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import array_sum
 from labelloom.functions.losses import COUNT_LOSS_SHARE
 from labelloom.functions.seeded import shuffle_key
-from labelloom.functions.targets import VALIDATION_PLACES, distinct_ascending, label_at
+from labelloom.functions.targets import VALIDATION_PLACES, label_at
 from labelloom.numerics.network import Network
 from labelloom.operators.evaluation import tune_threshold
 from labelloom.operators.heads import multi_label_cases, single_label_cases
@@ -30,7 +32,7 @@ def _batches(cases: DataFrame, batch_size: int, *totals: Column) -> DataFrame:
 
 def multi_label_report(images: DataFrame, network: Network, batch_size: int, positive_weight: float) -> DataFrame:
     """One row, none without images: batch-averaged losses, and the best threshold with its F2."""
-    scored = multi_label_cases(images.withColumn("true_idx", distinct_ascending("label_idx")), network, positive_weight)
+    scored = multi_label_cases(images, network, positive_weight)
     cases = materialise(scored.select("image_id", "scores", "true_scores", "class_loss", count_error("true_idx")))
     tuned = tune_threshold(cases)
     losses = _batches(cases, batch_size).selectExpr(
@@ -42,24 +44,24 @@ def multi_label_report(images: DataFrame, network: Network, batch_size: int, pos
     return losses.where("cases > 0").withColumns({"threshold": F.lit(tuned.threshold), "f2": F.lit(tuned.f2)})
 
 
-def rank_validation_targets(images: DataFrame, network: Network) -> DataFrame:
+def _rank_targets(images: DataFrame, network: Network) -> DataFrame:
     """`single_label_cases` against each image's labels at the validation places."""
     return single_label_cases(images, network, F.array(*(label_at("label_idx", place) for place in VALIDATION_PLACES)))
 
 
-def share_in_top(k: int) -> Column:
+def _share_in_top(k: int) -> Column:
     """The share of an image's validation targets that rank among the best `k` classes."""
     return F.expr(f"size(filter(ranks, rank -> rank < {k})) / size(ranks)")
 
 
 def single_label_report(images: DataFrame, network: Network, batch_size: int) -> DataFrame:
     """One row, none without images: top-1 and top-10 accuracy and batch-averaged losses, averaged over the targets."""
-    cases = rank_validation_targets(images, network).select(
+    cases = _rank_targets(images, network).select(
         "image_id",
         (array_sum(F.col("entropies")) / len(VALIDATION_PLACES)).alias("class_loss"),
         count_error("label_idx"),
-        share_in_top(1).alias("first"),
-        share_in_top(10).alias("near"),
+        _share_in_top(1).alias("first"),
+        _share_in_top(10).alias("near"),
     )
     batches = _batches(materialise(cases), batch_size, F.sum("first").alias("first"), F.sum("near").alias("near"))
     return batches.selectExpr(
@@ -70,3 +72,14 @@ def single_label_report(images: DataFrame, network: Network, batch_size: int) ->
         "avg(cls) as cls_loss",
         "avg(num) as num_loss",
     ).where("cases > 0")
+
+
+def validation_score(images: DataFrame, network: Network) -> tuple[Network, float]:
+    """The score that decides on a checkpoint: top-10 accuracy for softmax, and F2 at the best threshold for sigmoid.
+
+    A sigmoid network is returned with that threshold.
+    """
+    if network.activation == "softmax":
+        return network, _rank_targets(images, network).agg(F.avg(_share_in_top(10))).first()[0] or 0.0
+    tuned = tune_threshold(multi_label_cases(images, network))
+    return replace(network, threshold=tuned.threshold), tuned.f2

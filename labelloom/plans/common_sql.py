@@ -30,7 +30,9 @@ def sweep(cells: str, keys: str) -> str:
 swept_images as (
     select {keys}, image_id, pct, count(*) filter (y) as actual, count(*) filter (score > pct / 100) as predicted,
            count(*) filter (y and score > pct / 100) as hits
-    from (select {keys}, image_id, score, y, unnest(range(1, 100)) as pct from {cells}) group by all),
+    from (select {keys}, image_id, score, y, unnest(range(1, 100)) as pct from {cells}
+          where y or score > 0.01 or class_idx = 0)
+    group by all),
 sweep as (
     select {keys}, pct, count(*) as cases, avg({f2("hits", "actual", "predicted")}) as f2,
            sum(predicted)::bigint as predicted_labels
@@ -61,13 +63,15 @@ STANDARD_THRESHOLDS = "unnest([0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6]::double
 
 LABELS = f"""
 ranking as (
-    select label_code, count(*) as counts, row_number() over (order by count(*) desc, label_code desc)::int - 1 as class_idx
+    select label_code, count(*) as counts,
+           row_number() over (order by count(*) desc, label_code desc)::int - 1 as class_idx
     from human_labels join trainable_classes on label_name = label_code group by label_code),
 tuning_codes as (
     select image_id, unnest(codes) as label_code, generate_subscripts(codes, 1) as label_no
     from (select image_id, {codes("labels")} as codes from tuning_labels)),
 tuning_ranking as (
-    select label_code, count(*) as counts, row_number() over (order by count(*) desc, label_code desc)::int - 1 as class_idx
+    select label_code, count(*) as counts,
+           row_number() over (order by count(*) desc, label_code desc)::int - 1 as class_idx
     from tuning_codes join trainable_classes using (label_code) group by label_code),
 rankings as (select 'trainable' as cls_type, * from ranking union all select 'tuning', * from tuning_ranking),
 folded as (
@@ -102,12 +106,13 @@ logit_cells as (
            list_max(logits)::double as top
     from usable),
 cells as (
-    select l.*, label_code, own_threshold, exp(-{softplus("-x")}) as sigmoid,
+    select l.*, label_code, own_threshold, 1 / (1 + exp(least(-x, 700))) as sigmoid,
            case when activation = 'sigmoid' then sigmoid
                 else exp(x - top) / sum(exp(x - top)) over (partition by model_name, image_id, tta_pass) end as score
     from logit_cells l join model_classes using (model_name, class_idx)),
 mean_cells as (
-    select model_name, image_id, class_idx, label_code, count(*)::int as passes, avg(score) as score from cells group by all),
+    select model_name, image_id, class_idx, label_code, count(*)::int as passes, avg(score) as score
+    from cells group by all),
 ensemble_cells as (
     select image_id, class_idx, label_code, count(*)::int as models, avg(score) as score from mean_cells
     where model_name in ('net_a', 'net_b', 'net_c') group by all),

@@ -21,7 +21,9 @@ def train_val_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.select("image_id", "ordinal", "subset", "labels", "obj_num")
 
 
-def stratified_split(spark: SparkSession, data_dir: str, *, test_share: float = 0.3, seed: int = DEFAULT_SEED) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, *, test_share: float = 0.3, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Hold out a share of the labelled images at random so that every first label keeps its share."""
     images = fold_by_image(Project(spark, data_dir).verdicts(), F.min_by("label_code", "row_no").alias("stratum"))
     return split_by_stratum(images.select("image_id", "stratum"), test_share, seed)
@@ -96,7 +98,9 @@ def single_label_validation_sample(
     return sample.select("image_id", F.size("label_idx").alias("target_count"), *targets)
 
 
-def tuning_set(spark: SparkSession, data_dir: str, *, class_slice: ClassSlice = ClassSlice("tuning", 0, 100)) -> DataFrame:
+def tuning_set(
+    spark: SparkSession, data_dir: str, *, class_slice: ClassSlice = ClassSlice("tuning", 0, 100)
+) -> DataFrame:
     """Build the tuning evaluation set: every soundly labelled tuning image with its picture path and 0/1 target."""
     project = Project(spark, data_dir)
     classes = project.slice_classes(class_slice)
@@ -114,4 +118,5 @@ def prediction_image_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the test images in submission order, and show which of them lack a picture file."""
     project = Project(spark, data_dir)
     listed = number_by_columns(project["sample_submission"].drop("labels"), ["row_no"], "ordinal")
-    return with_file_presence(listed, project["image_files"], TEST_FOLDER).select("image_id", "ordinal", "file_path", "has_file")
+    located = with_file_presence(listed, project["image_files"], TEST_FOLDER)
+    return located.select("image_id", "ordinal", "file_path", "has_file")

@@ -12,32 +12,29 @@ from labelloom.operators import evaluation, outputs, submissions
 from labelloom.operators.class_thresholds import tune_class_thresholds
 from labelloom.operators.classes import count_verdicts, describe
 from labelloom.operators.evaluation import STANDARD_THRESHOLDS, as_cases
-from labelloom.plans.project import Project
-from labelloom.plans.scoring import DEFAULT_ENSEMBLE
-from labelloom.sizing import broadcast_if_small
+from labelloom.plans.project import DEFAULT_ENSEMBLE, Project
 from labelloom.sources.model_store import load_class_lists
 from labelloom.sources.tables import arrow_schema
 
 PER_MODEL = ("model_name",)
 
 
-def tuning_cases(project: Project, models: Sequence[str] | None = None) -> DataFrame:
-    """The tuning images as evaluation cases, scored by each model's own activation."""
-    return as_cases(outputs.with_scores(project.tuning_outputs(models)))
-
-
 def _sigmoid_scores(project: Project, models: Sequence[str] | None = None) -> DataFrame:
     return project.tuning_outputs(models).withColumn("scores", F.transform("logits", sigmoid))
 
 
-def fbeta_at_thresholds(spark: SparkSession, data_dir: str, *, thresholds: Sequence[float] = STANDARD_THRESHOLDS) -> DataFrame:
+def fbeta_at_thresholds(
+    spark: SparkSession, data_dir: str, *, thresholds: Sequence[float] = STANDARD_THRESHOLDS
+) -> DataFrame:
     """Score the sigmoids of every model by image-averaged F0.5, F1 and F2 at a few thresholds."""
     outcomes = evaluation.outcomes_at(as_cases(_sigmoid_scores(Project(spark, data_dir))), PER_MODEL, thresholds)
     means = [evaluation.mean_fbeta(beta).alias(name) for name, beta in (("f_half", 0.5), ("f1", 1), ("f2", 2))]
     return outcomes.groupBy("model_name", "threshold").agg(F.count("*").alias("cases"), *means)
 
 
-def confusion_at_thresholds(spark: SparkSession, data_dir: str, *, thresholds: Sequence[float] = STANDARD_THRESHOLDS) -> DataFrame:
+def confusion_at_thresholds(
+    spark: SparkSession, data_dir: str, *, thresholds: Sequence[float] = STANDARD_THRESHOLDS
+) -> DataFrame:
     """Count the right and wrong labels that the sigmoids of every model predict at a few thresholds."""
     outcomes = evaluation.outcomes_at(as_cases(_sigmoid_scores(Project(spark, data_dir))), PER_MODEL, thresholds)
     return outcomes.groupBy("model_name", "threshold").agg(*evaluation.confusion_totals())
@@ -52,12 +49,12 @@ def confusion_with_class_thresholds(spark: SparkSession, data_dir: str) -> DataF
 
 def f2_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every model's image-averaged F2 over the thresholds from 1 to 99 percent."""
-    return evaluation.f2_sweep(tuning_cases(Project(spark, data_dir)), PER_MODEL).drop("cases")
+    return evaluation.f2_sweep(Project(spark, data_dir).tuning_cases(), PER_MODEL).drop("cases")
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each model's best single threshold and the F2 that it reaches."""
-    return evaluation.best_thresholds(tuning_cases(Project(spark, data_dir)), PER_MODEL)
+    return evaluation.best_thresholds(Project(spark, data_dir).tuning_cases(), PER_MODEL)
 
 
 def per_class_thresholds(spark: SparkSession, data_dir: str, *, model: str = "slice_lo") -> DataFrame:
@@ -66,7 +63,8 @@ def per_class_thresholds(spark: SparkSession, data_dir: str, *, model: str = "sl
     classes = load_class_lists(project["model_heads"], [model])[model]
     tuned = tune_class_thresholds(_sigmoid_scores(project, [model]), len(classes))
     schema = arrow_schema("class_idx int, label_code string, threshold double, f2_after double")
-    return spark.createDataFrame(pa.table([range(len(classes)), classes, *tuned], schema) if tuned else schema.empty_table())
+    rows = pa.table([range(len(classes)), classes, *tuned], schema) if tuned else schema.empty_table()
+    return spark.createDataFrame(rows)
 
 
 def topk_accuracy(spark: SparkSession, data_dir: str, *, ks: Sequence[int] = (1, 10, 100)) -> DataFrame:
@@ -77,19 +75,24 @@ def topk_accuracy(spark: SparkSession, data_dir: str, *, ks: Sequence[int] = (1,
 def class_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each class's hits, false alarms and misses at the tuned threshold, beside its training frequency."""
     project = Project(spark, data_dir)
-    heads, cases = project["model_heads"], tuning_cases(project)
-    thresholds = broadcast_if_small(evaluation.best_thresholds(cases, PER_MODEL).select("model_name", "threshold"), heads)
+    heads, cases = project["model_heads"], project.tuning_cases()
+    thresholds = outputs.per_model(evaluation.best_thresholds(cases, PER_MODEL).drop("cases", "f2"), heads)
     errors = evaluation.class_errors(cases.join(thresholds, "model_name"), PER_MODEL)
-
-    classes = heads.join(thresholds, "model_name").selectExpr("model_name", "posexplode(classes) as (class_idx, label_code)")
     frequencies = count_verdicts(project["human_labels"]).withColumnRenamed("counts", "train_counts")
-    counted = classes.join(errors, ["model_name", "class_idx"], "left").join(frequencies, "label_code", "left").fillna(0)
-    return describe(counted, project["class_descriptions"]).select(
-        "model_name", "label_code", "true_positives", "false_positives", "false_negatives", "train_counts", "description"
+    classes = (
+        heads.join(thresholds, "model_name")
+        .selectExpr("model_name", "posexplode(classes) as (class_idx, label_code)")
+        .join(errors, ["model_name", "class_idx"], "left")
+        .join(frequencies, "label_code", "left")
+        .fillna(0)
     )
+    counts = ("true_positives", "false_positives", "false_negatives", "train_counts")
+    return describe(classes, project["class_descriptions"]).select("model_name", "label_code", *counts, "description")
 
 
-def ensemble_threshold_tuning(spark: SparkSession, data_dir: str, *, models: Sequence[str] = DEFAULT_ENSEMBLE) -> DataFrame:
+def ensemble_threshold_tuning(
+    spark: SparkSession, data_dir: str, *, models: Sequence[str] = DEFAULT_ENSEMBLE
+) -> DataFrame:
     """Compare all ensembles of some models, each at its own best threshold."""
     project = Project(spark, data_dir)
     classes = outputs.common_classes(load_class_lists(project["model_heads"], models))

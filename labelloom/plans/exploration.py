@@ -28,7 +28,8 @@ def label_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct images, classes and pairs of each label source and of both, without shuffling a row."""
-    return profiling.estimate_cardinalities(_per_source(Project(spark, data_dir), profiling.cardinality_sketches), "both")
+    sketches = _per_source(Project(spark, data_dir), profiling.cardinality_sketches)
+    return profiling.estimate_cardinalities(sketches, total_name="both")
 
 
 def approx_frequent_classes(

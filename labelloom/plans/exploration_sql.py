@@ -26,7 +26,8 @@ from (select unnest([100, 200, 500, 1000, 2000]) as top_n) left join ranking on
 
 TOP_TUNING_CLASSES = f"""with {LABELS}
 select label_code, row_number() over (order by count(*) desc, label_code)::int as place, count(*) as counts, description
-from tuning_codes left join class_descriptions using (label_code) group by label_code, description qualify place <= 20"""
+from tuning_codes left join class_descriptions using (label_code) group by label_code, description
+qualify place <= 20"""
 
 DESCRIBED_LABELS = """
 select row_no, image_id, label_name, confidence, description

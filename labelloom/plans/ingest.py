@@ -1,4 +1,7 @@
-"""Filling a data folder from the CSV files and picture folders in which a dataset is delivered."""
+"""Filling a data folder from the CSV files and picture folders in which a dataset is delivered.
+
+An import never replaces an input table; Spark refuses it if the table exists.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from labelloom.operators.ordering import number_as_stored
 from labelloom.sources.csv_files import parse_cell, read_cells, source_file_name
 from labelloom.sources.picture_folders import read_picture_folders
-from labelloom.sources.tables import COLUMNS, table_path, write_table
+from labelloom.sources.tables import COLUMNS, read_table, table_path
 
 # Per table, the CSV column that each of its columns comes from.
 CSV_COLUMNS = {
@@ -24,10 +27,15 @@ HEADERLESS_TABLES = ("tuning_labels",)
 FREE_TEXT_TABLES = ("class_descriptions", "submissions")
 
 
+def _add_table(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
+    rows.select(*COLUMNS[table]).write.parquet(table_path(data_dir, table))
+    return read_table(rows.sparkSession, data_dir, table)
+
+
 def import_csv(
     spark: SparkSession, data_dir: str, *, table: str, csv_path: str, columns: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Load CSV files as an input table, in place of an earlier import.
+    """Load CSV files as an input table.
 
     `columns` names the CSV column of any table column whose header is not the usual one. A table's `row_no` is the
     line's place in the files, taken in name order, and its `file_name` is the file's name without the ending.
@@ -43,9 +51,9 @@ def import_csv(
     )
     if "row_no" in kinds:
         rows = number_as_stored(rows, "split", "row_no")
-    return write_table(rows.select(*kinds), table_path(data_dir, table))
+    return _add_table(rows, data_dir, table)
 
 
 def import_pictures(spark: SparkSession, data_dir: str, *, folders: Sequence[str]) -> DataFrame:
     """Pack the files of the `train` and `test` picture folders into the `image_files` table."""
-    return write_table(read_picture_folders(spark, *folders), table_path(data_dir, "image_files"))
+    return _add_table(read_picture_folders(spark, *folders), data_dir, "image_files")

@@ -1,26 +1,24 @@
 """Jobs that end in a submission. Each writes it under `submission` in the order of the test image list."""
 
 import logging
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelloom.functions.scores import indexes_above
-from labelloom.functions.targets import distinct_ascending
+from labelloom.numerics.network import Network
 from labelloom.operators import submissions
 from labelloom.operators.evaluation import LOWEST_THRESHOLD, best_thresholds, tune_threshold
-from labelloom.operators.heads import multi_label_cases, with_best_classes, with_classes_above, with_features
+from labelloom.operators.heads import multi_label_cases, with_best_classes, with_classes_above
 from labelloom.operators.outputs import common_classes, mean_over_models
 from labelloom.operators.submissions import fill_submission, label_string
-from labelloom.plans.evaluation import PER_MODEL, tuning_cases
-from labelloom.plans.project import MULTI_LABEL_LIMIT, Project
-from labelloom.plans.scoring import DEFAULT_ENSEMBLE
-from labelloom.plans.validation import held_out_images
+from labelloom.plans.project import DEFAULT_ENSEMBLE, MULTI_LABEL_LIMIT, Project
 from labelloom.session import fresh_folder
 from labelloom.sources.model_store import load_class_lists, load_head
-from labelloom.sources.score_store import ScoreStore
+from labelloom.sources.score_store import ScoreStore, model_folder
 from labelloom.sources.storage import report
 from labelloom.sources.submission_files import (
     SUBMISSION_COLUMNS,
@@ -35,9 +33,8 @@ log = logging.getLogger(__name__)
 PREVIEW_IMAGES = 10
 
 
-def _thresholded(listed: DataFrame, scores: DataFrame, classes: Sequence[str], threshold: float) -> DataFrame:
-    labels = label_string(classes, indexes_above(F.col("scores"), threshold))
-    return fill_submission(listed, scores.select("image_id", labels))
+def _labels_above(classes: Sequence[str], threshold: float) -> Column:
+    return label_string(classes, indexes_above(F.col("scores"), threshold))
 
 
 def _submit(lines: DataFrame, output_dir: str | None) -> DataFrame:
@@ -50,10 +47,16 @@ def _store_and_submit(
 ) -> DataFrame:
     store = ScoreStore(project.spark, f"{output_dir}/scores")
     store.write(project.mean_scores([model], passes), {model: classes})
-    lines = _thresholded(project["sample_submission"], store.read([model]), classes, threshold)
+    lines = fill_submission(project["sample_submission"], store.read([model]), _labels_above(classes, threshold))
     return _submit(lines, output_dir).withColumn("threshold", F.lit(float(threshold)))
 
 
+def _lines_by_head(project: Project, head: Network, predict: Callable[[DataFrame, Network], DataFrame]) -> DataFrame:
+    listed = project["sample_submission"]
+    predictions = predict(project.with_features(listed.select("image_id"), head), head)
+    return fill_submission(listed, predictions, label_string(head.classes, F.col("predicted_idx")))
+
+
 def predict_submission(
     spark: SparkSession,
     data_dir: str,
@@ -69,23 +72,25 @@ def predict_submission(
     """
     project, output_dir = Project(spark, data_dir), output_dir or fresh_folder(spark, "prediction")
     head = load_head(project["model_heads"], model)
+    figures = {"threshold": threshold}
     if threshold is None:
-        images = held_out_images(project, head, MULTI_LABEL_LIMIT).withColumn("true_idx", distinct_ascending("label_idx"))
-        tuned = tune_threshold(multi_label_cases(images, head))
-        report(spark, output_dir, model=model, **tuned._asdict())
-        threshold = tuned.threshold
-    else:
-        report(spark, output_dir, model=model, threshold=threshold)
-    return _store_and_submit(project, model, head.classes, passes, threshold, output_dir)
+        figures = tune_threshold(multi_label_cases(project.held_out_images(head, MULTI_LABEL_LIMIT), head))._asdict()
+    report(spark, output_dir, model=model, **figures)
+    return _store_and_submit(project, model, head.classes, passes, figures["threshold"], output_dir)
 
 
 def predict_submission_from_tuning(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str = "net_a", passes: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "net_a",
+    passes: int | None = None,
 ) -> DataFrame:
     """Predict as `predict_submission` does, with the threshold tuned on the tuning labels."""
     project, output_dir = Project(spark, data_dir), output_dir or fresh_folder(spark, "prediction")
     classes = load_class_lists(project["model_heads"], [model])[model]
-    tuned = tune_threshold(tuning_cases(project, [model]))
+    tuned = tune_threshold(project.tuning_cases([model]))
     report(spark, output_dir, model=model, **tuned._asdict())
     return _store_and_submit(project, model, classes, passes, tuned.threshold, output_dir)
 
@@ -106,7 +111,7 @@ def fixed_threshold_submission(
     if development:
         listed = listed.orderBy("row_no").limit(PREVIEW_IMAGES)
     scores = project.mean_scores([model], images=listed if development else None)
-    return _submit(_thresholded(listed, scores, classes, threshold), output_dir)
+    return _submit(fill_submission(listed, scores, _labels_above(classes, threshold)), output_dir)
 
 
 def ensemble_submission(
@@ -128,55 +133,62 @@ def ensemble_submission(
         raise ValueError("an ensemble needs a threshold")
     project, output_dir = Project(spark, data_dir), output_dir or fresh_folder(spark, "prediction")
     store = ScoreStore(spark, score_dir or f"{output_dir}/scores")
-    if score_dir is None:
-        store.write(project.mean_scores(models), load_class_lists(project["model_heads"], models))
-    classes = common_classes(store.class_lists(models))
-    lines = _thresholded(project["sample_submission"], mean_over_models(store.read(models)), classes, threshold)
+    class_lists = store.class_lists(models) if score_dir else load_class_lists(project["model_heads"], models)
+    labels = _labels_above(common_classes(class_lists), threshold)
+    if not score_dir:
+        store.write(project.mean_scores(models), class_lists)
+    lines = fill_submission(project["sample_submission"], mean_over_models(store.read(models)), labels)
     if check:
         return lines.orderBy("row_no").limit(PREVIEW_IMAGES).select(*SUBMISSION_COLUMNS)
     return _submit(lines, output_dir)
 
 
 def slice_models_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, models: Sequence[str] = ("slice_lo", "slice_hi")
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    models: Sequence[str] = ("slice_lo", "slice_hi"),
 ) -> DataFrame:
     """Write a submission for each model of a class slice at its own tuned threshold, and merge them into one."""
     project, output_dir = Project(spark, data_dir), output_dir or fresh_folder(spark, "prediction")
     class_lists = load_class_lists(project["model_heads"], models)
-    thresholds = dict(best_thresholds(tuning_cases(project, models), PER_MODEL).select("model_name", "threshold").collect())
+    tuned = best_thresholds(project.tuning_cases(models), ["model_name"]).select("model_name", "threshold")
+    thresholds = dict.fromkeys(models, LOWEST_THRESHOLD) | dict(tuned.collect())
     report(spark, output_dir, thresholds=thresholds)
     slices = []
     for model, classes in class_lists.items():
-        threshold = thresholds.get(model, LOWEST_THRESHOLD)
-        lines = _thresholded(project["sample_submission"], project.mean_scores([model]), classes, threshold)
-        slices.append(write_submission(lines, f"{output_dir}/slices/{model}"))
+        labels = _labels_above(classes, thresholds[model])
+        lines = fill_submission(project["sample_submission"], project.mean_scores([model]), labels)
+        slices.append(write_submission(lines, f"{output_dir}/slices/{model_folder(model)}"))
     return _submit(reduce(submissions.merge_by_image, slices), output_dir)
 
 
 def softmax_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str = "net_full", threshold: float = 0.03
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "net_full",
+    threshold: float = 0.03,
 ) -> DataFrame:
-    """Score the test images' features with a head, and submit the classes above a threshold."""
+    """Apply a head to the test images' features, and submit the classes whose softmax lies above a threshold."""
     project = Project(spark, data_dir)
-    head, listed = load_head(project["model_heads"], model), project["sample_submission"]
-    images = with_features(listed.select("image_id"), project["image_features"], head.feature_count)
-    predictions = with_classes_above(images, head, threshold).select("image_id", label_string(head.classes, F.col("predicted_idx")))
-    return _submit(fill_submission(listed, predictions), output_dir)
+    head = replace(load_head(project["model_heads"], model), activation="softmax")
+    return _submit(_lines_by_head(project, head, partial(with_classes_above, threshold=threshold)), output_dir)
 
 
 def top_three_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str = "net_full", count: int = 3
 ) -> DataFrame:
-    """Score the test images' features with a head, and submit each image's best classes."""
+    """Apply a head to the test images' features, and submit each image's best classes."""
     project = Project(spark, data_dir)
-    head, listed = load_head(project["model_heads"], model), project["sample_submission"]
-    images = with_features(listed.select("image_id"), project["image_features"], head.feature_count)
-    predictions = with_best_classes(images, head, count).select("image_id", label_string(head.classes, F.col("predicted_idx")))
-    return _submit(fill_submission(listed, predictions), output_dir)
+    head = load_head(project["model_heads"], model)
+    return _submit(_lines_by_head(project, head, partial(with_best_classes, count=count)), output_dir)
 
 
 def naive_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count: int = 3) -> DataFrame:
-    """Write the baseline: the most frequent tuning labels everywhere, but an image's own labels where they are known."""
+    """Write the baseline: the most frequent tuning labels everywhere, but an image's own where they are known."""
     project, output_dir = Project(spark, data_dir), output_dir or fresh_folder(spark, "prediction")
     codes = submissions.most_frequent_codes(project["tuning_labels"], count)
     lines = submissions.constant_submission(project["sample_submission"], project["tuning_labels"], codes)
@@ -200,12 +212,14 @@ def concat_submissions(
 
     If the second file is the shorter one, that is reported and nothing is written.
     """
-    lines = submissions.merge_by_position(Project(spark, data_dir)["submissions"], first, second)
-    if unpaired := lines.where("partner_id is null").count():
-        log.warning("%s is %d lines shorter than %s, so no submission is written", second, unpaired, first)
+    files, output_dir = Project(spark, data_dir)["submissions"], output_dir or fresh_folder(spark, "prediction")
+    (surplus,) = files.agg(F.count_if(files.file_name == first) - F.count_if(files.file_name == second)).first()
+    lines = submissions.merge_by_position(files, first, second)
+    if surplus > 0:
+        log.warning("%s is %d lines shorter than %s, so no submission is written", second, surplus, first)
     else:
-        lines = write_submission(lines, f"{output_dir or fresh_folder(spark, 'prediction')}/submission", order="ordinal")
-    return lines.selectExpr("ordinal", *SUBMISSION_COLUMNS, "image_id <=> partner_id as same_image")
+        lines = write_submission(lines, f"{output_dir}/submission", order="ordinal")
+    return lines
 
 
 def export_submissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ from labelloom.plans.common_sql import LABELS, MODELS, codes, head_cells, sweep
 
 _TUNED = "coalesce((select threshold from best where model_name = 'net_a'), 0.01)"
 _BOTH_LINES = f"coalesce(array_to_string({codes('a.labels')} || {codes('b.labels')}, ' '), '')"
-_NUMBERED_LINES = "select *, row_number() over (partition by file_name order by row_no, image_id) as line_no from submissions"
+_NUMBERED_LINES = """
+select *, row_number() over (partition by file_name order by row_no, image_id) as line_no from submissions"""
 
 
 def _submission(predicted: str, order: str = "class_idx") -> str:
@@ -24,7 +25,8 @@ labelled_cells as (select h.*, list_contains(labels, label_code) as y from head_
 
 SUBMISSION_TUNED_ON_TUNING = f"with {MODELS}, {sweep('case_cells', 'model_name')} {_TUNED_SUBMISSION}"
 
-FIXED_THRESHOLD_SUBMISSION = f"""with {MODELS} {_submission("mean_cells where model_name = 'slice_hi' and score > 0.2")}"""
+FIXED_THRESHOLD_SUBMISSION = f"""with {MODELS}
+{_submission("mean_cells where model_name = 'slice_hi' and score > 0.2")}"""
 
 ENSEMBLE_SUBMISSION = f"with {MODELS} {_submission('ensemble_cells where score > 0.05')}"
 
@@ -41,9 +43,11 @@ TOP_THREE_SUBMISSION = f"""with {MODELS}, {head_cells("net_full", "sample_submis
 {_submission("head_cells where place <= 3", order="place")}"""
 
 NAIVE_SUBMISSION = f"""with {LABELS},
-frequent as (select label_code, count(*) as counts from tuning_codes group by all order by counts desc, label_code limit 3)
+frequent as (
+    select label_code, count(*) as counts from tuning_codes group by all order by counts desc, label_code limit 3)
 select image_id,
-       coalesce(nullif(t.labels, ''), (select string_agg(label_code, ' ' order by counts desc, label_code) from frequent), '') as labels,
+       coalesce(nullif(t.labels, ''),
+                (select string_agg(label_code, ' ' order by counts desc, label_code) from frequent), '') as labels,
        coalesce(t.labels <> '', false) as known
 from sample_submission left join tuning_labels t using (image_id)"""
 
@@ -53,7 +57,8 @@ from submissions a left join submissions b on b.file_name = 'sub_b' and a.image_
 where a.file_name = 'sub_a'"""
 
 CONCATENATED_SUBMISSIONS = f"""with lines as ({_NUMBERED_LINES})
-select a.line_no - 1 as ordinal, a.image_id, {_BOTH_LINES} as labels, coalesce(a.image_id = b.image_id, false) as same_image
+select a.line_no - 1 as ordinal, a.image_id, {_BOTH_LINES} as labels,
+       coalesce(a.image_id = b.image_id, false) as same_image
 from lines a left join lines b on b.file_name = 'sub_c' and a.line_no = b.line_no
 where a.file_name = 'sub_a'"""
 

@@ -37,7 +37,9 @@ def _write_tuning_profile(project: Project, counts: DataFrame, output_dir: str,
     return profile
 
 
-def prepare_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False) -> DataFrame:
+def prepare_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Turn raw verdicts into one shuffled row per image with its labels and rarity features.
 
     Writes both class orders, the folded labels, the rarity profile, and the tuning profile with its rejected images.

@@ -5,8 +5,9 @@ from labelloom.plans.common_sql import LABELS, weight
 _TUNING_IMAGES = f"""{LABELS},
 tuning_images as (
     select image_id, labels, count(label_code)::int as obj_num, count(counts)::int as known_codes,
-           sum(counts)::bigint as total_counts, total_counts // count(label_code) as avg_counts, min(counts) as rare_counts,
-           coalesce(list_sort(list(distinct label_code) filter (counts is null and label_code is not null)), []) as unknown_codes
+           sum(counts)::bigint as total_counts, total_counts // count(label_code) as avg_counts,
+           min(counts) as rare_counts,
+           list_sort(list_distinct(list(if(counts is null, label_code, null)))) as unknown_codes
     from tuning_labels left join tuning_codes using (image_id) left join tuning_ranking using (label_code)
     group by image_id, labels)"""
 
@@ -31,7 +32,8 @@ select image_id, 'train/' || image_id || '.jpg' as expected_path from folded
 where expected_path not in (select file_path from image_files)"""
 
 CLASS_SLICES = f"""with {LABELS}
-select cls_type, label_code, counts, class_idx // 100 * 100 as slice_start, class_idx % 100 as local_idx from rankings"""
+select cls_type, label_code, counts, class_idx // 100 * 100 as slice_start, class_idx % 100 as local_idx
+from rankings"""
 
 CLASS_WEIGHTS = f"""with {LABELS}
 select cls_type, label_code, counts, {weight("counts")} as inverse_weight,

@@ -7,11 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelloom.functions.arrays import array_literal
 from labelloom.functions.weights import inverse_frequency_weight
-from labelloom.operators import classes, labels
+from labelloom.numerics.network import Network
+from labelloom.operators import classes, heads, labels
 from labelloom.operators.classes import CLASS_TYPES, ClassSlice
-from labelloom.operators.evaluation import index_labels
-from labelloom.operators.outputs import mean_over_passes, plain_outputs, usable_passes
+from labelloom.operators.evaluation import as_cases, index_labels
+from labelloom.operators.outputs import mean_over_passes, plain_outputs, usable_passes, with_scores
 from labelloom.operators.splits import split_images
 from labelloom.sizing import broadcast_if_small
 from labelloom.sources.tables import read_table
@@ -20,6 +22,8 @@ from labelloom.sources.tables import read_table
 MULTI_LABEL_LIMIT = 10
 SINGLE_LABEL_LIMIT = 3
 
+DEFAULT_ENSEMBLE = ("net_a", "net_b", "net_c")
+
 
 def stack(tag: str, names: Iterable[str], rows_of: Callable[[str], DataFrame]) -> DataFrame:
     """The rows of each of `names` under one another, with the name in a first column `tag`."""
@@ -86,9 +90,22 @@ class Project:
 
     def examples(self, index: DataFrame, max_labels: int, counted: bool = False) -> DataFrame:
         """The images with at most `max_labels` labels: their `subset`, `label_idx` in `index`, and rarity features."""
-        aggregates = [labels.in_row_order("class_idx").alias("label_idx"), *(labels.rarity_features() if counted else [])]
-        images = labels.fold_up_to(self.verdicts(index, counted), max_labels, *aggregates)
-        return split_images(images).where("eligible").drop("eligible", "obj_num")
+        label_idx = labels.in_row_order("class_idx").alias("label_idx")
+        rarities = labels.rarity_features() if counted else []
+        images = labels.fold_up_to(self.verdicts(index, counted), max_labels, label_idx, *rarities)
+        return split_images(images.drop("obj_num", "total_counts")).where("eligible").drop("eligible")
+
+    def tuning_images(self, codes: Iterable[str]) -> DataFrame:
+        """The tuning images with their `label_idx` and `true_idx` in a model's class list."""
+        return index_labels(self["tuning_labels"], array_literal(codes, "string")).drop("labels")
+
+    def with_features(self, images: DataFrame, head: Network) -> DataFrame:
+        """Those of `images` that `head` can score, with their `features`."""
+        return heads.with_features(images, self["image_features"], head.feature_count)
+
+    def held_out_images(self, head: Network, max_labels: int) -> DataFrame:
+        """The validation images that `head` can score, with `features` and their `label_idx` among its classes."""
+        return self.with_features(self.examples(self.index_of(head.classes), max_labels).where("subset = 'val'"), head)
 
     def training_rarities(self) -> DataFrame:
         """Every training image with its rarity features."""
@@ -117,3 +134,7 @@ class Project:
         """The usable plain-pass outputs for the tuning images, with the model's columns and the true labels."""
         outputs = plain_outputs(self.outputs(models), self["model_heads"], self["tuning_labels"])
         return index_labels(outputs, F.col("classes"))
+
+    def tuning_cases(self, models: Sequence[str] | None = None) -> DataFrame:
+        """The tuning outputs as evaluation cases, scored by each model's own activation."""
+        return as_cases(with_scores(self.tuning_outputs(models)))

@@ -7,14 +7,14 @@ from labelloom.functions.arrays import array_literal, take
 from labelloom.functions.seeded import DEFAULT_SEED
 from labelloom.functions.targets import multi_label_target, single_label_target
 from labelloom.functions.weights import inverse_frequency_weight
-from labelloom.operators.balancing import Balance, sample_balanced
+from labelloom.operators.balancing import Balance, fold_shown_classes, sample_balanced
 from labelloom.operators.classes import ClassSlice
-from labelloom.operators.labels import fold_by_image, fold_up_to, in_row_order, rarity_features
+from labelloom.operators.labels import fold_up_to, in_row_order, rarity_features
 from labelloom.operators.sampling import DRAWS_PER_EPOCH, draw_epochs, epoch_reach, with_draw_counts
 from labelloom.operators.splits import split_images
 from labelloom.plans.project import MULTI_LABEL_LIMIT, SINGLE_LABEL_LIMIT, Project
 from labelloom.session import fresh_folder
-from labelloom.sizing import spread
+from labelloom.sizing import broadcast_if_at_most, spread
 from labelloom.sources.storage import report
 
 
@@ -87,7 +87,9 @@ def resample_epochs(
     return reach.select("epoch", "weight_column", eligible, "draws", "distinct_images", "images_seen")
 
 
-def weighted_sample_frequency(spark: SparkSession, data_dir: str, *, draws: int = 50_000, seed: int = DEFAULT_SEED) -> DataFrame:
+def weighted_sample_frequency(
+    spark: SparkSession, data_dir: str, *, draws: int = 50_000, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Draw training images by rarity weight, and show how often each was expected and drawn."""
     images = Project(spark, data_dir).training_rarities()
     counted = with_draw_counts(images, inverse_frequency_weight("rare_counts"), draws, seed)
@@ -124,10 +126,14 @@ def balanced_sample(
     """Draw a class-balanced training sample in repeated passes, and report every class's final tally."""
     project = Project(spark, data_dir)
     classes = list(project.slice_classes(class_slice))
-    folded = fold_by_image(project.verdicts(project.index_of(classes)), in_row_order("class_idx").alias("label_idx"))
-    folded = spread(folded.drop("obj_num"), "image_id", source=project["human_labels"])
-    images = split_images(folded).where("subset = 'train'").drop("subset")
-    sample, tallies = sample_balanced(images, len(classes), balance, seed)
+    verdicts = project.verdicts(project.index_of(classes))
+    images = split_images(spread(fold_shown_classes(verdicts), "image_id", source=project["human_labels"]))
+    admissions, tallies = sample_balanced(images.where("subset = 'train'").drop("subset"), len(classes), balance, seed)
     report(spark, output_dir or fresh_folder(spark, "balanced_sample"), tallies=dict(zip(classes, tallies)))
+
+    # Only now are labels gathered in order, and only those of admitted images.
+    admitted = admissions.groupBy("image_id").agg(F.sort_array(F.collect_list("pass_no")).alias("passes"))
+    own = verdicts.join(broadcast_if_at_most(admitted, balance.most_admissions(len(classes))), "image_id")
+    labelled = own.groupBy("image_id", "passes").agg(in_row_order("class_idx").alias("label_idx"))
     codes = take(array_literal(classes, "string"), F.col("label_idx"))
-    return sample.select("pass_no", "image_id", codes.alias("slice_labels"))
+    return labelled.select(F.explode("passes").alias("pass_no"), "image_id", codes.alias("slice_labels"))

@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from labelloom.operators import outputs
 from labelloom.operators.classes import describe
 from labelloom.operators.heads import usable_features, with_logits
-from labelloom.plans.project import Project
+from labelloom.plans.project import DEFAULT_ENSEMBLE, Project
 from labelloom.session import fresh_folder
 from labelloom.sources.model_store import load_class_lists, load_head
 from labelloom.sources.score_store import ScoreStore
 from labelloom.sources.tables import write_table
 
-DEFAULT_ENSEMBLE = ("net_a", "net_b", "net_c")
-
 
 def check_model_outputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check raw model outputs against the class lists and the test image list, and quarantine the unusable rows."""

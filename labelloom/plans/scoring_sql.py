@@ -28,6 +28,7 @@ ENSEMBLE_MEAN_SCORES = f"""with {MODELS}
 select image_id, models, list(score order by class_idx) as scores from ensemble_cells group by all"""
 
 TOP_CLASSES_PER_IMAGE = f"""with {MODELS}
-select model_name, image_id, row_number() over (partition by model_name, image_id order by x desc, class_idx)::int as place,
+select model_name, image_id,
+       row_number() over (partition by model_name, image_id order by x desc, class_idx)::int as place,
        class_idx, label_code, description, score
 from cells left join class_descriptions using (label_code) where tta_pass = 0 qualify place <= 10"""

@@ -1,30 +1,31 @@
-"""Training jobs. Each keeps its checkpoints in `<output_dir>/<model>/<class slice>` and resumes from there."""
+"""Training jobs. Each keeps its checkpoints in `<output_dir>/<model>/<class slice>` and resumes from there.
 
-from collections.abc import Sequence
+A sigmoid model is trained on all of an image's labels and validated by its F2 at the best threshold. A softmax model is
+trained on one label, picked anew each time, and validated by its top-10 accuracy.
+"""
+
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelloom.functions.targets import distinct_ascending, multi_label_target, single_label_target
-from labelloom.functions.text import TEST_FOLDER, TRAIN_FOLDER, picture_path
-from labelloom.functions.arrays import array_literal
 from labelloom.functions.scores import indexes_above
+from labelloom.functions.targets import distinct_ascending
+from labelloom.functions.text import TEST_FOLDER, TRAIN_FOLDER, picture_path
 from labelloom.numerics.network import Network, blank_head, random_body
 from labelloom.numerics.views import PLAIN_PASS
 from labelloom.operators import heads
 from labelloom.operators.classes import ClassSlice
-from labelloom.operators.evaluation import index_labels, tune_threshold
 from labelloom.operators.labels import fold_by_image
 from labelloom.operators.pictures import extract_features, view_seed
 from labelloom.operators.regression import fit_least_squares
 from labelloom.operators.sampling import draw_epochs
 from labelloom.operators.splits import split_images
-from labelloom.operators.training import Training, train
-from labelloom.operators.validation import rank_validation_targets, share_in_top
+from labelloom.operators.training import Training, train, with_targets
+from labelloom.operators.validation import validation_score
 from labelloom.plans.project import MULTI_LABEL_LIMIT, SINGLE_LABEL_LIMIT, Project
-from labelloom.plans.validation import tuning_images
 from labelloom.session import fresh_folder, materialise
 from labelloom.sizing import broadcast_if_at_most, spread
 from labelloom.sources.model_store import ModelStore
@@ -34,29 +35,38 @@ FEATURE_COUNT = 32
 # The convolutions of a new network body, as (kernel width, output channels).
 BODY_STAGES = ((4, 16), (2, FEATURE_COUNT))
 NETWORK_TRAINING = Training(epochs=2, batch_size=32, dropout=0.4, rows_per_task=512)
+MAX_PICTURES_PER_TASK = 20_000
 
 
-def _store(spark: SparkSession, output_dir: str | None, name: str, class_slice: ClassSlice) -> ModelStore:
-    return ModelStore(spark, f"{output_dir or fresh_folder(spark, 'models')}/{name}/{class_slice.name}")
+def _new_head(name: str, class_slice: ClassSlice, activation: str, classes: Iterable[str], features: int) -> Network:
+    codes = tuple(classes)
+    return Network(name, class_slice.cls_type, activation, codes, (blank_head(features, len(codes)),))
 
 
-def _new_head(name: str, class_slice: ClassSlice, activation: str, classes: Sequence[str], features: int) -> Network:
-    return Network(name, class_slice.cls_type, activation, tuple(classes), (blank_head(features, len(classes)),))
+def _store(spark: SparkSession, output_dir: str | None, network: Network, class_slice: ClassSlice) -> ModelStore:
+    return ModelStore(spark, f"{output_dir or fresh_folder(spark, 'models')}/{network.name}/{class_slice.name}")
 
 
-def _feature_sets(project: Project, images: DataFrame, feature_count: int) -> tuple[DataFrame, DataFrame]:
+def _feature_sets(project: Project, images: DataFrame, head: Network) -> tuple[DataFrame, DataFrame]:
     """The training and the validation images with their features, stored once for all epochs."""
-    stored = materialise(heads.with_features(images, project["image_features"], feature_count))
+    stored = materialise(project.with_features(images, head))
     return stored.where("subset = 'train'"), stored.where("subset = 'val'")
 
 
-def _validate_by_f2(images: DataFrame, network: Network) -> tuple[Network, float]:
-    tuned = tune_threshold(heads.multi_label_cases(images, network))
-    return replace(network, threshold=tuned.threshold), tuned.f2
-
+def _fit_head(
+    head: Network,
+    fitted: DataFrame,
+    held_out: DataFrame,
+    store: ModelStore,
+    training: Training,
+    class_weights: Mapping[str, float],
+) -> Network:
+    def examples_of(epoch: int) -> DataFrame:
+        targeted = with_targets(fitted, head, f"{training.seed}:{epoch}", "image_id")
+        return targeted.select("features", "target_idx", "target_count")
 
-def _validate_by_top_ten(images: DataFrame, network: Network) -> tuple[Network, float]:
-    return network, rank_validation_targets(images, network).agg(F.avg(share_in_top(10))).first()[0] or 0.0
+    validate = partial(validation_score, held_out)
+    return train(head, examples_of, fitted.count(), validate, store, training, list(class_weights.values()))
 
 
 def train_multi_label_head(
@@ -70,74 +80,63 @@ def train_multi_label_head(
 ) -> DataFrame:
     """Train a sigmoid head on stored features with the positive-weighted loss, and predict the held-out images.
 
-    The head with the best held-out F2 is kept. `predicted_idx` holds the classes that it scores above 0.5.
+    `predicted_idx` holds the classes that the saved head scores above 0.5.
     """
     project = Project(spark, data_dir)
     classes = project.slice_classes(class_slice)
     head = _new_head("multi_label_head", class_slice, "sigmoid", classes, feature_count)
-    fitted, held_out = _feature_sets(project, project.examples(project.index_of(classes), MULTI_LABEL_LIMIT), feature_count)
-    examples = fitted.select("features", *multi_label_target())
-    held_out = held_out.withColumn("true_idx", distinct_ascending("label_idx"))
-
-    store, validate = _store(spark, output_dir, head.name, class_slice), partial(_validate_by_f2, held_out)
-    head = train(head, lambda _: examples, fitted.count(), validate, store, training, list(classes.values()))
-    predicted = indexes_above(F.col("scores"), 0.5).alias("predicted_idx")
-    return heads.with_head_scores(held_out, head).select("image_id", "true_idx", "scores", predicted)
+    fitted, held_out = _feature_sets(project, project.examples(project.index_of(classes), MULTI_LABEL_LIMIT), head)
+    head = _fit_head(head, fitted, held_out, _store(spark, output_dir, head, class_slice), training, classes)
+    return heads.with_head_scores(held_out, head).select(
+        "image_id",
+        distinct_ascending("label_idx").alias("true_idx"),
+        "scores",
+        indexes_above(F.col("scores"), 0.5).alias("predicted_idx"),
+    )
 
 
-def train_tuning_head(
+def train_single_label_head(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    class_slice: ClassSlice = ClassSlice("tuning", 0, 100),
+    class_slice: ClassSlice = ClassSlice("trainable", 0, 100),
+    max_labels: int = SINGLE_LABEL_LIMIT,
     training: Training = Training(),
     feature_count: int = FEATURE_COUNT,
 ) -> DataFrame:
-    """Transfer to the tuning classes: fit a new head on the training images, and score the tuning images with it.
-
-    The tuning images serve only to choose the checkpoint and its threshold.
-    """
+    """Train a softmax head on stored features with one label per image, and rank classes for the held-out images."""
     project = Project(spark, data_dir)
     classes = project.slice_classes(class_slice)
-    head = _new_head("tuning_head", class_slice, "sigmoid", classes, feature_count)
-    fitted, _ = _feature_sets(project, project.examples(project.index_of(classes), MULTI_LABEL_LIMIT), feature_count)
-    examples, tuning = fitted.select("features", *multi_label_target()), materialise(tuning_images(project, head))
-
-    store, validate = _store(spark, output_dir, head.name, class_slice), partial(_validate_by_f2, tuning)
-    head = train(head, lambda _: examples, fitted.count(), validate, store, training, list(classes.values()))
-    scored = heads.with_head_scores(tuning, head)
-    return scored.select("image_id", "true_idx", "scores", F.lit(head.threshold).alias("threshold"))
+    head = _new_head("single_label_head", class_slice, "softmax", classes, feature_count)
+    images = project.examples(project.index_of(classes), max_labels).where("size(label_idx) > 0")
+    fitted, held_out = _feature_sets(project, images, head)
+    head = _fit_head(head, fitted, held_out, _store(spark, output_dir, head, class_slice), training, classes)
+    ranked = heads.with_best_classes(held_out, head, 10)
+    return ranked.selectExpr("image_id", "get(label_idx, 0) as true_idx", "predicted_idx as top_idx")
 
 
-def train_single_label_head(
+def train_tuning_head(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    class_slice: ClassSlice = ClassSlice("trainable", 0, 100),
-    max_labels: int = SINGLE_LABEL_LIMIT,
+    class_slice: ClassSlice = ClassSlice("tuning", 0, 100),
     training: Training = Training(),
     feature_count: int = FEATURE_COUNT,
 ) -> DataFrame:
-    """Train a softmax head on one label per image, picked anew each epoch, and rank classes for the held-out images.
+    """Transfer to the tuning classes: fit a new head on the training images, and score the tuning images with it.
 
-    The head with the best held-out top-10 accuracy is kept.
+    The tuning images serve only to choose the checkpoint and its threshold.
     """
     project = Project(spark, data_dir)
     classes = project.slice_classes(class_slice)
-    head = _new_head("single_label_head", class_slice, "softmax", classes, feature_count)
-    images = project.examples(project.index_of(classes), max_labels).where("size(label_idx) > 0")
-    fitted, held_out = _feature_sets(project, images, feature_count)
-
-    def examples_of(epoch: int) -> DataFrame:
-        picks = fitted.select("features", *single_label_target(f"{training.seed}:{epoch}", "image_id"))
-        return picks.withColumn("target_idx", F.array("target_idx"))
-
-    store, validate = _store(spark, output_dir, head.name, class_slice), partial(_validate_by_top_ten, held_out)
-    head = train(head, examples_of, fitted.count(), validate, store, training, list(classes.values()))
-    ranked = heads.with_best_classes(held_out, head, 10)
-    return ranked.selectExpr("image_id", "label_idx[0] as true_idx", "predicted_idx as top_idx")
+    head = _new_head("tuning_head", class_slice, "sigmoid", classes, feature_count)
+    fitted, _ = _feature_sets(project, project.examples(project.index_of(classes), MULTI_LABEL_LIMIT), head)
+    tuning = materialise(project.with_features(project.tuning_images(classes), head))
+    head = _fit_head(head, fitted, tuning, _store(spark, output_dir, head, class_slice), training, classes)
+    scored = heads.with_head_scores(tuning, head)
+    return scored.select("image_id", "true_idx", "scores", F.lit(head.threshold).alias("threshold"))
 
 
 def train_label_count_head(
@@ -145,14 +144,35 @@ def train_label_count_head(
 ) -> DataFrame:
     """Fit the output that predicts how many classes a picture shows, and predict the held-out images with it."""
     project = Project(spark, data_dir)
+    head = _new_head("label_count_head", ClassSlice(), "sigmoid", (), feature_count)
     images = split_images(fold_by_image(project.verdicts(), F.size(F.collect_set("label_code")).alias("true_count")))
-    fitted, held_out = _feature_sets(project, images.where(F.col("obj_num") <= MULTI_LABEL_LIMIT), feature_count)
+    fitted, held_out = _feature_sets(project, images.where(F.col("obj_num") <= MULTI_LABEL_LIMIT), head)
 
-    head = _new_head("label_count_head", ClassSlice(), "sigmoid", (), feature_count)
-    head.layers[-1][:, -1] = fit_least_squares(fitted, "true_count", feature_count)
-    store = _store(spark, output_dir, head.name, ClassSlice())
-    store.save(head, scores=[])
-    return heads.with_logits(held_out, store.network()).selectExpr("image_id", "true_count", "count_output as predicted_count")
+    store = _store(spark, output_dir, head, ClassSlice())
+    store.save(replace(head, layers=(fit_least_squares(fitted, "true_count", feature_count)[:, None],)), scores=[])
+    predicted = heads.with_logits(held_out, store.network())
+    return predicted.selectExpr("image_id", "true_count", "count_output as predicted_count")
+
+
+def _drawn_pictures(
+    images: DataFrame, files: DataFrame, network: Network, draws: int, seed: int, epoch: int
+) -> DataFrame:
+    """An epoch's examples in random order. Each is a file's content, to be decoded by the task that trains on it."""
+    drawn = with_targets(draw_epochs(images, [epoch], draws, seed), network, seed, "epoch", "draw_no").select(
+        picture_path(TRAIN_FOLDER).alias("file_path"), view_seed(seed, "epoch", "draw_no"), "target_idx", "target_count"
+    )
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, draws // MAX_PICTURES_PER_TASK)
+    examples = files.join(broadcast_if_at_most(drawn, draws), "file_path").drop("file_path")
+    return examples.repartition(tasks, "view_seed").sortWithinPartitions("view_seed")
+
+
+def _unseen_pictures(held_out: DataFrame, tuning: DataFrame, files: DataFrame) -> DataFrame:
+    """The validation and the tuning images with their files, stored once for all epochs."""
+    parts = [
+        images.select("image_id", "label_idx", F.lit(subset).alias("subset"), picture_path(folder).alias("file_path"))
+        for images, subset, folder in ((held_out, "val", TRAIN_FOLDER), (tuning, "tuning", TEST_FOLDER))
+    ]
+    return materialise(spread(DataFrame.union(*parts).join(files, "file_path"), "file_path", source=files))
 
 
 def train_full_network(
@@ -162,6 +182,7 @@ def train_full_network(
     *,
     class_slice: ClassSlice = ClassSlice("trainable", 0, 100),
     training: Training = NETWORK_TRAINING,
+    single_label: bool = False,
     input_size: int = 32,
     draws: int | None = None,
     start_from: str | None = None,
@@ -173,37 +194,35 @@ def train_full_network(
     """
     project = Project(spark, data_dir)
     classes, files = project.slice_classes(class_slice), project["image_files"].select("file_path", "content")
-    network = _new_head("network", class_slice, "sigmoid", classes, FEATURE_COUNT)
+    network = _new_head("network", class_slice, "softmax" if single_label else "sigmoid", classes, FEATURE_COUNT)
     if start_from is None:
-        network = replace(network, layers=(*random_body(BODY_STAGES, training.seed), *network.layers), input_size=input_size)
+        network = network.behind(random_body(BODY_STAGES, training.seed), input_size)
     else:
         network = ModelStore(spark, start_from).network().transferred_to(network)
 
-    images = project.examples(project.index_of(classes), MULTI_LABEL_LIMIT, counted=True)
-    images = images.withColumn("file_path", picture_path(TRAIN_FOLDER))
+    max_labels = SINGLE_LABEL_LIMIT if single_label else MULTI_LABEL_LIMIT
+    images = project.examples(project.index_of(classes), max_labels, counted=True)
+    if single_label:
+        images = images.where("size(label_idx) > 0")
     fitted = images.where("subset = 'train'")
-    draws = fitted.count() if draws is None else draws
-
-    def examples_of(epoch: int) -> DataFrame:
-        drawn = draw_epochs(fitted, [epoch], draws, training.seed)
-        drawn = drawn.select("file_path", view_seed(training.seed, "epoch", "draw_no"), *multi_label_target())
-        examples = files.join(broadcast_if_at_most(drawn, draws), "file_path")
-        return examples.repartition(spark.sparkContext.defaultParallelism, "view_seed").sortWithinPartitions("view_seed")
-
-    tuning = index_labels(project["tuning_labels"], array_literal(classes, "string")).withColumns(
-        {"subset": F.lit("tuning"), "file_path": picture_path(TEST_FOLDER)}
-    )
-    held_out = images.where("subset = 'val'").withColumn("true_idx", distinct_ascending("label_idx"))
-    columns = ("image_id", "subset", "true_idx", "file_path")
-    unseen = materialise(spread(held_out.select(*columns).union(tuning.select(*columns)).join(files, "file_path"), "file_path", files))
+    unseen = _unseen_pictures(images.where("subset = 'val'"), project.tuning_images(classes), files)
 
     def features_of(pictures: DataFrame, current: Network) -> DataFrame:
         return extract_features(pictures, current.open_body, [PLAIN_PASS], training.seed, current.input_size)
 
     def validate(current: Network) -> tuple[Network, float]:
-        return _validate_by_f2(features_of(unseen.where("subset = 'val'"), current), current)
+        return validation_score(features_of(unseen.where("subset = 'val'"), current), current)
 
-    store = _store(spark, output_dir, network.name, class_slice)
+    draws = fitted.count() if draws is None else draws
+    examples_of = partial(_drawn_pictures, fitted, files, network, draws, training.seed)
+    store = _store(spark, output_dir, network, class_slice)
     network = train(network, examples_of, draws, validate, store, training, list(classes.values()))
+
     predicted = heads.with_classes_above(features_of(unseen, network), network, network.threshold)
-    return predicted.select("subset", "image_id", "true_idx", "predicted_idx", F.lit(network.threshold).alias("threshold"))
+    return predicted.select(
+        "subset",
+        "image_id",
+        distinct_ascending("label_idx").alias("true_idx"),
+        "predicted_idx",
+        F.lit(network.threshold).alias("threshold"),
+    )

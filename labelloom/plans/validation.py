@@ -5,13 +5,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelloom.functions.arrays import array_literal
 from labelloom.functions.losses import POSITIVE_WEIGHT
 from labelloom.functions.seeded import shuffle_key
-from labelloom.numerics.network import Network
 from labelloom.operators import losses
-from labelloom.operators.evaluation import index_labels, with_first_target
-from labelloom.operators.heads import with_features
+from labelloom.operators.evaluation import with_first_target
 from labelloom.operators.training_log import save_decisions
 from labelloom.operators.validation import multi_label_report, single_label_report
 from labelloom.plans.project import MULTI_LABEL_LIMIT, SINGLE_LABEL_LIMIT, Project
@@ -34,10 +31,15 @@ def cross_entropy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def focal_loss_softmax(
-    spark: SparkSession, data_dir: str, *, gammas: Sequence[float] = (0, 2), class_factors: Mapping[str, float] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gammas: Sequence[float] = (0, 2),
+    class_factors: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Compute the softmax form of each model's focal loss for some focusing strengths; at 0 it is cross-entropy."""
-    return losses.softmax_focal_loss(with_first_target(Project(spark, data_dir).tuning_outputs()), gammas, class_factors)
+    targeted = with_first_target(Project(spark, data_dir).tuning_outputs())
+    return losses.softmax_focal_loss(targeted, gammas, class_factors)
 
 
 def focal_loss_sigmoid(spark: SparkSession, data_dir: str, *, alpha: float = 0.25, gamma: float = 2.0) -> DataFrame:
@@ -45,18 +47,6 @@ def focal_loss_sigmoid(spark: SparkSession, data_dir: str, *, alpha: float = 0.2
     return losses.sigmoid_focal_loss(with_first_target(Project(spark, data_dir).tuning_outputs()), alpha, gamma)
 
 
-def held_out_images(project: Project, head: Network, max_labels: int) -> DataFrame:
-    """The validation images that `head` can score, with `features` and their `label_idx` among its classes."""
-    images = project.examples(project.index_of(head.classes), max_labels).where("subset = 'val'")
-    return with_features(images, project["image_features"], head.feature_count)
-
-
-def tuning_images(project: Project, head: Network) -> DataFrame:
-    """The tuning images that `head` can score, with `features`, `label_idx` and `true_idx` among its classes."""
-    images = index_labels(project["tuning_labels"], array_literal(head.classes, "string")).drop("labels")
-    return with_features(images, project["image_features"], head.feature_count)
-
-
 def _sample(images: DataFrame, size: int | None) -> DataFrame:
     return images if size is None else images.orderBy(shuffle_key()).limit(size)
 
@@ -78,17 +68,23 @@ def validate_multi_label(
     project = Project(spark, data_dir)
     head = load_head(project["model_heads"], model)
     head = replace(head, activation=activation or head.activation)
-    images = _sample(held_out_images(project, head, MULTI_LABEL_LIMIT), sample_size)
+    images = _sample(project.held_out_images(head, MULTI_LABEL_LIMIT), sample_size)
     return multi_label_report(images, head, batch_size, positive_weight)
 
 
 def validate_on_tuning(
-    spark: SparkSession, data_dir: str, *, model: str = "net_full", batch_size: int = 96, positive_weight: float = POSITIVE_WEIGHT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str = "net_full",
+    batch_size: int = 96,
+    positive_weight: float = POSITIVE_WEIGHT,
 ) -> DataFrame:
     """Run the multi-label validation on the tuning images, which resemble the test images more than held-out ones."""
     project = Project(spark, data_dir)
     head = load_head(project["model_heads"], model)
-    return multi_label_report(tuning_images(project, head), head, batch_size, positive_weight)
+    images = project.with_features(project.tuning_images(head.classes), head)
+    return multi_label_report(images, head, batch_size, positive_weight)
 
 
 def validate_single_label(
@@ -103,7 +99,7 @@ def validate_single_label(
     """Validate a head as the single-label trainer does: top-1 and top-10 accuracy and batch-averaged losses."""
     project = Project(spark, data_dir)
     head = load_head(project["model_heads"], model)
-    images = held_out_images(project, head, max_labels).where("size(label_idx) > 0")
+    images = project.held_out_images(head, max_labels).where("size(label_idx) > 0")
     return single_label_report(_sample(images, sample_size), head, batch_size)
 
 

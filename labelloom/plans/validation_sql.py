@@ -1,6 +1,6 @@
 """What the loss, validation and checkpoint jobs return, in DuckDB's SQL."""
 
-from labelloom.plans.common_sql import MODELS, head_cells, softplus, sweep, weight
+from labelloom.plans.common_sql import MODELS, codes, head_cells, softplus, sweep, weight
 
 _BCE_TERM = f"case when y then 21 * {softplus('-x')} else {softplus('x')} end"
 
@@ -9,7 +9,8 @@ weighted_cells as (
     select c.*, {weight("coalesce(counts, 0)")} as weight
     from case_cells c join model_heads using (model_name) left join rankings using (cls_type, label_code)),
 loss_cases as (
-    select model_name, image_id, count_output::double as counted, count(*) filter (y) as actual, sum(repeats) as repeats,
+    select model_name, image_id, count_output::double as counted, count(*) filter (y) as actual,
+           sum(repeats) as repeats,
            avg({_BCE_TERM}) as bce, avg(weight * {_BCE_TERM}) as weighted_bce,
            ln(sum(exp(x - top))) + max(top - x) filter (is_target) as entropy, max(weight) filter (is_target) as weight,
            avg(case when is_target then 0.25 * (1 - sigmoid) ^ 2 * {softplus("-x")}
@@ -22,7 +23,8 @@ select model_name, count(*) as cases, avg(bce) as bce, avg(weighted_bce) as clas
 from loss_cases group by model_name"""
 
 CROSS_ENTROPY_LOSS = f"""with {_LOSS_CASES}
-select model_name, count(*) as cases, avg(entropy) as cross_entropy, sum(weight * entropy) / sum(weight) as class_weighted,
+select model_name, count(*) as cases, avg(entropy) as cross_entropy,
+       sum(weight * entropy) / sum(weight) as class_weighted,
        avg((counted - repeats) ^ 2) as count_mse, cross_entropy + 0.01 * count_mse as loss
 from loss_cases where actual > 0 group by model_name"""
 
@@ -44,14 +46,15 @@ losses as (
            (count_output - count(*) filter (y)) ^ 2 as num
     from labelled_cells join featured using (image_id) group by image_id, count_output),
 batches as (select 'net_full' as model_name, avg(cls) as cls, avg(num) as num from losses group by batch)
-select cases, sum(cls + 0.01 * num) / (cases / 96) as val_loss, avg(cls) as cls_loss, avg(num) as num_loss, threshold, f2
+select cases, sum(cls + 0.01 * num) / (cases / 96) as val_loss, avg(cls) as cls_loss, avg(num) as num_loss, threshold,
+       f2
 from batches join best using (model_name) group by cases, threshold, f2"""
 
 
 MULTI_LABEL_VALIDATION = _multi_label_validation("(select * from images where subset = 'val' and obj_num <= 10)")
 
 VALIDATION_ON_TUNING = _multi_label_validation(
-    "(select image_id, list(coalesce(label_code, '')) as labels from tuning_labels left join tuning_codes using (image_id) group by all)"
+    f"(select image_id, {codes('labels')} as labels from tuning_labels)"
 )
 
 SINGLE_LABEL_VALIDATION = f"""with {MODELS},
@@ -62,7 +65,8 @@ own_labels as (
 {head_cells("net_full", "(select * from own_labels where len(own) > 0)")},
 runs as (
     select *, own[run % len(own) + 1] as label_code
-    from (select *, unnest([0, 2]) as run from (select *, (row_number() over (order by ordinal) - 1) // 48 as batch from featured))),
+    from (select *, unnest([0, 2]) as run
+          from (select *, (row_number() over (order by ordinal) - 1) // 48 as batch from featured))),
 batches as (
     select count(*) as size, count(*) filter (place = 1) as first, count(*) filter (place <= 10) as near,
            avg(-ln(score)) as cls, avg((count_output - len(own)) ^ 2) as num
@@ -73,7 +77,8 @@ from batches having count(*) > 0"""
 
 SAVE_STEPS = """
 results as (select distinct run_id, iteration, always_save, score from validation_log where not isnan(score)),
-later as (select *, row_number() over (partition by run_id order by iteration) as step from results where iteration > 0),
+later as (
+    select *, row_number() over (partition by run_id order by iteration) as step from results where iteration > 0),
 steps as (
     select run_id, 0::bigint as step, 0 as iteration, null::double as score, false as saved,
            coalesce(max(score) filter (iteration = 0), 0) as best_score

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 8 << 20
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 500_000
 SPLIT_BYTES = 128 << 20
 
 
@@ -22,7 +22,7 @@ def broadcast_if_small(rows: DataFrame, bound: DataFrame | None = None) -> DataF
     """Broadcast `rows` if the stored table `bound` is small, else leave them to an adaptive shuffle join.
 
     `bound` defaults to `rows`. Name another table when it caps their number, as the class list does for class
-    counts: Spark would judge those by the label table they came from and shuffle that table to join them.
+    counts: Spark would size those by the label table they came from and shuffle that table to join them.
     """
     return F.broadcast(rows) if is_small(rows if bound is None else bound) else rows
 
@@ -40,9 +40,15 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 
 
+def narrow_early(rows: DataFrame, partner: DataFrame, key: str) -> DataFrame:
+    """Ahead of a shuffle, drop the rows that a later join with `partner` would drop, if `partner` is small."""
+    return rows.join(F.broadcast(partner), key, "left_semi") if is_small(partner) else rows
+
+
 def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
     """Give every core a share of `rows` if the stored table `source` has too few splits to do so by itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if stored_bytes(rows if source is None else source) >= cores * SPLIT_BYTES:
         return rows
-    return rows.repartition(cores, key)
+    # By the bare key, Spark would drop this shuffle after another on that key and then coalesce that one.
+    return rows.repartition(cores, F.xxhash64(key))

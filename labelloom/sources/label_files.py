@@ -10,9 +10,9 @@ from labelloom.sources.tables import COLUMNS, write_table
 VERDICT_COLUMNS = {name: kind for name, kind in COLUMNS["human_labels"].items() if name != "origin"}
 
 
-def load_verdicts(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
-    """Load headered files of human verdicts into the table at `table_path`, which a rerun replaces."""
-    return write_table(read_csv(spark, csv_path, VERDICT_COLUMNS), table_path)
+def load_verdicts(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+    """Load headered files of human verdicts into the table `<output_dir>/verdicts`, which a rerun replaces."""
+    return write_table(read_csv(spark, csv_path, VERDICT_COLUMNS), f"{output_dir}/verdicts")
 
 
 def read_tuning_labels(spark: SparkSession, csv_path: str) -> DataFrame:

@@ -13,9 +13,8 @@ from labelloom.numerics.network import MAX_MODEL_BYTES, Body, Network
 from labelloom.sources.storage import MARK_SUCCESS, Folder
 from labelloom.sources.tables import arrow_schema, schema_of
 
-CHECKPOINT_SCHEMA = (
-    schema_of("model_heads") + ", body array<array<array<float>>>, input_size int, threshold double, scores array<double>"
-)
+CHECKPOINT_SCHEMA = f"""{schema_of("model_heads")},
+    body array<array<array<float>>>, input_size int, threshold double, scores array<double>"""
 
 
 class Checkpoint(NamedTuple):
@@ -88,7 +87,7 @@ class ModelStore:
 
     def save(self, network: Network, scores: Sequence[float]) -> None:
         """Add the checkpoint after `len(scores)` epochs. Earlier ones stay, so a stop cannot leave the store empty."""
-        *body, head = network.layers
+        *body, head = (layer.astype(np.float32) for layer in network.layers)
         row = {
             "model_name": network.name,
             "cls_type": network.cls_type,

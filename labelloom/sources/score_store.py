@@ -14,12 +14,13 @@ SCORE_SCHEMA = "model_name string, image_id string, passes int, scores array<dou
 ESCAPED_CHARACTERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
-def _set_folder(model: str) -> str:
+def model_folder(model: str) -> str:
+    """The name of a model's partition folder."""
     return "model_name=" + ESCAPED_CHARACTERS.sub(lambda found: f"%{ord(found[0]):02X}", model)
 
 
 def _class_file(model: str) -> str:
-    return f"{_set_folder(model)}/_classes.json"
+    return f"{model_folder(model)}/_classes.json"
 
 
 class ScoreStore:
@@ -38,7 +39,7 @@ class ScoreStore:
             # A set that outlived the write belongs to a model which has no scores any more.
             if self._folder.has(_class_file(model)):
                 nothing = scores.drop("model_name").limit(0)
-                nothing.write.mode("overwrite").parquet(f"{self._folder.path}/{_set_folder(model)}")
+                nothing.write.mode("overwrite").parquet(f"{self._folder.path}/{model_folder(model)}")
             self._folder.write_json(_class_file(model), list(classes))
 
     def class_lists(self, models: Sequence[str]) -> dict[str, list[str]]:

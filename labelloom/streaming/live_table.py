@@ -10,9 +10,9 @@ from labelloom.sources.tables import schema_of
 from labelloom.sources.upsert_table import VERSION, UpsertTable
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream with the declared schema of an input table."""
-    return spark.readStream.schema(schema_of(table)).options(maxFilesPerTrigger=files_per_batch or 1000).parquet(folder)
+    return spark.readStream.schema(schema_of(table)).options(maxFilesPerTrigger=files_per_batch).parquet(folder)
 
 
 def resumable(result: DataFrame, progress_dir: str, every: str | None) -> DataStreamWriter:

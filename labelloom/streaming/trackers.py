@@ -22,20 +22,26 @@ from labelloom.sources.model_store import load_class_lists
 from labelloom.streaming.live_table import LiveTable, keep_current, resumable
 
 
-def track_class_counts(verdicts: DataFrame, trainable_classes: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
+def track_class_counts(
+    verdicts: DataFrame, trainable_classes: DataFrame, output_dir: str, every: str | None = None
+) -> LiveTable:
     """Keep each trainable class's row count, positive verdicts and inverse-frequency weight current."""
     counts = (
         keep_trainable(verdicts.withColumnRenamed("label_name", "label_code"), trainable_classes)
         .groupBy("label_code")
         .agg(F.expr("count(*) as counts"), F.expr("count_if(confidence = 1) as positives"))
+        .withColumn("weight", inverse_frequency_weight("counts"))
     )
-    return keep_current(counts.withColumn("weight", inverse_frequency_weight("counts")), ["label_code"], output_dir, every)
+    return keep_current(counts, ["label_code"], output_dir, every)
 
 
-def track_folded_labels(verdicts: DataFrame, trainable_classes: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
+def track_folded_labels(
+    verdicts: DataFrame, trainable_classes: DataFrame, output_dir: str, every: str | None = None
+) -> LiveTable:
     """Keep one label string per image current. A late verdict takes its place by `row_no`."""
     images = fold_labels(positive_verdicts(verdicts, broadcast_if_small(trainable_classes)))
-    return keep_current(images.select("image_id", join_codes("labels").alias("labels"), "obj_num"), ["image_id"], output_dir, every)
+    strings = images.select("image_id", join_codes("labels").alias("labels"), "obj_num")
+    return keep_current(strings, ["image_id"], output_dir, every)
 
 
 def track_predictions(
@@ -52,7 +58,8 @@ def track_predictions(
     own = model_outputs.where(F.col("model_name") == model)
     passes = outputs.usable_passes(own, heads, sample_submission.select("image_id"))
     labels = label_string(classes, indexes_above(F.col("scores"), threshold))
-    live = keep_current(outputs.mean_over_passes(passes).select("image_id", "passes", labels), ["image_id"], output_dir, every)
+    predictions = outputs.mean_over_passes(passes).select("image_id", "passes", labels.alias("labels"))
+    live = keep_current(predictions, ["image_id"], output_dir, every)
 
     unusable = outputs.with_fault(own, heads).where("reason is not null")
     quarantine = resumable(unusable, f"{output_dir}/quarantine_progress", every)

@@ -18,7 +18,8 @@ outcomes as (
     select model_name, image_id, threshold, count(*) filter (y) as actual,
            count(*) filter (score > threshold) as predicted, count(*) filter (y and score > threshold) as hits
     from (select *, {STANDARD_THRESHOLDS} as threshold from case_cells) group by all)
-select model_name, threshold, count(*) as cases, avg({f2("hits", "actual", "predicted")}) as f2 from outcomes group by all"""
+select model_name, threshold, count(*) as cases, avg({f2("hits", "actual", "predicted")}) as f2
+from outcomes group by all"""
 
 CURRENT_CHECKPOINTS = f"""with recursive {SAVE_STEPS}
 select run_id, (select count(*) from results r where r.run_id = s.run_id) as validations,

@@ -98,7 +98,8 @@ def _human_labels(chance: random.Random, images: list[str]) -> list[tuple]:
 
 
 def _label_strings(chance: random.Random, count: int) -> list[str | None]:
-    odd = [None, "", " \t ", "NA", "/C/000 /c/001", "/c/other /c/other", "\t/c/002  /c/002\n/c/000\v/c/003\f ", " ".join(CLASSES)]
+    odd = [None, "", " \t ", "NA", "/C/000 /c/001", "/c/other /c/other", "\t/c/002  /c/002\n/c/000\v/c/003\f "]
+    odd.append(" ".join(CLASSES))
     return odd + [" ".join(chance.choices(CLASSES[:16], k=chance.randint(1, 4))) for _ in range(count - len(odd))]
 
 
@@ -129,7 +130,14 @@ def _vectors(chance: random.Random, length: int) -> list[list]:
 
 
 def _model_outputs(chance: random.Random, heads: list[tuple], images: list[str]) -> list[tuple]:
-    passes = {"net_a": (0, 1, 2, 5), "net_b": (0, 1), "net_c": (0,), "net_full": (0,), "slice_lo": (0, 1), "slice_hi": (0, 1)}
+    passes = {
+        "net_a": (0, 1, 2, 5),
+        "net_b": (0, 1),
+        "net_c": (0,),
+        "net_full": (0,),
+        "slice_lo": (0, 1),
+        "slice_hi": (0, 1),
+    }
     rows = []
     for name, _, _, classes, *_ in heads:
         pool = _vectors(chance, len(classes)) + [[800.0, -800.0] + [-0.0] * (len(classes) - 2)]
@@ -164,7 +172,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     submitted = {"sub_a": tested, "sub_b": tested[5:] + ["unlisted"], "sub_c": tested[:-3], "a b+c%/é": tested[:9]}
     return {
         "human_labels": _human_labels(chance, labelled),
-        "machine_labels": [(image, label, 0.7) for _, image, _, label, _ in _human_labels(chance, labelled[300:] + tested)],
+        "machine_labels": [(row[1], row[3], 0.7) for row in _human_labels(chance, labelled[300:] + tested)],
         "trainable_classes": [(code,) for code in CLASSES + ["/c/unused"]],
         "class_descriptions": list(zip(CLASSES[1:], ODD_TEXTS)) + [("/c/other", "not trainable")],
         "tuning_labels": list(zip(tested[:29] + ["unlisted"], _label_strings(chance, 30))),

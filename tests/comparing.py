@@ -32,12 +32,13 @@ def _same(actual, expected) -> bool:
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(map(_same, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return actual == expected
 
 
 def _rows(table: pa.Table) -> list[list]:
-    return sorted((list(row.values()) for row in table.to_pylist()), key=lambda row: [_sort_key(value) for value in row])
+    return sorted((list(row.values()) for row in table.to_pylist()), key=lambda row: list(map(_sort_key, row)))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

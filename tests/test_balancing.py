@@ -7,10 +7,11 @@ from collections import Counter
 import pytest
 
 from labelloom.operators import balancing
-from labelloom.operators.balancing import Balance, offers, sample_balanced
+from labelloom.operators.balancing import Balance, fold_shown_classes, offers, sample_balanced
 from labelloom.operators.classes import ClassSlice
 from labelloom.plans.common_sql import LABELS
 from labelloom.plans.resampling import balanced_sample
+from labelloom.session import materialise
 from tests.building import frame
 from tests.comparing import sql_rows
 
@@ -46,15 +47,17 @@ def test_sample_equals_the_sequential_rule(spark, monkeypatch, balance, offers_a
     chance = random.Random(3)
     rows = [(str(n), chance.choices(range(5), [30, 12, 6, 3, 1], k=chance.randint(0, 4))) for n in range(120)]
     images = frame(spark, "image_id string, label_idx array<int>", [*rows, ("rare", [5]), ("repeats", [1] * 50)])
-    sample, tallies = sample_balanced(images, CLASSES, balance, seed=9)
-    admitted, expected_tallies = admit_in_turn(offers(images, range(1, balance.max_passes + 1), balance, 9).collect(), balance)
+    shown = materialise(fold_shown_classes(images.selectExpr("image_id", "explode_outer(label_idx) as class_idx")))
+    sample, tallies = sample_balanced(shown, CLASSES, balance, seed=9)
+    offered = offers(images, range(1, balance.max_passes + 1), balance, seed=9).collect()
+    admitted, expected_tallies = admit_in_turn(offered, balance)
     assert sorted(sample.select("pass_no", "image_id").collect()) == sorted(admitted)
     assert tallies == expected_tallies
 
 
 def test_job_returns_slice_labels_and_reports_tallies(spark, awkward_dir, tmp_path):
     images = sql_rows(awkward_dir, f"with {LABELS} select * from images where subset = 'train'")
-    own = {row["image_id"]: [code for code, index in zip(row["labels"], row["label_idx"]) if index < 8] for row in images}
+    own = {row["image_id"]: [code for code, i in zip(row["labels"], row["label_idx"]) if i < 8] for row in images}
     options = {"class_slice": ClassSlice("trainable", 0, 8), "balance": Balance(50, 80)}
     rows = balanced_sample(spark, awkward_dir, str(tmp_path), **options).collect()
     assert all(row.slice_labels == own[row.image_id] for row in rows)

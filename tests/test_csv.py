@@ -31,9 +31,10 @@ def tiny_splits(spark):
 
 @pytest.mark.parametrize("header", [True, False])
 def test_any_text_survives_writing_and_reading(spark, tmp_path, header):
-    write_csv(frame(spark, "key string, text string", NUMBERED_TEXTS).repartition(len(ODD_TEXTS)), str(tmp_path), header)
+    written = frame(spark, "key string, text string", NUMBERED_TEXTS)
+    write_csv(written.repartition(len(ODD_TEXTS)), str(tmp_path), header)
     expected = {key: text or "" for key, text in NUMBERED_TEXTS}
-    assert dict(read_csv(spark, str(tmp_path), {"key": "string", "text": "string"}, header, keep_text=True).collect()) == expected
+    assert dict(read_csv(spark, str(tmp_path), dict(written.dtypes), header, keep_text=True).collect()) == expected
     if header:
         assert dict(read_csv_parts(tmp_path)[1]) == expected
 
@@ -43,7 +44,8 @@ def test_class_table_keeps_text_and_knows_null_words(spark, tmp_path, line_end):
     descriptions = csv_file(tmp_path / "descriptions.csv", [("label_code", "description"), *NUMBERED_TEXTS], line_end)
     classes = csv_file(tmp_path / "classes.csv", [["label_code"], ["3"], ["NA"]], line_end)
     expected = [(key, key == "3", text or "", None if text in NULL_WORDS else text) for key, text in NUMBERED_TEXTS]
-    assert set(label_files.read_class_table(spark, classes, descriptions).collect()) == {*expected, ("NA", True, "", None)}
+    rows = label_files.read_class_table(spark, classes, descriptions).collect()
+    assert set(rows) == {*expected, ("NA", True, "", None)}
 
 
 @pytest.mark.parametrize("header", ["key,text", '"key","text"'])
@@ -82,7 +84,8 @@ def test_tuning_labels_keep_their_first_line(spark, tmp_path):
 @pytest.mark.parametrize(("text", "is_split"), [('a "quoted", plain cell', True), ("a cell of\ntwo lines", False)])
 def test_large_files_are_split_unless_a_cell_spans_lines(tiny_splits, tmp_path, text, is_split):
     records = [(place, text) for place in range(40)]
-    rows = read_csv(tiny_splits, csv_file(tmp_path / "large.csv", [("key", "text"), *records]), {"key": "int", "text": "string"})
+    path = csv_file(tmp_path / "large.csv", [("key", "text"), *records])
+    rows = read_csv(tiny_splits, path, {"key": "int", "text": "string"})
     assert sorted(rows.collect()) == records
     assert (rows.rdd.getNumPartitions() > 1) == is_split
 

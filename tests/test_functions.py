@@ -78,11 +78,9 @@ def test_fbeta_weighs_recall_by_beta(evaluate):
 
 def test_losses_are_finite_and_unclamped(evaluate):
     logits = floats(800.0, -800.0, 0.0)
-    bce, entropy, focal = evaluate(
-        losses.weighted_bce_terms(logits, F.lit([1])),
-        losses.cross_entropy(logits, F.lit(1)),
-        losses.sigmoid_focal_terms(logits, F.lit(1)),
-    )
+    bce = evaluate(*(losses.weighted_bce_term(logits[index], F.lit(index == 1)) for index in range(3)))
+    focal = evaluate(*(losses.sigmoid_focal_term(logits[index], F.lit(index == 1)) for index in range(3)))
+    (entropy,) = evaluate(losses.cross_entropy(logits, F.lit(1)))
     assert bce == pytest.approx([800, 21 * 800, math.log(2)])
     assert entropy == 1600
     assert focal == pytest.approx([0.75 * 800, 0.25 * 800, 0.75 * 0.25 * math.log(2)])

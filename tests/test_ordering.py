@@ -43,7 +43,8 @@ def test_digest_after_share_cuts_exactly(images, monkeypatch, share, search_rows
 @pytest.mark.parametrize("broadcast_rows", [1, sizing.MAX_BROADCAST_ROWS])
 def test_number_by_columns_with_a_hot_group_and_a_hot_value(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", broadcast_rows)
-    rows = [("big", 7 if n % 2 else n * n - 50, f"{n * 37 % 601}") for n in range(600)] + [("a", 2**62, ""), ("c", 0, "")]
+    rows = [("big", 7 if n % 2 else n * n - 50, f"{n * 37 % 601}") for n in range(600)]
+    rows += [("a", 2**62, ""), ("c", 0, "")]
     lines = frame(spark, "file string, row_no bigint, id string", rows)
     numbered = ordering.number_by_columns(lines, ["row_no", "id"], "place", within=["file"]).collect()
     for file in ("a", "big", "c"):

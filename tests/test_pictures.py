@@ -34,7 +34,8 @@ def resized_and_normalised(pixels, size):
 
 @pytest.fixture(scope="module")
 def sound_files(spark, sample_dir):
-    generated = sql_rows(sample_dir, "select content from image_files order by octet_length(content) desc, file_path limit 12")
+    largest = "select content from image_files order by octet_length(content) desc, file_path limit 12"
+    generated = sql_rows(sample_dir, largest)
     noise = np.random.default_rng(1).integers(0, 256, (21, 33))
     return {
         **{f"train/{place}.jpg": row["content"] for place, row in enumerate(generated)},
@@ -60,7 +61,9 @@ def picture_root(sound_files, tmp_path_factory):
 def true_pixels(spark, picture_root):
     decoded = spark.read.format("image").load(f"{picture_root}/*").select("image.*").collect()
     return {
-        "/".join(row.origin.split("/")[-2:]): np.frombuffer(row.data, np.uint8).reshape(row.height, row.width, -1)[:, :, ::-1] * np.ones(3)
+        "/".join(row.origin.split("/")[-2:]): (
+            np.frombuffer(row.data, np.uint8).reshape(row.height, row.width, -1)[:, :, ::-1] * np.ones(3)
+        )
         for row in decoded
     }
 
@@ -69,7 +72,12 @@ def true_pixels(spark, picture_root):
 def data_dir(sound_files, tmp_path_factory):
     # Files that were damaged or misnamed for this test.
     whole = sound_files["train/noise.jpg"]
-    odd = {"train/empty.jpg": b"", "train/text.jpg": b"no picture", "train/header.jpg": whole[:90], "test/cut.jpg": whole[:-40]}
+    odd = {
+        "train/empty.jpg": b"",
+        "train/text.jpg": b"no picture",
+        "train/header.jpg": whole[:90],
+        "test/cut.jpg": whole[:-40],
+    }
     files = {**sound_files, **odd, "train/loud.JPG": whole, "train/part.jpg.tmp": whole}
     head = ("colours", "trainable", "sigmoid", ["red"], [[1.0, -1.0, 0.0]], [0.5], [0.0, 0.0, 2.0], 1.0, [0.5])
     return write_tables(
@@ -102,7 +110,8 @@ def test_decode_images(spark, data_dir, true_pixels):
     rows = {row.file_path: row for row in pictures.decode_images(spark, data_dir).collect()}
     for path, pixels in true_pixels.items():
         row = rows.pop(path)
-        assert (f"{row.folder}/{row.image_id}.jpg", row.readable, row.height, row.width) == (path, True, *pixels.shape[:2])
+        assert f"{row.folder}/{row.image_id}.jpg" == path
+        assert row.readable and (row.height, row.width) == pixels.shape[:2]
         assert row[6:] == pytest.approx(tuple(pixels.mean(axis=(0, 1))), abs=0.5)
     assert [row[3:] for row in rows.values()] == [(False, None, None, None, None, None)] * 4
 
@@ -121,7 +130,8 @@ def test_channel_statistics_weigh_every_picture_the_same(spark, data_dir, empty_
 
 def test_a_sample_is_close_to_the_whole_and_repeats(spark, sample_dir):
     jobs = (pictures.channel_statistics, pictures.sampled_channel_statistics, pictures.sampled_channel_statistics)
-    whole, sample, again = side_by_side(*(lambda job=job: job(spark, sample_dir).toArrow().sort_by("channel") for job in jobs))
+    results = side_by_side(*(partial(job, spark, sample_dir) for job in jobs))
+    whole, sample, again = (result.toArrow().sort_by("channel") for result in results)
     assert_same_table(sample, again)
     assert sample["pictures"].to_pylist() == [1000] * 3
     for figure in ("pixel_mean", "pixel_std"):
@@ -130,7 +140,8 @@ def test_a_sample_is_close_to_the_whole_and_repeats(spark, sample_dir):
 
 def test_a_sample_is_filled_although_most_files_are_unreadable(spark, sound_files, tmp_path):
     files = [(f"train/{n}.jpg", NOON, b"" if n % 40 else sound_files["test/dot.jpg"]) for n in range(200)]
-    assert pictures.sampled_channel_statistics(spark, write_tables(tmp_path, image_files=files), size=4).first().pictures == 4
+    result = pictures.sampled_channel_statistics(spark, write_tables(tmp_path, image_files=files), size=4)
+    assert result.first().pictures == 4
 
 
 def test_network_input_and_its_tiles(spark, data_dir, sound_files, tmp_path):
@@ -158,7 +169,7 @@ def test_colour_changes_follow_their_definitions(amount):
     grey = colours @ [[0.299], [0.587], [0.114]]
     turned = [colorsys.hsv_to_rgb((h + amount) % 1, s, v) for h, s, v in (colorsys.rgb_to_hsv(*rgb) for rgb in colours)]
     anchors = {"brightness": 0, "contrast": grey.mean(), "saturation": grey}
-    expected = {"hue": turned, **{name: (at + (1 + amount) * (colours - at)).clip(0, 1) for name, at in anchors.items()}}
+    expected = {name: (at + (1 + amount) * (colours - at)).clip(0, 1) for name, at in anchors.items()} | {"hue": turned}
     for change, values in expected.items():
         np.testing.assert_allclose(views.recolour(colours.T.astype(np.float32), change, amount).T, values, atol=1e-5)
 
@@ -183,7 +194,8 @@ def test_random_views_stay_in_their_ranges():
 
 def test_augmentation_depends_on_seed_and_name(spark, data_dir):
     def augment(seed):
-        return {row.pop("image_id"): row for row in rows_of(pictures.augment_train_images(spark, data_dir, size=16, tiles=None, seed=seed))}
+        rows = rows_of(pictures.augment_train_images(spark, data_dir, size=16, tiles=None, seed=seed))
+        return {row.pop("image_id"): row for row in rows}
 
     first, again, other = side_by_side(partial(augment, 1), partial(augment, 1), partial(augment, 2))
     assert first == again != other
@@ -200,7 +212,9 @@ def relu_as_onnx():
     """A made-up network body of a single ReLU, spelled out in protocol buffer fields."""
 
     def field(number, content):
-        return bytes([number << 3, content]) if isinstance(content, int) else bytes([number << 3 | 2, len(content)]) + content
+        if isinstance(content, int):
+            return bytes([number << 3, content])
+        return bytes([number << 3 | 2, len(content)]) + content
 
     def tensor(name):
         return field(1, name) + field(2, field(1, field(1, 1)))
@@ -218,6 +232,7 @@ def test_an_exported_body_scores_every_picture_and_pass(spark, data_dir, sound_f
     for row in rows:
         pixels = picture_decoder()(sound_files[f"{row.folder}/{row.image_id}.jpg"])
         if row.tta_pass < 2 and max(pixels.shape) <= 256:
-            assert row.features == pytest.approx(resized_and_normalised(pixels, 256).clip(0).mean(axis=(1, 2)), abs=1e-4)
+            pooled = resized_and_normalised(pixels, 256).clip(0).mean(axis=(1, 2))
+            assert row.features == pytest.approx(pooled, abs=1e-4)
         red, green, blue = row.features
         assert [*row.logits, row.count_output] == pytest.approx([red - green + 0.5, 2 * blue + 1])

@@ -45,7 +45,8 @@ def test_draws_follow_the_weights_and_the_seed_alone(spark):
     items = frame(spark, "image_id string, weight double", WEIGHTS.items())
 
     def draw(rows, seed, epochs):
-        return dict(weighted_draws(rows, F.col("weight"), 40_000, seed, epochs).where("epoch = 3").select("draw_no", "image_id").collect())
+        sample = weighted_draws(rows, F.col("weight"), 40_000, seed, epochs)
+        return dict(sample.where("epoch = 3").select("draw_no", "image_id").collect())
 
     first, again, other = side_by_side(
         partial(draw, items, 1, [3]), partial(draw, items.repartition(3), 1, [2, 3]), partial(draw, items, 2, [3])
@@ -95,7 +96,8 @@ def test_impossible_class_slices_are_refused(arguments):
 
 def test_weighted_sample_frequency(spark, awkward_dir, images):
     rows = rows_of(resampling.weighted_sample_frequency(spark, awkward_dir))
-    assert {row["image_id"]: row["expected"] / 50_000 for row in rows} == pytest.approx(shares(training(images), "rare_counts"), rel=1e-12)
+    expected = shares(training(images), "rare_counts")
+    assert {row["image_id"]: row["expected"] / 50_000 for row in rows} == pytest.approx(expected, rel=1e-12)
     assert sum(row["times_drawn"] for row in rows) == 50_000
     for row in rows:
         assert_near_expectation(row["times_drawn"], row["expected"])
@@ -148,7 +150,8 @@ def test_stratified_split_is_exact_in_total_and_per_stratum(spark, awkward_dir,
 def test_slice_images_are_shuffled_anew(spark, awkward_dir, images):
     rows = sorted(rows_of(datasets.slice_images_shuffled(spark, awkward_dir)), key=lambda row: row["shuffle_no"])
     classes = {key: {index for index in row["label_idx"] if index >= 100} for key, row in training(images).items()}
-    assert {row["image_id"]: row["slice_classes"] for row in rows} == {key: len(own) for key, own in classes.items() if own}
+    expected = {key: len(own) for key, own in classes.items() if own}
+    assert {row["image_id"]: row["slice_classes"] for row in rows} == expected
     assert [row["shuffle_no"] for row in rows] == list(range(len(rows)))
     order = [row["image_id"] for row in rows]
     assert sorted(order) != order != sorted(order, key=lambda image: images[image]["ordinal"])
@@ -157,7 +160,8 @@ def test_slice_images_are_shuffled_anew(spark, awkward_dir, images):
 def test_single_label_picks(spark, sample_dir):
     labels = {row["image_id"]: row["labels"] for row in sql_rows(sample_dir, f"with {LABELS} select * from folded")}
     rows = datasets.pick_single_labels(spark, sample_dir).collect()
-    assert {row[0]: row[1:4] for row in rows} == {key: (len(own), own[0], own[2 % len(own)]) for key, own in labels.items()}
+    fixed = {key: (len(own), own[0], own[2 % len(own)]) for key, own in labels.items()}
+    assert {row.image_id: (row.label_count, row.pick_0, row.pick_2) for row in rows} == fixed
     assert all(row.random_pick in labels[row.image_id] for row in rows)
     for place in (0, -1):
         observed = sum(row.random_pick == labels[row.image_id][place] for row in rows)

@@ -20,7 +20,8 @@ def test_cardinalities_are_within_five_percent(spark, data_dir):
     for source, estimate in estimates.items():
         (exact,) = sql_rows(
             data_dir,
-            f"""select count(*) as label_rows, count(distinct image_id) as images, count(distinct label_name) as classes,
+            f"""select count(*) as label_rows, count(distinct image_id) as images,
+                       count(distinct label_name) as classes,
                        count(distinct image_id || chr(1) || label_name) as pairs
                 from {ALL_ROWS} where '{source}' in (label_source, 'both')""",
         )
@@ -31,7 +32,8 @@ def test_cardinalities_are_within_five_percent(spark, data_dir):
 def test_frequent_classes_keep_their_bounds(spark, data_dir):
     exact = sql_rows(
         data_dir,
-        f"""select label_source, label_name, count(*) as size, sum(size) over (partition by label_source)::bigint as total
+        f"""select label_source, label_name, count(*) as size,
+                   sum(size) over (partition by label_source)::bigint as total
             from {ALL_ROWS} where label_name is not null group by label_source, label_name""",
     )
     reported = {row[:2]: row for row in exploration.approx_frequent_classes(spark, data_dir).collect()}

@@ -26,7 +26,8 @@ SOURCES = {
 
 
 def feed_with_a_stop(spark, job, source_dir, folder):
-    data_dir, output_dir = shutil.copytree(source_dir, folder / "data", ignore=shutil.ignore_patterns(f"{SOURCES[job]}.*")), folder / "live"
+    data_dir, output_dir = folder / "data", folder / "live"
+    shutil.copytree(source_dir, data_dir, ignore=shutil.ignore_patterns(f"{SOURCES[job]}.*"))
     data_dir.chmod(0o755)
     arrivals = Path(table_path(str(data_dir), SOURCES[job]))
     arrivals.mkdir()
@@ -45,7 +46,13 @@ def feed_with_a_stop(spark, job, source_dir, folder):
 @pytest.fixture(scope="module")
 def finished(spark, awkward_dir, sample_dir, tmp_path_factory):
     runs = [
-        partial(feed_with_a_stop, spark, job, sample_dir if table == "image_files" else awkward_dir, tmp_path_factory.mktemp("stream"))
+        partial(
+            feed_with_a_stop,
+            spark,
+            job,
+            sample_dir if table == "image_files" else awkward_dir,
+            tmp_path_factory.mktemp("stream"),
+        )
         for job, table in SOURCES.items()
     ]
     return dict(zip(SOURCES, side_by_side(*runs)))

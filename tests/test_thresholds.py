@@ -31,7 +31,8 @@ def tune_class_after_class(cases):
 
 def test_sweep_is_strict_at_every_whole_percent(spark):
     percents = np.arange(0, 101) / 100
-    rows = [(list(np.nextafter(percents, side)), [0, 7, 29, 57, 100]) for side in (0, percents, 1)] + [([0.0], []), ([], [])]
+    rows = [(list(np.nextafter(percents, side)), [0, 7, 29, 57, 100]) for side in (0, percents, 1)]
+    rows += [([0.0], []), ([], [])]
     cases = evaluation.as_cases(frame(spark, CASES, rows))
     swept = evaluation.outcomes_by_percent(cases, []).collect()
     direct = evaluation.outcomes_at(cases, [], percents[1:100].tolist()).collect()

@@ -10,14 +10,19 @@ import pytest
 from labelloom.numerics.network import Network, apply_layer, gradients, random_body
 from labelloom.operators.classes import ClassSlice
 from labelloom.operators.regression import fit_least_squares
-from labelloom.operators.training import Training, learning_rate, loss_slope, train
+from labelloom.operators.training import MiniBatch, Training, learning_rate, loss_slope, train
 from labelloom.plans import training as jobs
 from labelloom.plans.common_sql import MODELS
 from labelloom.sources.model_store import ModelStore
 from tests.building import NOON, encode_jpeg, frame, write_tables
 from tests.comparing import mean_f2, side_by_side, sql_rows
 
-HEAD_JOBS = (jobs.train_multi_label_head, jobs.train_single_label_head, jobs.train_label_count_head, jobs.train_tuning_head)
+HEAD_JOBS = (
+    jobs.train_multi_label_head,
+    jobs.train_single_label_head,
+    jobs.train_label_count_head,
+    jobs.train_tuning_head,
+)
 EXAMPLES = "features array<float>, target_idx array<int>, target_count int"
 
 
@@ -32,14 +37,17 @@ def images(sample_dir):
 
 
 def held_out(images, max_labels):
-    return {row["image_id"]: row["label_idx"] for row in images if row["subset"] == "val" and row["obj_num"] <= max_labels}
+    kept = [row for row in images if row["subset"] == "val" and row["obj_num"] <= max_labels]
+    return {row["image_id"]: row["label_idx"] for row in kept}
 
 
 def test_multi_label_head_beats_the_most_frequent_classes(trained, images):
     rows = trained[jobs.train_multi_label_head]
-    assert {row.image_id: row.true_idx for row in rows} == {key: sorted({i for i in own if i < 100}) for key, own in held_out(images, 10).items()}
+    true = {key: sorted({i for i in own if i < 100}) for key, own in held_out(images, 10).items()}
+    assert {row.image_id: row.true_idx for row in rows} == true
     assert all(row.predicted_idx == [i for i in range(100) if row.scores[i] > 0.5] for row in rows)
-    assert mean_f2((row.true_idx, row.predicted_idx) for row in rows) >= mean_f2((row.true_idx, range(3)) for row in rows) + 0.15
+    baseline = mean_f2((row.true_idx, range(3)) for row in rows)
+    assert mean_f2((row.true_idx, row.predicted_idx) for row in rows) >= baseline + 0.15
 
 
 def test_single_label_head_beats_the_most_frequent_classes(trained, images):
@@ -53,22 +61,27 @@ def test_single_label_head_beats_the_most_frequent_classes(trained, images):
 
 def test_count_head_halves_the_error_of_the_mean(trained, images):
     rows = trained[jobs.train_label_count_head]
-    assert {row.image_id: row.true_count for row in rows} == {key: len(set(own)) for key, own in held_out(images, 10).items()}
+    true = {key: len(set(own)) for key, own in held_out(images, 10).items()}
+    assert {row.image_id: row.true_count for row in rows} == true
     mean = fmean(len(set(row["labels"])) for row in images if row["subset"] == "train" and row["obj_num"] <= 10)
-    assert fmean((row.predicted_count - row.true_count) ** 2 for row in rows) <= fmean((mean - row.true_count) ** 2 for row in rows) / 2
+    baseline = fmean((mean - row.true_count) ** 2 for row in rows)
+    assert fmean((row.predicted_count - row.true_count) ** 2 for row in rows) <= baseline / 2
 
 
 def test_tuning_head_comes_with_its_best_threshold(trained):
     rows = trained[jobs.train_tuning_head]
-    curve = [mean_f2((row.true_idx, np.flatnonzero(np.array(row.scores) > pct / 100)) for row in rows) for pct in range(1, 100)]
-    assert {row.threshold for row in rows} == {next(pct for pct, f2 in enumerate(curve, 1) if f2 >= max(curve) - 1e-12) / 100}
+    cases = [(row.true_idx, np.array(row.scores)) for row in rows]
+    curve = [mean_f2((true, np.flatnonzero(scores > pct / 100)) for true, scores in cases) for pct in range(1, 100)]
+    best = next(pct for pct, f2 in enumerate(curve, 1) if f2 >= max(curve) - 1e-12)
+    assert {row.threshold for row in rows} == {best / 100}
     assert max(curve) >= mean_f2((row.true_idx, range(3)) for row in rows) + 0.15
 
 
 @pytest.mark.parametrize("activation", ["sigmoid", "softmax"])
 def test_gradients_match_finite_differences(activation):
     chance = np.random.default_rng(8)
-    layers = [layer.astype(np.float64) + 0.01 for layer in random_body([(2, 4), (2, 5)], 1)] + [chance.normal(size=(6, 4))]
+    layers = [layer.astype(np.float64) + 0.01 for layer in random_body([(2, 4), (2, 5)], 1)]
+    layers.append(chance.normal(size=(6, 4)))
     inputs, counts, weights = chance.normal(size=(3, 3, 8, 8)), np.array([1, 2, 4]), np.array([1.0, 3.0, 0.5])
     true, mask = (np.arange(3), np.array([2, 0, 1])), chance.integers(0, 2, (3, 5)) * 2.0
 
@@ -82,7 +95,7 @@ def test_gradients_match_finite_differences(activation):
             class_loss = np.average(-np.log(odds[true] / odds.sum(axis=1)), weights=weights[true[1]])
         return class_loss + 0.01 * np.mean((outputs[:, -1] - counts) ** 2)
 
-    slope = partial(loss_slope, batch=(inputs, true, counts), activation=activation, positive_weight=20, class_weights=weights)
+    slope = partial(loss_slope, MiniBatch(inputs, true, counts), activation, 20, weights)
     for layer, gradient in zip(layers, gradients(layers, inputs, slope, mask)):
         for cell in np.ndindex(layer.shape):
             before = loss()
@@ -107,7 +120,7 @@ def test_a_resumed_run_ends_like_an_unbroken_one(spark, tmp_path, optimiser):
     def run(folder, epochs, scores, network=blank):
         settings, remaining = Training(epochs=epochs, optimiser=optimiser, min_steps=5, rows_per_task=10), iter(scores)
         store = ModelStore(spark, str(tmp_path / folder))
-        return train(network, lambda _: examples, 40, lambda current: (current, next(remaining)), store, settings, [1, 1])
+        return train(network, lambda _: examples, 40, lambda new: (new, next(remaining)), store, settings, [1, 1])
 
     unbroken = run("unbroken", 4, [0.2, 0.1, 0.3, 0.3])
     assert sorted(path.name for path in (tmp_path / "unbroken").iterdir()) == ["epoch-000001", "epoch-000003"]
@@ -144,7 +157,10 @@ def test_the_full_network_learns_colours_and_transfers(spark, tmp_path):
     assert len(rows) > 20 and mean_f2((row.true_idx, row.predicted_idx) for row in rows) > 0.95
 
     source, tuning = str(tmp_path / "network/trainable_0_100"), ClassSlice("tuning", 0, 2)
-    jobs.train_full_network(spark, data_dir, str(tmp_path), class_slice=tuning, training=replace(settings, head_only=True), start_from=source)
-    before, after = ModelStore(spark, source).network(), ModelStore(spark, str(tmp_path / "network/tuning_0_2")).network()
+    frozen = replace(settings, head_only=True)
+    jobs.train_full_network(
+        spark, data_dir, str(tmp_path), class_slice=tuning, training=frozen, single_label=True, start_from=source
+    )
+    before, after = (ModelStore(spark, path).network() for path in (source, str(tmp_path / "network/tuning_0_2")))
     assert after.classes == ("red", "dark") and after.layers[-1].any()
     assert all(np.array_equal(old, new) for old, new in zip(before.layers[:-1], after.layers[:-1]))

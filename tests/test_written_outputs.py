@@ -47,20 +47,23 @@ def test_prepare_labels_leaves_the_same_outputs_after_a_stop(spark, awkward_dir,
     (tmp_path / "rarity_profile/part-00000.parquet").write_bytes(b"PAR1")
     preparation.prepare_labels(spark, awkward_dir, str(tmp_path))
 
-    for name, statement in (("class_counts", preparation_sql.CLASS_COUNTS), ("tuning_class_counts", preparation_sql.TUNING_CLASS_COUNTS)):
-        assert read_csv_parts(tmp_path / name) == as_csv(awkward_dir, f"select label_code, counts from ({statement}) order by class_idx")
+    orders = {"class_counts": preparation_sql.CLASS_COUNTS, "tuning_class_counts": preparation_sql.TUNING_CLASS_COUNTS}
+    for name, statement in orders.items():
+        ordered = f"select label_code, counts from ({statement}) order by class_idx"
+        assert read_csv_parts(tmp_path / name) == as_csv(awkward_dir, ordered)
     header, records = read_csv_parts(tmp_path / "tuning_rarity_profile")
-    assert (header, sorted(records)) == as_csv(awkward_dir, f"{preparation_sql.TUNING_RARITY_PROFILE} order by image_id")
+    assert (header, sorted(records)) == as_csv(awkward_dir, f"{preparation_sql.TUNING_RARITY_PROFILE} order by 1")
     profile = run_sql(awkward_dir, preparation_sql.RARITY_PROFILE)
     assert_same_table(pq.read_table(tmp_path / "rarity_profile"), profile)
     assert_same_table(pq.read_table(tmp_path / "folded_labels"), profile.select(["image_id", "ordinal", "labels"]))
-    assert_same_table(pq.read_table(tmp_path / "rejected_tuning_labels"), run_sql(awkward_dir, preparation_sql.REJECTED_TUNING_LABELS))
+    rejected = run_sql(awkward_dir, preparation_sql.REJECTED_TUNING_LABELS)
+    assert_same_table(pq.read_table(tmp_path / "rejected_tuning_labels"), rejected)
 
 
 def test_prepare_labels_checks_its_inputs_before_writing(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data")
     pq.write_table(pa.table({"image_id": [7]}), f"{data_dir}/tuning_labels.parquet")
-    with pytest.raises(ValueError, match="image_id should be string but is bigint; .*labels should be string but is missing"):
+    with pytest.raises(ValueError, match="image_id should be string but is bigint; .*labels .* but is missing"):
         preparation.prepare_labels(spark, data_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
@@ -75,7 +78,8 @@ def test_submissions_are_written_in_list_order_with_a_report(spark, awkward_dir,
     for job, result in zip(SUBMISSION_JOBS, results):
         assert_submission(tmp_path / job.__name__ / "submission", result, listed)
     for model in ("slice_lo", "slice_hi"):
-        assert [image for image, _ in read_csv_parts(tmp_path / "slice_models_submission/slices" / model)[1]] == listed
+        _, records = read_csv_parts(tmp_path / f"slice_models_submission/slices/model_name={model}")
+        assert [image for image, _ in records] == listed
 
     tuned = json.loads((tmp_path / "predict_submission/report.json").read_text())
     assert tuned["threshold"] == results[0].first().threshold and 0 < tuned["f2"] < 1
@@ -88,7 +92,8 @@ def test_a_prediction_rerun_replaces_its_outputs_and_feeds_an_ensemble(spark, aw
     assert_submission(tmp_path / "submission", result, listed)
     assert set(pq.read_table(tmp_path / "scores")["passes"].to_pylist()) == {1}
 
-    ensemble = partial(prediction.ensemble_submission, spark, awkward_dir, str(tmp_path / "later"), score_dir=str(tmp_path / "scores"))
+    later, store = str(tmp_path / "later"), str(tmp_path / "scores")
+    ensemble = partial(prediction.ensemble_submission, spark, awkward_dir, later, score_dir=store)
     first_lines = ensemble(models=["net_a"], threshold=0.1, check=True).collect()
     assert [list(line) for line in first_lines] == read_csv_parts(tmp_path / "submission")[1][:10]
     assert not (tmp_path / "later").exists()
@@ -116,12 +121,14 @@ def test_a_short_second_file_is_reported_and_nothing_is_written(spark, awkward_d
 
 def test_an_export_is_one_file_that_a_rerun_replaces(spark, awkward_dir, tmp_path):
     prediction.export_submissions(spark, awkward_dir, str(tmp_path / "out"))
-    statement = "select image_id, coalesce(labels, '') as labels from submissions where file_name = 'sub_a' order by row_no, image_id"
+    statement = """select image_id, coalesce(labels, '') as labels from submissions
+                   where file_name = 'sub_a' order by row_no, image_id"""
     with (tmp_path / "out/sub_a.csv").open(newline="") as file:
         header, *records = csv.reader(file)
     assert (header, records) == as_csv(awkward_dir, statement)
 
-    smaller = write_tables(tmp_path / "data", submissions=[("sub_a", 9, "x", None), ("sub_a", 2, "y", ""), ("sub_a", 5, "z", " a ")])
+    lines = [("sub_a", 9, "x", None), ("sub_a", 2, "y", ""), ("sub_a", 5, "z", " a ")]
+    smaller = write_tables(tmp_path / "data", submissions=lines)
     prediction.export_submissions(spark, smaller, str(tmp_path / "out"))
     assert (tmp_path / "out/sub_a.csv").read_text() == "image_id,labels\ny,\nz, a \nx,\n"
 
@@ -141,19 +148,21 @@ def test_a_score_set_is_replaced_alone(spark, tmp_path):
     store, odd_name = ScoreStore(spark, str(tmp_path)), "007/b:c"
     rows = [("a", "x", 1, [0.1]), ("emptied", "x", 1, [0.2]), (odd_name, "x", 2, [0.3])]
     store.write(frame(spark, SCORE_SCHEMA, rows), {"a": ["k"], "emptied": ["k"], odd_name: ["k"]})
-    store.write(frame(spark, SCORE_SCHEMA, [("a", "y", 3, [0.4]), (odd_name, "y", 1, [0.5])]), {"a": ["l"], "emptied": ["k"]})
+    rerun = frame(spark, SCORE_SCHEMA, [("a", "y", 3, [0.4]), (odd_name, "y", 1, [0.5])])
+    store.write(rerun, {"a": ["l"], "emptied": ["k"]})
     assert sorted(store.read(["a", "emptied", odd_name]).collect()) == [rows[2], ("a", "y", 3, [0.4])]
     assert store.class_lists(["a", odd_name]) == {"a": ["l"], odd_name: ["k"]}
 
 
 def test_class_factors_scale_the_focal_loss(spark, awkward_dir):
     def sums(factors):
-        return {row[:2]: row.loss_sum for row in validation.focal_loss_softmax(spark, awkward_dir, class_factors=factors).collect()}
+        losses = validation.focal_loss_softmax(spark, awkward_dir, class_factors=factors)
+        return {(row.model_name, row.gamma): row.loss_sum for row in losses.collect()}
 
     plain, first, rest = side_by_side(
         partial(sums, None), partial(sums, dict.fromkeys(CLASSES[:6], 3)), partial(sums, dict.fromkeys(CLASSES[6:], 3))
     )
-    assert {key: first[key] + rest[key] for key in plain} == pytest.approx({key: 4 * loss for key, loss in plain.items()})
+    assert {key: (first[key] + rest[key]) / 4 for key in plain} == pytest.approx(plain)
     assert first != rest
 
 

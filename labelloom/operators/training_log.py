@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 BLOCK_BITS = 16
 
 
-def _scored(validation_log: DataFrame) -> DataFrame:
-    return validation_log.where("score is not null and not isnan(score)").select(
-        "run_id", "iteration", "always_save", "score"
-    )
+def scored_validations(validation_log: DataFrame) -> DataFrame:
+    """The logged validations whose score is a number."""
+    scored = validation_log.where("score is not null and not isnan(score)")
+    return scored.select("run_id", "iteration", "always_save", "score")
 
 
 def save_decisions(validation_log: DataFrame) -> DataFrame:
     """For every validation after iteration 0: whether it was `saved`, and the `best_score` after it."""
-    scored = _scored(validation_log).withColumn("block", F.shiftright("iteration", BLOCK_BITS))
+    scored = scored_validations(validation_log).withColumn("block", F.shiftright("iteration", BLOCK_BITS))
     blocks = scored.groupBy("run_id", "block").agg(
         F.expr("max(score) filter (where iteration = 0) as initial"),
         F.expr("max(score) filter (where iteration > 0) as top"),
@@ -40,25 +40,18 @@ def save_decisions(validation_log: DataFrame) -> DataFrame:
     )
 
 
-def current_checkpoints(validation_log: DataFrame) -> DataFrame:
-    """Per run: its `validations`, its last `saved_iteration` and its `best_score`. Works on streams too.
+def current_checkpoints(validations: DataFrame) -> DataFrame:
+    """Per run, from its distinct `scored_validations`: their number, the last `saved_iteration` and the `best_score`.
 
     The last save is the latest validation of a run that always saves, and else the earliest with the top score. Both
-    are maxima, so the order of arrival does not matter.
+    are maxima, so the order of arrival does not matter and this works on streams too.
     """
-    runs = (
-        _scored(validation_log)
-        .dropDuplicates(["run_id", "iteration"])
-        .groupBy("run_id")
-        .agg(
-            F.expr("count(*) as validations"),
-            F.expr("coalesce(max(if(iteration = 0, score, null)), 0) as initial"),
-            F.expr(
-                """max(if(iteration > 0,
-                          struct(if(always_save, iteration, score), -iteration, iteration, score, always_save),
-                          null)) as top"""
-            ),
-        )
+    contender = """struct(
+        if(always_save, iteration, score) as merit, -iteration as earliness, iteration, score, always_save)"""
+    runs = validations.groupBy("run_id").agg(
+        F.expr("count(*) as validations"),
+        F.expr("coalesce(max(if(iteration = 0, score, null)), 0) as initial"),
+        F.expr(f"max(if(iteration > 0, {contender}, null)) as top"),
     )
     saved = runs.withColumn("saved", F.expr("if(top.always_save or top.score > initial, top, null)"))
     return saved.selectExpr(

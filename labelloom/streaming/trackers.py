@@ -16,9 +16,10 @@ from labelloom.operators.classes import keep_trainable
 from labelloom.operators.evaluation import STANDARD_THRESHOLDS
 from labelloom.operators.labels import fold_labels, positive_verdicts
 from labelloom.operators.submissions import label_string
-from labelloom.operators.training_log import current_checkpoints
+from labelloom.operators.training_log import current_checkpoints, scored_validations
 from labelloom.sizing import broadcast_if_small
 from labelloom.sources.model_store import load_class_lists
+from labelloom.streaming.copies import drop_copies
 from labelloom.streaming.live_table import LiveTable, keep_current, resumable
 
 
@@ -77,7 +78,7 @@ def track_f2(
 ) -> LiveTable:
     """Keep every model's F2 on the tuning labels current. The state holds the keys seen and sums, but no logits."""
     usable = outputs.with_fault(model_outputs.where("tta_pass = 0"), heads).where("reason is null")
-    first_seen = usable.select("model_name", "image_id", "logits").dropDuplicates(["model_name", "image_id"])
+    first_seen = drop_copies(usable.select("model_name", "image_id", "logits"), ["model_name", "image_id"])
     labelled = evaluation.with_true_labels(outputs.with_model(first_seen, heads), tuning_labels, F.col("classes"))
     scores = (
         evaluation.outcomes_at(evaluation.as_cases(outputs.with_scores(labelled)), ["model_name"], thresholds)
@@ -95,4 +96,5 @@ def track_channel_statistics(image_files: DataFrame, output_dir: str, every: str
 
 def track_checkpoints(validation_log: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
     """Keep every run's current checkpoint known as validation results arrive late, twice or out of order."""
-    return keep_current(current_checkpoints(validation_log), ["run_id"], output_dir, every)
+    results = drop_copies(scored_validations(validation_log), ["run_id", "iteration"])
+    return keep_current(current_checkpoints(results), ["run_id"], output_dir, every)

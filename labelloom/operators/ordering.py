@@ -3,6 +3,7 @@
 Each function cuts the order into ranges, totals every range, and then counts inside the ranges in parallel.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -17,9 +18,10 @@ from labelloom.sizing import broadcast_if_few
 BUCKETS_PER_PARTITION = 8
 MAX_BUCKETS = 1 << 16
 
-# A search for one digest narrows its range by this many hex digits at a time, until this few rows precede it.
-SEARCH_DIGITS = 2
+# A search for one digest narrows its range by this many hex digits at a time, until it holds this few rows.
+SEARCH_DIGITS = 3
 SEARCH_ROWS = 100_000
+DIGEST_DIGITS = 32
 ABOVE_ALL_DIGESTS = "g"
 
 
@@ -57,8 +59,8 @@ def digest_after_share(rows: DataFrame, digest: Column, share: Fraction) -> str:
 
     A positional split thereby becomes a plain filter. Only counts are shuffled, but `rows` is read several times.
     """
-    digests, prefix, rank = rows.select(digest.alias("digest")), "", None
-    while rank is None or rank > SEARCH_ROWS:
+    digests, prefix, rank, size = rows.select(digest.alias("digest")), "", None, math.inf
+    while size > SEARCH_ROWS and len(prefix) < DIGEST_DIGITS:
         sizes = sorted(digests.groupBy(F.substring("digest", 1, len(prefix) + SEARCH_DIGITS)).count().collect())
         if rank is None:
             rank = int(share * sum(size for _, size in sizes))

@@ -16,7 +16,7 @@ from labelloom.operators.heads import multi_label_cases, with_best_classes, with
 from labelloom.operators.outputs import common_classes, mean_over_models
 from labelloom.operators.submissions import fill_submission, label_string
 from labelloom.plans.project import DEFAULT_ENSEMBLE, MULTI_LABEL_LIMIT, Project
-from labelloom.session import fresh_folder
+from labelloom.session import fresh_folder, in_parallel
 from labelloom.sources.model_store import load_class_lists, load_head
 from labelloom.sources.score_store import ScoreStore, model_folder
 from labelloom.sources.storage import report
@@ -43,12 +43,22 @@ def _submit(lines: DataFrame, output_dir: str | None) -> DataFrame:
 
 
 def _store_and_submit(
-    project: Project, model: str, classes: Sequence[str], passes: int | None, threshold: float, output_dir: str
+    project: Project,
+    output_dir: str | None,
+    model: str,
+    classes: Sequence[str],
+    passes: int | None,
+    choose_threshold: Callable[[], dict],
 ) -> DataFrame:
-    store = ScoreStore(project.spark, f"{output_dir}/scores")
-    store.write(project.mean_scores([model], passes), {model: classes})
+    """Store a model's mean scores while `choose_threshold` works out the figures to report, and then submit."""
+    spark, output_dir = project.spark, output_dir or fresh_folder(project.spark, "prediction")
+    store = ScoreStore(spark, f"{output_dir}/scores")
+    store_scores = partial(store.write, project.mean_scores([model], passes), {model: classes})
+    figures, _ = in_parallel(spark, choose_threshold, store_scores)
+    report(spark, output_dir, model=model, **figures)
+    threshold = float(figures["threshold"])
     lines = fill_submission(project["sample_submission"], store.read([model]), _labels_above(classes, threshold))
-    return _submit(lines, output_dir).withColumn("threshold", F.lit(float(threshold)))
+    return _submit(lines, output_dir).withColumn("threshold", F.lit(threshold))
 
 
 def _lines_by_head(project: Project, head: Network, predict: Callable[[DataFrame, Network], DataFrame]) -> DataFrame:
@@ -70,13 +80,15 @@ def predict_submission(
 
     Unless a `threshold` is given, it is tuned on the held-out training images and reported with its F2.
     """
-    project, output_dir = Project(spark, data_dir), output_dir or fresh_folder(spark, "prediction")
+    project = Project(spark, data_dir)
     head = load_head(project["model_heads"], model)
-    figures = {"threshold": threshold}
-    if threshold is None:
-        figures = tune_threshold(multi_label_cases(project.held_out_images(head, MULTI_LABEL_LIMIT), head))._asdict()
-    report(spark, output_dir, model=model, **figures)
-    return _store_and_submit(project, model, head.classes, passes, figures["threshold"], output_dir)
+
+    def choose_threshold() -> dict:
+        if threshold is not None:
+            return {"threshold": threshold}
+        return tune_threshold(multi_label_cases(project.held_out_images(head, MULTI_LABEL_LIMIT), head))._asdict()
+
+    return _store_and_submit(project, output_dir, model, head.classes, passes, choose_threshold)
 
 
 def predict_submission_from_tuning(
@@ -88,11 +100,13 @@ def predict_submission_from_tuning(
     passes: int | None = None,
 ) -> DataFrame:
     """Predict as `predict_submission` does, with the threshold tuned on the tuning labels."""
-    project, output_dir = Project(spark, data_dir), output_dir or fresh_folder(spark, "prediction")
+    project = Project(spark, data_dir)
     classes = load_class_lists(project["model_heads"], [model])[model]
-    tuned = tune_threshold(project.tuning_cases([model]))
-    report(spark, output_dir, model=model, **tuned._asdict())
-    return _store_and_submit(project, model, classes, passes, tuned.threshold, output_dir)
+
+    def choose_threshold() -> dict:
+        return tune_threshold(project.tuning_cases([model]))._asdict()
+
+    return _store_and_submit(project, output_dir, model, classes, passes, choose_threshold)
 
 
 def fixed_threshold_submission(
@@ -156,11 +170,13 @@ def slice_models_submission(
     tuned = best_thresholds(project.tuning_cases(models), ["model_name"]).select("model_name", "threshold")
     thresholds = dict.fromkeys(models, LOWEST_THRESHOLD) | dict(tuned.collect())
     report(spark, output_dir, thresholds=thresholds)
-    slices = []
-    for model, classes in class_lists.items():
-        labels = _labels_above(classes, thresholds[model])
+
+    def write_slice(model: str) -> DataFrame:
+        labels = _labels_above(class_lists[model], thresholds[model])
         lines = fill_submission(project["sample_submission"], project.mean_scores([model]), labels)
-        slices.append(write_submission(lines, f"{output_dir}/slices/{model_folder(model)}"))
+        return write_submission(lines, f"{output_dir}/slices/{model_folder(model)}")
+
+    slices = in_parallel(spark, *(partial(write_slice, model) for model in class_lists))
     return _submit(reduce(submissions.merge_by_image, slices), output_dir)
 
 

@@ -16,7 +16,7 @@ from labelloom.operators.labels import (
 from labelloom.operators.pictures import with_file_presence
 from labelloom.operators.splits import shuffle_and_split
 from labelloom.plans.project import Project
-from labelloom.session import fresh_folder, materialise
+from labelloom.session import fresh_folder, in_parallel, materialise
 from labelloom.sources.csv_files import write_csv
 from labelloom.sources.tables import check_tables, write_table
 
@@ -37,6 +37,15 @@ def _write_tuning_profile(project: Project, counts: DataFrame, output_dir: str,
     return profile
 
 
+def _write_rarity_profile(project: Project, counts: DataFrame, output_dir: str) -> DataFrame:
+    verdicts = positive_verdicts(project["human_labels"], project.per_class(counts))
+    images = shuffle_and_split(fold_labels(verdicts, *rarity_features()).withColumn("labels", join_codes("labels")))
+    profile = images.select("image_id", "ordinal", "obj_num", *RARITY_COLUMNS, "labels")
+    profile = write_table(profile, f"{output_dir}/rarity_profile")
+    write_table(profile.select("image_id", "ordinal", "labels"), f"{output_dir}/folded_labels")
+    return profile
+
+
 def prepare_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -48,17 +57,15 @@ def prepare_labels(
     check_tables(spark, data_dir, "human_labels", "trainable_classes", "tuning_labels")
     project, output_dir = Project(spark, data_dir), output_dir or fresh_folder(spark, "prepare_labels")
 
-    tuning_counts = _write_ranking(project, "tuning", f"{output_dir}/tuning_class_counts")
-    _write_tuning_profile(project, tuning_counts, output_dir, strict)
+    def tuning_side() -> DataFrame:
+        counts = _write_ranking(project, "tuning", f"{output_dir}/tuning_class_counts")
+        return _write_tuning_profile(project, counts, output_dir, strict)
 
-    counts = _write_ranking(project, "trainable", f"{output_dir}/class_counts")
-    verdicts = positive_verdicts(project["human_labels"], project.per_class(counts))
-    images = shuffle_and_split(fold_labels(verdicts, *rarity_features()).withColumn("labels", join_codes("labels")))
-    profile = write_table(
-        images.select("image_id", "ordinal", "obj_num", *RARITY_COLUMNS, "labels"), f"{output_dir}/rarity_profile"
-    )
-    write_table(profile.select("image_id", "ordinal", "labels"), f"{output_dir}/folded_labels")
-    return profile
+    def training_side() -> DataFrame:
+        counts = _write_ranking(project, "trainable", f"{output_dir}/class_counts")
+        return _write_rarity_profile(project, counts, output_dir)
+
+    return in_parallel(spark, training_side, tuning_side)[0]
 
 
 def class_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

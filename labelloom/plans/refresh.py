@@ -9,6 +9,7 @@ from labelloom.operators.labels import merge_verdicts, positive_verdicts
 from labelloom.plans.project import Project
 from labelloom.session import fresh_folder
 from labelloom.sizing import broadcast_if_small
+from labelloom.sources.tables import schema_of
 from labelloom.sources.upsert_table import VERSION, UpsertTable
 
 COUNT_SCHEMA = "label_code string, counts bigint"
@@ -54,6 +55,13 @@ class LabelProfiles:
         return self.profiles.read().withColumns({"labels": join_codes("verdicts.label_code"), "status": status})
 
 
+def apply_delivery(spark: SparkSession, data_dir: str, output_dir: str, *, delivery: str, number: int) -> DataFrame:
+    """Merge the Parquet table `delivery` of new verdicts into the stored profiles, and count what it did to them."""
+    stored = LabelProfiles(Project(spark, data_dir)["trainable_classes"], output_dir)
+    stored.apply(spark.read.schema(schema_of("human_labels")).parquet(delivery), number)
+    return stored.compared_with_previous().groupBy("status").agg(F.count("*").alias("images"))
+
+
 def refresh_label_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, first_origin: str = "staff"
 ) -> DataFrame:

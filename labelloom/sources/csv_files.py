@@ -29,6 +29,19 @@ def source_file_name() -> Column:
     return unescape(F.regexp_replace("_metadata.file_name", r"\.csv$", ""))
 
 
+def _cells_span_lines(lines: DataFrame, header_line: str | None) -> bool:
+    """Whether some quoted cell runs over a line end. Files that lack `header_line` are refused on the same scan."""
+    has_header = F.lit(True) if header_line is None else F.col("value") == header_line
+    files = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.bool_or(has_header).alias("has_header"),
+        F.expr("""bool_or(contains(value, '"') and regexp_count(value, '"') % 2 = 1) as spans_lines"""),
+    )
+    stray, spans_lines = files.selectExpr("min(file) filter (where not has_header)", "bool_or(spans_lines)").first()
+    if stray:
+        raise ValueError(f"{stray} lacks the header {header_line.strip()} of the files beside it")
+    return bool(spans_lines)
+
+
 def read_cells(spark: SparkSession, path: str | list[str], names: Sequence[str], header: bool = True) -> DataFrame:
     """The cells of CSV files as text, null where empty.
 
@@ -41,7 +54,7 @@ def read_cells(spark: SparkSession, path: str | list[str], names: Sequence[str],
     if missing := [name for name in names if name not in found]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
-    spans_lines = not lines.where("""contains(value, '"') and regexp_count(value, '"') % 2 = 1""").isEmpty()
+    spans_lines = _cells_span_lines(lines, first if header else None)
     reader = spark.read.options(**DIALECT, header=header, multiLine=spans_lines, enforceSchema=False, mode="FAILFAST")
     schema = ", ".join(f"`{name}` string" for name in found)
     if not first.endswith("\r") or first.count('"') % 2:

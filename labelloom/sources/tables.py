@@ -1,10 +1,14 @@
 """The input tables of a data folder, each stored as Parquet under `<name>.parquet`."""
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from labelloom.session import in_parallel
+
 COLUMNS = {
     "human_labels": {
         "row_no": "bigint",
@@ -74,14 +78,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def check_tables(spark: SparkSession, data_dir: str, *tables: str) -> None:
     """Raise a `ValueError` that names every declared column which is missing or of another type."""
-    problems = []
-    for table in tables:
-        stored = dict(spark.read.parquet(table_path(data_dir, table)).dtypes)
-        problems += [
-            f"{table}.{name} should be {kind} but is {stored.get(name, 'missing')}"
-            for name, kind in COLUMNS[table].items()
-            if stored.get(name) != kind
-        ]
+    found = in_parallel(spark, *(partial(spark.read.parquet, table_path(data_dir, table)) for table in tables))
+    problems = [
+        f"{table}.{name} should be {kind} but is {stored.get(name, 'missing')}"
+        for table, stored in zip(tables, (dict(rows.dtypes) for rows in found))
+        for name, kind in COLUMNS[table].items()
+        if stored.get(name) != kind
+    ]
     if problems:
         raise ValueError("; ".join(problems))
 

@@ -71,8 +71,9 @@ def test_files_without_a_needed_column_are_refused(spark, tmp_path):
     assert not (tmp_path / "table").exists()
 
     csv_file(tmp_path / "in/full.csv", [VERDICT_HEADER, *[(2, "b", "staff", "x", 1)] * 9])
-    with pytest.raises(Exception, match="short.csv|lacks the columns"):
+    with pytest.raises(ValueError, match="short.csv lacks the header"):
         label_files.load_verdicts(spark, str(tmp_path / "in"), str(tmp_path / "table"))
+    assert not (tmp_path / "table").exists()
 
 
 def test_tuning_labels_keep_their_first_line(spark, tmp_path):

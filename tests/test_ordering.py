@@ -32,10 +32,11 @@ def test_lay_out_is_a_running_total(images):
     assert total == sum(LENGTHS.values())
 
 
-@pytest.mark.parametrize("search_rows", [0, ordering.SEARCH_ROWS])
+@pytest.mark.parametrize("search_rows", [1, ordering.SEARCH_ROWS])
 @pytest.mark.parametrize("share", [Fraction(0), Fraction(1, 3), Fraction(9, 10), Fraction(1)])
 def test_digest_after_share_cuts_exactly(images, monkeypatch, share, search_rows):
     monkeypatch.setattr(ordering, "SEARCH_ROWS", search_rows)
+    monkeypatch.setattr(ordering, "SEARCH_DIGITS", 1)
     cut = ordering.digest_after_share(images, shuffle_key(), share)
     assert sum(digest(image) < cut for image in LENGTHS) == int(share * len(LENGTHS))
 

@@ -96,6 +96,15 @@ def test_decoder_agrees_with_the_jvm(sound_files, true_pixels):
         assert np.abs(decode(content) - true_pixels[path]).max() <= tolerance, path
 
 
+def test_decoder_starts_afresh_at_restart_markers(spark):
+    block = encode_jpeg(spark, gradient(8, 8)[:, :, 2])
+    scan = block.index(b"\xff\xda")
+    wider = block[:scan].replace(b"\x08\x00\x08\x00\x08\x01", b"\x08\x00\x08\x00\x10\x01")
+    twice = wider + b"\xff\xdd\x00\x04\x00\x01" + block[scan:-2] + b"\xff\xd0" + block[scan + 10 :]
+    decode = picture_decoder()
+    assert np.array_equal(decode(twice), np.hstack([decode(block)] * 2))
+
+
 def test_decoder_rejects_every_cut_and_survives_damage(sound_files):
     decode, whole, chance = picture_decoder(), sound_files["test/colour.jpg"], random.Random(2)
     assert all(decode(whole[:length]) is None for length in range(len(whole) - 3))

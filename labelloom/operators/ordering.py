@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import array_literal
 from labelloom.session import materialise
-from labelloom.sizing import broadcast_if_few
+from labelloom.sizing import broadcast_if_few, shuffle_partitions
 
 BUCKETS_PER_PARTITION = 8
 MAX_BUCKETS = 1 << 16
@@ -27,7 +27,7 @@ ABOVE_ALL_DIGESTS = "g"
 
 def bucket_count(spark: SparkSession) -> int:
     """How many ranges keep the session's shuffle partitions evenly busy. Results never depend on it."""
-    return min(MAX_BUCKETS, BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(MAX_BUCKETS, BUCKETS_PER_PARTITION * shuffle_partitions(spark))
 
 
 def digest_bucket(digest: Column | str, buckets: int) -> Column:

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import all_finite, array_literal, mean_of_vectors, take
 from labelloom.functions.scores import activate, best_indexes
-from labelloom.sizing import broadcast_if_at_most, is_small, narrow_early
+from labelloom.sizing import broadcast_if_at_most, broadcast_if_few, is_small, narrow_early
+
+# Up to this many passes of an image are averaged inside one row.
+MAX_GATHERED_PASSES = 64
 
 
 def per_model(rows: DataFrame, heads: DataFrame) -> DataFrame:
@@ -97,15 +100,32 @@ def mean_over_passes(passes: DataFrame) -> DataFrame:
     return passes.withColumns({"passes": F.size("usable"), "scores": mean_of_vectors(_scores_by_pass())}).drop("usable")
 
 
-def mean_up_to_each_pass(passes: DataFrame, outputs: DataFrame, heads: DataFrame) -> DataFrame:
+def mean_scores(outputs: DataFrame, heads: DataFrame) -> DataFrame:
+    """Per model and image, the number of usable `passes` and their mean `scores`.
+
+    With more passes than fit a row they are averaged class by class, which costs further shuffles but no memory.
+    """
+    if outputs.where(F.col("tta_pass") >= MAX_GATHERED_PASSES).isEmpty():
+        return mean_over_passes(usable_passes(outputs, heads)).select("model_name", "image_id", "passes", "scores")
+    return (
+        with_scores(usable_outputs(outputs, heads))
+        .selectExpr("model_name", "image_id", "posexplode_outer(scores) as (class_idx, score)")
+        .groupBy("model_name", "image_id", "class_idx")
+        .agg(F.expr("int(count(*)) as passes"), F.expr("avg(score) as score"))
+        .groupBy("model_name", "image_id", "passes")
+        .agg(F.expr("sort_array(collect_list(struct(class_idx, score))).score as scores"))
+    )
+
+
+def mean_up_to_each_pass(passes: DataFrame, outputs: DataFrame) -> DataFrame:
     """Repeat each row of `usable_passes` for every `last_pass` that its model delivered, with the mean `scores` so far.
 
     Every row must have a usable pass 0.
     """
-    delivered = outputs.groupBy("model_name").agg(F.collect_set("tta_pass").alias("delivered"))
-    activated = passes.withColumn("by_pass", _scores_by_pass()).join(per_model(delivered, heads), "model_name")
+    delivered = broadcast_if_few(outputs.selectExpr("model_name", "tta_pass as last_pass").distinct())
+    activated = passes.withColumn("by_pass", _scores_by_pass()).join(delivered, "model_name")
     so_far = F.expr("slice(by_pass, 1, size(filter(usable.tta_pass, pass -> pass <= last_pass)))")
-    return activated.withColumn("last_pass", F.explode("delivered")).withColumn("scores", mean_of_vectors(so_far))
+    return activated.withColumn("scores", mean_of_vectors(so_far))
 
 
 def common_classes(class_lists: Mapping[str, Sequence[str]]) -> list[str]:

@@ -121,7 +121,7 @@ def _feature_batches(
         for _ in range(repeats):
             for rows in np.array_split(chance.permutation(batch.num_rows), math.ceil(batch.num_rows / size)):
                 features, targets, counts = batch.select(["features", "target_idx", "target_count"]).take(rows).columns
-                yield MiniBatch(to_matrix(features), to_cells(targets), counts.to_numpy())
+                yield MiniBatch(to_matrix(features).astype(np.float64), to_cells(targets), counts.to_numpy())
 
 
 def _picture_batches(batches: Iterator[pa.RecordBatch], size: int, input_size: int) -> Iterator[MiniBatch]:
@@ -138,7 +138,7 @@ class Optimiser:
 
     def __init__(self, layer: np.ndarray, training: Training, rate: float):
         self._layer, self._training, self._rate = layer, training, rate
-        self._velocity, self._energy, self._steps = np.zeros_like(layer), np.zeros_like(layer), 0
+        self._velocity, self._energy, self._steps = np.zeros(layer.shape), np.zeros(layer.shape), 0
 
     def step(self, gradient: np.ndarray) -> None:
         """Move the layer, in place, against `gradient`."""

@@ -107,7 +107,7 @@ def tta_pass_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, heads = project["model_outputs"], project["model_heads"]
     passes = outputs.usable_passes(raw, heads, project["tuning_labels"]).where("array_contains(usable.tta_pass, 0)")
     labelled = evaluation.index_labels(passes, F.col("classes"))
-    cases = as_cases(outputs.mean_up_to_each_pass(labelled, raw, heads))
+    cases = as_cases(outputs.mean_up_to_each_pass(labelled, raw))
     return evaluation.best_thresholds(cases, ["model_name", "last_pass"])
 
 

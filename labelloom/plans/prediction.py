@@ -13,10 +13,11 @@ from labelloom.numerics.network import Network
 from labelloom.operators import submissions
 from labelloom.operators.evaluation import LOWEST_THRESHOLD, best_thresholds, tune_threshold
 from labelloom.operators.heads import multi_label_cases, with_best_classes, with_classes_above
-from labelloom.operators.outputs import common_classes, mean_over_models
+from labelloom.operators.outputs import common_classes, mean_over_models, mean_scores
 from labelloom.operators.submissions import fill_submission, label_string
 from labelloom.plans.project import DEFAULT_ENSEMBLE, MULTI_LABEL_LIMIT, Project
 from labelloom.session import fresh_folder, in_parallel
+from labelloom.sizing import narrow_early
 from labelloom.sources.model_store import load_class_lists, load_head
 from labelloom.sources.score_store import ScoreStore, model_folder
 from labelloom.sources.storage import report
@@ -121,10 +122,11 @@ def fixed_threshold_submission(
     """Submit the classes that a model scores above a given threshold; in `development`, for the first images only."""
     project = Project(spark, data_dir)
     classes = load_class_lists(project["model_heads"], [model])[model]
-    listed = project["sample_submission"]
+    listed, outputs = project["sample_submission"], project.outputs([model])
     if development:
         listed = listed.orderBy("row_no").limit(PREVIEW_IMAGES)
-    scores = project.mean_scores([model], images=listed if development else None)
+        outputs = narrow_early(outputs, listed, "image_id")
+    scores = mean_scores(outputs, project["model_heads"])
     return _submit(fill_submission(listed, scores, _labels_above(classes, threshold)), output_dir)
 
 

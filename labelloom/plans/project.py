@@ -13,7 +13,7 @@ from labelloom.numerics.network import Network
 from labelloom.operators import classes, heads, labels
 from labelloom.operators.classes import CLASS_TYPES, ClassSlice
 from labelloom.operators.evaluation import as_cases, index_labels
-from labelloom.operators.outputs import mean_over_passes, plain_outputs, usable_passes, with_scores
+from labelloom.operators.outputs import mean_scores, plain_outputs, with_scores
 from labelloom.operators.splits import split_images
 from labelloom.sizing import broadcast_if_small
 from labelloom.sources.tables import read_table
@@ -123,12 +123,9 @@ class Project:
             outputs = outputs.where(F.col("tta_pass") < passes)
         return outputs
 
-    def mean_scores(
-        self, models: Sequence[str] | None = None, passes: int | None = None, images: DataFrame | None = None
-    ) -> DataFrame:
-        """Per model and image, or only for `images`, the number of usable `passes` and their mean `scores`."""
-        usable = usable_passes(self.outputs(models, passes), self["model_heads"], images)
-        return mean_over_passes(usable).select("model_name", "image_id", "passes", "scores")
+    def mean_scores(self, models: Sequence[str] | None = None, passes: int | None = None) -> DataFrame:
+        """Per model and image, the number of usable `passes` and their mean `scores`."""
+        return mean_scores(self.outputs(models, passes), self["model_heads"])
 
     def tuning_outputs(self, models: Sequence[str] | None = None) -> DataFrame:
         """The usable plain-pass outputs for the tuning images, with the model's columns and the true labels."""

@@ -27,7 +27,7 @@ from labelloom.operators.training import Training, train, with_targets
 from labelloom.operators.validation import validation_score
 from labelloom.plans.project import MULTI_LABEL_LIMIT, SINGLE_LABEL_LIMIT, Project
 from labelloom.session import fresh_folder, materialise
-from labelloom.sizing import broadcast_if_at_most, spread
+from labelloom.sizing import broadcast_if_at_most, shuffle_partitions, spread
 from labelloom.sources.model_store import ModelStore
 
 FEATURE_COUNT = 32
@@ -35,7 +35,6 @@ FEATURE_COUNT = 32
 # The convolutions of a new network body, as (kernel width, output channels).
 BODY_STAGES = ((4, 16), (2, FEATURE_COUNT))
 NETWORK_TRAINING = Training(epochs=2, batch_size=32, dropout=0.4, rows_per_task=512)
-MAX_PICTURES_PER_TASK = 20_000
 
 
 def _new_head(name: str, class_slice: ClassSlice, activation: str, classes: Iterable[str], features: int) -> Network:
@@ -161,9 +160,9 @@ def _drawn_pictures(
     drawn = with_targets(draw_epochs(images, [epoch], draws, seed), network, seed, "epoch", "draw_no").select(
         picture_path(TRAIN_FOLDER).alias("file_path"), view_seed(seed, "epoch", "draw_no"), "target_idx", "target_count"
     )
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, draws // MAX_PICTURES_PER_TASK)
-    examples = files.join(broadcast_if_at_most(drawn, draws), "file_path").drop("file_path")
-    return examples.repartition(tasks, "view_seed").sortWithinPartitions("view_seed")
+    examples = files.join(broadcast_if_at_most(drawn, draws), "file_path")
+    # After a shuffle join the examples already lie this way, so either way the files move once.
+    return examples.repartition(shuffle_partitions(files.sparkSession), "file_path").sortWithinPartitions("view_seed")
 
 
 def _unseen_pictures(held_out: DataFrame, tuning: DataFrame, files: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Size checks behind every broadcast, and parallelism for compute-heavy stages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 8 << 20
@@ -8,6 +8,11 @@ MAX_BROADCAST_ROWS = 500_000
 SPLIT_BYTES = 128 << 20
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def stored_bytes(table: DataFrame) -> int:
     """Spark's size statistic for `table`: the length of its files, or a huge number if that is unknown."""
     return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())

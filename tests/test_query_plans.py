@@ -5,9 +5,11 @@ import re
 import pytest
 
 from labelloom import sizing
+from labelloom.operators import outputs
 from labelloom.plans import datasets, evaluation, exploration, pictures, preparation, resampling, scoring
 from labelloom.plans.datasets_sql import MULTI_LABEL_VALIDATION_SET
 from labelloom.plans.evaluation_sql import CLASS_ERROR_REPORT
+from labelloom.plans.scoring_sql import TTA_MEAN_SCORES
 from tests.comparing import assert_matches_sql
 
 
@@ -78,3 +80,8 @@ def test_results_stay_the_same_when_nothing_may_be_broadcast(cautious, awkward_d
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
     assert_matches_sql(job(cautious, awkward_dir), awkward_dir, statement)
+
+
+def test_passes_that_do_not_fit_a_row_give_the_same_means(cautious, awkward_dir, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_GATHERED_PASSES", 2)
+    assert_matches_sql(scoring.tta_mean_scores(cautious, awkward_dir), awkward_dir, TTA_MEAN_SCORES)

@@ -4,6 +4,9 @@ That rule is sequential, but its outcome follows from one number per class: the
 offer is admitted exactly if it comes no later than that turn for all of its classes. Given a guess of these turns,
 one parallel sweep works out when each class would fill. A class depends only on classes that fill before it, so
 repeated sweeps settle on the true turns, in practice within ten. The sample is the one that the sequential rule gives.
+
+Turns are settled in blocks of a fixed number of offers, so a sweep costs the same however many images there are.
+Images of full classes drop out after each block, which lets the next one reach much further.
 """
 
 from dataclasses import dataclass
@@ -18,8 +21,6 @@ from labelloom.functions.seeded import random_bits
 from labelloom.session import materialise
 
 NEVER = (1 << 63) - 1
-
-# Passes are settled together up to this many offers. After the first pass, the class caps bound the images left.
 OFFERS_AT_ONCE = 1_000_000
 
 
@@ -36,6 +37,11 @@ class Balance:
         if not 0 < self.min_labels <= self.max_labels or self.max_passes < 1 or self.background_per_class < 0:
             raise ValueError(f"{self} describes no sample")
 
+    @property
+    def turns_per_pass(self) -> int:
+        """Pass n takes the turns from n times this number on."""
+        return 1 << (63 - self.max_passes.bit_length())
+
     def most_admissions(self, classes: int) -> int:
         """The largest sample that these limits allow."""
         return classes * (self.max_labels + self.background_per_class)
@@ -51,8 +57,8 @@ def fold_shown_classes(verdicts: DataFrame) -> DataFrame:
 
 def offers(images: DataFrame, passes: range, balance: Balance, seed: int) -> DataFrame:
     """Each image once per pass, with `pass_no` and a `turn` that orders by pass and then at random."""
-    bits = 63 - balance.max_passes.bit_length()
-    turn = F.shiftleft(F.col("pass_no").cast("bigint"), bits) + random_bits(f"turn:{seed}", bits, "image_id", "pass_no")
+    chance = random_bits(f"turn:{seed}", 63, "image_id", "pass_no")
+    turn = F.col("pass_no") * balance.turns_per_pass + chance % balance.turns_per_pass
     return images.withColumn("pass_no", F.explode(array_literal(passes, "int"))).withColumn("turn", turn)
 
 
@@ -98,28 +104,39 @@ def _admit_background(images: DataFrame, limit: int, passes: range, balance: Bal
     return offers(first_pass, passes, balance, seed).orderBy("turn").limit(limit)
 
 
+def _tallies_by_pass(admitted: DataFrame, passes: range, before: np.ndarray) -> np.ndarray:
+    """The tallies after each of `passes`, one row per pass."""
+    gains = admitted.selectExpr("pass_no", "inline(shown)").groupBy("pass_no", "class_idx").sum("repeats")
+    pass_no, class_idx, gain = (column.to_numpy() for column in gains.toArrow().columns)
+    table = np.zeros((len(passes), len(before)), int)
+    table[pass_no - passes.start, class_idx] = gain
+    return before + table.cumsum(axis=0)
+
+
 def sample_balanced(images: DataFrame, classes: int, balance: Balance, seed: int) -> tuple[DataFrame, list[int]]:
     """Sample the images of `fold_shown_classes`, with `classes` classes; images that show none are background.
 
     Returns the `pass_no` and `image_id` of every admission, and each class's final tally. The last pass is always
     finished. `images` is read several times.
     """
-    candidates = images.where("size(shown) > 0")
-    tallies, admitted, finished = np.zeros(classes, int), [], 0
-    while finished < balance.max_passes and (tallies < balance.min_labels).any() and (count := candidates.count()):
-        passes = range(finished + 1, balance.max_passes + 1)[: max(1, OFFERS_AT_ONCE // count)]
-        admitted.append(_admit(offers(candidates, passes, balance, seed), (balance.max_labels - tallies).tolist()))
-
-        gains = admitted[-1].selectExpr("pass_no", "inline(shown)").groupBy("pass_no", "class_idx").sum("repeats")
-        pass_no, class_idx, gain = (column.to_numpy() for column in gains.toArrow().columns)
-        for finished in passes:
-            tallies[class_idx[pass_no == finished]] += gain[pass_no == finished]
+    candidates, tallies, admitted = images.where("size(shown) > 0"), np.zeros(classes, int), []
+    length, last_pass = balance.turns_per_pass, balance.max_passes
+    start = length
+    while start < (last_pass + 1) * length and (count := candidates.count()):
+        end = min(start + OFFERS_AT_ONCE * length // count, (last_pass + 1) * length) - 1
+        passes = range(start // length, end // length + 1)
+        offered = offers(candidates, passes, balance, seed).where(F.col("turn").between(start, end))
+        if count > OFFERS_AT_ONCE:
+            offered = materialise(offered.repartition("turn"))
+        admitted.append(_admit(offered, (balance.max_labels - tallies).tolist()))
+
+        for pass_no, tallies in zip(passes, _tallies_by_pass(admitted[-1], passes, tallies)):
             if (tallies >= balance.min_labels).all():
+                last_pass = pass_no
                 break
         full = array_literal(np.flatnonzero(tallies >= balance.max_labels).tolist(), "int")
-        candidates = candidates.where(~F.arrays_overlap("shown.class_idx", full))
+        candidates, start = candidates.where(~F.arrays_overlap("shown.class_idx", full)), end + 1
 
-    last_pass = finished if (tallies >= balance.min_labels).all() else balance.max_passes
     limit = balance.background_per_class * classes
     background = _admit_background(images.where("size(shown) = 0"), limit, range(1, last_pass + 1), balance, seed)
     sample = reduce(DataFrame.unionByName, admitted, background).where(F.col("pass_no") <= last_pass)

@@ -55,6 +55,7 @@ head_logits as (
     from (select *, '{model}' as model_name from featured) join model_classes using (model_name)),
 head_cells as (
     select *, power / sum(power) over (partition by image_id) as score,
+           ln(sum(power) over (partition by image_id)) + max(x) over (partition by image_id) - x as entropy,
            row_number() over (partition by image_id order by x desc, class_idx) as place
     from (select *, exp(x - max(x) over (partition by image_id)) as power from head_logits))"""
 

@@ -69,7 +69,7 @@ runs as (
           from (select *, (row_number() over (order by ordinal) - 1) // 48 as batch from featured))),
 batches as (
     select count(*) as size, count(*) filter (place = 1) as first, count(*) filter (place <= 10) as near,
-           avg(-ln(score)) as cls, avg((count_output - len(own)) ^ 2) as num
+           avg(entropy) as cls, avg((count_output - len(own)) ^ 2) as num
     from runs join head_cells using (image_id, label_code) group by run, batch)
 select (sum(size) // 2)::bigint as cases, sum(first) / sum(size) as top1, sum(near) / sum(size) as top10,
        avg(cls) + 0.01 * avg(num) as val_loss, avg(cls) as cls_loss, avg(num) as num_loss

@@ -38,7 +38,7 @@ def admit_in_turn(offered, balance):
     ("balance", "offers_at_once"),
     [
         pytest.param(Balance(40, 40), balancing.OFFERS_AT_ONCE, id="runs out of passes"),
-        pytest.param(Balance(6, 30), 100, id="stops early, settled in blocks"),
+        pytest.param(Balance(6, 30), 70, id="stops early, in blocks shorter than a pass"),
         pytest.param(Balance(1200, 1200, background_per_class=1), balancing.OFFERS_AT_ONCE, id="high caps"),
     ],
 )

@@ -2,54 +2,27 @@
 
 import argparse
 import dataclasses
+import importlib
 import inspect
 import json
 import logging
+import pkgutil
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelloom.plans import (
-    datasets,
-    evaluation,
-    exploration,
-    ingest,
-    monitoring,
-    pictures,
-    prediction,
-    preparation,
-    refresh,
-    resampling,
-    scoring,
-    training,
-    validation,
-)
+from labelloom import plans
 from labelloom.session import build_session
 
-JOB_MODULES = (
-    ingest,
-    preparation,
-    refresh,
-    exploration,
-    datasets,
-    resampling,
-    pictures,
-    training,
-    validation,
-    scoring,
-    evaluation,
-    prediction,
-    monitoring,
-)
-
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that starts with a session and a data folder."""
+    """Every public function in `labelloom.plans` that starts with a session and a data folder."""
+    names = (found.name for found in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."))
     return {
         name: function
-        for module in JOB_MODULES
+        for module in map(importlib.import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

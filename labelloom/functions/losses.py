@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from labelloom.functions.arrays import array_sum, let
-from labelloom.functions.scores import sigmoid
+from labelloom.functions.arrays import let
+from labelloom.functions.scores import exp_sum, sigmoid
 
 # A true class weighs 1 + POSITIVE_WEIGHT in the multi-label loss.
 POSITIVE_WEIGHT = 20.0
@@ -28,10 +28,7 @@ def weighted_bce_term(logit: Column, is_true: Column, positive_weight: float = P
 
 def cross_entropy(logits: Column, target: Column) -> Column:
     """The negative logarithm of the softmax score of class `target`."""
-    return let(
-        F.array_max(logits).cast("double"),
-        lambda top: top - logits[target] + F.log(array_sum(F.transform(logits, lambda x: F.exp(x - top)))),
-    )
+    return let(F.array_max(logits).cast("double"), lambda top: top - logits[target] + F.log(exp_sum(logits, top)))
 
 
 def softmax_focal_term(entropy: Column, gamma: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from labelloom.functions.arrays import array_sum, let
+from labelloom.functions.arrays import let
 
 
 def sigmoid(logit: Column) -> Column:
@@ -11,10 +11,18 @@ def sigmoid(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
+def exp_sum(logits: Column, shift: Column) -> Column:
+    """The sum of e^(logit - `shift`)."""
+    return F.aggregate(logits, F.lit(0.0), lambda total, x: total + F.exp(x - shift))
+
+
 def softmax(logits: Column) -> Column:
     """The softmax of an array, shifted by its maximum so that no finite logit overflows."""
-    powers = let(F.array_max(logits).cast("double"), lambda top: F.transform(logits, lambda x: F.exp(x - top)))
-    return let(powers, lambda raw: let(array_sum(raw), lambda total: F.transform(raw, lambda power: power / total)))
+
+    def shares(top: Column) -> Column:
+        return let(exp_sum(logits, top), lambda total: F.transform(logits, lambda x: F.exp(x - top) / total))
+
+    return let(F.array_max(logits).cast("double"), shares)
 
 
 def activate(logits: Column, activation: Column) -> Column:

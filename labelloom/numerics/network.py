@@ -44,6 +44,11 @@ class Network:
         """How many pooled features the head takes."""
         return len(self.layers[-1]) - 1
 
+    @property
+    def has_body(self) -> bool:
+        """Whether the network starts from pictures and not from stored features."""
+        return len(self.layers) > 1
+
     def behind(self, body: Sequence[np.ndarray], input_size: int) -> "Network":
         """This network's head behind the convolutions `body`, which take pictures of `input_size` pixels a side."""
         return replace(self, layers=(*body, self.layers[-1]), input_size=input_size)

@@ -1,30 +1,28 @@
 """From verdicts and label strings to one row per image."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelloom.functions.seeded import random_bits
 from labelloom.functions.targets import VALIDATION_PLACES
 from labelloom.functions.text import split_codes
 
-# Images whose pictures are known to be lost.
+# Images whose pictures are known to be lost. The setting, a comma-separated list, takes the place of these.
+BLOCKED_IMAGES_SETTING = "spark.labelloom.blockedImages"
 BLOCKED_IMAGE_IDS = ("b10c4e7d90a35f21", "b10c82f6c15d7e08", "b10cd93a6b2041fc")
 
 RARITY_COLUMNS = ("total_counts", "avg_counts", "rare_counts")
 
 
-def is_usable_image(blocked_ids: Sequence[str] = BLOCKED_IMAGE_IDS) -> Column:
+def is_usable_image(spark: SparkSession) -> Column:
     """Whether `image_id` is neither null, empty nor blocked."""
-    return ~F.coalesce("image_id", F.lit("")).isin("", *blocked_ids)
+    blocked = spark.conf.get(BLOCKED_IMAGES_SETTING, ",".join(BLOCKED_IMAGE_IDS)).split(",")
+    return ~F.coalesce("image_id", F.lit("")).isin("", *blocked)
 
 
-def positive_verdicts(
-    human_labels: DataFrame, classes: DataFrame, blocked_ids: Sequence[str] = BLOCKED_IMAGE_IDS
-) -> DataFrame:
+def positive_verdicts(human_labels: DataFrame, classes: DataFrame) -> DataFrame:
     """The verdicts that put one of `classes` in a usable image: `image_id`, `row_no` and the columns of `classes`."""
-    positive = human_labels.where(F.expr("confidence = 1") & is_usable_image(blocked_ids))
+    positive = human_labels.where(F.expr("confidence = 1") & is_usable_image(human_labels.sparkSession))
     return positive.selectExpr("image_id", "row_no", "label_name as label_code").join(classes, "label_code")
 
 

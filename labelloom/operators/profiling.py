@@ -1,11 +1,9 @@
 """Exact and approximate summaries of label tables, each from a single scan."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelloom.operators.labels import BLOCKED_IMAGE_IDS, fold_by_image, is_usable_image
+from labelloom.operators.labels import fold_by_image, is_usable_image
 from labelloom.sizing import broadcast_if_small
 
 FUNNEL_STAGES = ("all", "trainable", "positive", "usable_image")
@@ -31,9 +29,7 @@ def distinct_profile(labels: DataFrame) -> DataFrame:
     )
 
 
-def funnel(
-    human_labels: DataFrame, trainable_classes: DataFrame, blocked_ids: Sequence[str] = BLOCKED_IMAGE_IDS
-) -> DataFrame:
+def funnel(human_labels: DataFrame, trainable_classes: DataFrame) -> DataFrame:
     """The rows, images and classes left after each cleaning stage.
 
     Every row is marked with the last stage it passes; an image or class lasts as long as its best row.
@@ -42,7 +38,7 @@ def funnel(
     reached = (
         F.when(F.isnull("label_code"), 1)
         .when(F.expr("confidence is distinct from 1"), 2)
-        .when(~is_usable_image(blocked_ids), 3)
+        .when(~is_usable_image(human_labels.sparkSession), 3)
         .otherwise(4)
     )
     stages = list(enumerate(FUNNEL_STAGES, 1))

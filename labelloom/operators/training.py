@@ -162,7 +162,7 @@ def _train_task(
 ) -> np.ndarray:
     """The task's trained parameters, flat and multiplied by the examples that it saw, followed by that number."""
     chance = np.random.default_rng([training.seed, len(scores), TaskContext.get().partitionId()])
-    if len(network.layers) > 1:
+    if network.has_body:
         mini_batches = _picture_batches(batches, training.batch_size, network.input_size)
     else:
         mini_batches = _feature_batches(batches, training.batch_size, repeats, chance)

@@ -1,4 +1,4 @@
-"""Filling a data folder from the CSV files and picture folders in which a dataset is delivered.
+"""Importing the CSV files, picture folders and score matrices in which data is delivered.
 
 An import never replaces an input table; Spark refuses it if the table exists.
 """
@@ -8,9 +8,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelloom.operators.ordering import number_as_stored
+from labelloom.operators.ordering import number_as_stored, number_by_columns
 from labelloom.sources.csv_files import parse_cell, read_cells, source_file_name
+from labelloom.sources.model_store import load_class_lists
 from labelloom.sources.picture_folders import read_picture_folders
+from labelloom.sources.score_matrix import read_score_matrix
+from labelloom.sources.score_store import ScoreStore
 from labelloom.sources.tables import COLUMNS, read_table, table_path
 
 # Per table, the CSV column that each of its columns comes from.
@@ -57,3 +60,16 @@ def import_csv(
 def import_pictures(spark: SparkSession, data_dir: str, *, folders: Sequence[str]) -> DataFrame:
     """Pack the files of the `train` and `test` picture folders into the `image_files` table."""
     return _add_table(read_picture_folders(spark, *folders), data_dir, "image_files")
+
+
+def import_scores(spark: SparkSession, data_dir: str, output_dir: str, *, model: str, matrix_path: str) -> DataFrame:
+    """Store a `.npy` matrix of a model's scores, a row per test image in list order, as a set for ensembles."""
+    classes = load_class_lists(read_table(spark, data_dir, "model_heads"), [model])[model]
+    listed = read_table(spark, data_dir, "sample_submission").drop("labels")
+    matrix = read_score_matrix(spark, matrix_path, listed.count(), len(classes))
+    scores = matrix.join(number_by_columns(listed, ["row_no"], "ordinal"), "ordinal").select(
+        F.lit(model).alias("model_name"), "image_id", F.lit(None).cast("int").alias("passes"), "scores"
+    )
+    store = ScoreStore(spark, f"{output_dir}/scores")
+    store.write(scores, {model: classes})
+    return store.read([model])

@@ -1,10 +1,12 @@
 """Label preparation: class orders, one row per image, and the rarity features that sampling uses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelloom.functions.text import TRAIN_FOLDER, join_codes
-from labelloom.operators.classes import cut_into_slices, weigh_classes
+from labelloom.operators.classes import CLASS_TYPES, cut_into_slices, weigh_classes
 from labelloom.operators.labels import (
     RARITY_COLUMNS,
     fold_labels,
@@ -15,7 +17,7 @@ from labelloom.operators.labels import (
 )
 from labelloom.operators.pictures import with_file_presence
 from labelloom.operators.splits import shuffle_and_split
-from labelloom.plans.project import Project
+from labelloom.plans.project import Project, stack
 from labelloom.session import fresh_folder, in_parallel, materialise
 from labelloom.sources.csv_files import write_csv
 from labelloom.sources.tables import check_tables, write_table
@@ -104,13 +106,14 @@ def missing_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.where("not has_file").select("image_id", F.col("file_path").alias("expected_path"))
 
 
-def class_slices(spark: SparkSession, data_dir: str, *, size: int = 100) -> DataFrame:
-    """Cut both class orders into slices with an index of their own, so that one model can be trained per slice."""
-    project = Project(spark, data_dir)
-    return cut_into_slices(project.for_both_class_types(project.ranking), size)
+def class_slices(
+    spark: SparkSession, data_dir: str, *, size: int = 100, cls_types: Sequence[str] = CLASS_TYPES
+) -> DataFrame:
+    """Cut the class orders into slices with an index of their own, so that one model can be trained per slice."""
+    return cut_into_slices(stack("cls_type", cls_types, Project(spark, data_dir).ranking), size)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every class its loss weight under the inverse-frequency rule and under the square-root rule."""
     project = Project(spark, data_dir)
-    return project.for_both_class_types(lambda cls_type: weigh_classes(project.class_counts(cls_type)))
+    return stack("cls_type", CLASS_TYPES, lambda cls_type: weigh_classes(project.class_counts(cls_type)))

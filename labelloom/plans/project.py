@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import array_literal
+from labelloom.functions.text import TEST_FOLDER, picture_path
 from labelloom.functions.weights import inverse_frequency_weight
 from labelloom.numerics.network import Network
 from labelloom.operators import classes, heads, labels
-from labelloom.operators.classes import CLASS_TYPES, ClassSlice
+from labelloom.operators.classes import ClassSlice
 from labelloom.operators.evaluation import as_cases, index_labels
 from labelloom.operators.outputs import mean_scores, plain_outputs, with_scores
+from labelloom.operators.pictures import jpeg_files
 from labelloom.operators.splits import split_images
-from labelloom.sizing import broadcast_if_small
+from labelloom.sizing import broadcast_if_small, spread
 from labelloom.sources.tables import read_table
 
 # The most labels that an image may have to serve the multi-label and the single-label trainer.
@@ -58,10 +60,6 @@ class Project:
         """The label counts of the trainable classes."""
         return classes.keep_trainable(self.label_counts(cls_type), self["trainable_classes"])
 
-    def for_both_class_types(self, rows_of: Callable[[str], DataFrame]) -> DataFrame:
-        """The rows of both class types, told apart by `cls_type`."""
-        return stack("cls_type", CLASS_TYPES, rows_of)
-
     def ranking(self, cls_type: str) -> DataFrame:
         """The class counts with each class's `class_idx`."""
         return classes.rank_classes(self.class_counts(cls_type))
@@ -112,6 +110,18 @@ class Project:
         images = labels.fold_by_image(self.verdicts(counted=True), *labels.rarity_features())
         return split_images(images.select("image_id", "avg_counts", "rare_counts")).where("subset = 'train'")
 
+    def picture_files(self, folder: str | None = None) -> DataFrame:
+        """The JPEG files of `folder`, or of all folders, ready for decoding."""
+        return spread(jpeg_files(self["image_files"], folder), "file_path")
+
+    def listed_paths(self) -> DataFrame:
+        """`image_id` and `file_path` of the test images to predict."""
+        return self["sample_submission"].select("image_id", picture_path(TEST_FOLDER).alias("file_path"))
+
+    def listed_only(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `file_path` is that of a test image to predict."""
+        return rows.join(broadcast_if_small(self.listed_paths()), "file_path", "left_semi")
+
     def outputs(self, models: Sequence[str] | None = None, passes: int | None = None) -> DataFrame:
         """The raw outputs of `models` in their first `passes` passes; of all, where None."""
         outputs = self["model_outputs"]

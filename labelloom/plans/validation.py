@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from labelloom.functions.losses import POSITIVE_WEIGHT
 from labelloom.functions.seeded import shuffle_key
 from labelloom.operators import losses
+from labelloom.operators.classes import CLASS_TYPES
 from labelloom.operators.evaluation import with_first_target
 from labelloom.operators.training_log import save_decisions
 from labelloom.operators.validation import multi_label_report, single_label_report
-from labelloom.plans.project import MULTI_LABEL_LIMIT, SINGLE_LABEL_LIMIT, Project
+from labelloom.plans.project import MULTI_LABEL_LIMIT, SINGLE_LABEL_LIMIT, Project, stack
 from labelloom.sources.model_store import load_head
 
 
 def _weighted_outputs(project: Project) -> DataFrame:
-    counts = project.for_both_class_types(project.label_counts)
+    counts = stack("cls_type", CLASS_TYPES, project.label_counts)
     return losses.with_class_weights(project.tuning_outputs(), project["model_heads"], counts)
 
 

@@ -48,6 +48,27 @@ def _network_of(row: pa.StructScalar, body: Sequence[np.ndarray] = (), **setting
     return Network(*names, tuple(row["classes"].as_py()), (*body, head), **settings)
 
 
+def as_row(spark: SparkSession, network: Network, scores: Sequence[float] = ()) -> DataFrame:
+    """A network as one row: the columns of `model_heads`, then its body, settings and validation scores."""
+    *body, head = (layer.astype(np.float32) for layer in network.layers)
+    row = {
+        "model_name": network.name,
+        "cls_type": network.cls_type,
+        "activation": network.activation,
+        "classes": network.classes,
+        "weights": list(np.ascontiguousarray(head[:-1, :-1].T)),
+        "bias": head[-1, :-1],
+        "count_weights": head[:-1, -1].copy(),
+        "count_bias": head[-1, -1],
+        "thresholds": [network.threshold] * len(network.classes),
+        "body": [list(layer) for layer in body],
+        "input_size": network.input_size,
+        "threshold": network.threshold,
+        "scores": list(scores),
+    }
+    return spark.createDataFrame(pa.Table.from_pylist([row], arrow_schema(CHECKPOINT_SCHEMA)))
+
+
 def load_head(heads: DataFrame, model: str) -> Network:
     """The head of `model` from a table in the layout of `model_heads`. An unknown model is refused."""
     rows = heads.where(F.col("model_name") == model).toArrow()
@@ -79,7 +100,7 @@ def load_onnx_body(spark: SparkSession, path: str) -> Callable[[], Body]:
 
 
 class ModelStore:
-    """The checkpoints of one model, a one-row table per saved epoch, whose first columns are those of `model_heads`."""
+    """The checkpoints of one model, as a one-row table per saved epoch."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -87,24 +108,7 @@ class ModelStore:
 
     def save(self, network: Network, scores: Sequence[float]) -> None:
         """Add the checkpoint after `len(scores)` epochs. Earlier ones stay, so a stop cannot leave the store empty."""
-        *body, head = (layer.astype(np.float32) for layer in network.layers)
-        row = {
-            "model_name": network.name,
-            "cls_type": network.cls_type,
-            "activation": network.activation,
-            "classes": network.classes,
-            "weights": list(np.ascontiguousarray(head[:-1, :-1].T)),
-            "bias": head[-1, :-1],
-            "count_weights": head[:-1, -1].copy(),
-            "count_bias": head[-1, -1],
-            "thresholds": [network.threshold] * len(network.classes),
-            "body": [list(layer) for layer in body],
-            "input_size": network.input_size,
-            "threshold": network.threshold,
-            "scores": list(scores),
-        }
-        table = pa.Table.from_pylist([row], arrow_schema(CHECKPOINT_SCHEMA))
-        writer = self._spark.createDataFrame(table).write.mode("overwrite").options(**MARK_SUCCESS)
+        writer = as_row(self._spark, network, scores).write.mode("overwrite").options(**MARK_SUCCESS)
         writer.parquet(f"{self._folder.path}/epoch-{len(scores):06d}")
 
     def latest(self) -> Checkpoint | None:

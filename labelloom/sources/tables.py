@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from labelloom.session import in_parallel
+from labelloom.sources.storage import Folder
 
 COLUMNS = {
     "human_labels": {
@@ -76,6 +77,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(table_path(data_dir, table))
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the data folder holds an input table."""
+    return Folder(spark, data_dir).has(f"{table}.parquet")
+
+
+def append_rows(rows: DataFrame, data_dir: str, table: str) -> None:
+    """Add rows, in the declared columns and types, to an input table that is a folder or does not exist yet."""
+    declared = [rows[name].cast(kind) for name, kind in COLUMNS[table].items()]
+    rows.select(declared).write.mode("append").parquet(table_path(data_dir, table))
+
+
 def check_tables(spark: SparkSession, data_dir: str, *tables: str) -> None:
     """Raise a `ValueError` that names every declared column which is missing or of another type."""
     found = in_parallel(spark, *(partial(spark.read.parquet, table_path(data_dir, table)) for table in tables))

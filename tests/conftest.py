@@ -8,7 +8,7 @@ from tests.building import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("*")
+    session = build_session("*", {"spark.sql.shuffle.partitions": "3", "spark.default.parallelism": "3"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -45,16 +45,10 @@ def feed_with_a_stop(spark, job, source_dir, folder):
 
 @pytest.fixture(scope="module")
 def finished(spark, awkward_dir, sample_dir, tmp_path_factory):
-    runs = [
-        partial(
-            feed_with_a_stop,
-            spark,
-            job,
-            sample_dir if table == "image_files" else awkward_dir,
-            tmp_path_factory.mktemp("stream"),
-        )
-        for job, table in SOURCES.items()
-    ]
+    runs = []
+    for job, table in SOURCES.items():
+        source_dir = sample_dir if table == "image_files" else awkward_dir
+        runs.append(partial(feed_with_a_stop, spark, job, source_dir, tmp_path_factory.mktemp("stream")))
     return dict(zip(SOURCES, side_by_side(*runs)))
 
 

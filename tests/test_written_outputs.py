@@ -4,12 +4,15 @@ import csv
 import json
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from labelloom.plans import prediction, preparation, preparation_sql, scoring, validation
 from labelloom.plans.common_sql import MODELS
+from labelloom.plans.ingest import import_scores
+from labelloom.sources import score_matrix
 from labelloom.sources.score_store import SCORE_SCHEMA, ScoreStore
 from tests.building import CLASSES, frame, read_csv_parts, write_tables
 from tests.comparing import assert_same_table, run_sql, side_by_side, sql_rows
@@ -101,6 +104,16 @@ def test_a_prediction_rerun_replaces_its_outputs_and_feeds_an_ensemble(spark, aw
         ensemble(models=["net_a", "net_b"])
 
 
+def test_a_score_matrix_is_imported_in_list_order(spark, awkward_dir, listed, tmp_path, monkeypatch):
+    monkeypatch.setattr(score_matrix, "BYTES_PER_TASK", 160)
+    matrix, path = np.random.default_rng(0).random((len(listed), 6), np.float32), str(tmp_path / "scores.npy")
+    np.save(path, matrix)
+    stored = import_scores(spark, awkward_dir, str(tmp_path), model="slice_lo", matrix_path=path)
+    assert dict(stored.select("image_id", "scores").collect()) == dict(zip(listed, matrix.tolist()))
+    with pytest.raises(ValueError, match="should hold 40 x 5 floats"):
+        import_scores(spark, awkward_dir, str(tmp_path), model="slice_hi", matrix_path=path)
+
+
 def test_development_mode_handles_the_first_images(spark, awkward_dir, listed, tmp_path):
     prediction.fixed_threshold_submission(spark, awkward_dir, str(tmp_path), development=True)
     assert_submission(tmp_path / "submission", prediction.fixed_threshold_submission(spark, awkward_dir), listed[:10])
@@ -169,6 +182,7 @@ def test_class_factors_scale_the_focal_loss(spark, awkward_dir):
 @pytest.mark.parametrize(
     ("job", "options", "message"),
     [
+        (preparation.class_slices, {"cls_types": ["machine"]}, "unknown class type"),
         (prediction.predict_submission, {"model": "nameless"}, "unknown model nameless"),
         (prediction.softmax_submission, {"model": "nameless"}, "unknown model nameless"),
         (prediction.ensemble_submission, {"threshold": None}, "needs a threshold"),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import array_literal
@@ -63,6 +63,7 @@ def offers(images: DataFrame, passes: range, balance: Balance, seed: int) -> Dat
 
 
 def _with_full_classes(offered: DataFrame, fill_turns: list[int]) -> DataFrame:
+    """Add `filled`: those of an offer's classes that fill before its turn."""
     turns = array_literal(fill_turns, "bigint")
     return offered.withColumn("filled", F.filter("shown.class_idx", lambda index: turns[index] < F.col("turn")))
 
@@ -74,11 +75,7 @@ def _in_time(offered: DataFrame, fill_turns: list[int]) -> DataFrame:
 def _sweep(offered: DataFrame, fill_turns: list[int], room: list[int]) -> list[int]:
     """When each class would use up its `room` if the other classes filled at `fill_turns`."""
     labels = _with_full_classes(offered, fill_turns).selectExpr("turn", "filled", "inline(shown)")
-    labels = labels.where("size(filled) = 0 or (size(filled) = 1 and filled[0] = class_idx)")
-    if max(room) > int(offered.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # Up to that threshold Spark itself trims every class to its first offers before the shuffle.
-        salted = F.row_number().over(Window.partitionBy("class_idx", F.col("turn") % 1024).orderBy("turn"))
-        labels = labels.withColumn("place", salted).where(f"place <= {max(room)}")
+    labels = labels.where("size(filled) = 0 or (size(filled) = 1 and get(filled, 0) = class_idx)")
     in_turn = "over (partition by class_idx order by turn)"
     earliest = labels.withColumn("place", F.expr(f"row_number() {in_turn}")).where(f"place <= {max(room)}")
     left = array_literal(room, "bigint")[F.col("class_idx")] - F.expr(f"sum(repeats) {in_turn}")

@@ -149,18 +149,22 @@ def mean_over_models(scores: DataFrame) -> DataFrame:
     )
 
 
-def mean_over_each_subset(scores: DataFrame, models: Sequence[str]) -> DataFrame:
-    """The mean `scores` of every non-empty subset of `models`, named in `members`, for images that all have scored."""
+def scored_by_all(scores: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The images that all of `models` have `scores` for, with those in `by_model`."""
+    images = _scores_by_model(scores.where(F.col("model_name").isin(*models)))
+    return images.where(F.size("by_model") == len(set(models)))
+
+
+def mean_over_each_subset(images: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Repeat each row of `scored_by_all` for every non-empty subset of `models`: its `members` and mean `scores`."""
     names = sorted(set(models))
     subsets = [
         {"members": "+".join(names[place] for place in places), "places": places}
         for size in range(1, len(names) + 1)
         for places in combinations(range(len(names)), size)
     ]
-    complete = _scores_by_model(scores.where(F.col("model_name").isin(names))).where(F.size("by_model") == len(names))
-    expanded = complete.select("*", F.inline(array_literal(subsets, "struct<members: string, places: array<int>>")))
-    mean = mean_of_vectors(take(F.col("by_model"), F.col("places")))
-    return expanded.select("image_id", "members", mean.alias("scores"))
+    expanded = images.select("*", F.inline(array_literal(subsets, "struct<members: string, places: array<int>>")))
+    return expanded.withColumn("scores", mean_of_vectors(take(F.col("by_model"), F.col("places"))))
 
 
 def top_classes(scored: DataFrame, count: int) -> DataFrame:

@@ -232,8 +232,8 @@ def train(
     """
     scores, best = [], -math.inf
     if saved := store.latest():
-        if saved.network.classes != network.classes:
-            raise ValueError(f"the saved model {network.name} has other classes; train into another folder")
+        if (saved.network.classes, saved.network.activation) != (network.classes, network.activation):
+            raise ValueError(f"the saved {network.name} has other classes or another activation; use a new folder")
         network, scores, best = saved.network, saved.scores, saved.scores[-1]
     weights = np.array(class_weights) if training.weigh_classes else np.ones(len(network.classes))
     for epoch in range(len(scores), training.epochs):

@@ -96,9 +96,9 @@ def ensemble_threshold_tuning(
     """Compare all ensembles of some models, each at its own best threshold."""
     project = Project(spark, data_dir)
     classes = outputs.common_classes(load_class_lists(project["model_heads"], models))
-    ensembles = outputs.mean_over_each_subset(project.mean_scores(models), models)
-    cases = as_cases(evaluation.with_true_labels(ensembles, project["tuning_labels"], array_literal(classes, "string")))
-    return evaluation.best_thresholds(cases, ["members"])
+    images = outputs.scored_by_all(project.mean_scores(models), models)
+    labelled = evaluation.with_true_labels(images, project["tuning_labels"], array_literal(classes, "string"))
+    return evaluation.best_thresholds(as_cases(outputs.mean_over_each_subset(labelled, models)), ["members"])
 
 
 def tta_pass_gain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,12 +51,12 @@ ENSEMBLE_THRESHOLDS = f"""with {MODELS},
 subsets as (
     select members, unnest(string_split(members, '+')) as model_name
     from (select unnest(['net_a', 'net_b', 'net_c', 'net_a+net_b', 'net_a+net_c', 'net_b+net_c',
-             'net_a+net_b+net_c']) as members)),
+                         'net_a+net_b+net_c']) as members)),
 subset_cells as (
     select members, image_id, class_idx, label_no is not null as y, avg(score) as score
     from mean_cells join subsets using (model_name) left join truth using (image_id, label_code)
-    where image_id in (select image_id from ensemble_cells where models = 3 intersect select image_id
-          from tuning_labels)
+    where image_id in (select image_id from ensemble_cells where models = 3)
+      and image_id in (select image_id from tuning_labels)
     group by all),
 {sweep("subset_cells", "members")}
 select * from best"""
@@ -84,8 +84,9 @@ NAIVE_BASELINE_F2 = f"""with {LABELS},
 frequent as (
     select coalesce(list(label_code order by counts desc, label_code), []) as codes
     from (select label_code, count(*) as counts from tuning_codes group by all)),
-lists as (select top_n::int as top_n, codes[1:top_n] as predicted
-      from (select *, unnest(range(1, 11)) as top_n from frequent)),
+lists as (
+    select top_n::int as top_n, codes[1:top_n] as predicted
+    from (select *, unnest(range(1, 11)) as top_n from frequent)),
 tuning as (select list_distinct({codes("labels")}) as actual, unnest(range(1, 11)) as top_n from tuning_labels)
 select lists.top_n, coalesce(array_to_string(predicted, ' '), '') as labels,
        avg({f2("len(list_intersect(predicted, actual))", "len(actual)", "len(predicted)")})

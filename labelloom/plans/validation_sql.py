@@ -46,16 +46,14 @@ losses as (
            (count_output - count(*) filter (y)) ^ 2 as num
     from labelled_cells join featured using (image_id) group by image_id, count_output),
 batches as (select 'net_full' as model_name, avg(cls) as cls, avg(num) as num from losses group by batch)
-select cases, sum(cls + 0.01 * num) / (cases / 96) as val_loss, avg(cls) as cls_loss, avg(num) as num_loss, threshold,
-       f2
+select cases, sum(cls + 0.01 * num) / (cases / 96) as val_loss, avg(cls) as cls_loss, avg(num) as num_loss,
+       threshold, f2
 from batches join best using (model_name) group by cases, threshold, f2"""
 
 
 MULTI_LABEL_VALIDATION = _multi_label_validation("(select * from images where subset = 'val' and obj_num <= 10)")
 
-VALIDATION_ON_TUNING = _multi_label_validation(
-    f"(select image_id, {codes('labels')} as labels from tuning_labels)"
-)
+VALIDATION_ON_TUNING = _multi_label_validation(f"(select image_id, {codes('labels')} as labels from tuning_labels)")
 
 SINGLE_LABEL_VALIDATION = f"""with {MODELS},
 own_labels as (

@@ -51,9 +51,9 @@ def narrow_early(rows: DataFrame, partner: DataFrame, key: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of `rows` if the stored table `source` has too few splits to do so by itself."""
+    """Give every core a share of `rows` if the stored table `source` has splits for only a few of them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes(rows if source is None else source) >= cores * SPLIT_BYTES:
+    if stored_bytes(rows if source is None else source) >= cores * SPLIT_BYTES / 4:
         return rows
     # By the bare key, Spark would drop this shuffle after another on that key and then coalesce that one.
     return rows.repartition(cores, F.xxhash64(key))

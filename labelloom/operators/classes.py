@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from labelloom.functions.text import split_codes
 from labelloom.functions.weights import inverse_frequency_weight, sqrt_range_weight
-from labelloom.sizing import broadcast_if_small
+from labelloom.operators.ordering import number_by_columns
+from labelloom.sizing import broadcast_if_small, is_small
 
 # The two class rankings: by human label rows, and by occurrences in the tuning labels.
 CLASS_TYPES = ("trainable", "tuning")
@@ -58,9 +59,12 @@ def keep_trainable(rows: DataFrame, trainable_classes: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(trainable_classes), "label_code", "left_semi")
 
 
-def rank_classes(counts: DataFrame) -> DataFrame:
-    """Add `class_idx`, from 0, by counts and then code, both descending."""
-    return counts.withColumn("class_idx", F.expr("row_number() over (order by counts desc, label_code desc) - 1"))
+def rank_classes(counts: DataFrame, trainable_classes: DataFrame) -> DataFrame:
+    """Add `class_idx`, from 0, by counts and then code, both descending. One task ranks a small class list."""
+    order = [F.desc("counts"), F.desc("label_code")]
+    if is_small(trainable_classes):
+        return counts.withColumn("class_idx", F.row_number().over(Window.orderBy(*order)) - 1)
+    return number_by_columns(counts, order, "class_idx").withColumn("class_idx", F.col("class_idx").cast("int"))
 
 
 def cut_slice(ranking: DataFrame, class_slice: ClassSlice) -> DataFrame:

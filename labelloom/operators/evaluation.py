@@ -16,6 +16,7 @@ from labelloom.functions.scores import class_indexes, fbeta, indexes_above, rank
 from labelloom.functions.targets import distinct_ascending
 from labelloom.functions.text import split_codes
 
+# The thresholds at which reports compare models.
 STANDARD_THRESHOLDS = (0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6)
 
 # Threshold searches try every whole percent from here on, and take differences in F2 up to TIE for ties.

@@ -18,6 +18,7 @@ from labelloom.numerics.network import Network, apply_layer, to_scores
 from labelloom.operators.evaluation import LOWEST_THRESHOLD
 from labelloom.sizing import narrow_early, spread
 
+# A block is sized to stay in the processor's cache, and a result batch to stay small however wide its rows are.
 LOGITS_PER_BLOCK = 1 << 17
 BYTES_PER_BATCH = 1 << 23
 

@@ -74,7 +74,9 @@ def digest_after_share(rows: DataFrame, digest: Column, share: Fraction) -> str:
     return digests.orderBy("digest").offset(rank).first()["digest"]
 
 
-def number_by_columns(rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
+def number_by_columns(
+    rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Number `rows` from 0 by the columns `order`, which must leave no ties, anew for each value of `within`."""
     ranged = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     return number_as_stored(ranged.withColumn("_range", F.spark_partition_id()), "_range", name, within)

@@ -10,7 +10,7 @@ FUNNEL_STAGES = ("all", "trainable", "positive", "usable_image")
 
 # 2^15 registers estimate a distinct count with a standard error of 0.6%.
 SKETCH_BITS = 15
-# The frequent-items sketch overcounts by at most this many rows per tracked item, as a share of all rows.
+# A frequent-items sketch overcounts by at most this number times all rows, divided by the items that it tracks.
 FREQUENT_ITEMS_ERROR = 3.5
 
 

@@ -13,6 +13,7 @@ from labelloom.functions.weights import inverse_frequency_weight
 from labelloom.operators.ordering import lay_out
 from labelloom.sizing import broadcast_if_at_most
 
+# The size of an epoch, and the two rarity features by which it may be weighted.
 DRAWS_PER_EPOCH = 102_400
 WEIGHT_COLUMNS = ("rare_counts", "avg_counts")
 

@@ -62,7 +62,7 @@ class Project:
 
     def ranking(self, cls_type: str) -> DataFrame:
         """The class counts with each class's `class_idx`."""
-        return classes.rank_classes(self.class_counts(cls_type))
+        return classes.rank_classes(self.class_counts(cls_type), self["trainable_classes"])
 
     def slice_index(self, class_slice: ClassSlice) -> DataFrame:
         """`label_code` and `class_idx` of a slice, ready for a join."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A table may be broadcast up to this many stored, compressed bytes, or up to this many narrow rows.
 MAX_BROADCAST_BYTES = 8 << 20
 MAX_BROADCAST_ROWS = 500_000
 SPLIT_BYTES = 128 << 20

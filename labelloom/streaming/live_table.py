@@ -38,10 +38,11 @@ class LiveTable:
             query.stop()
 
     def wait(self) -> DataFrame:
-        """The rows once the queries have ended."""
+        """The rows once the queries have ended. If one fails, the others are stopped and its error is raised."""
+        running = self.queries
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
         return self.read()

@@ -11,8 +11,10 @@ import pytest
 from labelloom.plans import monitoring
 from labelloom.plans.common_sql import MODELS
 from labelloom.plans.pictures import channel_statistics
-from labelloom.sources.tables import table_path
-from labelloom.streaming import trackers_sql
+from labelloom.sources.tables import schema_of, table_path
+from labelloom.streaming import trackers, trackers_sql
+from labelloom.streaming.live_table import read_stream
+from tests.building import NOON, arrow_table
 from tests.comparing import assert_matches_sql, assert_same_table, side_by_side, sql_rows
 
 SOURCES = {
@@ -78,3 +80,18 @@ def test_live_channel_statistics_end_as_the_batch_job(spark, finished, sample_di
     assert_same_table(live.drop_columns("unreadable"), channel_statistics(spark, sample_dir).toArrow())
     files = sql_rows(sample_dir, "select file_path from image_files where file_path like 'train/%.jpg'")
     assert 0 < live["unreadable"][0].as_py() == len(files) - live["pictures"][0].as_py()
+
+
+def test_a_running_table_can_be_read_between_batches(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    stream = read_stream(spark, str(tmp_path / "log"), "validation_log")
+    live = trackers.track_checkpoints(stream, str(tmp_path), every="1 second")
+    try:
+        for iteration, score, expected in ((200, 0.4, (7, 1, 200, 0.4)), (0, 0.4, (7, 2, None, 0.4))):
+            row = (7, iteration, "multi_label", False, score, 1.0, NOON)
+            pq.write_table(arrow_table(schema_of("validation_log"), [row, row]), tmp_path / "next")
+            (tmp_path / "next").rename(tmp_path / f"log/{iteration}.parquet")
+            live.queries[0].processAllAvailable()
+            assert live.read().collect() == [expected]
+    finally:
+        live.stop()

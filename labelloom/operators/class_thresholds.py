@@ -82,4 +82,5 @@ def tune_class_thresholds(cases: DataFrame, classes: int) -> ClassThresholds | N
         previous, guess = guess, np.where(improves, CANDIDATES[choice], START_THRESHOLD)
         if np.array_equal(previous, guess):
             break
-    return ClassThresholds(guess, np.where(improves, best, current))
+    # The mean cannot fall from class to class, but each class sums it in another order and may lose a last bit.
+    return ClassThresholds(guess, np.maximum.accumulate(np.where(improves, best, current)))

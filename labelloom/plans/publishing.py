@@ -32,6 +32,7 @@ def publish_model(
 
     A network with a body scores `passes` passes of the pictures, and a head alone scores the stored features. The head
     is added last, so a stopped run can be repeated: outputs that it had already added then count as copies.
+    `model_outputs` and `model_heads` must be folders, or not exist yet.
     """
     project = Project(spark, data_dir)
     if has_table(spark, data_dir, "model_heads") and name in load_class_lists(project["model_heads"]):

@@ -12,6 +12,7 @@ from labelloom.operators.classes import ClassSlice
 from labelloom.operators.sampling import WEIGHT_COLUMNS, weight_column_of, weighted_draws
 from labelloom.plans import datasets, resampling
 from labelloom.plans.common_sql import LABELS
+from labelloom.plans.validation import validate_multi_label
 from tests.building import frame
 from tests.comparing import assert_near_expectation, rows_of, side_by_side, sql_rows
 
@@ -168,6 +169,14 @@ def test_single_label_picks(spark, sample_dir):
         assert_near_expectation(observed, sum(own.count(own[place]) / len(own) for own in labels.values()))
 
 
+def test_a_quick_validation_repeats_its_sample_at_any_batch_size(spark, awkward_dir):
+    calls = (partial(validate_multi_label, spark, awkward_dir, sample_size=6, batch_size=size) for size in (3, 6, 24))
+    halves, whole, short = (result.first() for result in side_by_side(*calls))
+    assert halves.cases == whole.cases == short.cases == 6
+    assert tuple(halves) == pytest.approx(tuple(whole))
+    assert (short.cls_loss, short.val_loss) == pytest.approx((whole.cls_loss, 4 * whole.val_loss))
+
+
 def test_nothing_is_drawn_from_nothing(spark, empty_dir):
     jobs = [
         resampling.multi_label_epoch,

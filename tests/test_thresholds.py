@@ -54,6 +54,7 @@ def test_class_thresholds_equal_the_class_after_class_search(spark):
     thresholds, trace = tune_class_after_class(rows)
     assert tuned.thresholds.tolist() == thresholds
     assert tuned.f2_after == pytest.approx(trace, abs=1e-12)
+    assert (np.diff(tuned.f2_after) >= 0).all()
 
 
 def test_class_threshold_job(spark, awkward_dir, empty_dir):

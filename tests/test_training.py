@@ -132,6 +132,16 @@ def test_a_resumed_run_ends_like_an_unbroken_one(spark, tmp_path, optimiser):
         run("resumed", 5, [], replace(blank, classes=("b", "a")))
 
 
+@pytest.mark.parametrize(("weigh_classes", "favourite"), [(False, 0), (True, 1)])
+def test_class_weights_favour_the_rare_class_and_every_epoch_can_be_saved(spark, tmp_path, weigh_classes, favourite):
+    examples = frame(spark, EXAMPLES, [([0.0], [int(n % 4 == 0)], 1) for n in range(40)])
+    blank = Network("head", "trainable", "softmax", ("common", "rare"), (np.zeros((2, 3), np.float32),))
+    settings, store = Training(epochs=2, weigh_classes=weigh_classes, always_save=True), ModelStore(spark, tmp_path)
+    head = train(blank, lambda _: examples, 40, lambda network: (network, 0.0), store, settings, [1, 20])
+    assert head.layers[0][-1, :2].argmax() == favourite
+    assert store.latest().scores == [0.0, 0.0]
+
+
 def test_least_squares_copes_with_a_constant_feature_and_with_no_rows(spark):
     examples = frame(spark, EXAMPLES, [([n, 0], [], 3 * n + 2) for n in range(20)])
     assert fit_least_squares(examples, "target_count", 2) == pytest.approx([3, 0, 2])

@@ -40,3 +40,9 @@ def test_the_shared_folder_comes_from_the_session():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(stand_in_session("yarn", {})[0])
+
+
+def test_a_single_machine_session_gets_a_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session, chosen = stand_in_session("local[2]", {})
+    assert [shared_folder(session)] == chosen == [str(folder) for folder in tmp_path.iterdir()]

@@ -63,7 +63,7 @@ def test_prepare_labels_leaves_the_same_outputs_after_a_stop(spark, awkward_dir,
     assert_same_table(pq.read_table(tmp_path / "rejected_tuning_labels"), rejected)
 
 
-def test_prepare_labels_checks_its_inputs_before_writing(spark, tmp_path):
+def test_prepare_labels_refuses_wrong_inputs_before_writing(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data")
     pq.write_table(pa.table({"image_id": [7]}), f"{data_dir}/tuning_labels.parquet")
     with pytest.raises(ValueError, match="image_id should be string but is bigint; .*labels .* but is missing"):

@@ -5,15 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from labelloom.functions.arrays import let
+
 WORD = r"[^\x20\x09-\x0D]+"
 TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with `value` computed once. Spark would compute it anew for each element if a lambda named it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def text_or_empty(text: Column) -> Column:
     """A text in which null counts as empty."""
     return F.coalesce(text.cast("string"), F.lit(""))
@@ -36,7 +33,7 @@ def with_later(values: Column, distance: int, combine: Callable[[Column, Column]
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running totals of an array under an associative operation, in n log n steps where appending would take n²."""
+    """The running totals of an array under an associative operation, in n log n steps; appending takes n * n."""
 
     def widen(totals: Column, level: Column) -> Column:
         reach = F.pow(F.lit(2), level).cast("int")
@@ -47,4 +44,4 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def levels(bound: Column) -> Column:
         return F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(bound), F.lit(1)))))
 
-    return bind(values, lambda bound: F.aggregate(levels(bound), bound, widen))
+    return let(values, lambda bound: F.aggregate(levels(bound), bound, widen))

@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelloom.llm.expressions import WORD, bind, matches, text_or_empty, with_later
+from labelloom.functions.arrays import let
+from labelloom.llm.expressions import WORD, matches, text_or_empty, with_later
 from labelloom.llm.steps import lookup_table, store
 
 REPEAT_WINDOW = 8
@@ -57,9 +58,9 @@ def _has_repeated_window(words: Column) -> Column:
     """A quick test on hashes that is never wrongly false. Each step doubles the words that a hash covers."""
     hashes, covered = F.transform(words, lambda word: F.xxhash64(word)), 1
     while covered < REPEAT_WINDOW:
-        hashes = bind(hashes, lambda halves: with_later(halves, covered, lambda left, right: F.xxhash64(left, right)))
+        hashes = let(hashes, lambda halves: with_later(halves, covered, lambda left, right: F.xxhash64(left, right)))
         covered *= 2
-    return bind(hashes, lambda windows: F.size(F.array_distinct(windows)) < F.size(windows))
+    return let(hashes, lambda windows: F.size(F.array_distinct(windows)) < F.size(windows))
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
@@ -76,8 +77,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.aggregate(gaps, F.least(F.size(starts), F.lit(1)) * REPEAT_WINDOW, lambda total, gap: total + gap)
 
     windows = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window))
-    twins = bind(windows, lambda ordered: F.array_compact(with_later(ordered, 1, starts_if_equal)))
-    return F.when(_has_repeated_window(words), bind(F.sort_array(F.flatten(twins)), covered)).otherwise(0)
+    twins = let(windows, lambda ordered: F.array_compact(with_later(ordered, 1, starts_if_equal)))
+    return F.when(_has_repeated_window(words), let(F.sort_array(F.flatten(twins)), covered)).otherwise(0)
 
 
 def text_signals(text: Column) -> Column:
@@ -100,7 +101,7 @@ def text_signals(text: Column) -> Column:
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return bind(matches(text, WORD), lambda words: bind(worded_lines, lambda lines: signals(words, lines)))
+    return let(matches(text, WORD), lambda words: let(worded_lines, lambda lines: signals(words, lines)))
 
 
 def domain_of(origin: Column) -> Column:

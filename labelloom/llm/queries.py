@@ -3,11 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelloom.llm.byte_bpe import decode_documents, encode_documents
 from labelloom.llm.decontamination import flag_contaminated
 from labelloom.llm.jaccard_join import similarity_components
+from labelloom.llm.licenses import fit_license_model, scan_licenses
+from labelloom.llm.pii import DETECTORS, sanitise
 from labelloom.llm.quality import judge_quality
 from labelloom.llm.substring_dedup import remove_repeated_passages
 from labelloom.llm.tables import read_documents, read_table
+from labelloom.llm.token_counts import count_tokens
+from labelloom.llm.toxicity import fit_toxicity, score_toxicity
+from labelloom.llm.url_filter import Rule, fit_segmenter, fit_url_model, judge_urls
+from labelloom.llm.vocabulary import read_ranks, read_tokenizer_json, tokenizer_file
+
+ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+TOXIC_FROM = 0.3
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts by kind, a digest of the patterns' spans, all spans, the new length."""
+
+    def listed(spans):
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(parts, ",")
+
+    def of_kind(*kinds):
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return sanitise(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in DETECTORS),
+        F.sha2(listed(of_kind(*DETECTORS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        F.size(of_kind("term")).cast("long").alias("n_revealing_terms"),
+        F.length("text").cast("long").alias("n_sanitised_chars"),
+    )
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict by `URL_RULES`, or else by a model that is fitted to all pages from the seed words."""
+    pages = read_table(spark, data_dir, "pages")
+    model = fit_url_model(pages.select("url", F.lit(None).alias("blocked")), fit_segmenter(pages))
+    return judge_urls(pages, URL_RULES, model)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,14 +65,43 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, a digest of their ids, and a digest of the text decoded from them."""
+    vocabulary = read_ranks(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
+    encoded = encode_documents(read_documents(spark, data_dir), vocabulary, packed=True)
+    return decode_documents(encoded, vocabulary).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality signals, the verdict on its source, and whether it is kept."""
     return judge_quality(read_documents(spark, data_dir))
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that never sees the labels of a held-out quarter of the ids."""
+    docs, held_out = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_word")
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's bytes and tokens, whether it exceeds 1,024 tokens, and where to cut it so that it does not."""
+    vocabulary = read_tokenizer_json(tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
+    return count_tokens(read_documents(spark, data_dir), vocabulary)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the rest, joined by single spaces."""
     single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence notices."""
+    docs = read_documents(spark, data_dir)
+    return scan_licenses(docs, fit_license_model(docs))

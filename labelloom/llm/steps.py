@@ -51,7 +51,7 @@ def map_slices(
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Checkpoint `rows` in the shared folder, and let Spark free the shuffles behind them, which nothing needs again."""
+    """Checkpoint `rows` in the shared folder, and let Spark free the shuffles behind them at once."""
     settings = rows.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")

@@ -11,7 +11,8 @@ def benchmark(spark, items):
 
 
 def shingles_of(text):
-    return set(windows_of(words_of((text or "").lower().translate(dict.fromkeys(map(ord, string.punctuation), " "))), 5))
+    plain = (text or "").lower().translate(dict.fromkeys(map(ord, string.punctuation), " "))
+    return set(windows_of(words_of(plain), 5))
 
 
 @pytest.mark.parametrize("settings", [SearchSettings(), SearchSettings(percent=50, block_bytes=5000)])

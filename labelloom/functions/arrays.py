@@ -1,7 +1,8 @@
 """Arithmetic on array columns."""
 
 import json
-from collections.abc import Callable, Iterable
+import zlib
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,15 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def constant_lookup(values: Mapping[str, int]) -> Callable[[Column], Column]:
+    """A lookup that needs no join, for use inside array functions. It is hashed, as Spark searches a map in order."""
+    buckets = [{} for _ in range(len(values) // 4 + 1)]
+    for key, value in values.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    table = array_literal(buckets, "map<string, bigint>")
+    return lambda key: table[F.crc32(key) % len(buckets)][key]
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array's elements as a double."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

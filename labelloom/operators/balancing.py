@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import array_literal
 from labelloom.functions.seeded import random_bits
 from labelloom.session import materialise
+from labelloom.sizing import shuffle_partitions
 
 NEVER = (1 << 63) - 1
 OFFERS_AT_ONCE = 1_000_000
@@ -48,13 +49,24 @@ class Balance:
 
 
 def fold_shown_classes(verdicts: DataFrame) -> DataFrame:
-    """Per image, `shown`: each distinct non-null `class_idx` with its `repeats`. The class list bounds its length."""
-    pairs = verdicts.groupBy("image_id", "class_idx").agg(F.count("*").alias("repeats"))
+    """Per image, its `labels` with a `class_idx`, and `shown`: each distinct class of those with its `repeats`.
+
+    Sampling looks at `shown` alone, whose length the class list bounds.
+    """
+    pairs = verdicts.groupBy("image_id", "class_idx").agg(
+        F.expr("collect_list(if(class_idx is null, null, struct(row_no, class_idx))) as labels")
+    )
     return pairs.groupBy("image_id").agg(
-        F.expr("collect_list(if(class_idx is null, null, struct(class_idx, repeats))) as shown")
+        F.expr("collect_list(if(class_idx is null, null, struct(class_idx, size(labels) as repeats))) as shown"),
+        F.expr("flatten(collect_list(labels)) as labels"),
     )
 
 
+def labels_in_order() -> Column:
+    """The `class_idx` of the `labels` of `fold_shown_classes`, in row order."""
+    return F.sort_array("labels")["class_idx"]
+
+
 def offers(images: DataFrame, passes: range, balance: Balance, seed: int) -> DataFrame:
     """Each image once per pass, with `pass_no` and a `turn` that orders by pass and then at random."""
     chance = random_bits(f"turn:{seed}", 63, "image_id", "pass_no")
@@ -114,18 +126,22 @@ def sample_balanced(images: DataFrame, classes: int, balance: Balance, seed: int
     """Sample the images of `fold_shown_classes`, with `classes` classes; images that show none are background.
 
     Returns the `pass_no` and `image_id` of every admission, and each class's final tally. The last pass is always
-    finished. `images` is read several times.
+    finished. The stored `images` are read twice; each later block reads only the candidates that are left.
     """
+    images = images.select("image_id", "shown")
     candidates, tallies, admitted = images.where("size(shown) > 0"), np.zeros(classes, int), []
     length, last_pass = balance.turns_per_pass, balance.max_passes
     start = length
-    while start < (last_pass + 1) * length and (count := candidates.count()):
+    while start < (last_pass + 1) * length:
+        candidates = materialise(candidates.repartition(shuffle_partitions(images.sparkSession), "image_id"))
+        if not (count := candidates.count()):
+            break
         end = min(start + OFFERS_AT_ONCE * length // count, (last_pass + 1) * length) - 1
         passes = range(start // length, end // length + 1)
         offered = offers(candidates, passes, balance, seed).where(F.col("turn").between(start, end))
         if count > OFFERS_AT_ONCE:
             offered = materialise(offered.repartition("turn"))
-        admitted.append(_admit(offered, (balance.max_labels - tallies).tolist()))
+        admitted.append(materialise(_admit(offered, (balance.max_labels - tallies).tolist())))
 
         for pass_no, tallies in zip(passes, _tallies_by_pass(admitted[-1], passes, tallies)):
             if (tallies >= balance.min_labels).all():

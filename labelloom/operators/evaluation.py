@@ -28,8 +28,8 @@ class TunedThreshold(NamedTuple):
     """The best threshold, the mean F2 that it reaches, and the number of cases that it was tuned on."""
 
     threshold: float
-    f2: float
-    cases: int
+    f2: float | None = None
+    cases: int = 0
 
 
 def index_labels(rows: DataFrame, classes: Column) -> DataFrame:

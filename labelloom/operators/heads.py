@@ -4,7 +4,7 @@ The matrix product runs in NumPy, a block of rows at a time. Each function reduc
 needs before anything returns to the JVM, so a model with thousands of classes moves only a few numbers per image.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from labelloom.functions.arrays import all_finite
 from labelloom.functions.targets import distinct_ascending
 from labelloom.numerics.batches import from_cells, from_matrix, to_cells, to_matrix
-from labelloom.numerics.network import Network, apply_layer, to_scores
+from labelloom.numerics.head import Head, apply_layer, log_sum_exp, to_scores, weighted_bce_terms
 from labelloom.operators.evaluation import LOWEST_THRESHOLD
 from labelloom.sizing import narrow_early, spread
 
@@ -36,15 +36,15 @@ def with_features(images: DataFrame, image_features: DataFrame, feature_count: i
 
 
 def _with_head_result(
-    images: DataFrame, network: Network, fields: str, finish: Callable[..., list], *inputs: Column | str
+    images: DataFrame, head: Head, fields: str, finish: Callable[..., list], *inputs: Column | str
 ) -> DataFrame:
     """Add the columns `fields`, which `finish` makes of a block's logits, count outputs and further `inputs`."""
-    head = network.layers[-1]
+    stored = head.layer
     names = [field.split()[0] for field in fields.split(",")]
 
     @F.arrow_udf(fields)
     def apply_head(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        layer = head.astype(np.float64)
+        layer = stored.astype(np.float64)
         rows = max(1, LOGITS_PER_BLOCK // layer.shape[1])
         for batch in batches:
             pending, size = [], 0
@@ -60,32 +60,32 @@ def _with_head_result(
     return images.withColumn("_head", apply_head(F.struct("features", *inputs))).select(*images.columns, "_head.*")
 
 
-def with_logits(images: DataFrame, network: Network) -> DataFrame:
+def with_logits(images: DataFrame, head: Head) -> DataFrame:
     """Add all `logits` and the `count_output`."""
     fields = "logits array<double>, count_output double"
-    return _with_head_result(images, network, fields, lambda logits, count: [from_matrix(logits), count])
+    return _with_head_result(images, head, fields, lambda logits, count: [from_matrix(logits), count])
 
 
-def with_head_scores(images: DataFrame, network: Network) -> DataFrame:
+def with_head_scores(images: DataFrame, head: Head) -> DataFrame:
     """Add all `scores`."""
-    activation = network.activation
+    activation = head.activation
     return _with_head_result(
-        images, network, "scores array<double>", lambda logits, _: [from_matrix(to_scores(logits, activation))]
+        images, head, "scores array<double>", lambda logits, _: [from_matrix(to_scores(logits, activation))]
     )
 
 
-def with_classes_above(images: DataFrame, network: Network, threshold: float) -> DataFrame:
+def with_classes_above(images: DataFrame, head: Head, threshold: float) -> DataFrame:
     """Add `predicted_idx`: the classes that score strictly above `threshold`, ascending."""
-    activation = network.activation
+    activation = head.activation
 
     def finish(logits: np.ndarray, _: np.ndarray) -> list:
         rows, classes = np.nonzero(to_scores(logits, activation) > threshold)
         return [from_cells(rows, classes.astype(np.int32), len(logits))]
 
-    return _with_head_result(images, network, "predicted_idx array<int>", finish)
+    return _with_head_result(images, head, "predicted_idx array<int>", finish)
 
 
-def with_best_classes(images: DataFrame, network: Network, count: int) -> DataFrame:
+def with_best_classes(images: DataFrame, head: Head, count: int) -> DataFrame:
     """Add `predicted_idx`: the classes with the `count` highest logits, best first; ties go to the earlier class."""
 
     def finish(logits: np.ndarray, _: np.ndarray) -> list:
@@ -95,32 +95,32 @@ def with_best_classes(images: DataFrame, network: Network, count: int) -> DataFr
             logits[np.arange(len(logits)), best[:, place]] = -np.inf
         return [from_matrix(best)]
 
-    return _with_head_result(images, network, "predicted_idx array<int>", finish)
+    return _with_head_result(images, head, "predicted_idx array<int>", finish)
 
 
-def multi_label_cases(images: DataFrame, network: Network, positive_weight: float | None = None) -> DataFrame:
+def multi_label_cases(
+    images: DataFrame, head: Head, positive_weight: float | None = None, class_weights: Sequence[float] | None = None
+) -> DataFrame:
     """Evaluation cases from images with `label_idx`, with their `true_idx` and `count_output`.
 
     Given a `positive_weight`, `class_loss` is each image's weighted binary cross-entropy, averaged over the classes.
     """
-    activation = network.activation
+    activation, weights = head.activation, np.array(class_weights or 1.0)
 
     def finish(logits: np.ndarray, count: np.ndarray, true_idx: pa.ListArray) -> list:
         scores, true = to_scores(logits, activation), to_cells(true_idx)
         likely = np.nonzero(scores > LOWEST_THRESHOLD)
         loss = pa.nulls(len(logits), pa.float64())
         if positive_weight is not None:
-            terms = np.maximum(logits, 0) + np.log1p(np.exp(-np.abs(logits)))
-            terms[true] = (1 + positive_weight) * np.logaddexp(0, -logits[true])
-            loss = terms.mean(axis=1)
+            loss = (weighted_bce_terms(logits, true, positive_weight) * weights).mean(axis=1)
         return [*(from_cells(cells[0], scores[cells], len(logits)) for cells in (likely, true)), count, loss]
 
     fields = "scores array<double>, true_scores array<double>, count_output double, class_loss double"
     labelled = images.withColumn("true_idx", distinct_ascending("label_idx"))
-    return _with_head_result(labelled, network, fields, finish, "true_idx")
+    return _with_head_result(labelled, head, fields, finish, "true_idx")
 
 
-def single_label_cases(images: DataFrame, network: Network, targets: Column) -> DataFrame:
+def single_label_cases(images: DataFrame, head: Head, targets: Column) -> DataFrame:
     """Add `count_output`, and for each of an image's equally many `targets` an entry in `ranks` and in `entropies`.
 
     A rank is the number of classes before the target; ties go to the earlier class.
@@ -128,11 +128,11 @@ def single_label_cases(images: DataFrame, network: Network, targets: Column) ->
 
     def finish(logits: np.ndarray, count: np.ndarray, target_lists: pa.ListArray) -> list:
         chosen = to_matrix(target_lists)
-        own, top = np.take_along_axis(logits, chosen, axis=1), logits.max(axis=1, keepdims=True)
-        entropies = top - own + np.log(np.exp(logits - top).sum(axis=1, keepdims=True))
+        own = np.take_along_axis(logits, chosen, axis=1)
+        entropies = log_sum_exp(logits) - own
         earlier = np.arange(logits.shape[1]) < chosen[:, :, None]
         ahead = (logits[:, None] > own[:, :, None]) | (earlier & (logits[:, None] == own[:, :, None]))
         return [count, from_matrix(ahead.sum(axis=2, dtype=np.int32)), from_matrix(entropies)]
 
     fields = "count_output double, ranks array<int>, entropies array<double>"
-    return _with_head_result(images, network, fields, finish, targets.alias("targets"))
+    return _with_head_result(images, head, fields, finish, targets.alias("targets"))

@@ -1,11 +1,16 @@
 """From verdicts and label strings to one row per image."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelloom.functions.arrays import constant_lookup
 from labelloom.functions.seeded import random_bits
 from labelloom.functions.targets import VALIDATION_PLACES
 from labelloom.functions.text import split_codes
+from labelloom.session import materialise
+from labelloom.sizing import broadcast_if_at_most
 
 # Images whose pictures are known to be lost. The setting, a comma-separated list, takes the place of these.
 BLOCKED_IMAGES_SETTING = "spark.labelloom.blockedImages"
@@ -113,21 +118,32 @@ def rejected_images(looked_up: DataFrame) -> DataFrame:
     return looked_up.where("reason is not null").select("image_id", "reason", "unknown_codes", "known_codes")
 
 
-def merge_verdicts(profiles: DataFrame, new_verdicts: DataFrame, counts: DataFrame) -> DataFrame:
-    """Fold `new_verdicts` into the `verdicts` of stored `profiles` under the current class `counts`.
+def merge_verdicts(profiles: DataFrame, new_verdicts: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    """Fold `new_verdicts` into the `verdicts` of stored `profiles`, and recount them all by the class `counts`.
 
-    `status` is 'inserted', 'relabelled', 'recounted' (only its classes' counts moved) or 'unchanged'. It falls out of
-    the same aggregation, so the old profiles need no join.
+    `status` is 'inserted', 'relabelled', 'recounted' (only its classes' counts moved) or 'unchanged'. Only the images
+    of the delivery are folded. The others are recounted where they are read.
     """
-    stored = profiles.selectExpr("image_id", "total_counts as old_total", "inline(verdicts)")
-    return fold_by_image(
-        stored.unionByName(new_verdicts, allowMissingColumns=True).join(counts, "label_code"),
-        F.expr("sort_array(collect_list(struct(row_no, label_code))) as verdicts"),
-        *rarity_features(),
-        F.expr(
-            """case when count(old_total) = 0 then 'inserted'
-                    when count(old_total) < count(*) then 'relabelled'
-                    when max(old_total) <> sum(counts) then 'recounted'
-                    else 'unchanged' end as status"""
-        ),
+    delivered = materialise(
+        new_verdicts.groupBy("image_id").agg(F.expr("collect_list(struct(row_no, label_code)) as verdicts"))
+    )
+    touched = broadcast_if_at_most(delivered.select("image_id"), delivered.count())
+    stored = profiles.selectExpr("image_id", "verdicts", "total_counts as old_total")
+    folded = (
+        stored.join(touched, "image_id", "left_semi")
+        .unionByName(delivered, allowMissingColumns=True)
+        .groupBy("image_id")
+        .agg(F.expr("sort_array(flatten(collect_list(verdicts))) as verdicts"), F.expr("max(old_total) as old_total"))
+        .withColumn("status", F.expr("if(old_total is null, 'inserted', 'relabelled')"))
+    )
+    images = folded.unionByName(stored.join(touched, "image_id", "left_anti"), allowMissingColumns=True)
+    counted = images.withColumn("counts", F.transform("verdicts.label_code", constant_lookup(counts)))
+    return counted.withColumn("total_counts", F.expr("aggregate(counts, 0L, (total, n) -> total + n)")).selectExpr(
+        "image_id",
+        "size(verdicts) as obj_num",
+        "verdicts",
+        "total_counts",
+        "total_counts div size(verdicts) as avg_counts",
+        "array_min(counts) as rare_counts",
+        "coalesce(status, if(old_total = total_counts, 'unchanged', 'recounted')) as status",
     )

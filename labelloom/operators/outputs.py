@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import all_finite, array_literal, mean_of_vectors, take
 from labelloom.functions.scores import activate, best_indexes
+from labelloom.numerics.views import FIRST_RANDOM_PASS
 from labelloom.sizing import broadcast_if_at_most, broadcast_if_few, is_small, narrow_early
 
 # Up to this many passes of an image are averaged inside one row.
 MAX_GATHERED_PASSES = 64
+# The subsets of an ensemble double with each member.
+MAX_COMPARED_MODELS = 10
 
 
 def per_model(rows: DataFrame, heads: DataFrame) -> DataFrame:
@@ -100,6 +103,18 @@ def mean_over_passes(passes: DataFrame) -> DataFrame:
     return passes.withColumns({"passes": F.size("usable"), "scores": mean_of_vectors(_scores_by_pass())}).drop("usable")
 
 
+def mean_over_views(scored: DataFrame) -> DataFrame:
+    """From `scores` per image and pass: its `passes`, their mean `scores`, and `plain_scores` without random passes."""
+    views = F.expr("sort_array(collect_list(struct(tta_pass, scores))).scores as views")
+    images = scored.groupBy("image_id").agg(views)
+    return images.select(
+        "image_id",
+        F.size("views").alias("passes"),
+        mean_of_vectors(F.slice("views", 1, FIRST_RANDOM_PASS)).alias("plain_scores"),
+        mean_of_vectors(F.col("views")).alias("scores"),
+    )
+
+
 def mean_scores(outputs: DataFrame, heads: DataFrame) -> DataFrame:
     """Per model and image, the number of usable `passes` and their mean `scores`.
 
@@ -158,6 +173,8 @@ def scored_by_all(scores: DataFrame, models: Sequence[str]) -> DataFrame:
 def mean_over_each_subset(images: DataFrame, models: Sequence[str]) -> DataFrame:
     """Repeat each row of `scored_by_all` for every non-empty subset of `models`: its `members` and mean `scores`."""
     names = sorted(set(models))
+    if len(names) > MAX_COMPARED_MODELS:
+        raise ValueError(f"the ensembles of at most {MAX_COMPARED_MODELS} models can be compared")
     subsets = [
         {"members": "+".join(names[place] for place in places), "places": places}
         for size in range(1, len(names) + 1)

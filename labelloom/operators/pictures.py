@@ -1,6 +1,6 @@
 """Work on picture files. Pictures are decoded in the task that reads them; pixels are never shuffled."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from labelloom.functions.arrays import array_literal
 from labelloom.functions.seeded import random_bits, shuffle_key
 from labelloom.functions.text import PICTURE_ENDING, picture_path
-from labelloom.numerics.jpeg import picture_decoder
-from labelloom.numerics.network import Body
 from labelloom.numerics.views import INPUT_SIZE, Renderer, view_of_pass
 from labelloom.session import materialise
-from labelloom.sizing import broadcast_if_at_most
+from labelloom.sources.model_store import Body
+from labelloom.sources.picture_decoder import decode_pictures
 from labelloom.sources.tables import arrow_schema
 
 CHANNELS = ("R", "G", "B")
@@ -24,7 +23,8 @@ CHANNELS = ("R", "G", "B")
 VALUES_PER_BATCH = 1 << 22
 MAX_ROWS_PER_BATCH = 4096
 
-Decoded = Iterator[tuple[dict, np.ndarray | None]]
+# A sample is chosen, and pushed down to the scan, this many paths at a time at most.
+MAX_PATHS_AT_ONCE = 20_000
 
 
 def jpeg_files(image_files: DataFrame, folder: str | None = None) -> DataFrame:
@@ -40,57 +40,29 @@ def with_file_presence(images: DataFrame, image_files: DataFrame, folder: str) -
     return located.join(present, "file_path", "left").fillna({"has_file": False})
 
 
-def decode_rows(batches: Iterable[pa.RecordBatch]) -> Decoded:
-    """Inside a task: each row with the pixels of its `content`, or with None if that is unreadable."""
-    decode = picture_decoder()
-    for batch in batches:
-        for row in batch.to_pylist():
-            yield row, decode(row.pop("content"))
-
-
-def _map_pictures(
-    files: DataFrame, schema: str, convert: Callable[[Decoded], Iterator[dict]], values: int
-) -> DataFrame:
-    """The rows of `schema`, with about `values` numbers each, that `convert` makes of a task's decoded pictures."""
-    layout = arrow_schema(schema)
-    batch_rows = max(1, min(MAX_ROWS_PER_BATCH, VALUES_PER_BATCH // values))
-
-    def convert_pictures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = convert(decode_rows(batches))
-        while rows := list(islice(results, batch_rows)):
-            yield pa.RecordBatch.from_pylist(rows, layout)
-
-    return files.mapInArrow(convert_pictures, schema)
-
-
 def measure_pictures(files: DataFrame) -> DataFrame:
-    """Per file: whether it is `readable`, its size, and each channel's mean and mean square in 0..255.
+    """Per file: its `fault`, or its size and each channel's mean and mean square in 0..255. Works on streams too."""
+    return decode_pictures(files.select("file_path", "content")).drop("rgb")
 
-    Works on streams too.
-    """
-
-    def measure(pictures: Decoded) -> Iterator[dict]:
-        for row, pixels in pictures:
-            row["readable"] = pixels is not None
-            if pixels is not None:
-                values = pixels.reshape(-1, 3).astype(np.float64)
-                shares = np.full(len(values), 1 / len(values))
-                row.update(height=len(pixels), width=pixels.shape[1], means=shares @ values, squares=shares @ values**2)
-            yield row
 
-    schema = "file_path string, readable boolean, width int, height int, means array<double>, squares array<double>"
-    return _map_pictures(files.select("file_path", "content"), schema, measure, values=8)
+def unusable_pictures(images: DataFrame, decoded: DataFrame, folder: str) -> DataFrame:
+    """Those of `images` whose file is not among the `decoded` ones or has a fault there, with the `reason`."""
+    outcomes = decoded.selectExpr("image_id", "fault", "true as found")
+    reason = F.when(F.isnull("found"), "missing").otherwise(F.col("fault")).alias("reason")
+    judged = images.join(outcomes, "image_id", "left")
+    return judged.select("image_id", picture_path(folder).alias("file_path"), reason).where("reason is not null")
 
 
 def pixel_totals(measured: DataFrame) -> DataFrame:
-    """One row: the numbers of `pictures` and `unreadable` files, and the pictures' average moments in 0..1."""
+    """One row: the numbers of `pictures`, `unreadable` and `unsupported` files, and the average moments in 0..1."""
 
     def averaged(name: str, scale: int) -> str:
         return f"array({', '.join(f'avg({name}[{i}]) / {scale}' for i in range(len(CHANNELS)))}) as {name}"
 
     return measured.selectExpr(
-        "count_if(readable) as pictures",
-        "count_if(not readable) as unreadable",
+        "count_if(fault is null) as pictures",
+        "count_if(fault = 'unreadable') as unreadable",
+        "count_if(fault = 'unsupported') as unsupported",
         averaged("means", 255),
         averaged("squares", 255**2),
     )
@@ -107,24 +79,31 @@ def statistics_by_channel(totals: DataFrame) -> DataFrame:
         "pictures",
         "means[i] as pixel_mean",
         "sqrt(abs(squares[i] - means[i] * means[i])) as pixel_std",
-        "unreadable",
     )
 
 
-def measure_sample(files: DataFrame, size: int, seed: int) -> DataFrame:
-    """`measure_pictures` for a uniform sample of `size` readable files, or all if fewer.
+def read_only(image_files: DataFrame, chosen: Sequence[tuple[str, str]]) -> DataFrame:
+    """The rows at some (file_path, name of the Parquet file that holds it). Both filters reach the scan."""
+    paths, sources = ({row[at] for row in chosen} for at in (0, 1))
+    return image_files.where(F.col("_metadata.file_name").isin(*sources) & F.col("file_path").isin(*paths))
+
 
-    Only the first files of a shuffle of the paths are decoded; more follow if too many of them are unreadable.
+def measure_sample(image_files: DataFrame, folder: str, size: int, seed: int) -> DataFrame:
+    """`measure_pictures` for a uniform sample of `size` readable pictures of a stored table, or all if fewer.
+
+    The first paths of a shuffle are chosen without reading any content. More follow if too many are unreadable.
     """
-    key, tried = shuffle_key(f"picture:{seed}", "file_path"), size + size // 10 + 10
-    while True:
-        paths = files.select("file_path").orderBy(key).limit(tried)
-        chosen = files.join(broadcast_if_at_most(paths, tried), "file_path", "left_semi")
-        measured = materialise(measure_pictures(chosen))
-        found, readable = measured.selectExpr("count(*)", "count_if(readable)").first()
-        if readable >= size or found < tried:
-            return measured.where("readable").orderBy(key).limit(size)
-        tried *= 4
+    key, measured = shuffle_key(f"picture:{seed}", "file_path"), measure_pictures(image_files.limit(0))
+    order = jpeg_files(image_files, folder).select("file_path", "_metadata.file_name").orderBy(key)
+    tried = readable = 0
+    while readable < size:
+        wanted = min(max(size + size // 10 + 10, 3 * tried), MAX_PATHS_AT_ONCE)
+        chosen = order.offset(tried).limit(wanted).collect()
+        latest = materialise(measure_pictures(read_only(image_files, chosen)).where("fault is null"))
+        measured, tried, readable = measured.union(latest), tried + wanted, readable + latest.count()
+        if len(chosen) < wanted:
+            break
+    return measured.orderBy(key).limit(size)
 
 
 def view_seed(seed: int, *keys: str) -> Column:
@@ -135,20 +114,29 @@ def view_seed(seed: int, *keys: str) -> Column:
 def _render(
     files: DataFrame, passes: Sequence[int], seed: int, size: int, name: str, open_step: Callable[[], Body], values: int
 ) -> DataFrame:
-    """Per file and pass, its view and, as column `name`, what the step makes of it; null for an unreadable file."""
+    """Per file and pass, its view and, as column `name`, the about `values` numbers that the step makes of it."""
+    schema = f"""file_path string, fault string, tta_pass int, mirrored boolean, crop array<int>,
+        brightness double, contrast double, saturation double, hue double, {name} array<float>"""
+    layout, batch_rows = arrow_schema(schema), max(1, min(MAX_ROWS_PER_BATCH, VALUES_PER_BATCH // values))
 
-    def render(pictures: Decoded) -> Iterator[dict]:
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         renderer, step = Renderer(size), open_step()
-        for row, pixels in pictures:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            rgb = row.pop("rgb")
+            pixels = rgb and np.frombuffer(rgb, np.uint8).reshape(-1, row["width"], 3)
             for tta_pass in passes:
                 view = view_of_pass(tta_pass, row["view_seed"] + tta_pass)
                 result = None if pixels is None else step(renderer(pixels, view)[None]).ravel()
                 changes = {"mirrored": view.mirrored, "crop": view.crop, **view.jitter}
                 yield {**row, "tta_pass": tta_pass, **changes, name: result}
 
-    schema = f"""{files.drop("content").schema.toDDL()}, tta_pass int, mirrored boolean, crop array<int>,
-        brightness double, contrast double, saturation double, hue double, {name} array<float>"""
-    return _map_pictures(files.select("*", view_seed(seed, "file_path")), schema, render, values)
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = render(batches)
+        while rows := list(islice(results, batch_rows)):
+            yield pa.RecordBatch.from_pylist(rows, layout)
+
+    decoded = decode_pictures(files).select("file_path", "fault", "width", "rgb", view_seed(seed, "file_path"))
+    return decoded.mapInArrow(in_batches, schema)
 
 
 def network_input(
@@ -157,7 +145,7 @@ def network_input(
     """Per file and `tta_pass`, the normalised 3 x `size` x `size` `pixels`, flat and channel first, and their view.
 
     Pass 0 is the plain picture, pass 1 is mirrored, and later passes are seeded augmentations. With `tiles`, pixels are
-    averaged down to 3 x `tiles` x `tiles` inside the task. They are null for an unreadable file.
+    averaged down to 3 x `tiles` x `tiles` inside the task. They are null for a file with a `fault`.
     """
     side = tiles or size
     if size % side:
@@ -173,9 +161,9 @@ def network_input(
 def extract_features(
     files: DataFrame, open_body: Callable[[], Body], passes: Sequence[int], seed: int, size: int = INPUT_SIZE
 ) -> DataFrame:
-    """Per readable file and `tta_pass`, the pooled `features` of a network body, which each task opens once."""
+    """Per file and `tta_pass`, its `fault` or the pooled `features` of a network body, which each task opens once."""
     rendered = _render(files, passes, seed, size, "features", open_body, values=2048)
-    return rendered.where("features is not null").select(*files.drop("content").columns, "tta_pass", "features")
+    return rendered.select("file_path", "fault", "tta_pass", "features")
 
 
 def by_channel(rendered: DataFrame, name: str) -> DataFrame:

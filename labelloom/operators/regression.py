@@ -1,4 +1,4 @@
-"""Least-squares fit of the label-count output."""
+"""Second moments of features, and the least-squares fit of the label-count output."""
 
 from collections.abc import Iterator
 
@@ -10,20 +10,24 @@ from labelloom.numerics.batches import to_matrix
 from labelloom.operators.reduction import sum_over_partitions
 
 
+def second_moments(examples: DataFrame, feature_count: int, *columns: str) -> np.ndarray:
+    """The sums of all pairwise products of the `features`, a constant 1 and further `columns`, from one scan."""
+    width = feature_count + 1 + len(columns)
+
+    def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros((width, width))
+        for features, *others in (batch.columns for batch in batches):
+            rows = np.column_stack([to_matrix(features), np.ones(len(features)), *others])
+            sums += rows.T @ rows
+        return sums.ravel()
+
+    return sum_over_partitions(examples.select("features", *columns), width * width, products).reshape(width, width)
+
+
 def fit_least_squares(examples: DataFrame, target: str, feature_count: int) -> np.ndarray:
     """The weights, then the bias, that predict `target` from `features` with the least squared error.
 
-    One scan sums the normal equations. They have a finite solution also for few, equal or no examples.
+    The normal equations have a finite solution also for few, equal or no examples.
     """
-    width = feature_count + 1
-
-    def normal_equations(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros((width, width + 1))
-        for batch in batches:
-            rows = np.column_stack([to_matrix(batch["features"]), np.ones(batch.num_rows), batch[target].to_numpy()])
-            sums += rows[:, :-1].T @ rows
-        return sums.ravel()
-
-    flat = sum_over_partitions(examples.select("features", target), width * (width + 1), normal_equations)
-    equations = flat.reshape(width, width + 1)
-    return np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-12)[0]
+    moments = second_moments(examples, feature_count, target)
+    return np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-12)[0]

@@ -29,7 +29,12 @@ def split_images(images: DataFrame) -> DataFrame:
 def shuffle_and_split(images: DataFrame) -> DataFrame:
     """The same split, with each image's `ordinal` in the standard shuffle as well."""
     numbered, count = number_by_digest(materialise(images), shuffle_key(), "ordinal")
-    return numbered.withColumn("subset", _subset(F.col("ordinal") < int(TRAIN_SHARE * count)))
+    return split_numbered(numbered, count)
+
+
+def split_numbered(images: DataFrame, count: int) -> DataFrame:
+    """The same split of all `count` images, if they already have their `ordinal`."""
+    return images.withColumn("subset", _subset(F.col("ordinal") < int(TRAIN_SHARE * count)))
 
 
 def _quotas(strata: DataFrame, share: Fraction, seed: int) -> DataFrame:

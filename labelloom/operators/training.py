@@ -1,20 +1,17 @@
-"""Data-parallel training by model averaging (Zinkevich et al., 2010).
+"""Fitting a linear head by L-BFGS on its exact loss.
 
-In an epoch every task starts from the same network and takes mini-batch steps over its own examples. Spark then
-averages the tasks' networks, weighted by the examples they saw. A lost task is simply run again.
+Each step sums loss, gradient and curvature over all examples on the cluster, so the fitted head depends on the data
+alone and not on how it is partitioned, and a lost task is simply run again.
 """
 
 import logging
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from itertools import islice
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,225 +19,134 @@ from labelloom.functions.losses import COUNT_LOSS_SHARE, POSITIVE_WEIGHT
 from labelloom.functions.seeded import DEFAULT_SEED
 from labelloom.functions.targets import multi_label_target, single_label_target
 from labelloom.numerics.batches import to_cells, to_matrix
-from labelloom.numerics.network import Network, gradients, to_scores
-from labelloom.numerics.views import FIRST_RANDOM_PASS, Renderer, view_of_pass
-from labelloom.operators.pictures import decode_rows
+from labelloom.numerics.head import Head, log_sum_exp, to_scores, weighted_bce_terms
+from labelloom.numerics.lbfgs import Evaluation, descend
+from labelloom.operators.heads import LOGITS_PER_BLOCK
 from labelloom.operators.reduction import sum_over_partitions
-from labelloom.sources.model_store import ModelStore
+from labelloom.operators.regression import second_moments
+from labelloom.sources.model_store import Checkpoint, ModelStore, Validation
 
 log = logging.getLogger(__name__)
 
-MOMENTUM, SQUARE_MOMENTUM = 0.9, 0.999
-# A validation score must rise by more than this share to end a plateau.
-PLATEAU_MARGIN = 1e-4
-
-
-class MiniBatch(NamedTuple):
-    """Network input, the matrix cells of its true classes, and its true label counts."""
-
-    inputs: np.ndarray
-    true: tuple[np.ndarray, np.ndarray]
-    counts: np.ndarray
+# Keeps steps finite for classes that hardly occur and features that hardly vary, as a share of the mean curvature.
+CURVATURE_FLOOR = 1e-3
 
 
 @dataclass(frozen=True)
 class Training:
-    """How to train.
+    """How to train. A step is about one pass over the examples; `weight_decay` is that of each class's own loss."""
 
-    A task gets at least `rows_per_task` examples. On stored features it repeats them until it has taken `min_steps`
-    steps. The 'plateau' schedule multiplies the rate by `factor` after more than `patience` validations without gain;
-    the 'cosine' schedule takes `period` epochs from the full rate to the lowest.
-    """
-
-    epochs: int = 3
-    batch_size: int = 96
-    optimiser: str = "adam"
-    learning_rate: float = 0.01
-    min_learning_rate: float = 0.0001
-    schedule: str = "plateau"
-    patience: int = 6
-    factor: float = 0.5
-    period: int = 12
+    steps: int = 10
+    validate_every: int = 5
     weight_decay: float = 0.0001
-    dropout: float = 0.0
     positive_weight: float = POSITIVE_WEIGHT
     weigh_classes: bool = False
-    head_only: bool = False
     always_save: bool = False
-    rows_per_task: int = 4096
-    min_steps: int = 200
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
-        if self.optimiser not in ("adam", "sgd"):
-            raise ValueError(f"unknown optimiser {self.optimiser!r}; choose adam or sgd")
-        if self.schedule not in ("plateau", "cosine"):
-            raise ValueError(f"unknown schedule {self.schedule!r}; choose plateau or cosine")
-        if min(self.epochs, self.batch_size, self.rows_per_task, self.period) < 1 or not 0 <= self.dropout < 1:
+        if self.validate_every < 1 or min(self.steps, self.weight_decay, self.positive_weight) < 0:
             raise ValueError(f"{self} describes no training run")
 
 
-def learning_rate(training: Training, scores: Sequence[float]) -> float:
-    """The rate for the epoch after the validation `scores`. As these are all its state, a resumed run continues it."""
-    rate, floor = training.learning_rate, training.min_learning_rate
-    if training.schedule == "cosine":
-        return floor + (rate - floor) * (1 + math.cos(math.pi * len(scores) / training.period)) / 2
-    best, waited = -math.inf, 0
-    for score in scores:
-        best, waited = (score, 0) if score > best * (1 + PLATEAU_MARGIN) else (best, waited + 1)
-        if waited > training.patience:
-            rate, waited = max(rate * training.factor, floor), 0
-    return rate
-
+def with_targets(images: DataFrame, head: Head, seed: int) -> DataFrame:
+    """`features`, `target_idx` and `target_count`: all classes for a sigmoid head, a random one for a softmax head."""
+    if head.activation == "sigmoid":
+        return images.select("features", *multi_label_target())
+    picked = images.select("features", *single_label_target(seed, "image_id"))
+    return picked.withColumn("target_idx", F.array("target_idx"))
 
-def loss_slope(
-    batch: MiniBatch, activation: str, positive_weight: float, class_weights: np.ndarray, outputs: np.ndarray
-) -> np.ndarray:
-    """The derivative of the training loss by the head's outputs.
 
-    A sigmoid network trains on positive-weighted binary cross-entropy and a softmax network on cross-entropy, both
-    plus a share of the squared label-count error.
-    """
-    _, true, counts = batch
-    errors = to_scores(outputs[:, :-1], activation)
-    errors[true] -= 1
-    if activation == "sigmoid":
-        errors[true] *= 1 + positive_weight
-        errors *= class_weights / max(errors.size, 1)
-    else:
-        weights = class_weights[true[1]]
-        errors *= (weights / weights.sum())[:, None]
-    count_slope = 2 * COUNT_LOSS_SHARE * (outputs[:, -1] - counts) / len(counts)
-    return np.column_stack([errors, count_slope]).astype(outputs.dtype)
-
-
-def _feature_batches(
-    batches: Iterator[pa.RecordBatch], size: int, repeats: int, chance: np.random.Generator
-) -> Iterator[MiniBatch]:
-    for batch in batches:
-        for _ in range(repeats):
-            for rows in np.array_split(chance.permutation(batch.num_rows), math.ceil(batch.num_rows / size)):
-                features, targets, counts = batch.select(["features", "target_idx", "target_count"]).take(rows).columns
-                yield MiniBatch(to_matrix(features).astype(np.float64), to_cells(targets), counts.to_numpy())
-
-
-def _picture_batches(batches: Iterator[pa.RecordBatch], size: int, input_size: int) -> Iterator[MiniBatch]:
-    render = Renderer(input_size)
-    readable = ((row, pixels) for row, pixels in decode_rows(batches) if pixels is not None)
-    while part := list(islice(readable, size)):
-        inputs = np.stack([render(pixels, view_of_pass(FIRST_RANDOM_PASS, row["view_seed"])) for row, pixels in part])
-        targets = pa.array([row["target_idx"] for row, _ in part], pa.list_(pa.int32()))
-        yield MiniBatch(inputs, to_cells(targets), np.array([row["target_count"] for row, _ in part]))
-
-
-class Optimiser:
-    """Adam, or SGD with momentum, for one layer. Its state lasts for one epoch of one task."""
-
-    def __init__(self, layer: np.ndarray, training: Training, rate: float):
-        self._layer, self._training, self._rate = layer, training, rate
-        self._velocity, self._energy, self._steps = np.zeros(layer.shape), np.zeros(layer.shape), 0
-
-    def step(self, gradient: np.ndarray) -> None:
-        """Move the layer, in place, against `gradient`."""
-        gradient = gradient + self._training.weight_decay * self._layer
-        move = self._velocity = MOMENTUM * self._velocity + gradient
-        if self._training.optimiser == "adam":
-            self._steps += 1
-            self._energy += (1 - SQUARE_MOMENTUM) * (gradient**2 - self._energy)
-            scale = np.sqrt(self._energy / (1 - SQUARE_MOMENTUM**self._steps)) + 1e-8
-            move = (1 - MOMENTUM) / (1 - MOMENTUM**self._steps) * move / scale
-        self._layer -= self._rate * move
-
-
-def _train_task(
-    batches: Iterator[pa.RecordBatch],
-    network: Network,
-    training: Training,
-    class_weights: np.ndarray,
-    scores: Sequence[float],
-    repeats: int,
+def _loss_sums(
+    batches: Iterator[pa.RecordBatch], head: Head, positive_weight: float, class_weights: np.ndarray
 ) -> np.ndarray:
-    """The task's trained parameters, flat and multiplied by the examples that it saw, followed by that number."""
-    chance = np.random.default_rng([training.seed, len(scores), TaskContext.get().partitionId()])
-    if network.has_body:
-        mini_batches = _picture_batches(batches, training.batch_size, network.input_size)
-    else:
-        mini_batches = _feature_batches(batches, training.batch_size, repeats, chance)
-    layers, seen = [layer.copy() for layer in network.layers], 0
-    trained = slice(-1 if training.head_only else 0, None)
-    optimisers = [Optimiser(layer, training, learning_rate(training, scores)) for layer in layers[trained]]
-
-    for batch in mini_batches:
-        slope = partial(loss_slope, batch, network.activation, training.positive_weight, class_weights)
-        kept = chance.random((len(batch.inputs), network.feature_count)) >= training.dropout
-        by_layer = gradients(layers, batch.inputs, slope, kept / np.float32(1 - training.dropout))
-        for optimiser, gradient in zip(optimisers, by_layer[trained]):
-            optimiser.step(gradient)
-        seen += len(batch.inputs)
-    return np.concatenate([*(layer.ravel() for layer in layers), [1.0]]) * seen
-
-
-def with_targets(images: DataFrame, network: Network, seed: int | str, *keys: str) -> DataFrame:
-    """Add `target_idx` and `target_count`: all classes for a sigmoid network, and a random one for a softmax one."""
-    if network.activation == "sigmoid":
-        return images.select("*", *multi_label_target())
-    return images.select("*", *single_label_target(seed, *keys)).withColumn("target_idx", F.array("target_idx"))
-
-
-def train_epoch(
-    network: Network,
-    examples: DataFrame,
-    count: int,
-    training: Training,
-    class_weights: np.ndarray,
-    scores: Sequence[float],
-) -> Network:
-    """`network` after the epoch that follows the validation `scores`, over about `count` `examples`.
-
-    Examples have `target_idx` and `target_count`, and `features` for a head or `content` and `view_seed` for a
-    network with a body.
+    """A task's class and count loss, the weights that they are means over, their gradient, and curvature by output."""
+    totals, gradient, curvature = np.zeros(4), np.zeros(head.layer.shape), np.zeros(head.layer.shape[1])
+    rows = max(1, LOGITS_PER_BLOCK // head.layer.shape[1])
+    for block in (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows)):
+        inputs = np.column_stack([to_matrix(block["features"]), np.ones(block.num_rows)])
+        outputs, true = inputs @ head.layer, to_cells(block["target_idx"])
+        logits, miscount = outputs[:, :-1], outputs[:, -1] - block["target_count"].to_numpy()
+        if head.activation == "sigmoid":
+            weights = np.tile(class_weights, (len(logits), 1))
+            weights[true] *= 1 + positive_weight
+            loss, mass = (weighted_bce_terms(logits, true, positive_weight) @ class_weights).sum(), logits.size
+        else:
+            weights = class_weights[true[1], None]
+            loss, mass = (weights * (log_sum_exp(logits) - logits[true][:, None])).sum(), weights.sum()
+        errors = to_scores(logits, head.activation)
+        bends = weights * errors * (1 - errors)
+        errors[true] -= 1
+        totals += loss, miscount @ miscount, mass, block.num_rows
+        gradient += inputs.T @ np.column_stack([weights * errors, 2 * miscount])
+        curvature += np.append(bends.sum(axis=0), 2 * block.num_rows)
+    return np.concatenate([totals, curvature, gradient.ravel()])
+
+
+def training_loss(
+    examples: DataFrame, head: Head, training: Training, class_weights: Sequence[float] | None
+) -> Callable[[np.ndarray], Evaluation]:
+    """The loss over all `examples` as a function of the flat layer of `head`.
+
+    A sigmoid head trains on positive-weighted binary cross-entropy and a softmax head on cross-entropy, both plus a
+    share of the squared label-count error. Steps are scaled by the features' second moments and each output's
+    curvature, so that neither correlated features nor rare classes slow the descent.
     """
-    tasks = max(1, count // training.rows_per_task)
-    sharing = min(tasks, examples.sparkSession.sparkContext.defaultParallelism)
-    repeats = max(1, math.ceil(training.min_steps * training.batch_size * sharing / max(count, 1)))
-    task = partial(
-        _train_task, network=network, training=training, class_weights=class_weights, scores=scores, repeats=repeats
-    )
-    ends = np.cumsum([layer.size for layer in network.layers])
-    *sums, (seen,) = np.split(sum_over_partitions(examples.coalesce(tasks), ends[-1] + 1, task), ends)
-    if not seen:
-        return network
-    layers = tuple((total / seen).astype(np.float32).reshape(old.shape) for total, old in zip(sums, network.layers))
-    if not all(np.isfinite(layer).all() for layer in layers):
-        raise ArithmeticError(f"training of {network.name} diverged; lower the learning rate")
-    return replace(network, layers=layers)
+    classes = len(head.classes)
+    weights = np.ones(classes) if class_weights is None else np.array(class_weights, np.float64)
+    decay = np.zeros(head.layer.shape)
+    decay[:-1, :-1] = training.weight_decay / (max(classes, 1) if head.activation == "sigmoid" else 1)
+    sums = partial(_loss_sums, positive_weight=training.positive_weight, class_weights=weights)
+
+    @cache
+    def whitening() -> np.ndarray:
+        moments = second_moments(examples, head.feature_count)
+        moments /= max(moments[-1, -1], 1)
+        return np.linalg.inv(moments + CURVATURE_FLOOR * np.diag(np.where(moments.diagonal(), moments.diagonal(), 1)))
+
+    def evaluate(point: np.ndarray) -> Evaluation:
+        layer = point.reshape(head.layer.shape)
+        totals = sum_over_partitions(examples, 5 + classes + layer.size, partial(sums, head=replace(head, layer=layer)))
+        losses, masses, curvature, gradient = np.split(totals, [2, 4, 5 + classes])
+        shares = np.array([1, COUNT_LOSS_SHARE]) / np.where(masses > 0, masses, 1)
+        by_output = shares.repeat([classes, 1])
+        curvature = (curvature + CURVATURE_FLOOR * (curvature.mean() or 1)) * by_output
+        return Evaluation(
+            losses @ shares + (decay * layer**2).sum() / 2,
+            (gradient.reshape(layer.shape) * by_output + decay * layer).ravel(),
+            lambda direction: (whitening() @ direction.reshape(layer.shape) / curvature).ravel(),
+        )
+
+    return evaluate
 
 
 def train(
-    network: Network,
-    examples_of: Callable[[int], DataFrame],
-    count: int,
-    validate: Callable[[Network], tuple[Network, float]],
+    head: Head,
+    examples: DataFrame,
+    validate: Callable[[Head], tuple[float | None, float, float]],
     store: ModelStore,
     training: Training,
-    class_weights: Sequence[float],
-) -> Network:
-    """Train on `count` examples per epoch, save whenever the validation score improves, and return the saved network.
+    class_weights: Sequence[float] | None = None,
+) -> Head:
+    """Validate `head`, train it on the rows of `with_targets`, and return the best head that a validation saw.
 
-    If `store` already holds a checkpoint, training resumes from it instead of starting from `network`. `validate`
-    returns the score, and the network with anything that was tuned on the way, such as its threshold.
+    `validate` gives a head's loss, threshold and score. Every validation is stored with the optimiser's state, so a
+    run resumes after its last one, exactly as if it had not stopped, and a finished run does not train again.
     """
-    scores, best = [], -math.inf
-    if saved := store.latest():
-        if (saved.network.classes, saved.network.activation) != (network.classes, network.activation):
-            raise ValueError(f"the saved {network.name} has other classes or another activation; use a new folder")
-        network, scores, best = saved.network, saved.scores, saved.scores[-1]
-    weights = np.array(class_weights) if training.weigh_classes else np.ones(len(network.classes))
-    for epoch in range(len(scores), training.epochs):
-        network, score = validate(train_epoch(network, examples_of(epoch), count, training, weights, scores))
-        scores.append(score)
-        if saves := training.always_save or score > best:
-            store.save(network, scores)
-            best = score
-        log.info("%s, epoch %d: validation score %.4f%s", network.name, epoch, score, ", saved" if saves else "")
-    return store.network()
+
+    def record(state: np.ndarray, iteration: int, history: list[Validation]) -> Checkpoint:
+        current = replace(head, layer=state[0].reshape(head.layer.shape).astype(np.float32))
+        result = Validation.after(history, iteration, *validate(current), training.always_save)
+        log.info("%s, step %d: score %.4f%s", head.name, iteration, result.score, ", saved" * result.saved)
+        checkpoint = Checkpoint(replace(current, threshold=result.threshold), [*history, result], state)
+        store.save(checkpoint)
+        return checkpoint
+
+    last = store.latest() or record(head.layer.astype(np.float64).reshape(1, -1), 0, [])
+    if (last.head.classes, last.head.activation) != (head.classes, head.activation):
+        raise ValueError(f"the saved {head.name} has other classes or another activation; use a new folder")
+    states = descend(training_loss(examples, head, training, class_weights), last.optimiser_state)
+    while (done := last.history[-1].iteration) < training.steps:
+        steps = min(training.validate_every, training.steps - done)
+        last = record(next(islice(states, steps - 1, None)), done + steps, last.history)
+    return store.best()

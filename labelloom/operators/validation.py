@@ -1,85 +1,116 @@
-"""The trainers' validation runs over held-out images with `features` and `label_idx`."""
+"""The trainers' validation runs over held-out images with `features` and `label_idx`.
 
-from dataclasses import replace
+The trainers average losses by batch, which gives the images of a short last batch more weight.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelloom.functions.arrays import array_sum
+from labelloom.functions.arrays import array_literal
 from labelloom.functions.losses import COUNT_LOSS_SHARE
 from labelloom.functions.seeded import shuffle_key
 from labelloom.functions.targets import VALIDATION_PLACES, label_at
-from labelloom.numerics.network import Network
+from labelloom.numerics.head import Head
 from labelloom.operators.evaluation import tune_threshold
 from labelloom.operators.heads import multi_label_cases, single_label_cases
 from labelloom.operators.losses import count_error
-from labelloom.operators.ordering import number_by_digest
-from labelloom.session import materialise
+from labelloom.operators.ordering import number_by_columns, number_by_digest
+from labelloom.session import in_parallel, materialise
 
+MULTI_LABEL_BATCH = 96
+SINGLE_LABEL_BATCH = 48
 
-def _batches(cases: DataFrame, batch_size: int, *totals: Column) -> DataFrame:
-    """Cut stored cases into batches in shuffle order: per batch its `size`, mean losses `cls` and `num`, and `totals`.
 
-    The trainers average losses by batch, which gives the images of a short last batch more weight.
-    """
+def _in_batches(cases: DataFrame, batch_size: int, order: str | None = None) -> DataFrame:
+    """Add to stored rows their `batch`, cut in shuffle order or else by the column `order`."""
     if batch_size < 1:
         raise ValueError("the batch size must be at least 1")
-    numbered, _ = number_by_digest(cases, shuffle_key(), "case_no")
-    return numbered.groupBy(F.expr(f"case_no div {batch_size}")).agg(
-        F.expr("count(*) as size"), F.expr("avg(class_loss) as cls"), F.expr("avg(count_error) as num"), *totals
+    if order is None:
+        numbered, _ = number_by_digest(cases, shuffle_key(), "case_no")
+    else:
+        numbered = number_by_columns(cases, [order, "image_id"], "case_no")
+    return numbered.withColumn("batch", F.expr(f"case_no div {batch_size}"))
+
+
+def _batch_means(cases: DataFrame, class_loss: Column, *totals: Column) -> DataFrame:
+    return cases.groupBy("batch").agg(
+        F.expr("count(*) as size"), class_loss.alias("cls"), F.expr("avg(count_error) as num"), *totals
     )
 
 
-def multi_label_report(images: DataFrame, network: Network, batch_size: int, positive_weight: float) -> DataFrame:
-    """One row, none without images: batch-averaged losses, and the best threshold with its F2."""
-    scored = multi_label_cases(images, network, positive_weight)
-    cases = materialise(scored.select("image_id", "scores", "true_scores", "class_loss", count_error("true_idx")))
-    tuned = tune_threshold(cases)
-    losses = _batches(cases, batch_size).selectExpr(
+def _multi_label_losses(cases: DataFrame, batch_size: int) -> DataFrame:
+    return _batch_means(cases.select("*", count_error("true_idx")), F.avg("class_loss")).selectExpr(
         "sum(size) as cases",
         f"sum(cls + {COUNT_LOSS_SHARE}D * num) / (sum(size) / {batch_size}) as val_loss",
         "avg(cls) as cls_loss",
         "avg(num) as num_loss",
     )
-    return losses.where("cases > 0").withColumns({"threshold": F.lit(tuned.threshold), "f2": F.lit(tuned.f2)})
 
 
-def _rank_targets(images: DataFrame, network: Network) -> DataFrame:
-    """`single_label_cases` against each image's labels at the validation places."""
-    return single_label_cases(images, network, F.array(*(label_at("label_idx", place) for place in VALIDATION_PLACES)))
+def multi_label_report(
+    images: DataFrame,
+    head: Head,
+    batch_size: int,
+    positive_weight: float,
+    class_weights: Sequence[float] | None = None,
+    order: str | None = None,
+) -> DataFrame:
+    """One row, none without images: batch-averaged losses, and the best threshold with its F2."""
+    cases = materialise(multi_label_cases(images, head, positive_weight, class_weights).drop("features"))
+    tuned = tune_threshold(cases)
+    losses = _multi_label_losses(_in_batches(cases.drop("scores", "true_scores"), batch_size, order), batch_size)
+    return losses.where("cases > 0").withColumns({"threshold": F.lit(tuned.threshold), "f2": F.lit(tuned.f2)})
 
 
-def _share_in_top(k: int) -> Column:
-    """The share of an image's validation targets that rank among the best `k` classes."""
-    return F.expr(f"size(filter(ranks, rank -> rank < {k})) / size(ranks)")
+def _validation_targets() -> list[Column]:
+    return [label_at("label_idx", place) for place in VALIDATION_PLACES]
 
 
-def single_label_report(images: DataFrame, network: Network, batch_size: int) -> DataFrame:
-    """One row, none without images: top-1 and top-10 accuracy and batch-averaged losses, averaged over the targets."""
-    cases = _rank_targets(images, network).select(
-        "image_id",
-        (array_sum(F.col("entropies")) / len(VALIDATION_PLACES)).alias("class_loss"),
-        count_error("label_idx"),
-        _share_in_top(1).alias("first"),
-        _share_in_top(10).alias("near"),
-    )
-    batches = _batches(materialise(cases), batch_size, F.sum("first").alias("first"), F.sum("near").alias("near"))
-    return batches.selectExpr(
+def _single_label_figures(cases: DataFrame, class_weights: Sequence[float] | None) -> DataFrame:
+    weights = [
+        array_literal(class_weights, "double")[target] if class_weights else F.lit(1.0)
+        for target in _validation_targets()
+    ]
+    means = (F.sum(weight * F.col("entropies")[at]) / F.sum(weight) for at, weight in enumerate(weights))
+    in_top = (F.expr(f"sum(size(filter(ranks, rank -> rank < {k})) / size(ranks)) as top{k}") for k in (1, 10))
+    return _batch_means(cases.select("*", count_error("label_idx")), sum(means) / len(weights), *in_top).selectExpr(
         "sum(size) as cases",
-        "sum(first) / sum(size) as top1",
-        "sum(near) / sum(size) as top10",
+        "sum(top1) / sum(size) as top1",
+        "sum(top10) / sum(size) as top10",
         f"avg(cls) + {COUNT_LOSS_SHARE}D * avg(num) as val_loss",
         "avg(cls) as cls_loss",
         "avg(num) as num_loss",
-    ).where("cases > 0")
+    )
+
+
+def single_label_report(
+    images: DataFrame, head: Head, batch_size: int, class_weights: Sequence[float] | None = None
+) -> DataFrame:
+    """One row, none without images: top-1 and top-10 accuracy and batch-averaged losses, averaged over the targets."""
+    cases = materialise(single_label_cases(images, head, F.array(*_validation_targets())).drop("features"))
+    return _single_label_figures(_in_batches(cases, batch_size), class_weights).where("cases > 0")
 
 
-def validation_score(images: DataFrame, network: Network) -> tuple[Network, float]:
-    """The score that decides on a checkpoint: top-10 accuracy for softmax, and F2 at the best threshold for sigmoid.
+def validator(
+    images: DataFrame, activation: str, positive_weight: float, class_weights: Sequence[float] | None
+) -> Callable[[Head], tuple[float | None, float, float]]:
+    """What a training run calls for a head's validation loss, threshold and score on the stored `images`.
 
-    A sigmoid network is returned with that threshold.
+    The score is the F2 at the best threshold for a sigmoid head, and the top-10 accuracy for a softmax head.
     """
-    if network.activation == "softmax":
-        return network, _rank_targets(images, network).agg(F.avg(_share_in_top(10))).first()[0] or 0.0
-    tuned = tune_threshold(multi_label_cases(images, network))
-    return replace(network, threshold=tuned.threshold), tuned.f2
+    batch_size = MULTI_LABEL_BATCH if activation == "sigmoid" else SINGLE_LABEL_BATCH
+    batched = materialise(_in_batches(images, batch_size))
+
+    def validate(head: Head) -> tuple[float | None, float, float]:
+        if activation == "softmax":
+            cases = single_label_cases(batched, head, F.array(*_validation_targets()))
+            figures = _single_label_figures(cases, class_weights).first()
+            return figures.val_loss, head.threshold, figures.top10 or 0.0
+        cases = multi_label_cases(batched, head, positive_weight, class_weights)
+        losses = _multi_label_losses(cases, batch_size)
+        figures, tuned = in_parallel(images.sparkSession, losses.first, lambda: tune_threshold(cases))
+        return figures.val_loss, tuned.threshold, tuned.f2
+
+    return validate

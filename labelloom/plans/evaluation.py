@@ -19,15 +19,15 @@ from labelloom.sources.tables import arrow_schema
 PER_MODEL = ("model_name",)
 
 
-def _sigmoid_scores(project: Project, models: Sequence[str] | None = None) -> DataFrame:
-    return project.tuning_outputs(models).withColumn("scores", F.transform("logits", sigmoid))
+def _sigmoid_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Project(spark, data_dir, activation="sigmoid").tuning_cases()
 
 
 def fbeta_at_thresholds(
     spark: SparkSession, data_dir: str, *, thresholds: Sequence[float] = STANDARD_THRESHOLDS
 ) -> DataFrame:
     """Score the sigmoids of every model by image-averaged F0.5, F1 and F2 at a few thresholds."""
-    outcomes = evaluation.outcomes_at(as_cases(_sigmoid_scores(Project(spark, data_dir))), PER_MODEL, thresholds)
+    outcomes = evaluation.outcomes_at(_sigmoid_cases(spark, data_dir), PER_MODEL, thresholds)
     means = [evaluation.mean_fbeta(beta).alias(name) for name, beta in (("f_half", 0.5), ("f1", 1), ("f2", 2))]
     return outcomes.groupBy("model_name", "threshold").agg(F.count("*").alias("cases"), *means)
 
@@ -36,7 +36,7 @@ def confusion_at_thresholds(
     spark: SparkSession, data_dir: str, *, thresholds: Sequence[float] = STANDARD_THRESHOLDS
 ) -> DataFrame:
     """Count the right and wrong labels that the sigmoids of every model predict at a few thresholds."""
-    outcomes = evaluation.outcomes_at(as_cases(_sigmoid_scores(Project(spark, data_dir))), PER_MODEL, thresholds)
+    outcomes = evaluation.outcomes_at(_sigmoid_cases(spark, data_dir), PER_MODEL, thresholds)
     return outcomes.groupBy("model_name", "threshold").agg(*evaluation.confusion_totals())
 
 
@@ -57,11 +57,13 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.best_thresholds(Project(spark, data_dir).tuning_cases(), PER_MODEL)
 
 
-def per_class_thresholds(spark: SparkSession, data_dir: str, *, model: str = "slice_lo") -> DataFrame:
-    """Tune one sigmoid threshold per class, class after class, to raise the image-averaged F2."""
-    project = Project(spark, data_dir)
+def per_class_thresholds(
+    spark: SparkSession, data_dir: str, *, model: str = "slice_lo", activation: str = "sigmoid"
+) -> DataFrame:
+    """Tune one threshold per class, class after class, to raise the image-averaged F2."""
+    project = Project(spark, data_dir, activation=activation)
     classes = load_class_lists(project["model_heads"], [model])[model]
-    tuned = tune_class_thresholds(_sigmoid_scores(project, [model]), len(classes))
+    tuned = tune_class_thresholds(project.tuning_cases([model]), len(classes))
     schema = arrow_schema("class_idx int, label_code string, threshold double, f2_after double")
     rows = pa.table([range(len(classes)), classes, *tuned], schema) if tuned else schema.empty_table()
     return spark.createDataFrame(rows)
@@ -96,7 +98,8 @@ def ensemble_threshold_tuning(
     """Compare all ensembles of some models, each at its own best threshold."""
     project = Project(spark, data_dir)
     classes = outputs.common_classes(load_class_lists(project["model_heads"], models))
-    images = outputs.scored_by_all(project.mean_scores(models), models)
+    own = project.outputs(models).join(broadcast_if_small(project["tuning_labels"]), "image_id", "left_semi")
+    images = outputs.scored_by_all(outputs.mean_scores(own, project["model_heads"]), models)
     labelled = evaluation.with_true_labels(images, project["tuning_labels"], array_literal(classes, "string"))
     return evaluation.best_thresholds(as_cases(outputs.mean_over_each_subset(labelled, models)), ["members"])
 

@@ -1,37 +1,69 @@
-"""Jobs that end in a submission. Each writes it under `submission` in the order of the test image list."""
+"""Jobs that end in a submission, in the order of the test image list.
+
+Unless a job says that it writes one file, it writes CSV parts under `submission`, which `export_prediction` joins.
+"""
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelloom.functions.arrays import array_literal
 from labelloom.functions.scores import indexes_above
-from labelloom.numerics.network import Network
+from labelloom.functions.seeded import DEFAULT_SEED
+from labelloom.functions.text import TEST_FOLDER, image_id_of
+from labelloom.numerics.head import Head
+from labelloom.numerics.views import PLAIN_PASS
 from labelloom.operators import submissions
-from labelloom.operators.evaluation import LOWEST_THRESHOLD, best_thresholds, tune_threshold
-from labelloom.operators.heads import multi_label_cases, with_best_classes, with_classes_above
-from labelloom.operators.outputs import common_classes, mean_over_models, mean_scores
+from labelloom.operators.class_thresholds import START_THRESHOLD, tune_class_thresholds
+from labelloom.operators.evaluation import LOWEST_THRESHOLD, TunedThreshold, best_thresholds, tune_threshold
+from labelloom.operators.heads import multi_label_cases, with_best_classes, with_classes_above, with_head_scores
+from labelloom.operators.labels import look_up_codes
+from labelloom.operators.outputs import (
+    MAX_GATHERED_PASSES,
+    common_classes,
+    mean_over_models,
+    mean_over_views,
+    mean_scores,
+)
+from labelloom.operators.pictures import extract_features, unusable_pictures
 from labelloom.operators.submissions import fill_submission, label_string
 from labelloom.plans.project import DEFAULT_ENSEMBLE, MULTI_LABEL_LIMIT, Project
-from labelloom.session import fresh_folder, in_parallel
-from labelloom.sizing import narrow_early
-from labelloom.sources.model_store import load_class_lists, load_head
+from labelloom.session import fresh_folder, in_parallel, materialise
+from labelloom.sizing import broadcast_if_small, narrow_early
+from labelloom.sources.model_store import load_body, load_class_lists, load_head
 from labelloom.sources.score_store import ScoreStore, model_folder
 from labelloom.sources.storage import report
 from labelloom.sources.submission_files import (
     SUBMISSION_COLUMNS,
     export_single_files,
+    export_submission,
     read_submission_files,
+    read_submission_parts,
     write_submission,
 )
+from labelloom.sources.tables import arrow_schema, write_table
 
 log = logging.getLogger(__name__)
 
 # How many images the check and development modes look at.
 PREVIEW_IMAGES = 10
+PREVIEW_PICTURES = 256
+
+TUNED_SCHEMA = "threshold double, f2 double, cases bigint"
+CLASS_THRESHOLD_SCHEMA = "class_idx int, label_code string, threshold double"
+
+
+@dataclass(frozen=True)
+class Mode:
+    """How far a job goes. `tune_only` stops at the threshold, and `check` shows the first lines but submits none."""
+
+    tune_only: bool = False
+    check: bool = False
 
 
 def _labels_above(classes: Sequence[str], threshold: float) -> Column:
@@ -43,26 +75,39 @@ def _submit(lines: DataFrame, output_dir: str | None) -> DataFrame:
     return write_submission(lines, f"{output_dir}/submission").select(*SUBMISSION_COLUMNS)
 
 
+def _preview(lines: DataFrame, count: int = PREVIEW_IMAGES) -> DataFrame:
+    return lines.orderBy("row_no").limit(count)
+
+
+def _reported(spark: SparkSession, output_dir: str, model: str, tuned: TunedThreshold) -> DataFrame:
+    """Report a threshold, and give it as the one row that a tune-only run returns."""
+    report(spark, output_dir, model=model, **tuned._asdict())
+    return spark.createDataFrame(pa.Table.from_pylist([tuned._asdict()], arrow_schema(TUNED_SCHEMA)))
+
+
 def _store_and_submit(
     project: Project,
     output_dir: str | None,
-    model: str,
-    classes: Sequence[str],
+    head: Head,
     passes: int | None,
-    choose_threshold: Callable[[], dict],
+    tune: Callable[[], TunedThreshold],
+    mode: Mode,
 ) -> DataFrame:
-    """Store a model's mean scores while `choose_threshold` works out the figures to report, and then submit."""
+    """Store a model's mean scores while `tune` works out the threshold, and then submit."""
     spark, output_dir = project.spark, output_dir or fresh_folder(project.spark, "prediction")
+    if mode.tune_only:
+        return _reported(spark, output_dir, head.name, tune())
     store = ScoreStore(spark, f"{output_dir}/scores")
-    store_scores = partial(store.write, project.mean_scores([model], passes), {model: classes})
-    figures, _ = in_parallel(spark, choose_threshold, store_scores)
-    report(spark, output_dir, model=model, **figures)
-    threshold = float(figures["threshold"])
-    lines = fill_submission(project["sample_submission"], store.read([model]), _labels_above(classes, threshold))
-    return _submit(lines, output_dir).withColumn("threshold", F.lit(threshold))
+    store_scores = partial(store.write, project.mean_scores([head.name], passes), {head.name: head.classes})
+    tuned, _ = in_parallel(spark, tune, store_scores)
+    _reported(spark, output_dir, head.name, tuned)
+    labels = _labels_above(head.classes, tuned.threshold)
+    lines = fill_submission(project["sample_submission"], store.read([head.name]), labels)
+    shown = _preview(lines).select(*SUBMISSION_COLUMNS) if mode.check else _submit(lines, output_dir)
+    return shown.withColumn("threshold", F.lit(tuned.threshold))
 
 
-def _lines_by_head(project: Project, head: Network, predict: Callable[[DataFrame, Network], DataFrame]) -> DataFrame:
+def _lines_by_head(project: Project, head: Head, predict: Callable[[DataFrame, Head], DataFrame]) -> DataFrame:
     listed = project["sample_submission"]
     predictions = predict(project.with_features(listed.select("image_id"), head), head)
     return fill_submission(listed, predictions, label_string(head.classes, F.col("predicted_idx")))
@@ -74,22 +119,26 @@ def predict_submission(
     output_dir: str | None = None,
     *,
     model: str = "net_a",
+    activation: str = "softmax",
     passes: int | None = None,
     threshold: float | None = None,
+    mode: Mode = Mode(),
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Average a model's augmentation passes, store the scores for later ensembles, and write the submission.
 
-    Unless a `threshold` is given, it is tuned on the held-out training images and reported with its F2.
+    Unless a `threshold` is given, it is tuned on the held-out training images and reported with its F2. Those come from
+    `prepared_dir`, the output folder of `prepare_labels`, if it is given.
     """
-    project = Project(spark, data_dir)
+    project = Project(spark, data_dir, prepared_dir, activation)
     head = load_head(project["model_heads"], model)
 
-    def choose_threshold() -> dict:
+    def tune() -> TunedThreshold:
         if threshold is not None:
-            return {"threshold": threshold}
-        return tune_threshold(multi_label_cases(project.held_out_images(head, MULTI_LABEL_LIMIT), head))._asdict()
+            return TunedThreshold(float(threshold))
+        return tune_threshold(multi_label_cases(project.held_out_images(head, MULTI_LABEL_LIMIT), head))
 
-    return _store_and_submit(project, output_dir, model, head.classes, passes, choose_threshold)
+    return _store_and_submit(project, output_dir, head, passes, tune, mode)
 
 
 def predict_submission_from_tuning(
@@ -98,16 +147,107 @@ def predict_submission_from_tuning(
     output_dir: str | None = None,
     *,
     model: str = "net_a",
+    activation: str = "softmax",
     passes: int | None = None,
+    mode: Mode = Mode(),
 ) -> DataFrame:
     """Predict as `predict_submission` does, with the threshold tuned on the tuning labels."""
-    project = Project(spark, data_dir)
-    classes = load_class_lists(project["model_heads"], [model])[model]
+    project = Project(spark, data_dir, activation=activation)
+    head, cases = load_head(project["model_heads"], model), project.tuning_cases([model])
+    return _store_and_submit(project, output_dir, head, passes, partial(tune_threshold, cases), mode)
+
+
+def predict_from_pictures(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    body: str = "body_a",
+    model: str = "net_a",
+    activation: str = "softmax",
+    passes: int = 4,
+    seed: int = DEFAULT_SEED,
+    threshold: float | None = None,
+    files_table: str = "scene_files",
+    mode: Mode = Mode(),
+) -> DataFrame:
+    """From JPEG files to the one file `submission.csv`: run a saved network over all passes of the test pictures.
 
-    def choose_threshold() -> dict:
-        return tune_threshold(project.tuning_cases([model]))._asdict()
+    Unless a `threshold` is given, it is tuned on the plain pass of the soundly labelled tuning pictures. The mean
+    `scores` are stored for later ensembles; `plain_scores` is the mean of the plain and the mirrored pass alone. Listed
+    images without a usable picture have neither, and go to `unusable_pictures` with the reason.
+    """
+    if not 0 < passes <= MAX_GATHERED_PASSES:
+        raise ValueError(f"there must be from 1 to {MAX_GATHERED_PASSES} passes")
+    project = Project(spark, data_dir, activation=activation)
+    head, open_body = load_head(project["model_heads"], model), load_body(project["network_bodies"], body)
+    output_dir, listed = output_dir or fresh_folder(spark, "prediction"), project["sample_submission"]
 
-    return _store_and_submit(project, output_dir, model, classes, passes, choose_threshold)
+    def features_of(images: DataFrame, count: int) -> DataFrame:
+        features = extract_features(project.test_files(images, files_table), open_body, range(count), seed)
+        return features.select(image_id_of().alias("image_id"), "tta_pass", "fault", "features")
+
+    def tune() -> TunedThreshold:
+        if threshold is not None:
+            return TunedThreshold(float(threshold))
+        tuning = look_up_codes(project["tuning_labels"], project.per_class(project["trainable_classes"]))
+        sound = broadcast_if_small(tuning.where("reason is null"), bound=project["tuning_labels"])
+        pictured = features_of(sound, 1).where("fault is null").join(project.tuning_images(head.classes), "image_id")
+        return tune_threshold(multi_label_cases(pictured, head))
+
+    if mode.tune_only:
+        return _reported(spark, output_dir, model, tune())
+    listed = _preview(listed, PREVIEW_PICTURES) if mode.check else listed
+    tuned, features = in_parallel(spark, tune, lambda: materialise(features_of(listed, passes)))
+    _reported(spark, output_dir, model, tuned)
+    scored = materialise(mean_over_views(with_head_scores(features.where("fault is null"), head)))
+    labels = _labels_above(head.classes, tuned.threshold)
+    lines = listed.drop("labels").join(scored, "image_id", "left").withColumn("labels", labels)
+    if not mode.check:
+        unusable = unusable_pictures(listed, features.where(F.col("tta_pass") == PLAIN_PASS), TEST_FOLDER)
+        means = scored.drop("plain_scores").withColumn("model_name", F.lit(model))
+        in_parallel(
+            spark,
+            partial(write_table, unusable, f"{output_dir}/unusable_pictures"),
+            partial(ScoreStore(spark, f"{output_dir}/scores").write, means, {model: head.classes}),
+            partial(export_submission, lines, output_dir),
+        )
+    return lines.select("image_id", "plain_scores", "scores", F.lit(tuned.threshold).alias("threshold"), "labels")
+
+
+def class_threshold_submission(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "slice_lo",
+    activation: str = "sigmoid",
+    mode: Mode = Mode(),
+) -> DataFrame:
+    """Tune one threshold per class, apply them to the test images, and write the one file `submission.csv`.
+
+    The thresholds are stored as `class_thresholds`, which is also what a tune-only run returns; without tuning cases
+    they all keep their starting value. The lines are returned as read back, with the F2 that tuning reached.
+    """
+    project = Project(spark, data_dir, activation=activation)
+    classes = load_class_lists(project["model_heads"], [model])[model]
+    tuned = tune_class_thresholds(project.tuning_cases([model]), len(classes))
+    thresholds = tuned.thresholds.tolist() if tuned else [START_THRESHOLD] * len(classes)
+    f2, output_dir = tuned and float(tuned.f2_after[-1]), output_dir or fresh_folder(spark, "prediction")
+    rows = pa.table([range(len(classes)), classes, thresholds], arrow_schema(CLASS_THRESHOLD_SCHEMA))
+    stored = write_table(spark.createDataFrame(rows).coalesce(1), f"{output_dir}/class_thresholds")
+    report(spark, output_dir, model=model, f2=f2)
+    if mode.tune_only:
+        return stored
+
+    margins = F.zip_with("scores", array_literal(thresholds, "double"), lambda score, own: score - own)
+    labels = label_string(classes, indexes_above(margins, 0.0))
+    lines = fill_submission(project["sample_submission"], project.mean_scores([model]), labels)
+    if mode.check:
+        lines = _preview(lines).withColumn("line_no", F.expr("bigint(row_number() over (order by row_no))"))
+    else:
+        lines = read_submission_files(spark, [export_submission(lines, output_dir)])
+    return lines.select("image_id", "line_no", "labels", F.lit(f2).cast("double").alias("tuning_f2"))
 
 
 def fixed_threshold_submission(
@@ -124,7 +264,7 @@ def fixed_threshold_submission(
     classes = load_class_lists(project["model_heads"], [model])[model]
     listed, outputs = project["sample_submission"], project.outputs([model])
     if development:
-        listed = listed.orderBy("row_no").limit(PREVIEW_IMAGES)
+        listed = _preview(listed)
         outputs = narrow_early(outputs, listed, "image_id")
     scores = mean_scores(outputs, project["model_heads"])
     return _submit(fill_submission(listed, scores, _labels_above(classes, threshold)), output_dir)
@@ -155,7 +295,7 @@ def ensemble_submission(
         store.write(project.mean_scores(models), class_lists)
     lines = fill_submission(project["sample_submission"], mean_over_models(store.read(models)), labels)
     if check:
-        return lines.orderBy("row_no").limit(PREVIEW_IMAGES).select(*SUBMISSION_COLUMNS)
+        return _preview(lines).select(*SUBMISSION_COLUMNS)
     return _submit(lines, output_dir)
 
 
@@ -191,8 +331,8 @@ def softmax_submission(
     threshold: float = 0.03,
 ) -> DataFrame:
     """Apply a head to the test images' features, and submit the classes whose softmax lies above a threshold."""
-    project = Project(spark, data_dir)
-    head = replace(load_head(project["model_heads"], model), activation="softmax")
+    project = Project(spark, data_dir, activation="softmax")
+    head = load_head(project["model_heads"], model)
     return _submit(_lines_by_head(project, head, partial(with_classes_above, threshold=threshold)), output_dir)
 
 
@@ -244,3 +384,9 @@ def export_submissions(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write each submission as one ordered CSV file that is ready for upload, and read the files back as text."""
     paths = export_single_files(Project(spark, data_dir)["submissions"], output_dir or fresh_folder(spark, "export"))
     return read_submission_files(spark, paths)
+
+
+def export_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the parts that a prediction job wrote to its output folder `data_dir` into the file `submission.csv`."""
+    path = export_submission(read_submission_parts(spark, f"{data_dir}/submission"), data_dir)
+    return read_submission_files(spark, [path]).drop("file_name")

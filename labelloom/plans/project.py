@@ -1,23 +1,25 @@
 """The input tables of one data folder, and the derived tables that many jobs start from."""
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import array_literal
-from labelloom.functions.text import TEST_FOLDER, picture_path
+from labelloom.functions.text import TEST_FOLDER, picture_path, split_codes
 from labelloom.functions.weights import inverse_frequency_weight
-from labelloom.numerics.network import Network
+from labelloom.numerics.head import Head, check_activation
 from labelloom.operators import classes, heads, labels
 from labelloom.operators.classes import ClassSlice
 from labelloom.operators.evaluation import as_cases, index_labels
 from labelloom.operators.outputs import mean_scores, plain_outputs, with_scores
 from labelloom.operators.pictures import jpeg_files
-from labelloom.operators.splits import split_images
+from labelloom.operators.splits import split_images, split_numbered
+from labelloom.session import materialise
 from labelloom.sizing import broadcast_if_small, spread
+from labelloom.sources.csv_files import read_csv
 from labelloom.sources.tables import read_table
 
 # The most labels that an image may have to serve the multi-label and the single-label trainer.
@@ -32,13 +34,31 @@ def stack(tag: str, names: Iterable[str], rows_of: Callable[[str], DataFrame]) -
     return reduce(DataFrame.unionByName, (rows_of(name).select(F.lit(name).alias(tag), "*") for name in names))
 
 
+def _as_verdicts(images: DataFrame, *keys: str) -> DataFrame:
+    return images.select(*keys, F.posexplode("labels").alias("row_no", "label_code"))
+
+
 class Project:
-    """A data folder. `project[name]` is an input table."""
+    """A data folder. `project[name]` is an input table.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With `prepared_dir`, the output folder of `prepare_labels`, images and class counts come from there and no raw
+    verdict is read. An `activation` takes the place of every model's own.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, prepared_dir: str | None = None, activation: str | None = None
+    ):
         self.spark = spark
-        self._data_dir = data_dir
+        self._data_dir, self._prepared_dir = data_dir, prepared_dir
         self._tables: dict[str, DataFrame] = {}
+        if activation is not None:
+            check_activation(activation)
+            self._tables["model_heads"] = self["model_heads"].withColumn("activation", F.lit(activation))
+
+    @cached_property
+    def _prepared_images(self) -> DataFrame:
+        profile = self.spark.read.parquet(f"{self._prepared_dir}/rarity_profile")
+        return split_numbered(profile.withColumn("labels", split_codes("labels")), profile.count())
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
@@ -52,9 +72,12 @@ class Project:
     def label_counts(self, cls_type: str) -> DataFrame:
         """`label_code` and `counts` of everything that occurs in the labels of `cls_type`."""
         classes.check_class_type(cls_type)
-        if cls_type == "trainable":
-            return classes.count_verdicts(self["human_labels"])
-        return classes.count_codes(self["tuning_labels"])
+        if cls_type == "tuning":
+            return classes.count_codes(self["tuning_labels"])
+        if self._prepared_dir:
+            columns = {"label_code": "string", "counts": "bigint"}
+            return read_csv(self.spark, f"{self._prepared_dir}/class_counts", columns, keep_text=True)
+        return classes.count_verdicts(self["human_labels"])
 
     def class_counts(self, cls_type: str) -> DataFrame:
         """The label counts of the trainable classes."""
@@ -68,11 +91,16 @@ class Project:
         """`label_code` and `class_idx` of a slice, ready for a join."""
         return self.per_class(classes.cut_slice(self.ranking(class_slice.cls_type), class_slice).drop("counts"))
 
-    def slice_classes(self, class_slice: ClassSlice) -> dict[str, float]:
-        """The codes of a slice in class order, each with its loss weight: what a model keeps of its classes."""
+    def slice_classes(self, class_slice: ClassSlice) -> list[str]:
+        """The codes of a slice in class order: what a model keeps of its classes."""
         members = classes.cut_slice(self.ranking(class_slice.cls_type), class_slice)
-        rows = members.select("class_idx", "label_code", inverse_frequency_weight("counts")).collect()
-        return {code: weight for _, code, weight in sorted(rows)}
+        return [code for _, code in sorted(members.select("class_idx", "label_code").collect())]
+
+    def class_weights(self, head: Head) -> list[float]:
+        """The loss weight of each of a head's classes, by its count in the labels of the head's class type."""
+        counts = self.index_of(head.classes).join(self.label_counts(head.cls_type), "label_code", "left")
+        weights = counts.select("class_idx", inverse_frequency_weight("counts"))
+        return [weight for _, weight in sorted(weights.collect())]
 
     def index_of(self, codes: Iterable[str]) -> DataFrame:
         """`label_code` and `class_idx` of a model's class list, ready for a join."""
@@ -83,25 +111,42 @@ class Project:
     def verdicts(self, index: DataFrame | None = None, counted: bool = False) -> DataFrame:
         """The verdicts that label an image, with their `class_idx` in `index`, if any, and their class's `counts`."""
         known = self.class_counts("trainable") if counted else self["trainable_classes"]
-        verdicts = labels.positive_verdicts(self["human_labels"], self.per_class(known))
+        if self._prepared_dir:
+            verdicts = _as_verdicts(self._prepared_images, "image_id").join(self.per_class(known), "label_code")
+        else:
+            verdicts = labels.positive_verdicts(self["human_labels"], self.per_class(known))
         return verdicts if index is None else verdicts.join(index, "label_code", "left")
 
     def examples(self, index: DataFrame, max_labels: int, counted: bool = False) -> DataFrame:
         """The images with at most `max_labels` labels: their `subset`, `label_idx` in `index`, and rarity features."""
         label_idx = labels.in_row_order("class_idx").alias("label_idx")
+        if self._prepared_dir:
+            keys = ["image_id", "subset", *(["avg_counts", "rare_counts"] if counted else [])]
+            verdicts = _as_verdicts(self._prepared_images.where(F.col("obj_num") <= max_labels), *keys)
+            images = verdicts.join(index, "label_code", "left").groupBy(keys).agg(label_idx)
+            # Sampling by rarity reads the images several times; other jobs push their subset down to the scan.
+            return materialise(images) if counted else images
         rarities = labels.rarity_features() if counted else []
         images = labels.fold_up_to(self.verdicts(index, counted), max_labels, label_idx, *rarities)
         return split_images(images.drop("obj_num", "total_counts")).where("eligible").drop("eligible")
 
+    def training_labels(self, max_labels: int) -> DataFrame:
+        """The training images with at most `max_labels` labels, with their `labels` and rarity features."""
+        if self._prepared_dir:
+            return self._prepared_images.where(f"obj_num <= {max_labels:d} and subset = 'train'")
+        aggregates = [labels.in_row_order("label_code").alias("labels"), *labels.rarity_features()]
+        images = split_images(labels.fold_up_to(self.verdicts(counted=True), max_labels, *aggregates))
+        return images.where("eligible and subset = 'train'")
+
     def tuning_images(self, codes: Iterable[str]) -> DataFrame:
         """The tuning images with their `label_idx` and `true_idx` in a model's class list."""
         return index_labels(self["tuning_labels"], array_literal(codes, "string")).drop("labels")
 
-    def with_features(self, images: DataFrame, head: Network) -> DataFrame:
+    def with_features(self, images: DataFrame, head: Head) -> DataFrame:
         """Those of `images` that `head` can score, with their `features`."""
         return heads.with_features(images, self["image_features"], head.feature_count)
 
-    def held_out_images(self, head: Network, max_labels: int) -> DataFrame:
+    def held_out_images(self, head: Head, max_labels: int) -> DataFrame:
         """The validation images that `head` can score, with `features` and their `label_idx` among its classes."""
         return self.with_features(self.examples(self.index_of(head.classes), max_labels).where("subset = 'val'"), head)
 
@@ -114,13 +159,10 @@ class Project:
         """The JPEG files of `folder`, or of all folders, ready for decoding."""
         return spread(jpeg_files(self["image_files"], folder), "file_path")
 
-    def listed_paths(self) -> DataFrame:
-        """`image_id` and `file_path` of the test images to predict."""
-        return self["sample_submission"].select("image_id", picture_path(TEST_FOLDER).alias("file_path"))
-
-    def listed_only(self, rows: DataFrame) -> DataFrame:
-        """The rows whose `file_path` is that of a test image to predict."""
-        return rows.join(broadcast_if_small(self.listed_paths()), "file_path", "left_semi")
+    def test_files(self, images: DataFrame, table: str = "image_files") -> DataFrame:
+        """The files of the test images in `images`, ready for decoding. Other files are dropped before that."""
+        files, paths = jpeg_files(self[table], TEST_FOLDER), images.select(picture_path(TEST_FOLDER).alias("file_path"))
+        return spread(files.join(broadcast_if_small(paths, images), "file_path", "left_semi"), "file_path", files)
 
     def outputs(self, models: Sequence[str] | None = None, passes: int | None = None) -> DataFrame:
         """The raw outputs of `models` in their first `passes` passes; of all, where None."""

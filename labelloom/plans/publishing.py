@@ -6,40 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelloom.functions.seeded import DEFAULT_SEED
-from labelloom.functions.text import TEST_FOLDER, image_id_of
-from labelloom.numerics.network import Network
+from labelloom.functions.text import image_id_of
+from labelloom.numerics.head import Head
 from labelloom.numerics.views import PLAIN_PASS
 from labelloom.operators.heads import with_logits
 from labelloom.operators.pictures import extract_features
 from labelloom.plans.project import Project
-from labelloom.sources.model_store import ModelStore, as_row, load_class_lists
+from labelloom.sources.model_store import Checkpoint, ModelStore, as_row, load_body, load_class_lists
 from labelloom.sources.tables import append_rows, has_table
 
 
-def _test_features(project: Project, network: Network, passes: int, seed: int) -> DataFrame:
-    if not network.has_body:
-        listed = project["sample_submission"].select("image_id", F.lit(PLAIN_PASS).alias("tta_pass"))
-        return project.with_features(listed, network)
-    files = project.picture_files(TEST_FOLDER)
-    features = extract_features(files, network.open_body, range(passes), seed, network.input_size)
-    return project.listed_only(features).withColumn("image_id", image_id_of())
+def _test_features(project: Project, head: Head, body: str | None, passes: int, seed: int) -> DataFrame:
+    listed = project["sample_submission"]
+    if body is None:
+        return project.with_features(listed.select("image_id", F.lit(PLAIN_PASS).alias("tta_pass")), head)
+    open_body = load_body(project["network_bodies"], body)
+    features = extract_features(project.test_files(listed), open_body, range(passes), seed)
+    return features.where("fault is null").withColumn("image_id", image_id_of())
 
 
 def publish_model(
-    spark: SparkSession, data_dir: str, *, network_path: str, name: str, passes: int = 4, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_dir: str,
+    name: str,
+    body: str | None = None,
+    passes: int = 4,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Score the test images with a trained model, and add its outputs and its head to the data folder as `name`.
+    """Score the test images with the best head of a training run, and add both to the data folder as `name`.
 
-    A network with a body scores `passes` passes of the pictures, and a head alone scores the stored features. The head
+    Behind a `body` the head scores `passes` passes of the pictures, and alone it scores the stored features. The head
     is added last, so a stopped run can be repeated: outputs that it had already added then count as copies.
     `model_outputs` and `model_heads` must be folders, or not exist yet.
     """
     project = Project(spark, data_dir)
     if has_table(spark, data_dir, "model_heads") and name in load_class_lists(project["model_heads"]):
         raise ValueError(f"there already is a model {name}")
-    network = replace(ModelStore(spark, network_path).network(), name=name)
-    outputs = with_logits(_test_features(project, network, passes, seed), network)
+    head = replace(ModelStore(spark, run_dir).best(), name=name)
+    outputs = with_logits(_test_features(project, head, body, passes, seed), head)
     outputs = outputs.withColumns({"model_name": F.lit(name), "scored_at": F.localtimestamp()})
     append_rows(outputs, data_dir, "model_outputs")
-    append_rows(as_row(spark, network), data_dir, "model_heads")
+    append_rows(as_row(spark, Checkpoint(head)), data_dir, "model_heads")
     return project.outputs([name])

@@ -44,7 +44,7 @@ class LabelProfiles:
         self.counts.upsert(totals.selectExpr("label_code", "gain + coalesce(counts, 0) as counts"), number)
 
         verdicts = positive_verdicts(delivery, broadcast_if_small(self._trainable))
-        counts = broadcast_if_small(self.counts.read().drop(VERSION), bound=self._trainable)
+        counts = dict(self.counts.read().drop(VERSION).collect())
         merged = merge_verdicts(self.profiles.read(before=number), verdicts, counts)
         self.profiles.upsert(merged.where("status <> 'unchanged'"), number)
 

@@ -1,4 +1,7 @@
-"""Training samples that give rare classes more weight than they have in the labels."""
+"""Training samples that give rare classes more weight than they have in the labels.
+
+With `prepared_dir`, the output folder of `prepare_labels`, a job reads no raw verdicts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,24 +10,16 @@ from labelloom.functions.arrays import array_literal, take
 from labelloom.functions.seeded import DEFAULT_SEED
 from labelloom.functions.targets import multi_label_target, single_label_target
 from labelloom.functions.weights import inverse_frequency_weight
-from labelloom.operators.balancing import Balance, fold_shown_classes, sample_balanced
+from labelloom.operators.balancing import Balance, fold_shown_classes, labels_in_order, sample_balanced
 from labelloom.operators.classes import ClassSlice
-from labelloom.operators.labels import fold_up_to, in_row_order, rarity_features
 from labelloom.operators.sampling import DRAWS_PER_EPOCH, draw_epochs, epoch_reach, with_draw_counts
 from labelloom.operators.splits import split_images
 from labelloom.plans.project import MULTI_LABEL_LIMIT, SINGLE_LABEL_LIMIT, Project
 from labelloom.session import fresh_folder
-from labelloom.sizing import broadcast_if_at_most, spread
+from labelloom.sizing import broadcast_if_at_most
 from labelloom.sources.storage import report
 
 
-def _eligible_images(project: Project, max_labels: int) -> DataFrame:
-    """The training images with at most `max_labels` labels, with their `labels` and rarity features."""
-    aggregates = [in_row_order("label_code").alias("labels"), *rarity_features()]
-    images = split_images(fold_up_to(project.verdicts(counted=True), max_labels, *aggregates))
-    return images.where("eligible and subset = 'train'")
-
-
 def multi_label_epoch(
     spark: SparkSession,
     data_dir: str,
@@ -34,9 +29,10 @@ def multi_label_epoch(
     draws: int = DRAWS_PER_EPOCH,
     epoch: int = 0,
     seed: int = DEFAULT_SEED,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Build one epoch of the multi-label trainer: split, filter, resample by rarity and encode the targets."""
-    project = Project(spark, data_dir)
+    project = Project(spark, data_dir, prepared_dir)
     images = project.examples(project.slice_index(class_slice), max_labels, counted=True)
     sample = draw_epochs(images.where("subset = 'train'"), [epoch], draws, seed)
     return sample.select("draw_no", "image_id", "weight_column", *multi_label_target())
@@ -51,9 +47,10 @@ def single_label_epoch(
     draws: int = DRAWS_PER_EPOCH,
     epoch: int = 0,
     seed: int = DEFAULT_SEED,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Build one epoch of the single-label trainer: resample a slice's images by rarity and pick a label per draw."""
-    project = Project(spark, data_dir)
+    project = Project(spark, data_dir, prepared_dir)
     images = project.examples(project.slice_index(class_slice), max_labels, counted=True)
     sample = draw_epochs(images.where("subset = 'train' and size(label_idx) > 0"), [epoch], draws, seed)
     return sample.select("draw_no", "image_id", "weight_column", *single_label_target(seed, "epoch", "draw_no"))
@@ -69,6 +66,7 @@ def resample_epochs(
     max_labels: int = MULTI_LABEL_LIMIT,
     draws: int = DRAWS_PER_EPOCH,
     seed: int = DEFAULT_SEED,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Draw and store freshly resampled epochs, and show how much of the training set they reach.
 
@@ -77,7 +75,7 @@ def resample_epochs(
     if not 0 <= start_epoch < epochs:
         raise ValueError(f"epoch {start_epoch} is not among the {epochs} epochs")
     path = f"{output_dir or fresh_folder(spark, 'resample_epochs')}/epochs"
-    images = _eligible_images(Project(spark, data_dir), max_labels)
+    images = Project(spark, data_dir, prepared_dir).training_labels(max_labels)
     samples = draw_epochs(images, range(start_epoch, epochs), draws, seed)
     samples = samples.select("draw_no", "image_id", "weight_column", "labels", "epoch")
     samples.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path)
@@ -103,9 +101,10 @@ def sample_class_counts(
     max_labels: int = MULTI_LABEL_LIMIT,
     draws: int = DRAWS_PER_EPOCH,
     seed: int = DEFAULT_SEED,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Show how resampling changes class frequencies, by counting the classes inside one epoch's sample."""
-    images = _eligible_images(Project(spark, data_dir), max_labels)
+    images = Project(spark, data_dir, prepared_dir).training_labels(max_labels)
     counted = with_draw_counts(images, inverse_frequency_weight("rare_counts"), draws, seed)
     return (
         counted.withColumn("label_code", F.explode(F.array_distinct("labels")))
@@ -122,18 +121,15 @@ def balanced_sample(
     class_slice: ClassSlice = ClassSlice("trainable", 0, 500),
     balance: Balance = Balance(),
     seed: int = DEFAULT_SEED,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Draw a class-balanced training sample in repeated passes, and report every class's final tally."""
-    project = Project(spark, data_dir)
-    classes = list(project.slice_classes(class_slice))
-    verdicts = project.verdicts(project.index_of(classes))
-    images = split_images(spread(fold_shown_classes(verdicts), "image_id", source=project["human_labels"]))
-    admissions, tallies = sample_balanced(images.where("subset = 'train'").drop("subset"), len(classes), balance, seed)
+    project = Project(spark, data_dir, prepared_dir)
+    classes = project.slice_classes(class_slice)
+    images = split_images(fold_shown_classes(project.verdicts(project.index_of(classes)))).where("subset = 'train'")
+    admissions, tallies = sample_balanced(images, len(classes), balance, seed)
     report(spark, output_dir or fresh_folder(spark, "balanced_sample"), tallies=dict(zip(classes, tallies)))
 
-    # Only now are labels gathered in order, and only those of admitted images.
-    admitted = admissions.groupBy("image_id").agg(F.sort_array(F.collect_list("pass_no")).alias("passes"))
-    own = verdicts.join(broadcast_if_at_most(admitted, balance.most_admissions(len(classes))), "image_id")
-    labelled = own.groupBy("image_id", "passes").agg(in_row_order("class_idx").alias("label_idx"))
-    codes = take(array_literal(classes, "string"), F.col("label_idx"))
-    return labelled.select(F.explode("passes").alias("pass_no"), "image_id", codes.alias("slice_labels"))
+    admitted = images.join(broadcast_if_at_most(admissions, balance.most_admissions(len(classes))), "image_id")
+    codes = take(array_literal(classes, "string"), labels_in_order())
+    return admitted.select("pass_no", "image_id", codes.alias("slice_labels"))

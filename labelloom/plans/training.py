@@ -1,71 +1,58 @@
-"""Training jobs. Each keeps its checkpoints in `<output_dir>/<model>/<class slice>` and resumes from there.
+"""Training jobs. Each keeps its checkpoints and its log in `<output_dir>/<model>/<class slice>` and resumes from there.
 
-A sigmoid model is trained on all of an image's labels and validated by its F2 at the best threshold. A softmax model is
-trained on one label, picked anew each time, and validated by its top-10 accuracy.
+A sigmoid head is trained on all of an image's labels and validated by its F2 at the best threshold. A softmax head is
+trained on one label picked at random, and validated by its top-10 accuracy. With `prepared_dir`, the output folder of
+`prepare_labels`, a job reads no raw verdicts.
 """
 
-from collections.abc import Iterable, Mapping
 from dataclasses import replace
-from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelloom.functions.scores import indexes_above
 from labelloom.functions.targets import distinct_ascending
-from labelloom.functions.text import TEST_FOLDER, TRAIN_FOLDER, picture_path
-from labelloom.numerics.network import Network, blank_head, random_body
-from labelloom.numerics.views import PLAIN_PASS
+from labelloom.numerics.head import Head
 from labelloom.operators import heads
 from labelloom.operators.classes import ClassSlice
 from labelloom.operators.labels import fold_by_image
-from labelloom.operators.pictures import extract_features, view_seed
 from labelloom.operators.regression import fit_least_squares
-from labelloom.operators.sampling import draw_epochs
 from labelloom.operators.splits import split_images
 from labelloom.operators.training import Training, train, with_targets
-from labelloom.operators.validation import validation_score
+from labelloom.operators.validation import validator
 from labelloom.plans.project import MULTI_LABEL_LIMIT, SINGLE_LABEL_LIMIT, Project
 from labelloom.session import fresh_folder, materialise
-from labelloom.sizing import broadcast_if_at_most, shuffle_partitions, spread
-from labelloom.sources.model_store import ModelStore
+from labelloom.sources.model_store import Checkpoint, ModelStore, load_head
 
 FEATURE_COUNT = 32
 
-# The convolutions of a new network body, as (kernel width, output channels).
-BODY_STAGES = ((4, 16), (2, FEATURE_COUNT))
-NETWORK_TRAINING = Training(epochs=2, batch_size=32, dropout=0.4, rows_per_task=512)
 
+def _blank_head(project: Project, name: str, class_slice: ClassSlice, activation: str, features: int) -> Head:
+    codes = tuple(project.slice_classes(class_slice))
+    return Head(name, class_slice.cls_type, activation, codes, np.zeros((features + 1, len(codes) + 1), np.float32))
 
-def _new_head(name: str, class_slice: ClassSlice, activation: str, classes: Iterable[str], features: int) -> Network:
-    codes = tuple(classes)
-    return Network(name, class_slice.cls_type, activation, codes, (blank_head(features, len(codes)),))
 
+def _store(spark: SparkSession, output_dir: str | None, head: Head, run: str) -> ModelStore:
+    return ModelStore(spark, f"{output_dir or fresh_folder(spark, 'models')}/{head.name}/{run}")
 
-def _store(spark: SparkSession, output_dir: str | None, network: Network, class_slice: ClassSlice) -> ModelStore:
-    return ModelStore(spark, f"{output_dir or fresh_folder(spark, 'models')}/{network.name}/{class_slice.name}")
 
-
-def _feature_sets(project: Project, images: DataFrame, head: Network) -> tuple[DataFrame, DataFrame]:
-    """The training and the validation images with their features, stored once for all epochs."""
+def _feature_sets(project: Project, images: DataFrame, head: Head) -> tuple[DataFrame, DataFrame]:
+    """The training and the validation images with their features, stored once for all steps."""
     stored = materialise(project.with_features(images, head))
     return stored.where("subset = 'train'"), stored.where("subset = 'val'")
 
 
-def _fit_head(
-    head: Network,
-    fitted: DataFrame,
-    held_out: DataFrame,
-    store: ModelStore,
-    training: Training,
-    class_weights: Mapping[str, float],
-) -> Network:
-    def examples_of(epoch: int) -> DataFrame:
-        targeted = with_targets(fitted, head, f"{training.seed}:{epoch}", "image_id")
-        return targeted.select("features", "target_idx", "target_count")
+def _multi_label_sets(project: Project, head: Head) -> tuple[DataFrame, DataFrame]:
+    return _feature_sets(project, project.examples(project.index_of(head.classes), MULTI_LABEL_LIMIT), head)
+
 
-    validate = partial(validation_score, held_out)
-    return train(head, examples_of, fitted.count(), validate, store, training, list(class_weights.values()))
+def _fit(
+    project: Project, head: Head, fitted: DataFrame, held_out: DataFrame, store: ModelStore, training: Training
+) -> Head:
+    weights = project.class_weights(head) if training.weigh_classes else None
+    validate = validator(held_out, head.activation, training.positive_weight, weights)
+    return train(head, with_targets(fitted, head, training.seed), validate, store, training, weights)
 
 
 def train_multi_label_head(
@@ -76,16 +63,16 @@ def train_multi_label_head(
     class_slice: ClassSlice = ClassSlice("trainable", 0, 100),
     training: Training = Training(),
     feature_count: int = FEATURE_COUNT,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Train a sigmoid head on stored features with the positive-weighted loss, and predict the held-out images.
 
     `predicted_idx` holds the classes that the saved head scores above 0.5.
     """
-    project = Project(spark, data_dir)
-    classes = project.slice_classes(class_slice)
-    head = _new_head("multi_label_head", class_slice, "sigmoid", classes, feature_count)
-    fitted, held_out = _feature_sets(project, project.examples(project.index_of(classes), MULTI_LABEL_LIMIT), head)
-    head = _fit_head(head, fitted, held_out, _store(spark, output_dir, head, class_slice), training, classes)
+    project = Project(spark, data_dir, prepared_dir)
+    head = _blank_head(project, "multi_label_head", class_slice, "sigmoid", feature_count)
+    fitted, held_out = _multi_label_sets(project, head)
+    head = _fit(project, head, fitted, held_out, _store(spark, output_dir, head, class_slice.name), training)
     return heads.with_head_scores(held_out, head).select(
         "image_id",
         distinct_ascending("label_idx").alias("true_idx"),
@@ -103,14 +90,14 @@ def train_single_label_head(
     max_labels: int = SINGLE_LABEL_LIMIT,
     training: Training = Training(),
     feature_count: int = FEATURE_COUNT,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Train a softmax head on stored features with one label per image, and rank classes for the held-out images."""
-    project = Project(spark, data_dir)
-    classes = project.slice_classes(class_slice)
-    head = _new_head("single_label_head", class_slice, "softmax", classes, feature_count)
-    images = project.examples(project.index_of(classes), max_labels).where("size(label_idx) > 0")
+    project = Project(spark, data_dir, prepared_dir)
+    head = _blank_head(project, "single_label_head", class_slice, "softmax", feature_count)
+    images = project.examples(project.index_of(head.classes), max_labels).where("size(label_idx) > 0")
     fitted, held_out = _feature_sets(project, images, head)
-    head = _fit_head(head, fitted, held_out, _store(spark, output_dir, head, class_slice), training, classes)
+    head = _fit(project, head, fitted, held_out, _store(spark, output_dir, head, class_slice.name), training)
     ranked = heads.with_best_classes(held_out, head, 10)
     return ranked.selectExpr("image_id", "get(label_idx, 0) as true_idx", "predicted_idx as top_idx")
 
@@ -123,105 +110,67 @@ def train_tuning_head(
     class_slice: ClassSlice = ClassSlice("tuning", 0, 100),
     training: Training = Training(),
     feature_count: int = FEATURE_COUNT,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Transfer to the tuning classes: fit a new head on the training images, and score the tuning images with it.
 
     The tuning images serve only to choose the checkpoint and its threshold.
     """
-    project = Project(spark, data_dir)
-    classes = project.slice_classes(class_slice)
-    head = _new_head("tuning_head", class_slice, "sigmoid", classes, feature_count)
-    fitted, _ = _feature_sets(project, project.examples(project.index_of(classes), MULTI_LABEL_LIMIT), head)
-    tuning = materialise(project.with_features(project.tuning_images(classes), head))
-    head = _fit_head(head, fitted, tuning, _store(spark, output_dir, head, class_slice), training, classes)
+    project = Project(spark, data_dir, prepared_dir)
+    head = _blank_head(project, "tuning_head", class_slice, "sigmoid", feature_count)
+    fitted, _ = _multi_label_sets(project, head)
+    tuning = materialise(project.with_features(project.tuning_images(head.classes), head))
+    head = _fit(project, head, fitted, tuning, _store(spark, output_dir, head, class_slice.name), training)
     scored = heads.with_head_scores(tuning, head)
     return scored.select("image_id", "true_idx", "scores", F.lit(head.threshold).alias("threshold"))
 
 
-def train_label_count_head(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feature_count: int = FEATURE_COUNT
+def continue_head_training(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "slice_lo",
+    training: Training = Training(steps=15, weight_decay=0.0),
+    validate_only: bool = False,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
-    """Fit the output that predicts how many classes a picture shows, and predict the held-out images with it."""
-    project = Project(spark, data_dir)
-    head = _new_head("label_count_head", ClassSlice(), "sigmoid", (), feature_count)
-    images = split_images(fold_by_image(project.verdicts(), F.size(F.collect_set("label_code")).alias("true_count")))
-    fitted, held_out = _feature_sets(project, images.where(F.col("obj_num") <= MULTI_LABEL_LIMIT), head)
+    """Validate a saved head, train it further on today's labels, and list every validation with its head.
 
-    store = _store(spark, output_dir, head, ClassSlice())
-    store.save(replace(head, layers=(fit_least_squares(fitted, "true_count", feature_count)[:, None],)), scores=[])
-    predicted = heads.with_logits(held_out, store.network())
-    return predicted.selectExpr("image_id", "true_count", "count_output as predicted_count")
-
-
-def _drawn_pictures(
-    images: DataFrame, files: DataFrame, network: Network, draws: int, seed: int, epoch: int
-) -> DataFrame:
-    """An epoch's examples in random order. Each is a file's content, to be decoded by the task that trains on it."""
-    drawn = with_targets(draw_epochs(images, [epoch], draws, seed), network, seed, "epoch", "draw_no").select(
-        picture_path(TRAIN_FOLDER).alias("file_path"), view_seed(seed, "epoch", "draw_no"), "target_idx", "target_count"
+    The starting head stays the best checkpoint until a validation beats it. The run's folder,
+    `<output_dir>/<model>/continued`, holds a `validation_log` table that `checkpoint_decisions` can read.
+    Without training or validation images there is no run.
+    """
+    project = Project(spark, data_dir, prepared_dir)
+    head = replace(load_head(project["model_heads"], model), activation="sigmoid")
+    (fitted, held_out), store = _multi_label_sets(project, head), _store(spark, output_dir, head, "continued")
+    if not (fitted.isEmpty() or held_out.isEmpty()):
+        _fit(project, head, fitted, held_out, store, replace(training, steps=0) if validate_only else training)
+    figures = ("iteration", "val_loss", "threshold", "score", "saved", "best_score")
+    return store.checkpoints().select(
+        *(F.element_at("history", -1)[name].alias(name) for name in figures),
+        F.col("weights").cast("array<array<double>>"),
+        F.col("bias").cast("array<double>"),
+        F.col("count_weights").cast("array<double>"),
+        F.col("count_bias").cast("double"),
     )
-    examples = files.join(broadcast_if_at_most(drawn, draws), "file_path")
-    # After a shuffle join the examples already lie this way, so either way the files move once.
-    return examples.repartition(shuffle_partitions(files.sparkSession), "file_path").sortWithinPartitions("view_seed")
-
 
-def _unseen_pictures(held_out: DataFrame, tuning: DataFrame, files: DataFrame) -> DataFrame:
-    """The validation and the tuning images with their files, stored once for all epochs."""
-    parts = [
-        images.select("image_id", "label_idx", F.lit(subset).alias("subset"), picture_path(folder).alias("file_path"))
-        for images, subset, folder in ((held_out, "val", TRAIN_FOLDER), (tuning, "tuning", TEST_FOLDER))
-    ]
-    return materialise(spread(DataFrame.union(*parts).join(files, "file_path"), "file_path", source=files))
 
-
-def train_full_network(
+def train_label_count_head(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    class_slice: ClassSlice = ClassSlice("trainable", 0, 100),
-    training: Training = NETWORK_TRAINING,
-    single_label: bool = False,
-    input_size: int = 32,
-    draws: int | None = None,
-    start_from: str | None = None,
+    feature_count: int = FEATURE_COUNT,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
-    """Train a small convolutional network on augmented pictures, and predict the held-out and the tuning images.
+    """Fit the output that predicts how many classes a picture shows, and predict the held-out images with it."""
+    project = Project(spark, data_dir, prepared_dir)
+    head = Head("label_count_head", "trainable", "sigmoid", (), np.zeros((feature_count + 1, 1)))
+    images = split_images(fold_by_image(project.verdicts(), F.size(F.collect_set("label_code")).alias("true_count")))
+    fitted, held_out = _feature_sets(project, images.where(F.col("obj_num") <= MULTI_LABEL_LIMIT), head)
 
-    Every epoch is resampled by rarity, with `draws` draws or as many as there are training images. `start_from` names
-    the folder of a trained network to fine-tune; it gets a new head if its classes are others.
-    """
-    project = Project(spark, data_dir)
-    classes, files = project.slice_classes(class_slice), project["image_files"].select("file_path", "content")
-    network = _new_head("network", class_slice, "softmax" if single_label else "sigmoid", classes, FEATURE_COUNT)
-    if start_from is None:
-        network = network.behind(random_body(BODY_STAGES, training.seed), input_size)
-    else:
-        network = ModelStore(spark, start_from).network().transferred_to(network)
-
-    max_labels = SINGLE_LABEL_LIMIT if single_label else MULTI_LABEL_LIMIT
-    images = project.examples(project.index_of(classes), max_labels, counted=True)
-    if single_label:
-        images = images.where("size(label_idx) > 0")
-    fitted = images.where("subset = 'train'")
-    unseen = _unseen_pictures(images.where("subset = 'val'"), project.tuning_images(classes), files)
-
-    def features_of(pictures: DataFrame, current: Network) -> DataFrame:
-        return extract_features(pictures, current.open_body, [PLAIN_PASS], training.seed, current.input_size)
-
-    def validate(current: Network) -> tuple[Network, float]:
-        return validation_score(features_of(unseen.where("subset = 'val'"), current), current)
-
-    draws = fitted.count() if draws is None else draws
-    examples_of = partial(_drawn_pictures, fitted, files, network, draws, training.seed)
-    store = _store(spark, output_dir, network, class_slice)
-    network = train(network, examples_of, draws, validate, store, training, list(classes.values()))
-
-    predicted = heads.with_classes_above(features_of(unseen, network), network, network.threshold)
-    return predicted.select(
-        "subset",
-        "image_id",
-        distinct_ascending("label_idx").alias("true_idx"),
-        "predicted_idx",
-        F.lit(network.threshold).alias("threshold"),
-    )
+    store = _store(spark, output_dir, head, ClassSlice().name)
+    store.save(Checkpoint(replace(head, layer=fit_least_squares(fitted, "true_count", feature_count)[:, None])))
+    predicted = heads.with_logits(held_out, store.best())
+    return predicted.selectExpr("image_id", "true_count", "count_output as predicted_count")

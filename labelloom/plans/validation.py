@@ -1,7 +1,6 @@
 """The figures that steer training: losses, validation runs and checkpoint decisions."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,12 @@ from labelloom.operators import losses
 from labelloom.operators.classes import CLASS_TYPES
 from labelloom.operators.evaluation import with_first_target
 from labelloom.operators.training_log import save_decisions
-from labelloom.operators.validation import multi_label_report, single_label_report
+from labelloom.operators.validation import (
+    MULTI_LABEL_BATCH,
+    SINGLE_LABEL_BATCH,
+    multi_label_report,
+    single_label_report,
+)
 from labelloom.plans.project import MULTI_LABEL_LIMIT, SINGLE_LABEL_LIMIT, Project, stack
 from labelloom.sources.model_store import load_head
 
@@ -57,20 +61,22 @@ def validate_multi_label(
     data_dir: str,
     *,
     model: str = "net_full",
-    activation: str | None = None,
-    batch_size: int = 96,
+    activation: str = "softmax",
+    batch_size: int = MULTI_LABEL_BATCH,
     positive_weight: float = POSITIVE_WEIGHT,
+    weigh_classes: bool = False,
     sample_size: int | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Validate a head as the multi-label trainer does: batch-averaged losses, best threshold and F2.
 
-    `activation` overrides the model's own, and `sample_size` asks for a quick run on part of the held-out images.
+    `weigh_classes` gives rare classes more of the loss, and `sample_size` asks for a quick run on part of the images.
     """
-    project = Project(spark, data_dir)
+    project = Project(spark, data_dir, prepared_dir, activation)
     head = load_head(project["model_heads"], model)
-    head = replace(head, activation=activation or head.activation)
     images = _sample(project.held_out_images(head, MULTI_LABEL_LIMIT), sample_size)
-    return multi_label_report(images, head, batch_size, positive_weight)
+    weights = project.class_weights(head) if weigh_classes else None
+    return multi_label_report(images, head, batch_size, positive_weight, weights)
 
 
 def validate_on_tuning(
@@ -78,14 +84,18 @@ def validate_on_tuning(
     data_dir: str,
     *,
     model: str = "net_full",
-    batch_size: int = 96,
+    activation: str = "softmax",
+    batch_size: int = MULTI_LABEL_BATCH,
     positive_weight: float = POSITIVE_WEIGHT,
+    weigh_classes: bool = False,
 ) -> DataFrame:
-    """Run the multi-label validation on the tuning images, which resemble the test images more than held-out ones."""
-    project = Project(spark, data_dir)
+    """Run the multi-label validation on the tuning images, which resemble the test images, in their file's order."""
+    project = Project(spark, data_dir, activation=activation)
     head = load_head(project["model_heads"], model)
-    images = project.with_features(project.tuning_images(head.classes), head)
-    return multi_label_report(images, head, batch_size, positive_weight)
+    ordered = project.tuning_images(head.classes).join(project["tuning_order"], "image_id", "left")
+    weights = project.class_weights(head) if weigh_classes else None
+    images = project.with_features(ordered, head)
+    return multi_label_report(images, head, batch_size, positive_weight, weights, order="row_no")
 
 
 def validate_single_label(
@@ -93,15 +103,18 @@ def validate_single_label(
     data_dir: str,
     *,
     model: str = "net_full",
-    batch_size: int = 48,
+    batch_size: int = SINGLE_LABEL_BATCH,
     max_labels: int = SINGLE_LABEL_LIMIT,
+    weigh_classes: bool = False,
     sample_size: int | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Validate a head as the single-label trainer does: top-1 and top-10 accuracy and batch-averaged losses."""
-    project = Project(spark, data_dir)
+    project = Project(spark, data_dir, prepared_dir)
     head = load_head(project["model_heads"], model)
     images = project.held_out_images(head, max_labels).where("size(label_idx) > 0")
-    return single_label_report(_sample(images, sample_size), head, batch_size)
+    weights = project.class_weights(head) if weigh_classes else None
+    return single_label_report(_sample(images, sample_size), head, batch_size, weights)
 
 
 def checkpoint_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

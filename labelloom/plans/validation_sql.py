@@ -37,12 +37,12 @@ FOCAL_LOSS_SIGMOID = f"""with {_LOSS_CASES}
 select model_name, count(*) as cases, avg(focal) as loss from loss_cases where actual > 0 group by model_name"""
 
 
-def _multi_label_validation(images: str) -> str:
+def _multi_label_validation(images: str, order: str = "md5('1234:' || image_id)") -> str:
     return f"""with {MODELS}, {head_cells("net_full", images)},
 labelled_cells as (select h.*, list_contains(labels, label_code) as y from head_cells h join featured using (image_id)),
 {sweep("labelled_cells", "model_name")},
 losses as (
-    select (row_number() over (order by md5('1234:' || image_id)) - 1) // 96 as batch, avg({_BCE_TERM}) as cls,
+    select (row_number() over (order by {order}) - 1) // 96 as batch, avg({_BCE_TERM}) as cls,
            (count_output - count(*) filter (y)) ^ 2 as num
     from labelled_cells join featured using (image_id) group by image_id, count_output),
 batches as (select 'net_full' as model_name, avg(cls) as cls, avg(num) as num from losses group by batch)
@@ -53,7 +53,10 @@ from batches join best using (model_name) group by cases, threshold, f2"""
 
 MULTI_LABEL_VALIDATION = _multi_label_validation("(select * from images where subset = 'val' and obj_num <= 10)")
 
-VALIDATION_ON_TUNING = _multi_label_validation(f"(select image_id, {codes('labels')} as labels from tuning_labels)")
+VALIDATION_ON_TUNING = _multi_label_validation(
+    f"(select image_id, {codes('labels')} as labels from tuning_labels)",
+    order="(select place from tuning_order as listed(id, place) where id = image_id)",
+)
 
 SINGLE_LABEL_VALIDATION = f"""with {MODELS},
 own_labels as (

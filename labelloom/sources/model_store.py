@@ -1,6 +1,8 @@
 """Saved models: rows of the `model_heads` table, checkpoints of training runs, and exported network bodies."""
 
+import zlib
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 import numpy as np
@@ -9,19 +11,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelloom.numerics.batches import to_matrix
-from labelloom.numerics.network import MAX_MODEL_BYTES, Body, Network
+from labelloom.numerics.head import MAX_MODEL_BYTES, Head
 from labelloom.sources.storage import MARK_SUCCESS, Folder
-from labelloom.sources.tables import arrow_schema, schema_of
+from labelloom.sources.tables import arrow_schema, schema_of, table_path
 
-CHECKPOINT_SCHEMA = f"""{schema_of("model_heads")},
-    body array<array<array<float>>>, input_size int, threshold double, scores array<double>"""
+CHECKPOINT_SCHEMA = f"""{schema_of("model_heads")}, threshold double, optimiser_state array<array<double>>,
+    history array<struct<iteration: int, val_loss: double, threshold: double, score: double, always_save: boolean,
+                         saved: boolean, best_score: double, logged_at: timestamp_ntz>>"""
+
+# Maps N x 3 x size x size network input to N x features.
+Body = Callable[[np.ndarray], np.ndarray]
+
+
+class Validation(NamedTuple):
+    """One validation of a run, after `iteration` steps. If it is `saved`, its head became the run's best."""
+
+    iteration: int
+    val_loss: float | None
+    threshold: float
+    score: float
+    always_save: bool
+    saved: bool
+    best_score: float
+    logged_at: datetime
+
+    @classmethod
+    def after(
+        cls, history: Sequence["Validation"], iteration: int, loss: float, threshold: float, score: float, always: bool
+    ) -> "Validation":
+        """The next entry of `history`. The first sets the score to beat, and only a higher one beats it."""
+        saved = bool(history) and (always or score > history[-1].best_score)
+        best = score if saved or not history else history[-1].best_score
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        return cls(iteration, loss, threshold, score, always, saved, best, now)
 
 
 class Checkpoint(NamedTuple):
-    """A saved network, with the validation score of every epoch up to the one that made it."""
+    """A head, every validation up to its own, and what the optimiser needs to go on from it."""
 
-    network: Network
-    scores: list[float]
+    head: Head
+    history: Sequence[Validation] = ()
+    optimiser_state: np.ndarray = np.zeros((1, 0))
 
 
 def _require_models(wanted: Sequence[str], found: Sequence[str]) -> None:
@@ -39,56 +69,60 @@ def load_class_lists(heads: DataFrame, models: Sequence[str] | None = None) -> d
     return {name: found[name] for name in models}
 
 
-def _network_of(row: pa.StructScalar, body: Sequence[np.ndarray] = (), **settings) -> Network:
+def _head_of(row: pa.StructScalar, **settings) -> Head:
     count_weights = row["count_weights"].values.to_numpy()
     weights = row["weights"].values.flatten().to_numpy().reshape(-1, len(count_weights))
     bias = np.append(row["bias"].values.to_numpy(), np.float32(row["count_bias"].as_py()))
-    head = np.vstack([np.vstack([weights, count_weights]).T, bias])
+    layer = np.vstack([np.vstack([weights, count_weights]).T, bias])
     names = (row[column].as_py() for column in ("model_name", "cls_type", "activation"))
-    return Network(*names, tuple(row["classes"].as_py()), (*body, head), **settings)
+    return Head(*names, tuple(row["classes"].as_py()), layer, **settings)
 
 
-def as_row(spark: SparkSession, network: Network, scores: Sequence[float] = ()) -> DataFrame:
-    """A network as one row: the columns of `model_heads`, then its body, settings and validation scores."""
-    *body, head = (layer.astype(np.float32) for layer in network.layers)
+def _small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(rows, arrow_schema(schema)), schema).coalesce(1)
+
+
+def as_row(spark: SparkSession, checkpoint: Checkpoint) -> DataFrame:
+    """A checkpoint as one row: the columns of `model_heads`, then the state of its run."""
+    head, layer = checkpoint.head, checkpoint.head.layer.astype(np.float32)
     row = {
-        "model_name": network.name,
-        "cls_type": network.cls_type,
-        "activation": network.activation,
-        "classes": network.classes,
-        "weights": list(np.ascontiguousarray(head[:-1, :-1].T)),
-        "bias": head[-1, :-1],
-        "count_weights": head[:-1, -1].copy(),
-        "count_bias": head[-1, -1],
-        "thresholds": [network.threshold] * len(network.classes),
-        "body": [list(layer) for layer in body],
-        "input_size": network.input_size,
-        "threshold": network.threshold,
-        "scores": list(scores),
+        "model_name": head.name,
+        "cls_type": head.cls_type,
+        "activation": head.activation,
+        "classes": head.classes,
+        "weights": list(np.ascontiguousarray(layer[:-1, :-1].T)),
+        "bias": layer[-1, :-1].copy(),
+        "count_weights": layer[:-1, -1].copy(),
+        "count_bias": layer[-1, -1],
+        "thresholds": [head.threshold] * len(head.classes),
+        "threshold": head.threshold,
+        "optimiser_state": list(checkpoint.optimiser_state),
+        "history": [validation._asdict() for validation in checkpoint.history],
     }
-    return spark.createDataFrame(pa.Table.from_pylist([row], arrow_schema(CHECKPOINT_SCHEMA)))
+    return _small_table(spark, [row], CHECKPOINT_SCHEMA)
 
 
-def load_head(heads: DataFrame, model: str) -> Network:
+def load_head(heads: DataFrame, model: str) -> Head:
     """The head of `model` from a table in the layout of `model_heads`. An unknown model is refused."""
     rows = heads.where(F.col("model_name") == model).toArrow()
     _require_models([model], rows["model_name"].to_pylist())
-    return _network_of(rows.to_struct_array()[0])
+    return _head_of(rows.to_struct_array()[0])
 
 
-def load_onnx_body(spark: SparkSession, path: str) -> Callable[[], Body]:
-    """A network body of any architecture, exported as ONNX with one input and feature maps or features as output."""
-    file = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_MODEL_BYTES).first()
-    if file is None:
-        raise ValueError(f"{path} is empty or too large to send to every task")
-    content = bytes(file["content"])
+def load_body(bodies: DataFrame, name: str) -> Callable[[], Body]:
+    """What a task calls to open the ONNX body `name` of `network_bodies`. Feature maps are pooled to their means."""
+    fitting = F.when(F.octet_length("onnx") <= MAX_MODEL_BYTES, F.col("onnx"))
+    row = bodies.where(F.col("body_name") == name).select(fitting).first()
+    if row is None or row[0] is None:
+        raise ValueError(f"unknown body {name}" if row is None else f"body {name} is too large to send to every task")
+    exported = bodies.sparkSession.sparkContext.broadcast(bytes(row[0]))
 
     def open_body() -> Body:
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(content, options)
+        session = onnxruntime.InferenceSession(exported.value, options)
 
         def pooled_features(pictures: np.ndarray) -> np.ndarray:
             maps = session.run(None, {session.get_inputs()[0].name: pictures})[0]
@@ -100,31 +134,49 @@ def load_onnx_body(spark: SparkSession, path: str) -> Callable[[], Body]:
 
 
 class ModelStore:
-    """The checkpoints of one model, as a one-row table per saved epoch."""
+    """The folder of one training run: a one-row table per validation, and the run's `validation_log` table."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def save(self, network: Network, scores: Sequence[float]) -> None:
-        """Add the checkpoint after `len(scores)` epochs. Earlier ones stay, so a stop cannot leave the store empty."""
-        writer = as_row(self._spark, network, scores).write.mode("overwrite").options(**MARK_SUCCESS)
-        writer.parquet(f"{self._folder.path}/epoch-{len(scores):06d}")
+    def save(self, checkpoint: Checkpoint) -> None:
+        """Add a checkpoint, and write the log anew from its history, so that no stop can double a row."""
+        head, history = checkpoint.head, checkpoint.history
+        trainer = "multi_label" if head.activation == "sigmoid" else "single_label"
+        run = {"run_id": zlib.crc32(self._folder.path.encode()), "trainer": trainer}
+        log = _small_table(self._spark, [run | entry._asdict() for entry in history], schema_of("validation_log"))
+        writer = as_row(self._spark, checkpoint).write.mode("overwrite").options(**MARK_SUCCESS)
+        log.write.mode("overwrite").parquet(table_path(self._folder.path, "validation_log"))
+        writer.parquet(f"{self._folder.path}/{self._name(history[-1].iteration if history else 0)}")
+
+    def checkpoints(self) -> DataFrame:
+        """Every completely written checkpoint."""
+        return self._read(self._folder.finished_writes("step-*"))
 
     def latest(self) -> Checkpoint | None:
         """The last completely written checkpoint, if any."""
-        saved = self._folder.finished_writes("epoch-*")
-        if not saved:
-            return None
-        stored = self._spark.read.schema(CHECKPOINT_SCHEMA).parquet(f"{self._folder.path}/{saved[-1]}")
-        row = stored.toArrow().to_struct_array()[0]
-        body = [to_matrix(layer.values) for layer in row["body"].values]
-        network = _network_of(row, body, threshold=row["threshold"].as_py(), input_size=row["input_size"].as_py())
-        return Checkpoint(network, row["scores"].as_py())
-
-    def network(self) -> Network:
-        """The network to predict with. A store without checkpoints is refused."""
-        checkpoint = self.latest()
-        if checkpoint is None:
+        saved = self._folder.finished_writes("step-*")
+        return self._load(saved[-1]) if saved else None
+
+    def best(self) -> Head:
+        """The head to predict with: the last saved one, or else the first. A store without checkpoints is refused."""
+        last = self.latest()
+        if last is None:
             raise ValueError(f"{self._folder.path} holds no saved model")
-        return checkpoint.network
+        if not last.history or last.history[-1].saved:
+            return last.head
+        return self._load(self._name(max(entry.iteration * entry.saved for entry in last.history))).head
+
+    @staticmethod
+    def _name(iteration: int) -> str:
+        return f"step-{iteration:06d}"
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(CHECKPOINT_SCHEMA).parquet(*(f"{self._folder.path}/{name}" for name in names))
+
+    def _load(self, name: str) -> Checkpoint:
+        row = self._read([name]).toArrow().to_struct_array()[0]
+        head = _head_of(row, threshold=row["threshold"].as_py())
+        history = [Validation(**entry) for entry in row["history"].as_py()]
+        return Checkpoint(head, history, to_matrix(row["optimiser_state"].values))

@@ -1,20 +1,49 @@
-"""Picture folders as rows of the `image_files` table."""
+"""Picture folders as rows of the `image_files` table.
 
+Spark's own file sources skip empty files and names that start with `_` or `.`, so tasks list and read the folders.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from labelloom.sizing import shuffle_partitions
+from labelloom.sources.storage import Folder, task_file_system
+from labelloom.sources.tables import arrow_schema, schema_of
+
+LISTING = "folder string, name string, modified_at timestamp_ntz"
+FILES_PER_BATCH = 64
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["folder"].to_pylist()):
+        system, path = task_file_system(uri)
+        found = [entry for entry in system.get_file_info(FileSelector(path)) if entry.is_file]
+        names, times = [entry.base_name for entry in found], [entry.mtime_ns // 1000 for entry in found]
+        yield pa.record_batch([[uri] * len(found), names, times], schema=layout)
+
+
+def _read_files(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    opened = {}
+
+    def read(folder: str, name: str, modified_at) -> dict:
+        system, path = opened[folder] = opened.get(folder) or task_file_system(folder)
+        with system.open_input_stream(f"{path}/{name}", compression=None) as file:
+            content = file.read()
+        return {"file_path": f"{path.rpartition('/')[2]}/{name}", "modified_at": modified_at, "content": content}
+
+    for batch in batches:
+        for start in range(0, batch.num_rows, FILES_PER_BATCH):
+            listed = batch.slice(start, FILES_PER_BATCH).to_pylist()
+            yield pa.RecordBatch.from_pylist([read(**file) for file in listed], layout)
 
 
 def read_picture_folders(spark: SparkSession, *folders: str) -> DataFrame:
-    """Every file of `folders` with its path as `<folder name>/<file name>`.
-
-    Files are opened only if `content` is selected, so this also serves as a listing. Spark skips files of no length.
-    """
-    return (
-        spark.read.format("binaryFile")
-        .load(list(folders))
-        .select(
-            F.substring_index("path", "/", -2).alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            "content",
-        )
-    )
+    """Every file of `folders`, empty or not, with its path as `<folder name>/<file name>`."""
+    uris = spark.createDataFrame([(Folder(spark, folder).uri,) for folder in folders], "folder string")
+    listing, table = arrow_schema(LISTING), arrow_schema(schema_of("image_files"))
+    names = uris.mapInArrow(lambda batches: _list_folders(batches, listing), LISTING)
+    dealt = names.repartition(shuffle_partitions(spark), "name")
+    return dealt.mapInArrow(lambda batches: _read_files(batches, table), schema_of("image_files"))

@@ -1,26 +1,25 @@
 """Score matrices in NumPy's `.npy` format, read in parallel by ranges of rows."""
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from labelloom.numerics.batches import from_matrix
+from labelloom.sources.storage import Folder, task_file_system
 
 BYTES_PER_TASK = 1 << 25
 
 
 def _open(uri: str) -> pa.NativeFile:
-    files, path = FileSystem.from_uri(uri)
+    files, path = task_file_system(uri)
     return files.open_input_file(path)
 
 
 def read_score_matrix(spark: SparkSession, path: str, rows: int, classes: int) -> DataFrame:
     """The `ordinal` and `scores` of each row of a file that all executors can reach. Another shape is refused."""
-    uri = path if "://" in path else os.path.abspath(path)
+    uri = Folder(spark, path).uri
     with _open(uri) as file:
         np.lib.format.read_magic(file)
         shape, by_column, number = np.lib.format.read_array_header_1_0(file)

@@ -2,15 +2,16 @@
 
 import json
 import logging
-from collections.abc import Sequence
-from contextlib import closing
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-COPY_BUFFER_BYTES = 1 << 20
-
 # Spark leaves this file in a folder once a write is complete, provided that the option is on.
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -21,10 +22,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_type(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, in which a path without a scheme lies on the cluster's default file system."""
+        return self._files.makeQualified(self._path_type(self.path)).toUri().toASCIIString()
+
     def _entry(self, name: str):
         return self._path_type(f"{self.path}/{name}")
 
@@ -49,16 +55,35 @@ class Folder:
 
     def write_json(self, name: str, content) -> None:
         """Write or replace a small JSON file."""
-        self.write_file(name, json.dumps(content) + "\n")
+        self.write_file(name, f"{json.dumps(content)}\n".encode())
 
-    def write_file(self, name: str, text: str, then_copy: Sequence[str] = ()) -> None:
-        """Write or replace a file with `text`, followed by the bytes of the files `then_copy`."""
-        streams = getattr(self._jvm, "org.apache.hadoop.io.IOUtils")
+    def write_file(self, name: str, content: bytes) -> None:
+        """Write or replace a small file."""
         with closing(self._files.create(self._entry(name), True)) as target:
-            target.write(text.encode())
-            for part in then_copy:
-                with closing(self._files.open(self._entry(part))) as source:
-                    streams.copyBytes(source, target, COPY_BUFFER_BYTES, False)
+            target.write(content)
+
+    def publish(self, staged: str, name: str) -> None:
+        """Give the finished file `staged` its final `name`, in place of an earlier run's file."""
+        rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._entry(staged), self._entry(name), options)
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """The name of a new hidden subfolder, which is removed again when the block ends."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._entry(name), True)
+
+
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """Inside a task: Arrow's file system for the `uri` of a `Folder`, and the path on it."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def report(spark: SparkSession, output_dir: str, **figures) -> None:

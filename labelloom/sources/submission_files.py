@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from labelloom.operators.ordering import number_as_stored
 from labelloom.session import materialise
+from labelloom.sizing import shuffle_partitions
 from labelloom.sources.csv_files import WRITE_OPTIONS, read_cells, source_file_name, unescape, write_csv
 from labelloom.sources.storage import Folder
 
@@ -19,21 +20,36 @@ def write_submission(lines: DataFrame, path: str, order: str = "row_no") -> Data
 
 
 def export_single_files(submissions: DataFrame, output_dir: str) -> list[str]:
-    """Write each `file_name` as the one ordered file `<file_name>.csv`, as an upload needs it, and return the paths.
+    """Write each `file_name` as the one file `<file_name>.csv` in `row_no` order, and return the paths.
 
-    Sorting and formatting run in parallel into `parts`. All that is left to a single writer is to copy their bytes.
+    An upload needs one file, and one file needs one writer. Each is a task on an executor, whose sort can spill, and
+    the files are written side by side. All that happens here is that they are renamed.
     """
-    folder = Folder(submissions.sparkSession, output_dir)
-    ordered = submissions.orderBy("file_name", "row_no", "image_id").select("file_name", *SUBMISSION_COLUMNS)
-    writer = ordered.write.mode("overwrite").options(**WRITE_OPTIONS, partitionOverwriteMode="static")
-    writer.partitionBy("file_name").csv(f"{folder.path}/parts")
-
-    parts_by_file: dict[str, list[str]] = {}
-    for part in sorted(folder.find("parts/file_name=*/part-*"), key=len):
-        parts_by_file.setdefault(part.split("/")[1].removeprefix("file_name=") + ".csv", []).append(part)
-    for name, parts in parts_by_file.items():
-        folder.write_file(name, ",".join(SUBMISSION_COLUMNS) + "\n", then_copy=parts)
-    return [f"{folder.path}/{name}" for name in sorted(parts_by_file)]
+    folder, names = Folder(submissions.sparkSession, output_dir), []
+    dealt = submissions.repartition(shuffle_partitions(submissions.sparkSession), "file_name")
+    ordered = dealt.sortWithinPartitions("file_name", "row_no", "image_id").select("file_name", *SUBMISSION_COLUMNS)
+    with folder.staging() as staging:
+        writer = ordered.write.options(**WRITE_OPTIONS, header=True, maxRecordsPerFile=0)
+        writer.partitionBy("file_name").csv(f"{folder.path}/{staging}")
+        for part in folder.find(f"{staging}/file_name=*/part-*"):
+            names.append(part.split("/")[1].removeprefix("file_name=") + ".csv")
+            folder.publish(part, names[-1])
+    return [f"{folder.path}/{name}" for name in names]
+
+
+def export_submission(lines: DataFrame, output_dir: str) -> str:
+    """Write `lines` as the one file `submission.csv`, which has its header even without lines, and return the path."""
+    folder = Folder(lines.sparkSession, output_dir)
+    if not export_single_files(lines.withColumn("file_name", F.lit("submission")), output_dir):
+        folder.write_file("submission.csv", f"{','.join(SUBMISSION_COLUMNS)}\n".encode())
+    return f"{folder.path}/submission.csv"
+
+
+def read_submission_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that `write_submission` left in the folder `path`, with a `row_no` that keeps their order."""
+    part = F.struct(F.length("_metadata.file_name"), "_metadata.file_name", "_metadata.file_block_start").alias("part")
+    lines = read_cells(spark, path, SUBMISSION_COLUMNS).select(part, *SUBMISSION_COLUMNS)
+    return number_as_stored(lines, "part", "row_no")
 
 
 def read_submission_files(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -22,9 +22,12 @@ COLUMNS = {
     "trainable_classes": {"label_code": "string"},
     "class_descriptions": {"label_code": "string", "description": "string"},
     "tuning_labels": {"image_id": "string", "labels": "string"},
+    "tuning_order": {"image_id": "string", "row_no": "bigint"},
     "sample_submission": {"image_id": "string", "row_no": "bigint", "labels": "string"},
     "submissions": {"file_name": "string", "row_no": "bigint", "image_id": "string", "labels": "string"},
     "image_files": {"file_path": "string", "modified_at": "timestamp_ntz", "content": "binary"},
+    "scene_files": {"file_path": "string", "content": "binary"},
+    "network_bodies": {"body_name": "string", "onnx": "binary"},
     "image_features": {"image_id": "string", "features": "array<float>"},
     "model_heads": {
         "model_name": "string",

@@ -1,6 +1,6 @@
 """Reading an input table as a stream, and upserting a streaming result into a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +23,15 @@ def resumable(result: DataFrame, progress_dir: str, every: str | None) -> DataSt
 
 @dataclass
 class LiveTable:
-    """A table together with the running queries that feed it."""
+    """A table together with the running queries that feed it. `view` turns its stored rows into the result."""
 
     table: UpsertTable
     queries: list[StreamingQuery]
+    view: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def read(self) -> DataFrame:
         """The rows as of the last finished batch."""
-        return self.table.read().drop(VERSION)
+        return self.view(self.table.read().drop(VERSION))
 
     def stop(self) -> None:
         """Stop the queries. Starting them on the same folder again resumes where they were."""

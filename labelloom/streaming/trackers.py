@@ -4,10 +4,12 @@ No row is ever too late, so none of them sets a watermark. State is kept per cla
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelloom.functions.arrays import all_finite
 from labelloom.functions.scores import indexes_above
 from labelloom.functions.text import TRAIN_FOLDER, join_codes
 from labelloom.functions.weights import inverse_frequency_weight
@@ -76,10 +78,11 @@ def track_f2(
     thresholds: Sequence[float] = STANDARD_THRESHOLDS,
     every: str | None = None,
 ) -> LiveTable:
-    """Keep every model's F2 on the tuning labels current. The state holds the keys seen and sums, but no logits."""
-    usable = outputs.with_fault(model_outputs.where("tta_pass = 0"), heads).where("reason is null")
-    first_seen = drop_copies(usable.select("model_name", "image_id", "logits"), ["model_name", "image_id"])
-    labelled = evaluation.with_true_labels(outputs.with_model(first_seen, heads), tuning_labels, F.col("classes"))
+    """Keep every model's F2 on the tuning labels current. The state holds sums and the tuning images seen."""
+    plain = model_outputs.where("tta_pass = 0").select("model_name", "image_id", "logits")
+    tuning = plain.join(broadcast_if_small(tuning_labels), "image_id").where(all_finite(F.col("logits")))
+    first_seen = outputs.with_model(drop_copies(tuning, ["model_name", "image_id"]), heads)
+    labelled = evaluation.index_labels(first_seen.where("size(logits) = size(classes)"), F.col("classes"))
     scores = (
         evaluation.outcomes_at(evaluation.as_cases(outputs.with_scores(labelled)), ["model_name"], thresholds)
         .groupBy("model_name", "threshold")
@@ -89,9 +92,12 @@ def track_f2(
 
 
 def track_channel_statistics(image_files: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
-    """Keep the channel statistics of the training pictures, and the number of `unreadable` files, current."""
+    """Keep the channel statistics of the training pictures current.
+
+    The stored table is the one row of `pixel_totals`, so it counts the `unreadable` files even if no other has come.
+    """
     totals = pictures.pixel_totals(pictures.measure_pictures(pictures.jpeg_files(image_files, TRAIN_FOLDER)))
-    return keep_current(pictures.statistics_by_channel(totals), ["channel"], output_dir, every)
+    return replace(keep_current(totals, [], output_dir, every), view=pictures.statistics_by_channel)
 
 
 def track_checkpoints(validation_log: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:

@@ -69,17 +69,49 @@ def read_csv_parts(folder: Path) -> tuple[list[str], list[list[str]]]:
     return list(headers.pop()), records
 
 
-def encode_jpeg(spark: SparkSession, pixels: np.ndarray) -> bytes:
+def encode_jpeg(spark: SparkSession, pixels: np.ndarray, progressive: bool = False) -> bytes:
     """Grey (height x width) or RGB pixels as the JVM's own encoder writes them, which subsamples colour."""
     java, (height, width) = spark._jvm.java, pixels.shape[:2]
     image_type = java.awt.image.BufferedImage
     image = image_type(width, height, image_type.TYPE_BYTE_GRAY if pixels.ndim == 2 else image_type.TYPE_3BYTE_BGR)
     image.getRaster().setDataElements(0, 0, width, height, pixels.astype(np.uint8).tobytes())
-    output = java.io.ByteArrayOutputStream()
-    spark._jvm.javax.imageio.ImageIO.write(image, "jpg", output)
+    imageio, output = spark._jvm.javax.imageio, java.io.ByteArrayOutputStream()
+    stream = imageio.stream.MemoryCacheImageOutputStream(output)
+    writer = imageio.ImageIO.getImageWritersByFormatName("jpg").next()
+    options = imageio.plugins.jpeg.JPEGImageWriteParam(None)
+    options.setProgressiveMode(int(progressive))
+    _call_as(spark, "javax.imageio.ImageWriter", writer, "setOutput", stream)
+    _call_as(spark, "javax.imageio.ImageWriter", writer, "write", None, imageio.IIOImage(image, None, None), options)
+    stream.close()
     return bytes(output.toByteArray())
 
 
+def _call_as(spark: SparkSession, public_class: str, target, name: str, *arguments) -> None:
+    """Call a method through a public class, as the JVM hides the class of `target` itself."""
+    lang = spark._jvm.java.lang
+    methods = lang.Class.forName(public_class).getMethods()
+    method = next(one for one in methods if one.getName() == name and one.getParameterCount() == len(arguments))
+    values = spark.sparkContext._gateway.new_array(lang.Object, len(arguments))
+    values[:] = arguments
+    method.invoke(target, values)
+
+
+def relu_as_onnx() -> bytes:
+    """A network body of a single ReLU, spelled out in protocol buffer fields. Its features are the channels' means."""
+
+    def field(number: int, content: int | bytes) -> bytes:
+        if isinstance(content, int):
+            return bytes([number << 3, content])
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def tensor(name: bytes) -> bytes:
+        return field(1, name) + field(2, field(1, field(1, 1)))
+
+    node = field(1, b"x") + field(2, b"y") + field(4, b"Relu")
+    graph = field(1, node) + field(2, b"body") + field(11, tensor(b"x")) + field(12, tensor(b"y"))
+    return field(1, 8) + field(7, graph) + field(8, field(2, 13))
+
+
 def _human_labels(chance: random.Random, images: list[str]) -> list[tuple]:
     """One image and one class each hold about a third of the rows."""
     image_pool = images + ["crowded"] * (len(images) // 2) + [None, "", "0012", "1e5", "NA", *BLOCKED_IMAGE_IDS]
@@ -176,6 +208,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "trainable_classes": [(code,) for code in CLASSES + ["/c/unused"]],
         "class_descriptions": list(zip(CLASSES[1:], ODD_TEXTS)) + [("/c/other", "not trainable")],
         "tuning_labels": list(zip(tested[:29] + ["unlisted"], _label_strings(chance, 30))),
+        "tuning_order": [(image, 7 * place % 31) for place, image in enumerate(tested[:29] + ["unlisted"])],
         "sample_submission": [(image, 2**place - 9, None) for place, image in enumerate(chance.sample(tested, 40))],
         "submissions": [
             (name, chance.randint(0, 12), image, labels)

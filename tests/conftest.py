@@ -16,6 +16,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The generated tables at a size that is large enough to train on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the generated tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

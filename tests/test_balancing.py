@@ -47,7 +47,8 @@ def test_sample_equals_the_sequential_rule(spark, monkeypatch, balance, offers_a
     chance = random.Random(3)
     rows = [(str(n), chance.choices(range(5), [30, 12, 6, 3, 1], k=chance.randint(0, 4))) for n in range(120)]
     images = frame(spark, "image_id string, label_idx array<int>", [*rows, ("rare", [5]), ("repeats", [1] * 50)])
-    shown = materialise(fold_shown_classes(images.selectExpr("image_id", "explode_outer(label_idx) as class_idx")))
+    verdicts = images.selectExpr("image_id", "posexplode_outer(label_idx) as (row_no, class_idx)")
+    shown = materialise(fold_shown_classes(verdicts))
     sample, tallies = sample_balanced(shown, CLASSES, balance, seed=9)
     offered = offers(images, range(1, balance.max_passes + 1), balance, seed=9).collect()
     admitted, expected_tallies = admit_in_turn(offered, balance)

@@ -13,8 +13,8 @@ def test_options_follow_the_job_signature():
     parse = cli.build_parser().parse_args
     ensemble = parse("ensemble_submission data --models a b --threshold none --check".split())
     assert (ensemble.models, ensemble.threshold, ensemble.check, ensemble.output_dir) == (["a", "b"], None, True, None)
-    network = parse("train_full_network data --optimiser sgd --end 7".split())
-    assert (network.optimiser, network.cls_type, network.end, network.dropout) == ("sgd", "trainable", 7, 0.4)
+    head = parse("train_tuning_head data --steps 3 --end 7".split())
+    assert (head.steps, head.cls_type, head.end, head.validate_every) == (3, "tuning", 7, 5)
     with pytest.raises(SystemExit):
         parse("watch_f2 data".split())
 

@@ -1,19 +1,24 @@
 """From delivered files, by way of a trained model, to a submission."""
 
+import json
+
 import numpy as np
 import pytest
 
 from labelloom import cli
-from labelloom.numerics.network import Network
+from labelloom.numerics.head import Head
 from labelloom.operators.labels import BLOCKED_IMAGES_SETTING
+from labelloom.plans.prediction import Mode, predict_from_pictures
 from labelloom.plans.preparation import missing_image_files
 from labelloom.plans.publishing import publish_model
-from labelloom.sources.model_store import ModelStore
+from labelloom.sources.model_store import Checkpoint, ModelStore
 from labelloom.sources.tables import append_rows, schema_of
-from tests.building import encode_jpeg, frame, read_csv_parts
+from tests.building import encode_jpeg, frame, relu_as_onnx, write_tables
 
 # Made-up pictures whose colour gives away their class.
 COLOURS = {"red": (220, 30, 30), "cyan": (30, 220, 220)}
+# What a body that is one ReLU makes of those colours.
+FEATURES = {"red": [1.44, 0.0, 0.0], "cyan": [0.0, 1.56, 1.61]}
 
 
 def deliver_files(spark, folder):
@@ -51,21 +56,60 @@ def test_from_files_to_a_submission(spark, tmp_path):
     blocking.conf.set(BLOCKED_IMAGES_SETTING, "gone,lost")
     assert missing_image_files(blocking, data).isEmpty()
 
-    run("train_full_network", f"--output-dir {tmp_path} --epochs 1 --batch-size 4 --positive-weight 0 --input-size 8")
-    run("publish_model", f"--network-path {tmp_path}/network/trainable_0_100 --name colours --passes 2")
-    run("predict_submission_from_tuning", f"--model colours --output-dir {tmp_path}")
-    _, records = read_csv_parts(tmp_path / "submission")
-    assert records == [["z", "red"], ["y", "cyan"], ["x", "cyan"], ["w", "red"], ["absent", ""]]
+    features = [(f"image{n}", FEATURES[list(COLOURS)[n % 2]]) for n in range(200)]
+    for table, rows in {"image_features": features, "network_bodies": [("relu", relu_as_onnx())]}.items():
+        append_rows(frame(spark, schema_of(table), rows), data, table)
+    run("prepare_labels", f"--output-dir {tmp_path}/labels")
+    run("train_multi_label_head", f"--output-dir {tmp_path} --prepared-dir {tmp_path}/labels --feature-count 3")
+    run("publish_model", f"--run-dir {tmp_path}/multi_label_head/trainable_0_100 --name colours --body relu --passes 2")
+    run("predict_submission_from_tuning", f"--model colours --activation sigmoid --output-dir {tmp_path}")
+    cli.run_job(spark, parser.parse_args(["export_prediction", str(tmp_path)]))
+    assert (tmp_path / "submission.csv").read_text() == "image_id,labels\nz,red\ny,cyan\nx,cyan\nw,red\nabsent,\n"
+
+
+def test_from_pictures_to_one_file(spark, tmp_path):
+    jpegs = {name: encode_jpeg(spark, np.full((8, 8, 3), rgb)) for name, rgb in COLOURS.items()} | {"cut": b""}
+    shown = {"b": "red", "a": "cyan", "c": "cut", "unlisted": "cyan", "unsound": "red"}
+    weights = [[1.0, 0.0, 0.0], [0.0, 0.5, 0.5]]
+    data_dir = write_tables(
+        tmp_path / "data",
+        trainable_classes=[(name,) for name in COLOURS],
+        scene_files=[(f"test/{image}.jpg", jpegs[name]) for image, name in shown.items()],
+        sample_submission=[(image, place, None) for place, image in enumerate("bacd")],
+        tuning_labels=[("b", "red"), ("unlisted", "cyan"), ("unsound", "cyan other"), ("c", "red")],
+        network_bodies=[("body_a", relu_as_onnx())],
+        model_heads=[("net_a", "trainable", "sigmoid", list(COLOURS), weights, [0, 0], [0, 0, 0], 0, [0.5, 0.5])],
+    )
+
+    def predict(**options):
+        return predict_from_pictures(spark, data_dir, str(tmp_path), **options).collect()
+
+    # The red picture gives cyan a softmax of 1 / (1 + e^1.44) = 0.19, and the cyan one gives red 0.17.
+    assert predict(mode=Mode(tune_only=True)) == [(0.2, 1.0, 2)]
+    checked = sorted(predict(mode=Mode(check=True), passes=1, threshold=0.18))
+    assert [row.labels for row in checked] == ["cyan", "red cyan", "", ""]
+    assert {path.name for path in tmp_path.glob("[a-z]*")} == {"data", "report.json"}
+
+    rows = {row.image_id: row for row in predict()}
+    assert rows["b"].plain_scores == pytest.approx([0.81, 0.19], abs=0.01)
+    assert rows["b"].scores != rows["b"].plain_scores
+    assert rows["c"][1:] == rows["d"][1:] == (None, None, 0.2, "")
+    lines = [f"{image},{rows[image].labels}" for image in "bacd"]
+    assert (tmp_path / "submission.csv").read_text().splitlines() == ["image_id,labels", *lines]
+    assert json.loads((tmp_path / "report.json").read_text())["f2"] == 1
+    stored = {name: spark.read.parquet(str(tmp_path / name)) for name in ("unusable_pictures", "scores")}
+    assert dict(stored["unusable_pictures"].drop("file_path").collect()) == {"c": "unreadable", "d": "missing"}
+    assert dict(stored["scores"].select("image_id", "scores").collect()) == {key: rows[key].scores for key in "ab"}
 
 
 def test_a_head_is_published_from_stored_features_and_only_once(spark, tmp_path):
     tables = {"sample_submission": [("a", 0, None), ("b", 1, None)], "image_features": [("a", [3.0]), ("c", [1.0])]}
     for table, rows in tables.items():
         append_rows(frame(spark, schema_of(table), rows), str(tmp_path), table)
-    head = Network("head", "tuning", "sigmoid", ("only",), (np.array([[2.0, 1.0], [0.5, -1.0]]),))
-    ModelStore(spark, str(tmp_path / "saved")).save(head, scores=[])
+    head = Head("head", "tuning", "sigmoid", ("only",), np.array([[2.0, 1.0], [0.5, -1.0]]))
+    ModelStore(spark, str(tmp_path / "saved")).save(Checkpoint(head))
 
-    outputs = publish_model(spark, str(tmp_path), network_path=str(tmp_path / "saved"), name="mine")
+    outputs = publish_model(spark, str(tmp_path), run_dir=str(tmp_path / "saved"), name="mine")
     assert outputs.drop("scored_at").collect() == [("a", "mine", 0, [6.5], 2.0)]
     with pytest.raises(ValueError, match="already is a model mine"):
-        publish_model(spark, str(tmp_path), network_path=str(tmp_path / "saved"), name="mine")
+        publish_model(spark, str(tmp_path), run_dir=str(tmp_path / "saved"), name="mine")

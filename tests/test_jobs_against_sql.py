@@ -1,5 +1,6 @@
 """Every job with an exact result against its SQL statement, on generated, awkward and empty tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -95,6 +96,7 @@ def results(request, spark):
         return job(spark, data_dir).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [case for case in cases if case["tables"] != "sample_dir" or "TEST_DATA_DIR" in os.environ]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["job"], case["tables"]): pool.submit(compute, case["job"], request.getfixturevalue(case["tables"]))
@@ -106,4 +108,5 @@ def results(request, spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_statement(request, results, job, tables):
-    assert_same_table(results[job, tables].result(), run_sql(request.getfixturevalue(tables), STATEMENTS[job]))
+    expected = run_sql(request.getfixturevalue(tables), STATEMENTS[job])
+    assert_same_table(results[job, tables].result(), expected)

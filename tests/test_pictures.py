@@ -1,4 +1,4 @@
-"""Picture jobs against the JVM's own JPEG decoder and against direct formulas."""
+"""Picture jobs against Spark's own image source and against direct formulas."""
 
 import colorsys
 import json
@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 
 from labelloom.numerics import views
-from labelloom.numerics.jpeg import picture_decoder
 from labelloom.plans import pictures
 from labelloom.plans.ingest import import_pictures
-from tests.building import NOON, encode_jpeg, write_tables
+from labelloom.sources.picture_decoder import decode_pictures
+from tests.building import NOON, encode_jpeg, frame, relu_as_onnx, write_tables
 from tests.comparing import assert_same_table, rows_of, side_by_side, sql_rows
 
 MEANS, STDS = (np.reshape(values, (3, 1, 1)) for values in (views.CHANNEL_MEANS, views.CHANNEL_STDS))
@@ -41,7 +41,7 @@ def sound_files(spark, sample_dir):
         **{f"train/{place}.jpg": row["content"] for place, row in enumerate(generated)},
         "train/twin.jpg": generated[0]["content"],
         "train/noise.jpg": encode_jpeg(spark, noise),
-        "test/colour.jpg": encode_jpeg(spark, gradient(37, 50)),
+        "test/colour.jpg": encode_jpeg(spark, gradient(37, 50), progressive=True),
         "test/grey.jpg": encode_jpeg(spark, gradient(12, 9)[:, :, 0]),
         "test/dot.jpg": encode_jpeg(spark, gradient(1, 1)),
         "test/unlisted.jpg": generated[1]["content"],
@@ -85,34 +85,39 @@ def data_dir(sound_files, tmp_path_factory):
         image_files=[(path, NOON, content) for path, content in files.items()],
         sample_submission=[(image, place, None) for place, image in enumerate(LISTED)],
         model_heads=[head],
+        network_bodies=[("relu", relu_as_onnx())],
     )
 
 
-def test_decoder_agrees_with_the_jvm(sound_files, true_pixels):
-    decode = picture_decoder()
-    for path, content in sound_files.items():
-        # The JVM interpolates subsampled colour where this decoder repeats it.
-        tolerance = 8 if path == "test/colour.jpg" else 3
-        assert np.abs(decode(content) - true_pixels[path]).max() <= tolerance, path
+def decode(spark, contents):
+    return decode_pictures(frame(spark, "content binary", [(content,) for content in contents])).collect()
+
 
+def test_decoder_agrees_with_the_image_source(spark, sound_files, true_pixels):
+    for path, row in zip(sound_files, decode(spark, sound_files.values())):
+        assert np.array_equal(np.frombuffer(row.rgb, np.uint8).reshape(row.height, row.width, 3), true_pixels[path])
 
-def test_decoder_starts_afresh_at_restart_markers(spark):
-    block = encode_jpeg(spark, gradient(8, 8)[:, :, 2])
-    scan = block.index(b"\xff\xda")
-    wider = block[:scan].replace(b"\x08\x00\x08\x00\x08\x01", b"\x08\x00\x08\x00\x10\x01")
-    twice = wider + b"\xff\xdd\x00\x04\x00\x01" + block[scan:-2] + b"\xff\xd0" + block[scan + 10 :]
-    decode = picture_decoder()
-    assert np.array_equal(decode(twice), np.hstack([decode(block)] * 2))
 
+def test_decoder_reads_progressive_and_extended_files_and_fill_bytes(spark):
+    baseline, frame_marker = encode_jpeg(spark, gradient(37, 50)), b"\xff\xc0"
+    variants = [
+        encode_jpeg(spark, gradient(37, 50), progressive=True),
+        baseline.replace(frame_marker, b"\xff\xc1"),
+        baseline.replace(frame_marker, b"\xff" + frame_marker),
+    ]
+    assert b"\xff\xc2" in variants[0]
+    plain, *others, lossless = decode(spark, [baseline, *variants, baseline.replace(frame_marker, b"\xff\xc3")])
+    assert plain.means == pytest.approx(gradient(37, 50).mean(axis=(0, 1)), abs=1.5)
+    assert others == [plain] * 3 and lossless.fault == "unsupported"
 
-def test_decoder_rejects_every_cut_and_survives_damage(sound_files):
-    decode, whole, chance = picture_decoder(), sound_files["test/colour.jpg"], random.Random(2)
-    assert all(decode(whole[:length]) is None for length in range(len(whole) - 3))
-    for _ in range(2000):
-        damaged = bytearray(whole)
-        damaged[chance.randrange(len(whole))] = chance.choice([0, 255, chance.randrange(256)])
-        pixels = decode(bytes(damaged))
-        assert pixels is None or (pixels.size and pixels.shape[2] == 3)
+
+def test_decoder_rejects_every_cut_and_survives_damage(spark):
+    wholes, chance = [encode_jpeg(spark, gradient(37, 50), kind) for kind in (False, True)], random.Random(2)
+    cuts = [whole[:length] for whole in wholes for length in range(len(whole))]
+    assert {row.fault for row in decode(spark, [None, *cuts])} == {"unreadable"}
+    places = chance.choices(range(len(wholes[0])), k=500)
+    damaged = [wholes[0][:at] + bytes([chance.choice([0, 255, 7])]) + wholes[0][at + 1 :] for at in places]
+    assert all(row.fault or len(row.rgb) == 3 * row.width * row.height for row in decode(spark, damaged))
 
 
 def test_decode_images(spark, data_dir, true_pixels):
@@ -132,7 +137,8 @@ def test_channel_statistics_weigh_every_picture_the_same(spark, data_dir, empty_
     result = pictures.channel_statistics(spark, data_dir, str(tmp_path))
     rows = {row.channel: row[1:] for row in result.collect()}
     assert rows == {name: pytest.approx((len(training), mean[i], std[i]), rel=0.002) for i, name in enumerate("RGB")}
-    assert json.loads((tmp_path / "report.json").read_text()) == {"pictures": len(training), "unreadable": 3}
+    reported = json.loads((tmp_path / "report.json").read_text())
+    assert reported == {"pictures": len(training), "unreadable": 3, "unsupported": 0}
     assert_same_table(pictures.sampled_channel_statistics(spark, data_dir).toArrow(), result.toArrow())
     assert pictures.channel_statistics(spark, empty_dir).isEmpty()
 
@@ -153,9 +159,8 @@ def test_a_sample_is_filled_although_most_files_are_unreadable(spark, sound_file
     assert result.first().pictures == 4
 
 
-def test_network_input_and_its_tiles(spark, data_dir, sound_files, tmp_path):
-    decode = picture_decoder()
-    plain = {image: resized_and_normalised(decode(sound_files[f"test/{image}.jpg"]), 256) for image in LISTED[:3]}
+def test_network_input_and_its_tiles(spark, data_dir, true_pixels, tmp_path):
+    plain = {image: resized_and_normalised(true_pixels[f"test/{image}.jpg"], 256) for image in LISTED[:3]}
     expected = {(image, side): view[:, :, :: 1 - 2 * side] for image, view in plain.items() for side in (0, 1)}
 
     full = rows_of(pictures.network_input_for_test_images(spark, data_dir, str(tmp_path)))
@@ -212,34 +217,22 @@ def test_augmentation_depends_on_seed_and_name(spark, data_dir):
     assert all(len(row["pixels"]) == 3 * 16 * 16 for row in first.values())
 
 
-def test_picture_folders_are_imported_whole(spark, picture_root, sound_files, tmp_path):
-    table = import_pictures(spark, str(tmp_path), folders=[str(picture_root / name) for name in ("train", "test")])
-    assert {row.file_path: bytes(row.content) for row in table.collect()} == sound_files
-
-
-def relu_as_onnx():
-    """A made-up network body of a single ReLU, spelled out in protocol buffer fields."""
-
-    def field(number, content):
-        if isinstance(content, int):
-            return bytes([number << 3, content])
-        return bytes([number << 3 | 2, len(content)]) + content
-
-    def tensor(name):
-        return field(1, name) + field(2, field(1, field(1, 1)))
-
-    node = field(1, b"x") + field(2, b"y") + field(4, b"Relu")
-    graph = field(1, node) + field(2, b"body") + field(11, tensor(b"x")) + field(12, tensor(b"y"))
-    return field(1, 8) + field(7, graph) + field(8, field(2, 13))
+def test_picture_folders_are_imported_whole(spark, tmp_path):
+    files = {"train/a.jpg": b"", "train/b c.jpg": b"b", "train/_c.jpg": b"c", "test/.d.jpg": b"d", "test/e.gz": b"e"}
+    for path, content in files.items():
+        (tmp_path / "de livered" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "de livered" / path).write_bytes(content)
+    folders = [str(tmp_path / "de livered" / name) for name in ("train", "test")]
+    table = import_pictures(spark, str(tmp_path), folders=folders)
+    assert {row.file_path: bytes(row.content) for row in table.collect()} == files
 
 
-def test_an_exported_body_scores_every_picture_and_pass(spark, data_dir, sound_files, tmp_path):
-    pytest.importorskip("onnxruntime")
-    (tmp_path / "body.onnx").write_bytes(relu_as_onnx())
-    rows = pictures.score_pictures(spark, data_dir, network_path=str(tmp_path / "body.onnx"), model="colours").collect()
-    assert sorted(row.tta_pass for row in rows) == [0] * 17 + [1, 1, 1, 2, 2, 2, 3, 3, 3]
+def test_a_saved_body_scores_every_picture_and_pass(spark, data_dir, true_pixels):
+    rows = pictures.score_images_with_network(spark, data_dir, body="relu", model="colours").collect()
+    scored = sorted((f"{row.folder}/{row.image_id}.jpg", row.tta_pass) for row in rows)
+    assert scored == [(path, tta_pass) for path in sorted(true_pixels) for tta_pass in range(4)]
     for row in rows:
-        pixels = picture_decoder()(sound_files[f"{row.folder}/{row.image_id}.jpg"])
+        pixels = true_pixels[f"{row.folder}/{row.image_id}.jpg"]
         if row.tta_pass < 2 and max(pixels.shape) <= 256:
             pooled = resized_and_normalised(pixels, 256).clip(0).mean(axis=(1, 2))
             assert row.features == pytest.approx(pooled, abs=1e-4)

@@ -1,16 +1,38 @@
 """The shape of the plans that matter at scale, in a session where no table counts as small by Spark's own rule."""
 
 import re
+import shutil
+from functools import partial
 
 import pytest
 
 from labelloom import sizing
-from labelloom.operators import outputs
-from labelloom.plans import datasets, evaluation, exploration, pictures, preparation, resampling, scoring
+from labelloom.operators import balancing, outputs
+from labelloom.operators.classes import ClassSlice
+from labelloom.operators.labels import merge_verdicts
+from labelloom.operators.pictures import read_only
+from labelloom.operators.training import Training
+from labelloom.plans import (
+    datasets,
+    evaluation,
+    exploration,
+    pictures,
+    prediction,
+    preparation,
+    resampling,
+    scoring,
+    training,
+    validation,
+)
 from labelloom.plans.datasets_sql import MULTI_LABEL_VALIDATION_SET
 from labelloom.plans.evaluation_sql import CLASS_ERROR_REPORT
+from labelloom.plans.refresh import PROFILE_SCHEMA
 from labelloom.plans.scoring_sql import TTA_MEAN_SCORES
-from tests.comparing import assert_matches_sql
+from labelloom.sources.tables import read_table, schema_of
+from labelloom.streaming import trackers
+from labelloom.streaming.live_table import read_stream
+from tests.building import NOON, frame
+from tests.comparing import assert_matches_sql, assert_same_table, side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +107,86 @@ def test_results_stay_the_same_when_nothing_may_be_broadcast(cautious, awkward_d
 def test_passes_that_do_not_fit_a_row_give_the_same_means(cautious, awkward_dir, monkeypatch):
     monkeypatch.setattr(outputs, "MAX_GATHERED_PASSES", 2)
     assert_matches_sql(scoring.tta_mean_scores(cautious, awkward_dir), awkward_dir, TTA_MEAN_SCORES)
+
+
+def plan_text(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_balanced_sampling_scans_the_verdicts_twice_and_then_ever_fewer_candidates(cautious, awkward_dir, monkeypatch):
+    frames, scans, candidates = type(cautious.range(0)), [], []
+
+    def watched(action):
+        def run(rows, *arguments):
+            scans.extend(re.findall(r"FileScan .*human_labels", plan_text(rows)))
+            result = action(rows, *arguments)
+            candidates.extend([result] if action.__name__ == "count" and "shown" in rows.columns else [])
+            return result
+
+        return run
+
+    for name in ("checkpoint", "collect", "count", "toArrow"):
+        monkeypatch.setattr(frames, name, watched(getattr(frames, name)))
+    monkeypatch.setattr(balancing, "OFFERS_AT_ONCE", 400)
+    options = {"class_slice": ClassSlice("trainable", 0, 8), "balance": balancing.Balance(50, 80)}
+    resampling.balanced_sample(cautious, awkward_dir, **options).collect()
+    assert len(scans) == 2
+    assert candidates[0] > candidates[-1] and candidates == sorted(candidates, reverse=True)
+
+
+def test_a_sample_reads_content_only_from_the_files_and_rows_that_it_chose(cautious, tmp_path):
+    rows = frame(cautious, schema_of("image_files"), [(f"train/{n}.jpg", NOON, b"") for n in range(30)])
+    rows.repartition(6).write.parquet(str(tmp_path / "image_files.parquet"))
+    files = read_table(cautious, str(tmp_path), "image_files")
+    chosen = files.select("file_path", "_metadata.file_name").take(2)
+    # Files that are not needed are overwritten with made-up bytes, so reading any of them would fail.
+    for part in tmp_path.glob("*/part-*"):
+        if part.name not in dict(chosen).values():
+            part.write_bytes(b"?" * part.stat().st_size)
+    assert re.search(r"PushedFilters: \[.*In\(file_path", plan_text(read_only(files, chosen)))
+    assert {row.file_path for row in read_only(files, chosen).collect()} == dict(chosen).keys()
+
+
+def test_a_delivery_shuffles_only_its_own_images(cautious):
+    stored = [("old", 2, [(1, "a"), (2, "b")], 3, 1, 1, "inserted"), ("hit", 1, [(9, "b")], 2, 2, 2, "inserted")]
+    delivery = frame(cautious, "image_id string, row_no bigint, label_code string", [("hit", 5, "a")])
+    merged = merge_verdicts(frame(cautious, PROFILE_SCHEMA, stored), delivery, {"a": 2, "b": 2})
+    folded, untouched = re.split("BroadcastHashJoin .*LeftAnti", plan_text(merged))
+    assert shuffles(folded) == ["image_id"] and shuffles(untouched) == [] and "Generate" not in folded + untouched
+    assert sorted(merged.collect()) == [
+        ("hit", 2, [(5, "a"), (9, "b")], 4, 2, 2, "relabelled"),
+        ("old", 2, [(1, "a"), (2, "b")], 4, 2, 2, "recounted"),
+    ]
+
+
+def test_the_f2_monitor_shuffles_no_class_lists_and_remembers_only_tuning_images(cautious, awkward_dir, tmp_path):
+    heads, tuning = (read_table(cautious, awkward_dir, table) for table in ("model_heads", "tuning_labels"))
+    rows = [(f"test{n:02d}", "slice_lo", 0, [0.0] * 6, 1.0, NOON) for n in range(99)]
+    frame(cautious, schema_of("model_outputs"), rows).write.parquet(str(tmp_path / "outputs"))
+    arrivals = read_stream(cautious, str(tmp_path / "outputs"), "model_outputs")
+    live = trackers.track_f2(arrivals, heads, tuning, str(tmp_path))
+    live.wait()
+    execution = live.queries[0]._jsq.streamingQuery().lastExecution()
+    plan = cautious._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    exchanged = re.findall(r"\) Exchange\n(Input .*)", plan)
+    assert len(exchanged) == 2 and not any("classes" in columns for columns in exchanged)
+    assert max(state.numRowsTotal for state in live.queries[0].lastProgress.stateOperators) == 29
+
+
+def test_jobs_give_the_same_rows_from_prepared_labels_without_any_verdicts(spark, awkward_dir, tmp_path):
+    preparation.prepare_labels(spark, awkward_dir, str(tmp_path / "prepared"))
+    shutil.copytree(awkward_dir, tmp_path / "data", ignore=shutil.ignore_patterns("human_labels.*"))
+
+    def compare(job, **options):
+        prepared = job(spark, str(tmp_path / "data"), prepared_dir=str(tmp_path / "prepared"), **options).toArrow()
+        assert prepared.num_rows
+        assert_same_table(prepared, job(spark, awkward_dir, **options).toArrow())
+
+    side_by_side(
+        partial(compare, resampling.multi_label_epoch, draws=500),
+        partial(compare, resampling.resample_epochs, draws=50, epochs=2),
+        partial(compare, resampling.balanced_sample, balance=balancing.Balance(5, 9)),
+        partial(compare, validation.validate_single_label, weigh_classes=True),
+        partial(compare, training.train_single_label_head, training=Training(steps=0)),
+        partial(compare, prediction.predict_submission),
+    )

@@ -76,10 +76,20 @@ def test_unusable_outputs_are_quarantined_once(spark, finished, awkward_dir):
 
 
 def test_live_channel_statistics_end_as_the_batch_job(spark, finished, sample_dir):
-    live = finished[monitoring.watch_channel_statistics][0].toArrow()
-    assert_same_table(live.drop_columns("unreadable"), channel_statistics(spark, sample_dir).toArrow())
+    live, output_dir = finished[monitoring.watch_channel_statistics]
+    assert_same_table(live.toArrow(), channel_statistics(spark, sample_dir).toArrow())
     files = sql_rows(sample_dir, "select file_path from image_files where file_path like 'train/%.jpg'")
-    assert 0 < live["unreadable"][0].as_py() == len(files) - live["pictures"][0].as_py()
+    totals = spark.read.parquet(str(max(output_dir.glob("table/version-*")))).first()
+    assert 0 < totals.unreadable == len(files) - totals.pictures
+
+
+def test_unreadable_files_are_counted_although_no_picture_has_arrived(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    files = [("train/a.jpg", NOON, b""), ("train/b.jpg", NOON, b"no picture")]
+    pq.write_table(arrow_table(schema_of("image_files"), files), tmp_path / "files/0.parquet")
+    live = trackers.track_channel_statistics(read_stream(spark, str(tmp_path / "files"), "image_files"), str(tmp_path))
+    assert live.wait().isEmpty()
+    assert live.table.read().select("pictures", "unreadable").collect() == [(0, 2)]
 
 
 def test_a_running_table_can_be_read_between_batches(spark, tmp_path):

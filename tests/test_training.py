@@ -1,20 +1,19 @@
 """Gradients against finite differences, trained models against held-out images, and resumption."""
 
 from dataclasses import replace
-from functools import partial
 from statistics import fmean
 
 import numpy as np
 import pytest
 
-from labelloom.numerics.network import Network, apply_layer, gradients, random_body
-from labelloom.operators.classes import ClassSlice
+from labelloom.numerics.head import Head, apply_layer
 from labelloom.operators.regression import fit_least_squares
-from labelloom.operators.training import MiniBatch, Training, learning_rate, loss_slope, train
+from labelloom.operators.training import Training, train, training_loss
 from labelloom.plans import training as jobs
 from labelloom.plans.common_sql import MODELS
+from labelloom.plans.validation import checkpoint_decisions, validate_multi_label
 from labelloom.sources.model_store import ModelStore
-from tests.building import NOON, encode_jpeg, frame, write_tables
+from tests.building import frame
 from tests.comparing import mean_f2, side_by_side, sql_rows
 
 HEAD_JOBS = (
@@ -77,69 +76,84 @@ def test_tuning_head_comes_with_its_best_threshold(trained):
     assert max(curve) >= mean_f2((row.true_idx, range(3)) for row in rows) + 0.15
 
 
-@pytest.mark.parametrize("activation", ["sigmoid", "softmax"])
-def test_gradients_match_finite_differences(activation):
+def random_examples(count):
     chance = np.random.default_rng(8)
-    layers = [layer.astype(np.float64) + 0.01 for layer in random_body([(2, 4), (2, 5)], 1)]
-    layers.append(chance.normal(size=(6, 4)))
-    inputs, counts, weights = chance.normal(size=(3, 3, 8, 8)), np.array([1, 2, 4]), np.array([1.0, 3.0, 0.5])
-    true, mask = (np.arange(3), np.array([2, 0, 1])), chance.integers(0, 2, (3, 5)) * 2.0
-
-    def loss():
-        features = Network("n", "trainable", activation, tuple("abc"), tuple(layers)).open_body()(inputs)
-        outputs = apply_layer(layers[-1], features * mask)
-        odds, y = np.exp(outputs[:, :-1]), np.eye(3)[true[1]]
+    features = chance.normal(1, 1, (count, 4)).astype(np.float32)
+    targets = (features[:, :3] + chance.normal(size=(count, 3))).argmax(axis=1)
+    return [(row.tolist(), [int(target)], int(chance.integers(1, 5))) for row, target in zip(features, targets)]
+
+
+def blank_head(activation):
+    return Head("head", "trainable", activation, tuple("abc"), np.zeros((5, 4), np.float32))
+
+
+def scoring(scores):
+    remaining = iter(scores)
+    return lambda head: (1.0, 0.5, next(remaining))
+
+
+@pytest.mark.parametrize("activation", ["sigmoid", "softmax"])
+def test_the_loss_follows_its_formula_and_its_gradient_finite_differences(spark, activation):
+    rows, weights = random_examples(9), np.array([1.0, 3.0, 0.5])
+    features, targets, counts = map(np.array, zip(*rows))
+    y = np.eye(3)[targets[:, 0]]
+
+    def loss(point):
+        outputs = apply_layer(point.reshape(5, 4), features)
+        odds, penalty = np.exp(outputs[:, :-1]), 0.3 * (point.reshape(5, 4)[:-1, :-1] ** 2).sum() / 2
         if activation == "sigmoid":
-            class_loss = np.mean(-weights * (21 * y * np.log(odds / (1 + odds)) + (1 - y) * np.log(1 / (1 + odds))))
+            terms = -weights * (21 * y * np.log(odds / (1 + odds)) + (1 - y) * np.log(1 / (1 + odds)))
+            class_loss = terms.mean() + penalty / 3
         else:
-            class_loss = np.average(-np.log(odds[true] / odds.sum(axis=1)), weights=weights[true[1]])
+            class_loss = np.average(-np.log(odds[y == 1] / odds.sum(axis=1)), weights=y @ weights) + penalty
         return class_loss + 0.01 * np.mean((outputs[:, -1] - counts) ** 2)
 
-    slope = partial(loss_slope, MiniBatch(inputs, true, counts), activation, 20, weights)
-    for layer, gradient in zip(layers, gradients(layers, inputs, slope, mask)):
-        for cell in np.ndindex(layer.shape):
-            before = loss()
-            layer[cell] += 1e-7
-            assert (loss() - before) / 1e-7 == pytest.approx(gradient[cell], abs=1e-4)
-            layer[cell] -= 1e-7
+    point, examples = np.random.default_rng(1).normal(size=20), frame(spark, EXAMPLES, rows)
+    found = training_loss(examples, blank_head(activation), Training(weight_decay=0.3), weights)(point)
+    assert found.loss == pytest.approx(loss(point))
+    slopes = [(loss(point + 1e-7 * step) - loss(point)) / 1e-7 for step in np.eye(20)]
+    assert found.gradient == pytest.approx(slopes, abs=1e-4)
 
 
-def test_learning_rate_schedules():
-    plateau = Training(learning_rate=0.8, min_learning_rate=0.3, patience=1)
-    scores = [0.5, 0.5, 0.6, 0.6, 0.60001, 0.1, 0.1]
-    assert [learning_rate(plateau, scores[:n]) for n in range(8)] == [0.8, 0.8, 0.8, 0.8, 0.8, 0.4, 0.4, 0.3]
-    cosine = replace(plateau, schedule="cosine", period=2)
-    assert [learning_rate(cosine, scores[:n]) for n in range(4)] == pytest.approx([0.8, 0.55, 0.3, 0.55])
+@pytest.mark.parametrize("activation", ["sigmoid", "softmax"])
+def test_the_weights_do_not_depend_on_the_partitioning(spark, tmp_path, activation):
+    def run(partitions):
+        examples = frame(spark, EXAMPLES, random_examples(200)).repartition(partitions)
+        store = ModelStore(spark, tmp_path / str(partitions))
+        return train(blank_head(activation), examples, scoring([0, 1]), store, Training(steps=5)).layer
 
+    one, three, sixteen = side_by_side(*(lambda count=count: run(count) for count in (1, 3, 16)))
+    assert one[:3, :3].argmax(axis=0).tolist() == [0, 1, 2]
+    np.testing.assert_allclose([three, sixteen], [one, one], rtol=1e-6, atol=1e-7)
 
-@pytest.mark.parametrize("optimiser", ["adam", "sgd"])
-def test_a_resumed_run_ends_like_an_unbroken_one(spark, tmp_path, optimiser):
-    examples = frame(spark, EXAMPLES, [([n % 2, 1 - n % 2], [n % 2], 1) for n in range(40)])
-    blank = Network("head", "trainable", "sigmoid", ("a", "b"), (np.zeros((3, 3), np.float32),))
 
-    def run(folder, epochs, scores, network=blank):
-        settings, remaining = Training(epochs=epochs, optimiser=optimiser, min_steps=5, rows_per_task=10), iter(scores)
-        store = ModelStore(spark, str(tmp_path / folder))
-        return train(network, lambda _: examples, 40, lambda new: (new, next(remaining)), store, settings, [1, 1])
+def test_a_resumed_run_ends_like_an_unbroken_one_and_a_finished_one_trains_no_more(spark, tmp_path):
+    rows, blank = frame(spark, EXAMPLES, random_examples(40)), blank_head("sigmoid")
 
-    unbroken = run("unbroken", 4, [0.2, 0.1, 0.3, 0.3])
-    assert sorted(path.name for path in (tmp_path / "unbroken").iterdir()) == ["epoch-000001", "epoch-000003"]
-    assert unbroken.layers[0][0, 1] > 0 and unbroken.layers[0][1, 0] > 0
+    def run(folder, steps, scores, head=blank, examples=rows):
+        store = ModelStore(spark, tmp_path / folder)
+        return train(head, examples, scoring(scores), store, Training(steps, validate_every=1)).layer
 
-    run("resumed", 2, [0.2, 0.1])
-    np.testing.assert_allclose(run("resumed", 4, [0.1, 0.3, 0.3]).layers[0], unbroken.layers[0], rtol=1e-5)
+    unbroken = run("unbroken", 3, [0.2, 0.1, 0.3, 0.3])
+    assert unbroken.any() and not run("resumed", 1, [0.2, 0.1]).any()
+    np.testing.assert_allclose(run("resumed", 3, [0.3, 0.3]), unbroken, rtol=1e-6)
+    np.testing.assert_allclose(run("resumed", 3, [], examples=None), unbroken, rtol=1e-6)
+
+    decisions = checkpoint_decisions(spark, str(tmp_path / "resumed")).drop("run_id")
+    assert sorted(decisions.collect()) == [(1, 0.1, False, 0.2), (2, 0.3, True, 0.3), (3, 0.3, False, 0.3)]
+    assert spark.read.parquet(str(tmp_path / "resumed/validation_log.parquet")).count() == 4
     with pytest.raises(ValueError, match="other classes"):
-        run("resumed", 5, [], replace(blank, classes=("b", "a")))
+        run("resumed", 5, [], replace(blank, classes=tuple("cba")))
 
 
-@pytest.mark.parametrize(("weigh_classes", "favourite"), [(False, 0), (True, 1)])
-def test_class_weights_favour_the_rare_class_and_every_epoch_can_be_saved(spark, tmp_path, weigh_classes, favourite):
+@pytest.mark.parametrize(("class_weights", "favourite"), [(None, 0), ([1, 20], 1)])
+def test_class_weights_favour_the_rare_class_and_every_step_can_be_saved(spark, tmp_path, class_weights, favourite):
     examples = frame(spark, EXAMPLES, [([0.0], [int(n % 4 == 0)], 1) for n in range(40)])
-    blank = Network("head", "trainable", "softmax", ("common", "rare"), (np.zeros((2, 3), np.float32),))
-    settings, store = Training(epochs=2, weigh_classes=weigh_classes, always_save=True), ModelStore(spark, tmp_path)
-    head = train(blank, lambda _: examples, 40, lambda network: (network, 0.0), store, settings, [1, 20])
-    assert head.layers[0][-1, :2].argmax() == favourite
-    assert store.latest().scores == [0.0, 0.0]
+    blank = Head("head", "trainable", "softmax", ("common", "rare"), np.zeros((2, 3), np.float32))
+    settings, store = Training(steps=2, validate_every=1, always_save=True), ModelStore(spark, tmp_path)
+    head = train(blank, examples, scoring([0.9, 0.1, 0.0]), store, settings, class_weights)
+    assert head.layer[-1, favourite] > head.layer[-1, 1 - favourite]
+    assert [entry.saved for entry in store.latest().history] == [False, True, True]
 
 
 def test_least_squares_copes_with_a_constant_feature_and_with_no_rows(spark):
@@ -148,29 +162,14 @@ def test_least_squares_copes_with_a_constant_feature_and_with_no_rows(spark):
     assert fit_least_squares(examples.limit(0), "target_count", 2).tolist() == [0, 0, 0]
 
 
-def test_the_full_network_learns_colours_and_transfers(spark, tmp_path):
-    # Made-up pictures whose colour gives away their class; every tenth is unreadable.
-    colours = {"red": (220, 30, 30), "cyan": (30, 220, 220), "dark": (15, 15, 15)}
-    jpegs = {name: encode_jpeg(spark, np.full((8, 8, 3), rgb)) for name, rgb in colours.items()}
-    shown = {f"image{n}": list(colours)[n % 3] for n in range(300)}
-    files = [(f"train/{image}.jpg", NOON, b"" if image.endswith("0") else jpegs[name]) for image, name in shown.items()]
-    data_dir = write_tables(
-        tmp_path / "data",
-        trainable_classes=[(name,) for name in colours],
-        human_labels=[(row_no, image, "staff", name, 1) for row_no, (image, name) in enumerate(shown.items())],
-        tuning_labels=[("probe", "red"), ("lost", "dark")],
-        image_files=[*files, ("test/probe.jpg", NOON, jpegs["red"])],
-    )
-    settings = replace(jobs.NETWORK_TRAINING, epochs=1, batch_size=4, positive_weight=1)
-    rows = jobs.train_full_network(spark, data_dir, str(tmp_path), training=settings, input_size=8).collect()
-    assert [row.image_id for row in rows if row.subset == "tuning"] == ["probe"]
-    assert len(rows) > 20 and mean_f2((row.true_idx, row.predicted_idx) for row in rows) > 0.95
-
-    source, tuning = str(tmp_path / "network/trainable_0_100"), ClassSlice("tuning", 0, 2)
-    frozen = replace(settings, head_only=True)
-    jobs.train_full_network(
-        spark, data_dir, str(tmp_path), class_slice=tuning, training=frozen, single_label=True, start_from=source
-    )
-    before, after = (ModelStore(spark, path).network() for path in (source, str(tmp_path / "network/tuning_0_2")))
-    assert after.classes == ("red", "dark") and after.layers[-1].any()
-    assert all(np.array_equal(old, new) for old, new in zip(before.layers[:-1], after.layers[:-1]))
+def test_a_warm_start_is_validated_first_and_then_improved(spark, sample_dir, empty_dir, tmp_path):
+    (start,) = jobs.continue_head_training(spark, sample_dir, str(tmp_path), validate_only=True).collect()
+    (saved,) = sql_rows(sample_dir, "select * from model_heads where model_name = 'slice_lo'")
+    report = validate_multi_label(spark, sample_dir, model="slice_lo", activation="sigmoid").first()
+    assert start[:6] == pytest.approx((0, report.val_loss, report.threshold, report.f2, False, report.f2))
+    assert start[6:] == tuple(saved[name] for name in ("weights", "bias", "count_weights", "count_bias"))
+
+    rows = jobs.continue_head_training(spark, sample_dir, str(tmp_path)).orderBy("iteration").collect()
+    assert [row.iteration for row in rows] == [0, 5, 10, 15] and rows[0] == start
+    assert rows[-1].best_score == max(row.score for row in rows) >= start.score + 0.03
+    assert jobs.continue_head_training(spark, empty_dir).collect() == []

@@ -146,6 +146,17 @@ def test_an_export_is_one_file_that_a_rerun_replaces(spark, awkward_dir, tmp_pat
     assert (tmp_path / "out/sub_a.csv").read_text() == "image_id,labels\ny,\nz, a \nx,\n"
 
 
+def test_the_parts_of_a_prediction_are_exported_as_one_ordered_file(spark, awkward_dir, listed, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    labels = dict(prediction.fixed_threshold_submission(session, awkward_dir, str(tmp_path)).collect())
+    assert len(list(tmp_path.glob("submission/part-*"))) == 3
+    prediction.export_prediction(session, str(tmp_path))
+    expected = ["image_id,labels", *(f"{image},{labels[image]}" for image in listed)]
+    assert (tmp_path / "submission.csv").read_text().splitlines() == expected
+    assert not list(tmp_path.glob("_staging*"))
+
+
 def test_unusable_outputs_are_quarantined_with_the_reason(spark, awkward_dir, tmp_path):
     scoring.check_model_outputs(spark, awkward_dir, str(tmp_path))
     expected = run_sql(
@@ -184,6 +195,9 @@ def test_class_factors_scale_the_focal_loss(spark, awkward_dir):
     [
         (preparation.class_slices, {"cls_types": ["machine"]}, "unknown class type"),
         (prediction.predict_submission, {"model": "nameless"}, "unknown model nameless"),
+        (prediction.predict_submission, {"activation": "tanh"}, "unknown activation"),
+        (prediction.predict_from_pictures, {"body": "nameless"}, "unknown body nameless"),
+        (prediction.class_threshold_submission, {"model": "nameless"}, "unknown model nameless"),
         (prediction.softmax_submission, {"model": "nameless"}, "unknown model nameless"),
         (prediction.ensemble_submission, {"threshold": None}, "needs a threshold"),
         (prediction.ensemble_submission, {"models": ["net_a", "slice_lo"]}, "class lists of net_a, slice_lo differ"),

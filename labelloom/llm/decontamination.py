@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelloom.llm.ragged import bounds_of, owners, ranges
@@ -141,14 +141,11 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, settings: SearchSetti
     return named.select("doc_id", "text_hash", "item_id", "containment").distinct()
 
 
-def _join_matches(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings, how: str) -> DataFrame:
-    matches = lookup_table(
-        contained_items(docs, benchmark, settings)
-        .groupBy(F.col("doc_id").alias("matched_id"), "text_hash")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("containment").alias("containment"))
-    )
-    same_row = docs["doc_id"].eqNullSafe(matches["matched_id"]) & (F.xxhash64(docs["text"]) == matches["text_hash"])
-    return docs.join(matches, same_row, how)
+def _join_matches(rows: DataFrame, text_hash: Column, contained: DataFrame, how: str) -> DataFrame:
+    summary = F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("containment").alias("containment")
+    matches = lookup_table(contained.groupBy(F.col("doc_id").alias("matched_id"), "text_hash").agg(*summary))
+    same_row = rows["doc_id"].eqNullSafe(matches["matched_id"]) & (text_hash == matches["text_hash"])
+    return rows.join(matches, same_row, how)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
@@ -157,7 +154,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: SearchSet
     A clean row has no items and a containment of 0. Each row is judged by its own text, also if its doc_id is null or
     repeated. Other columns are ignored; an empty benchmark flags nothing.
     """
-    return _join_matches(id_and_text(docs), benchmark, settings, "left").select(
+    rows = id_and_text(docs).select("doc_id", F.xxhash64("text").alias("own_hash"))
+    return _join_matches(rows, rows["own_hash"], contained_items(docs, benchmark, settings), "left").select(
         "doc_id",
         F.col("containment").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -167,4 +165,4 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: SearchSet
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """The rows of `docs`, in their own columns, that `flag_contaminated` finds clean."""
-    return _join_matches(docs, benchmark, settings, "left_anti")
+    return _join_matches(docs, F.xxhash64(docs["text"]), contained_items(docs, benchmark, settings), "left_anti")

@@ -157,10 +157,10 @@ def _logits(grams: Column, model: LicenseModel) -> Column:
 def _background(docs: DataFrame, settings: TrainingSettings) -> DataFrame:
     """The words of one paragraph from each sampled document, unless it might be a notice itself."""
     paragraphs = F.split("text", PARAGRAPH_BREAK)
-    paragraph = F.get(paragraphs, F.pmod(F.hash("text"), F.size(paragraphs))).alias("paragraph")
-    sampled = bounded_sample(docs.select("doc_id", "text"), settings.background, F.col("doc_id")).select(paragraph)
-    plain = (F.length("paragraph") <= settings.max_background_chars) & ~F.col("paragraph").rlike(LEGAL_WORDS)
-    return store(sampled.where(plain).select(_words(F.col("paragraph")).alias("prose")))
+    picked = F.get(paragraphs, F.pmod(F.hash("text"), F.size(paragraphs)))
+    short = F.when(F.length(picked) <= settings.max_background_chars, picked).alias("paragraph")
+    sampled = bounded_sample(docs.select("doc_id", short), settings.background, F.col("doc_id"))
+    return store(sampled.where(~sampled.paragraph.rlike(LEGAL_WORDS)).select(_words(sampled.paragraph).alias("prose")))
 
 
 def _examples(sources: DataFrame, background: DataFrame, settings: TrainingSettings) -> DataFrame:

@@ -17,9 +17,9 @@ from labelloom import plans
 from labelloom.session import build_session
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in `labelloom.plans` that starts with a session and a data folder."""
-    names = (found.name for found in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."))
+def jobs(modules: Sequence[str] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function in `modules`, or in `labelloom.plans`, that starts with a session and a data folder."""
+    names = modules or (found.name for found in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."))
     return {
         name: function
         for module in map(importlib.import_module, names)
@@ -51,12 +51,13 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind, default) -> No
         parser.add_argument(flag, type=kind, **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[str] = ()) -> argparse.ArgumentParser:
     """A subcommand per job. Settings objects such as a class slice become one option per field."""
     parser = argparse.ArgumentParser(prog="labelloom")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--result", help="a new Parquet folder for the result, which is otherwise shown in part")
         command.add_argument("--local", metavar="CORES", help="run on this machine instead of through spark-submit")
@@ -71,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that parsed `arguments` describe."""
-    job, given = jobs()[arguments.job], vars(arguments)
+    job, given = arguments.function, vars(arguments)
 
     def value_of(option: inspect.Parameter):
         if dataclasses.is_dataclass(option.default):
@@ -85,9 +86,9 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = ()) -> None:
     """Parse the command line, start a session and run the job. What a job refuses ends in its message."""
-    parser = build_parser()
+    parser = build_parser(modules)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("labelloom").setLevel(logging.INFO)

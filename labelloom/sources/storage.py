@@ -78,7 +78,11 @@ class Folder:
         try:
             yield name
         finally:
-            self._files.delete(self._entry(name), True)
+            self.discard(name)
+
+    def discard(self, name: str) -> None:
+        """Remove a subfolder that this run wrote itself and no longer needs."""
+        self._files.delete(self._entry(name), True)
 
 
 def task_file_system(uri: str) -> tuple[FileSystem, str]:

@@ -16,7 +16,8 @@ SNAPSHOT_EVERY = 16
 class UpsertTable:
     """A keyed table kept as one Parquet folder of changed rows per version, in which a key's latest row counts.
 
-    An upsert costs what it changes, and one that is stopped or repeated merely rewrites its own folder.
+    An upsert costs what it changes, and one that is stopped or repeated merely rewrites its own folder. A long run
+    discards the versions that it wrote itself once two snapshots have followed them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -24,6 +25,7 @@ class UpsertTable:
         self._folder = Folder(spark, path)
         self._schema = f"{schema}, {VERSION} bigint"
         self._keys = list(keys)
+        self._written: set[int] = set()
 
     def versions(self) -> list[int]:
         """The completely written versions, ascending."""
@@ -35,6 +37,10 @@ class UpsertTable:
         if version and version % SNAPSHOT_EVERY == 0:
             rows = self._latest(self.read(before=version).unionByName(rows))
         rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._path(version))
+        self._written.add(version)
+        while (oldest := min(self._written)) < (version // SNAPSHOT_EVERY - 1) * SNAPSHOT_EVERY:
+            self._folder.discard(self._path(oldest).rpartition("/")[2])
+            self._written.remove(oldest)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those before a version, each with the version that last changed it."""

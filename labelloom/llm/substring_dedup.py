@@ -15,15 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelloom.functions.arrays import let
 from labelloom.llm.ragged import bounds_of, from_lists, owners, ranges, run_heads, run_starts, to_binary, to_lists
-from labelloom.llm.steps import id_and_text, lookup_table, map_slices, store
+from labelloom.llm.steps import id_and_text, map_slices, store
 from labelloom.llm.words import mix, split_words, window_hashes
 from labelloom.sizing import shuffle_partitions
 
 PASSAGE_WINDOWS = 256
 NEIGHBOURS_IN_A_BLOCK = 16
-TEXT_BYTES_PER_BUCKET = 4 << 20
-BUCKETS_PER_PARTITION = 4
+TEXT_BYTES_PER_BUCKET = 6 << 20
 FACTOR_COLUMNS = "doc_id", "text_hash", "start", "end", "source_id", "source_start"
 
 
@@ -36,9 +36,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, block_passage
     neither loses words nor makes others lose any. A null text stays null and has no words. Other columns are ignored,
     and no rows give no rows.
     """
-    factors = long_factors(docs, min_words, block_passages)
-    spans = factors.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    marked = _versions(docs).join(lookup_table(spans), ["doc_id", "text_hash"], "left")
+    factors = _attach(docs, long_factors(docs, min_words, block_passages), "factors", "text_hash", "start", "end")
+    own = let(F.xxhash64("text"), lambda text_hash: F.filter("factors", lambda found: found["text_hash"] == text_hash))
+    marked = factors.withColumn("factors", own)
     schema = "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, text string"
     return map_slices(marked, _cut_out, schema)
 
@@ -56,9 +56,8 @@ def long_factors(docs: DataFrame, min_words: int = 13, block_passages: int = 102
     block = F.pmod(F.xxhash64("source_id", neighbourhood), F.lit(routes.count() // block_passages + 1))
     visitors = routes.select("doc_id", "passage", block.alias("block"), F.lit(False).alias("is_source"))
     seats = visitors.union(routes.select("source_id", "source_passage", block, F.lit(True)))
-    wanted = seats.groupBy("doc_id").agg(F.collect_set(F.struct("passage", "block", "is_source")).alias("seats"))
     passages = map_slices(
-        _versions(docs).join(lookup_table(wanted), "doc_id"),
+        _attach(docs, seats, "seats", "passage", "block", "is_source").withColumn("text_hash", F.xxhash64("text")),
         lambda batch: _cut_passages(batch, min_words),
         "block long, is_source boolean, doc_id long, text_hash long, first_word long, text binary",
     )
@@ -66,8 +65,10 @@ def long_factors(docs: DataFrame, min_words: int = 13, block_passages: int = 102
     return passages.groupBy("block").applyInArrow(lambda table: _factorise(table, min_words), schema)
 
 
-def _versions(docs: DataFrame) -> DataFrame:
-    return id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
+def _attach(docs: DataFrame, rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    """Every document with its distinct `rows` as a list. All such joins of one query share one shuffle of the texts."""
+    lists = rows.groupBy("doc_id").agg(F.collect_set(F.struct(*columns)).alias(name))
+    return id_and_text(docs).join(lists, "doc_id", "left")
 
 
 def _routes(docs: DataFrame, width: int) -> DataFrame:
@@ -77,15 +78,17 @@ def _routes(docs: DataFrame, width: int) -> DataFrame:
     does not draw them all to its block.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(text_bytes // TEXT_BYTES_PER_BUCKET, BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession))
+    partitions = shuffle_partitions(docs.sparkSession)
+    buckets = (text_bytes // TEXT_BYTES_PER_BUCKET // partitions + 1) * partitions
     entries = map_slices(
         docs,
         lambda batch: _directory_entries(batch.sort_by("doc_id"), width, buckets),
-        "bucket long, prints array<long>, id_steps array<long>, passages array<int>",
+        "bucket int, prints array<long>, id_steps array<long>, passages array<int>",
         slice_bytes=4 << 20,
     )
     schema = "doc_id long, passage int, source_id long, source_passage int"
-    return entries.groupBy("bucket").applyInArrow(_link_to_earlier, schema).distinct()
+    dealt = entries.repartitionById(partitions, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(_link_to_earlier, schema).distinct()
 
 
 def _repeated(prints: np.ndarray, ids: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -125,7 +128,7 @@ def _directory_entries(batch: pa.RecordBatch, width: int, buckets: int) -> tuple
     id_steps = np.diff(ids, prepend=0)
     id_steps[firsts] = ids[firsts]
     lists = prints[order].view(np.int64), id_steps, passages[order]
-    return bucket[order[firsts]].astype(np.int64), *(to_lists(values, np.append(firsts, len(ids))) for values in lists)
+    return bucket[order[firsts]].astype(np.int32), *(to_lists(values, np.append(firsts, len(ids))) for values in lists)
 
 
 def _link_to_earlier(bucket: pa.Table) -> pa.Table:
@@ -141,6 +144,7 @@ def _link_to_earlier(bucket: pa.Table) -> pa.Table:
 
 
 def _cut_passages(batch: pa.RecordBatch, width: int) -> tuple:
+    batch = batch.filter(batch["seats"].is_valid())
     words = split_words(batch["text"])
     seats, bounds = from_lists(batch["seats"])
     row, first_word = owners(np.diff(bounds)), seats.field("passage").to_numpy().astype(np.int64) * PASSAGE_WINDOWS
@@ -200,9 +204,9 @@ def _factorise(block: pa.Table, width: int) -> pa.Table:
 
 def _cut_out(batch: pa.RecordBatch) -> tuple:
     words = split_words(batch["text"])
-    spans, bounds = from_lists(batch["spans"])
+    factors, bounds = from_lists(batch["factors"])
     row_of, base = owners(np.diff(words.bounds)), np.repeat(words.bounds[:-1], np.diff(bounds))
-    opened, closed = (np.bincount(base + ends.to_numpy(), minlength=len(row_of) + 1) for ends in spans.flatten())
+    opened, closed = (np.bincount(base + ends.to_numpy(), minlength=len(row_of) + 1) for ends in factors.flatten()[1:])
     removed = np.cumsum(opened - closed)[:-1] > 0
     runs = np.append(np.flatnonzero(run_starts(removed, row_of)), len(removed))
     first, end = runs[:-1][removed[runs[:-1]]], runs[1:][removed[runs[:-1]]]

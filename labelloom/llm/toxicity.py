@@ -163,18 +163,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: TrainingSettings
 
 
 def _holders(texts: DataFrame) -> np.ndarray:
-    """For both labels and every feature, the number of texts that have the feature."""
+    """For both labels and every feature, how many words have the feature. A text counts each of its words once."""
 
     def count(batch: pa.RecordBatch) -> tuple:
-        encoded, keys = encode(batch["text"]), []
+        encoded = encode(batch["text"])
         words, bounds = distinct_per_text(encoded.words, encoded.bounds)
         grams, counts = encoded.grams_of(words)
-        for features, by_text in (encoded.word_features[words], bounds), (grams, bounds_of(counts)[bounds]):
-            features, by_text = distinct_per_text(features.astype(np.int32), by_text)
-            keys.append(np.repeat(batch["toxic"].to_numpy(), np.diff(by_text)) << FEATURE_BITS | features)
-        return np.unique(np.concatenate(keys), return_counts=True)
+        labels = np.repeat(batch["toxic"].to_numpy() << FEATURE_BITS, np.diff(bounds))
+        keys = np.concatenate([labels | encoded.word_features[words], np.repeat(labels, counts) | grams])
+        return np.unique(keys.astype(np.int32), return_counts=True)
 
-    counted = map_slices(texts, count, "key int, texts int", 2 << 20).groupBy("key").agg(F.sum("texts").cast("int"))
+    counted = map_slices(texts, count, "key int, words long", 2 << 20).groupBy("key").agg(F.sum("words").cast("float"))
     holders = np.zeros(2 << FEATURE_BITS, np.float32)
     keys, counts = (column.to_numpy() for column in counted.toArrow().columns)
     holders[keys] = counts
@@ -198,7 +197,7 @@ def _worst_windows(logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _train(samples: list[Encoded], holders: np.ndarray, share: float, settings: TrainingSettings) -> ToxicityModel:
     """Minimise the cross-entropy of the worst window, on batches with equally many texts of label 0 and 1.
 
-    A training text sees the ratios without its own counts. Otherwise its rare words would give its label away.
+    A word in training sees the ratios without its own count. Otherwise rare words would give their text's label away.
     """
     draw, (others, toxic) = np.random.default_rng(settings.seed), holders
     model = ToxicityModel(

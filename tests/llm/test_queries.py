@@ -1,6 +1,8 @@
 """The jobs and the pipeline, on the generated tables and on a corpus whose documents are made up for the test."""
 
 import os
+import struct
+from hashlib import sha256
 
 import duckdb
 import pytest
@@ -30,7 +32,7 @@ def test_toxicity_ranks_held_out_documents_well(spark, sample_dir):
     scored = queries.toxicity(spark, sample_dir).where("held_out")
     rows = scored.join(read_table(spark, sample_dir, "labels"), "doc_id").collect()
     ordered = [toxic.score > other.score for toxic in rows if toxic.toxic for other in rows if not other.toxic]
-    assert sum(ordered) > 0.8 * len(ordered)
+    assert sum(ordered) > 0.9 * len(ordered)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
 
 
@@ -40,6 +42,31 @@ def write_corpus(spark, folder, rows, items):
     return str(folder)
 
 
+def digest(content):
+    return sha256(content).hexdigest()
+
+
+def test_jobs_derive_their_figures_from_the_operators(spark, tmp_path):
+    contact = "é +49 30 1234567 or a@b.cd"
+    folder = write_corpus(spark, tmp_path, [(1, contact), (2, None), (3, "!\n"), (4, "All rights reserved.")], [])
+
+    found = by_id(queries.personal_data(spark, folder))
+    assert found[1][1:7] == (1, 0, 0, 1, digest(b"email:20:26,phone:2:16"), "email:20:26,phone:2:16")
+    assert found[2][1:7] == (0, 0, 0, 0, digest(b""), "")
+    found = by_id(queries.byte_bpe_round_trip(spark, folder))
+    assert found[2] == (2, 0, digest(b""), digest(b""))
+    assert found[3] == (3, 2, digest(struct.pack("<2I", 0, 198)), digest(b"!\n"))
+    assert by_id(queries.token_counts(spark, folder))[3] == (3, 2, 2, False, 2, 2)
+    assert by_id(queries.substring_dedup(spark, folder))[2] == (2, 0, 0, digest(b""))
+    assert by_id(queries.license_scan(spark, folder))[4].license == "proprietary"
+
+
+def test_the_url_filter_blocks_only_by_rule_or_for_shady_words(spark, sample_dir):
+    rows = queries.url_filter(spark, sample_dir).where("rule IS NULL").collect()
+    assert {row.verdict for row in rows} == {"allow", "block"}
+    assert all((row.verdict == "block") == ("-" in row.host) for row in rows)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     original, item, letter = prose(1, 300), prose(2, 30), prose(3, 40)
     rows = [

@@ -30,11 +30,6 @@ def constant_lookup(values: Mapping[str, int]) -> Callable[[Column], Column]:
     return lambda key: table[F.crc32(key) % len(buckets)][key]
 
 
-def array_sum(values: Column) -> Column:
-    """The sum of an array's elements as a double."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def count_above(values: Column, threshold: Column) -> Column:
     """How many elements lie strictly above `threshold`."""
     return F.size(F.filter(values, lambda value: value > threshold))

@@ -2,9 +2,10 @@
 
 1. Documents with the same shingle set become one set, so a group of copies costs as much as one document.
 2. Sets with too many shingles that occur nowhere else cannot link, and are left out.
-3. The others are dealt into tiles of bounded size. Each tile is an R-tree of count vectors (`count_tree`).
-4. A set visits the tiles that hold one of its rarest shingles; by the prefix principle no other tile has a partner.
-5. The tree bounds the overlap with each member, and the surviving pairs are verified on their whole shingle sets.
+3. In a crowd of near copies, those close enough to one pivot all link with each other, and are not compared.
+4. Sets are dealt into tiles of bounded size. Each tile is an R-tree of count vectors (`count_tree`).
+5. A set visits the tiles that hold one of its rarest shingles; by the prefix principle no other tile has a partner.
+6. The tree bounds the overlap with each member, and the surviving pairs are verified on their whole shingle sets.
 
 No step loses a link. Shingles are compared by 64-bit hash. A text's words are its runs without ASCII white space,
 with A-Z in lower case; a text shorter than a shingle is one shingle, and a null or blank text has none.
@@ -51,11 +52,14 @@ def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings
     largest of their sets; rows without a doc_id are left out. Other columns are ignored, and no rows give no rows.
     """
     documents, sets = _distinct_sets(docs, settings)
-    found = store(
-        _cells(docs, sets, settings).applyInArrow(
-            lambda cell: _summarise_links(cell, settings.percent), "set_id long, root long, links long"
-        )
+    linkable = _linkable_sets(docs, sets, settings)
+    prefixes = _prefixes(linkable, settings.percent)
+    cliques = _cliques(linkable, prefixes, settings)
+    compared = _cells(linkable, prefixes, cliques, settings.tile_shingles).applyInArrow(
+        lambda cell: _summarise_links(cell, settings.percent), "set_id long, root long, links long"
     )
+    totals = lookup_table(cliques.groupBy("pivot").agg(F.sum("copies").alias("total")))
+    found = store(compared.union(cliques.join(totals, "pivot").selectExpr("set_id", "pivot", "total - copies")))
     roots = connected_components(found.select("set_id", "root")).withColumnRenamed("node", "set_id")
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = store(
@@ -75,7 +79,9 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> t
     A set goes by the smallest doc_id that has it. Documents without shingles are in neither table.
     """
     documents, sets = _distinct_sets(docs, settings)
-    pairs = _cells(docs, sets, settings).applyInArrow(
+    linkable = _linkable_sets(docs, sets, settings)
+    no_cliques = linkable.selectExpr("set_id", "set_id AS pivot").limit(0)
+    pairs = _cells(linkable, _prefixes(linkable, settings.percent), no_cliques, settings.tile_shingles).applyInArrow(
         lambda cell: _list_links(cell, settings.percent), "left_id long, right_id long, jaccard double"
     )
     return pairs, documents.join(sets, "digest").select("doc_id", "set_id")
@@ -192,37 +198,64 @@ def _load() -> Column:
     return F.sum(F.col("size") + GROUPS)
 
 
-def _tiles(members: DataFrame, capacity: int) -> DataFrame:
-    """(set_id, tile). Sets with one anchor share a tile with other anchors, or are salted over tiles of their own."""
-    anchors = store(members.groupBy("anchor").agg(_load().alias("load")))
-    shared_tiles = (anchors.agg(F.sum("load")).first()[0] or 0) // capacity + 1
-    salt = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("load") / capacity))
-    own_tile, shared_tile = F.xxhash64("anchor", salt), F.pmod(F.xxhash64("anchor"), F.lit(shared_tiles))
-    tile = F.when(F.col("load") > capacity, own_tile).otherwise(shared_tile)
-    return store(members.join(anchors, "anchor").select("set_id", tile.alias("tile")))
+def _cliques(sets: DataFrame, prefixes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """(set_id, pivot, copies) of the sets within half the linking distance of a pivot, the first set of their crowd.
+
+    Jaccard distance is a metric, so any two sets with the same pivot link. Crowds that fit a tile are not worth it.
+    """
+    by_token = prefixes.groupBy("token").agg(F.min("set_id").alias("pivot"), _load().alias("load"))
+    crowds = lookup_table(by_token.where(F.col("load") > settings.tile_shingles))
+    followers = prefixes.join(crowds, "token").groupBy("set_id").agg(F.min("pivot").alias("pivot"))
+    pivots = lookup_table(sets.selectExpr("set_id AS pivot", "shingles AS centre").join(crowds, "pivot", "left_semi"))
+    return store(
+        sets.join(followers, "set_id")
+        .join(pivots, "pivot")
+        .withColumn("overlap", F.size(F.array_intersect("shingles", "centre")).cast("long"))
+        .where(f"200 * overlap >= {100 + settings.percent} * (size + size(centre) - overlap)")
+        .select("set_id", "pivot", "copies")
+    )
 
 
-def _cells(docs: DataFrame, distinct_sets: DataFrame, settings: JoinSettings) -> GroupedData:
-    """Groups of bounded size: the members of one tile, and a share of the sets that visit it.
+def _seats(prefixes: DataFrame, cliques: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """The tile that each member lives in, and the tiles that each set visits.
 
     The larger set of a pair visits the smaller one, so a set is a member only if it could have a partner of its size.
+    A family is a clique, or else the sets with one anchor. Cliques and large families are salted over tiles of their
+    own, and small families share the other tiles.
     """
-    sets = _linkable_sets(docs, distinct_sets, settings)
-    prefixes = _prefixes(sets, settings.percent)
-    indexed = prefixes.where("largest_partner >= size")
-    tiles = _tiles(indexed.select("set_id", "size", "anchor").distinct(), settings.tile_shingles)
+    placed = prefixes.join(cliques, "set_id", "left").withColumn(
+        "family", F.struct(F.coalesce("pivot", "anchor").alias("key"), F.isnotnull("pivot").alias("is_clique"))
+    )
+    indexed = placed.where("largest_partner >= size")
+    members = store(indexed.select("set_id", "size", "family").distinct())
+    shared_tiles = (members.agg(_load()).first()[0] or 0) // capacity + 1
+    own_tiles = members.groupBy("family").agg(F.ceil(_load() / capacity).alias("own_tiles"))
+    own_tiles = lookup_table(own_tiles.where("own_tiles > 1 OR family.is_clique"))
+
+    def seat(rows: DataFrame, salt: Column) -> DataFrame:
+        shared = F.when(F.isnull("own_tiles"), F.pmod(F.xxhash64("family"), F.lit(shared_tiles)))
+        salted = rows.join(own_tiles, "family", "left").withColumn("salt", salt)
+        return salted.select("set_id", "size", shared.otherwise(F.xxhash64("family", "salt")).alias("tile"))
+
     directory = store(
-        indexed.join(tiles, "set_id")
-        .groupBy("token", "tile")
-        .agg(F.min("size").alias("smallest_member"), F.max("largest_partner").alias("largest_visitor"))
+        indexed.groupBy("token", F.col("family").alias("hosts")).agg(
+            F.min("size").alias("smallest_member"), F.max("largest_partner").alias("largest_visitor")
+        )
     )
-    visits = store(
-        prefixes.join(directory, "token")
+    wanted = (
+        placed.join(directory, "token")
         .where("smallest_member <= least(size, largest_partner) AND size <= largest_visitor")
-        .select("set_id", "size", "tile")
+        .where("NOT (family.is_clique AND family = hosts)")
+        .selectExpr("set_id", "size", "hosts AS family")
         .distinct()
     )
-    visitor_capacity = VISITORS_PER_MEMBER * settings.tile_shingles
+    visits = seat(wanted, F.expr("explode_outer(sequence(0L, own_tiles - 1))")).distinct()
+    return seat(members, F.pmod(F.xxhash64("set_id"), F.col("own_tiles"))), store(visits)
+
+
+def _cells(sets: DataFrame, prefixes: DataFrame, cliques: DataFrame, capacity: int) -> GroupedData:
+    """Groups of bounded size: the members of one tile, and a share of the sets that visit it."""
+    (tiles, visits), visitor_capacity = _seats(prefixes, cliques, capacity), VISITORS_PER_MEMBER * capacity
     shares = lookup_table(visits.groupBy("tile").agg(F.ceil(_load() / visitor_capacity).alias("shares")))
     members = tiles.join(shares, "tile").select(
         "set_id", "tile", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(True)

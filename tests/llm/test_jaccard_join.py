@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from labelloom.llm import jaccard_join
 from labelloom.llm.components import connected_components
 from labelloom.llm.count_tree import CountTree, count_vectors
 from labelloom.llm.jaccard_join import JoinSettings, drop_near_duplicates, similar_pairs, similarity_components
@@ -51,7 +52,7 @@ def rows():
     return list(zip(ids, texts))
 
 
-@pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(3, 55, tile_shingles=3000)])
+@pytest.mark.parametrize("settings", [JoinSettings(tile_shingles=9000), JoinSettings(3, 55, tile_shingles=3000)])
 def test_components_and_link_counts_equal_brute_force(spark, rows, settings):
     assert by_id(similarity_components(documents(spark, rows), settings)) == brute_force(rows, settings)[2]
 
@@ -69,6 +70,20 @@ def test_pairs_and_membership_hold_every_link_once_when_tiles_are_split(spark, r
     ]
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    summarise = jaccard_join._summarise_links
+
+    def expect_only_the_outsider(cell, percent):
+        assert len(cell) <= len(cell.filter(cell["is_member"])) + 1
+        return summarise(cell, percent)
+
+    monkeypatch.setattr(jaccard_join, "_summarise_links", expect_only_the_outsider)
+    page = prose(1, 100)
+    crowd = [(doc_id, f"{page} visitor {doc_id}") for doc_id in range(5000)]
+    found = similarity_components(documents(spark, [*crowd, (5000, f"{page} {prose(2, 20)}")]))
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 5000, 5001)]
+
+
 def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     words = [f"w{number}" for number in range(104)]
     whole, exactly, other = " ".join(words), " ".join(words[:84]), " ".join(reversed(words))

@@ -1,10 +1,11 @@
-"""The split of texts into the pieces that a byte-level tokenizer encodes one by one, and a memory for the results.
+r"""The split of texts into the pieces that a byte-level tokenizer encodes one by one, for a whole batch at once.
 
-Texts are first cut, in bulk, into chunks of about a word, at places where a piece must end in the text and in each of
-its prefixes. The split pattern and the tokenizer then see each distinct chunk once.
+The pieces are the matches of `'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+`.
 """
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ import regex
 
 from labelloom.llm.ragged import from_binary, to_binary
 
+OTHER, LETTER, NUMBER, SPACE = range(4)
+CONTRACTIONS = b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d"
+
 # Letters and numbers from after Unicode 16. The tokenizer libraries do not know them and split them off as symbols.
 NEWER_CHARACTERS = """
     0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
@@ -21,6 +25,77 @@ NEWER_CHARACTERS = """
     1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
     1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
+
+# Pieces up to this length are worked on side by side in NumPy. Longer ones are too few to gain from that.
+MAX_LOCK_STEP_BYTES = 200
+
+
+class Split(NamedTuple):
+    """The pieces of some texts, and the places where a text that ended there would be split otherwise.
+
+    These are the ends of `gaps`, the runs of white space that lose their last character to what follows, and the middle
+    of each of the three-character `contractions`.
+    """
+
+    pieces: pa.DictionaryArray
+    piece_bounds: np.ndarray
+    gaps: tuple[np.ndarray, np.ndarray]
+    contractions: np.ndarray
+
+
+class Splitter:
+    """Knows the kind of every character."""
+
+    def __init__(self):
+        characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+        self.kinds = np.full(len(characters), OTHER, np.uint8)
+        for kind, pattern in (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+"):
+            for run in regex.finditer(pattern, characters):
+                self.kinds[run.start() : run.end()] = kind
+        for codes in (run.split("-") for run in NEWER_CHARACTERS.split()):
+            self.kinds[int(codes[0], 16) : int(codes[-1], 16) + 1] = OTHER
+
+    def __call__(self, data: np.ndarray, bounds: np.ndarray) -> Split:
+        """Split the UTF-8 texts that `bounds` cut from `data`."""
+        kinds, edge = self._byte_kinds(data), np.zeros(len(data) + 1, bool)
+        edge[bounds] = True
+        cut = edge.copy()
+        cut[1:-1] |= kinds[1:] != kinds[:-1]
+
+        runs = np.flatnonzero(cut)
+        followed = np.flatnonzero((kinds[runs[:-1]] == SPACE) & ~edge[runs[1:]])
+        starts, ends = runs[followed], runs[followed + 1]
+        last = ends - 1
+        while (inside := data[last] & 0xC0 == 0x80).any():
+            last -= inside
+        cut[last], cut[ends] = True, data[last] != ord(" ")
+
+        quotes, long_contractions = np.flatnonzero((data == ord("'")) & cut[:-1]), []
+        for contraction in CONTRACTIONS:
+            at = quotes
+            for offset, byte in enumerate(contraction[1:], 1):
+                at = at[~edge[at + offset]]
+                at = at[data[at + offset] == byte]
+            cut[at + 1], cut[at + len(contraction)] = False, True
+            long_contractions += [at] * (len(contraction) > 2)
+
+        cuts, gaps = np.flatnonzero(cut), (starts[starts < last], ends[starts < last])
+        return Split(to_binary(data, cuts).dictionary_encode(), cuts, gaps, np.concatenate(long_contractions))
+
+    def _byte_kinds(self, data: np.ndarray) -> np.ndarray:
+        kinds, wide = np.frombuffer(bytearray(data).translate(self.kinds[:256]), np.uint8), np.flatnonzero(data > 0x7F)
+        codes = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+        kinds[wide] = np.repeat(self.kinds[codes], 2 + (codes > 0x7FF) + (codes > 0xFFFF))
+        return kinds
+
+
+def lock_step(starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of all pieces' first bytes, then of their second, and so on. Finished pieces drop off the end."""
+    starts = starts[np.argsort(-lengths.astype(np.int16), kind="stable")]
+    for offset, finished in enumerate(np.bincount(lengths).cumsum()[:-1]):
+        yield starts[: len(starts) - finished] + offset
+
+
 _NEWER = r"[\P{ASCII}&&[%s]]" % regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS)
 _LETTER, _NUMBER = rf"[\p{{L}}--{_NEWER}]", rf"[\p{{N}}--{_NEWER}]"
 

@@ -5,81 +5,114 @@ so its count is that prefix's count plus one. Counts can fall as a text grows, w
 place to truncate cannot be read off the encoding of the whole text. With the table it is a lookup.
 """
 
-from array import array
-from operator import sub
+import re
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelloom.llm.pieces import PIECE, ChunkMemory
-from labelloom.llm.ragged import bounds_of, from_binary, to_lists
+from labelloom.llm.lazy_table import LazyTable
+from labelloom.llm.pieces import MAX_LOCK_STEP_BYTES, Splitter, lock_step
+from labelloom.llm.ragged import bounds_of, from_binary, to_binary, to_lists
 from labelloom.llm.steps import broadcast_model, id_and_text, map_slices
 from labelloom.llm.vocabulary import Vocabulary
+from labelloom.llm.words import cut_spans
 
-TWO_LETTER_CONTRACTIONS = "'re", "'ve", "'ll"
+STEP = np.dtype(np.int16)
 
 
 class PrefixCounter:
     """The token count of each prefix of a text, as if that prefix were split and encoded by itself."""
 
     def __init__(self, vocabulary: Vocabulary):
-        if any(regex.search(r"\s", token) for token in vocabulary.special):
-            raise ValueError("special tokens must not hold white space")
-        self.vocabulary = vocabulary
-        longest_first = sorted(vocabulary.special, key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-
-    def steps(self, text: str) -> bytes:
-        """By how much each character changes the count, as 16-bit integers."""
-        counts = self.counts(text)
-        return array("h", list(map(sub, counts[1:], counts))).tobytes()
-
-    def counts(self, text: str) -> list[int]:
-        """The counts for 0, 1, 2, ... characters. A special token counts as one, and as plain text while incomplete."""
-        counts, done = [0], 0
-        while special := self._special.search(text, done):
-            self._extend(counts, text[done : special.end() - 1])
-            counts.append(counts[special.start()] + 1)
-            done = special.end()
-        self._extend(counts, text[done:])
+        if vocabulary.merges is None or not all(token.isascii() for token in vocabulary.special):
+            raise ValueError("prefixes are counted for vocabularies with a merge list and special tokens in ASCII")
+        self.vocabulary, self._split = vocabulary, Splitter()
+        self._special = "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True))).encode()
+        # The nodes of the vocabulary's trie by number. A token goes by its node, and the root stands for no token.
+        self._nodes = [b"", *vocabulary.beginnings]
+        self._numbers = {node: number for number, node in enumerate(self._nodes)}
+        self._lengths = np.array([len(node) for node in self._nodes])
+        self._reach, self._choose = LazyTable(self._longest_beginning, bits=19), LazyTable(self._next_choice, bits=21)
+
+    def counts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """A running count at every byte position of some texts, valid between characters and up to a text's offset.
+
+        A special token is plain text up to its last byte, with which it turns into a single token.
+        """
+        found = re.finditer(self._special, data.tobytes()) if self._special else ()
+        starts, ends = np.array([match.span() for match in found], np.int64).reshape(-1, 2).T
+        in_one_text = np.searchsorted(bounds, starts, "right") == np.searchsorted(bounds, ends)
+        starts, ends = starts[in_one_text], ends[in_one_text]
+        pieces, _, gaps, contractions = self._split(data, np.concatenate([bounds, ends - 1, ends]))
+
+        counts = np.zeros(len(data) + 1, np.int32)
+        counts[1:] = from_binary(self._steps(pieces.dictionary).take(pieces.indices))[0].view(STEP)
+        np.cumsum(counts, out=counts)
+        counts[contractions + 2] = counts[contractions] + 2
+        whole_gaps = cut_spans(data, *gaps).dictionary_encode()
+        steps, step_bounds = from_binary(self._steps(whole_gaps.dictionary).take(whole_gaps.indices))
+        counts[gaps[1]] = counts[gaps[0]] + np.diff(bounds_of(steps.view(STEP))[step_bounds // STEP.itemsize])
+        if len(ends):
+            saved = np.cumsum(counts[ends] - counts[starts] - 1, dtype=np.int32)
+            counts[ends[0] :] -= np.repeat(saved, np.diff(ends, append=len(counts)))
         return counts
 
-    def _extend(self, counts: list[int], text: str) -> None:
-        """Append the counts for plain text. Two kinds of prefix are split otherwise than the whole text is."""
-        previous, before_previous, before = "", 0, counts[-1]
-        for piece in PIECE.findall(text):
-            start, own = len(counts), self._piece_counts(piece, before)
-            counts += own
-            if piece in TWO_LETTER_CONTRACTIONS:
-                counts[start + 1] = before + 2
-            elif previous.isspace() and PIECE.fullmatch(previous + piece[0]):
-                counts[start] = self._piece_counts(previous + piece[0], before_previous)[-1]
-            previous, before_previous, before = piece, before, own[-1]
-
-    def _piece_counts(self, piece: str, before: int) -> list[int]:
-        data, vocabulary = piece.encode(), self.vocabulary
-        tokens, beginnings, may_follow = vocabulary.ids, vocabulary.beginnings, vocabulary.may_follow
-        last_tokens, counts, earliest = [b""], [before], 0
-        for end in range(1, len(data) + 1):
-            while (token := data[earliest:end]) not in beginnings:
+    def _steps(self, pieces: pa.Array) -> pa.Array:
+        """For each piece, by how much each of its bytes changes the count."""
+        data, bounds = from_binary(pieces)
+        starts, lengths = bounds[:-1], np.diff(bounds)
+        long = lengths > MAX_LOCK_STEP_BYTES
+        counts = self._count_many(data, starts[~long], lengths[~long])
+        for start, length in zip(starts[long], lengths[long]):
+            counts[start : start + length] = self._count_one(data[start : start + length].tobytes())
+        steps = np.diff(counts, prepend=0).astype(STEP)
+        steps[starts] = 1
+        return to_binary(steps, bounds * STEP.itemsize)
+
+    def _count_one(self, piece: bytes) -> list[int]:
+        """The recurrence for one piece: try the tokens that end at a byte, from the longest down."""
+        vocabulary, last_tokens, counts, earliest = self.vocabulary, [b""], [0], 0
+        for end in range(1, len(piece) + 1):
+            while (token := piece[earliest:end]) not in vocabulary.beginnings:
                 earliest += 1
-            start = earliest
-            while not (token in tokens and may_follow(last_tokens[start], token)):
-                start += 1
-                token = data[start:end]
-            last_tokens.append(token)
-            counts.append(counts[start] + 1)
-        if vocabulary.merges is None:
-            for end in range(1, len(data) + 1):
-                if data[:end] not in beginnings:
-                    break
-                counts[end] = before + 1 if data[:end] in tokens else counts[end]
-        if len(data) == len(piece):
-            return counts[1:]
-        return [count for count, following in zip(counts[1:], data[1:] + b" ") if following & 0xC0 != 0x80]
+            while not (token in vocabulary.ids and vocabulary.may_follow(last_tokens[end - len(token)], token)):
+                token = token[1:]
+            last_tokens.append(vocabulary.beginnings[token])
+            counts.append(counts[end - len(token)] + 1)
+        return counts[1:]
+
+    def _count_many(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The same recurrence for many pieces side by side. The extra last place stands for the empty prefix."""
+        last_tokens, counts = np.zeros(len(data) + 1, np.int64), np.zeros(len(data) + 1, np.int32)
+        nodes = np.zeros(len(starts), np.int64)
+        for offset, at in enumerate(lock_step(starts, lengths)):
+            tried = nodes = self._reach(nodes[: len(at)] << 8 | data[at])
+            while len(at):
+                size = self._lengths[tried]
+                before = np.where(size > offset, -1, at - size)
+                last_tokens[at], counts[at] = tried, counts[before] + 1
+                choice = self._choose(last_tokens[before] * len(self._nodes) + tried)
+                refused = np.flatnonzero(choice != tried)
+                at, tried = at[refused], choice[refused]
+        return counts[:-1]
+
+    def _longest_beginning(self, node_and_byte: int) -> int:
+        ending = self._nodes[node_and_byte >> 8] + bytes([node_and_byte & 0xFF])
+        while ending not in self._numbers:
+            ending = ending[1:]
+        return self._numbers[ending]
+
+    def _next_choice(self, previous_and_tried: int) -> int:
+        """The node that was tried if it is a token that may follow the previous one, else the next shorter token."""
+        previous, tried = divmod(previous_and_tried, len(self._nodes))
+        ending = self._nodes[tried]
+        if ending in self.vocabulary.ids and self.vocabulary.may_follow(self._nodes[previous], ending):
+            return tried
+        while (ending := ending[1:]) not in self.vocabulary.ids:
+            pass
+        return self._numbers[ending]
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, budget: int = 1024, keep_table: bool = False) -> DataFrame:
@@ -91,14 +124,16 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, budget: int = 1024, ke
     """
     if budget < 0:
         raise ValueError("budget must not be negative")
-    counter = broadcast_model(docs.sparkSession, ChunkMemory(PrefixCounter(vocabulary).steps))
+    counter = broadcast_model(docs.sparkSession, PrefixCounter(vocabulary))
 
     def count(batch: pa.RecordBatch) -> list:
-        steps, bounds = counter.value(batch["text"])
-        tables = [bounds_of(part.view(np.int16)).astype(np.int32) for part in np.split(steps, bounds[1:-1])]
+        data, bounds = from_binary(batch["text"])
+        counts, between_characters = counter.value.counts(data, bounds), np.append(data & 0xC0 != 0x80, True)
+        spans = map(slice, bounds[:-1], bounds[1:] + 1)
+        tables = [counts[span][between_characters[span]] - counts[span.start] for span in spans]
         totals = np.array([table[-1] for table in tables])
         fitting = [np.flatnonzero(table <= budget)[-1] for table in tables]
-        columns = [batch["doc_id"], np.diff(from_binary(batch["text"])[1]), totals, totals > budget]
+        columns = [batch["doc_id"], np.diff(bounds), totals, totals > budget]
         columns += fitting, [table[chars] for table, chars in zip(tables, fitting)]
         if keep_table:
             columns.append(to_lists(np.concatenate(tables), bounds_of([len(table) for table in tables])))

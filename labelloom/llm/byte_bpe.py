@@ -1,19 +1,21 @@
 """Byte-level BPE encoding of documents by a finite-state transducer, and streaming decoding back to text."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from labelloom.llm.pieces import PIECE, ChunkMemory
+from labelloom.llm.pieces import Splitter
 from labelloom.llm.ragged import from_binary, from_lists, to_binary, to_lists
 from labelloom.llm.steps import broadcast_model, id_and_text, map_slices
 from labelloom.llm.transducer import Transducer
 from labelloom.llm.vocabulary import Vocabulary
 
 ID_BYTES = 4
+# Large slices repeat more of their pieces, and each distinct piece of a slice is encoded once.
+SLICE_BYTES = 4 << 20
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 # Well-formed UTF-8 by the Unicode Standard: for each lead byte, how many bytes follow and the range of the first.
@@ -93,30 +95,55 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, packed: bool = Fal
     The ids are an array, or if `packed` the little-endian 32-bit integers that training shards hold. A null or empty
     text has no tokens. Null and repeated ids pass through, other columns are ignored, and nothing is shuffled.
     """
-    transducer = Transducer(vocabulary)
-    memory = ChunkMemory(lambda chunk: b"".join([transducer.encode(piece.encode()) for piece in PIECE.findall(chunk)]))
-    encoder = broadcast_model(docs.sparkSession, memory)
+    return map_slices(id_and_text(docs), _encoder(docs.sparkSession, vocabulary, packed), _schema(packed), SLICE_BYTES)
+
+
+def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encoded` with the `text` that its token_ids spell, in either form. Null ids spell the empty text."""
+    rows, decode = encoded.drop("text"), _decoder(encoded.sparkSession, vocabulary)
+    schema = StructType([*rows.schema, StructField("text", StringType())])
+    return map_slices(rows, lambda batch: (*batch.columns, decode(batch["token_ids"])), schema, sized_by="token_ids")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, in one Python worker so that the ids cross to the JVM once."""
+    encode, decode = _encoder(docs.sparkSession, vocabulary, packed), _decoder(docs.sparkSession, vocabulary)
+
+    def both(batch: pa.RecordBatch) -> tuple:
+        *columns, ids = encode(batch)
+        return *columns, ids, decode(ids)
+
+    return map_slices(id_and_text(docs), both, f"{_schema(packed)}, text string", SLICE_BYTES)
+
+
+def _schema(packed: bool) -> str:
+    return f"doc_id long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+
+
+def _encoder(spark: SparkSession, vocabulary: Vocabulary, packed: bool) -> Callable[[pa.RecordBatch], tuple]:
+    shared = broadcast_model(spark, (Splitter(), Transducer(vocabulary)))
 
     def encode(batch: pa.RecordBatch) -> tuple:
-        data, bounds = encoder.value(batch["text"])
+        (splitter, transducer), (data, bounds) = shared.value, from_binary(batch["text"])
+        pieces, piece_bounds, *_ = splitter(data, bounds)
+        data, id_bounds = from_binary(transducer.encode(pieces.dictionary).take(pieces.indices))
+        bounds = id_bounds[np.searchsorted(piece_bounds, bounds)]
         ids = to_binary(data, bounds) if packed else to_lists(data.view("<i4"), bounds // ID_BYTES)
         return batch["doc_id"], np.diff(bounds) // ID_BYTES, ids
 
-    schema = f"doc_id long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
-    return map_slices(id_and_text(docs), encode, schema, slice_bytes=4 << 20)
+    return encode
 
 
-def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """`encoded` with the `text` that its token_ids spell, in either form. Null ids spell the empty text."""
-    rows, shared = encoded.drop("text"), broadcast_model(encoded.sparkSession, StreamDecoder(vocabulary))
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], list[str]]:
+    shared = broadcast_model(spark, StreamDecoder(vocabulary))
 
-    def decode(batch: pa.RecordBatch) -> tuple:
-        if pa.types.is_list(batch["token_ids"].type):
-            ids, bounds = from_lists(batch["token_ids"])
+    def decode(token_ids: pa.Array) -> list[str]:
+        if pa.types.is_list(token_ids.type):
+            ids, bounds = from_lists(token_ids)
             streams = np.split(ids.fill_null(-1).to_numpy(), bounds[1:-1])
         else:
-            data, bounds = from_binary(batch["token_ids"])
+            data, bounds = from_binary(token_ids)
             streams = [stream.view("<u4") for stream in np.split(data, bounds[1:-1])]
-        return *batch.columns, [shared.value.feed(stream) + shared.value.finish() for stream in streams]
+        return [shared.value.feed(stream) + shared.value.finish() for stream in streams]
 
-    return map_slices(rows, decode, StructType([*rows.schema, StructField("text", StringType())]), sized_by="token_ids")
+    return decode

@@ -13,8 +13,8 @@ MAX_LOAD = 0.7
 class LazyTable:
     """An open-addressing hash table of 2^`bits` slots that fills itself, and starts anew when it is full."""
 
-    def __init__(self, compute: Callable[[int], int], bits: int):
-        self.compute, self.bits = compute, bits
+    def __init__(self, bits: int):
+        self.bits = bits
         self.clear()
 
     def clear(self) -> None:
@@ -22,13 +22,13 @@ class LazyTable:
         self._keys = self._values = None
         self._room = int(MAX_LOAD * 2**self.bits)
 
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        """The value of each of the non-negative 64-bit `keys`."""
+    def get(self, keys: np.ndarray, compute: Callable[[int], int]) -> np.ndarray:
+        """The value of each of the non-negative 64-bit `keys`. `compute` gives those that are not yet known."""
         slots = self._find(keys)
         values, missing = self._values[slots], self._keys[slots] == EMPTY
         if missing.any():
             new, place = np.unique(keys[missing], return_inverse=True)
-            computed = np.fromiter(map(self.compute, new.tolist()), np.int64, len(new))
+            computed = np.fromiter(map(compute, new.tolist()), np.int64, len(new))
             values[missing] = computed[place]
             if len(new) > self._room:
                 self.clear()

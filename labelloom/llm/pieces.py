@@ -4,15 +4,14 @@ The pieces are the matches of `'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 
-from labelloom.llm.ragged import from_binary, to_binary
+from labelloom.llm.ragged import to_binary
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 CONTRACTIONS = b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d"
@@ -94,54 +93,3 @@ def lock_step(starts: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
     starts = starts[np.argsort(-lengths.astype(np.int16), kind="stable")]
     for offset, finished in enumerate(np.bincount(lengths).cumsum()[:-1]):
         yield starts[: len(starts) - finished] + offset
-
-
-_NEWER = r"[\P{ASCII}&&[%s]]" % regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS)
-_LETTER, _NUMBER = rf"[\p{{L}}--{_NEWER}]", rf"[\p{{N}}--{_NEWER}]"
-
-# The split pattern of byte-level BPE tokenizers.
-PIECE = regex.compile(
-    rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{_LETTER}+| ?{_NUMBER}+| ?[^\s{_LETTER}{_NUMBER}]+|\s+(?!\S)|\s+"
-)
-
-# The last but one UTF-8 byte of every white-space character outside ASCII.
-WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
-MAX_MEMORY_BYTES = 64 << 20
-
-
-def chunks_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts' bytes, cut wherever ASCII white space follows what is surely none, and the chunks' bounds by text."""
-    data, bounds = from_binary(texts)
-    space = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
-    after = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    unsure = (data[after - 1] >= 0x80) & np.isin(data[after - 2], WIDE_SPACE_BYTES)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[after[~unsure]] = cut[bounds] = True
-    cuts = np.flatnonzero(cut)
-    return to_binary(data, cuts), np.searchsorted(cuts, bounds)
-
-
-class ChunkMemory:
-    """Applies a function from text to bytes to every chunk, and remembers a bounded amount of its results."""
-
-    def __init__(self, translate: Callable[[str], bytes]):
-        self.translate = translate
-        self.chunks = self.results = pa.array([], pa.large_binary())
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The results for all chunks end to end, and their bounds by text."""
-        chunks, bounds = chunks_of(texts)
-        coded = pc.dictionary_encode(chunks)
-        distinct, place = coded.dictionary, np.full(len(coded.dictionary), -1)
-        wanted = pc.index_in(self.chunks, distinct).fill_null(-1).to_numpy()
-        place[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = distinct.filter(place < 0)
-        place[place < 0] = len(self.chunks) + np.arange(len(new))
-        translated = list(map(self.translate, new.cast(pa.large_string()).to_numpy(zero_copy_only=False)))
-        self.chunks = pa.concat_arrays([self.chunks, new])
-        self.results = pa.concat_arrays([self.results, pa.array(translated, pa.large_binary())])
-        results = self.results.take(place)
-        if self.chunks.nbytes + self.results.nbytes > MAX_MEMORY_BYTES:
-            self.chunks, self.results = distinct, results
-        data, result_bounds = from_binary(results.take(coded.indices))
-        return data, result_bounds[bounds]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelloom.llm.byte_bpe import decode_documents, encode_documents
+from labelloom.llm.byte_bpe import round_trip
 from labelloom.llm.decontamination import flag_contaminated
 from labelloom.llm.jaccard_join import similarity_components
 from labelloom.llm.licenses import fit_license_model, scan_licenses
@@ -68,8 +68,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, a digest of their ids, and a digest of the text decoded from them."""
     vocabulary = read_ranks(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
-    encoded = encode_documents(read_documents(spark, data_dir), vocabulary, packed=True)
-    return decode_documents(encoded, vocabulary).select(
+    return round_trip(read_documents(spark, data_dir), vocabulary, packed=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
 

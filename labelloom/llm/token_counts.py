@@ -34,7 +34,7 @@ class PrefixCounter:
         self._nodes = [b"", *vocabulary.beginnings]
         self._numbers = {node: number for number, node in enumerate(self._nodes)}
         self._lengths = np.array([len(node) for node in self._nodes])
-        self._reach, self._choose = LazyTable(self._longest_beginning, bits=19), LazyTable(self._next_choice, bits=21)
+        self._reach, self._choose = LazyTable(bits=19), LazyTable(bits=21)
 
     def counts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A running count at every byte position of some texts, valid between characters and up to a text's offset.
@@ -88,12 +88,12 @@ class PrefixCounter:
         last_tokens, counts = np.zeros(len(data) + 1, np.int64), np.zeros(len(data) + 1, np.int32)
         nodes = np.zeros(len(starts), np.int64)
         for offset, at in enumerate(lock_step(starts, lengths)):
-            tried = nodes = self._reach(nodes[: len(at)] << 8 | data[at])
+            tried = nodes = self._reach.get(nodes[: len(at)] << 8 | data[at], self._longest_beginning)
             while len(at):
                 size = self._lengths[tried]
                 before = np.where(size > offset, -1, at - size)
                 last_tokens[at], counts[at] = tried, counts[before] + 1
-                choice = self._choose(last_tokens[before] * len(self._nodes) + tried)
+                choice = self._choose.get(last_tokens[before] * len(self._nodes) + tried, self._next_choice)
                 refused = np.flatnonzero(choice != tried)
                 at, tried = at[refused], choice[refused]
         return counts[:-1]

@@ -6,59 +6,116 @@ state is the set of paths that are still alive, each with the tokens that it has
 is written as soon as all paths agree on it, after a lookahead that depends on the vocabulary and not on the text.
 """
 
+import marshal
 import struct
+from array import array
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from labelloom.llm.lazy_table import LazyTable
+from labelloom.llm.pieces import MAX_LOCK_STEP_BYTES, lock_step
+from labelloom.llm.ragged import bounds_of, from_binary, run_starts, to_binary
 from labelloom.llm.vocabulary import Vocabulary
 
 # A path is (the last token written, its unwritten tokens..., the bytes of the token that it is reading).
-Paths = tuple[tuple[bytes, ...], ...]
-START: Paths = ((b"", b""),)
+Paths = list[tuple[bytes, ...]]
+START: Paths = [(b"", b"")]
 END_OF_PIECE = 256
 INPUTS = 257
+GROUP_BYTES = 1 << 18
 
 
 class Transducer:
-    """Encodes pieces to ids, as little-endian 32-bit integers. Beyond `max_states` it forgets them and starts anew."""
+    """Encodes pieces to ids, as little-endian 32-bit integers. Beyond `max_states` it forgets them and starts anew.
+
+    A state is its number times `INPUTS`, so that adding an input gives the key of an arc. The start is 0.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, max_states: int = 200_000):
+    def __init__(self, vocabulary: Vocabulary, max_states: int = 400_000):
         self.vocabulary, self.max_states = vocabulary, max_states
         self._packed = {token: struct.pack("<I", token_id) for token, token_id in vocabulary.ids.items()}
-        self._unfinished = {beginning[:-1] for beginning in vocabulary.beginnings}
-        # A state is its number times INPUTS, so that adding an input gives the key of an arc.
-        self._paths, self._states, self._arcs = [START], {START: 0}, {}
-
-    def encode(self, piece: bytes) -> bytes:
-        """The ids of one piece. With a rank file, a piece that is a token is that token, whatever its merges give."""
-        if self.vocabulary.merges is None and piece in self._packed:
-            return self._packed[piece]
-        state, arcs, written = 0, self._arcs, bytearray()
-        for symbol in (*piece, END_OF_PIECE):
-            state, ids = arcs.get(state + symbol) or self.step(state, symbol)
-            written += ids
-        return bytes(written)
+        self._unfinished = {vocabulary.beginnings.get(beginning[:-1]) for beginning in vocabulary.beginnings} - {None}
+        # With a rank file, a piece that is a token is that token, whatever its merges give.
+        whole = self._packed if vocabulary.merges is None else {}
+        self._whole, self._whole_ids = (pa.array(list(side), pa.large_binary()) for side in (whole, whole.values()))
+        self._arcs = LazyTable(bits=21)
+        self._forget()
+
+    def encode(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The ids of each piece."""
+        ids = self._whole_ids.take(pc.index_in(pieces, self._whole))
+        lengths, todo = pc.binary_length(pieces).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)
+        short, long = todo & (lengths <= MAX_LOCK_STEP_BYTES), todo & (lengths > MAX_LOCK_STEP_BYTES)
+        groups = np.split(np.flatnonzero(short), np.flatnonzero(run_starts(lengths[short].cumsum() // GROUP_BYTES))[1:])
+        ids = pc.replace_with_mask(ids, short, pa.concat_arrays([self._run_many(pieces.take(own)) for own in groups]))
+        return pc.replace_with_mask(ids, long, pa.array(map(self._run_one, pieces.filter(long).to_pylist()), ids.type))
 
     def step(self, state: int, symbol: int) -> tuple[int, bytes]:
-        """Build the arc for a byte or `END_OF_PIECE`: the next state, and the ids that it writes. The start is 0."""
-        paths = self._paths[state // INPUTS]
-        if len(self._paths) >= self.max_states:
-            self._paths, self._states = [START], {START: 0}
-            self._arcs.clear()
-            state = self._state_of(paths)
+        """Build the arc for a byte or `END_OF_PIECE`: the next state, and the ids that it writes."""
+        paths = marshal.loads(self._paths[state // INPUTS])
         if symbol == END_OF_PIECE:
-            paths, tokens = START, paths[-1][1:-1]
-        else:
-            paths, tokens = _take_agreed(self._advance(paths, bytes([symbol])))
-        arc = self._arcs[state + symbol] = self._state_of(paths), b"".join([self._packed[token] for token in tokens])
-        return arc
+            return 0, b"".join(map(self._packed.get, paths[-1][1:-1]))
+        paths, written = self._advance(paths, bytes((symbol,))), b""
+        while len(paths[0]) > 2:
+            if len({path[1] for path in paths}) > 1:
+                # No path can still end a token next to the written one, so states that differ only in it are one.
+                return self._state_of([(b"", *path[1:]) for path in paths]), written
+            paths, written = [path[1:] for path in paths], written + self._packed[paths[0][1]]
+        return self._state_of(paths), written
+
+    def _run_many(self, pieces: pa.Array) -> pa.Array:
+        if len(self._paths) > self.max_states:
+            self._forget()
+        data, bounds = from_binary(pieces)
+        symbols, bounds = np.insert(data.astype(np.int64), bounds[1:], END_OF_PIECE), bounds_of(np.diff(bounds) + 1)
+        states, outputs = np.zeros(len(pieces), np.int64), np.empty(len(symbols), np.int32)
+        for at in lock_step(bounds[:-1], np.diff(bounds)):
+            arcs = self._arcs.get(states[: len(at)] + symbols[at], self._numbered_arc)
+            states, outputs[at] = arcs >> 32, arcs & 0xFFFFFFFF
+        written = to_binary(bytes(self._written), np.array(self._written_bounds)).take(outputs)
+        data, written_bounds = from_binary(written)
+        return to_binary(data, written_bounds[bounds])
+
+    def _run_one(self, piece: bytes) -> bytes:
+        state, arcs, written = 0, {}, bytearray()
+        for symbol in chain(piece, [END_OF_PIECE]):
+            if state + symbol not in arcs:
+                if len(self._paths) + len(arcs) > self.max_states:
+                    state, arcs = self._forget(keep=marshal.loads(self._paths[state // INPUTS])), {}
+                arcs[state + symbol] = self.step(state, symbol)
+            state, ids = arcs[state + symbol]
+            written += ids
+        return bytes(written)
+
+    def _forget(self, keep: Paths = START) -> int:
+        self._paths, self._states = [], {}
+        self._outputs, self._written, self._written_bounds = {}, bytearray(), array("q", [0])
+        self._arcs.clear()
+        self._state_of(START)
+        return self._state_of(keep)
+
+    def _numbered_arc(self, key: int) -> int:
+        """An arc as one integer: the next state, and below it the number of what it writes."""
+        state, ids = self.step(key, key % INPUTS)
+        if ids not in self._outputs:
+            self._outputs[ids] = len(self._outputs)
+            self._written += ids
+            self._written_bounds.append(len(self._written))
+        return state << 32 | self._outputs[ids]
 
     def _state_of(self, paths: Paths) -> int:
-        state = self._states.setdefault(paths, len(self._paths) * INPUTS)
+        # Flat bytes take a third of the memory of nested tuples. This format gives equal bytes for equal values.
+        flat = marshal.dumps(paths, 2)
+        state = self._states.setdefault(flat, len(self._paths) * INPUTS)
         if len(self._states) > len(self._paths):
-            self._paths.append(paths)
+            self._paths.append(flat)
         return state
 
-    def _advance(self, paths: Paths, byte: bytes) -> list[tuple]:
-        """The paths that can read `byte`. The last is the one that is back at the root after it."""
+    def _advance(self, paths: Paths, byte: bytes) -> Paths:
+        """The paths that can read `byte`, from the deepest in the trie to the one that is then back at the root."""
         vocabulary, reading, at_root = self.vocabulary, [], []
         for path in paths:
             read = vocabulary.beginnings.get(path[-1] + byte)
@@ -67,11 +124,3 @@ class Transducer:
             if not at_root and read in vocabulary.ids and vocabulary.may_follow(path[-2], read):
                 at_root.append((*path[:-1], read, b""))
         return reading + at_root
-
-
-def _take_agreed(paths: list[tuple]) -> tuple[Paths, list[bytes]]:
-    tokens = []
-    while all(len(path) > 2 and path[1] == paths[0][1] for path in paths):
-        tokens.append(paths[0][1])
-        paths = [path[1:] for path in paths]
-    return tuple(paths), tokens

@@ -7,7 +7,7 @@ kept. How each treats nulls, repeated rows and empty tables is stated at the ope
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelloom.llm.byte_bpe import decode_documents, encode_documents
+from labelloom.llm.byte_bpe import round_trip
 from labelloom.llm.decontamination import drop_contaminated
 from labelloom.llm.jaccard_join import drop_near_duplicates
 from labelloom.llm.pii import sanitise_in_place
@@ -34,14 +34,15 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data, and the terms that give it away, and count the characters again."""
-    return sanitise_in_place(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data, and the terms that give it away, and move n_chars by as much as the text's length."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    sanitised = sanitise_in_place(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return sanitised.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document and decode it again: doc_id, n_tokens, token_ids, and the text that they spell."""
-    vocabulary = read_ranks(tokenizer_file(ENCODING_RANKS))
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary)
+    return round_trip(docs, read_ranks(tokenizer_file(ENCODING_RANKS)))
 
 
 STAGES = [

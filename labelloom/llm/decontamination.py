@@ -56,25 +56,23 @@ class SizePartition:
         agreement = settings.percent / 100 * sizes.min() / (sizes.min() + window)
         self.window = window
         self.multipliers = mix(np.arange(math.ceil(math.log(settings.miss_rate, 1 - agreement)))) | np.uint64(1)
-        keys = self._signatures(sets, bounds[items], sizes)[0].ravel()
+        keys = self._signatures(sets[ranges(bounds[items], sizes)], bounds_of(sizes))[0].ravel()
         order = np.argsort(keys)
         self.keys, self.items = keys[order], items[order % len(items)].astype(np.int32)
         self.occupied = np.zeros(1 << (FILTER_SLOTS_PER_KEY * len(keys)).bit_length(), bool)
         self.occupied[keys & (len(self.occupied) - 1)] = True
 
-    def _signatures(self, shingles: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One column of min-hashes per window, and the text of each window. The windows cover every shingle."""
-        counts = -(-sizes // self.window)
+        counts = -(-np.diff(bounds) // self.window)
         text = owners(counts)
-        offsets = np.minimum(ranges(0, counts) * self.window + np.arange(self.window)[:, None], sizes[text] - 1)
-        windows = shingles[starts[text] + offsets]
-        permuted = np.empty_like(windows)
-        least = [np.multiply(windows, multiplier, out=permuted).min(axis=0) for multiplier in self.multipliers]
+        starts = bounds[text] + ranges(0, counts) * self.window
+        least = [np.minimum.reduceat(shingles * multiplier, starts) for multiplier in self.multipliers]
         return np.stack(least).view(np.int64), text
 
     def candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(document, item) for every agreement between a window and an item."""
-        signatures, text = self._signatures(shingles, bounds[:-1], np.diff(bounds))
+        signatures, text = self._signatures(shingles, bounds)
         keys = signatures.ravel()
         at = np.flatnonzero(self.occupied[keys & (len(self.occupied) - 1)])
         first = np.searchsorted(self.keys, keys[at])

@@ -6,6 +6,7 @@ the share PMI(c, t) / IC(c) of the information in an entity c, estimated from th
 A term that discloses too much is replaced by its generalisation, or removed if that would disclose too much as well.
 """
 
+import codecs
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -162,9 +163,14 @@ def _entity_spans(text: Column, policy: Policy) -> Column:
     return F.when(text.rlike(any_cue), F.concat(*map(spans, detectors, detectors.values()))).otherwise(F.array())
 
 
+def _characters(text: Column) -> Column:
+    """A text at four bytes a character. In UTF-8, `substring` would walk from the text's start for every part."""
+    return F.encode(text, "UTF-32")
+
+
 def _between(characters: Column, start: Column, end: Column) -> Column:
-    """Part of a text that was split into characters. `substring` would walk from the text's start for every part."""
-    return F.concat_ws("", F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))))
+    part = F.substring(characters, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
 
 def _distinct_terms(text: Column) -> Column:
@@ -191,7 +197,7 @@ def _entity_term_pairs(text: Column, policy: Policy) -> Column:
         return let(entity, lambda name: F.transform(found, lambda term: F.concat_ws(SEPARATOR, term, name)))
 
     def pairs(spans: Column) -> Column:
-        characters = F.split(F.concat(F.lit(" " * reach), text, F.lit(" " * reach)), "")
+        characters = _characters(F.concat(F.lit(" " * reach), text, F.lit(" " * reach)))
         found = let(characters, lambda padded: F.flatten(F.transform(spans, lambda span: near(span, padded))))
         return F.when(F.size(spans) > 0, F.array_distinct(found))
 
@@ -204,12 +210,12 @@ def _replaced(text: Column, spans: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))
             return F.when(span["start"] >= done, F.concat(_between(characters, done, span["start"]), span["text"]))
 
-        tail = _between(characters, F.element_at(reached, -1), F.size(characters))
+        tail = _between(characters, F.element_at(reached, -1), F.length(text))
         return F.concat_ws("", F.transform(ordered, gap_and_placeholder), tail)
 
     def in_order(ordered: Column) -> Column:
         ends = running(F.transform(ordered, lambda span: span["end"]), lambda a, b: F.greatest(a, b))
-        return let(ends, lambda reached: let(F.split(text, ""), lambda split: splice(split, ordered, reached)))
+        return let(ends, lambda reached: let(_characters(text), lambda wide: splice(wide, ordered, reached)))
 
     def sortable(span: Column, at: Column) -> Column:
         return F.struct(span["start"].alias("start"), at, span["end"].alias("end"), span["replacement"].alias("text"))

@@ -57,6 +57,12 @@ def test_every_row_is_judged_by_its_own_text(spark):
     assert {row[:2] for row in kept.collect()} == {(1, clean), (None, clean), (2, None)}
 
 
+def test_a_very_long_item_among_many_short_documents(spark):
+    book = prose(1, 300_000)
+    docs = documents(spark, enumerate([book, *(prose(seed, 6) for seed in range(20_000))]))
+    assert [row.doc_id for row in contained_items(docs, benchmark(spark, [(1, book)])).collect()] == [0]
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, prose(1, 20))])).collect() == []
     assert drop_contaminated(documents(spark, [(1, prose(1, 20))]), benchmark(spark, [])).count() == 1

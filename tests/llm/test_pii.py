@@ -50,7 +50,7 @@ def test_pattern_spans_and_their_replacement_equal_brute_force(spark):
     parts = [
         *("ann.b@mail.example", "x@y", "a@b.c_d@e.f", "10.0.0.255", "1.2.3.256", "0000000000001.2.3.4", "9" * 25),
         *("4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999", "+12345", "+1.22.33.144", "٣٤"),
-        *("😀", "é", " ", " ", " and ", " and ", "\n", ".", "-", "+", "@"),
+        *("😀", "é", "\ufeff", " ", " ", " and ", " and ", "\n", ".", "-", "+", "@"),
     ]
     draw = random.Random(0)
     texts = [*ODD_TEXTS[:-2], *("".join(draw.choices(parts, k=12)) for _ in range(300)), "😀 a@b.cd, " * 5000]

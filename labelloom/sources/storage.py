@@ -38,6 +38,10 @@ class Folder:
         """Whether the file or folder `name` exists."""
         return self._files.exists(self._entry(name))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._path_type(self.path)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, sorted."""
         depth = pattern.count("/") + 1

@@ -14,9 +14,11 @@ from pyspark.sql.types import StructType
 
 from labelloom.llm.ragged import bounds_of, run_starts
 from labelloom.session import materialise
+from labelloom.sources.storage import Folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_BROADCAST_TEXT_BYTES = 16 << 20
+STORED_BYTES_PER_TASK = 2 << 20
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -51,7 +53,10 @@ def map_slices(
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Checkpoint `rows` in the shared folder, and let Spark free the shuffles behind them at once."""
+    """Checkpoint `rows` in the shared folder, and let Spark free the shuffles behind them at once.
+
+    A small result is read back by one task per core, however many partitions it was computed in.
+    """
     settings = rows.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")
@@ -60,7 +65,10 @@ def store(rows: DataFrame) -> DataFrame:
         last_use = rows.select("*")
     finally:
         settings.set(SHUFFLE_CLEANUP, before)
-    return materialise(last_use)
+    stored = materialise(last_use)
+    path = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    worthwhile = Folder(rows.sparkSession, path).size() // STORED_BYTES_PER_TASK
+    return stored.coalesce(max(worthwhile, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

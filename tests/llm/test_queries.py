@@ -78,7 +78,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         (6, f"{letter} ann@mail.example"),
         (7, prose(6, 25), None),
         (7, prose(6, 25), None),
-        *enumerate(ODD_TEXTS, 100),
+        (8, prose(8, 50), "junkyard"),
+        *((doc_id, text, "junkyard") for doc_id, text in enumerate(ODD_TEXTS, 100)),
     ]
     found = by_id(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [(0, item)])))
     assert {doc_id: row.text for doc_id, row in found.items()} == {2: rows[1][1], 6: f"{letter} <email>", 7: rows[6][1]}

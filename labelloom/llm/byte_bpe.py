@@ -15,7 +15,7 @@ from labelloom.llm.vocabulary import Vocabulary
 
 ID_BYTES = 4
 # Large slices repeat more of their pieces, and each distinct piece of a slice is encoded once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 # Well-formed UTF-8 by the Unicode Standard: for each lead byte, how many bytes follow and the range of the first.

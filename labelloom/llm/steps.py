@@ -48,6 +48,9 @@ def map_slices(
             cuts = [*np.flatnonzero(run_starts(before // slice_bytes)), batch.num_rows]
             for start, end in zip(cuts, cuts[1:]):
                 yield pa.record_batch(list(columns_of(batch.slice(start, end - start))), schema=arrow_schema)
+        # An idle worker stays alive beside the executor's heap.
+        batch = None
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

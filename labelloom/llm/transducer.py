@@ -34,14 +34,14 @@ class Transducer:
     A state is its number times `INPUTS`, so that adding an input gives the key of an arc. The start is 0.
     """
 
-    def __init__(self, vocabulary: Vocabulary, max_states: int = 400_000):
+    def __init__(self, vocabulary: Vocabulary, max_states: int = 320_000):
         self.vocabulary, self.max_states = vocabulary, max_states
         self._packed = {token: struct.pack("<I", token_id) for token, token_id in vocabulary.ids.items()}
         self._unfinished = {vocabulary.beginnings.get(beginning[:-1]) for beginning in vocabulary.beginnings} - {None}
         # With a rank file, a piece that is a token is that token, whatever its merges give.
         whole = self._packed if vocabulary.merges is None else {}
         self._whole, self._whole_ids = (pa.array(list(side), pa.large_binary()) for side in (whole, whole.values()))
-        self._arcs = LazyTable(bits=21)
+        self._arcs = LazyTable(bits=20)
         self._forget()
 
     def encode(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-MAX_REMEMBERED_PAIRS = 300_000
+MAX_REMEMBERED_PAIRS = 80_000
 
 # Tokenizer files write these bytes as the same code points, and the others as the code points from 256 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

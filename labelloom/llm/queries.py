@@ -13,7 +13,7 @@ from labelloom.llm.substring_dedup import remove_repeated_passages
 from labelloom.llm.tables import read_documents, read_table
 from labelloom.llm.token_counts import count_tokens
 from labelloom.llm.toxicity import fit_toxicity, score_toxicity
-from labelloom.llm.url_filter import Rule, fit_segmenter, fit_url_model, judge_urls
+from labelloom.llm.url_filter import Rule, fit_url_model, judge_urls, page_lexicon, tokenise_urls
 from labelloom.llm.vocabulary import read_ranks, read_tokenizer_json, tokenizer_file
 
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -51,8 +51,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict by `URL_RULES`, or else by a model that is fitted to all pages from the seed words."""
     pages = read_table(spark, data_dir, "pages")
-    model = fit_url_model(pages.select("url", F.lit(None).alias("blocked")), fit_segmenter(pages))
-    return judge_urls(pages, URL_RULES, model)
+    urls = tokenise_urls(pages, page_lexicon(pages))
+    return judge_urls(urls, URL_RULES, fit_url_model(urls))
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

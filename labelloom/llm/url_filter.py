@@ -1,21 +1,25 @@
 """URL filtering by allow and block rules, and by the words in host names where no rule applies.
 
-Host names run words together (`bestcasinobonus`). A unigram model of the pages' own text splits them by the Viterbi
-algorithm, and multinomial naive Bayes weighs the words of host and path. It can learn from any labelled URLs; without
-labels, the hosts that hold a seed word stand in as the blocked ones, and it learns what else marks them.
+Host names run words together (`bestcasinobonus`). A unigram model of the pages' own text splits them (`segmentation`),
+and multinomial naive Bayes weighs the words of host and path. It can learn from any labelled URLs; without labels, the
+hosts that hold a seed word stand in as the blocked ones, and it learns what else marks them. Both models are tables
+that grow with the corpus, and neither is ever held by one process.
+
+The steps are `page_lexicon`, `tokenise_urls`, `fit_url_model` and `judge_urls`.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelloom.llm.expressions import matches, text_or_empty
-from labelloom.llm.steps import broadcast_model, map_slices
+from labelloom.functions.arrays import array_literal
+from labelloom.llm.expressions import text_or_empty
+from labelloom.llm.segmentation import Lexicon, fit_lexicon, letter_runs, segment
+from labelloom.llm.steps import broadcast_model, lookup_table, map_slices, store
 
 # Words that mark gambling, adult, pharmacy, advertising and fraud sites.
 SEED_WORDS = """
@@ -26,16 +30,15 @@ SEED_WORDS = """
     keygen malware payday phishing spam warez
 """.split()
 
-LONGEST_WORD = 24
-SEED_WORD_FREQUENCY = 1e-4
 UNKNOWN = "?"
-MAX_REMEMBERED_NAMES = 100_000
-LETTERS = regex.compile(r"[\p{L}\p{M}]+")
 
 # A seed word in a host multiplies the odds by this much at least. The smoothing is in imagined hosts per token.
 SEED_WORD_ODDS = 1e4
 SMOOTHING_HOSTS = 2.0
 
+# Decimals add up to the same sum in any order.
+WEIGHT_TYPE = "decimal(12, 9)"
+
 
 class Rule(NamedTuple):
     """`allow` or `block` for a host and its subdomains, where the path starts with `path`."""
@@ -45,61 +48,11 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-class Segmenter:
-    """Splits names into their likeliest words. An unknown word is ten times less likely with each letter."""
-
-    def __init__(self, counts: Mapping[str, int], seed_words: Iterable[str] = SEED_WORDS):
-        total = max(sum(counts.values()), 1 / SEED_WORD_FREQUENCY)
-        self.unknown_cost = math.log(total)
-        self.costs = {word: math.log(total / count) for word, count in counts.items()}
-        for word in seed_words:
-            self.costs[word] = min(self.costs.get(word, math.inf), -math.log(SEED_WORD_FREQUENCY))
-        self._remembered = {}
-
-    def split(self, letters: str) -> list[str]:
-        """The cheapest split of a run of lower-case letters; of equal ones, that with the longer last word."""
-        if letters not in self._remembered:
-            if len(self._remembered) >= MAX_REMEMBERED_NAMES:
-                self._remembered.clear()
-            self._remembered[letters] = self._viterbi(letters)
-        return self._remembered[letters]
-
-    def cost(self, word: str) -> float:
-        """The negative log-probability of a word."""
-        return self.costs.get(word, self.unknown_cost + len(word) * math.log(10))
-
-    def words(self, name: str) -> list[str]:
-        """The words of a host or path. Anything but a letter already separates words."""
-        return [word for letters in LETTERS.findall(name.lower()) for word in self.split(letters)]
-
-    def tokens(self, host: str, path: str) -> list[str]:
-        """What the classifier counts. Unknown words share one token, so the lexicon bounds their number."""
-        parts = ("host", self.words(host)), ("path", self.words(path))
-        return [f"{part}:{word if word in self.costs else UNKNOWN}" for part, words in parts for word in words]
-
-    def _viterbi(self, letters: str) -> list[str]:
-        best = [(0.0, 0)]
-        for end in range(1, len(letters) + 1):
-            starts = range(max(end - LONGEST_WORD, 0), end)
-            best.append(min((best[start][0] + self.cost(letters[start:end]), start) for start in starts))
-        words, end = [], len(letters)
-        while end:
-            words.append(letters[best[end][1] : end])
-            end = best[end][1]
-        return words[::-1]
-
-
 class UrlModel(NamedTuple):
-    """Multinomial naive Bayes as log-odds of `block`: a prior, and a weight for each occurrence of a token."""
+    """Multinomial naive Bayes as log-odds of `block`: a prior, and a table of (token, weight) for each occurrence."""
 
-    segmenter: Segmenter
     prior: float
-    weights: Mapping[str, float]
-
-    def block_probability(self, host: str, path: str) -> float:
-        """The posterior of `block`. Tokens that were never seen say nothing."""
-        odds = self.prior + sum(self.weights.get(token, 0.0) for token in self.segmenter.tokens(host, path))
-        return 0.5 + 0.5 * math.tanh(odds / 2)
+    weights: DataFrame
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -109,74 +62,112 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, capitals, capitals.lower()).alias("host"), path.alias("path")
 
 
-def fit_segmenter(pages: DataFrame, lexicon_size: int = 200_000, seed_words: Sequence[str] = SEED_WORDS) -> Segmenter:
-    """Count the words outside the tags of every page's `html`, and keep the `lexicon_size` commonest."""
-    words = matches(F.regexp_replace("html", "<[^<>]*>", " "), LETTERS.pattern)
-    counts = pages.select(F.explode(words).alias("word")).groupBy(F.lower("word").alias("word")).count()
-    commonest = counts.where(F.length("word") <= LONGEST_WORD).orderBy(F.desc("count"), "word").limit(lexicon_size)
-    return Segmenter(dict(zip(*commonest.toArrow().to_pydict().values())), seed_words)
+def page_lexicon(pages: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> Lexicon:
+    """The unigram model of the seed words and of all words outside the tags of every page's `html`."""
+    return fit_lexicon(pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text")), seed_words)
 
 
-def fit_url_model(urls: DataFrame, segmenter: Segmenter, seed_words: Sequence[str] = SEED_WORDS) -> UrlModel:
-    """Fit the classifier to all rows of (url, blocked). Where `blocked` is null, a seed word in the host decides.
+def tokenise_urls(pages: DataFrame, lexicon: Lexicon, label: str | None = None) -> DataFrame:
+    """One stored row per row of (page_id, url): page_id, host, path, blocked, host_words and tokens.
 
-    A host counts each of its tokens once, so a site with a third of all pages weighs no more than any other. Both
-    classes are smoothed towards their pooled counts, so a token gains nothing from the blocked class being small.
+    `blocked` is the column `label`, or null without one. Tokens are the words of host and path, marked with their part;
+    words that the lexicon lacks share one token. A null URL, or one without `://`, has an empty host and path and no
+    tokens. Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
-    shared, seeds = broadcast_model(urls.sparkSession, segmenter), {f"host:{word}" for word in seed_words}
+    blocked = (F.col(label) if label else F.lit(None)).cast("boolean").alias("blocked")
+    urls = pages.select(F.col("page_id").cast("long"), *host_and_path(F.col("url")), blocked)
+    host_runs, path_runs = letter_runs(F.col("host")), letter_runs(F.col("path"))
+    names = _words_of_names(urls.select(F.explode(F.array(host_runs, path_runs)).alias("runs")), lexicon)
+
+    def tokens(part: str) -> Column:
+        spelled = F.transform(f"of_{part}", lambda word: F.when(word["known"], word["word"]).otherwise(UNKNOWN))
+        return F.coalesce(F.transform(spelled, lambda word: F.concat(F.lit(f"{part}:"), word)), F.array())
+
+    keyed = urls.withColumns({"host_key": _key(host_runs), "path_key": _key(path_runs)})
+    for part in ("host", "path"):
+        keyed = keyed.join(names.toDF(f"{part}_key", f"of_{part}"), f"{part}_key", "left")
+    host_words = F.coalesce(F.col("of_host.word"), F.array()).alias("host_words")
+    return store(keyed.select(*urls.columns, host_words, F.concat(tokens("host"), tokens("path")).alias("tokens")))
+
 
-    def label(batch: pa.RecordBatch) -> tuple:
-        tokens = list(map(shared.value.tokens, batch["host"].to_pylist(), batch["path"].to_pylist()))
-        seeded = pa.array([not seeds.isdisjoint(own) for own in tokens])
-        return batch["host"], batch["blocked"].fill_null(seeded), tokens
+def fit_url_model(urls: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> UrlModel:
+    """Fit the classifier to all rows of `tokenise_urls`. Where `blocked` is null, a seed word in the host decides.
 
-    parsed = urls.select(*host_and_path(F.col("url")), F.col("blocked").cast("boolean")).where("host != ''")
-    counted = (
-        map_slices(parsed, label, "host string, blocked boolean, tokens array<string>", sized_by="path")
+    A host counts each of its tokens once, so a site with a third of all pages weighs no more than any other. Both
+    classes are smoothed towards their pooled counts, so a token gains nothing from the blocked class being small.
+    """
+    seeds = array_literal((f"host:{word}" for word in seed_words), "string")
+    blocked = F.coalesce("blocked", F.arrays_overlap("tokens", seeds)).alias("blocked")
+    # Every host has the empty token, so its row counts the hosts.
+    is_host = F.col("token") == ""
+    counts = store(
+        urls.where("host != ''")
+        .select(F.unhex(F.md5("host")).alias("host"), blocked, "tokens")
         .select("host", "blocked", F.explode(F.array_append("tokens", "")).alias("token"))
         .distinct()
         .groupBy("token")
-        .agg(F.count_if(~F.col("blocked")), F.count_if("blocked"))
+        .agg(F.count_if(~F.col("blocked")).alias("allowed"), F.count_if("blocked").alias("blocked"))
+    )
+    sums = (F.sum(F.when(chosen, F.col(side))) for chosen in (is_host, ~is_host) for side in ("allowed", "blocked"))
+    allowed_hosts, blocked_hosts, *totals = (total or 0 for total in counts.agg(*sums).first())
+    imagined_allowed, imagined_blocked = (SMOOTHING_HOSTS * (total + 1) / (sum(totals) + 2) for total in totals)
+    learned = F.log1p(F.col("blocked") / imagined_blocked) - F.log1p(F.col("allowed") / imagined_allowed)
+    given = urls.sparkSession.range(1, numPartitions=1).select(F.explode(seeds), F.lit(math.log(SEED_WORD_ODDS)))
+    weights = counts.where(~is_host).select("token", learned.alias("weight")).union(given)
+    return UrlModel(
+        math.log((blocked_hosts + 1) / (allowed_hosts + 2)),
+        lookup_table(weights.groupBy("token").agg(F.max("weight").cast(WEIGHT_TYPE).alias("weight"))),
     )
-    counts = {token: (allowed, blocked) for token, allowed, blocked in counted.collect()}
-    allowed_hosts, blocked_hosts = counts.pop("", (0, 0))
-    totals = [1 + sum(pair[side] for pair in counts.values()) for side in (0, 1)]
-    imagined = [SMOOTHING_HOSTS * total / sum(totals) for total in totals]
-    weights = {
-        token: math.log1p(blocked / imagined[1]) - math.log1p(allowed / imagined[0])
-        for token, (allowed, blocked) in counts.items()
-    }
-    weights |= {seed: max(weights.get(seed, 0.0), math.log(SEED_WORD_ODDS)) for seed in seeds}
-    return UrlModel(segmenter, math.log((blocked_hosts + 1) / (allowed_hosts + 2)), weights)
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[Rule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
-    """One row per row of (page_id, url): page_id, host, path, rule, verdict, block_probability and host_words.
+def judge_urls(urls: DataFrame, rules: Iterable[Rule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
+    """One row per row of `tokenise_urls`: page_id, host, path, rule, verdict, block_probability and host_words.
 
     The longest rule that fits decides; of equally long ones, a `block`. Otherwise a URL is blocked if its probability
-    is above `threshold`. A null URL, or one without `://`, has an empty host and path and is allowed. Null and
-    repeated ids pass through, other columns are ignored, and nothing is shuffled.
+    is above `threshold`, and allowed if it has no host. Tokens that the model never saw say nothing.
     """
     by_host = {}
     for rule in rules:
         if rule.verdict not in ("allow", "block"):
             raise ValueError(f"a rule must allow or block, not {rule.verdict}")
         by_host.setdefault(rule.host, []).append(rule)
-    shared, depth = broadcast_model(pages.sparkSession, (by_host, model)), max(map(len, by_host), default=0)
+    shared, depth = broadcast_model(urls.sparkSession, by_host), max(map(len, by_host), default=0)
 
-    def judge_one(host: str, path: str) -> tuple:
-        known, classifier = shared.value
+    def decide(host: str, path: str, probability: float) -> tuple[str | None, str]:
         labels = host.rsplit(".", depth)
         parents = (".".join(labels[first:]) for first in range(len(labels)))
-        fitting = (rule for parent in parents for rule in known.get(parent, ()) if path.startswith(rule.path))
-        best = max(fitting, key=lambda rule: (len(rule.host + rule.path), rule), default=None)
-        probability = classifier.block_probability(host, path)
-        verdict = best.verdict if best else "block" if host and probability > threshold else "allow"
-        return best and best.host + best.path, verdict, probability, classifier.segmenter.words(host)
+        fitting = (rule for parent in parents for rule in shared.value.get(parent, ()) if path.startswith(rule.path))
+        if best := max(fitting, key=lambda rule: (len(rule.host + rule.path), rule), default=None):
+            return best.host + best.path, best.verdict
+        return None, "block" if host and probability > threshold else "allow"
 
     def judge(batch: pa.RecordBatch) -> tuple:
-        return *batch.columns, *zip(*map(judge_one, batch["host"].to_pylist(), batch["path"].to_pylist()))
+        page_ids, hosts, paths, probabilities, words = batch.columns
+        decisions = map(decide, hosts.to_pylist(), paths.to_pylist(), probabilities.to_pylist())
+        return page_ids, hosts, paths, *zip(*decisions), probabilities, words
 
-    parsed = pages.select(F.col("page_id").cast("long"), *host_and_path(F.col("url")))
+    scored = _with_block_probability(urls, model).select("page_id", "host", "path", "block_probability", "host_words")
     added = "rule string, verdict string, block_probability double, host_words array<string>"
-    return map_slices(parsed, judge, f"page_id long, host string, path string, {added}", sized_by="path")
+    return map_slices(scored, judge, f"page_id long, host string, path string, {added}", sized_by="path")
+
+
+def _key(words: Column | str) -> Column:
+    """Stands for a list of words in joins, so that a long list is not repeated beside each of its words."""
+    return F.unhex(F.md5(F.array_join(words, " ")))
+
+
+def _words_of_names(names: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The key and the words of each distinct list of `runs` that is not empty."""
+    runs = store(names.distinct().withColumn("key", _key("runs")).select("key", F.posexplode("runs")))
+    runs = runs.toDF("key", "place", "letters")
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", "words")))["words"]).alias("words")
+    return lookup_table(runs.join(lookup_table(segment(runs, lexicon)), "letters").groupBy("key").agg(in_order))
+
+
+def _with_block_probability(urls: DataFrame, model: UrlModel) -> DataFrame:
+    """URLs with the same tokens, such as a site's numbered pages, are weighed once."""
+    keyed = urls.withColumn("key", _key("tokens"))
+    occurrences = keyed.select("key", "tokens").distinct().select("key", F.explode("tokens").alias("token"))
+    evidence = occurrences.join(model.weights, "token").groupBy("key").agg(F.sum("weight").alias("evidence"))
+    odds = model.prior + F.coalesce(F.col("evidence").cast("double"), F.lit(0.0))
+    return keyed.join(lookup_table(evidence), "key", "left").withColumn("block_probability", (1 + F.tanh(odds / 2)) / 2)

@@ -1,12 +1,11 @@
 """The hosts here are made up for the tests."""
 
-import itertools
 import random
 
 import pytest
 
 from labelloom.llm.queries import URL_RULES
-from labelloom.llm.url_filter import Rule, Segmenter, fit_segmenter, fit_url_model, judge_urls
+from labelloom.llm.url_filter import Rule, fit_url_model, judge_urls, page_lexicon, tokenise_urls
 from tests.llm.corpus import by_id, with_clashes
 
 HARMLESS = "city library garden news weather school recipes museum roads travel".split()
@@ -18,22 +17,12 @@ def pages(spark, urls, html=None):
     return with_clashes(spark.createDataFrame(rows, "page_id long, url string, html string"))
 
 
-def fitted(spark, labelled):
-    segmenter = fit_segmenter(pages(spark, [None], f"<p class=hidden>{' '.join(HARMLESS + SHADY).title()}</p>" * 50))
-    return fit_url_model(spark.createDataFrame(labelled, "url string, blocked boolean"), segmenter)
+@pytest.fixture(scope="module")
+def lexicon(spark):
+    return page_lexicon(pages(spark, [None], f"<p class=hidden>{' '.join(HARMLESS + SHADY).title()}</p>" * 50))
 
 
-def test_viterbi_finds_the_cheapest_of_all_splits():
-    draw = random.Random(0)
-    segmenter = Segmenter({"".join(draw.choices("abc", k=draw.randint(1, 4))): draw.randint(1, 999) for _ in range(30)})
-    for name in ("".join(draw.choices("abcd", k=9)) for _ in range(40)):
-        cuts = ((0, *inner, 9) for count in range(9) for inner in itertools.combinations(range(1, 9), count))
-        cheapest = min(sum(segmenter.cost(name[a:b]) for a, b in itertools.pairwise(cut)) for cut in cuts)
-        assert "".join(segmenter.split(name)) == name
-        assert sum(map(segmenter.cost, segmenter.split(name))) == pytest.approx(cheapest)
-
-
-def test_the_longest_fitting_rule_decides_and_the_model_judges_the_rest(spark):
+def test_the_longest_fitting_rule_decides_and_the_model_judges_the_rest(spark, lexicon):
     expected = {
         "https://Blog.EXAMPLE.com/en/A?x=/1#y": ("blog.example.com", "/en/A", "example.com/en/", "block"),
         "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
@@ -45,28 +34,45 @@ def test_the_longest_fitting_rule_decides_and_the_model_judges_the_rest(spark):
         "http://news.net:80/es/": ("news.net:80", "/es/", None, "allow"),
         "http://tie.org/": ("tie.org", "/", "tie.org/", "block"),
         f"http://{'news' * 5000}.org/": (f"{'news' * 5000}.org", "/", None, "allow"),
+        f"http://news.org/{'city/' * 20_000}": ("news.org", f"/{'city/' * 20_000}", None, "allow"),
         **dict.fromkeys([None, "", "casino.org/a"], ("", "", None, "allow")),
     }
     rules = [*URL_RULES, Rule("block", "tie.org"), Rule("allow", "tie.org")]
-    found = by_id(judge_urls(pages(spark, expected), rules, fitted(spark, [(url, None) for url in expected])))
+    urls = tokenise_urls(pages(spark, expected), lexicon)
+    found = by_id(judge_urls(urls, rules, fit_url_model(urls)))
     assert [found[page_id][1:5] for page_id in range(len(expected))] == list(expected.values())
     assert found[5].host_words == ["city", "roads", "org"]
 
 
-def test_hosts_that_were_never_seen_are_classified_by_their_words(spark):
+def test_hosts_that_were_never_seen_are_classified_by_their_words(spark, lexicon):
     draw = random.Random(1)
     hosts = {
         f"http://{''.join(draw.sample(SHADY if bad else HARMLESS, 2))}{draw.choice(HARMLESS)}.org/": bad
         for bad in draw.choices([True, False], [1, 4], k=600)
     }
     training, held_out = list(hosts.items())[100:], list(hosts.items())[:100]
-    model = fitted(spark, [*training, *[("http://luckybonus.org/win", False)] * 500])
-    found = by_id(judge_urls(pages(spark, dict(held_out)), [], model))
+    rows = [(None, *row) for row in [*training, *[("http://luckybonus.org/win", False)] * 500]]
+    labelled = spark.createDataFrame(rows, "page_id long, url string, shady boolean")
+    model = fit_url_model(tokenise_urls(labelled, lexicon, "shady"))
+    found = by_id(judge_urls(tokenise_urls(pages(spark, dict(held_out)), lexicon), [], model))
     assert sum((found[at].verdict == "block") == bad for at, (_, bad) in enumerate(held_out)) >= 97
 
 
+def test_a_probability_worked_by_hand(spark, lexicon):
+    rows = [(0, "http://lucky", True), (1, "http://luckycity", False), (2, "http://city", False)]
+    labelled = spark.createDataFrame(rows, "page_id long, url string, shady boolean")
+    model = fit_url_model(tokenise_urls(labelled, lexicon, "shady"))
+    found = judge_urls(tokenise_urls(pages(spark, ["http://luckyluckycity.museum"]), lexicon), [], model).first()
+    # One blocked token and three allowed ones share the two imagined hosts as 2/3 and 4/3.
+    prior, lucky, city = 2 / 4, (1 + 3 / 2) / (1 + 3 / 4), 1 / (1 + 6 / 4)
+    odds = prior * lucky**2 * city
+    assert found.block_probability == pytest.approx(odds / (1 + odds))
+
+
 def test_empty_tables_and_odd_ids(spark):
-    model = fit_url_model(spark.createDataFrame([], "url string, blocked boolean"), fit_segmenter(pages(spark, [])))
-    assert judge_urls(pages(spark, []), URL_RULES, model).collect() == []
-    twice = spark.createDataFrame([(None, "http://poker.org/")] * 2, "page_id long, url string")
+    lexicon = page_lexicon(pages(spark, []))
+    nothing = tokenise_urls(pages(spark, []), lexicon)
+    model = fit_url_model(nothing)
+    assert judge_urls(nothing, URL_RULES, model).collect() == []
+    twice = tokenise_urls(spark.createDataFrame([(None, "http://poker.org/")] * 2, "page_id long, url string"), lexicon)
     assert [(row.page_id, row.verdict) for row in judge_urls(twice, [], model).collect()] == [(None, "block")] * 2

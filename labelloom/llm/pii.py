@@ -110,7 +110,7 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     mentions holds no information. Pairs come from a window around each mention, so their number grows with the text.
     """
     text = text_or_empty(F.col("text"))
-    seen = docs.select(F.xxhash64(text).alias("text_hash"), F.explode(_entity_term_pairs(text, policy)).alias("pair"))
+    seen = _keyed_elements(docs, F.xxhash64(text), _entity_term_pairs(text, policy)).toDF("text_hash", "pair")
     counted = store(
         seen.groupBy("pair")
         .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
@@ -139,6 +139,11 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return revealing.join(unsafe, broader == F.col("unsafe"), "left").select("term", "disclosure", replacement)
 
 
+def _keyed_elements(docs: DataFrame, key: Column, of_text: Column) -> DataFrame:
+    """`key` beside each element of an array. Selected in one step, Spark would copy and hash the text per element."""
+    return docs.select(key.alias("key"), "text").select("key", F.explode(of_text))
+
+
 def _located(text: Column, kind: str, pattern: str, replacement: Callable[[Column], Column]) -> Column:
     """The spans of the matches that have a replacement. A match ends after all matches and gaps up to its own."""
 
@@ -228,7 +233,8 @@ def _sanitised(docs: DataFrame, policy: Policy) -> tuple[DataFrame, Column]:
     text, row_key = text_or_empty(docs["text"]), F.xxhash64(docs["doc_id"], docs["text"])
     revealing = lookup_table(revealing_terms(docs.select("text"), policy).drop("disclosure"))
     own = lookup_table(
-        docs.select(row_key.alias("row_key"), F.explode(_distinct_terms(text)).alias("term"))
+        _keyed_elements(docs, row_key, _distinct_terms(text))
+        .toDF("row_key", "term")
         .join(revealing, "term")
         .groupBy("row_key")
         .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("replacements"))

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from labelloom.llm import steps
 from labelloom.llm.pii import Policy, revealing_terms, sanitise, sanitise_in_place
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -93,6 +94,20 @@ def test_revealing_terms_are_generalised_or_removed_even_where_the_entity_is_abs
     assert not any(found[doc_id].spans for doc_id in range(14, 214))
 
 
+def test_no_step_repeats_a_text_beside_each_of_its_terms(letters, monkeypatch):
+    plans, materialise = [], steps.materialise
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return materialise(rows)
+
+    monkeypatch.setattr(steps, "materialise", record)
+    sanitise(letters)
+    carried = re.findall(r"Generate explode\(.*?(\[[^\[\]]*\])?, false, \[[^\[\]]*\]$", "\n".join(plans), re.MULTILINE)
+    assert any("key#" in columns for columns in carried)
+    assert not any("text#" in columns for columns in carried)
+
+
 def test_named_entities_and_a_taxonomy(spark):
     cases = [f"{prose(seed, 5)} has Dragon Pox, takes scalex" for seed in range(30)]
     others = [f"he has {prose(seed, 900)} takes medicine dragon pox2" for seed in range(90)]

@@ -14,10 +14,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelloom.llm.ragged import bounds_of, owners, ranges
+from labelloom.llm.ragged import bounds_of, owners, ranges, run_starts
 from labelloom.llm.steps import broadcast_model, id_and_text, lookup_table, map_slices, store
 from labelloom.llm.words import distinct_per_text, mix, plain_words, window_hashes
 
@@ -70,14 +71,21 @@ class SizePartition:
         least = [np.minimum.reduceat(shingles * multiplier, starts) for multiplier in self.multipliers]
         return np.stack(least).view(np.int64), text
 
-    def candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(document, item) for every agreement between a window and an item."""
+    def agreements(self, shingles: np.ndarray, bounds: np.ndarray) -> dict[int, np.ndarray]:
+        """For each text with a window that agrees with an item, the distinct min-hashes on which they agree."""
         signatures, text = self._signatures(shingles, bounds)
         keys = signatures.ravel()
         at = np.flatnonzero(self.occupied[keys & (len(self.occupied) - 1)])
-        first = np.searchsorted(self.keys, keys[at])
-        counts = np.searchsorted(self.keys, keys[at], "right") - first
-        return text[np.repeat(at, counts) % max(len(text), 1)], self.items[ranges(first, counts)]
+        place = np.searchsorted(self.keys[:-1], keys[at])
+        pairs = text[at % max(len(text), 1)] << 32 | place
+        text, place = np.divmod(np.unique(pairs[self.keys[place] == keys[at]]), 1 << 32)
+        firsts = np.flatnonzero(run_starts(text))
+        return dict(zip(text[firsts].tolist(), np.split(self.keys[place], firsts[1:])))
+
+    def items_with(self, keys: np.ndarray) -> np.ndarray:
+        """The distinct items that have any of these min-hashes."""
+        first = np.searchsorted(self.keys, keys)
+        return np.unique(self.items[ranges(first, np.searchsorted(self.keys, keys, "right") - first)])
 
 
 class ItemIndex:
@@ -94,19 +102,26 @@ class ItemIndex:
         ]
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, item, containment) of the verified pairs."""
+        """(text, item, containment) of the verified pairs.
+
+        Items that share a prompt are all candidates of every text that has the prompt, so candidates are listed for one
+        text at a time, and never outnumber the block's items.
+        """
         shingles, bounds = _shingles(texts, self.settings.shingle_words)
-        proposed = (partition.candidates(shingles, bounds) for partition in self.partitions)
-        pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *(text << 32 | item for text, item in proposed)]))
-        text, item = np.divmod(pairs, 1 << 32)
-        sizes, shared = self.sizes[item], np.zeros(len(pairs), np.int64)
-        for document, first, count in zip(*np.unique(text, return_index=True, return_counts=True)):
-            own = slice(first, first + count)
-            wanted = self.sets[ranges(self.bounds[item[own]], sizes[own])]
-            present = np.isin(wanted, shingles[bounds[document] : bounds[document + 1]])
-            shared[own] = np.add.reduceat(present, bounds_of(sizes[own])[:-1], dtype=np.int64)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0))]
+        for partition in self.partitions:
+            for text, keys in partition.agreements(shingles, bounds).items():
+                items, shares = self._verify(partition.items_with(keys), shingles[bounds[text] : bounds[text + 1]])
+                found.append((np.full(len(items), text), items, shares))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _verify(self, items: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of `items` that a text with these shingles contains, and the exact share of each that it has."""
+        sizes = self.sizes[items]
+        present = pc.is_in(self.sets[ranges(self.bounds[items], sizes)], pa.array(shingles))
+        shared = np.add.reduceat(present.to_numpy(zero_copy_only=False), bounds_of(sizes)[:-1], dtype=np.int64)
         contained = 100 * shared >= self.settings.percent * sizes
-        return text[contained], item[contained], (shared / sizes)[contained]
+        return items[contained], (shared / sizes)[contained]
 
 
 def _search_block(docs: DataFrame, block: pa.Table, settings: SearchSettings) -> DataFrame:

@@ -1,8 +1,16 @@
 import string
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from labelloom.llm.decontamination import SearchSettings, contained_items, drop_contaminated, flag_contaminated
+from labelloom.llm.decontamination import (
+    ItemIndex,
+    SearchSettings,
+    contained_items,
+    drop_contaminated,
+    flag_contaminated,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, windows_of, with_clashes, words_of
 
 
@@ -63,6 +71,20 @@ def test_a_very_long_item_among_many_short_documents(spark):
     assert [row.doc_id for row in contained_items(docs, benchmark(spark, [(1, book)])).collect()] == [0]
 
 
+def test_a_prompt_that_all_items_and_documents_share_takes_little_memory():
+    prompt = prose(0, 20)
+    items = [f"{prompt} {prose(seed, 14)}" for seed in range(1, 2001)]
+    index, texts = ItemIndex(pa.array(items), SearchSettings()), pa.array([*[prompt] * 500, items[7]])
+    tracemalloc.start()
+    try:
+        found = index.search(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert list(zip(*found)) == [(500, 7, 1.0)]
+    assert peak < 8 << 20
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, prose(1, 20))])).collect() == []
     assert drop_contaminated(documents(spark, [(1, prose(1, 20))]), benchmark(spark, [])).count() == 1

@@ -115,32 +115,46 @@ def mean_over_views(scored: DataFrame) -> DataFrame:
     )
 
 
+def _passes_fit_a_row(outputs: DataFrame) -> bool:
+    return outputs.where(F.col("tta_pass") >= MAX_GATHERED_PASSES).isEmpty()
+
+
+def _mean_by_class(scored: DataFrame, *keys: str) -> DataFrame:
+    """Per `keys`, the number of `passes` and their mean `scores`. Sums are taken before the shuffle."""
+    return (
+        scored.selectExpr(*keys, "posexplode_outer(scores) as (class_idx, score)")
+        .groupBy(*keys, "class_idx")
+        .agg(F.expr("int(count(*)) as passes"), F.expr("avg(score) as score"))
+        .groupBy(*keys, "passes")
+        .agg(F.expr("sort_array(collect_list(struct(class_idx, score))).score as scores"))
+    )
+
+
 def mean_scores(outputs: DataFrame, heads: DataFrame) -> DataFrame:
     """Per model and image, the number of usable `passes` and their mean `scores`.
 
     With more passes than fit a row they are averaged class by class, which costs further shuffles but no memory.
     """
-    if outputs.where(F.col("tta_pass") >= MAX_GATHERED_PASSES).isEmpty():
+    if _passes_fit_a_row(outputs):
         return mean_over_passes(usable_passes(outputs, heads)).select("model_name", "image_id", "passes", "scores")
-    return (
-        with_scores(usable_outputs(outputs, heads))
-        .selectExpr("model_name", "image_id", "posexplode_outer(scores) as (class_idx, score)")
-        .groupBy("model_name", "image_id", "class_idx")
-        .agg(F.expr("int(count(*)) as passes"), F.expr("avg(score) as score"))
-        .groupBy("model_name", "image_id", "passes")
-        .agg(F.expr("sort_array(collect_list(struct(class_idx, score))).score as scores"))
-    )
+    return _mean_by_class(with_scores(usable_outputs(outputs, heads)), "model_name", "image_id")
 
 
-def mean_up_to_each_pass(passes: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Repeat each row of `usable_passes` for every `last_pass` that its model delivered, with the mean `scores` so far.
+def mean_up_to_each_pass(outputs: DataFrame, heads: DataFrame, images: DataFrame) -> DataFrame:
+    """For every `last_pass` that a model delivered, the mean `scores` so far of those `images` with a usable pass 0.
 
-    Every row must have a usable pass 0.
+    The columns of the model and of `images` are added. Like `mean_scores`, it takes any number of passes.
     """
     delivered = broadcast_if_few(outputs.selectExpr("model_name", "tta_pass as last_pass").distinct())
-    activated = passes.withColumn("by_pass", _scores_by_pass()).join(delivered, "model_name")
-    so_far = F.expr("slice(by_pass, 1, size(filter(usable.tta_pass, pass -> pass <= last_pass)))")
-    return activated.withColumn("scores", mean_of_vectors(so_far))
+    if _passes_fit_a_row(outputs):
+        passes = usable_passes(outputs, heads, images).where("array_contains(usable.tta_pass, 0)")
+        activated = passes.withColumn("by_pass", _scores_by_pass()).join(delivered, "model_name")
+        so_far = F.expr("slice(by_pass, 1, size(filter(usable.tta_pass, pass -> pass <= last_pass)))")
+        return activated.withColumn("scores", mean_of_vectors(so_far))
+    usable, keys = usable_outputs(narrow_early(outputs, images, "image_id"), heads), ["model_name", "image_id"]
+    counted = with_scores(usable).join(delivered, "model_name").where("tta_pass <= last_pass")
+    means = _mean_by_class(counted, *keys, "last_pass").join(usable.where("tta_pass = 0"), keys, "left_semi")
+    return with_model(means.join(images, "image_id"), heads)
 
 
 def common_classes(class_lists: Mapping[str, Sequence[str]]) -> list[str]:

@@ -108,10 +108,8 @@ def ensemble_threshold_tuning(
 def tta_pass_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each further augmentation pass adds to a model's tuned F2."""
     project = Project(spark, data_dir)
-    raw, heads = project["model_outputs"], project["model_heads"]
-    passes = outputs.usable_passes(raw, heads, project["tuning_labels"]).where("array_contains(usable.tta_pass, 0)")
-    labelled = evaluation.index_labels(passes, F.col("classes"))
-    cases = as_cases(outputs.mean_up_to_each_pass(labelled, raw))
+    means = outputs.mean_up_to_each_pass(project["model_outputs"], project["model_heads"], project["tuning_labels"])
+    cases = as_cases(evaluation.index_labels(means, F.col("classes")))
     return evaluation.best_thresholds(cases, ["model_name", "last_pass"])
 
 

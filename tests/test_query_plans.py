@@ -25,7 +25,7 @@ from labelloom.plans import (
     validation,
 )
 from labelloom.plans.datasets_sql import MULTI_LABEL_VALIDATION_SET
-from labelloom.plans.evaluation_sql import CLASS_ERROR_REPORT
+from labelloom.plans.evaluation_sql import CLASS_ERROR_REPORT, TTA_PASS_GAIN
 from labelloom.plans.refresh import PROFILE_SCHEMA
 from labelloom.plans.scoring_sql import TTA_MEAN_SCORES
 from labelloom.sources.tables import read_table, schema_of
@@ -109,6 +109,12 @@ def test_passes_that_do_not_fit_a_row_give_the_same_means(cautious, awkward_dir,
     assert_matches_sql(scoring.tta_mean_scores(cautious, awkward_dir), awkward_dir, TTA_MEAN_SCORES)
 
 
+@pytest.mark.parametrize("gathered", [2, outputs.MAX_GATHERED_PASSES])
+def test_pass_gains_are_the_same_whether_or_not_passes_fit_a_row(cautious, awkward_dir, monkeypatch, gathered):
+    monkeypatch.setattr(outputs, "MAX_GATHERED_PASSES", gathered)
+    assert_matches_sql(evaluation.tta_pass_gain(cautious, awkward_dir), awkward_dir, TTA_PASS_GAIN)
+
+
 def plan_text(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -23,12 +23,19 @@ from labelloom.llm.license_templates import LOOKALIKES, TEMPLATES
 from labelloom.llm.steps import bounded_sample, store
 
 UNKNOWN = "unknown"
-PARAGRAPH_BREAK = "\n"
 LEGAL_WORDS = "(?i)licen[cs]|rights|permission|permitted|public domain|cc0|prohibited"
 HELD_OUT_ONE_IN = 4
 SHARPNESS_GRID = [0.5, 0.75, 1.0, 1.25, 1.5, 2.0, 3.0]
 UNKNOWN_OFFSET_GRID = [step / 2 for step in range(-8, 9)]
 
+# A line break ends a paragraph after a full stop, beside a line too long to have been wrapped, and beside a line
+# without words, such as a blank one or a bare comment mark. Any other line break only wraps the paragraph.
+PARAGRAPH_BREAK = (
+    r"\n(?:(?<=\.\s{1,4})"
+    r"|(?<=[^\n]{128}\n)|(?=[^\n]{128})"
+    r"|(?<=(?:^|\n)[^\n\p{L}\p{N}]{0,128}\n)|(?=[^\n\p{L}\p{N}]*+(?:\n|\z)))"
+)
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -59,8 +66,10 @@ def scan_licenses(
 
     A finding is a paragraph, numbered from 0, whose likeliest class is a family. It is confirmed if it holds
     `min_similarity` of the bigrams of one of that family's templates; `licenses` are the confirmed families, sorted.
-    Of equally likely findings the first wins. For hard-wrapped text, make `paragraph_break` a blank line. A null or
-    empty text has no findings. Null and repeated ids pass through, and other columns are ignored.
+    A hard-wrapped paragraph is judged whole. Its lines are judged too, and one that is a confirmed notice by itself is
+    a further finding, unless the whole is confirmed with the same family or a closer template. Of equally likely
+    findings the first wins. A null or empty text has no findings. Null and repeated ids pass through, other columns are
+    ignored, and no rows give no rows.
     """
 
     def finding(paragraph: Column, number: Column) -> Column:
@@ -83,6 +92,18 @@ def scan_licenses(
 
         return let(_known_grams(_words(paragraph), model.grams), classify)
 
+    def findings_in(paragraph: Column, number: Column) -> Column:
+        def worth_reporting(found: Column) -> Column:
+            def adds_to_whole(line: Column) -> Column:
+                outdone = (found[0]["family"] == line["family"]) | (found[0]["similarity"] > line["similarity"])
+                return line["confirmed"] & ~(found[0]["confirmed"] & outdone).eqNullSafe(True)
+
+            return F.filter(found, lambda part, at: F.when(at == 0, part.isNotNull()).otherwise(adds_to_whole(part)))
+
+        lines = F.when(paragraph.contains("\n"), F.split(paragraph, "\n")).otherwise(F.array())
+        whole_and_lines = F.concat(F.array(paragraph), lines)
+        return let(F.transform(whole_and_lines, lambda part: finding(part, number)), worth_reporting)
+
     def summary(findings: Column) -> Column:
         confirmed = F.filter(findings, lambda found: found["confirmed"])
         likeliest = F.array_position(confirmed["probability"], F.array_max(confirmed["probability"])).cast("int")
@@ -92,7 +113,7 @@ def scan_licenses(
             findings.alias("findings"),
         )
 
-    every_finding = F.array_compact(F.transform(F.split(text_or_empty(F.col("text")), paragraph_break), finding))
+    every_finding = F.flatten(F.transform(F.split(text_or_empty(F.col("text")), paragraph_break), findings_in))
     return docs.select("doc_id", F.inline(F.array(let(every_finding, summary))))
 
 

@@ -1,5 +1,8 @@
+import textwrap
+
 import pytest
 
+from labelloom.llm.license_templates import TEMPLATES
 from labelloom.llm.licenses import TrainingSettings, fit_license_model, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -41,6 +44,27 @@ def test_unseen_wordings_get_their_family_and_other_paragraphs_stay_unknown(spar
     assert all(0.5 < found[at].findings[0].probability <= 1 for at in range(len(NOTICES)))
 
 
+@pytest.mark.parametrize("width, mark, line_end", [(30, "", "\n"), (40, "# ", "\n"), (72, " * ", "\r\n")])
+def test_hard_wrapped_notices_get_their_family_and_no_other(spark, model, width, mark, line_end):
+    families = {text: [family] for family, texts in TEMPLATES.items() for text in texts}
+    families |= {text: [family] for text, family in NOTICES.items()} | dict.fromkeys(NOT_NOTICES, [])
+    blocks = [[prose(1, 5), "", *textwrap.wrap(text, width), "", prose(2, 5)] for text in families]
+    texts = [line_end.join(mark + line for line in block) for block in blocks]
+    found = by_id(scan_licenses(documents(spark, enumerate(texts)), model))
+    assert {text: found[at].licenses for at, text in enumerate(families)} == families
+
+
+def test_notices_on_neighbouring_lines_are_all_found(spark, model):
+    footer = "Home\nMaps licensed under CC BY-SA 4.0\nAll rights reserved\nContact"
+    header = (
+        "// Copyright 2031 Example Ltd. All rights reserved.\n"
+        "// Use of this source code is governed by a BSD-style\n"
+        "// license that can be found beside it.\n"
+    )
+    found = by_id(scan_licenses(documents(spark, enumerate([footer, header])), model))
+    assert [found[0].licenses, found[1].licenses] == [["CC-BY-SA", "proprietary"], ["BSD", "proprietary"]]
+
+
 def test_a_prediction_that_no_template_confirms_is_reported_but_not_believed(spark, model):
     (row,) = scan_licenses(documents(spark, [(1, "Apache License 2.0, the Apache")]), model).collect()
     assert (row.license, row.licenses) == ("unknown", [])

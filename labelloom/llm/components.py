@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelloom.llm.joins import salted_join
 from labelloom.llm.steps import store
 
 
@@ -32,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         inner = store(lowest.where("lowest < node AND degree > 1").select(F.col("node").alias("root"), "lowest"))
         if not inner.count():
             return edges
-        raised = store(edges.join(inner, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")))
+        reaching = salted_join(edges, inner, "root", "left", spread_by="node")
+        raised = store(reaching.select("node", F.coalesce("lowest", "root").alias("root")))
         parents = store(raised.groupBy("node").agg(F.min("root").alias("lowest")))
         siblings = raised.join(parents, "node").select("root", "lowest")
         edges = parents.union(siblings).toDF("node", "root")

@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelloom.llm.joins import look_up, lookup_table
 from labelloom.llm.ragged import bounds_of, owners, ranges, run_starts
-from labelloom.llm.steps import broadcast_model, id_and_text, lookup_table, map_slices, store
+from labelloom.llm.steps import broadcast_model, id_and_text, map_slices, store
 from labelloom.llm.words import distinct_per_text, mix, plain_words, window_hashes
 
 FILTER_SLOTS_PER_KEY = 16
@@ -150,7 +151,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, settings: SearchSetti
     corpus = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     block = F.pmod(F.xxhash64("item_key"), F.lit(blocks))
     found = [_search_block(corpus, texts.where(block == number).toArrow(), settings) for number in range(blocks)]
-    named = reduce(DataFrame.union, found).join(lookup_table(items.select("item_key", "item_id")), "item_key")
+    item_ids = store(items.select("item_key", "item_id"))
+    named = look_up(reduce(DataFrame.union, found), item_ids, "item_key", spread_by="doc_id")
     return named.select("doc_id", "text_hash", "item_id", "containment").distinct()
 
 

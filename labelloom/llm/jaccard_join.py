@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from labelloom.llm.components import connected_components, merge_roots
 from labelloom.llm.count_tree import GROUPS, CountTree, count_vectors
+from labelloom.llm.joins import look_up, lookup_table, salted_join, without_ids
 from labelloom.llm.ragged import bounds_of, from_lists, ranges, to_lists
-from labelloom.llm.steps import id_and_text, lookup_table, map_slices, store, without_ids
+from labelloom.llm.steps import id_and_text, map_slices, store
 from labelloom.llm.words import distinct_per_text, split_words, window_hashes
 
 VISITORS_PER_MEMBER = 4
@@ -58,8 +59,9 @@ def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings
     compared = _cells(linkable, prefixes, cliques, settings.tile_shingles).applyInArrow(
         lambda cell: _summarise_links(cell, settings.percent), "set_id long, root long, links long"
     )
-    totals = lookup_table(cliques.groupBy("pivot").agg(F.sum("copies").alias("total")))
-    found = store(compared.union(cliques.join(totals, "pivot").selectExpr("set_id", "pivot", "total - copies")))
+    totals = store(cliques.groupBy("pivot").agg(F.sum("copies").alias("total")))
+    implied = look_up(cliques, totals, "pivot", spread_by="set_id").selectExpr("set_id", "pivot", "total - copies")
+    found = store(compared.union(implied))
     roots = connected_components(found.select("set_id", "root")).withColumnRenamed("node", "set_id")
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = store(
@@ -68,7 +70,7 @@ def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings
         .selectExpr("digest", "coalesce(root, set_id) AS root", "coalesce(links, 0) + copies - 1 AS links")
         .where("links > 0")
     )
-    return documents.join(linked, "digest", "left").selectExpr(
+    return salted_join(documents, linked, "digest", "left", spread_by="doc_id").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
     )
 
@@ -84,7 +86,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> t
     pairs = _cells(linkable, _prefixes(linkable, settings.percent), no_cliques, settings.tile_shingles).applyInArrow(
         lambda cell: _list_links(cell, settings.percent), "left_id long, right_id long, jaccard double"
     )
-    return pairs, documents.join(sets, "digest").select("doc_id", "set_id")
+    return pairs, salted_join(documents, sets, "digest", spread_by="doc_id").select("doc_id", "set_id")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -184,7 +186,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     whole_set = Window.partitionBy("set_id")
     from_here_on = F.sum("shingles").over(whole_set.orderBy(F.desc("holders"), F.desc("token")))
     return store(
-        postings.join(shared, "shingle")
+        salted_join(postings, shared, "shingle", spread_by="set_id", counts=shared.select("shingle", "holders"))
         .groupBy("set_id", "size", "holders", "token")
         .agg(F.count("*").alias("shingles"), F.min("shingle").alias("lowest"))
         .select("set_id", "size", "token", from_here_on.alias("rest"), F.min("lowest").over(whole_set).alias("anchor"))
@@ -204,12 +206,13 @@ def _cliques(sets: DataFrame, prefixes: DataFrame, settings: JoinSettings) -> Da
     Jaccard distance is a metric, so any two sets with the same pivot link. Crowds that fit a tile are not worth it.
     """
     by_token = prefixes.groupBy("token").agg(F.min("set_id").alias("pivot"), _load().alias("load"))
-    crowds = lookup_table(by_token.where(F.col("load") > settings.tile_shingles))
-    followers = prefixes.join(crowds, "token").groupBy("set_id").agg(F.min("pivot").alias("pivot"))
-    pivots = lookup_table(sets.selectExpr("set_id AS pivot", "shingles AS centre").join(crowds, "pivot", "left_semi"))
+    crowds = store(by_token.where(F.col("load") > settings.tile_shingles))
+    crowded = look_up(prefixes, crowds, "token", spread_by="set_id")
+    followers = crowded.groupBy("set_id").agg(F.min("pivot").alias("pivot"))
+    centres = sets.selectExpr("set_id AS pivot", "shingles AS centre")
+    pivots = store(centres.join(lookup_table(crowds.select("pivot").distinct()), "pivot", "left_semi"))
     return store(
-        sets.join(followers, "set_id")
-        .join(pivots, "pivot")
+        look_up(sets.join(followers, "set_id"), pivots, "pivot", spread_by="set_id")
         .withColumn("overlap", F.size(F.array_intersect("shingles", "centre")).cast("long"))
         .where(f"200 * overlap >= {100 + settings.percent} * (size + size(centre) - overlap)")
         .select("set_id", "pivot", "copies")
@@ -230,11 +233,11 @@ def _seats(prefixes: DataFrame, cliques: DataFrame, capacity: int) -> tuple[Data
     members = store(indexed.select("set_id", "size", "family").distinct())
     shared_tiles = (members.agg(_load()).first()[0] or 0) // capacity + 1
     own_tiles = members.groupBy("family").agg(F.ceil(_load() / capacity).alias("own_tiles"))
-    own_tiles = lookup_table(own_tiles.where("own_tiles > 1 OR family.is_clique"))
+    own_tiles = store(own_tiles.where("own_tiles > 1 OR family.is_clique"))
 
     def seat(rows: DataFrame, salt: Column) -> DataFrame:
         shared = F.when(F.isnull("own_tiles"), F.pmod(F.xxhash64("family"), F.lit(shared_tiles)))
-        salted = rows.join(own_tiles, "family", "left").withColumn("salt", salt)
+        salted = look_up(rows, own_tiles, "family", "left", spread_by="set_id").withColumn("salt", salt)
         return salted.select("set_id", "size", shared.otherwise(F.xxhash64("family", "salt")).alias("tile"))
 
     directory = store(
@@ -243,7 +246,7 @@ def _seats(prefixes: DataFrame, cliques: DataFrame, capacity: int) -> tuple[Data
         )
     )
     wanted = (
-        placed.join(directory, "token")
+        salted_join(placed, directory, "token", spread_by="set_id")
         .where("smallest_member <= least(size, largest_partner) AND size <= largest_visitor")
         .where("NOT (family.is_clique AND family = hosts)")
         .selectExpr("set_id", "size", "hosts AS family")

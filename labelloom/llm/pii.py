@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import let
 from labelloom.llm.expressions import TERM_CHARACTER, matches, running, terms, text_or_empty
-from labelloom.llm.steps import id_and_text, lookup_table, store
+from labelloom.llm.joins import fits_broadcast, look_up, lookup_table
+from labelloom.llm.steps import id_and_text, store
 
 SPANS = "array<struct<kind: string, start: int, end: int, value: string, replacement: string>>"
 REMOVED = "<removed>"
@@ -120,16 +121,10 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
     pairs = counted.where("term != ''")
     entities = counted.where("term = ''").selectExpr("entity", "together AS n_entity")
-    frequencies = (
-        docs.select(F.explode(_terms_and_generalisations(text, policy)).alias("term"))
-        .join(lookup_table(pairs.select("term").distinct()), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count("*").alias("n_term"))
-    )
+    frequencies = _document_frequencies(docs, store(pairs.select("term").distinct()), policy)
     hidden = F.try_divide(F.log(F.col("n_term") / F.col("together")), F.log(docs.count() / F.col("n_entity")))
     revealing = store(
-        pairs.join(entities, "entity")
-        .join(lookup_table(frequencies), "term")
+        look_up(look_up(pairs, entities, "entity", spread_by="term"), frequencies, "term", spread_by="entity")
         .groupBy("term")
         .agg(F.max(1 - hidden).alias("disclosure"))
         .where(F.col("disclosure") > policy.max_disclosure)
@@ -139,6 +134,15 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return revealing.join(unsafe, broader == F.col("unsafe"), "left").select("term", "disclosure", replacement)
 
 
+def _document_frequencies(docs: DataFrame, wanted: DataFrame, policy: Policy) -> DataFrame:
+    """(term, n_term) of the `wanted` terms. Many are picked after counting, so that no join meets a hot term."""
+    held = docs.select(F.explode(_terms_and_generalisations(text_or_empty(F.col("text")), policy)).alias("term"))
+    holders = F.count("*").alias("n_term")
+    if fits_broadcast(wanted):
+        return store(held.join(F.broadcast(wanted), "term", "left_semi").groupBy("term").agg(holders))
+    return store(held.groupBy("term").agg(holders).join(wanted, "term"))
+
+
 def _keyed_elements(docs: DataFrame, key: Column, of_text: Column) -> DataFrame:
     """`key` beside each element of an array. Selected in one step, Spark would copy and hash the text per element."""
     return docs.select(key.alias("key"), "text").select("key", F.explode(of_text))
@@ -231,11 +235,10 @@ def _replaced(text: Column, spans: Column) -> Column:
 def _sanitised(docs: DataFrame, policy: Policy) -> tuple[DataFrame, Column]:
     """`docs` joined with the replacements for each row's own terms, and the struct of its spans and new text."""
     text, row_key = text_or_empty(docs["text"]), F.xxhash64(docs["doc_id"], docs["text"])
-    revealing = lookup_table(revealing_terms(docs.select("text"), policy).drop("disclosure"))
+    revealing = store(revealing_terms(docs.select("text"), policy).drop("disclosure"))
+    held = _keyed_elements(docs, row_key, _distinct_terms(text)).toDF("row_key", "term")
     own = lookup_table(
-        _keyed_elements(docs, row_key, _distinct_terms(text))
-        .toDF("row_key", "term")
-        .join(revealing, "term")
+        look_up(held, revealing, "term", spread_by="row_key")
         .groupBy("row_key")
         .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("replacements"))
     )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import let
 from labelloom.llm.expressions import WORD, matches, text_or_empty, with_later
-from labelloom.llm.steps import lookup_table, store
+from labelloom.llm.joins import look_up, lookup_table
+from labelloom.llm.steps import store
 
 REPEAT_WINDOW = 8
 SYMBOL = "[#*$%&|<>]"
@@ -145,7 +146,7 @@ def _judge(docs: DataFrame, rules: QualityRules, origin: str) -> DataFrame:
     judged = store(measured).withColumn("broken_rules", rules.broken())
     verdicts = host_verdicts(judged, rules).select("host", "host_failure_rate", "host_blocked")
     blocked = F.coalesce("host_blocked", F.lit(False))
-    return judged.join(lookup_table(verdicts), "host", "left").select(
+    return look_up(judged, store(verdicts), "host", "left", spread_by="doc_id").select(
         "doc_id",
         *SIGNALS,
         F.arrays_overlap("broken_rules", F.lit(["too_short", "repeated_words"])).alias("base_failed"),

@@ -17,7 +17,6 @@ from labelloom.session import materialise
 from labelloom.sources.storage import Folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-MAX_BROADCAST_TEXT_BYTES = 16 << 20
 STORED_BYTES_PER_TASK = 2 << 20
 
 
@@ -74,19 +73,6 @@ def store(rows: DataFrame) -> DataFrame:
     return stored.coalesce(max(worthwhile, rows.sparkSession.sparkContext.defaultParallelism))
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store `rows` for a join: broadcast if they measure small, else in a shuffle whose hot keys Spark can split."""
-    stored = store(rows)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_TEXT_BYTES else stored
-
-
-def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of `docs`, in their own columns, whose doc_id is not among those of `dropped`."""
-    ids = lookup_table(dropped.select(F.col("doc_id").alias("dropped_id")))
-    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
-
-
 def bounded_sample(rows: DataFrame, size: int, key: Column) -> DataFrame:
     """At most `size` rows, those with the smallest hashes of `key`. A filter thins them before they are ranked."""
     draw = F.xxhash64(key, F.lit("sample"))

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelloom.llm import gru
+from labelloom.llm.joins import lookup_table
 from labelloom.llm.ragged import bounds_of, owners, ranges
-from labelloom.llm.steps import bounded_sample, broadcast_model, id_and_text, lookup_table, map_slices, store
+from labelloom.llm.steps import bounded_sample, broadcast_model, id_and_text, map_slices, store
 from labelloom.llm.words import GOLDEN, LOW_BYTES, distinct_per_text, plain_words
 
 GRAM_BYTES = 4, 6

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import array_literal
 from labelloom.llm.expressions import text_or_empty
+from labelloom.llm.joins import look_up
 from labelloom.llm.segmentation import Lexicon, fit_lexicon, letter_runs, segment
-from labelloom.llm.steps import broadcast_model, lookup_table, map_slices, store
+from labelloom.llm.steps import broadcast_model, map_slices, store
 
 # Words that mark gambling, adult, pharmacy, advertising and fraud sites.
 SEED_WORDS = """
@@ -85,7 +86,7 @@ def tokenise_urls(pages: DataFrame, lexicon: Lexicon, label: str | None = None)
 
     keyed = urls.withColumns({"host_key": _key(host_runs), "path_key": _key(path_runs)})
     for part in ("host", "path"):
-        keyed = keyed.join(names.toDF(f"{part}_key", f"of_{part}"), f"{part}_key", "left")
+        keyed = look_up(keyed, names.toDF(f"{part}_key", f"of_{part}"), f"{part}_key", "left", spread_by="page_id")
     host_words = F.coalesce(F.col("of_host.word"), F.array()).alias("host_words")
     return store(keyed.select(*urls.columns, host_words, F.concat(tokens("host"), tokens("path")).alias("tokens")))
 
@@ -116,7 +117,7 @@ def fit_url_model(urls: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> Ur
     weights = counts.where(~is_host).select("token", learned.alias("weight")).union(given)
     return UrlModel(
         math.log((blocked_hosts + 1) / (allowed_hosts + 2)),
-        lookup_table(weights.groupBy("token").agg(F.max("weight").cast(WEIGHT_TYPE).alias("weight"))),
+        store(weights.groupBy("token").agg(F.max("weight").cast(WEIGHT_TYPE).alias("weight"))),
     )
 
 
@@ -161,13 +162,15 @@ def _words_of_names(names: DataFrame, lexicon: Lexicon) -> DataFrame:
     runs = store(names.distinct().withColumn("key", _key("runs")).select("key", F.posexplode("runs")))
     runs = runs.toDF("key", "place", "letters")
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", "words")))["words"]).alias("words")
-    return lookup_table(runs.join(lookup_table(segment(runs, lexicon)), "letters").groupBy("key").agg(in_order))
+    return store(look_up(runs, store(segment(runs, lexicon)), "letters", spread_by="key").groupBy("key").agg(in_order))
 
 
 def _with_block_probability(urls: DataFrame, model: UrlModel) -> DataFrame:
     """URLs with the same tokens, such as a site's numbered pages, are weighed once."""
     keyed = urls.withColumn("key", _key("tokens"))
     occurrences = keyed.select("key", "tokens").distinct().select("key", F.explode("tokens").alias("token"))
-    evidence = occurrences.join(model.weights, "token").groupBy("key").agg(F.sum("weight").alias("evidence"))
+    weighed = look_up(occurrences, model.weights, "token", spread_by="key")
+    evidence = store(weighed.groupBy("key").agg(F.sum("weight").alias("evidence")))
+    judged = look_up(keyed, evidence, "key", "left", spread_by="page_id")
     odds = model.prior + F.coalesce(F.col("evidence").cast("double"), F.lit(0.0))
-    return keyed.join(lookup_table(evidence), "key", "left").withColumn("block_probability", (1 + F.tanh(odds / 2)) / 2)
+    return judged.withColumn("block_probability", (1 + F.tanh(odds / 2)) / 2)

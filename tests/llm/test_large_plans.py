@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from labelloom.llm import queries, steps
+from labelloom.llm import joins, queries
 from labelloom.llm.quality import judge_quality
 from labelloom.llm.tables import SCHEMAS
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
@@ -21,14 +21,15 @@ LARGE_TABLE_SETTINGS = {
 
 
 @contextmanager
-def as_if_large(spark, partitions=3):
+def as_if_large(spark, partitions=3, rows_per_salt=2):
     settings = {**LARGE_TABLE_SETTINGS, "spark.sql.shuffle.partitions": partitions}
     before = {name: spark.conf.get(name) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(steps, "MAX_BROADCAST_TEXT_BYTES", -1)
+            patch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", -1)
+            patch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
             yield
     finally:
         for name, value in before.items():
@@ -39,7 +40,7 @@ def test_a_host_with_a_third_of_all_rows_is_joined_by_several_tasks(spark):
     source = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("source")
     ids = spark.range(60_000, numPartitions=8)
     docs = ids.select(F.xxhash64("id").alias("doc_id"), F.lit("").alias("text"), source)
-    with as_if_large(spark, partitions=64):
+    with as_if_large(spark, partitions=64, rows_per_salt=joins.ROWS_PER_SALT):
         judged = judge_quality(docs)
         assert len(judged.collect()) == 60_000
     assert re.search(r"Join\(skew=true\) \[host#", judged._jdf.queryExecution().executedPlan().toString())

@@ -226,9 +226,8 @@ def _seats(prefixes: DataFrame, cliques: DataFrame, capacity: int) -> tuple[Data
     A family is a clique, or else the sets with one anchor. Cliques and large families are salted over tiles of their
     own, and small families share the other tiles.
     """
-    placed = prefixes.join(cliques, "set_id", "left").withColumn(
-        "family", F.struct(F.coalesce("pivot", "anchor").alias("key"), F.isnotnull("pivot").alias("is_clique"))
-    )
+    family = F.struct(F.coalesce("pivot", "anchor").alias("key"), F.isnotnull("pivot").alias("is_clique"))
+    placed = store(prefixes.join(cliques, "set_id", "left").withColumn("family", family).drop("pivot", "anchor"))
     indexed = placed.where("largest_partner >= size")
     members = store(indexed.select("set_id", "size", "family").distinct())
     shared_tiles = (members.agg(_load()).first()[0] or 0) // capacity + 1

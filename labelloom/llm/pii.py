@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import let
 from labelloom.llm.expressions import TERM_CHARACTER, matches, running, terms, text_or_empty
-from labelloom.llm.joins import fits_broadcast, look_up, lookup_table
+from labelloom.llm.joins import look_up, lookup_table
 from labelloom.llm.steps import id_and_text, store
 
 SPANS = "array<struct<kind: string, start: int, end: int, value: string, replacement: string>>"
@@ -67,14 +67,13 @@ def first_letters(term: Column) -> Column:
 class Policy:
     """What to protect, and how much of it a term may disclose.
 
-    A term occurs with an entity if it lies within `context_chars` of a mention. Their association counts once
+    A term occurs with an entity if it stands anywhere in a document that mentions it. Their association counts once
     `min_texts` different texts show it; fewer cannot be told from chance. `generalise` maps a lower-case term to a
     broader one, or to null. `protected` are further entities, found as whole words in any case.
     """
 
     max_disclosure: float = 0.95
     min_texts: int = 3
-    context_chars: int = 80
     generalise: Callable[[Column], Column] = first_letters
     protected: Sequence[str] = ()
 
@@ -108,24 +107,22 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """(term, disclosure, replacement) of each lower-case term or generalisation that discloses too much of an entity.
 
     With n counting documents, the share is 1 - log(n(t) / n(c, t)) / log(n / n(c)). An entity that every document
-    mentions holds no information. Pairs come from a window around each mention, so their number grows with the text.
+    mentions holds no information. All counts are over whole documents. As n(c, t) is at most n(c), a term can only
+    disclose too much if n(t) < n(c) * (n / n(c)) ^ (1 - max_disclosure), so commoner terms are never paired with c.
     """
-    text = text_or_empty(F.col("text"))
-    seen = _keyed_elements(docs, F.xxhash64(text), _entity_term_pairs(text, policy)).toDF("text_hash", "pair")
-    counted = store(
-        seen.groupBy("pair")
-        .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
+    odds = F.lit(docs.count()) / F.col("n_entity")
+    max_n_term = F.ceil(F.col("n_entity") * F.pow(odds, 1 - policy.max_disclosure))
+    mentions = store(_recurring_mentions(docs, policy).withColumn("max_n_term", max_n_term))
+    pairs = (
+        look_up(_rare_terms(docs, mentions, policy), mentions, "text_hash", spread_by="term")
+        .where(F.col("n_term") <= F.col("max_n_term"))
+        .groupBy("entity", "n_entity", "term", "n_term")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
-        .select(F.split("pair", SEPARATOR, 2).alias("parts"), "together")
-        .selectExpr("parts[0] AS term", "parts[1] AS entity", "together")
     )
-    pairs = counted.where("term != ''")
-    entities = counted.where("term = ''").selectExpr("entity", "together AS n_entity")
-    frequencies = _document_frequencies(docs, store(pairs.select("term").distinct()), policy)
-    hidden = F.try_divide(F.log(F.col("n_term") / F.col("together")), F.log(docs.count() / F.col("n_entity")))
+    hidden = F.try_divide(F.log(F.col("n_term") / F.col("together")), F.log(odds))
     revealing = store(
-        look_up(look_up(pairs, entities, "entity", spread_by="term"), frequencies, "term", spread_by="entity")
-        .groupBy("term")
+        pairs.groupBy("term")
         .agg(F.max(1 - hidden).alias("disclosure"))
         .where(F.col("disclosure") > policy.max_disclosure)
     )
@@ -134,13 +131,36 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return revealing.join(unsafe, broader == F.col("unsafe"), "left").select("term", "disclosure", replacement)
 
 
-def _document_frequencies(docs: DataFrame, wanted: DataFrame, policy: Policy) -> DataFrame:
-    """(term, n_term) of the `wanted` terms. Many are picked after counting, so that no join meets a hot term."""
-    held = docs.select(F.explode(_terms_and_generalisations(text_or_empty(F.col("text")), policy)).alias("term"))
-    holders = F.count("*").alias("n_term")
-    if fits_broadcast(wanted):
-        return store(held.join(F.broadcast(wanted), "term", "left_semi").groupBy("term").agg(holders))
-    return store(held.groupBy("term").agg(holders).join(wanted, "term"))
+def _recurring_mentions(docs: DataFrame, policy: Policy) -> DataFrame:
+    """(entity, text_hash, copies, n_entity) for each different text of the entities that are in `min_texts` or more.
+
+    Entities with the very same texts, as in a list of addresses, give every term the same share, so one stands for all.
+    """
+    text = text_or_empty(F.col("text"))
+    seen = _keyed_elements(docs, F.xxhash64(text), _distinct_entities(text, policy)).toDF("text_hash", "entity")
+    mentions = store(seen.groupBy("text_hash", "entity").agg(F.count("*").alias("copies")))
+    recurring = store(
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("n_entity"), F.count("*").alias("texts"), F.bit_xor("text_hash").alias("text_set"))
+        .where(F.col("texts") >= policy.min_texts)
+        .groupBy("text_set", "n_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("text_set")
+    )
+    return look_up(mentions, recurring, "entity", spread_by="text_hash")
+
+
+def _rare_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """The distinct (text_hash, term, n_term) of the terms that are rare enough to reveal an entity of their text."""
+    text = text_or_empty(F.col("text"))
+    term = F.explode(_terms_and_generalisations(text, policy)).alias("term")
+    loosest = mentions.agg(F.max("max_n_term")).first()[0]
+    counted = docs.select(term).groupBy("term").agg(F.count("*").alias("n_term"))
+    frequencies = store(counted.where(F.col("n_term").between(policy.min_texts, F.lit(loosest))))
+    bounds = lookup_table(mentions.groupBy("text_hash").agg(F.max("max_n_term").alias("max_n_term")))
+    mentioning = docs.select("text").join(bounds, F.xxhash64(text) == F.col("text_hash"))
+    held = look_up(mentioning.select("text_hash", "max_n_term", term), frequencies, "term", spread_by="text_hash")
+    return store(held.where(F.col("n_term") <= F.col("max_n_term")).select("text_hash", "term", "n_term").distinct())
 
 
 def _keyed_elements(docs: DataFrame, key: Column, of_text: Column) -> DataFrame:
@@ -193,24 +213,14 @@ def _terms_and_generalisations(text: Column, policy: Policy) -> Column:
     return let(_distinct_terms(text), both)
 
 
-def _entity_term_pairs(text: Column, policy: Policy) -> Column:
-    """The distinct pairs of a term and an entity in one text. The empty term stands for the mention itself."""
-    reach = policy.context_chars + 1
+def _distinct_entities(text: Column, policy: Policy) -> Column:
+    """A digest of each entity in one text, whatever its case or the grouping of its digits."""
 
-    def near(span: Column, padded: Column) -> Column:
-        window = _between(padded, span["start"], span["end"] + 2 * reach)
-        whole_terms = F.regexp_replace(window, rf"^{TERM_CHARACTER}+|(?<!{TERM_CHARACTER}){TERM_CHARACTER}++\z", "")
-        found = F.array_append(_terms_and_generalisations(whole_terms, policy), "")
+    def entity(span: Column) -> Column:
         numeric = F.when(span["kind"].isin("card", "phone"), F.concat_ws("", _digits(span["value"])))
-        entity = F.md5(numeric.otherwise(F.lower(span["value"])))
-        return let(entity, lambda name: F.transform(found, lambda term: F.concat_ws(SEPARATOR, term, name)))
-
-    def pairs(spans: Column) -> Column:
-        characters = _characters(F.concat(F.lit(" " * reach), text, F.lit(" " * reach)))
-        found = let(characters, lambda padded: F.flatten(F.transform(spans, lambda span: near(span, padded))))
-        return F.when(F.size(spans) > 0, F.array_distinct(found))
+        return F.md5(numeric.otherwise(F.lower(span["value"])))
 
-    return let(_entity_spans(text, policy), pairs)
+    return F.array_distinct(F.transform(_entity_spans(text, policy), entity))
 
 
 def _replaced(text: Column, spans: Column) -> Column:

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from labelloom.llm import steps
+from labelloom.llm import joins, steps
 from labelloom.llm.pii import Policy, revealing_terms, sanitise, sanitise_in_place
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -94,6 +94,45 @@ def test_revealing_terms_are_generalised_or_removed_even_where_the_entity_is_abs
     assert not any(found[doc_id].spans for doc_id in range(14, 214))
 
 
+def test_a_term_counts_however_far_it_stands_from_the_mention(spark):
+    far = [f"Zyxwick Quorvax {prose(seed, 60)} ann@mail.example" for seed in range(5)]
+    near = [f"Zyxwick {prose(seed, 60)} Quorvax ann@mail.example" for seed in range(5, 10)]
+    docs = documents(spark, enumerate([*far, *near, *(prose(seed, 300) for seed in range(100, 200))]))
+    found = by_id(revealing_terms(docs))
+    assert found["zyxwick"].disclosure == found["quorvax"].disclosure == 1
+    assert by_id(sanitise(docs))[0].text == f"<removed> <removed> {prose(0, 60)} <email>"
+
+
+def disclosures(texts, policy):
+    words = [set(re.findall(r"[^\W_]+", text.lower())) for text in texts]
+    held = [found | {word[:3] + "*" for word in found if len(word) > 3} for found in words]
+    mentioned = [{text[start:end] for _, start, end in brute_force(text)} for text in texts]
+    shares = {}
+    for entity in set().union(*mentioned):
+        own = [at for at, entities in enumerate(mentioned) if entity in entities]
+        for term in set().union(*(held[at] for at in own)):
+            both = [texts[at] for at in own if term in held[at]]
+            if len(set(both)) >= policy.min_texts and len(own) < len(texts):
+                hidden = math.log(sum(term in found for found in held) / len(both)) / math.log(len(texts) / len(own))
+                shares[term] = max(shares.get(term, 0), 1 - hidden)
+    return {term: share for term, share in shares.items() if share > policy.max_disclosure}
+
+
+@pytest.mark.parametrize("policy, salted", [(Policy(), False), (Policy(max_disclosure=0.7, min_texts=2), True)])
+def test_disclosures_equal_brute_force_over_whole_documents(spark, monkeypatch, policy, salted):
+    if salted:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", -1)
+        monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+    writers = random.Random(0).choices(range(12), weights=[12, 6, *[1] * 10], k=90)
+    signed = [f"n{who}ame {prose(at, 40)} w{who}@mail.example 10.0.0.{who % 8}" for at, who in enumerate(writers)]
+    unsigned = [f"n{at}ame {prose(100 + at, 40)}" for at in range(60)]
+    texts = [f"{text} all@mail.example" for text in [*signed, *signed[:9] * 3, *unsigned]]
+    found = revealing_terms(documents(spark, enumerate(texts)), policy).collect()
+    expected = disclosures(texts, policy)
+    assert {row.term: row.disclosure for row in found} == pytest.approx(expected)
+    assert expected["n0ame"] < 1
+
+
 def test_no_step_repeats_a_text_beside_each_of_its_terms(letters, monkeypatch):
     plans, materialise = [], steps.materialise
 

@@ -5,9 +5,11 @@ al., "LSH Ensemble", items are partitioned by size, each partition looks at docu
 and each gets as many min-hashes as its smallest item needs. A window that agrees with an item on any min-hash makes
 their pair a candidate, and the exact share of the item's shingles in the whole document decides.
 
-Words are compared in lower case and without ASCII punctuation, so reformatting does not hide an item.
+Words are compared in lower case and without punctuation, so reformatting does not hide an item. In scripts without
+spaces every character counts as a word. An item with fewer words than a shingle is one shingle of its own width.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import reduce
@@ -18,13 +20,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelloom.llm.expressions import text_or_empty
 from labelloom.llm.joins import look_up, lookup_table
 from labelloom.llm.ragged import bounds_of, owners, ranges, run_starts
 from labelloom.llm.steps import broadcast_model, id_and_text, map_slices, store
 from labelloom.llm.words import distinct_per_text, mix, plain_words, window_hashes
 
+log = logging.getLogger(__name__)
+
 FILTER_SLOTS_PER_KEY = 16
 
+UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tibetan Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese "
+    "Balinese Buginese"
+).split()
+# The length and voicing signs of kana belong to no script.
+UNSPACED_CHARACTER = r"[%sーｰﾞﾟ]\p{M}*" % "".join(rf"\p{{{script}}}" for script in UNSPACED_SCRIPTS)
+NON_ASCII_SEPARATOR = r"[^\x00-\x7f\P{P}]|[^\x00-\x7f\P{Z}]"
+WORD_CHARACTER = r"[^\s\p{Punct}\p{P}\p{Z}]"
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -43,9 +57,22 @@ class SearchSettings:
             raise ValueError("percent must be from 1 to 100, miss_rate between 0 and 1, and the sizes positive")
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = plain_words(texts)
-    return window_hashes(words.hashes(), words.bounds, width)
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    spaced = pc.replace_substring_regex(texts, NON_ASCII_SEPARATOR, " ")
+    words = plain_words(pc.replace_substring_regex(spaced, UNSPACED_CHARACTER, r" \0 "))
+    return words.hashes(), words.bounds
+
+
+def _item_shingles(words: np.ndarray, bounds: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of every item at its own width, and their bounds. An item without words has none."""
+    lengths = np.diff(bounds)
+    counts = np.where(lengths > 0, lengths - widths + 1, 0)
+    shingles, places = np.zeros(counts.sum(), np.uint64), bounds_of(counts)
+    for width in np.unique(widths[widths > 0]).tolist():
+        items = np.flatnonzero(widths == width)
+        own = words[ranges(bounds[items], lengths[items])]
+        shingles[ranges(places[items], counts[items])] = window_hashes(own, bounds_of(lengths[items]), width)[0]
+    return shingles, places
 
 
 class SizePartition:
@@ -56,8 +83,10 @@ class SizePartition:
         # An item's least shingle is in the document, and is also the least of its window there, with at least this
         # chance, however the item's shingles are scattered.
         agreement = settings.percent / 100 * sizes.min() / (sizes.min() + window)
+        # A window of one shingle has no other least, so one min-hash cannot miss.
+        count = 1 if window == 1 else math.ceil(math.log(settings.miss_rate, 1 - agreement))
         self.window = window
-        self.multipliers = mix(np.arange(math.ceil(math.log(settings.miss_rate, 1 - agreement)))) | np.uint64(1)
+        self.multipliers = mix(np.arange(count)) | np.uint64(1)
         keys = self._signatures(sets[ranges(bounds[items], sizes)], bounds_of(sizes))[0].ravel()
         order = np.argsort(keys)
         self.keys, self.items = keys[order], items[order % len(items)].astype(np.int32)
@@ -90,17 +119,23 @@ class SizePartition:
 
 
 class ItemIndex:
-    """One block of benchmark texts: their shingle sets, and a `SizePartition` for each power of two."""
+    """One block of benchmark texts: their shingle sets, and per shingle width a `SizePartition` for each power of two."""
 
     def __init__(self, texts: pa.Array, settings: SearchSettings):
         self.settings = settings
-        self.sets, self.bounds = distinct_per_text(*_shingles(texts, settings.shingle_words))
+        words, bounds = _word_hashes(texts)
+        widths = np.minimum(np.diff(bounds), settings.shingle_words)
+        self.sets, self.bounds = distinct_per_text(*_item_shingles(words, bounds, widths))
         self.sizes = np.diff(self.bounds)
         windows = np.array([size and 1 << (size - 1).bit_length() for size in self.sizes.tolist()], np.int64)
-        self.partitions = [
-            SizePartition(window, np.flatnonzero(windows == window), self.sets, self.bounds, settings)
-            for window in np.unique(windows[windows > 0])
-        ]
+        self.partitions = {
+            width: [
+                SizePartition(window, items[windows[items] == window], self.sets, self.bounds, settings)
+                for window in np.unique(windows[items])
+            ]
+            for width in range(1, settings.shingle_words + 1)
+            if len(items := np.flatnonzero(widths == width))
+        }
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, item, containment) of the verified pairs.
@@ -108,12 +143,14 @@ class ItemIndex:
         Items that share a prompt are all candidates of every text that has the prompt, so candidates are listed for one
         text at a time, and never outnumber the block's items.
         """
-        shingles, bounds = _shingles(texts, self.settings.shingle_words)
+        words = _word_hashes(texts)
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0))]
-        for partition in self.partitions:
-            for text, keys in partition.agreements(shingles, bounds).items():
-                items, shares = self._verify(partition.items_with(keys), shingles[bounds[text] : bounds[text + 1]])
-                found.append((np.full(len(items), text), items, shares))
+        for width, partitions in self.partitions.items():
+            shingles, bounds = window_hashes(*words, width)
+            for partition in partitions:
+                for text, keys in partition.agreements(shingles, bounds).items():
+                    items, shares = self._verify(partition.items_with(keys), shingles[bounds[text] : bounds[text + 1]])
+                    found.append((np.full(len(items), text), items, shares))
         return tuple(map(np.concatenate, zip(*found)))
 
     def _verify(self, items: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,12 +176,19 @@ def _search_block(docs: DataFrame, block: pa.Table, settings: SearchSettings) ->
     return found
 
 
+def unsearched_items(benchmark: DataFrame) -> DataFrame:
+    """The rows of `benchmark` that have no word to search for: their text is null, blank or only punctuation."""
+    return benchmark.where(~text_or_empty(F.col("text")).rlike(WORD_CHARACTER))
+
+
 def contained_items(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """The distinct (doc_id, text_hash, item_id, containment) of documents that contain an item of (item_id, text).
 
-    Items and documents that are null or shorter than one shingle match nothing. Items with the same text are searched
-    once and all reported. The corpus is only scanned, never shuffled.
+    Items without a word match nothing; a warning counts them and `unsearched_items` lists them. Items with the same
+    text are searched once and all reported. The corpus is only scanned, never shuffled.
     """
+    if wordless := unsearched_items(benchmark).count():
+        log.warning("%d benchmark items have no words and are not searched; unsearched_items lists them", wordless)
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text", F.md5("text").alias("item_key"))
     texts = store(items.select("item_key", "text").distinct())
     blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // settings.block_bytes + 1

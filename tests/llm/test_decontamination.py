@@ -10,6 +10,7 @@ from labelloom.llm.decontamination import (
     contained_items,
     drop_contaminated,
     flag_contaminated,
+    unsearched_items,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, windows_of, with_clashes, words_of
 
@@ -18,9 +19,12 @@ def benchmark(spark, items):
     return with_clashes(spark.createDataFrame(items, "item_id long, text string"))
 
 
-def shingles_of(text):
-    plain = (text or "").lower().translate(dict.fromkeys(map(ord, string.punctuation), " "))
-    return set(windows_of(words_of(plain), 5))
+def plain_words_of(text):
+    return words_of((text or "").lower().translate(dict.fromkeys(map(ord, string.punctuation), " ")))
+
+
+def shingles_of(text, width):
+    return set(windows_of(plain_words_of(text), width))
 
 
 @pytest.mark.parametrize("settings", [SearchSettings(), SearchSettings(percent=50, block_bytes=5000)])
@@ -35,18 +39,46 @@ def test_finds_exactly_the_pairs_of_brute_force(spark, settings):
         *(f"{second} {prose(300, 2000)} {first}" for first, second in halves),
         f"{prose(301, 60_000)} {texts[2].replace(' ', '!! ').replace('k', 'K')}",
     ]
-    held = [shingles_of(text) for text in docs]
+    widths = {item_id: min(len(plain_words_of(item)), 5) for item_id, item in items}
+    held = {width: [shingles_of(text, width) for text in docs] for width in set(widths.values()) if width}
     expected = {
         (doc_id, item_id, len(wanted & shingles) / len(wanted))
         for item_id, item in items
-        for doc_id, shingles in enumerate(held)
-        if (wanted := shingles_of(item)) and 100 * len(wanted & shingles) >= settings.percent * len(wanted)
+        if widths[item_id] and (wanted := shingles_of(item, widths[item_id]))
+        for doc_id, shingles in enumerate(held[widths[item_id]])
+        if 100 * len(wanted & shingles) >= settings.percent * len(wanted)
     }
     found = contained_items(documents(spark, enumerate(docs)), benchmark(spark, items), settings)
     assert sorted(found.drop("text_hash").collect()) == sorted(expected)
     assert len(expected) > 25 and (len(docs) - 1, 2, 1.0) in expected
 
 
+def test_an_item_shorter_than_a_shingle_is_found_as_a_whole(spark):
+    # The questions and documents are made up for the test.
+    items = ["Zyxwick", "grey harp", "who keeps quokkas?", "name the tallest larch"]
+    holding = [f"{prose(at, 200)} “{item.upper()}” {prose(9, 200)}" for at, item in enumerate(items)]
+    docs = documents(spark, enumerate([*holding, "grey harp", "zyxwicks harp grey who keeps name the tallest"]))
+    found = contained_items(docs, benchmark(spark, list(enumerate(items)))).drop("text_hash")
+    assert sorted(found.collect()) == [*((at, at, 1.0) for at in range(4)), (4, 1, 1.0)]
+
+
+def test_scripts_without_spaces_are_searched_by_characters(spark):
+    # The questions and documents are made up for the test.
+    chinese = "如果一列火车每小时行驶六十公里那么三小时后走了多远"
+    items = [chinese, "このコーヒーはどこで買えますか", "แมวของฉันชอบนอนบนหลังคา", "熊猫", "grey harp"]
+    texts = [*(f"请回答：{item}谢谢。" for item in items), chinese.replace("那么", "，那么")[:-1], chinese[::-1], "猫熊"]
+    found = contained_items(documents(spark, enumerate(texts)), benchmark(spark, list(enumerate(items))))
+    assert sorted(found.drop("text_hash").collect()) == [*((at, at, 1.0) for at in range(5)), (5, 0, 20 / 21)]
+
+
+def test_every_item_is_either_searched_or_reported(spark, caplog):
+    texts = list(enumerate([None, "", " \t\v\u3000", "?! + 。", "a", "😀", "字"]))
+    found = contained_items(documents(spark, texts), benchmark(spark, texts))
+    assert sorted(row.item_id for row in found.collect()) == [4, 5, 6]
+    assert sorted(row.item_id for row in unsearched_items(benchmark(spark, texts)).collect()) == [0, 1, 2, 3]
+    assert "4 benchmark items have no words" in caplog.text
+
+
 def test_every_row_is_judged_by_its_own_text(spark):
     item, clean = prose(1, 14), prose(2, 80)
     at_the_limit = " ".join(item.split()[:12])

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from labelloom.operators.ordering import number_as_stored
 from labelloom.session import materialise
-from labelloom.sizing import shuffle_partitions
 from labelloom.sources.csv_files import WRITE_OPTIONS, read_cells, source_file_name, unescape, write_csv
+from labelloom.sources.part_joiner import join_parts
 from labelloom.sources.storage import Folder
 
 SUBMISSION_COLUMNS = ("image_id", "labels")
+HEADER = ",".join(SUBMISSION_COLUMNS) + "\n"
 
 
 def write_submission(lines: DataFrame, path: str, order: str = "row_no") -> DataFrame:
@@ -22,18 +23,19 @@ def write_submission(lines: DataFrame, path: str, order: str = "row_no") -> Data
 def export_single_files(submissions: DataFrame, output_dir: str) -> list[str]:
     """Write each `file_name` as the one file `<file_name>.csv` in `row_no` order, and return the paths.
 
-    An upload needs one file, and one file needs one writer. Each is a task on an executor, whose sort can spill, and
-    the files are written side by side. All that happens here is that they are renamed.
+    All executors sort and format the lines, as parts without a header. An upload needs one file, so one task per file
+    then streams the header and the parts together. All that happens here is that the files are renamed.
     """
-    folder, names = Folder(submissions.sparkSession, output_dir), []
-    dealt = submissions.repartition(shuffle_partitions(submissions.sparkSession), "file_name")
-    ordered = dealt.sortWithinPartitions("file_name", "row_no", "image_id").select("file_name", *SUBMISSION_COLUMNS)
+    spark = submissions.sparkSession
+    folder, names = Folder(spark, output_dir), []
+    # A range sort reads its input twice, first to sample it.
+    lines = materialise(submissions.select("file_name", "row_no", *SUBMISSION_COLUMNS))
+    ordered = lines.orderBy("file_name", "row_no", "image_id").select("file_name", *SUBMISSION_COLUMNS)
     with folder.staging() as staging:
-        writer = ordered.write.options(**WRITE_OPTIONS, header=True, maxRecordsPerFile=0)
-        writer.partitionBy("file_name").csv(f"{folder.path}/{staging}")
-        for part in folder.find(f"{staging}/file_name=*/part-*"):
-            names.append(part.split("/")[1].removeprefix("file_name=") + ".csv")
-            folder.publish(part, names[-1])
+        ordered.write.options(**WRITE_OPTIONS, header=False).partitionBy("file_name").csv(f"{folder.path}/{staging}")
+        for joined in join_parts(spark, folder, folder.find(f"{staging}/file_name=*/part-*"), HEADER):
+            names.append(joined.split("/")[1].removeprefix("file_name=") + ".csv")
+            folder.publish(joined, names[-1])
     return [f"{folder.path}/{name}" for name in names]
 
 
@@ -41,7 +43,7 @@ def export_submission(lines: DataFrame, output_dir: str) -> str:
     """Write `lines` as the one file `submission.csv`, which has its header even without lines, and return the path."""
     folder = Folder(lines.sparkSession, output_dir)
     if not export_single_files(lines.withColumn("file_name", F.lit("submission")), output_dir):
-        folder.write_file("submission.csv", f"{','.join(SUBMISSION_COLUMNS)}\n".encode())
+        folder.write_file("submission.csv", HEADER.encode())
     return f"{folder.path}/submission.csv"
 
 

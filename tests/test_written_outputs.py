@@ -14,6 +14,8 @@ from labelloom.plans.common_sql import MODELS
 from labelloom.plans.ingest import import_scores
 from labelloom.sources import score_matrix
 from labelloom.sources.score_store import SCORE_SCHEMA, ScoreStore
+from labelloom.sources.storage import Folder
+from labelloom.sources.submission_files import export_single_files, export_submission
 from tests.building import CLASSES, frame, read_csv_parts, write_tables
 from tests.comparing import assert_same_table, run_sql, side_by_side, sql_rows
 
@@ -157,6 +159,35 @@ def test_the_parts_of_a_prediction_are_exported_as_one_ordered_file(spark, awkwa
     assert not list(tmp_path.glob("_staging*"))
 
 
+def test_several_tasks_sort_and_format_the_lines_of_one_file(spark, tmp_path, monkeypatch):
+    session, writers, publish = spark.newSession(), set(), Folder.publish
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 100)
+
+    def record(folder, staged, name):
+        writers.update(part.name.split("-")[1] for part in tmp_path.glob("_staging*/*/part-*"))
+        publish(folder, staged, name)
+
+    monkeypatch.setattr(Folder, "publish", record)
+    lines = session.range(900).selectExpr("-id as row_no", "string(id) as image_id", """'é,"\r\n' as labels""")
+    export_submission(lines, str(tmp_path))
+    expected = "image_id,labels\n" + "".join(f'{image},"é,""\r\n"\n' for image in reversed(range(900)))
+    assert (tmp_path / "submission.csv").read_bytes() == expected.encode()
+    assert len(writers) == 3
+
+
+def test_an_export_reaches_a_store_that_only_hadoop_opens(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./out", tmp_path.as_uri())
+    lines = spark.range(4).selectExpr("-id as row_no", "string(id) as image_id", "'x' as labels")
+    export_single_files(lines.selectExpr("*", "if(row_no < -1, 'a b', 'c/d') as file_name"), "viewfs://exports/out")
+    export_submission(lines.limit(0), "viewfs://exports/out")
+    assert {file.name: file.read_text() for file in tmp_path.glob("*.csv")} == {
+        "a b.csv": "image_id,labels\n3,x\n2,x\n",
+        "c%2Fd.csv": "image_id,labels\n1,x\n0,x\n",
+        "submission.csv": "image_id,labels\n",
+    }
+
+
 def test_unusable_outputs_are_quarantined_with_the_reason(spark, awkward_dir, tmp_path):
     scoring.check_model_outputs(spark, awkward_dir, str(tmp_path))
     expected = run_sql(

@@ -6,10 +6,17 @@ import numpy as np
 
 ACTIVATIONS = ("softmax", "sigmoid")
 
+# How many values a row of `image_features` has, unless a job is told otherwise.
+FEATURE_COUNT = 32
+
 # Every task receives a copy of the model, and works on a head in double precision. Larger heads have to be split into
 # class slices.
 MAX_MODEL_BYTES = 1 << 28
 
+# Whatever is as large as a head is summed and stored in blocks of at most this many outputs and this many numbers.
+MAX_BLOCK_OUTPUTS = 1024
+MAX_BLOCK_VALUES = 1 << 18
+
 
 def check_activation(activation: str) -> None:
     """Refuse anything but the two activations."""
@@ -39,6 +46,12 @@ class Head:
         return len(self.layer) - 1
 
 
+def class_blocks(shape: tuple[int, int]) -> list[slice]:
+    """The columns of each block of a layer. The count output ends the last one."""
+    width = max(1, min(MAX_BLOCK_OUTPUTS, MAX_BLOCK_VALUES // shape[0]))
+    return [slice(start, start + width) for start in range(0, shape[1], width)]
+
+
 def apply_layer(layer: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """Weights times inputs plus bias, along the last axis."""
     outputs = inputs @ layer[:-1]

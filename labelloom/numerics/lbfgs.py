@@ -1,7 +1,12 @@
-"""Limited-memory BFGS with a backtracking line search (Nocedal and Wright, "Numerical Optimization", chapter 7)."""
+"""Limited-memory BFGS with a backtracking line search (Nocedal and Wright, "Numerical Optimization", chapter 7).
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+Gradients and remembered steps may be cut into blocks that lie anywhere. As in Chen, Wang and Zhou, "Large-scale L-BFGS
+using MapReduce", the two-loop recursion runs on their dot products, and each block then combines its own part.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from itertools import repeat
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 
@@ -9,42 +14,91 @@ REMEMBERED_STEPS = 10
 SUFFICIENT_DECREASE = 1e-4
 NEGLIGIBLE_GAIN = 1e-12
 
+# A vector in whatever form its `Blocks` keep it.
+Vector = Any
+
+# Takes the number of a block, and a matrix with that block's part of one vector in each row.
+BlockFunction = Callable[[int, np.ndarray], np.ndarray]
+
+
+class Blocks(Protocol):
+    """A way to keep vectors of one length, all cut at the same places."""
+
+    def combine(self, vectors: Sequence[Vector], function: BlockFunction) -> Vector:
+        """The vector whose part in each block is what `function` makes of the parts of `vectors`."""
+
+    def total(self, vectors: Sequence[Vector], function: BlockFunction) -> np.ndarray:
+        """The flat sum, over all blocks, of the few numbers that `function` makes of the parts of `vectors`."""
+
+    def gather(self, vector: Vector) -> np.ndarray:
+        """A vector in one piece."""
+
 
 class Evaluation(NamedTuple):
     """A loss at some point, with its gradient and a cheap stand-in for multiplying by its inverse Hessian."""
 
     loss: float
-    gradient: np.ndarray
-    precondition: Callable[[np.ndarray], np.ndarray]
+    gradient: Vector
+    precondition: BlockFunction
+
 
+class State(NamedTuple):
+    """A point, and the latest moves that led there, each followed by the change of gradient that it made."""
 
-def _direction(here: Evaluation, moves: np.ndarray, changes: np.ndarray) -> np.ndarray:
-    direction, shares = -here.gradient, []
-    for move, change in zip(moves[::-1], changes[::-1]):
-        shares.append(move @ direction / (move @ change))
-        direction = direction - shares[-1] * change
-    direction = here.precondition(direction)
-    if len(moves):
-        direction *= moves[-1] @ changes[-1] / (changes[-1] @ here.precondition(changes[-1]))
-    for move, change, share in zip(moves, changes, shares[::-1]):
-        direction += (share - change @ direction / (move @ change)) * move
-    return direction
+    point: np.ndarray
+    memory: Sequence[Vector] = ()
 
 
-def descend(evaluate: Callable[[np.ndarray], Evaluation], state: np.ndarray) -> Iterator[np.ndarray]:
-    """The state after each further step, without end; at the minimum, steps cost nothing and change nothing.
+def _coefficients(by_move: np.ndarray, preconditioned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The next move, as factors of the earlier moves and of the preconditioned slopes.
 
-    A state's first row is the point. Then come the latest moves, each followed by the change of gradient that it made.
+    The slopes are the changes of gradient and, last, the gradient. The arguments are their dot products with the moves
+    and with the preconditioned slopes.
     """
-    here = evaluate(state[0])
+    of_moves, of_slopes = np.zeros(len(by_move)), np.append(np.zeros(len(by_move)), -1.0)
+    curved = np.flatnonzero(by_move.diagonal() > 0)
+    for at in curved[::-1]:
+        of_slopes[at] = -(by_move[at] @ of_slopes) / by_move[at, at]
+    shares = -of_slopes
+    if len(curved):
+        of_slopes *= by_move.diagonal()[curved[-1]] / preconditioned.diagonal()[curved[-1]]
+    for at in curved:
+        of_moves[at] = shares[at] - (preconditioned[at] @ of_slopes + by_move[:, at] @ of_moves) / by_move[at, at]
+    return of_moves, of_slopes
+
+
+def _proposal(here: Evaluation, memory: Sequence[Vector], blocks: Blocks) -> tuple[Vector, float]:
+    """The next move, and by how much it would lower the loss if that were linear."""
+    vectors, count, precondition = [*memory[::2], *memory[1::2], here.gradient], len(memory) // 2, here.precondition
+
+    def dot_products(block: int, parts: np.ndarray) -> np.ndarray:
+        return np.vstack([parts[:count] @ parts[count:].T, precondition(block, parts[count:]) @ parts[count:].T])
+
+    products = blocks.total(vectors, dot_products).reshape(len(vectors), count + 1)
+    of_moves, of_slopes = _coefficients(products[:count], products[count:])
+
+    def move(block: int, parts: np.ndarray) -> np.ndarray:
+        return of_moves @ parts[:count] + precondition(block, (of_slopes @ parts[count:])[None])[0]
+
+    return blocks.combine(vectors, move), -np.append(of_moves, of_slopes) @ products[:, -1]
+
+
+def descend(evaluate: Callable[[np.ndarray], Evaluation], state: State, blocks: Blocks) -> Iterator[State]:
+    """The state after each further step, without end; at the minimum, steps cost nothing and change nothing."""
+    here = evaluate(state.point)
     while True:
-        move = _direction(here, state[1::2], state[2::2])
-        while (promised := -here.gradient @ move) > NEGLIGIBLE_GAIN:
-            there = evaluate(state[0] + move)
-            if there.loss <= here.loss - SUFFICIENT_DECREASE * promised:
-                change, here = there.gradient - here.gradient, there
-                memory = [*state[1:], move, change] if move @ change > 0 else state[1:]
-                state = np.vstack([state[0] + move, *memory[-2 * REMEMBERED_STEPS :]])
+        move, promised = _proposal(here, state.memory, blocks)
+        step, share = blocks.gather(move), 1.0
+        while (gain := share * promised) > NEGLIGIBLE_GAIN:
+            there = evaluate(point := state.point + share * step)
+            if there.loss <= here.loss - SUFFICIENT_DECREASE * gain:
                 break
-            move = move * np.clip(promised / (2 * (there.loss - here.loss + promised)), 0.1, 0.5)
+            share *= np.clip(gain / (2 * (there.loss - here.loss + gain)), 0.1, 0.5)
+        else:
+            break
+        if share < 1:
+            move = blocks.combine([move], lambda _, parts, share=share: share * parts[0])
+        change = blocks.combine([there.gradient, here.gradient], lambda _, parts: parts[0] - parts[1])
+        here, state = there, State(point, [*state.memory, move, change][-2 * REMEMBERED_STEPS :])
         yield state
+    yield from repeat(state)

@@ -3,84 +3,170 @@
 A job per class would scan the cases thousands of times. Instead, one sweep tunes all classes at once, each against a
 guess of the thresholds before it, and its result is the next guess. A class depends only on earlier ones, so every
 sweep lengthens the run of final thresholds, and a guess that repeats itself is the class-after-class result.
+
+Sweeps are sparse in two ways. A case holds only its *postings*, the classes that score above the lowest candidate,
+which for a softmax over thousands of classes are a few in a hundred. And after the first sweep only the *active*
+postings are looked at: those that follow, in their case, a class whose prediction the new guess has flipped.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from labelloom.numerics.batches import to_cells, to_matrix
+from labelloom.functions.scores import indexes_above
+from labelloom.numerics.batches import to_cells
 from labelloom.operators.evaluation import TIE
-from labelloom.operators.reduction import sum_over_partitions
 from labelloom.session import materialise
 
 # Every class starts at START_THRESHOLD and may move to one of 0.001, 0.011, ..., 0.981.
 START_THRESHOLD = 0.15
 CANDIDATES = np.arange(1, 982, 10) / 1000
+LOWEST_CANDIDATE = float(CANDIDATES[0])
 
 GRID = np.sort(np.append(CANDIDATES, START_THRESHOLD))
 START_PLACE = int(np.searchsorted(GRID, START_THRESHOLD))
+POSTINGS_AT_ONCE = 1 << 19
 
 
 class ClassThresholds(NamedTuple):
-    """Per class, its threshold and the mean F2 once it and the classes before it are tuned."""
+    """Per class, its threshold and the mean F2 once it and the classes before it are tuned.
+
+    `active_postings` tells for each sweep how many postings it had to weigh. The first weighs all.
+    """
 
     thresholds: np.ndarray
     f2_after: np.ndarray
+    active_postings: list[int]
+
+    def summary(self) -> dict:
+        """The key figures of the search."""
+        return {
+            "f2": float(self.f2_after.max(initial=0.0)),
+            "moved_classes": int((self.thresholds != START_THRESHOLD).sum()),
+            "sweeps": len(self.active_postings),
+            "active_postings": self.active_postings,
+        }
+
+
+class _Postings(NamedTuple):
+    """Flat arrays in the order of case and class. A posting is predicted at the places of the grid up to its `level`."""
+
+    case: np.ndarray
+    class_idx: np.ndarray
+    level: np.ndarray
+    is_true: np.ndarray
+    actual: np.ndarray
+
+    def earlier(self, flags: np.ndarray) -> np.ndarray:
+        """For each posting, how many of its case's postings before it are flagged."""
+        totals = np.bincount(self.case, flags)
+        return np.cumsum(flags) - flags - (np.cumsum(totals) - totals)[self.case]
+
+    def in_case(self, flags: np.ndarray) -> np.ndarray:
+        """For each posting, how many of its case's postings are flagged."""
+        return np.bincount(self.case, flags)[self.case]
+
+    def gains(self, places: np.ndarray) -> np.ndarray:
+        """What predicting a posting adds to its case's F2, with the earlier classes at `places` and the rest untuned."""
+        tuned, untuned = self.level >= places[self.class_idx], self.level >= START_PLACE
+
+        def among_others(counted: np.ndarray | bool) -> np.ndarray:
+            later = untuned & counted
+            return self.earlier(tuned & counted) + self.in_case(later) - self.earlier(later) - later
+
+        hits, predicted = among_others(self.is_true), among_others(True)
+        return _f2(hits + self.is_true, self.actual, predicted + 1) - _f2(hits, self.actual, predicted)
+
+    def untuned_f2(self) -> float:
+        """The cases' total F2 before any tuning."""
+        predicted = self.level >= START_PLACE
+        return _f2(predicted & self.is_true, self.actual, self.in_case(predicted)).sum()
 
 
 def _f2(hits: np.ndarray, actual: np.ndarray, predicted: np.ndarray) -> np.ndarray:
     return 5 * hits / np.maximum(4 * actual + predicted, 1)
 
 
-def _among_other_classes(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-    """Per case and class, the flags set in `earlier` before the class plus those set in `later` after it."""
-    return earlier.cumsum(axis=1) - earlier + later.sum(axis=1, keepdims=True) - later.cumsum(axis=1)
+def _postings(cases: pa.RecordBatch, classes: int) -> _Postings:
+    (case, class_idx), (true_case, true_idx) = to_cells(cases["scored_idx"]), to_cells(cases["true_idx"])
+    is_true = np.isin(case * classes + class_idx, true_case * classes + true_idx)
+    level = np.searchsorted(GRID, cases["scores"].flatten().to_numpy()) - 1
+    return _Postings(case, class_idx, level, is_true, np.bincount(true_case, minlength=cases.num_rows)[case])
 
 
-def _f2_sums(batches: Iterator[pa.RecordBatch], guess: np.ndarray) -> np.ndarray:
-    """The cases' total F2 for every class at every threshold of the grid, followed by their number."""
-    width = len(GRID) + 1
-    by_level, cases = np.zeros((len(guess), width)), 0
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        scores = to_matrix(batch["scores"])
-        truth = np.zeros(scores.shape, bool)
-        truth[to_cells(batch["true_idx"])] = True
-        tuned, untuned, actual = scores > guess, scores > START_THRESHOLD, truth.sum(axis=1, keepdims=True)
-        predicted, hits = _among_other_classes(tuned, untuned), _among_other_classes(tuned & truth, untuned & truth)
-
-        # Predicting a class changes a case's F2 by `gain`, and it is predicted at the thresholds below its level.
-        without = _f2(hits, actual, predicted)
-        gain = _f2(hits + truth, actual, predicted + 1) - without
-        cells = np.searchsorted(GRID, scores) + width * np.arange(len(guess))
-        by_level += np.bincount(cells.ravel(), gain.ravel(), by_level.size).reshape(by_level.shape)
-        by_level[:, -1] += without.sum(axis=0)
-        cases += batch.num_rows
-    return np.append(by_level[:, :0:-1].cumsum(axis=1)[:, ::-1], cases)
+        rows = max(1, batch.num_rows * POSTINGS_AT_ONCE // max(len(batch["scores"].flatten()), 1))
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
-def tune_class_thresholds(cases: DataFrame, classes: int) -> ClassThresholds | None:
-    """Tune on rows with `scores` for `classes` classes and `true_idx`; None without rows.
+def _sweep(cases: DataFrame, before: np.ndarray | None, guess: np.ndarray) -> np.ndarray:
+    """By how much the gains per class and level change when the guess moves on from `before`, or from nothing.
+
+    Three figures follow them: the number of cases and their untuned F2, in the first sweep, and the active postings.
+    """
+    classes = len(guess)
+
+    def touched(cases: pa.RecordBatch) -> pa.RecordBatch:
+        (case, class_idx), scores = to_cells(cases["scored_idx"]), cases["scores"].flatten().to_numpy()
+        return cases.take(np.unique(case[(scores > GRID[before][class_idx]) != (scores > GRID[guess][class_idx])]))
+
+    def changed_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(classes * len(GRID) + 3)
+        for batch in _in_slices(batches):
+            found = _postings(batch if before is None else touched(batch), classes)
+            cells, changes = found.class_idx.astype(np.int64) * len(GRID) + found.level, found.gains(guess)
+            if before is None:
+                sums[-3:] += batch.num_rows, found.untuned_f2(), len(cells)
+            else:
+                flipped = (found.level >= before[found.class_idx]) != (found.level >= guess[found.class_idx])
+                active = found.earlier(flipped) > 0
+                cells, changes = cells[active], (changes - found.gains(before))[active]
+                sums[-1] += len(cells)
+            np.add.at(sums, cells, changes)
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "change": sums[sums != 0]})
+
+    changes = cases.mapInArrow(changed_cells, "cell bigint, change double").groupBy("cell").sum("change").toArrow()
+    return np.bincount(*(column.to_numpy() for column in changes.columns), classes * len(GRID) + 3)
+
+
+def _choose(gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From mean gains per class and level: each class's place on the grid, and what that adds to the mean F2."""
+    means = gains[:, ::-1].cumsum(axis=1)[:, ::-1]
+    offered = means - means[:, [START_PLACE]]
+    offered[:, START_PLACE] = -np.inf
+    places = (offered >= offered.max(axis=1, keepdims=True) - TIE).argmax(axis=1)
+    added = offered[np.arange(len(gains)), places]
+    return np.where(added > TIE, places, START_PLACE), np.where(added > TIE, added, 0.0)
+
+
+def tune_on_postings(cases: DataFrame, classes: int) -> ClassThresholds | None:
+    """Tune on stored rows with `true_idx` and, above `LOWEST_CANDIDATE`, `scores` for the ascending `scored_idx`.
 
     A class takes the smallest candidate with the highest mean F2, and only if that beats its starting threshold.
+    Only sums per class and candidate are collected. None without rows.
     """
-    cases = materialise(cases.select("scores", "true_idx"))
-    guess = np.full(classes, START_THRESHOLD)
-    for _ in range(classes + 1):
-        sums = sum_over_partitions(cases, classes * len(GRID) + 1, partial(_f2_sums, guess=guess))
-        if not sums[-1]:
-            return None
-        means = sums[:-1].reshape(classes, len(GRID)) / sums[-1]
-        current, offered = means[:, START_PLACE], np.delete(means, START_PLACE, axis=1)
-        choice = (offered >= offered.max(axis=1, keepdims=True) - TIE).argmax(axis=1)
-        best = offered[np.arange(classes), choice]
-        improves = best > current + TIE
-        previous, guess = guess, np.where(improves, CANDIDATES[choice], START_THRESHOLD)
-        if np.array_equal(previous, guess):
-            break
-    # The mean cannot fall from class to class, but each class sums it in another order and may lose a last bit.
-    return ClassThresholds(guess, np.maximum.accumulate(np.where(improves, best, current)))
+    cases, guess = cases.select("scored_idx", "scores", "true_idx"), np.full(classes, START_PLACE)
+    sums = _sweep(cases, None, guess)
+    gains, (count, untuned_f2, postings) = sums[:-3].reshape(classes, len(GRID)), sums[-3:]
+    if not count:
+        return None
+    active = [int(postings)]
+    while True:
+        before, (guess, added) = guess, _choose(gains / count)
+        if np.array_equal(before, guess):
+            return ClassThresholds(GRID[guess], untuned_f2 / count + np.cumsum(added), active)
+        sums = _sweep(cases, before, guess)
+        gains += sums[:-3].reshape(gains.shape)
+        active.append(int(sums[-1]))
+
+
+def tune_class_thresholds(cases: DataFrame, classes: int) -> ClassThresholds | None:
+    """`tune_on_postings` for rows with `true_idx` and `scores` for all `classes`."""
+    scored_idx = indexes_above(F.col("scores"), LOWEST_CANDIDATE).alias("scored_idx")
+    scores = F.filter("scores", lambda score: score > LOWEST_CANDIDATE).alias("scores")
+    return tune_on_postings(materialise(cases.select(scored_idx, scores, "true_idx")), classes)

@@ -23,6 +23,11 @@ LOGITS_PER_BLOCK = 1 << 17
 BYTES_PER_BATCH = 1 << 23
 
 
+def rows_per_block(layer: np.ndarray) -> int:
+    """How many rows to multiply by `layer` at once. A layer beyond the cache needs enough to be worth reading."""
+    return max(1, LOGITS_PER_BLOCK // layer.shape[1], len(layer) // 8)
+
+
 def usable_features(image_features: DataFrame, feature_count: int) -> DataFrame:
     """One row for each image that has `feature_count` finite `features`."""
     usable = image_features.where((F.size("features") == feature_count) & all_finite(F.col("features")))
@@ -45,7 +50,7 @@ def _with_head_result(
     @F.arrow_udf(fields)
     def apply_head(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         layer = stored.astype(np.float64)
-        rows = max(1, LOGITS_PER_BLOCK // layer.shape[1])
+        rows = rows_per_block(layer)
         for batch in batches:
             pending, size = [], 0
             for start in range(0, len(batch), rows):
@@ -74,6 +79,14 @@ def with_head_scores(images: DataFrame, head: Head) -> DataFrame:
     )
 
 
+def with_scores_and_count(images: DataFrame, head: Head) -> DataFrame:
+    """Add all `scores` and the `count_output`."""
+    activation, fields = head.activation, "scores array<double>, count_output double"
+    return _with_head_result(
+        images, head, fields, lambda logits, count: [from_matrix(to_scores(logits, activation)), count]
+    )
+
+
 def with_classes_above(images: DataFrame, head: Head, threshold: float) -> DataFrame:
     """Add `predicted_idx`: the classes that score strictly above `threshold`, ascending."""
     activation = head.activation
@@ -99,23 +112,30 @@ def with_best_classes(images: DataFrame, head: Head, count: int) -> DataFrame:
 
 
 def multi_label_cases(
-    images: DataFrame, head: Head, positive_weight: float | None = None, class_weights: Sequence[float] | None = None
+    images: DataFrame,
+    head: Head,
+    positive_weight: float | None = None,
+    class_weights: Sequence[float] | None = None,
+    lowest_threshold: float = LOWEST_THRESHOLD,
 ) -> DataFrame:
     """Evaluation cases from images with `label_idx`, with their `true_idx` and `count_output`.
 
-    Given a `positive_weight`, `class_loss` is each image's weighted binary cross-entropy, averaged over the classes.
+    `scores` holds those above `lowest_threshold`, and `scored_idx` their classes, ascending. Given a `positive_weight`,
+    `class_loss` is each image's weighted binary cross-entropy, averaged over the classes.
     """
     activation, weights = head.activation, np.array(class_weights or 1.0)
 
     def finish(logits: np.ndarray, count: np.ndarray, true_idx: pa.ListArray) -> list:
         scores, true = to_scores(logits, activation), to_cells(true_idx)
-        likely = np.nonzero(scores > LOWEST_THRESHOLD)
+        likely = np.nonzero(scores > lowest_threshold)
         loss = pa.nulls(len(logits), pa.float64())
         if positive_weight is not None:
             loss = (weighted_bce_terms(logits, true, positive_weight) * weights).mean(axis=1)
-        return [*(from_cells(cells[0], scores[cells], len(logits)) for cells in (likely, true)), count, loss]
+        lists = [(likely[0], likely[1].astype(np.int32)), (likely[0], scores[likely]), (true[0], scores[true])]
+        return [*(from_cells(rows, values, len(logits)) for rows, values in lists), count, loss]
 
-    fields = "scores array<double>, true_scores array<double>, count_output double, class_loss double"
+    fields = """scored_idx array<int>, scores array<double>, true_scores array<double>,
+        count_output double, class_loss double"""
     labelled = images.withColumn("true_idx", distinct_ascending("label_idx"))
     return _with_head_result(labelled, head, fields, finish, "true_idx")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from labelloom.functions.arrays import array_literal
 from labelloom.functions.seeded import random_bits, shuffle_key
 from labelloom.functions.text import PICTURE_ENDING, picture_path
-from labelloom.numerics.views import INPUT_SIZE, Renderer, view_of_pass
+from labelloom.numerics.views import INPUT_SIZE, Renderer, View, view_of_pass
 from labelloom.session import materialise
 from labelloom.sources.model_store import Body
 from labelloom.sources.picture_decoder import decode_pictures
@@ -22,6 +22,16 @@ CHANNELS = ("R", "G", "B")
 # A task hands back rows in batches of about this many numbers.
 VALUES_PER_BATCH = 1 << 22
 MAX_ROWS_PER_BATCH = 4096
+USUAL_FEATURES = 2048
+
+# A network gets this many views in one call.
+VIEWS_AT_ONCE = 4
+
+# What `View.augmentation` tells of a view.
+AUGMENTATION = "crop array<int>, mirrored boolean, jitter array<double>, jitter_order array<int>"
+
+# A result row, the pixels of its picture unless that has a fault, and the view to take of them.
+ViewOfRow = tuple[dict, np.ndarray | None, View]
 
 # A sample is chosen, and pushed down to the scan, this many paths at a time at most.
 MAX_PATHS_AT_ONCE = 20_000
@@ -42,7 +52,7 @@ def with_file_presence(images: DataFrame, image_files: DataFrame, folder: str) -
 
 def measure_pictures(files: DataFrame) -> DataFrame:
     """Per file: its `fault`, or its size and each channel's mean and mean square in 0..255. Works on streams too."""
-    return decode_pictures(files.select("file_path", "content")).drop("rgb")
+    return decode_pictures(files.select("file_path", "content"), max_side=0).drop("rgb_width", "rgb")
 
 
 def unusable_pictures(images: DataFrame, decoded: DataFrame, folder: str) -> DataFrame:
@@ -111,34 +121,73 @@ def view_seed(seed: int, *keys: str) -> Column:
     return random_bits(f"view:{seed}", 62, *keys).alias("view_seed")
 
 
-def _render(
-    files: DataFrame, passes: Sequence[int], seed: int, size: int, name: str, open_step: Callable[[], Body], values: int
+def as_dicts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """A task's rows, one by one."""
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def take_pixels(row: dict) -> np.ndarray | None:
+    """Take the `rgb` bytes out of a decoded row, as height x width x 3 pixels."""
+    rgb = row.pop("rgb")
+    return rgb and np.frombuffer(rgb, np.uint8).reshape(-1, row["rgb_width"], 3)
+
+
+def map_views(
+    decoded: DataFrame,
+    views_of: Callable[[Iterator[dict]], Iterator[ViewOfRow]],
+    schema: str,
+    size: int,
+    open_step: Callable[[], Body],
+    values: int,
 ) -> DataFrame:
-    """Per file and pass, its view and, as column `name`, the about `values` numbers that the step makes of it."""
-    schema = f"""file_path string, fault string, tta_pass int, mirrored boolean, crop array<int>,
-        brightness double, contrast double, saturation double, hue double, {name} array<float>"""
-    layout, batch_rows = arrow_schema(schema), max(1, min(MAX_ROWS_PER_BATCH, VALUES_PER_BATCH // values))
-
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        renderer, step = Renderer(size), open_step()
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            rgb = row.pop("rgb")
-            pixels = rgb and np.frombuffer(rgb, np.uint8).reshape(-1, row["width"], 3)
-            for tta_pass in passes:
-                view = view_of_pass(tta_pass, row["view_seed"] + tta_pass)
-                result = None if pixels is None else step(renderer(pixels, view)[None]).ravel()
-                changes = {"mirrored": view.mirrored, "crop": view.crop, **view.jitter}
-                yield {**row, "tta_pass": tta_pass, **changes, name: result}
+    """Render the views that `views_of` makes of each task's rows, and run them through a step that it opens once.
+
+    The last column of `schema` takes the about `values` numbers that the step makes of a view; null without pixels.
+    """
+    layout, batch_rows = arrow_schema(schema), min(MAX_ROWS_PER_BATCH, VALUES_PER_BATCH // values) or 1
+
+    def results(views: Iterator[ViewOfRow]) -> Iterator[dict]:
+        render, step, inputs = Renderer(size), open_step(), np.empty((VIEWS_AT_ONCE, 3, size, size), np.float32)
+        while group := list(islice(views, VIEWS_AT_ONCE)):
+            if sound := [(row, pixels, view) for row, pixels, view in group if pixels is not None]:
+                for (_, pixels, view), slot in zip(sound, inputs):
+                    render(pixels, view, slot)
+                for (row, _, _), result in zip(sound, step(inputs[: len(sound)])):
+                    row[layout.names[-1]] = result.flatten()
+            yield from (row for row, _, _ in group)
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = render(batches)
-        while rows := list(islice(results, batch_rows)):
+        finished = results(views_of(as_dicts(batches)))
+        while rows := list(islice(finished, batch_rows)):
             yield pa.RecordBatch.from_pylist(rows, layout)
 
-    decoded = decode_pictures(files).select("file_path", "fault", "width", "rgb", view_seed(seed, "file_path"))
     return decoded.mapInArrow(in_batches, schema)
 
 
+def tile_means(size: int, tiles: int | None) -> Callable[[], Body]:
+    """The step that averages input of `size` pixels a side down to `tiles` x `tiles`, or without tiles leaves it."""
+    side = tiles or size
+    if size % side:
+        raise ValueError(f"{size} pixels do not divide into {tiles} tiles")
+    pooling = np.eye(side, dtype=np.float32).repeat(size // side, axis=1) * np.float32(side / size)
+    return lambda: lambda pictures: pictures if side == size else pooling @ pictures @ pooling.T
+
+
+def _render_passes(
+    files: DataFrame, passes: Sequence[int], seed: int, size: int, name: str, open_step: Callable[[], Body], values: int
+) -> DataFrame:
+    def views_of(rows: Iterator[dict]) -> Iterator[ViewOfRow]:
+        for row in rows:
+            pixels = take_pixels(row)
+            for tta_pass in passes:
+                view = view_of_pass(tta_pass, row["view_seed"] + tta_pass)
+                yield {**row, "tta_pass": tta_pass, **view.augmentation()}, pixels, view
+
+    decoded = decode_pictures(files).select("file_path", "fault", "rgb_width", "rgb", view_seed(seed, "file_path"))
+    schema = f"file_path string, fault string, tta_pass int, {AUGMENTATION}, {name} array<float>"
+    return map_views(decoded, views_of, schema, size, open_step, values)
+
+
 def network_input(
     files: DataFrame, passes: Sequence[int], seed: int, size: int = INPUT_SIZE, tiles: int | None = None
 ) -> DataFrame:
@@ -147,23 +196,14 @@ def network_input(
     Pass 0 is the plain picture, pass 1 is mirrored, and later passes are seeded augmentations. With `tiles`, pixels are
     averaged down to 3 x `tiles` x `tiles` inside the task. They are null for a file with a `fault`.
     """
-    side = tiles or size
-    if size % side:
-        raise ValueError(f"{size} pixels do not divide into {tiles} tiles")
-    pooling = np.eye(side, dtype=np.float32).repeat(size // side, axis=1) * np.float32(side / size)
-
-    def open_pooling() -> Body:
-        return lambda pictures: pictures if side == size else pooling @ pictures @ pooling.T
-
-    return _render(files, passes, seed, size, "pixels", open_pooling, 3 * side * side)
+    return _render_passes(files, passes, seed, size, "pixels", tile_means(size, tiles), 3 * (tiles or size) ** 2)
 
 
 def extract_features(
     files: DataFrame, open_body: Callable[[], Body], passes: Sequence[int], seed: int, size: int = INPUT_SIZE
 ) -> DataFrame:
-    """Per file and `tta_pass`, its `fault` or the pooled `features` of a network body, which each task opens once."""
-    rendered = _render(files, passes, seed, size, "features", open_body, values=2048)
-    return rendered.select("file_path", "fault", "tta_pass", "features")
+    """Per file and `tta_pass`, its view, and its `fault` or the pooled `features` of a network body."""
+    return _render_passes(files, passes, seed, size, "features", open_body, USUAL_FEATURES)
 
 
 def by_channel(rendered: DataFrame, name: str) -> DataFrame:

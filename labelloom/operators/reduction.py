@@ -1,10 +1,48 @@
-"""Adding up one fixed-size NumPy vector per task."""
+"""Adding up one large NumPy array per task. It travels in pieces of bounded size, and each is summed as a vector."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A piece's `values` are little-endian doubles.
+PIECE_SCHEMA = "block int, values binary"
+VALUES_PER_PIECE = 1 << 16
+
+
+def to_piece(block: int, values: np.ndarray) -> pa.RecordBatch:
+    """The row of `PIECE_SCHEMA` that holds `values`, flattened."""
+    content = values.astype("<f8", copy=False).tobytes()
+    return pa.record_batch({"block": pa.array([block], pa.int32()), "values": pa.array([content], pa.binary())})
+
+
+def from_pieces(rows: pa.RecordBatch | pa.Table) -> list[tuple[int, np.ndarray]]:
+    """The block and the read-only values of each row of `PIECE_SCHEMA`."""
+    return [(block.as_py(), np.frombuffer(own.as_buffer(), "<f8")) for block, own in zip(rows["block"], rows["values"])]
+
+
+def sum_pieces(
+    rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]]
+) -> DataFrame:
+    """Per `block`, the sum of the `values` that `summarise` makes of each partition of `rows`.
+
+    A block's pieces stream past one accumulator in the order of their tasks, so the sum needs the memory of one piece
+    however many tasks there are, and a retry gives the same bits.
+    """
+
+    def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (to_piece(*piece) for piece in summarise(batch for batch in batches if batch.num_rows))
+
+    def add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, pieces in groupby((piece for batch in batches for piece in from_pieces(batch)), itemgetter(0)):
+            yield to_piece(block, sum(values for _, values in pieces))
+
+    pieces = rows.mapInArrow(summarise_task, PIECE_SCHEMA).withColumn("task", F.spark_partition_id())
+    return pieces.repartition("block").sortWithinPartitions("block", "task").mapInArrow(add_runs, PIECE_SCHEMA)
 
 
 def sum_over_partitions(
@@ -12,16 +50,14 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """The sum of the vectors of `size` numbers that `summarise` makes of each partition of `rows`.
 
-    Spark adds them position by position, so only one vector is collected however many tasks there are.
+    Only that sum is collected, however many tasks there are.
     """
 
-    def non_zero_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = summarise(batch for batch in batches if batch.num_rows)
-        positions = np.flatnonzero(vector)
-        yield pa.record_batch({"position": positions, "value": vector[positions].astype(np.float64)})
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        pieces = np.split(summarise(batches), range(VALUES_PER_PIECE, size, VALUES_PER_PIECE))
+        return ((block, values) for block, values in enumerate(pieces) if values.any())
 
-    entries = rows.mapInArrow(non_zero_entries, "position bigint, value double")
-    positions, sums = entries.groupBy("position").sum("value").toArrow().columns
     total = np.zeros(size)
-    total[positions.to_numpy()] = sums.to_numpy()
+    for block, values in from_pieces(sum_pieces(rows, cut).toArrow()):
+        total[block * VALUES_PER_PIECE :][: len(values)] = values
     return total

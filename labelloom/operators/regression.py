@@ -4,24 +4,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from labelloom.numerics.batches import to_matrix
 from labelloom.operators.reduction import sum_over_partitions
 
 
-def second_moments(examples: DataFrame, feature_count: int, *columns: str) -> np.ndarray:
-    """The sums of all pairwise products of the `features`, a constant 1 and further `columns`, from one scan."""
+def second_moments(examples: DataFrame, feature_count: int, *columns: str, weight: Column | None = None) -> np.ndarray:
+    """The sums of all pairwise products of the `features`, a constant 1 and further `columns`, from one scan.
+
+    Each row counts `weight` times, or once.
+    """
     width = feature_count + 1 + len(columns)
 
     def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         sums = np.zeros((width, width))
-        for features, *others in (batch.columns for batch in batches):
+        for weights, features, *others in (batch.columns for batch in batches):
             rows = np.column_stack([to_matrix(features), np.ones(len(features)), *others])
-            sums += rows.T @ rows
+            sums += (rows.T * weights.to_numpy()) @ rows
         return sums.ravel()
 
-    return sum_over_partitions(examples.select("features", *columns), width * width, products).reshape(width, width)
+    weighted = examples.select(F.lit(1) if weight is None else weight, "features", *columns)
+    return sum_over_partitions(weighted, width * width, products).reshape(width, width)
 
 
 def fit_least_squares(examples: DataFrame, target: str, feature_count: int) -> np.ndarray:

@@ -75,7 +75,7 @@ def draw_epochs(images: DataFrame, epochs: Iterable[int], draws: int, seed: int)
         weighted_draws(
             images.withColumn("weight_column", F.lit(name)), inverse_frequency_weight(name), draws, seed, own
         )
-        for name, own in by_column.items()
+        for name, own in by_column.items() or [(WEIGHT_COLUMNS[0], [])]
     ]
     return reduce(DataFrame.unionByName, samples)
 

@@ -2,39 +2,56 @@
 
 Each step sums loss, gradient and curvature over all examples on the cluster, so the fitted head depends on the data
 alone and not on how it is partitioned, and a lost task is simply run again.
+
+An example has `features`, its classes in `target_idx`, a `target_count`, and a `weight` if it counts repeatedly.
 """
 
 import logging
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelloom.functions.arrays import array_literal
 from labelloom.functions.losses import COUNT_LOSS_SHARE, POSITIVE_WEIGHT
 from labelloom.functions.seeded import DEFAULT_SEED
 from labelloom.functions.targets import multi_label_target, single_label_target
 from labelloom.numerics.batches import to_cells, to_matrix
-from labelloom.numerics.head import Head, log_sum_exp, to_scores, weighted_bce_terms
-from labelloom.numerics.lbfgs import Evaluation, descend
-from labelloom.operators.heads import LOGITS_PER_BLOCK
-from labelloom.operators.reduction import sum_over_partitions
+from labelloom.numerics.head import MAX_MODEL_BYTES, Head, class_blocks, to_scores, weighted_bce_terms
+from labelloom.numerics.lbfgs import Evaluation, State, descend
+from labelloom.operators.class_blocks import blocks_for
+from labelloom.operators.heads import rows_per_block
 from labelloom.operators.regression import second_moments
-from labelloom.sources.model_store import Checkpoint, ModelStore, Validation
+from labelloom.session import materialise
+from labelloom.sources.model_store import Checkpoint, ModelStore, Outcome, Progress, Validation
 
 log = logging.getLogger(__name__)
 
+MULTI_LABEL, SINGLE_LABEL = "multi_label", "single_label"
+
 # Keeps steps finite for classes that hardly occur and features that hardly vary, as a share of the mean curvature.
 CURVATURE_FLOOR = 1e-3
 
+# Every class starts as if it had been picked this share of an average class's picks more often.
+PRIOR_SMOOTHING = 0.3
+
+# Every task sends a whole gradient, which costs about as much as computing it from this many examples.
+MIN_EXAMPLES_PER_TASK = 1024
+
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. A step is about one pass over the examples; `weight_decay` is that of each class's own loss."""
+    """How to train: `steps` in each of the `epochs`, a step being about one pass over that epoch's examples.
+
+    `weight_decay` is that of each class's own loss.
+    """
 
     steps: int = 10
     validate_every: int = 5
@@ -43,110 +60,207 @@ class Training:
     weigh_classes: bool = False
     always_save: bool = False
     seed: int = DEFAULT_SEED
+    epochs: int = 1
 
     def __post_init__(self):
-        if self.validate_every < 1 or min(self.steps, self.weight_decay, self.positive_weight) < 0:
+        if min(self.validate_every, self.epochs) < 1 or min(self.steps, self.weight_decay, self.positive_weight) < 0:
             raise ValueError(f"{self} describes no training run")
 
 
+def usual_trainer(head: Head) -> str:
+    """The trainer whose loss matches a head's activation."""
+    return MULTI_LABEL if head.activation == "sigmoid" else SINGLE_LABEL
+
+
 def with_targets(images: DataFrame, head: Head, seed: int) -> DataFrame:
     """`features`, `target_idx` and `target_count`: all classes for a sigmoid head, a random one for a softmax head."""
-    if head.activation == "sigmoid":
+    if usual_trainer(head) == MULTI_LABEL:
         return images.select("features", *multi_label_target())
     picked = images.select("features", *single_label_target(seed, "image_id"))
     return picked.withColumn("target_idx", F.array("target_idx"))
 
 
-def _loss_sums(
-    batches: Iterator[pa.RecordBatch], head: Head, positive_weight: float, class_weights: np.ndarray
-) -> np.ndarray:
-    """A task's class and count loss, the weights that they are means over, their gradient, and curvature by output."""
-    totals, gradient, curvature = np.zeros(4), np.zeros(head.layer.shape), np.zeros(head.layer.shape[1])
-    rows = max(1, LOGITS_PER_BLOCK // head.layer.shape[1])
-    for block in (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows)):
-        inputs = np.column_stack([to_matrix(block["features"]), np.ones(block.num_rows)])
-        outputs, true = inputs @ head.layer, to_cells(block["target_idx"])
-        logits, miscount = outputs[:, :-1], outputs[:, -1] - block["target_count"].to_numpy()
-        if head.activation == "sigmoid":
-            weights = np.tile(class_weights, (len(logits), 1))
-            weights[true] *= 1 + positive_weight
-            loss, mass = (weighted_bce_terms(logits, true, positive_weight) @ class_weights).sum(), logits.size
-        else:
-            weights = class_weights[true[1], None]
-            loss, mass = (weights * (log_sum_exp(logits) - logits[true][:, None])).sum(), weights.sum()
-        errors = to_scores(logits, head.activation)
+def tally_picks(draws: DataFrame, seed: int) -> DataFrame:
+    """Pick a label anew for every draw, and fold equal draws of an epoch into one row whose `weight` is their number.
+
+    Training on these rows equals training on the draws, and an often drawn image is scored once instead of each time.
+    """
+    picked = draws.select("epoch", "image_id", *single_label_target(seed, "epoch", "draw_no"))
+    tallies = picked.groupBy(picked.columns).agg(F.count("*").alias("weight"))
+    return tallies.withColumn("target_idx", F.array("target_idx"))
+
+
+def with_prior_bias(head: Head, tallies: DataFrame) -> Head:
+    """An untrained single-label head whose biases already give the class shares and the mean count of `tally_picks`.
+
+    From all zeros, the first steps over thousands of very unequal classes would go to learning just that.
+    """
+    sums = F.sum("weight"), F.sum(F.col("weight") * F.col("target_count"))
+    found = np.array(tallies.groupBy(F.get("target_idx", 0)).agg(*sums).collect(), np.int64).reshape(-1, 3)
+    layer, total = head.layer.copy(), max(found[:, 1].sum(), 1)
+    relative = np.bincount(found[:, 0], found[:, 1], len(head.classes)) * len(head.classes) / total
+    layer[-1] = *np.log(relative + PRIOR_SMOOTHING), found[:, 2].sum() / total
+    return replace(head, layer=layer)
+
+
+def store_examples(examples: DataFrame, most: int) -> DataFrame:
+    """Store at `most` that many examples for many steps, in as many partitions as are worth a gradient each."""
+    tasks = min(examples.sparkSession.sparkContext.defaultParallelism, math.ceil(most / MIN_EXAMPLES_PER_TASK))
+    return materialise(examples.repartition(max(tasks, 1)))
+
+
+@dataclass(frozen=True)
+class _Loss:
+    """The training loss as a sum over tasks. `shares` turn sums into the class loss and the count loss of a mean."""
+
+    trainer: str
+    positive_weight: float
+    class_weights: np.ndarray
+    shares: np.ndarray
+    decay_per_weight: float
+
+    def sums(self, batches: Iterator[pa.RecordBatch], shared_layer: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+        """A task's part of the gradient, and its part of the loss followed by the curvature of each output."""
+        layer = shared_layer.value
+        gradient, curvature, loss, seen = np.zeros(layer.shape), np.zeros(layer.shape[1]), 0.0, 0.0
+        class_terms = self._binary_entropies if self.trainer == MULTI_LABEL else self._cross_entropies
+        rows = rows_per_block(layer)
+        for block in (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows)):
+            inputs = np.column_stack([to_matrix(block["features"]), np.ones(block.num_rows)])
+            outputs, weights = inputs @ layer, block["weight"].to_numpy().astype(np.float64)
+            miscount = outputs[:, -1] - block["target_count"].to_numpy()
+            losses, outputs[:, :-1], bends = class_terms(outputs[:, :-1], to_cells(block["target_idx"]))
+            outputs[:, -1] = 2 * miscount
+            loss += self.shares @ (weights @ losses, weights @ miscount**2)
+            gradient += (inputs.T * weights) @ outputs
+            curvature += np.append(weights @ bends, 2 * weights.sum())
+            seen += weights.sum()
+        gradient *= self.shares.repeat([layer.shape[1] - 1, 1])
+        # Each task bears the weight decay in proportion to its examples. Biases and the count output do not decay.
+        decay, decaying = self.decay_per_weight * seen, layer[:-1, :-1]
+        gradient[:-1, :-1] += decay * decaying
+        return gradient, np.append(loss + decay * np.einsum("ij,ij", decaying, decaying) / 2, curvature)
+
+    def _binary_entropies(self, logits: np.ndarray, true: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Each example's loss, and its first and second derivative by each logit."""
+        weights = np.tile(self.class_weights, (len(logits), 1))
+        weights[true] *= 1 + self.positive_weight
+        errors = to_scores(logits, "sigmoid")
         bends = weights * errors * (1 - errors)
         errors[true] -= 1
-        totals += loss, miscount @ miscount, mass, block.num_rows
-        gradient += inputs.T @ np.column_stack([weights * errors, 2 * miscount])
-        curvature += np.append(bends.sum(axis=0), 2 * block.num_rows)
-    return np.concatenate([totals, curvature, gradient.ravel()])
+        return weighted_bce_terms(logits, true, self.positive_weight) @ self.class_weights, weights * errors, bends
+
+    def _cross_entropies(self, logits: np.ndarray, true: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+        """The same for examples with one target each."""
+        weights, scores = self.class_weights[true[1]], logits - logits.max(axis=1, keepdims=True)
+        own = scores[true]
+        totals = np.exp(scores, out=scores).sum(axis=1)
+        scores /= totals[:, None]
+        slopes = scores * weights[:, None]
+        bends = slopes * np.subtract(1, scores, out=scores)
+        slopes[true] -= weights
+        return weights * (np.log(totals) - own), slopes, bends
+
+
+def _whitening(moments: np.ndarray) -> np.ndarray:
+    moments = moments / (moments[-1, -1] or 1)
+    return np.linalg.inv(moments + CURVATURE_FLOOR * np.diag(np.where(moments.diagonal(), moments.diagonal(), 1)))
 
 
 def training_loss(
-    examples: DataFrame, head: Head, training: Training, class_weights: Sequence[float] | None
+    examples: DataFrame,
+    head: Head,
+    training: Training,
+    class_weights: Sequence[float] | None,
+    trainer: str | None = None,
 ) -> Callable[[np.ndarray], Evaluation]:
     """The loss over all `examples` as a function of the flat layer of `head`.
 
-    A sigmoid head trains on positive-weighted binary cross-entropy and a softmax head on cross-entropy, both plus a
-    share of the squared label-count error. Steps are scaled by the features' second moments and each output's
-    curvature, so that neither correlated features nor rare classes slow the descent.
+    The multi-label `trainer` minimises positive-weighted binary cross-entropy and the single-label one cross-entropy,
+    both plus a share of the squared label-count error. Steps are scaled by the features' second moments and each
+    output's curvature, so that neither correlated features nor rare classes slow the descent.
     """
-    classes = len(head.classes)
-    weights = np.ones(classes) if class_weights is None else np.array(class_weights, np.float64)
-    decay = np.zeros(head.layer.shape)
-    decay[:-1, :-1] = training.weight_decay / (max(classes, 1) if head.activation == "sigmoid" else 1)
-    sums = partial(_loss_sums, positive_weight=training.positive_weight, class_weights=weights)
+    shape, classes, trainer = head.layer.shape, len(head.classes), trainer or usual_trainer(head)
+    if shape[0] ** 2 * np.dtype(np.float64).itemsize > MAX_MODEL_BYTES:
+        raise ValueError(f"the second moments of {head.feature_count} features are too large to send to every task")
+    weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
+    examples = examples.select("features", "target_idx", "target_count", weight.alias("weight"))
+    moments = second_moments(examples, head.feature_count, weight=F.col("weight"))
+    mass = class_mass = moments[-1, -1] or 1
+    if trainer == MULTI_LABEL:
+        class_mass *= max(classes, 1)
+    decay_per_weight = training.weight_decay / class_mass
+    if trainer == SINGLE_LABEL and class_weights is not None:
+        of_target = array_literal(map(float, class_weights), "double")[F.get("target_idx", 0)]
+        class_mass = examples.agg(F.sum(F.col("weight") * of_target)).first()[0] or 1
 
-    @cache
-    def whitening() -> np.ndarray:
-        moments = second_moments(examples, head.feature_count)
-        moments /= max(moments[-1, -1], 1)
-        return np.linalg.inv(moments + CURVATURE_FLOOR * np.diag(np.where(moments.diagonal(), moments.diagonal(), 1)))
+    shares = np.array([1 / class_mass, COUNT_LOSS_SHARE / mass])
+    weights = np.ones(classes) if class_weights is None else np.array(class_weights, np.float64)
+    loss = _Loss(trainer, training.positive_weight, weights, shares, decay_per_weight)
+    context, blocks = examples.sparkSession.sparkContext, blocks_for(examples.sparkSession, shape)
+    whitening, columns = context.broadcast(_whitening(moments)), class_blocks(shape)
 
     def evaluate(point: np.ndarray) -> Evaluation:
-        layer = point.reshape(head.layer.shape)
-        totals = sum_over_partitions(examples, 5 + classes + layer.size, partial(sums, head=replace(head, layer=layer)))
-        losses, masses, curvature, gradient = np.split(totals, [2, 4, 5 + classes])
-        shares = np.array([1, COUNT_LOSS_SHARE]) / np.where(masses > 0, masses, 1)
-        by_output = shares.repeat([classes, 1])
-        curvature = (curvature + CURVATURE_FLOOR * (curvature.mean() or 1)) * by_output
-        return Evaluation(
-            losses @ shares + (decay * layer**2).sum() / 2,
-            (gradient.reshape(layer.shape) * by_output + decay * layer).ravel(),
-            lambda direction: (whitening() @ direction.reshape(layer.shape) / curvature).ravel(),
-        )
+        layer = context.broadcast(point.reshape(shape))
+        gradient, figures = blocks.summed(examples, partial(loss.sums, shared_layer=layer), classes + 2)
+        layer.destroy()
+        curvature = (figures[1:] + CURVATURE_FLOOR * (figures[1:].mean() or 1)) * shares.repeat([classes, 1])
+
+        def precondition(block: int, parts: np.ndarray) -> np.ndarray:
+            whitened = whitening.value @ parts.reshape(len(parts), shape[0], -1)
+            return (whitened / curvature[columns[block]]).reshape(parts.shape)
+
+        return Evaluation(figures[0], gradient, precondition)
 
     return evaluate
 
 
 def train(
     head: Head,
-    examples: DataFrame,
-    validate: Callable[[Head], tuple[float | None, float, float]],
+    examples: DataFrame | Callable[[int], DataFrame],
+    validate: Callable[[Head], Outcome],
     store: ModelStore,
     training: Training,
     class_weights: Sequence[float] | None = None,
+    trainer: str | None = None,
+    start_epoch: int | None = None,
 ) -> Head:
-    """Validate `head`, train it on the rows of `with_targets`, and return the best head that a validation saw.
+    """Validate `head`, train it on `examples`, and return the earliest best head that a validation saw.
 
-    `validate` gives a head's loss, threshold and score. Every validation is stored with the optimiser's state, so a
-    run resumes after its last one, exactly as if it had not stopped, and a finished run does not train again.
+    `examples` may be a function that gives each epoch its own; it is not asked for epochs that are done. Every
+    validation is stored with the optimiser's state, so a run resumes after its last one, exactly as if it had not
+    stopped, and a finished run does not train again. With a `start_epoch` it goes on from the best saved head instead,
+    at the beginning of that epoch.
     """
+    if start_epoch is not None and not 0 <= start_epoch < training.epochs:
+        raise ValueError(f"epoch {start_epoch} is not among the {training.epochs} epochs")
+    blocks, trainer = blocks_for(store.spark, head.layer.shape), trainer or usual_trainer(head)
 
-    def record(state: np.ndarray, iteration: int, history: list[Validation]) -> Checkpoint:
-        current = replace(head, layer=state[0].reshape(head.layer.shape).astype(np.float32))
-        result = Validation.after(history, iteration, *validate(current), training.always_save)
-        log.info("%s, step %d: score %.4f%s", head.name, iteration, result.score, ", saved" * result.saved)
-        checkpoint = Checkpoint(replace(current, threshold=result.threshold), [*history, result], state)
-        store.save(checkpoint)
+    def record(state: State, progress: Progress, history: Sequence[Validation]) -> Checkpoint:
+        current = replace(head, layer=state.point.reshape(head.layer.shape).astype(np.float32))
+        result = Validation.after(history, progress, Outcome(*validate(current)), trainer, training.always_save)
+        log.info("%s: %s", head.name, result.describe())
+        checkpoint = Checkpoint(replace(current, threshold=result.threshold), [*history, result])
+        store.save(checkpoint, blocks.to_table(state))
         return checkpoint
 
-    last = store.latest() or record(head.layer.astype(np.float64).reshape(1, -1), 0, [])
-    if (last.head.classes, last.head.activation) != (head.classes, head.activation):
-        raise ValueError(f"the saved {head.name} has other classes or another activation; use a new folder")
-    states = descend(training_loss(examples, head, training, class_weights), last.optimiser_state)
-    while (done := last.history[-1].iteration) < training.steps:
-        steps = min(training.validate_every, training.steps - done)
-        last = record(next(islice(states, steps - 1, None)), done + steps, last.history)
+    last, state = store.latest(), None
+    if last is None:
+        last = record(state := State(head.layer.astype(np.float64).ravel()), Progress(), [])
+    saved = last.head
+    if (saved.classes, saved.activation, saved.layer.shape) != (head.classes, head.activation, head.layer.shape):
+        raise ValueError(f"the saved {head.name} has other classes, features or another activation; use a new folder")
+    iteration, first_epoch, step = last.history[-1].progress
+    if start_epoch is not None:
+        state, first_epoch, step = State(store.best().layer.astype(np.float64).ravel()), start_epoch, 0
+
+    for epoch in range(first_epoch, training.epochs):
+        if step < training.steps:
+            own = examples(epoch) if callable(examples) else examples
+            state = state or blocks.from_table(store.optimiser_state(iteration))
+            states = descend(training_loss(own, head, training, class_weights, trainer), state, blocks)
+            while steps := min(training.validate_every, training.steps - step):
+                state, iteration, step = next(islice(states, steps - 1, None)), iteration + steps, step + steps
+                last = record(state, Progress(iteration, epoch, step), last.history)
+        step = 0
     return store.best()

@@ -4,8 +4,10 @@ The trainers average losses by batch, which gives the images of a short last bat
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import array_literal
@@ -13,14 +15,20 @@ from labelloom.functions.losses import COUNT_LOSS_SHARE
 from labelloom.functions.seeded import shuffle_key
 from labelloom.functions.targets import VALIDATION_PLACES, label_at
 from labelloom.numerics.head import Head
+from labelloom.operators.class_thresholds import LOWEST_CANDIDATE, ClassThresholds, tune_on_postings
 from labelloom.operators.evaluation import tune_threshold
 from labelloom.operators.heads import multi_label_cases, single_label_cases
 from labelloom.operators.losses import count_error
 from labelloom.operators.ordering import number_by_columns, number_by_digest
 from labelloom.session import in_parallel, materialise
+from labelloom.sources.model_store import Outcome
+from labelloom.sources.tables import arrow_schema
 
 MULTI_LABEL_BATCH = 96
 SINGLE_LABEL_BATCH = 48
+LOSS_PARTS = ("cls_loss", "num_loss")
+CLASS_THRESHOLD_REPORT = """class_idx int, label_code string, threshold double, f2_after double,
+    cases bigint, val_loss double, cls_loss double, num_loss double"""
 
 
 def _in_batches(cases: DataFrame, batch_size: int, order: str | None = None) -> DataFrame:
@@ -64,6 +72,27 @@ def multi_label_report(
     return losses.where("cases > 0").withColumns({"threshold": F.lit(tuned.threshold), "f2": F.lit(tuned.f2)})
 
 
+def class_threshold_report(
+    images: DataFrame, head: Head, batch_size: int, positive_weight: float, class_weights: Sequence[float] | None = None
+) -> tuple[DataFrame, ClassThresholds | None]:
+    """A row per class with its `threshold`, the `f2_after` its turn and the batch-averaged losses; and the search.
+
+    The head is applied once. Only the scores that can exceed a threshold are kept. Without images there are no rows.
+    """
+    cases = multi_label_cases(images, head, positive_weight, class_weights, LOWEST_CANDIDATE)
+    cases = materialise(cases.drop("features", "true_scores"))
+
+    def average_losses() -> Row:
+        return _multi_label_losses(_in_batches(cases.drop("scored_idx", "scores"), batch_size), batch_size).first()
+
+    search = partial(tune_on_postings, cases, len(head.classes))
+    losses, tuned = in_parallel(images.sparkSession, average_losses, search)
+    found = zip(head.classes, tuned.thresholds.tolist(), tuned.f2_after.tolist()) if tuned else []
+    layout = arrow_schema(CLASS_THRESHOLD_REPORT)
+    rows = [dict(zip(layout.names, (place, *own, *losses))) for place, own in enumerate(found)]
+    return images.sparkSession.createDataFrame(pa.Table.from_pylist(rows, layout)), tuned
+
+
 def _validation_targets() -> list[Column]:
     return [label_at("label_idx", place) for place in VALIDATION_PLACES]
 
@@ -93,24 +122,38 @@ def single_label_report(
     return _single_label_figures(_in_batches(cases, batch_size), class_weights).where("cases > 0")
 
 
-def validator(
-    images: DataFrame, activation: str, positive_weight: float, class_weights: Sequence[float] | None
-) -> Callable[[Head], tuple[float | None, float, float]]:
-    """What a training run calls for a head's validation loss, threshold and score on the stored `images`.
+def multi_label_validator(
+    images: DataFrame, positive_weight: float, class_weights: Sequence[float] | None
+) -> Callable[[Head], Outcome]:
+    """What a multi-label run calls to validate a head on the stored `images`. Its score is the best threshold's F2."""
+    batched = materialise(_in_batches(images, MULTI_LABEL_BATCH))
 
-    The score is the F2 at the best threshold for a sigmoid head, and the top-10 accuracy for a softmax head.
-    """
-    batch_size = MULTI_LABEL_BATCH if activation == "sigmoid" else SINGLE_LABEL_BATCH
-    batched = materialise(_in_batches(images, batch_size))
-
-    def validate(head: Head) -> tuple[float | None, float, float]:
-        if activation == "softmax":
-            cases = single_label_cases(batched, head, F.array(*_validation_targets()))
-            figures = _single_label_figures(cases, class_weights).first()
-            return figures.val_loss, head.threshold, figures.top10 or 0.0
+    def validate(head: Head) -> Outcome:
         cases = multi_label_cases(batched, head, positive_weight, class_weights)
-        losses = _multi_label_losses(cases, batch_size)
-        figures, tuned = in_parallel(images.sparkSession, losses.first, lambda: tune_threshold(cases))
-        return figures.val_loss, tuned.threshold, tuned.f2
+        losses = _multi_label_losses(cases, MULTI_LABEL_BATCH)
+        found, tuned = in_parallel(images.sparkSession, losses.first, lambda: tune_threshold(cases))
+        return Outcome(found.val_loss, tuned.threshold, tuned.f2, {name: found[name] for name in LOSS_PARTS})
+
+    return validate
+
+
+def single_label_validator(
+    images: DataFrame, class_weights: Sequence[float] | None, **multi_label_sets: DataFrame
+) -> Callable[[Head], Outcome]:
+    """What a single-label run calls to validate a head on the stored `images`. Its score is the top-10 accuracy.
+
+    On each of the stored `multi_label_sets` it also finds the best threshold and its F2, as `<name>_threshold` and
+    `<name>_f2`. The first set's threshold becomes the head's.
+    """
+    batched = materialise(_in_batches(images, SINGLE_LABEL_BATCH))
+
+    def validate(head: Head) -> Outcome:
+        cases = single_label_cases(batched, head, F.array(*_validation_targets()))
+        searches = (partial(tune_threshold, multi_label_cases(own, head)) for own in multi_label_sets.values())
+        found, *tuned = in_parallel(images.sparkSession, _single_label_figures(cases, class_weights).first, *searches)
+        figures = {name: found[name] for name in (*LOSS_PARTS, "top1", "top10")}
+        for name, best in zip(multi_label_sets, tuned):
+            figures |= {f"{name}_threshold": best.threshold, f"{name}_f2": best.f2}
+        return Outcome(found.val_loss, (tuned[0] if tuned else head).threshold, found.top10 or 0.0, figures)
 
     return validate

@@ -66,7 +66,7 @@ def per_class_thresholds(
     classes = load_class_lists(project["model_heads"], [model])[model]
     tuned = tune_class_thresholds(project.tuning_cases([model]), len(classes))
     schema = arrow_schema("class_idx int, label_code string, threshold double, f2_after double")
-    rows = pa.table([range(len(classes)), classes, *tuned], schema) if tuned else schema.empty_table()
+    rows = pa.table([range(len(classes)), classes, *tuned[:2]], schema) if tuned else schema.empty_table()
     return spark.createDataFrame(rows)
 
 

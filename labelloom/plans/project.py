@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from labelloom.operators.splits import split_images, split_numbered
 from labelloom.session import materialise
 from labelloom.sizing import broadcast_if_small, spread
 from labelloom.sources.csv_files import read_csv
-from labelloom.sources.tables import read_table
+from labelloom.sources.picture_index import index_pictures
+from labelloom.sources.tables import read_table, table_path
 
 # The most labels that an image may have to serve the multi-label and the single-label trainer.
 MULTI_LABEL_LIMIT = 10
@@ -96,6 +98,13 @@ class Project:
         members = classes.cut_slice(self.ranking(class_slice.cls_type), class_slice)
         return [code for _, code in sorted(members.select("class_idx", "label_code").collect())]
 
+    def blank_head(
+        self, name: str, class_slice: ClassSlice, activation: str, features: int, codes: Sequence[str] | None = None
+    ) -> Head:
+        """An untrained head for the classes of a slice. Their `codes` spare counting them again."""
+        codes = tuple(self.slice_classes(class_slice) if codes is None else codes)
+        return Head(name, class_slice.cls_type, activation, codes, np.zeros((features + 1, len(codes) + 1), np.float32))
+
     def class_weights(self, head: Head) -> list[float]:
         """The loss weight of each of a head's classes, by its count in the labels of the head's class type."""
         counts = self.index_of(head.classes).join(self.label_counts(head.cls_type), "label_code", "left")
@@ -118,17 +127,17 @@ class Project:
         return verdicts if index is None else verdicts.join(index, "label_code", "left")
 
     def examples(self, index: DataFrame, max_labels: int, counted: bool = False) -> DataFrame:
-        """The images with at most `max_labels` labels: their `subset`, `label_idx` in `index`, and rarity features."""
+        """The images with at most `max_labels` labels: `subset`, `obj_num`, `label_idx` in `index`, rarity features."""
         label_idx = labels.in_row_order("class_idx").alias("label_idx")
         if self._prepared_dir:
-            keys = ["image_id", "subset", *(["avg_counts", "rare_counts"] if counted else [])]
+            keys = ["image_id", "subset", "obj_num", *(["avg_counts", "rare_counts"] if counted else [])]
             verdicts = _as_verdicts(self._prepared_images.where(F.col("obj_num") <= max_labels), *keys)
             images = verdicts.join(index, "label_code", "left").groupBy(keys).agg(label_idx)
             # Sampling by rarity reads the images several times; other jobs push their subset down to the scan.
             return materialise(images) if counted else images
         rarities = labels.rarity_features() if counted else []
         images = labels.fold_up_to(self.verdicts(index, counted), max_labels, label_idx, *rarities)
-        return split_images(images.drop("obj_num", "total_counts")).where("eligible").drop("eligible")
+        return split_images(images.drop("total_counts")).where("eligible").drop("eligible")
 
     def training_labels(self, max_labels: int) -> DataFrame:
         """The training images with at most `max_labels` labels, with their `labels` and rarity features."""
@@ -159,6 +168,10 @@ class Project:
         """The JPEG files of `folder`, or of all folders, ready for decoding."""
         return spread(jpeg_files(self["image_files"], folder), "file_path")
 
+    def picture_index(self, table: str, index_dir: str) -> DataFrame:
+        """The index entries of the JPEG files of a picture table, which are kept below `index_dir` for later runs."""
+        return index_pictures(self.spark, table_path(self._data_dir, table), f"{index_dir}/{table}")
+
     def test_files(self, images: DataFrame, table: str = "image_files") -> DataFrame:
         """The files of the test images in `images`, ready for decoding. Other files are dropped before that."""
         files, paths = jpeg_files(self[table], TEST_FOLDER), images.select(picture_path(TEST_FOLDER).alias("file_path"))

@@ -12,7 +12,7 @@ from labelloom.numerics.views import PLAIN_PASS
 from labelloom.operators.heads import with_logits
 from labelloom.operators.pictures import extract_features
 from labelloom.plans.project import Project
-from labelloom.sources.model_store import Checkpoint, ModelStore, as_row, load_body, load_class_lists
+from labelloom.sources.model_store import ModelStore, as_row, load_body, load_class_lists
 from labelloom.sources.tables import append_rows, has_table
 
 
@@ -48,5 +48,5 @@ def publish_model(
     outputs = with_logits(_test_features(project, head, body, passes, seed), head)
     outputs = outputs.withColumns({"model_name": F.lit(name), "scored_at": F.localtimestamp()})
     append_rows(outputs, data_dir, "model_outputs")
-    append_rows(as_row(spark, Checkpoint(head)), data_dir, "model_heads")
+    append_rows(as_row(spark, head), data_dir, "model_heads")
     return project.outputs([name])

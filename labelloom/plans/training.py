@@ -13,25 +13,18 @@ from pyspark.sql import functions as F
 
 from labelloom.functions.scores import indexes_above
 from labelloom.functions.targets import distinct_ascending
-from labelloom.numerics.head import Head
+from labelloom.numerics.head import FEATURE_COUNT, Head
 from labelloom.operators import heads
 from labelloom.operators.classes import ClassSlice
 from labelloom.operators.labels import fold_by_image
 from labelloom.operators.regression import fit_least_squares
 from labelloom.operators.splits import split_images
-from labelloom.operators.training import Training, train, with_targets
-from labelloom.operators.validation import validator
+from labelloom.operators.training import MULTI_LABEL, Training, train, usual_trainer, with_targets
+from labelloom.operators.validation import multi_label_validator, single_label_validator
 from labelloom.plans.project import MULTI_LABEL_LIMIT, SINGLE_LABEL_LIMIT, Project
 from labelloom.session import fresh_folder, materialise
 from labelloom.sources.model_store import Checkpoint, ModelStore, load_head
 
-FEATURE_COUNT = 32
-
-
-def _blank_head(project: Project, name: str, class_slice: ClassSlice, activation: str, features: int) -> Head:
-    codes = tuple(project.slice_classes(class_slice))
-    return Head(name, class_slice.cls_type, activation, codes, np.zeros((features + 1, len(codes) + 1), np.float32))
-
 
 def _store(spark: SparkSession, output_dir: str | None, head: Head, run: str) -> ModelStore:
     return ModelStore(spark, f"{output_dir or fresh_folder(spark, 'models')}/{head.name}/{run}")
@@ -51,7 +44,10 @@ def _fit(
     project: Project, head: Head, fitted: DataFrame, held_out: DataFrame, store: ModelStore, training: Training
 ) -> Head:
     weights = project.class_weights(head) if training.weigh_classes else None
-    validate = validator(held_out, head.activation, training.positive_weight, weights)
+    if usual_trainer(head) == MULTI_LABEL:
+        validate = multi_label_validator(held_out, training.positive_weight, weights)
+    else:
+        validate = single_label_validator(held_out, weights)
     return train(head, with_targets(fitted, head, training.seed), validate, store, training, weights)
 
 
@@ -70,7 +66,7 @@ def train_multi_label_head(
     `predicted_idx` holds the classes that the saved head scores above 0.5.
     """
     project = Project(spark, data_dir, prepared_dir)
-    head = _blank_head(project, "multi_label_head", class_slice, "sigmoid", feature_count)
+    head = project.blank_head("multi_label_head", class_slice, "sigmoid", feature_count)
     fitted, held_out = _multi_label_sets(project, head)
     head = _fit(project, head, fitted, held_out, _store(spark, output_dir, head, class_slice.name), training)
     return heads.with_head_scores(held_out, head).select(
@@ -94,7 +90,7 @@ def train_single_label_head(
 ) -> DataFrame:
     """Train a softmax head on stored features with one label per image, and rank classes for the held-out images."""
     project = Project(spark, data_dir, prepared_dir)
-    head = _blank_head(project, "single_label_head", class_slice, "softmax", feature_count)
+    head = project.blank_head("single_label_head", class_slice, "softmax", feature_count)
     images = project.examples(project.index_of(head.classes), max_labels).where("size(label_idx) > 0")
     fitted, held_out = _feature_sets(project, images, head)
     head = _fit(project, head, fitted, held_out, _store(spark, output_dir, head, class_slice.name), training)
@@ -117,7 +113,7 @@ def train_tuning_head(
     The tuning images serve only to choose the checkpoint and its threshold.
     """
     project = Project(spark, data_dir, prepared_dir)
-    head = _blank_head(project, "tuning_head", class_slice, "sigmoid", feature_count)
+    head = project.blank_head("tuning_head", class_slice, "sigmoid", feature_count)
     fitted, _ = _multi_label_sets(project, head)
     tuning = materialise(project.with_features(project.tuning_images(head.classes), head))
     head = _fit(project, head, fitted, tuning, _store(spark, output_dir, head, class_slice.name), training)

@@ -13,11 +13,15 @@ from labelloom.operators.training_log import save_decisions
 from labelloom.operators.validation import (
     MULTI_LABEL_BATCH,
     SINGLE_LABEL_BATCH,
+    class_threshold_report,
     multi_label_report,
     single_label_report,
 )
 from labelloom.plans.project import MULTI_LABEL_LIMIT, SINGLE_LABEL_LIMIT, Project, stack
+from labelloom.session import fresh_folder
 from labelloom.sources.model_store import load_head
+from labelloom.sources.storage import report
+from labelloom.sources.tables import write_table
 
 
 def _weighted_outputs(project: Project) -> DataFrame:
@@ -79,6 +83,32 @@ def validate_multi_label(
     return multi_label_report(images, head, batch_size, positive_weight, weights)
 
 
+def validate_with_class_thresholds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "net_full",
+    activation: str = "softmax",
+    batch_size: int = MULTI_LABEL_BATCH,
+    positive_weight: float = POSITIVE_WEIGHT,
+    weigh_classes: bool = False,
+    prepared_dir: str | None = None,
+) -> DataFrame:
+    """Validate a head with one tuned threshold per class: losses, thresholds and the F2 on the held-out images.
+
+    Classes are tuned in model order, so the last `f2_after` is the validation's score. The rows are stored as
+    `class_thresholds`, and the report tells how many sweeps the search took.
+    """
+    project, output_dir = Project(spark, data_dir, prepared_dir, activation), output_dir or fresh_folder(spark, "tuned")
+    head = load_head(project["model_heads"], model)
+    images = project.held_out_images(head, MULTI_LABEL_LIMIT)
+    weights = project.class_weights(head) if weigh_classes else None
+    rows, tuned = class_threshold_report(images, head, batch_size, positive_weight, weights)
+    report(spark, output_dir, model=model, **(tuned.summary() if tuned else {}))
+    return write_table(rows.coalesce(1), f"{output_dir}/class_thresholds")
+
+
 def validate_on_tuning(
     spark: SparkSession,
     data_dir: str,

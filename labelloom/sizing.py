@@ -1,5 +1,7 @@
 """Size checks behind every broadcast, and parallelism for compute-heavy stages."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, work: int, per_task: int) -> int:
+    """How many tasks, in full waves over all cores, leave each at most `per_task` of some evenly dealt `work`."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(work / (cores * per_task)))
+
+
 def stored_bytes(table: DataFrame) -> int:
     """Spark's size statistic for `table`: the length of its files, or a huge number if that is unknown."""
     return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -1,35 +1,68 @@
 """Saved models: rows of the `model_heads` table, checkpoints of training runs, and exported network bodies."""
 
+import hashlib
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime, timezone
+from types import MappingProxyType
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelloom.numerics.batches import to_matrix
-from labelloom.numerics.head import MAX_MODEL_BYTES, Head
+from labelloom.numerics.head import MAX_MODEL_BYTES, Head, class_blocks
+from labelloom.session import in_parallel
 from labelloom.sources.storage import MARK_SUCCESS, Folder
 from labelloom.sources.tables import arrow_schema, schema_of, table_path
 
-CHECKPOINT_SCHEMA = f"""{schema_of("model_heads")}, threshold double, optimiser_state array<array<double>>,
-    history array<struct<iteration: int, val_loss: double, threshold: double, score: double, always_save: boolean,
-                         saved: boolean, best_score: double, logged_at: timestamp_ntz>>"""
+CHECKPOINT_SCHEMA = f"""{schema_of("model_heads")}, block int, threshold double,
+    history array<struct<iteration: int, epoch: int, step: int, val_loss: double, threshold: double, score: double,
+                         figures: map<string, double>, trainer: string, always_save: boolean, saved: boolean,
+                         best_score: double, logged_at: timestamp_ntz>>"""
+PER_CLASS_COLUMNS = ("classes", "weights", "bias", "thresholds")
+LOG_SCHEMA = f"{schema_of('validation_log')}, epoch int, threshold double, figures map<string, double>"
+OPTIMISER_SCHEMA = "block int, values binary, slot int"
+
+# Parquet otherwise looks at its buffers only every hundred rows, which is too late for rows of megabytes.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20), **MARK_SUCCESS}
+BYTES_PER_TASK = 32 << 20
 
 # Maps N x 3 x size x size network input to N x features.
 Body = Callable[[np.ndarray], np.ndarray]
 
 
+class Progress(NamedTuple):
+    """How far a run is: `iteration` steps in all, of which `step` belong to the present `epoch`."""
+
+    iteration: int = 0
+    epoch: int = 0
+    step: int = 0
+
+
+class Outcome(NamedTuple):
+    """What a validation finds. The `score` decides on saving, and further `figures` are only logged."""
+
+    val_loss: float | None
+    threshold: float
+    score: float
+    figures: Mapping[str, float | None] = MappingProxyType({})
+
+
 class Validation(NamedTuple):
-    """One validation of a run, after `iteration` steps. If it is `saved`, its head became the run's best."""
+    """One validation of a run. If it is `saved`, its head became the run's best."""
 
     iteration: int
+    epoch: int
+    step: int
     val_loss: float | None
     threshold: float
     score: float
+    figures: dict[str, float | None]
+    trainer: str
     always_save: bool
     saved: bool
     best_score: float
@@ -37,21 +70,31 @@ class Validation(NamedTuple):
 
     @classmethod
     def after(
-        cls, history: Sequence["Validation"], iteration: int, loss: float, threshold: float, score: float, always: bool
+        cls, history: Sequence["Validation"], progress: Progress, outcome: Outcome, trainer: str, always: bool
     ) -> "Validation":
         """The next entry of `history`. The first sets the score to beat, and only a higher one beats it."""
-        saved = bool(history) and (always or score > history[-1].best_score)
-        best = score if saved or not history else history[-1].best_score
+        saved = bool(history) and (always or outcome.score > history[-1].best_score)
+        best = outcome.score if saved or not history else history[-1].best_score
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        return cls(iteration, loss, threshold, score, always, saved, best, now)
+        return cls(*progress, *outcome._replace(figures=dict(outcome.figures)), trainer, always, saved, best, now)
+
+    @property
+    def progress(self) -> Progress:
+        """How far the run was."""
+        return Progress(self.iteration, self.epoch, self.step)
+
+    def describe(self) -> str:
+        """A line for the log."""
+        figures = {"score": self.score, "val_loss": self.val_loss, "threshold": self.threshold, **self.figures}
+        listed = ", ".join(f"{name} {value:.4f}" for name, value in figures.items() if value is not None)
+        return f"epoch {self.epoch}, step {self.step}: {listed}{', saved' * self.saved}"
 
 
 class Checkpoint(NamedTuple):
-    """A head, every validation up to its own, and what the optimiser needs to go on from it."""
+    """A head, and every validation up to its own."""
 
     head: Head
     history: Sequence[Validation] = ()
-    optimiser_state: np.ndarray = np.zeros((1, 0))
 
 
 def _require_models(wanted: Sequence[str], found: Sequence[str]) -> None:
@@ -69,114 +112,196 @@ def load_class_lists(heads: DataFrame, models: Sequence[str] | None = None) -> d
     return {name: found[name] for name in models}
 
 
-def _head_of(row: pa.StructScalar, **settings) -> Head:
-    count_weights = row["count_weights"].values.to_numpy()
-    weights = row["weights"].values.flatten().to_numpy().reshape(-1, len(count_weights))
-    bias = np.append(row["bias"].values.to_numpy(), np.float32(row["count_bias"].as_py()))
-    layer = np.vstack([np.vstack([weights, count_weights]).T, bias])
-    names = (row[column].as_py() for column in ("model_name", "cls_type", "activation"))
-    return Head(*names, tuple(row["classes"].as_py()), layer, **settings)
+def _head_of(blocks: pa.Table, **settings) -> Head:
+    """The head whose classes are those of some rows in the layout of `model_heads`, in their order."""
+    first = blocks.drop_columns(list(PER_CLASS_COLUMNS)).slice(0, 1).to_pylist()[0]
+    classes, weights, bias = (pc.list_flatten(blocks[name], recursive=True) for name in ("classes", "weights", "bias"))
+    layer = np.empty((len(first["count_weights"]) + 1, len(classes) + 1), np.float32)
+    layer[:-1, :-1] = weights.to_numpy().reshape(len(classes), len(layer) - 1).T
+    layer[-1, :-1], layer[:, -1] = bias.to_numpy(), [*first["count_weights"], first["count_bias"]]
+    names = (first[column] for column in ("model_name", "cls_type", "activation"))
+    return Head(*names, tuple(classes.to_pylist()), layer, **settings)
+
+
+def _history_of(blocks: pa.Table) -> list[Validation]:
+    entries = pc.list_flatten(blocks["history"][:1]).to_pylist()
+    return [Validation(**entry | {"figures": dict(entry["figures"])}) for entry in entries]
+
+
+def _head_columns(head: Head) -> Callable[[slice, np.ndarray], dict]:
+    """What makes the columns of `model_heads` for some of a head's classes. It holds no reference to the layer."""
+    names = {"model_name": head.name, "cls_type": head.cls_type, "activation": head.activation}
+    classes, threshold = head.classes, head.threshold
+
+    def columns_of(own: slice, layer: np.ndarray) -> dict:
+        outputs, count = layer[:, :-1][:, own].T.astype(np.float32, order="C"), layer[:, -1].astype(np.float32)
+        per_class = classes[own], list(outputs[:, :-1]), outputs[:, -1].copy(), [threshold] * len(outputs)
+        return dict(zip(PER_CLASS_COLUMNS, per_class), **names, count_weights=count[:-1], count_bias=count[-1])
+
+    return columns_of
 
 
 def _small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, arrow_schema(schema)), schema).coalesce(1)
 
 
-def as_row(spark: SparkSession, checkpoint: Checkpoint) -> DataFrame:
-    """A checkpoint as one row: the columns of `model_heads`, then the state of its run."""
-    head, layer = checkpoint.head, checkpoint.head.layer.astype(np.float32)
-    row = {
-        "model_name": head.name,
-        "cls_type": head.cls_type,
-        "activation": head.activation,
-        "classes": head.classes,
-        "weights": list(np.ascontiguousarray(layer[:-1, :-1].T)),
-        "bias": layer[-1, :-1].copy(),
-        "count_weights": layer[:-1, -1].copy(),
-        "count_bias": layer[-1, -1],
-        "thresholds": [head.threshold] * len(head.classes),
-        "threshold": head.threshold,
-        "optimiser_state": list(checkpoint.optimiser_state),
-        "history": [validation._asdict() for validation in checkpoint.history],
-    }
-    return _small_table(spark, [row], CHECKPOINT_SCHEMA)
+def rows_by_block(
+    spark: SparkSession, layer: np.ndarray, row_of: Callable[[int, slice, np.ndarray], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """The row that `row_of` makes of the number and the columns of each class block of a head's `layer`."""
+    blocks = class_blocks(layer.shape)
+    if len(blocks) == 1:
+        return spark.createDataFrame(pa.table(row_of(0, blocks[0], layer)), schema).coalesce(1)
+    shared = spark.sparkContext.broadcast(layer)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (row_of(block, blocks[block], shared.value) for batch in batches for block in batch["id"].to_pylist())
+
+    return spark.range(len(blocks), numPartitions=layer.nbytes // BYTES_PER_TASK + 1).mapInArrow(cut, schema)
+
+
+def as_row(spark: SparkSession, head: Head) -> DataFrame:
+    """A head as one row of `model_heads`."""
+    return _small_table(spark, [_head_columns(head)(slice(None), head.layer)], schema_of("model_heads"))
 
 
 def load_head(heads: DataFrame, model: str) -> Head:
     """The head of `model` from a table in the layout of `model_heads`. An unknown model is refused."""
     rows = heads.where(F.col("model_name") == model).toArrow()
     _require_models([model], rows["model_name"].to_pylist())
-    return _head_of(rows.to_struct_array()[0])
+    return _head_of(rows.slice(0, 1))
 
 
-def load_body(bodies: DataFrame, name: str) -> Callable[[], Body]:
-    """What a task calls to open the ONNX body `name` of `network_bodies`. Feature maps are pooled to their means."""
-    fitting = F.when(F.octet_length("onnx") <= MAX_MODEL_BYTES, F.col("onnx"))
-    row = bodies.where(F.col("body_name") == name).select(fitting).first()
-    if row is None or row[0] is None:
-        raise ValueError(f"unknown body {name}" if row is None else f"body {name} is too large to send to every task")
-    exported = bodies.sparkSession.sparkContext.broadcast(bytes(row[0]))
+class SavedBody(NamedTuple):
+    """An ONNX body on its way to the tasks, which call it to open it. Its `digest` changes with any weight."""
+
+    name: str
+    digest: str
+    exported: Broadcast
 
-    def open_body() -> Body:
+    def __call__(self) -> Body:
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(exported.value, options)
+        session = onnxruntime.InferenceSession(self.exported.value, options)
+        entrance = session.get_inputs()[0]
 
         def pooled_features(pictures: np.ndarray) -> np.ndarray:
-            maps = session.run(None, {session.get_inputs()[0].name: pictures})[0]
+            runs = pictures[:, None] if entrance.shape[:1] == [1] else [pictures]
+            maps = np.concatenate([session.run(None, {entrance.name: run})[0] for run in runs])
             return maps.reshape(*maps.shape[:2], -1).mean(axis=2)
 
         return pooled_features
 
-    return open_body
+
+def load_body(bodies: DataFrame, name: str) -> SavedBody:
+    """The body `name` of `network_bodies`, whose feature maps are pooled to their means. An unknown one is refused."""
+    fitting = F.when(F.octet_length("onnx") <= MAX_MODEL_BYTES, F.col("onnx"))
+    row = bodies.where(F.col("body_name") == name).select(fitting).first()
+    if row is None or row[0] is None:
+        raise ValueError(f"unknown body {name}" if row is None else f"body {name} is too large to send to every task")
+    exported = bytes(row[0])
+    return SavedBody(name, hashlib.sha256(exported).hexdigest(), bodies.sparkSession.sparkContext.broadcast(exported))
 
 
 class ModelStore:
-    """The folder of one training run: a one-row table per validation, and the run's `validation_log` table."""
+    """The folder of one training run: a table per validation, the optimiser's state, and the `validation_log` table.
+
+    Heads and state have a row per class block, so no row grows with the width of the head. A head's rows are in the
+    layout of `model_heads`, each for its own classes.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self._folder = Folder(spark, path)
+        self._own_state: str | None = None
 
-    def save(self, checkpoint: Checkpoint) -> None:
-        """Add a checkpoint, and write the log anew from its history, so that no stop can double a row."""
-        head, history = checkpoint.head, checkpoint.history
-        trainer = "multi_label" if head.activation == "sigmoid" else "single_label"
-        run = {"run_id": zlib.crc32(self._folder.path.encode()), "trainer": trainer}
-        log = _small_table(self._spark, [run | entry._asdict() for entry in history], schema_of("validation_log"))
-        writer = as_row(self._spark, checkpoint).write.mode("overwrite").options(**MARK_SUCCESS)
-        log.write.mode("overwrite").parquet(table_path(self._folder.path, "validation_log"))
-        writer.parquet(f"{self._folder.path}/{self._name(history[-1].iteration if history else 0)}")
+    def save(self, checkpoint: Checkpoint, optimiser_state: DataFrame | None = None) -> None:
+        """Add a checkpoint, and write the log anew from its history, so that no stop can double a row.
+
+        The head is written last and completes the checkpoint. The state that this run saved before is then discarded.
+        """
+        head, history = checkpoint.head, [entry._asdict() for entry in checkpoint.history]
+        iteration, root = history[-1]["iteration"] if history else 0, self._folder.path
+        run, state_name = {"run_id": zlib.crc32(root.encode())}, self._name(iteration, "optimiser")
+        log = _small_table(self.spark, [run | entry for entry in history], LOG_SCHEMA)
+        writes = [lambda: log.write.mode("overwrite").parquet(table_path(root, "validation_log"))]
+        if optimiser_state is not None:
+            writes.append(lambda: self._write(optimiser_state, state_name))
+        in_parallel(self.spark, *writes)
+
+        columns_of, layout = _head_columns(head), arrow_schema(CHECKPOINT_SCHEMA)
+        common = {"threshold": head.threshold, "history": history}
+
+        def row_of(block: int, own: slice, layer: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{"block": block, **columns_of(own, layer), **common}], layout)
+
+        self._write(rows_by_block(self.spark, head.layer, row_of, CHECKPOINT_SCHEMA), self._name(iteration))
+        if self._own_state not in (None, state_name):
+            self._folder.discard(self._own_state)
+        self._own_state = None if optimiser_state is None else state_name
 
     def checkpoints(self) -> DataFrame:
-        """Every completely written checkpoint."""
-        return self._read(self._folder.finished_writes("step-*"))
+        """Every completely written checkpoint as one row, which holds its whole head."""
+        blocks = self._read(self._folder.finished_writes("step-*"))
+        common = [name for name in blocks.columns if name not in ("block", *PER_CLASS_COLUMNS)]
+        in_order = F.sort_array(F.collect_list(F.struct("block", *PER_CLASS_COLUMNS)))
+        return blocks.groupBy(F.try_element_at("history", F.lit(-1))["iteration"].alias("iteration")).agg(
+            *(F.flatten(in_order[name]).alias(name) for name in PER_CLASS_COLUMNS),
+            *(F.any_value(name).alias(name) for name in common),
+        )
 
     def latest(self) -> Checkpoint | None:
         """The last completely written checkpoint, if any."""
         saved = self._folder.finished_writes("step-*")
         return self._load(saved[-1]) if saved else None
 
+    def history(self) -> list[Validation]:
+        """Every validation so far. No head is read."""
+        last = self._read(self._folder.finished_writes("step-*")[-1:]).where("block = 0").select("history")
+        return _history_of(last.toArrow())
+
+    def optimiser_state(self, iteration: int) -> DataFrame:
+        """The state that was saved with the latest checkpoint, that of `iteration`. It is kept from now on."""
+        self._own_state = None
+        path = f"{self._folder.path}/{self._name(iteration, 'optimiser')}"
+        return self.spark.read.schema(OPTIMISER_SCHEMA).parquet(path)
+
     def best(self) -> Head:
         """The head to predict with: the last saved one, or else the first. A store without checkpoints is refused."""
-        last = self.latest()
-        if last is None:
-            raise ValueError(f"{self._folder.path} holds no saved model")
-        if not last.history or last.history[-1].saved:
-            return last.head
-        return self._load(self._name(max(entry.iteration * entry.saved for entry in last.history))).head
+        return self._load(self._best_name()).head
+
+    def best_by_class(self) -> DataFrame:
+        """The head of `best` as a row per class, with the count output and its `validation`; none without a head."""
+        blocks = self._read([self._best_name()] if self._folder.finished_writes("step-*") else [])
+        width = blocks.agg(F.max(F.size("classes"))).first()[0] or 0
+        classes = F.posexplode(F.arrays_zip("classes", "weights", "bias")).alias("place", "own")
+        return blocks.select("*", classes).select(
+            F.col("own.classes").alias("label_code"),
+            (F.col("block") * width + F.col("place")).alias("class_idx"),
+            "own.weights",
+            "own.bias",
+            "count_weights",
+            "count_bias",
+            F.try_element_at("history", F.lit(-1)).alias("validation"),
+        )
 
     @staticmethod
-    def _name(iteration: int) -> str:
-        return f"step-{iteration:06d}"
+    def _name(iteration: int, kind: str = "step") -> str:
+        return f"{kind}-{iteration:06d}"
+
+    def _best_name(self) -> str:
+        if not self._folder.finished_writes("step-*"):
+            raise ValueError(f"{self._folder.path} holds no saved model")
+        return self._name(max((entry.iteration for entry in self.history() if entry.saved), default=0))
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").options(**LARGE_ROWS).parquet(f"{self._folder.path}/{name}")
 
     def _read(self, names: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(CHECKPOINT_SCHEMA).parquet(*(f"{self._folder.path}/{name}" for name in names))
+        return self.spark.read.schema(CHECKPOINT_SCHEMA).parquet(*(f"{self._folder.path}/{name}" for name in names))
 
     def _load(self, name: str) -> Checkpoint:
-        row = self._read([name]).toArrow().to_struct_array()[0]
-        head = _head_of(row, threshold=row["threshold"].as_py())
-        history = [Validation(**entry) for entry in row["history"].as_py()]
-        return Checkpoint(head, history, to_matrix(row["optimiser_state"].values))
+        blocks = self._read([name]).toArrow().sort_by("block")
+        return Checkpoint(_head_of(blocks, threshold=blocks["threshold"][0].as_py()), _history_of(blocks))

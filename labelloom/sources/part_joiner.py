@@ -1,77 +1,50 @@
-"""Joining the parts that Spark wrote into single files, on executors and on any file system that Hadoop reaches.
+"""Joining parts that many tasks wrote into single files, on executors and on any file system that Hadoop reaches.
 
-`PartJoiner.java` copies the bytes. The compiler that ships with Spark builds it on first use.
+`PartJoiner.java` copies the bytes.
 """
 
-import io
 import re
-import threading
-import zipfile
 from collections import defaultdict
-from functools import lru_cache
-from importlib.resources import files
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from labelloom.session import fresh_folder
+from labelloom.sources.java_functions import java_function
 from labelloom.sources.storage import Folder
 
-FUNCTION = "labelloom_join_parts"
 
-_registering = threading.Lock()
+def join_files(
+    spark: SparkSession, folder: Folder, headers: Mapping[str, bytes], parts: Mapping[str, Sequence[str]]
+) -> dict[str, str]:
+    """In each subfolder that has one of `headers`, make a new file of that header and the files named in `parts`.
+
+    Each file is one task that only streams bytes. Returns each subfolder's new file, relative to `folder`.
+    """
+    if not headers:
+        return {}
+    join = java_function(spark, "PartJoiner", "string", opens_files=True)
+    names = ["\n".join(parts.get(parent, ())) for parent in headers]
+    listed = pa.table({"parent": list(headers), "header": list(headers.values()), "parts": names})
+    joined = join(F.concat(F.lit(f"{folder.path}/"), "parent"), "header", "parts")
+    tasks = spark.createDataFrame(listed).repartitionByRange(len(headers), "parent")
+    return {parent: f"{parent}/{name}" for parent, name in tasks.select("parent", joined).collect()}
 
 
 def join_parts(spark: SparkSession, folder: Folder, parts: list[str], header: str) -> list[str]:
-    """Join the `parts` of each subfolder, in the order of their numbers, into a new file that starts with `header`.
+    """Join the `parts` that Spark wrote to each subfolder, in order, into a new file that starts with `header`.
 
-    Each file is one task that only streams bytes. Paths are relative to `folder`, also those of the new files returned.
+    Paths are relative to `folder`, also those of the new files returned.
     """
     names = defaultdict(list)
     for part in parts:
         parent, _, name = part.rpartition("/")
         names[parent].append(name)
-    if not names:
-        return []
-    with _registering:
-        _register(spark)
-    listed = pa.table({"parent": list(names), "parts": ["\n".join(sorted(own, key=_place)) for own in names.values()]})
-    joined = F.call_function(FUNCTION, F.concat(F.lit(f"{folder.path}/"), "parent"), F.lit(header), "parts")
-    tasks = spark.createDataFrame(listed).repartitionByRange(len(names), "parent")
-    return [f"{parent}/{name}" for parent, name in tasks.select("parent", joined).collect()]
+    ordered = {parent: sorted(own, key=_place) for parent, own in names.items()}
+    return list(join_files(spark, folder, dict.fromkeys(names, header.encode()), ordered).values())
 
 
 def _place(name: str) -> tuple[int, ...]:
     """A part's task and its number within the task. As text they would sort wrongly once they outgrow their padding."""
     return tuple(map(int, re.match(r"part-(\d+)-.*[.-]c(\d+)\.", name).groups()))
-
-
-def _register(spark: SparkSession) -> None:
-    """Offer the function with the session's present file system settings and credentials."""
-    session, joiner = spark._jsparkSession, _joiner_class(spark).newInstance()
-    serialisable = getattr(spark._jvm, "org.apache.spark.util.SerializableConfiguration")
-    joiner.configure(serialisable(session.sessionState().newHadoopConf()))
-    session.udf().register(FUNCTION, joiner, session.parseDataType(StringType().json()))
-
-
-@lru_cache(maxsize=1)
-def _compiler(gateway):
-    """The source, compiled once per JVM: Py4J remembers methods by class name, and would mix up two builds."""
-    compiler = getattr(gateway.jvm, "org.codehaus.janino.SimpleCompiler")()
-    compiler.cook(files(__package__).joinpath("PartJoiner.java").read_text())
-    return compiler
-
-
-@lru_cache(maxsize=1)
-def _joiner_class(spark: SparkSession):
-    compiler = _compiler(spark.sparkContext._gateway)
-    archive, folder = io.BytesIO(), Folder(spark, fresh_folder(spark, "joiner"))
-    with zipfile.ZipFile(archive, "w") as jar:
-        for name, code in compiler.getBytecodes().items():
-            jar.writestr(name.replace(".", "/") + ".class", code)
-    name = folder.path.rpartition("/")[2] + ".jar"
-    folder.write_file(name, archive.getvalue())
-    spark._jsc.addJar(f"{folder.uri}/{name}")
-    return compiler.getClassLoader().loadClass("labelloom.PartJoiner")

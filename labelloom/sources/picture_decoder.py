@@ -1,50 +1,28 @@
 """Decoding picture files with the JVM's native readers, which every executor has.
 
-Spark's `image` source uses the same readers but cannot take a column. `PictureDecoder.java` offers them as a SQL
-function. The compiler that ships with Spark builds it on first use, so there is nothing to build or install.
+Spark's `image` source uses the same readers, but cannot take a column and holds all of a picture's pixels at once.
+`PictureDecoder.java` offers them as a SQL function that works strip by strip.
 """
 
-import io
-import threading
-import zipfile
-from importlib.resources import files
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from labelloom.session import fresh_folder
-from labelloom.sources.storage import Folder
 
-FUNCTION = "labelloom_decode_picture"
-DECODED = "fault string, width int, height int, means array<double>, squares array<double>, rgb binary"
+from labelloom.sources.java_functions import java_function
 
-_registering = threading.Lock()
+DECODED = "fault string, width int, height int, means array<double>, squares array<double>, rgb_width int, rgb binary"
+STRIP_PIXELS = 1 << 25
+MAX_RGB_SIDE = 4096
 
 
-def decode_pictures(rows: DataFrame) -> DataFrame:
+def decode_pictures(rows: DataFrame, max_side: int = MAX_RGB_SIDE, strip_pixels: int = STRIP_PIXELS) -> DataFrame:
     """Replace `content` by the picture's size, its channels' means and mean squares, and its `rgb` bytes, row by row.
 
+    A picture of any size is decoded, `strip_pixels` at a time, and every pixel counts in the means. In `rgb`, whose
+    rows hold `rgb_width` pixels, a side longer than `max_side` is averaged down to that length; 0 asks for no pixels.
+
     All are null if there is a `fault`: 'unreadable' for what is no complete picture, and 'unsupported' for the rare
-    kinds of JPEG that the JVM lacks (arithmetic, lossless, 12-bit) and for pictures of over 2^27 pixels.
-    Works on streams too.
+    kinds of JPEG that the JVM lacks (arithmetic, lossless, 12-bit, CMYK). Works on streams too.
     """
-    with _registering:
-        if not rows.sparkSession.catalog.functionExists(FUNCTION):
-            _register(rows.sparkSession)
-    return rows.select("*", F.inline(F.array(F.call_function(FUNCTION, "content")))).drop("content")
-
-
-def _register(spark: SparkSession) -> None:
-    compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
-    compiler.cook(files(__package__).joinpath("PictureDecoder.java").read_text())
-    archive, folder = io.BytesIO(), Folder(spark, fresh_folder(spark, "decoder"))
-    with zipfile.ZipFile(archive, "w") as jar:
-        for name, code in compiler.getBytecodes().items():
-            jar.writestr(name.replace(".", "/") + ".class", code)
-    name = folder.path.rpartition("/")[2] + ".jar"
-    folder.write_file(name, archive.getvalue())
-    spark._jsc.addJar(f"{folder.uri}/{name}")
-    decoder = compiler.getClassLoader().loadClass("labelloom.PictureDecoder").newInstance()
-    session = spark._jsparkSession
-    session.udf().register(FUNCTION, decoder, session.parseDataType(StructType.fromDDL(DECODED).json()))
+    decode = java_function(rows.sparkSession, "PictureDecoder", DECODED)
+    decoded = decode("content", F.lit(max_side), F.lit(strip_pixels))
+    return rows.drop("fault").select("*", F.inline(F.array(decoded))).drop("content")

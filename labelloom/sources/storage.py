@@ -31,6 +31,11 @@ class Folder:
         """The full address, in which a path without a scheme lies on the cluster's default file system."""
         return self._files.makeQualified(self._path_type(self.path)).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The same address without percent signs for special characters, as Spark takes paths."""
+        return self._files.makeQualified(self._path_type(self.path)).toString()
+
     def _entry(self, name: str):
         return self._path_type(f"{self.path}/{name}")
 
@@ -48,6 +53,11 @@ class Folder:
         matches = self._files.globStatus(self._entry(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside, sorted."""
+        entries = self._files.listStatus(self._path_type(self.path))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def finished_writes(self, pattern: str) -> list[str]:
         """The subfolders that match a glob pattern and that Spark wrote to the end, sorted."""
         return [path.split("/")[0] for path in self.find(f"{pattern}/{SUCCESS_MARKER}")]
@@ -73,6 +83,7 @@ class Folder:
         options[0] = rename.OVERWRITE
         contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
         context = contexts.getFileContext(self._files.getUri(), self._files.getConf())
+        self._files.mkdirs(self._entry(name).getParent())
         context.rename(self._entry(staged), self._entry(name), options)
 
     @contextmanager

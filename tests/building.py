@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from labelloom.numerics.views import COLOUR_CHANGES, View
 from labelloom.operators.labels import BLOCKED_IMAGE_IDS
 from labelloom.sources.tables import COLUMNS, arrow_schema, schema_of, table_path
 
@@ -86,6 +87,30 @@ def encode_jpeg(spark: SparkSession, pixels: np.ndarray, progressive: bool = Fal
     return bytes(output.toByteArray())
 
 
+def flat_jpeg(width: int, height: int, first_steps: Sequence[int] = (0,)) -> bytes:
+    """A JPEG of any size and one colour, spelled out by hand. Each channel is 128, or 64 or 192 for a step of -1 or 1.
+
+    Its Huffman codes are 0 for "no change" and 10 for a ten-bit change of level, and 0 for "end of block".
+    """
+
+    def segment(marker: int, *content: int) -> bytes:
+        return bytes([0xFF, marker, *divmod(len(content) + 2, 256), *content])
+
+    channels = range(1, len(first_steps) + 1)
+    size = (*divmod(height, 256), *divmod(width, 256))
+    header = [
+        segment(0xDB, 0, *[1] * 64),
+        segment(0xC0, 8, *size, len(channels), *(value for channel in channels for value in (channel, 0x11, 0))),
+        segment(0xC4, 0x00, 1, 1, *[0] * 14, 0, 10),
+        segment(0xC4, 0x10, 1, *[0] * 15, 0),
+        segment(0xDA, len(channels), *(value for channel in channels for value in (channel, 0)), 0, 63, 0),
+    ]
+    bits = "".join({0: "00", 1: "1010000000000", -1: "1001111111110"}[step] for step in first_steps).ljust(40, "0")
+    opening = int(bits, 2).to_bytes(5, "big").replace(b"\xff", b"\xff\x00")
+    unchanged = bytes(math.ceil(width / 8) * math.ceil(height / 8) * len(channels) // 4 + 1)
+    return b"".join([b"\xff\xd8", *header, opening, unchanged, b"\xff\xd9"])
+
+
 def _call_as(spark: SparkSession, public_class: str, target, name: str, *arguments) -> None:
     """Call a method through a public class, as the JVM hides the class of `target` itself."""
     lang = spark._jvm.java.lang
@@ -96,6 +121,12 @@ def _call_as(spark: SparkSession, public_class: str, target, name: str, *argumen
     method.invoke(target, values)
 
 
+def reported_view(row: dict) -> View:
+    """The view that a row's `crop`, `mirrored`, `jitter` and `jitter_order` describe."""
+    changes = {COLOUR_CHANGES[at]: row["jitter"][at] - (at < 3) for at in row["jitter_order"]}
+    return View(row["mirrored"], tuple(row["crop"]), changes)
+
+
 def relu_as_onnx() -> bytes:
     """A network body of a single ReLU, spelled out in protocol buffer fields. Its features are the channels' means."""
 

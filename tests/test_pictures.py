@@ -12,7 +12,7 @@ from labelloom.numerics import views
 from labelloom.plans import pictures
 from labelloom.plans.ingest import import_pictures
 from labelloom.sources.picture_decoder import decode_pictures
-from tests.building import NOON, encode_jpeg, frame, relu_as_onnx, write_tables
+from tests.building import NOON, encode_jpeg, flat_jpeg, frame, relu_as_onnx, reported_view, write_tables
 from tests.comparing import assert_same_table, rows_of, side_by_side, sql_rows
 
 MEANS, STDS = (np.reshape(values, (3, 1, 1)) for values in (views.CHANNEL_MEANS, views.CHANNEL_STDS))
@@ -120,6 +120,35 @@ def test_decoder_rejects_every_cut_and_survives_damage(spark):
     assert all(row.fault or len(row.rgb) == 3 * row.width * row.height for row in decode(spark, damaged))
 
 
+def test_strips_of_any_height_give_the_same_picture(spark, sound_files):
+    files = frame(spark, "content binary", [(content,) for content in sound_files.values()])
+    assert decode_pictures(files, strip_pixels=500).collect() == decode_pictures(files).collect()
+
+
+def test_long_sides_are_averaged_down_and_every_pixel_counts(spark):
+    noise = np.random.default_rng(3).integers(0, 256, (40, 70, 3))
+    files = frame(spark, "content binary", [(encode_jpeg(spark, noise),)])
+    whole, small = decode_pictures(files).first(), decode_pictures(files, max_side=10, strip_pixels=210).first()
+    assert small[:5] == whole[:5] and small.rgb_width == 10
+    cells = np.frombuffer(whole.rgb, np.uint8).reshape(10, 4, 10, 7, 3).mean(axis=(1, 3))
+    np.testing.assert_allclose(np.frombuffer(small.rgb, np.uint8).reshape(10, 10, 3), cells, atol=0.5)
+
+
+def test_a_picture_of_144_million_pixels_is_readable_and_a_cut_off_one_is_not(spark, tmp_path):
+    whole = flat_jpeg(12_000, 12_000, (0, -1, 1))
+    files = {"whole": whole, "cut": whole[:-999], "stub": whole[:999]}
+    data_dir = write_tables(tmp_path, image_files=[(f"train/{name}.jpg", NOON, own) for name, own in files.items()])
+    decoded, (augmented,) = side_by_side(
+        pictures.decode_images(spark, data_dir).collect, pictures.augment_train_images(spark, data_dir).collect
+    )
+    assert {row.image_id: row[3:] for row in decoded} == {
+        "whole": (True, 12_000, 12_000, 218, 104, 15),
+        **dict.fromkeys(["cut", "stub"], (False, None, None, None, None, None)),
+    }
+    expected = views.Renderer(4)(np.array([[[218, 104, 15]]]), reported_view(augmented.asDict()))
+    assert augmented.pixels == pytest.approx(expected.ravel(), abs=1e-4)
+
+
 def test_decode_images(spark, data_dir, true_pixels):
     rows = {row.file_path: row for row in pictures.decode_images(spark, data_dir).collect()}
     for path, pixels in true_pixels.items():
@@ -229,10 +258,15 @@ def test_picture_folders_are_imported_whole(spark, tmp_path):
 
 def test_a_saved_body_scores_every_picture_and_pass(spark, data_dir, true_pixels):
     rows = pictures.score_images_with_network(spark, data_dir, body="relu", model="colours").collect()
-    scored = sorted((f"{row.folder}/{row.image_id}.jpg", row.tta_pass) for row in rows)
+    scored = sorted((row.file_path, row.tta_pass) for row in rows)
     assert scored == [(path, tta_pass) for path in sorted(true_pixels) for tta_pass in range(4)]
     for row in rows:
-        pixels = true_pixels[f"{row.folder}/{row.image_id}.jpg"]
+        pixels = true_pixels[row.file_path]
+        assert row.file_path.endswith(f"/{row.image_id}.jpg")
+        assert [value is None for value in row[3:7]] == [row.tta_pass < 2] * 4
+        if row.tta_pass >= 2:
+            pooled = views.Renderer(256)(pixels, reported_view(row.asDict())).clip(0).mean(axis=(1, 2))
+            assert row.features == pytest.approx(pooled, abs=1e-4)
         if row.tta_pass < 2 and max(pixels.shape) <= 256:
             pooled = resized_and_normalised(pixels, 256).clip(0).mean(axis=(1, 2))
             assert row.features == pytest.approx(pooled, abs=1e-4)

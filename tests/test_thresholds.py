@@ -1,5 +1,7 @@
 """Threshold searches against trying every threshold."""
 
+import json
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from labelloom.operators import evaluation
 from labelloom.operators.class_thresholds import tune_class_thresholds
 from labelloom.plans.common_sql import MODELS
 from labelloom.plans.evaluation import per_class_thresholds
+from labelloom.plans.validation import validate_multi_label, validate_with_class_thresholds
 from tests.building import frame
 from tests.comparing import mean_f2, sql_rows
 
@@ -66,3 +69,44 @@ def test_class_threshold_job(spark, awkward_dir, empty_dir):
     assert [row[:3] for row in rows] == [(place, f"/c/00{place}", value) for place, value in enumerate(thresholds)]
     assert [row.f2_after for row in rows] == pytest.approx(trace, abs=1e-12)
     assert per_class_thresholds(spark, empty_dir).isEmpty()
+
+
+def search_densely(scores, truth):
+    thresholds, trace = np.full(scores.shape[1], 0.15), []
+    tried = np.append(0.15, np.arange(1, 982, 10) / 1000)
+    predicted, hits, actual = (scores > 0.15).sum(axis=1), ((scores > 0.15) & truth).sum(axis=1), truth.sum(axis=1)
+    for place, (own, true) in enumerate(zip(scores.T, truth.T)):
+        added = (own > tried[:, None]).astype(int) - (own > 0.15)
+        f2 = (5 * (hits + added * true) / np.maximum(4 * actual + predicted + added, 1)).mean(axis=1)
+        best = 1 + np.argmax(f2[1:] >= f2[1:].max() - 1e-12)
+        best *= f2[best] > f2[0] + 1e-12
+        thresholds[place], predicted, hits = tried[best], predicted + added[best], hits + added[best] * true
+        trace.append(f2[best])
+    return thresholds.tolist(), trace
+
+
+@pytest.mark.parametrize(("folder", "activation"), [("sample_dir", "softmax"), ("awkward_dir", "sigmoid")])
+def test_validation_tunes_every_class_of_the_full_model(spark, request, tmp_path, folder, activation):
+    data_dir = request.getfixturevalue(folder)
+    (head,) = sql_rows(data_dir, "select * from model_heads where model_name = 'net_full'")
+    cases = "select * from images join usable_features using (image_id) where subset = 'val' and obj_num <= 10"
+    images = sql_rows(data_dir, f"with {MODELS} {cases}")
+    odds = np.exp(np.array([row["features"] for row in images]) @ np.array(head["weights"]).T + head["bias"])
+    scores = odds / (odds.sum(axis=1, keepdims=True) if activation == "softmax" else 1 + odds)
+    thresholds, trace = search_densely(scores, np.array([np.isin(head["classes"], row["labels"]) for row in images]))
+
+    rows = sorted(validate_with_class_thresholds(spark, data_dir, str(tmp_path), activation=activation).collect())
+    assert [row[:3] for row in rows] == [(place, *own) for place, own in enumerate(zip(head["classes"], thresholds))]
+    assert [row.f2_after for row in rows] == pytest.approx(trace, abs=1e-12)
+    (losses,) = {row[4:] for row in rows}
+    assert losses == pytest.approx(validate_multi_label(spark, data_dir, activation=activation).first()[:4])
+    reported = json.loads((tmp_path / "report.json").read_text())
+    assert reported["sweeps"] < 30 and reported["active_postings"][0] == (scores > 0.001).sum()
+    assert reported["active_postings"][-1] < reported["active_postings"][0] / 2
+
+
+def test_validation_with_class_thresholds_needs_cases_and_a_known_model(spark, empty_dir):
+    assert validate_with_class_thresholds(spark, empty_dir).collect() == []
+    for wrong in ({"model": "net_x"}, {"activation": "tanh"}):
+        with pytest.raises(ValueError, match="unknown"):
+            validate_with_class_thresholds(spark, empty_dir, **wrong)

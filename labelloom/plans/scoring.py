@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from labelloom.operators import outputs
 from labelloom.operators.classes import describe
 from labelloom.operators.heads import usable_features, with_logits
+from labelloom.operators.ordering import number_by_columns
 from labelloom.plans.project import DEFAULT_ENSEMBLE, Project
 from labelloom.session import fresh_folder
+from labelloom.sizing import broadcast_if_at_most
 from labelloom.sources.model_store import load_class_lists, load_head
+from labelloom.sources.score_matrix import ScoreMatrices
 from labelloom.sources.score_store import ScoreStore
 from labelloom.sources.tables import write_table
 
@@ -52,6 +55,29 @@ def tta_mean_scores(
     return store.read(list(class_lists))
 
 
+def export_score_matrices(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    models: Sequence[str] = DEFAULT_ENSEMBLE,
+    passes: int | None = None,
+) -> DataFrame:
+    """Write each model's mean test scores as `<output_dir>/<model>/pred.npy`, and read the files back.
+
+    A matrix has no ids: its rows are the listed test images in list order. An image without scores keeps its place as
+    a row of NaN, which is read back as null. A rerun replaces the files of its own `models` and no others.
+    """
+    project = Project(spark, data_dir)
+    widths = {model: len(classes) for model, classes in load_class_lists(project["model_heads"], models).items()}
+    places = number_by_columns(project["sample_submission"].drop("labels"), ["row_no", "image_id"], "matrix_row")
+    places, count = places.drop("row_no"), project["sample_submission"].count()
+    matrices = ScoreMatrices(spark, output_dir or fresh_folder(spark, "score_matrices"), count, widths)
+    matrices.write(project.mean_scores(models, passes).join(broadcast_if_at_most(places, count), "image_id"))
+    read_back = matrices.read().join(broadcast_if_at_most(places, count), "matrix_row")
+    return read_back.select("model_name", "matrix_row", "image_id", "scores")
+
+
 def ensemble_mean_scores(spark: SparkSession, data_dir: str, *, models: Sequence[str] = DEFAULT_ENSEMBLE) -> DataFrame:
     """Average the scores of several models with the same classes into one score vector per image."""
     project = Project(spark, data_dir)

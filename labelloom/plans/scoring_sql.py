@@ -24,6 +24,13 @@ select model_name, image_id, tta_pass, list(score order by class_idx) as scores
 TTA_MEAN_SCORES = f"""with {MODELS}
 select model_name, image_id, passes, list(score order by class_idx) as scores from mean_cells group by all"""
 
+SCORE_MATRIX_ROWS = f"""with {MODELS},
+means as (select model_name, image_id, list(score::float order by class_idx) as scores from mean_cells group by all),
+places as (select image_id, row_number() over (order by row_no, image_id) - 1 as matrix_row from sample_submission)
+select model_name, matrix_row, image_id, scores
+from (select *, unnest(['net_a', 'net_b', 'net_c']) as model_name from places)
+left join means using (model_name, image_id)"""
+
 ENSEMBLE_MEAN_SCORES = f"""with {MODELS}
 select image_id, models, list(score order by class_idx) as scores from ensemble_cells group by all"""
 

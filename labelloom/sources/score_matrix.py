@@ -1,15 +1,28 @@
-"""Score matrices in NumPy's `.npy` format, read in parallel by ranges of rows."""
+"""Score matrices in NumPy's `.npy` format, written and read in parallel by ranges of rows.
 
-from collections.abc import Iterator
+Rows have a fixed width, so every range has a known place in the file. A row of NaN stands for an image without scores.
+"""
+
+import io
+import uuid
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labelloom.numerics.batches import from_matrix
+from labelloom.functions.arrays import constant_lookup
+from labelloom.numerics.batches import from_matrix, to_matrix
+from labelloom.sources.part_joiner import join_files
 from labelloom.sources.storage import Folder, task_file_system
 
 BYTES_PER_TASK = 1 << 25
+FILE_NAME = "pred.npy"
+WRITTEN_NUMBER = np.dtype("<f4")
 
 
 def _open(uri: str) -> pa.NativeFile:
@@ -17,8 +30,21 @@ def _open(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
+def _rows_per_task(classes: int, number: np.dtype) -> int:
+    return max(1, BYTES_PER_TASK // max(classes * number.itemsize, 1))
+
+
+def _header(rows: int, classes: int) -> bytes:
+    header, layout = io.BytesIO(), {"descr": WRITTEN_NUMBER.str, "fortran_order": False, "shape": (rows, classes)}
+    np.lib.format.write_array_header_1_0(header, layout)
+    return header.getvalue()
+
+
 def read_score_matrix(spark: SparkSession, path: str, rows: int, classes: int) -> DataFrame:
-    """The `ordinal` and `scores` of each row of a file that all executors can reach. Another shape is refused."""
+    """The `ordinal` and `scores` of each row of a file that all executors can reach. Another shape is refused.
+
+    The scores of a row of NaN are null.
+    """
     uri = Folder(spark, path).uri
     with _open(uri) as file:
         np.lib.format.read_magic(file)
@@ -26,16 +52,85 @@ def read_score_matrix(spark: SparkSession, path: str, rows: int, classes: int) -
         offset = file.tell()
     if shape != (rows, classes) or by_column or number.kind != "f":
         raise ValueError(f"{path} should hold {rows} x {classes} floats row by row, but holds {shape} of {number}")
-    row_bytes = classes * number.itemsize
-    step = max(1, BYTES_PER_TASK // row_bytes)
+    row_bytes, step = classes * number.itemsize, _rows_per_task(classes, number)
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with _open(uri) as matrix:
             for first in (first for batch in batches for first in batch["id"].to_pylist()):
-                ordinals = np.arange(first, min(first + step, rows))
-                content = matrix.read_at(len(ordinals) * row_bytes, offset + first * row_bytes)
-                scores = np.frombuffer(content, number).reshape(-1, classes).astype(np.float64)
-                yield pa.record_batch({"ordinal": ordinals, "scores": from_matrix(scores)})
+                places = np.arange(min(step, rows - first))
+                content = matrix.read_at(len(places) * row_bytes, offset + first * row_bytes)
+                scores = np.frombuffer(content, number).reshape(len(places), classes).astype(np.float64)
+                scored = pa.array(places, mask=np.isnan(scores).all(axis=1))
+                yield pa.record_batch({"ordinal": first + places, "scores": from_matrix(scores).take(scored)})
 
     firsts = spark.range(0, rows, step, numPartitions=rows // step + 1)
     return firsts.mapInArrow(read_ranges, "ordinal bigint, scores array<double>")
+
+
+class ScoreMatrices:
+    """The files `<path>/<model>/pred.npy` of some models, each of `rows` rows and that model's number of classes."""
+
+    def __init__(self, spark: SparkSession, path: str, rows: int, classes: Mapping[str, int]):
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._rows, self._classes = rows, dict(classes)
+        # Dots are escaped too, so that no model's name can lead out of the folder.
+        self._names = {model: quote(model, safe="").replace(".", "%2E") for model in classes}
+
+    def path_of(self, model: str) -> str:
+        """Where a model's matrix is."""
+        return f"{self._folder.path}/{self._names[model]}/{FILE_NAME}"
+
+    def write(self, scores: DataFrame) -> None:
+        """Replace each model's file by its `scores`, given with `model_name` and `matrix_row`. Other rows become NaN.
+
+        Tasks lay out and write ranges of bounded size, without a sort. One task per model then streams the header and
+        the ranges together, and the finished file takes the place of the earlier one in a single step.
+        """
+        with self._folder.staging() as staging:
+            parents = {model: f"{staging}/{number}" for number, model in enumerate(self._classes)}
+            parts = defaultdict(list)
+            for model, _, name in sorted(self._write_ranges(scores, parents).collect()):
+                parts[parents[model]].append(name)
+            headers = {parents[model]: _header(self._rows, classes) for model, classes in self._classes.items()}
+            joined = join_files(self._spark, self._folder, headers, parts)
+            for model, name in self._names.items():
+                self._folder.publish(joined[parents[model]], f"{name}/{FILE_NAME}")
+
+    def read(self) -> DataFrame:
+        """`model_name`, `matrix_row` and `scores` of every row of every file."""
+
+        def of_model(model: str) -> DataFrame:
+            matrix = read_score_matrix(self._spark, self.path_of(model), self._rows, self._classes[model])
+            return matrix.select(F.lit(model), "ordinal", F.col("scores").cast("array<float>"))
+
+        return reduce(DataFrame.union, map(of_model, self._classes)).toDF("model_name", "matrix_row", "scores")
+
+    def _write_ranges(self, scores: DataFrame, parents: Mapping[str, str]) -> DataFrame:
+        """Per model and `range`, the `name` of the file of its bytes. Every attempt of a task writes its own."""
+        root, rows, classes = self._folder.uri, self._rows, self._classes
+        steps = {model: _rows_per_task(count, WRITTEN_NUMBER) for model, count in classes.items()}
+
+        def write_range(key: tuple[pa.Scalar, ...], found: pa.Table) -> pa.Table:
+            model, number = (part.as_py() for part in key)
+            first, found = number * steps[model], found.drop_null()
+            matrix = np.full((min(steps[model], rows - first), classes[model]), np.nan, WRITTEN_NUMBER)
+            if found.num_rows:
+                matrix[found["matrix_row"].to_numpy() - first] = to_matrix(found["scores"].combine_chunks())
+            (files, folder), name = task_file_system(f"{root}/{parents[model]}"), f"{number}-{uuid.uuid4().hex}"
+            files.create_dir(folder)
+            with files.open_output_stream(f"{folder}/{name}") as part:
+                part.write(matrix.tobytes())
+            return pa.table({"model_name": [model], "range": [number], "name": [name]})
+
+        def ranges_of(model: str) -> DataFrame:
+            numbers = self._spark.range(-(-rows // steps[model]), numPartitions=1)
+            return numbers.select(F.lit(model).alias("model_name"), F.col("id").alias("range"))
+
+        stepped = scores.withColumn("step", constant_lookup(steps)(F.col("model_name"))).where("step is not null")
+        placed = stepped.selectExpr(
+            "model_name", "matrix_row div step as range", "matrix_row", "cast(scores as array<float>) as scores"
+        )
+        # A range in which no image has scores is written as well.
+        every_range = placed.unionByName(reduce(DataFrame.union, map(ranges_of, classes)), allowMissingColumns=True)
+        written = "model_name string, range bigint, name string"
+        return every_range.groupBy("model_name", "range").applyInArrow(write_range, written)

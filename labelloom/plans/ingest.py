@@ -1,6 +1,6 @@
 """Importing the CSV files, picture folders and score matrices in which data is delivered.
 
-An import never replaces an input table; Spark refuses it if the table exists.
+Only `import_picture_folders` replaces its table. For the other imports, Spark refuses a table that exists.
 """
 
 from collections.abc import Mapping, Sequence
@@ -8,10 +8,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelloom.functions.text import PICTURE_ENDING, folder_of, image_id_of
 from labelloom.operators.ordering import number_as_stored, number_by_columns
 from labelloom.sources.csv_files import parse_cell, read_cells, source_file_name
 from labelloom.sources.model_store import load_class_lists
-from labelloom.sources.picture_folders import read_picture_folders
+from labelloom.sources.picture_decoder import decode_pictures
+from labelloom.sources.picture_folders import PICTURE_TABLE_LAYOUT, picture_folders, read_picture_folders
 from labelloom.sources.score_matrix import read_score_matrix
 from labelloom.sources.score_store import ScoreStore
 from labelloom.sources.tables import COLUMNS, read_table, table_path
@@ -62,12 +64,34 @@ def import_pictures(spark: SparkSession, data_dir: str, *, folders: Sequence[str
     return _add_table(read_picture_folders(spark, *folders), data_dir, "image_files")
 
 
+def import_picture_folders(spark: SparkSession, data_dir: str, *, root: str) -> DataFrame:
+    """Pack the JPEG files of the folders below `root` into the table `image_files`, and describe what was stored.
+
+    Every file keeps its bytes, also an empty or unreadable one. A rerun replaces the table.
+    """
+    files = read_picture_folders(spark, *picture_folders(spark, root), ending=PICTURE_ENDING)
+    files.write.mode("overwrite").options(**PICTURE_TABLE_LAYOUT).parquet(table_path(data_dir, "image_files"))
+    stored = read_table(spark, data_dir, "image_files").select(
+        "file_path",
+        folder_of().alias("folder"),
+        image_id_of().alias("image_id"),
+        F.octet_length("content").cast("bigint").alias("n_bytes"),
+        F.md5("content").alias("content_md5"),
+        "content",
+    )
+    return decode_pictures(stored, max_side=0).select(*stored.columns[:-1], F.isnull("fault").alias("readable"))
+
+
 def import_scores(spark: SparkSession, data_dir: str, output_dir: str, *, model: str, matrix_path: str) -> DataFrame:
-    """Store a `.npy` matrix of a model's scores, a row per test image in list order, as a set for ensembles."""
+    """Store a `.npy` matrix of a model's scores, a row per test image in list order, as a set for ensembles.
+
+    An image whose row is all NaN has no scores.
+    """
     classes = load_class_lists(read_table(spark, data_dir, "model_heads"), [model])[model]
     listed = read_table(spark, data_dir, "sample_submission").drop("labels")
     matrix = read_score_matrix(spark, matrix_path, listed.count(), len(classes))
-    scores = matrix.join(number_by_columns(listed, ["row_no"], "ordinal"), "ordinal").select(
+    placed = matrix.where("scores is not null").join(number_by_columns(listed, ["row_no"], "ordinal"), "ordinal")
+    scores = placed.select(
         F.lit(model).alias("model_name"), "image_id", F.lit(None).cast("int").alias("passes"), "scores"
     )
     store = ScoreStore(spark, f"{output_dir}/scores")

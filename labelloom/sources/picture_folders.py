@@ -1,49 +1,159 @@
-"""Picture folders as rows of the `image_files` table.
+"""Folders of many small picture files, as the data source `picture_folders`.
 
-Spark's own file sources skip empty files and names that start with `_` or `.`, so tasks list and read the folders.
+Spark's own file sources list on the driver, and skip empty files and names that start with `_` or `.`. Here tasks list
+the folders, and the driver sees only the folders' names.
+
+    spark.dataSource.register(PictureFolders)
+    spark.read.format("picture_folders").option("ending", ".jpg").load(["file:///data/train", "file:///data/test"])
+
+A row has `file_path` (`<folder name>/<file name>`), `folder_uri`, `n_bytes` and `modified_at`. No file is opened unless
+the reader is given a schema with a binary column `content`.
 """
 
-from collections.abc import Iterator
+import json
+import math
+import os
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import product
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from labelloom.sizing import shuffle_partitions
+from labelloom.session import materialise
+from labelloom.sizing import SPLIT_BYTES, tasks_for
 from labelloom.sources.storage import Folder, task_file_system
 from labelloom.sources.tables import arrow_schema, schema_of
 
-LISTING = "folder string, name string, modified_at timestamp_ntz"
-FILES_PER_BATCH = 64
+LISTING = "file_path string, folder_uri string, n_bytes bigint, modified_at timestamp_ntz"
+MAX_LISTERS = 16
+FILES_PER_BATCH = 4096
+BYTES_PER_BATCH = 1 << 24
+
+# Opening a file costs about as much as reading this many bytes.
+OPENING_BYTES = 1 << 14
+
+# JPEG neither repeats nor compresses, and small pages let the picture index fetch one picture cheaply.
+PICTURE_TABLE_LAYOUT = {
+    "parquet.enable.dictionary#content": "false",
+    "parquet.page.size": str(256 << 10),
+    "parquet.page.size.row.check.min": "1",
+}
+
+
+class PictureFolders(DataSource):
+    """The files directly inside the folders whose URIs are loaded.
+
+    Option `ending` keeps only names that end so, and `listers` is the number of tasks that share a mounted folder.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        """The format's name."""
+        return "picture_folders"
+
+    def schema(self) -> str:
+        """The columns of a listing."""
+        return LISTING
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        """A reader of any of the listing's columns and `content`."""
+        return _FolderReader(self.options, to_arrow_schema(schema))
+
+
+class _FolderReader(DataSourceReader):
+    """On a mounted file system names stream cheaply, and it is each file's size and time that cost a round trip.
+
+    So several tasks stream a folder's names, and each inspects those whose hash is its own. An object store returns
+    sizes and times along with the names, so there a folder is listed by one task.
+    """
+
+    def __init__(self, options: Mapping[str, str], layout: pa.Schema):
+        self._folders = json.loads(options.get("paths", "[]")) + [uri for uri in [options.get("path")] if uri]
+        self._ending, self._listers = options.get("ending", ""), int(options.get("listers", MAX_LISTERS))
+        self._layout = layout
+
+    def partitions(self) -> list[InputPartition]:
+        mounted = [uri for uri in self._folders if isinstance(task_file_system(uri)[0], LocalFileSystem)]
+        shares = [(uri, own, self._listers) for uri, own in product(mounted, range(self._listers))]
+        return list(map(InputPartition, shares + [(uri, 0, 1) for uri in self._folders if uri not in mounted]))
+
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:
+            return iter(())
+        uri, own, shares = partition.value
+
+        def is_own(name: str) -> bool:
+            return name.endswith(self._ending) and zlib.crc32(os.fsencode(name)) % shares == own
+
+        return _in_batches(_list(uri, is_own), self._layout)
+
+
+def _list(uri: str, is_own: Callable[[str], bool]) -> Iterator[dict]:
+    system, path = task_file_system(uri.rstrip("/"))
+
+    def row(name: str, size: int, nanoseconds: int) -> dict:
+        file_path = f"{path.rpartition('/')[2]}/{name}"
+        return {"file_path": file_path, "folder_uri": uri, "n_bytes": size, "modified_at": nanoseconds // 1000}
+
+    if isinstance(system, LocalFileSystem):
+        with os.scandir(path) as entries:
+            for entry in (entry for entry in entries if is_own(entry.name) and entry.is_file()):
+                yield row(entry.name, entry.stat().st_size, entry.stat().st_mtime_ns)
+    else:
+        found = (entry for entry in system.get_file_info(FileSelector(path)) if entry.is_file)
+        yield from (row(entry.base_name, entry.size, entry.mtime_ns) for entry in found if is_own(entry.base_name))
+
+
+def _in_batches(files: Iterable[dict], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Listed files in batches of bounded size, with their `content` if the layout has that column."""
+    folders, rows, size = {}, [], 0
+    for file in files:
+        if "content" in layout.names:
+            uri = file["folder_uri"]
+            system, path = folders[uri] = folders.get(uri) or task_file_system(uri)
+            with system.open_input_stream(f"{path}/{file['file_path'].rpartition('/')[2]}", None) as stream:
+                file["content"] = stream.read()
+            size += len(file["content"])
+        rows.append(file)
+        if size >= BYTES_PER_BATCH or len(rows) == FILES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(rows, layout)
+            rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, layout)
+
 
+def picture_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders directly below `root`. A root that does not exist is refused."""
+    if not (folder := Folder(spark, root)).has(""):
+        raise ValueError(f"there is no folder {root}")
+    return [f"{folder.path}/{name}" for name in folder.subfolders()]
 
-def _list_folders(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for uri in (uri for batch in batches for uri in batch["folder"].to_pylist()):
-        system, path = task_file_system(uri)
-        found = [entry for entry in system.get_file_info(FileSelector(path)) if entry.is_file]
-        names, times = [entry.base_name for entry in found], [entry.mtime_ns // 1000 for entry in found]
-        yield pa.record_batch([[uri] * len(found), names, times], schema=layout)
 
+def list_picture_folders(spark: SparkSession, *folders: str, ending: str = "") -> DataFrame:
+    """The `LISTING` of every file of `folders` whose name has the `ending`. No file is opened."""
+    spark.dataSource.register(PictureFolders)
+    listers = min(MAX_LISTERS, max(2, math.ceil(spark.sparkContext.defaultParallelism / max(len(folders), 1))))
+    reader = spark.read.format(PictureFolders.name()).schema(LISTING).options(ending=ending, listers=listers)
+    return reader.load([Folder(spark, folder).uri for folder in folders])
 
-def _read_files(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
-    opened = {}
 
-    def read(folder: str, name: str, modified_at) -> dict:
-        system, path = opened[folder] = opened.get(folder) or task_file_system(folder)
-        with system.open_input_stream(f"{path}/{name}", compression=None) as file:
-            content = file.read()
-        return {"file_path": f"{path.rpartition('/')[2]}/{name}", "modified_at": modified_at, "content": content}
+def read_picture_folders(spark: SparkSession, *folders: str, ending: str = "") -> DataFrame:
+    """The same files, empty or not, as rows of `image_files` in the order of their paths.
 
-    for batch in batches:
-        for start in range(0, batch.num_rows, FILES_PER_BATCH):
-            listed = batch.slice(start, FILES_PER_BATCH).to_pylist()
-            yield pa.RecordBatch.from_pylist([read(**file) for file in listed], layout)
+    It is the listing that is sorted and dealt out, to as many tasks as its bytes call for. Content is never shuffled.
+    """
+    listing = materialise(list_picture_folders(spark, *folders, ending=ending))
+    work = listing.agg(F.sum(F.col("n_bytes") + OPENING_BYTES)).first()[0] or 0
+    dealt = listing.repartitionByRange(tasks_for(spark, work, SPLIT_BYTES), "file_path")
+    layout = arrow_schema(schema_of("image_files"))
 
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_batches((file for batch in batches for file in batch.to_pylist()), layout)
 
-def read_picture_folders(spark: SparkSession, *folders: str) -> DataFrame:
-    """Every file of `folders`, empty or not, with its path as `<folder name>/<file name>`."""
-    uris = spark.createDataFrame([(Folder(spark, folder).uri,) for folder in folders], "folder string")
-    listing, table = arrow_schema(LISTING), arrow_schema(schema_of("image_files"))
-    names = uris.mapInArrow(lambda batches: _list_folders(batches, listing), LISTING)
-    dealt = names.repartition(shuffle_partitions(spark), "name")
-    return dealt.mapInArrow(lambda batches: _read_files(batches, table), schema_of("image_files"))
+    return dealt.sortWithinPartitions("file_path").mapInArrow(read_files, schema_of("image_files"))

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 
 
 def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row to arrive for each value of `keys`.
+    """The first row to arrive for each value of `keys`."""
+    return thin_copies(stream, keys).dropDuplicates(list(keys))
 
-    On a stream Spark shuffles every row before it looks for copies, which sends all copies of a row to one task. So
-    they are first thinned to one per Arrow batch in the task that reads them.
+
+def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per value of `keys` and Arrow batch, in the task that reads them.
+
+    On a stream Spark shuffles every row before it looks for copies, which would send all copies of a row to one task.
     """
     keys = list(keys)
 
@@ -20,4 +24,4 @@ def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
             yield batch.take(numbered.group_by(keys).aggregate([("_row", "min")])["_row_min"].to_numpy())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(thin, stream.schema)

@@ -23,6 +23,7 @@ from labelloom.sizing import broadcast_if_small
 from labelloom.sources.model_store import load_class_lists
 from labelloom.streaming.copies import drop_copies
 from labelloom.streaming.live_table import LiveTable, keep_current, resumable
+from labelloom.streaming.running_mean import as_summed, running_mean_scores
 
 
 def track_class_counts(
@@ -57,11 +58,12 @@ def track_predictions(
     every: str | None = None,
 ) -> LiveTable:
     """Keep each listed image's labels current as its passes arrive. Unusable rows go to `<output_dir>/quarantine`."""
-    classes = load_class_lists(heads, [model])[model]
-    own = model_outputs.where(F.col("model_name") == model)
-    passes = outputs.usable_passes(own, heads, sample_submission.select("image_id"))
-    labels = label_string(classes, indexes_above(F.col("scores"), threshold))
-    predictions = outputs.mean_over_passes(passes).select("image_id", "passes", labels.alias("labels"))
+    classes, is_own = load_class_lists(heads, [model])[model], F.col("model_name") == model
+    own, activation = model_outputs.where(is_own), heads.where(is_own).select("activation").first()[0]
+    usable = own.where((F.size("logits") == len(classes)) & all_finite(F.col("logits")))
+    means = running_mean_scores(usable, activation, sample_submission.select("image_id"))
+    labels = label_string(classes, indexes_above(F.col("scores"), as_summed(threshold)))
+    predictions = means.select("image_id", "passes", labels.alias("labels"))
     live = keep_current(predictions, ["image_id"], output_dir, every)
 
     unusable = outputs.with_fault(own, heads).where("reason is not null")

@@ -1,5 +1,6 @@
 """Live tables that are fed out of order, stopped inside a batch and resumed."""
 
+import os
 import shutil
 from functools import partial
 from pathlib import Path
@@ -11,9 +12,10 @@ import pytest
 from labelloom.plans import monitoring
 from labelloom.plans.common_sql import MODELS
 from labelloom.plans.pictures import channel_statistics
-from labelloom.sources.tables import schema_of, table_path
+from labelloom.sources.tables import read_table, schema_of, table_path
 from labelloom.streaming import trackers, trackers_sql
 from labelloom.streaming.live_table import read_stream
+from labelloom.streaming.running_mean import UNITS_PER_SCORE
 from tests.building import NOON, arrow_table
 from tests.comparing import assert_matches_sql, assert_same_table, side_by_side, sql_rows
 
@@ -105,3 +107,22 @@ def test_a_running_table_can_be_read_between_batches(spark, tmp_path):
             assert live.read().collect() == [expected]
     finally:
         live.stop()
+
+
+def test_an_image_keeps_one_vector_of_state_however_many_passes_and_copies_arrive(spark, awkward_dir, tmp_path):
+    logits = np.random.default_rng(2).normal(size=(200, 6)).astype(np.float32)
+    logits[:, 0] = 0
+    (tmp_path / "outputs").mkdir()
+    heads, listed = (read_table(spark, awkward_dir, table) for table in ("model_heads", "sample_submission"))
+    for name, passes in (("a", range(150, 50, -1)), ("b", [*range(200)] * 3), ("c", [3, 199])):
+        rows = [("test01", "slice_lo", number, logits[number], 1.0, NOON) for number in passes]
+        pq.write_table(arrow_table(schema_of("model_outputs"), rows), tmp_path / f"outputs/{name}.parquet")
+        os.utime(tmp_path / f"outputs/{name}.parquet", (ord(name), ord(name)))
+    stream = read_stream(spark, str(tmp_path / "outputs"), "model_outputs", files_per_batch=1)
+    live = trackers.track_predictions(stream, heads, listed, str(tmp_path), "slice_lo", 0.5)
+
+    means = (1 / (1 + np.exp(-logits.astype(np.float64)))).mean(axis=0)
+    assert live.wait().collect() == [("test01", 200, " ".join(f"/c/00{at}" for at in np.flatnonzero(means > 0.5)))]
+    assert [row.table_version for row in live.table.read().collect()] == [1] and live.table.versions() == [0, 1, 2]
+    (state,) = spark.read.format("statestore").load(str(tmp_path / "progress")).select("value.groupState.*").collect()
+    assert np.frombuffer(state.sums, "<i8") / (200 * UNITS_PER_SCORE) == pytest.approx(means, abs=1e-12)

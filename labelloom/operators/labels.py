@@ -10,7 +10,7 @@ from labelloom.functions.seeded import random_bits
 from labelloom.functions.targets import VALIDATION_PLACES
 from labelloom.functions.text import split_codes
 from labelloom.session import materialise
-from labelloom.sizing import broadcast_if_at_most
+from labelloom.sizing import broadcast_if_at_most, shuffle_partitions
 
 # Images whose pictures are known to be lost. The setting, a comma-separated list, takes the place of these.
 BLOCKED_IMAGES_SETTING = "spark.labelloom.blockedImages"
@@ -118,11 +118,14 @@ def rejected_images(looked_up: DataFrame) -> DataFrame:
     return looked_up.where("reason is not null").select("image_id", "reason", "unknown_codes", "known_codes")
 
 
-def merge_verdicts(profiles: DataFrame, new_verdicts: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+def merge_verdicts(
+    profiles: DataFrame, new_verdicts: DataFrame, counts: Mapping[str, int], buckets: int | None = None
+) -> DataFrame:
     """Fold `new_verdicts` into the `verdicts` of stored `profiles`, and recount them all by the class `counts`.
 
     `status` is 'inserted', 'relabelled', 'recounted' (only its classes' counts moved) or 'unchanged'. Only the images
-    of the delivery are folded. The others are recounted where they are read.
+    of the delivery are folded, in a task for each of the `buckets` that they will be stored in. The others are
+    recounted where they are read.
     """
     delivered = materialise(
         new_verdicts.groupBy("image_id").agg(F.expr("collect_list(struct(row_no, label_code)) as verdicts"))
@@ -132,6 +135,7 @@ def merge_verdicts(profiles: DataFrame, new_verdicts: DataFrame, counts: Mapping
     folded = (
         stored.join(touched, "image_id", "left_semi")
         .unionByName(delivered, allowMissingColumns=True)
+        .repartition(buckets or shuffle_partitions(profiles.sparkSession), "image_id")
         .groupBy("image_id")
         .agg(F.expr("sort_array(flatten(collect_list(verdicts))) as verdicts"), F.expr("max(old_total) as old_total"))
         .withColumn("status", F.expr("if(old_total is null, 'inserted', 'relabelled')"))

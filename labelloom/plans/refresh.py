@@ -10,7 +10,7 @@ from labelloom.plans.project import Project
 from labelloom.session import fresh_folder
 from labelloom.sizing import broadcast_if_small
 from labelloom.sources.tables import schema_of
-from labelloom.sources.upsert_table import VERSION, UpsertTable
+from labelloom.sources.upsert_table import VERSION, BucketedUpsertTable, UpsertTable
 
 COUNT_SCHEMA = "label_code string, counts bigint"
 PROFILE_SCHEMA = """image_id string, obj_num int, verdicts array<struct<row_no: bigint, label_code: string>>,
@@ -18,13 +18,16 @@ PROFILE_SCHEMA = """image_id string, obj_num int, verdicts array<struct<row_no:
 
 
 class LabelProfiles:
-    """The stored `counts` and `profiles`. After any deliveries they equal what a rebuild from all rows would give."""
+    """The stored `counts` and `profiles`. After any deliveries they equal what a rebuild from all rows would give.
+
+    The profiles are bucketed by image, so a delivery shuffles its own images and never the stored ones.
+    """
 
     def __init__(self, trainable_classes: DataFrame, folder: str):
         spark = trainable_classes.sparkSession
         self._trainable = trainable_classes
         self.counts = UpsertTable(spark, f"{folder}/class_counts", COUNT_SCHEMA, ["label_code"])
-        self.profiles = UpsertTable(spark, f"{folder}/profiles", PROFILE_SCHEMA, ["image_id"])
+        self.profiles = BucketedUpsertTable(spark, f"{folder}/profiles", PROFILE_SCHEMA, ["image_id"])
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         """Upsert the new human label rows `delivery` into both tables.
@@ -45,7 +48,7 @@ class LabelProfiles:
 
         verdicts = positive_verdicts(delivery, broadcast_if_small(self._trainable))
         counts = dict(self.counts.read().drop(VERSION).collect())
-        merged = merge_verdicts(self.profiles.read(before=number), verdicts, counts)
+        merged = merge_verdicts(self.profiles.read(before=number), verdicts, counts, self.profiles.buckets)
         self.profiles.upsert(merged.where("status <> 'unchanged'"), number)
 
     def compared_with_previous(self) -> DataFrame:

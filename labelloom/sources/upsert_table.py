@@ -1,13 +1,17 @@
 """Upserts into plain Parquet."""
 
+import hashlib
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from labelloom.sizing import shuffle_partitions
 from labelloom.sources.storage import MARK_SUCCESS, Folder
 
 VERSION = "table_version"
+LAYOUT_FILE = "_layout.json"
 
 # Every so many versions the whole table is written, so that a reader never opens more folders than this.
 SNAPSHOT_EVERY = 16
@@ -36,7 +40,7 @@ class UpsertTable:
         rows = changes.withColumn(VERSION, F.lit(version).cast("bigint"))
         if version and version % SNAPSHOT_EVERY == 0:
             rows = self._latest(self.read(before=version).unionByName(rows))
-        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._path(version))
+        self._write(rows.write.mode("overwrite").options(**MARK_SUCCESS), version)
         self._written.add(version)
         while (oldest := min(self._written)) < (version // SNAPSHOT_EVERY - 1) * SNAPSHOT_EVERY:
             self._folder.discard(self._path(oldest).rpartition("/")[2])
@@ -46,12 +50,66 @@ class UpsertTable:
         """The current rows, or those before a version, each with the version that last changed it."""
         versions = [version for version in self.versions() if before is None or version < before]
         snapshot = max((version for version in versions if version % SNAPSHOT_EVERY == 0), default=0)
-        paths = [self._path(version) for version in versions if version >= snapshot]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return self._latest(rows) if len(paths) > 1 else rows
+        needed = [version for version in versions if version >= snapshot]
+        return self._latest(self._scan(needed)) if len(needed) > 1 else self._scan(needed)
+
+    def _write(self, writer: DataFrameWriter, version: int) -> None:
+        writer.parquet(self._path(version))
+
+    def _scan(self, versions: Sequence[int]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._path, versions))
 
     def _path(self, version: int) -> str:
         return f"{self._folder.path}/version-{version:012d}"
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._keys).agg(F.max_by(F.struct(*rows.columns), VERSION).alias("row")).select("row.*")
+        # The keys stay outside the struct, so that Spark still knows the result to be partitioned by them.
+        latest = F.max_by(F.struct(*rows.drop(*self._keys).columns), VERSION).alias("row")
+        return rows.groupBy(*self._keys).agg(latest).select(*self._keys, "row.*").select(rows.columns)
+
+
+class BucketedUpsertTable(UpsertTable):
+    """An `UpsertTable` in Spark's bucketed storage, in which all versions of a key lie in the same bucket.
+
+    Finding each key's latest row, writing a snapshot, and joining on the keys then shuffle no stored row. The number
+    of `buckets`, by default the session's shuffle partitions, is fixed by the first write.
+
+    Spark knows buckets only through its catalog, so reading declares the versions as the partitions of an external
+    table `labelloom_<digest>`. That entry holds no data and is made again whenever it is missing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], buckets: int | None = None):
+        super().__init__(spark, path, schema, keys)
+        if self._folder.has(LAYOUT_FILE):
+            buckets = self._folder.read_json(LAYOUT_FILE)["buckets"]
+        elif self.versions():
+            raise ValueError(f"{path} holds a table without buckets; apply its deliveries to a new folder")
+        self.buckets = buckets or shuffle_partitions(spark)
+
+    def _write(self, writer: DataFrameWriter, version: int) -> None:
+        if not self._folder.has(LAYOUT_FILE):
+            self._folder.write_json(LAYOUT_FILE, {"buckets": self.buckets})
+        name = f"labelloom_{uuid.uuid4().hex}"
+        bucketed = writer.bucketBy(self.buckets, *self._keys).sortBy(*self._keys)
+        bucketed.saveAsTable(name, "parquet", path=self._location(version))
+        self._spark.sql(f"drop table {name}")
+
+    def _scan(self, versions: Sequence[int]) -> DataFrame:
+        if not versions:
+            return super()._scan(versions)
+        layout = f"""({self._schema}, stored_version bigint) using parquet partitioned by (stored_version)
+            clustered by ({", ".join(self._keys)}) into {self.buckets} buckets location {_quoted(self._location())}"""
+        name = f"labelloom_{hashlib.sha256(layout.encode()).hexdigest()[:32]}"
+        added = (f"partition (stored_version = {own}) location {_quoted(self._location(own))}" for own in versions)
+        self._spark.sql(f"create table if not exists {name} {layout}")
+        self._spark.sql(f"alter table {name} add if not exists {' '.join(added)}")
+        self._spark.catalog.refreshTable(name)
+        return self._spark.table(name).where(F.col("stored_version").isin(*versions)).drop("stored_version")
+
+    def _location(self, version: int | None = None) -> str:
+        """A full address, as the catalog would take a relative one to lie in the warehouse."""
+        return Folder(self._spark, self._folder.path if version is None else self._path(version)).qualified
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 from labelloom.llm.byte_bpe import round_trip
 from labelloom.llm.decontamination import flag_contaminated
 from labelloom.llm.jaccard_join import similarity_components
+from labelloom.llm.language_id import fit_language_model, identify_languages
 from labelloom.llm.licenses import fit_license_model, scan_licenses
+from labelloom.llm.manifest import build_manifest, verify_documents
 from labelloom.llm.pii import DETECTORS, sanitise
 from labelloom.llm.quality import judge_quality
 from labelloom.llm.substring_dedup import remove_repeated_passages
 from labelloom.llm.tables import read_documents, read_table
+from labelloom.llm.token_alignment import COUNTS, SCORES, index_links, pair_counts, score_documents
 from labelloom.llm.token_counts import count_tokens
+from labelloom.llm.tokenizer_pair import TokenizerPair
 from labelloom.llm.toxicity import fit_toxicity, score_toxicity
 from labelloom.llm.url_filter import Rule, fit_url_model, judge_urls, page_lexicon, tokenise_urls
 from labelloom.llm.vocabulary import read_ranks, read_tokenizer_json, tokenizer_file
 
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 TOXIC_FROM = 0.3
 URL_RULES = (
     Rule("allow", "com"),
@@ -104,3 +109,36 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licence notices."""
     docs = read_documents(spark, data_dir)
     return scan_licenses(docs, fit_license_model(docs))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's languages and their shares, from a model that never sees a held-out third of the ids."""
+    docs, held_out = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    identified = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf, the subroot of its language, the root of the dataset, and its proof of inclusion."""
+    return build_manifest(read_documents(spark, data_dir))
+
+
+def verify_dataset(spark: SparkSession, data_dir: str, *, manifest: str, root: str) -> DataFrame:
+    """For every document, whether the stored result of `dataset_manifest` proves it to belong to a trusted root."""
+    return verify_documents(read_documents(spark, data_dir), spark.read.parquet(manifest), root)
+
+
+def _aligned_tokenizers(tokenizer_dir: str | None) -> TokenizerPair:
+    return TokenizerPair(*(tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens under two tokenizers: how they group and link, and how usual its links are."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    index = index_links(read_documents(spark, data_dir), _aligned_tokenizers(tokenizer_dir), kept=[digest])
+    return score_documents(index).select("doc_id", *COUNTS, *SCORES, "groups_sha256")
+
+
+def token_pair_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For every pair of tokens of the two tokenizers that overlap anywhere, in how many documents they do."""
+    return pair_counts(index_links(read_documents(spark, data_dir), _aligned_tokenizers(tokenizer_dir)))

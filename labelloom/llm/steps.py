@@ -25,6 +25,18 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def in_slices(
+    batches: Iterator[pa.RecordBatch], slice_bytes: int, sized_by: str = "text", max_rows: int = 1 << 30
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows in slices that end with the row that takes their column `sized_by` past `slice_bytes`."""
+    for batch in batches:
+        length = pc.list_value_length if pa.types.is_list(batch[sized_by].type) else pc.binary_length
+        before = bounds_of(length(batch[sized_by]).fill_null(0).to_numpy())[:-1]
+        starts = run_starts(before // slice_bytes, np.arange(batch.num_rows) // max_rows)
+        cuts = [*np.flatnonzero(starts), batch.num_rows]
+        yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+
+
 def map_slices(
     rows: DataFrame,
     columns_of: Callable[[pa.RecordBatch], Sequence],
@@ -41,12 +53,8 @@ def map_slices(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length = pc.list_value_length if pa.types.is_list(batch[sized_by].type) else pc.binary_length
-            before = bounds_of(length(batch[sized_by]).fill_null(0).to_numpy())[:-1]
-            cuts = [*np.flatnonzero(run_starts(before // slice_bytes)), batch.num_rows]
-            for start, end in zip(cuts, cuts[1:]):
-                yield pa.record_batch(list(columns_of(batch.slice(start, end - start))), schema=arrow_schema)
+        for batch in in_slices(batches, slice_bytes, sized_by):
+            yield pa.record_batch(list(columns_of(batch)), schema=arrow_schema)
         # An idle worker stays alive beside the executor's heap.
         batch = None
         pa.default_memory_pool().release_unused()

@@ -2,10 +2,12 @@
 
 The model is a table with a row for every word, however rare. Names are dealt into blocks of bounded size, and a block
 fetches by a join just the words that occur inside its names, so even the commonest syllable is asked for once a block.
+Words of any length are found: a long one is fetched by its first letters.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,7 +19,8 @@ from labelloom.llm.expressions import matches
 from labelloom.llm.steps import store
 
 LETTERS = r"[\p{L}\p{M}]+"
-LONGEST_WORD = 24
+KEY_LETTERS = 16
+LETTER_COST = math.log(10)
 ASSUMED_WORD_FREQUENCY = 1e-4
 
 
@@ -28,21 +31,29 @@ class Lexicon(NamedTuple):
     rarest_cost: float
 
 
-class Segmenter(NamedTuple):
+class Segmenter:
     """The part of a lexicon that one block needs. An unknown word is ten times less likely with each letter."""
 
-    costs: Mapping[str, float]
-    rarest_cost: float
+    def __init__(self, costs: Mapping[str, float], rarest_cost: float):
+        self.costs, self.rarest_cost = costs, rarest_cost
+        self._long_lengths = defaultdict(set)
+        for word in (word for word in costs if len(word) > KEY_LETTERS):
+            self._long_lengths[word[-KEY_LETTERS:]].add(len(word))
 
     def cost(self, word: str) -> float:
         """The negative log-probability of a word."""
-        return self.costs.get(word, self.rarest_cost + len(word) * math.log(10))
+        return self.costs.get(word, self.rarest_cost + len(word) * LETTER_COST)
 
     def split(self, letters: str) -> list[str]:
         """The cheapest split of a run of lower-case letters; of equal ones, that with the longer last word."""
-        best = [(0.0, 0)]
+        # An unknown word costs the same for each further letter, so only its cheapest start so far can matter.
+        best, unknown = [(0.0, 0)], (math.inf, 0)
         for end in range(1, len(letters) + 1):
-            best.append(min((best[start][0] + self.cost(letters[start:end]), start) for start in _word_starts(end)))
+            so_far, start = min(unknown, (best[-1][0] + self.rarest_cost, end - 1))
+            unknown = so_far + LETTER_COST, start
+            lengths = (*range(1, KEY_LETTERS + 1), *self._long_lengths.get(letters[end - KEY_LETTERS : end], ()))
+            starts = (end - length for length in lengths if length <= end)
+            best.append(min(unknown, *((best[at][0] + self.costs.get(letters[at:end], math.inf), at) for at in starts)))
         words, end = [], len(letters)
         while end:
             words.append(letters[best[end][1] : end])
@@ -56,14 +67,14 @@ def letter_runs(name: Column) -> Column:
 
 
 def fit_lexicon(texts: DataFrame, assumed_words: Sequence[str] = ()) -> Lexicon:
-    """Count the words, runs of up to `LONGEST_WORD` letters, of every `text`. Null texts have none.
+    """Count the words, which are runs of letters, of every `text`. Null texts have none.
 
     The lower-case `assumed_words` are known even if no text has them, at `ASSUMED_WORD_FREQUENCY` or more.
     """
     assumed = array_literal(assumed_words, "string")
     words = texts.select(F.explode(matches(F.col("text"), LETTERS)).alias("word"))
     words = words.union(texts.sparkSession.range(1, numPartitions=1).select(F.explode(assumed)))
-    counts = store(words.groupBy(F.lower("word").alias("word")).count().where(F.length("word") <= LONGEST_WORD))
+    counts = store(words.groupBy(F.lower("word").alias("word")).count())
     total = max(counts.agg(F.sum("count")).first()[0] or 0, 1 / ASSUMED_WORD_FREQUENCY)
     count = F.greatest("count", F.when(F.col("word").isin(*assumed_words), total * ASSUMED_WORD_FREQUENCY))
     return Lexicon(counts.select("word", F.log(total / count).alias("cost")), math.log(total))
@@ -77,7 +88,9 @@ def segment(runs: DataFrame, lexicon: Lexicon, block_letters: int = 1 << 15) ->
     distinct = store(runs.select("letters").dropna().distinct())
     n_blocks = (distinct.agg(F.sum(F.length("letters"))).first()[0] or 0) // block_letters + 1
     blocks = distinct.withColumn("block", F.pmod(F.xxhash64("letters"), F.lit(n_blocks))).groupBy("block")
-    fetched = blocks.applyInArrow(_possible_words, "block long, word string").join(lexicon.costs, "word")
+    keyed = lexicon.costs.withColumn("key", F.substring("word", 1, KEY_LETTERS))
+    fetched = blocks.applyInArrow(_possible_keys, "block long, key string, room long").join(keyed, "key")
+    fetched = fetched.where("length(word) <= room").select("block", "word", "cost")
     rarest_cost = lexicon.rarest_cost
 
     def split(block: pa.Table, known: pa.Table) -> pa.Table:
@@ -91,14 +104,12 @@ def segment(runs: DataFrame, lexicon: Lexicon, block_letters: int = 1 << 15) ->
     return blocks.cogroup(fetched.groupBy("block")).applyInArrow(split, schema)
 
 
-def _word_starts(end: int) -> range:
-    return range(max(end - LONGEST_WORD, 0), end)
-
-
-def _substrings(letters: str) -> Iterator[str]:
-    return (letters[start:end] for end in range(1, len(letters) + 1) for start in _word_starts(end))
-
-
-def _possible_words(block: pa.Table) -> pa.Table:
-    words = {word for letters in block["letters"].to_pylist() for word in _substrings(letters)}
-    return pa.table({"block": pa.repeat(block["block"][0], len(words)), "word": pa.array(words, pa.string())})
+def _possible_keys(block: pa.Table) -> pa.Table:
+    """Every substring of up to `KEY_LETTERS` letters, with the most `room` that a word which starts with it has."""
+    rooms = {}
+    for letters in block["letters"].to_pylist():
+        for start in range(len(letters)):
+            for key in (letters[start:end] for end in range(start + 1, min(start + KEY_LETTERS, len(letters)) + 1)):
+                rooms[key] = max(rooms.get(key, 0), len(letters) - start)
+    keys, room = pa.array(rooms, pa.string()), pa.array(rooms.values(), pa.int64())
+    return pa.table({"block": pa.repeat(block["block"][0], len(rooms)), "key": keys, "room": room})

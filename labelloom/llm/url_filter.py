@@ -1,9 +1,9 @@
 """URL filtering by allow and block rules, and by the words in host names where no rule applies.
 
 Host names run words together (`bestcasinobonus`). A unigram model of the pages' own text splits them (`segmentation`),
-and multinomial naive Bayes weighs the words of host and path. It can learn from any labelled URLs; without labels, the
-hosts that hold a seed word stand in as the blocked ones, and it learns what else marks them. Both models are tables
-that grow with the corpus, and neither is ever held by one process.
+and multinomial naive Bayes weighs the words of host and path. It learns from labelled URLs, from those that the rules
+decide, and from seed words as weak examples of blocked hosts; all weights come from those counts. Both models are
+tables that grow with the corpus, and neither is ever held by one process.
 
 The steps are `page_lexicon`, `tokenise_urls`, `fit_url_model` and `judge_urls`.
 """
@@ -20,7 +20,8 @@ from labelloom.functions.arrays import array_literal
 from labelloom.llm.expressions import text_or_empty
 from labelloom.llm.joins import look_up
 from labelloom.llm.segmentation import Lexicon, fit_lexicon, letter_runs, segment
-from labelloom.llm.steps import broadcast_model, map_slices, store
+from labelloom.llm.steps import store
+from labelloom.sources.tables import arrow_schema
 
 # Words that mark gambling, adult, pharmacy, advertising and fraud sites.
 SEED_WORDS = """
@@ -32,10 +33,12 @@ SEED_WORDS = """
 """.split()
 
 UNKNOWN = "?"
+RULE_SCHEMA = "verdict string, host string, path string"
 
-# A seed word in a host multiplies the odds by this much at least. The smoothing is in imagined hosts per token.
-SEED_WORD_ODDS = 1e4
+# Every token is imagined in this many more hosts of either class, and a seed word in this many blocked ones. That is
+# little beside the counts of a corpus, so a few allowed hosts with a seed word, or with its neighbour, outweigh it.
 SMOOTHING_HOSTS = 2.0
+SEED_HOSTS = 2
 
 # Decimals add up to the same sum in any order.
 WEIGHT_TYPE = "decimal(12, 9)"
@@ -73,7 +76,8 @@ def tokenise_urls(pages: DataFrame, lexicon: Lexicon, label: str | None = None)
 
     `blocked` is the column `label`, or null without one. Tokens are the words of host and path, marked with their part;
     words that the lexicon lacks share one token. A null URL, or one without `://`, has an empty host and path and no
-    tokens. Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
+    tokens, and a very long one is split whole. Null and repeated ids pass through, other columns are ignored, and no
+    rows give no rows.
     """
     blocked = (F.col(label) if label else F.lit(None)).cast("boolean").alias("blocked")
     urls = pages.select(F.col("page_id").cast("long"), *host_and_path(F.col("url")), blocked)
@@ -91,34 +95,44 @@ def tokenise_urls(pages: DataFrame, lexicon: Lexicon, label: str | None = None)
     return store(keyed.select(*urls.columns, host_words, F.concat(tokens("host"), tokens("path")).alias("tokens")))
 
 
-def fit_url_model(urls: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> UrlModel:
-    """Fit the classifier to all rows of `tokenise_urls`. Where `blocked` is null, a seed word in the host decides.
+def fit_url_model(urls: DataFrame, rules: Iterable[Rule] = (), seed_words: Sequence[str] = SEED_WORDS) -> UrlModel:
+    """Fit the classifier to all rows of `tokenise_urls`, with one distribution over host tokens and one over paths'.
 
-    A host counts each of its tokens once, so a site with a third of all pages weighs no more than any other. Both
-    classes are smoothed towards their pooled counts, so a token gains nothing from the blocked class being small.
+    A row with a label `blocked` is an example of just that. Any other is an example of the verdict of its site's rule,
+    and also a blocked one if its host has a seed word; with neither it is an allowed one. Rules for parts of a site
+    teach nothing, as they tell where a page lies and not what kind it is.
+
+    A host counts each of its tokens once a class, so a site with a third of all pages weighs no more than any other.
+    Both classes are smoothed towards their pooled counts, so a token gains nothing from the blocked class being small.
     """
-    seeds = array_literal((f"host:{word}" for word in seed_words), "string")
-    blocked = F.coalesce("blocked", F.arrays_overlap("tokens", seeds)).alias("blocked")
+    seeds = array_literal((f"host:{word}" for word in set(seed_words)), "string")
+    seeded, by_rule = F.arrays_overlap("tokens", seeds), F.col("rule.verdict") == "block"
+    guessed = F.array_distinct(F.array(F.coalesce(by_rule, seeded), seeded | by_rule.eqNullSafe(True)))
+    blocked = F.explode(F.when(F.isnull("blocked"), guessed).otherwise(F.array("blocked"))).alias("blocked")
     # Every host has the empty token, so its row counts the hosts.
-    is_host = F.col("token") == ""
+    part = F.substring_index("token", ":", 1)
     counts = store(
-        urls.where("host != ''")
+        _with_rule(urls.where("host != ''"), [rule for rule in rules if rule.path in ("", "/")])
         .select(F.unhex(F.md5("host")).alias("host"), blocked, "tokens")
         .select("host", "blocked", F.explode(F.array_append("tokens", "")).alias("token"))
         .distinct()
         .groupBy("token")
         .agg(F.count_if(~F.col("blocked")).alias("allowed"), F.count_if("blocked").alias("blocked"))
     )
-    sums = (F.sum(F.when(chosen, F.col(side))) for chosen in (is_host, ~is_host) for side in ("allowed", "blocked"))
-    allowed_hosts, blocked_hosts, *totals = (total or 0 for total in counts.agg(*sums).first())
-    imagined_allowed, imagined_blocked = (SMOOTHING_HOSTS * (total + 1) / (sum(totals) + 2) for total in totals)
-    learned = F.log1p(F.col("blocked") / imagined_blocked) - F.log1p(F.col("allowed") / imagined_allowed)
-    given = urls.sparkSession.range(1, numPartitions=1).select(F.explode(seeds), F.lit(math.log(SEED_WORD_ODDS)))
-    weights = counts.where(~is_host).select("token", learned.alias("weight")).union(given)
-    return UrlModel(
-        math.log((blocked_hosts + 1) / (allowed_hosts + 2)),
-        store(weights.groupBy("token").agg(F.max("weight").cast(WEIGHT_TYPE).alias("weight"))),
-    )
+    totals = dict.fromkeys(["", "host", "path"], (0, 0))
+    totals |= {name: sums for name, *sums in counts.groupBy(part).sum("allowed", "blocked").collect()}
+
+    def weight_among(name: str) -> Column:
+        allowed, blocked = (SMOOTHING_HOSTS * (total + 1) / (sum(totals[name]) + 2) for total in totals[name])
+        return F.log1p(F.col("blocked") / blocked) - F.log1p(F.col("allowed") / allowed)
+
+    weight = F.when(part == "host", weight_among("host")).otherwise(weight_among("path")).cast(WEIGHT_TYPE)
+    allowed_hosts, blocked_hosts = totals[""]
+    imagined = urls.sparkSession.range(1, numPartitions=1).select(F.explode(seeds), F.lit(0), F.lit(SEED_HOSTS))
+    sums = (F.sum(side).alias(side) for side in ("allowed", "blocked"))
+    tokens = counts.where("token != ''").union(imagined).groupBy("token").agg(*sums)
+    weights = store(tokens.select("token", weight.alias("weight")))
+    return UrlModel(math.log((blocked_hosts + 1) / (allowed_hosts + 2)), weights)
 
 
 def judge_urls(urls: DataFrame, rules: Iterable[Rule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
@@ -127,29 +141,29 @@ def judge_urls(urls: DataFrame, rules: Iterable[Rule], model: UrlModel, threshol
     The longest rule that fits decides; of equally long ones, a `block`. Otherwise a URL is blocked if its probability
     is above `threshold`, and allowed if it has no host. Tokens that the model never saw say nothing.
     """
-    by_host = {}
-    for rule in rules:
-        if rule.verdict not in ("allow", "block"):
-            raise ValueError(f"a rule must allow or block, not {rule.verdict}")
-        by_host.setdefault(rule.host, []).append(rule)
-    shared, depth = broadcast_model(urls.sparkSession, by_host), max(map(len, by_host), default=0)
-
-    def decide(host: str, path: str, probability: float) -> tuple[str | None, str]:
-        labels = host.rsplit(".", depth)
-        parents = (".".join(labels[first:]) for first in range(len(labels)))
-        fitting = (rule for parent in parents for rule in shared.value.get(parent, ()) if path.startswith(rule.path))
-        if best := max(fitting, key=lambda rule: (len(rule.host + rule.path), rule), default=None):
-            return best.host + best.path, best.verdict
-        return None, "block" if host and probability > threshold else "allow"
-
-    def judge(batch: pa.RecordBatch) -> tuple:
-        page_ids, hosts, paths, probabilities, words = batch.columns
-        decisions = map(decide, hosts.to_pylist(), paths.to_pylist(), probabilities.to_pylist())
-        return page_ids, hosts, paths, *zip(*decisions), probabilities, words
-
-    scored = _with_block_probability(urls, model).select("page_id", "host", "path", "block_probability", "host_words")
-    added = "rule string, verdict string, block_probability double, host_words array<string>"
-    return map_slices(scored, judge, f"page_id long, host string, path string, {added}", sized_by="path")
+    by_model = F.when((F.col("host") != "") & (F.col("block_probability") > threshold), "block").otherwise("allow")
+    return _with_rule(_with_block_probability(urls, model), rules, hosts=urls).select(
+        *("page_id", "host", "path"),
+        F.concat("rule.host", "rule.path").alias("rule"),
+        F.coalesce("rule.verdict", by_model).alias("verdict"),
+        *("block_probability", "host_words"),
+    )
+
+
+def _with_rule(urls: DataFrame, rules: Iterable[Rule], hosts: DataFrame | None = None) -> DataFrame:
+    """Add the `rule` that decides each URL, if any. The distinct `hosts` find their rules through their parents."""
+    rules = list(rules)
+    if wrong := [rule.verdict for rule in rules if rule.verdict not in ("allow", "block")]:
+        raise ValueError(f"a rule must allow or block, not {wrong[0]}")
+    listed = pa.Table.from_pylist([rule._asdict() for rule in rules], arrow_schema(RULE_SCHEMA))
+    by_precedence = "struct(length(host || path) as length, verdict, host, path) as rule"
+    table = store(urls.sparkSession.createDataFrame(listed).selectExpr("host as parent", by_precedence))
+    depth = max((rule.host.count(".") + 1 for rule in rules), default=1)
+    parents = f"explode(array_distinct(transform(sequence(1, {depth}), n -> substring_index(host, '.', -n)))) as parent"
+    named = (urls if hosts is None else hosts).select("host").distinct().selectExpr("host", parents)
+    by_host = look_up(named, table, "parent", spread_by="host").groupBy("host").agg(F.collect_list("rule").alias("own"))
+    fitting = F.array_max(F.filter("own", lambda rule: F.startswith("path", rule["path"])))
+    return look_up(urls, store(by_host), "host", "left", spread_by="page_id").withColumn("rule", fitting).drop("own")
 
 
 def _key(words: Column | str) -> Column:

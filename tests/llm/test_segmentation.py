@@ -50,3 +50,13 @@ def test_the_rarest_words_of_a_large_vocabulary_are_known(spark):
         "storyquux": [("story", True), ("quux", True)],
         "ww": [("ww", False)],
     }
+
+
+def test_words_of_any_length_stay_whole(spark):
+    known = ["donaudampfschifffahrtsgesellschaft", "donaudampfschifffahrtsmuseum", "ab" * 300]
+    lexicon = fit_lexicon(spark.createDataFrame([(" ".join([*known, "donau die"]),)], "text string"))
+    assert splits(spark, [f"die{known[0]}", known[2] + known[1], "q" * 70], lexicon) == {
+        f"die{known[0]}": [("die", True), (known[0], True)],
+        known[2] + known[1]: [(known[2], True), (known[1], True)],
+        "q" * 70: [("q" * 70, False)],
+    }

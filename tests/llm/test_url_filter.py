@@ -1,11 +1,17 @@
 """The hosts here are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+import regex
 
-from labelloom.llm.queries import URL_RULES
-from labelloom.llm.url_filter import Rule, fit_url_model, judge_urls, page_lexicon, tokenise_urls
+from labelloom.llm.queries import URL_RULES, url_filter
+from labelloom.llm.segmentation import Segmenter
+from labelloom.llm.url_filter import SEED_WORDS, Rule, fit_url_model, judge_urls, page_lexicon, tokenise_urls
 from tests.llm.corpus import by_id, with_clashes
 
 HARMLESS = "city library garden news weather school recipes museum roads travel".split()
@@ -58,6 +64,50 @@ def test_hosts_that_were_never_seen_are_classified_by_their_words(spark, lexicon
     assert sum((found[at].verdict == "block") == bad for at, (_, bad) in enumerate(held_out)) >= 97
 
 
+def test_rules_and_seed_words_only_teach_and_the_classifier_decides(spark):
+    shady = [f"{first}{second}" for first in SHADY for second in ("casino", "poker")] + ["adultprize"]
+    sound = [f"{first}{second}" for first in HARMLESS for second in ("education", "news", "")]
+    rules = [Rule("block", f"{word}coins.org") for word in SHADY]
+    seen = pages(spark, [f"http://{name}.org/" for name in shady + sound] + [f"http://{rule.host}/" for rule in rules])
+    lexicon = page_lexicon(pages(spark, [None], " ".join([*HARMLESS, *SHADY, "education", "coins"])))
+    model = fit_url_model(tokenise_urls(seen, lexicon), rules)
+    verdicts = {"luckybonus": "block", "coinscoins": "block", "adulteducation": "allow", "gardenroads": "allow"}
+    held_out = tokenise_urls(pages(spark, [f"http://{name}.org/" for name in verdicts]), lexicon)
+    assert {row.host[:-4]: row.verdict for row in judge_urls(held_out, rules, model).collect()} == verdicts
+
+
+def test_the_job_equals_a_plain_version(spark, sample_dir):
+    rows, letters = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist(), regex.compile(r"[\p{L}\p{M}]+").findall
+    counts = Counter([*SEED_WORDS, *(w.lower() for row in rows for w in letters(re.sub("<[^<>]*>", " ", row["html"])))])
+    total = counts.total()
+    costs = {word: math.log(total / max(count, total / 1e4 * (word in SEED_WORDS))) for word, count in counts.items()}
+    split, urls, examples = Segmenter(costs, math.log(total)).split, {}, set()
+    for row in rows:
+        host, path = re.search("://([^/?#]*)([^?#]*)", row["url"]).groups()
+        words = [(part, word) for part, name in enumerate([host, path]) for run in letters(name) for word in split(run)]
+        tokens = [(part, word if word in costs else "?") for part, word in words]
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        urls[row["page_id"]] = host, path, rule, tokens
+        labels = {rule.verdict for rule in fitting if rule.path == "/"}
+        labels |= {"block" for word in SEED_WORDS if (0, word) in tokens}
+        examples |= {(host, token, label) for token in [*tokens, (None, None)] for label in labels or {"allow"}}
+    hosts, sizes = Counter(row[1:] for row in examples), Counter((token[0], label) for _, token, label in examples)
+    hosts.update({((0, word), "block"): 2 for word in SEED_WORDS})
+
+    def evidence(token, label):
+        imagined = 2 * (sizes[token[0], label] + 1) / (sizes[token[0], "allow"] + sizes[token[0], "block"] + 2)
+        return 1 + hosts[token, label] / imagined
+
+    found = by_id(url_filter(spark, sample_dir))
+    for page_id, (host, path, rule, tokens) in urls.items():
+        odds = (sizes[None, "block"] + 1) / (sizes[None, "allow"] + 2)
+        odds *= math.prod(evidence(token, "block") / evidence(token, "allow") for token in tokens)
+        decided = (rule.host + rule.path, rule.verdict) if rule else (None, "block" if odds > 1 else "allow")
+        assert found.pop(page_id)[1:6] == pytest.approx((host, path, *decided, odds / (1 + odds)))
+    assert not found
+
+
 def test_a_probability_worked_by_hand(spark, lexicon):
     rows = [(0, "http://lucky", True), (1, "http://luckycity", False), (2, "http://city", False)]
     labelled = spark.createDataFrame(rows, "page_id long, url string, shady boolean")

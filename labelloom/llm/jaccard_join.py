@@ -2,7 +2,8 @@
 
 1. Documents with the same shingle set become one set, so a group of copies costs as much as one document.
 2. Sets with too many shingles that occur nowhere else cannot link, and are left out.
-3. In a crowd of near copies, those close enough to one pivot all link with each other, and are not compared.
+3. In a crowd of near copies, those that link with one pivot are connected, and are not compared with each other. If
+   links are to be counted, they must be so close to it that they all link with each other.
 4. Sets are dealt into tiles of bounded size. Each tile is an R-tree of count vectors (`count_tree`).
 5. A set visits the tiles that hold one of its rarest shingles; by the prefix principle no other tile has a partner.
 6. The tree bounds the overlap with each member, and the surviving pairs are verified on their whole shingle sets.
@@ -13,7 +14,7 @@ with A-Z in lower case; a text shorter than a shingle is one shingle, and a null
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +35,15 @@ VISITORS_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """Sets link when 100 * intersection >= percent * union. `tile_shingles` sizes a tree and changes no result."""
+    """Sets link when 100 * intersection >= percent * union. `tile_shingles` sizes a tree and changes no result.
+
+    To `count_links`, all pairs of a loose crowd of near copies must be verified. Components alone need no such work.
+    """
 
     shingle_words: int = 5
     percent: int = 80
     tile_shingles: int = 1 << 18
+    count_links: bool = True
 
     def __post_init__(self):
         if not (0 < self.percent <= 100 and self.shingle_words > 0 and self.tile_shingles > 0):
@@ -48,7 +53,8 @@ class JoinSettings:
 def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest doc_id that links reach) and n_links.
 
-    Links are counted and merged inside the tasks that find them, so no group is ever written out as pairs.
+    n_links is there only if the settings count links. They are counted and merged inside the tasks that find them, so
+    no group is ever written out as pairs. A very long text is shingled whole, in memory that follows its length.
     A document without shingles is its own component. Rows with the same doc_id are one document, which has the
     largest of their sets; rows without a doc_id are left out. Other columns are ignored, and no rows give no rows.
     """
@@ -67,11 +73,13 @@ def similarity_components(docs: DataFrame, settings: JoinSettings = JoinSettings
     linked = store(
         sets.join(links, "set_id", "left")
         .join(roots, "set_id", "left")
-        .selectExpr("digest", "coalesce(root, set_id) AS root", "coalesce(links, 0) + copies - 1 AS links")
-        .where("links > 0")
+        .selectExpr("digest", "set_id", "coalesce(root, set_id) AS root", "coalesce(links, 0) + copies - 1 AS links")
+        .where("links > 0 OR root != set_id")
+        .drop("set_id")
     )
+    counted = ["coalesce(links, 0) AS n_links"] * settings.count_links
     return salted_join(documents, linked, "digest", "left", spread_by="doc_id").selectExpr(
-        "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
+        "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", *counted
     )
 
 
@@ -91,7 +99,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> t
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """`docs` with one row left of each component, one with its smallest doc_id. Rows without a doc_id all stay."""
-    firsts = without_ids(docs, similarity_components(docs, settings).where("doc_id != component_id"))
+    components = similarity_components(docs, replace(settings, count_links=False))
+    firsts = without_ids(docs, components.where("doc_id != component_id"))
     repeated = store(docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if not repeated.count():
         return firsts
@@ -203,8 +212,10 @@ def _load() -> Column:
 def _cliques(sets: DataFrame, prefixes: DataFrame, settings: JoinSettings) -> DataFrame:
     """(set_id, pivot, copies) of the sets within half the linking distance of a pivot, the first set of their crowd.
 
-    Jaccard distance is a metric, so any two sets with the same pivot link. Crowds that fit a tile are not worth it.
+    Jaccard distance is a metric, so any two sets with the same pivot link. If links are not counted, it is enough that
+    they are connected, and the whole linking distance will do. Crowds that fit a tile are not worth it.
     """
+    twice_percent = settings.percent + (100 if settings.count_links else settings.percent)
     by_token = prefixes.groupBy("token").agg(F.min("set_id").alias("pivot"), _load().alias("load"))
     crowds = store(by_token.where(F.col("load") > settings.tile_shingles))
     crowded = look_up(prefixes, crowds, "token", spread_by="set_id")
@@ -214,7 +225,7 @@ def _cliques(sets: DataFrame, prefixes: DataFrame, settings: JoinSettings) -> Da
     return store(
         look_up(sets.join(followers, "set_id"), pivots, "pivot", spread_by="set_id")
         .withColumn("overlap", F.size(F.array_intersect("shingles", "centre")).cast("long"))
-        .where(f"200 * overlap >= {100 + settings.percent} * (size + size(centre) - overlap)")
+        .where(f"200 * overlap >= {twice_percent} * (size + size(centre) - overlap)")
         .select("set_id", "pivot", "copies")
     )
 

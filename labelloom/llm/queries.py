@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labelloom.llm.byte_bpe import round_trip
 from labelloom.llm.decontamination import flag_contaminated
-from labelloom.llm.jaccard_join import similarity_components
+from labelloom.llm.jaccard_join import JoinSettings, similarity_components
 from labelloom.llm.language_id import fit_language_model, identify_languages
 from labelloom.llm.licenses import fit_license_model, scan_licenses
 from labelloom.llm.manifest import build_manifest, verify_documents
@@ -54,15 +54,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict by `URL_RULES`, or else by a model that is fitted to all pages from the seed words."""
+    """Every page's verdict by `URL_RULES`, or else by a model that learns from those rules and the seed words."""
     pages = read_table(spark, data_dir, "pages")
     urls = tokenise_urls(pages, page_lexicon(pages))
-    return judge_urls(urls, URL_RULES, fit_url_model(urls))
+    return judge_urls(urls, URL_RULES, fit_url_model(urls, URL_RULES))
 
 
-def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's number of 5-word shingles, its component at a similarity of 0.8, and its number of links."""
-    return similarity_components(read_documents(spark, data_dir))
+def jaccard_join(spark: SparkSession, data_dir: str, count_links: bool = False) -> DataFrame:
+    """Every document's number of 5-word shingles, and its component at a similarity of 0.8."""
+    return similarity_components(read_documents(spark, data_dir), JoinSettings(count_links=count_links))
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

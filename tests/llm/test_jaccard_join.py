@@ -57,6 +57,30 @@ def test_components_and_link_counts_equal_brute_force(spark, rows, settings):
     assert by_id(similarity_components(documents(spark, rows), settings)) == brute_force(rows, settings)[2]
 
 
+def test_components_without_link_counts_equal_brute_force(spark, rows):
+    settings = JoinSettings(tile_shingles=3000, count_links=False)
+    expected = {doc_id: row[:3] for doc_id, row in brute_force(rows, settings)[2].items()}
+    assert by_id(similarity_components(documents(spark, rows), settings)) == expected
+
+
+def test_a_loose_crowd_is_connected_with_fewer_comparisons_than_members(spark, monkeypatch):
+    summarise, compared = jaccard_join._summarise_links, spark.sparkContext.accumulator(0)
+
+    def counting(cell, percent):
+        members = len(cell.filter(cell["is_member"]))
+        compared.add(members * (len(cell) - members))
+        return summarise(cell, percent)
+
+    def filled_in(doc_id):
+        changed = random.Random(doc_id).sample(range(300), 3)
+        return " ".join(f"own{doc_id}" if at in changed else f"word{at}" for at in range(300))
+
+    monkeypatch.setattr(jaccard_join, "_summarise_links", counting)
+    crowd = documents(spark, [(doc_id, filled_in(doc_id)) for doc_id in range(2000)])
+    found = similarity_components(crowd, JoinSettings(count_links=False))
+    assert found.groupBy("component_id").count().collect() == [(0, 2000)] and compared.value < 2000
+
+
 def test_pairs_and_membership_hold_every_link_once_when_tiles_are_split(spark, rows):
     settings = JoinSettings(tile_shingles=2000)
     sets, links, _ = brute_force(rows, settings)

@@ -1,4 +1,4 @@
-"""The usual wordings of licence notices by family, and sentences that resemble them without being one."""
+"""What the licence classifier learns from: standard wordings and names by family, and what only resembles a notice."""
 
 _GNU_GRANT = "you can redistribute it and/or modify it under the terms of the"
 
@@ -84,7 +84,104 @@ TEMPLATES = {
     ],
 }
 
+# How notices spell the name of each family's licences, without a version.
+NAMES = {
+    "MIT": ["MIT License", "MIT licensed", "License: MIT", "under MIT", "MIT-style license", "Expat License"],
+    "BSD": ["BSD License", "BSD licensed", "License: BSD", "BSD 3-Clause", "BSD 2-Clause", "3-clause BSD", "New BSD"],
+    "ISC": ["ISC License", "ISC licensed", "License: ISC", "under ISC"],
+    "Apache": ["Apache License", "Apache licensed", "License: Apache", "Apache-2.0", "Apache Software License"],
+    "MPL": ["Mozilla Public License", "MPL", "MPLv"],
+    "GPL": ["GNU General Public License", "General Public License", "GNU Public License", "GNU GPL", "GPL", "GPLv"],
+    "LGPL": ["Lesser General Public License", "GNU Library General Public License", "GNU Lesser GPL", "LGPL", "LGPLv"],
+    "AGPL": ["Affero General Public License", "GNU Affero GPL", "GNU AGPL", "AGPL", "AGPLv"],
+    "CC-BY": ["CC BY", "Creative Commons Attribution", "Creative Commons BY"],
+    "CC-BY-SA": [
+        "CC BY-SA",
+        "Creative Commons BY-SA",
+        "Creative Commons Attribution-ShareAlike",
+        "Creative Commons Attribution-Share Alike",
+    ],
+    "CC-BY-ND": [
+        "CC BY-ND",
+        "Creative Commons BY-ND",
+        "Creative Commons Attribution-NoDerivatives",
+        "Creative Commons Attribution-NoDerivs",
+        "Creative Commons Attribution-No Derivative Works",
+    ],
+    "CC-BY-NC": [
+        "CC BY-NC",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
+        "Creative Commons BY-NC",
+        "Creative Commons Attribution-NonCommercial",
+        "Creative Commons Attribution-Non-Commercial-Share Alike",
+        "Creative Commons Attribution-NonCommercial-ShareAlike",
+        "Creative Commons Attribution-NonCommercial-NoDerivs",
+    ],
+    "public-domain": ["CC0", "Creative Commons Zero", "Unlicense", "in the public domain", "into the public domain"],
+    "proprietary": ["proprietary license", "proprietary and confidential", "confidential and proprietary"],
+}
+VERSIONS = ["", "", "", "2", "3", "2.0", "2.1", "3.0", "4.0", "v2", "v3 or later", "Version 2.0", "4.0 International"]
+
+# Licences of no listed family, which must come out as unknown.
+OTHER_NAMES = [
+    "Academic Free License",
+    "Artistic License",
+    "Common Development and Distribution License",
+    "Common Public License",
+    "Eclipse Public License",
+    "EPL",
+    "European Union Public License",
+    "GNU Free Documentation License",
+    "LaTeX Project Public License",
+    "License: zlib",
+    "Microsoft Public License",
+    "Open Data Commons Attribution License",
+    "Open Software License",
+    "PHP licensed",
+    "Python Software Foundation License",
+    "same license",
+    "SIL Open Font License",
+    "X-style license",
+]
+
+# Sentences that put a work under the licence whose name takes the place of the braces.
+FRAMES = [
+    "{}",
+    "The {}",
+    "License: {}",
+    "{} license",
+    "SPDX-License-Identifier: {}",
+    "Copyright (c) the authors, {}",
+    "Image by its author, {}, via the archive",
+    "Licensed under {}.",
+    "Licensed under the {}.",
+    "Released under the {} license.",
+    "Distributed under the terms of the {}.",
+    "Published under a {} license.",
+    "This project is licensed under the {}; see the LICENSE file for details.",
+    "This software is provided under the {}, without any warranty.",
+    "The source code is made available under {}.",
+    "This file is covered by the {}.",
+    "Use of this package is governed by the {}.",
+    "Except where otherwise noted, content on this site is licensed under a {} license.",
+    "This is an open access article distributed under the {}, which permits use in any medium.",
+    "You may copy, modify and share this work according to the {}.",
+    "Licensed under the {}; you may not use this file except in compliance with the License.",
+    "You should have received a copy of the {} along with this program.",
+    "It is free software, subject to the {} as published by the foundation, or any later version.",
+    "We use the {} for all code in this repository.",
+]
+
 LOOKALIKES = [
+    "The Apache people live in the south-west.",
+    "The server runs on BSD, and the ISC maintains its name service.",
+    "Please cc me by Friday.",
+    "The public was asked to register a domain in the morning.",
+    "The attribution of the painting is not certain.",
+    "A commercial vehicle needs a license of its own.",
+    "The meeting was confidential, and the recipe is proprietary.",
+    "Clause 3 of the new contract was released by the MIT press office.",
     "She lost her driving license last year.",
     "The bar is licensed under the local liquor act.",
     "The prisoner was released under the terms of the treaty.",

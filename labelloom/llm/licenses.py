@@ -1,11 +1,12 @@
 """Licence notices in documents, by a paragraph classifier whose findings a template comparison must confirm.
 
-The classifier is a multinomial logistic regression on word unigrams and bigrams. It is trained on damaged and embedded
-copies of the templates, against look-alike sentences and paragraphs of the corpus as the class `unknown`, and that
-class is calibrated on held-out examples. Scanning is a single SQL expression over each text: no shuffle and no Python.
+The classifier is a multinomial logistic regression on word unigrams and bigrams. It is trained on every spelling of a
+licence's name in many sentences, and on damaged copies of the standard wordings, against unlisted licences, look-alike
+sentences and paragraphs of the corpus as the class `unknown`. That class is calibrated on sentences and licences that
+training never saw. Scanning is a single SQL expression over each text: no shuffle and no Python.
 """
 
-import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,29 +18,36 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelloom.functions.arrays import array_literal, let
-from labelloom.llm.expressions import terms, text_or_empty, with_later
-from labelloom.llm.license_templates import LOOKALIKES, TEMPLATES
+from labelloom.functions.arrays import array_literal, constant_lookup, let
+from labelloom.llm.expressions import matches, text_or_empty, with_later
+from labelloom.llm.license_templates import FRAMES, LOOKALIKES, NAMES, OTHER_NAMES, TEMPLATES, VERSIONS
 from labelloom.llm.steps import bounded_sample, store
 
 UNKNOWN = "unknown"
-LEGAL_WORDS = "(?i)licen[cs]|rights|permission|permitted|public domain|cc0|prohibited"
-HELD_OUT_ONE_IN = 4
+LEGAL_WORDS = "(?i)licen[cs]|rights|permission|permitted|public domain|cc0|prohibited|gpl|cc.by|creative commons"
+HELD_OUT_ONE_IN = 6
 SHARPNESS_GRID = [0.5, 0.75, 1.0, 1.25, 1.5, 2.0, 3.0]
 UNKNOWN_OFFSET_GRID = [step / 2 for step in range(-8, 9)]
 
-# A line break ends a paragraph after a full stop, beside a line too long to have been wrapped, and beside a line
-# without words, such as a blank one or a bare comment mark. Any other line break only wraps the paragraph.
-PARAGRAPH_BREAK = (
-    r"\n(?:(?<=\.\s{1,4})"
-    r"|(?<=[^\n]{128}\n)|(?=[^\n]{128})"
-    r"|(?<=(?:^|\n)[^\n\p{L}\p{N}]{0,128}\n)|(?=[^\n\p{L}\p{N}]*+(?:\n|\z)))"
+# A line break ends a paragraph after a full stop, unless that is the one of "v. 2.0", and beside a line without words,
+# such as a blank one or a bare comment mark. Any other line break only wraps the paragraph, however long its lines are.
+PARAGRAPH_BREAK = r"\n(?:(?:[^\n\p{L}\p{N}]*+\n)++|(?<=\.\s{1,4})(?<!\bv\.\s{1,4}))"
+
+# A clause that denies a licence, up to its end or to the "but" that names the true one. Its words are no features.
+DENIAL = (
+    r"n(?:(?<!\p{L}n)(?:ot|ever|o\W++longer)|['’]t)\W++(?:(?:be|been|yet)\W++)?"
+    r"(?:under|covered|governed|subject|licen[cs]ed|(?:released|distributed|published|available)\W++under)\b"
+    r"(?:(?!\bbut\b)[^.;]|\.(?=[0-9]))*+"
 )
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Each template gives `variants` examples. At most `background` paragraphs of the corpus join the unknown ones."""
+    """Each standard wording gives `variants` examples, each of which lacks about the share `word_loss` of its words.
+
+    At most `background` paragraphs of the corpus, of at most `max_background_chars` characters each, join the unknown
+    examples. Scanning has no bound of any kind.
+    """
 
     variants: int = 32
     word_loss: float = 0.08
@@ -50,13 +58,16 @@ class TrainingSettings:
 
 
 class LicenseModel(NamedTuple):
-    """Calibrated weights by n-gram and class, where class 0 is unknown, and each class's templates as bigrams."""
+    """Calibrated weights by n-gram and class, where class 0 is unknown, and each class's templates.
+
+    A template is a standard wording or a name, as the share of its weight that each of its n-grams has.
+    """
 
     classes: list[str]
     grams: list[str]
     weights: list[list[float]]
     bias: list[float]
-    templates: list[list[list[str]]]
+    templates: list[list[dict[str, float]]]
 
 
 def scan_licenses(
@@ -64,45 +75,61 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per input row: doc_id, license (the likeliest confirmed family, else `unknown`), licenses and findings.
 
-    A finding is a paragraph, numbered from 0, whose likeliest class is a family. It is confirmed if it holds
-    `min_similarity` of the bigrams of one of that family's templates; `licenses` are the confirmed families, sorted.
-    A hard-wrapped paragraph is judged whole. Its lines are judged too, and one that is a confirmed notice by itself is
-    a further finding, unless the whole is confirmed with the same family or a closer template. Of equally likely
-    findings the first wins. A null or empty text has no findings. Null and repeated ids pass through, other columns are
-    ignored, and no rows give no rows.
+    A finding is a paragraph, numbered from 0, whose likeliest class is a family, with that family's probability against
+    `unknown`. It is confirmed if it holds `min_similarity` of the weight of one of the family's templates; `licenses`
+    are the confirmed families, sorted. Any other family that beats `unknown` there is a further finding if it is
+    confirmed by words that no likelier confirmed family accounts for. Of equally likely findings the first wins.
+
+    A paragraph is judged whole, at whatever width it was wrapped, and so is every paragraph of a very long text. A null
+    or empty text has no findings. Null and repeated ids pass through, other columns are ignored, and no rows give none.
     """
+    templates = array_literal(model.templates, "array<map<string, double>>")
+    vocabularies = array_literal((sorted(set().union(*own)) for own in model.templates), "array<string>")
 
-    def finding(paragraph: Column, number: Column) -> Column:
-        def classify(grams: Column) -> Column:
-            return let(_logits(grams, model), lambda logits: describe(grams, logits))
+    def compare(template: Column, grams: Column) -> Column:
+        held = F.array_intersect(F.map_keys(template), grams)
+        similarity = F.round(F.aggregate(held, F.lit(0.0), lambda total, gram: total + template[gram]), 9)
+        return F.struct(similarity.alias("similarity"), F.filter(held, lambda gram: ~gram.contains(" ")).alias("words"))
 
-        def describe(grams: Column, logits: Column) -> Column:
-            highest = F.array_max(logits)
-            best = F.array_position(logits, highest).cast("int")
-            templates = F.element_at(array_literal(model.templates, "array<array<string>>"), best)
-            shares = F.transform(templates, lambda wanted: F.size(F.array_intersect(wanted, grams)) / F.size(wanted))
-            found = F.struct(
-                number.alias("paragraph"),
-                F.element_at(F.lit(model.classes), best).alias("family"),
-                (1 / F.aggregate(logits, F.lit(0.0), lambda mass, z: mass + F.exp(z - highest))).alias("probability"),
-                F.array_max(shares).alias("similarity"),
-                (F.array_max(shares) >= min_similarity).alias("confirmed"),
-            )
-            return F.when(highest > logits[0], found)
+    def candidates(grams: Column, logits: Column) -> Column:
+        def describe(ranked: Column) -> Column:
+            closest = F.array_max(F.transform(templates[ranked["label"]], lambda template: compare(template, grams)))
+            return ranked.withField("closest", closest)
 
-        return let(_known_grams(_words(paragraph), model.grams), classify)
+        ranks = F.transform(logits, lambda z, label: F.struct((logits[0] - z).alias("deficit"), label.alias("label")))
+        return F.transform(F.sort_array(F.filter(ranks, lambda ranked: ranked["deficit"] < 0)), describe)
 
-    def findings_in(paragraph: Column, number: Column) -> Column:
-        def worth_reporting(found: Column) -> Column:
-            def adds_to_whole(line: Column) -> Column:
-                outdone = (found[0]["family"] == line["family"]) | (found[0]["similarity"] > line["similarity"])
-                return line["confirmed"] & ~(found[0]["confirmed"] & outdone).eqNullSafe(True)
+    def is_confirmed(candidate: Column) -> Column:
+        return candidate["closest"]["similarity"] >= min_similarity
+
+    def worth_reporting(found: Column) -> Column:
+        def is_further(own: Column, at: Column) -> Column:
+            def accounts_for_it(other: Column) -> Column:
+                unexplained = F.array_except(own["closest"]["words"], vocabularies[other["label"]])
+                return is_confirmed(other) & (F.size(unexplained) == 0)
+
+            return is_confirmed(own) & ~F.exists(F.slice(found, 1, at), accounts_for_it)
+
+        return F.filter(found, lambda own, at: (at == 0) | is_further(own, at))
 
-            return F.filter(found, lambda part, at: F.when(at == 0, part.isNotNull()).otherwise(adds_to_whole(part)))
+    def classify(grams: Column) -> Column:
+        def families(logits: Column) -> Column:
+            found = let(candidates(grams, logits), worth_reporting)
+            return F.when(F.array_max(logits) > logits[0], found).otherwise(F.array())
+
+        return let(_logits(grams, model), families)
+
+    def findings_in(paragraph: Column, number: Column) -> Column:
+        def as_finding(candidate: Column) -> Column:
+            return F.struct(
+                number.alias("paragraph"),
+                F.lit(model.classes)[candidate["label"]].alias("family"),
+                (1 / (1 + F.exp(candidate["deficit"]))).alias("probability"),
+                candidate["closest"]["similarity"].alias("similarity"),
+                is_confirmed(candidate).alias("confirmed"),
+            )
 
-        lines = F.when(paragraph.contains("\n"), F.split(paragraph, "\n")).otherwise(F.array())
-        whole_and_lines = F.concat(F.array(paragraph), lines)
-        return let(F.transform(whole_and_lines, lambda part: finding(part, number)), worth_reporting)
+        return F.transform(let(_known_grams(_words(paragraph), model.grams), classify), as_finding)
 
     def summary(findings: Column) -> Column:
         confirmed = F.filter(findings, lambda found: found["confirmed"])
@@ -121,18 +148,24 @@ def fit_license_model(
     docs: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     settings: TrainingSettings = TrainingSettings(),
+    names: Mapping[str, Sequence[str]] = NAMES,
 ) -> LicenseModel:
-    """Train on the templates, of two words or more, and on `docs`, which may be empty. The templates bound its size."""
-    classes = [UNKNOWN, *templates]
-    by_label = enumerate([LOOKALIKES, *templates.values()])
-    wordings = [{"label": label, "text": text} for label, texts in by_label for text in texts]
-    listed = array_literal(wordings, "struct<label: int, text: string>")
-    sources = docs.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
-    sources = sources.select("label", _words(F.col("text")).alias("words"))
-    parsed = sources.withColumn("bigrams", F.array_distinct(_bigrams(F.col("words")))).collect()
-    grams = _commonest_first([gram for row in parsed for gram in row.words + row.bigrams])
-
-    examples = _examples(sources, _background(docs, settings), settings)
+    """Train on each family's standard wordings and `names`, which bound its size, and on any `docs`."""
+    classes, one_row = [UNKNOWN, *templates], docs.sparkSession.range(1, numPartitions=1)
+
+    def table(by_label: Sequence[Sequence[str]]) -> DataFrame:
+        rows = [dict(label=at, number=n, text=text) for at, own in enumerate(by_label) for n, text in enumerate(own)]
+        return one_row.select(F.inline(array_literal(rows, "struct<label: int, number: int, text: string>")))
+
+    wordings = table([LOOKALIKES, *templates.values()])
+    spellings = table([OTHER_NAMES, *(names.get(family, ()) for family in templates)])
+    own_grams = let(_words(F.col("text")), lambda words: F.array_union(words, _bigrams(words)))
+    sentences = wordings.union(table([[*FRAMES, *VERSIONS]])).select("label", F.lit(False), own_grams)
+    parsed = sentences.union(spellings.select("label", F.lit(True), own_grams)).collect()
+    grams = sorted({gram for *_, own in parsed for gram in own})
+
+    notices = _damaged(wordings, settings).union(_framed(spellings))
+    examples = _among_prose(notices, _background(docs, settings))
     known = store(examples.select("label", "held_out", _known_grams(F.col("words"), grams).alias("grams")))
     vectoriser = CountVectorizerModel.from_vocabulary(grams, "grams", "features", binary=True)
     features = vectoriser.transform(known.coalesce(1))
@@ -144,24 +177,34 @@ def fit_license_model(
     sharpness, offset = _calibrate(held_out)
     bias = sharpness * fitted.interceptVector.toArray() + offset * (np.arange(len(classes)) == 0)
     weights = (sharpness * fitted.coefficientMatrix.toArray().T).round(3)
-    bigrams = [[row.bigrams for row in parsed if row.label == label > 0] for label in range(len(classes))]
-    return LicenseModel(classes, grams, weights.tolist(), bias.tolist(), bigrams)
+    return LicenseModel(classes, grams, weights.tolist(), bias.tolist(), _weighed_templates(parsed, len(classes)))
+
+
+def _weighed_templates(parsed: Sequence[tuple[int, bool, list[str]]], classes: int) -> list[list[dict[str, float]]]:
+    """The templates of each class, from the (label, is_name, n-grams) of all wordings and names.
+
+    In a wording, an n-gram weighs by how few families and unknown wordings have it, so the licence's name outweighs
+    "licensed under the". A name has to be there in full, so its bigrams weigh alike.
+    """
+    holders = {(label or -number, gram) for number, (label, _, own) in enumerate(parsed) for gram in own}
+    spread, templates = Counter(gram for _, gram in holders), [[] for _ in range(classes)]
+    for label, is_name, own in parsed:
+        weights = {gram: float(" " in gram or len(own) == 1) if is_name else 1 / spread[gram] for gram in own}
+        if label:
+            templates[label].append({gram: weight / sum(weights.values()) for gram, weight in weights.items()})
+    return templates
 
 
 def _words(text: Column) -> Column:
-    return terms(F.replace(F.lower(text), F.lit("licence"), F.lit("license")))
+    """Runs of letters and runs of digits, so that "GPLv3" and "GPLv2" share a word."""
+    stated = F.regexp_replace(F.lower(text), DENIAL, " ")
+    return matches(F.replace(stated, F.lit("licence"), F.lit("license")), r"[\p{L}\p{M}]++|[0-9]++")
 
 
 def _bigrams(words: Column) -> Column:
     return with_later(words, 1, lambda first, second: F.concat(first, F.lit(" "), second))
 
 
-def _commonest_first(grams: list[str]) -> list[str]:
-    """Spark searches a constant map from its start, so the n-grams that any prose has come first."""
-    distinct, counts = np.unique(grams, return_counts=True)
-    return distinct[np.argsort(-counts, kind="stable")].tolist()
-
-
 def _known_grams(words: Column, grams: Sequence[str]) -> Column:
     """The distinct known words, and pairs of them, in a list of words. No other n-gram can have a weight."""
     known = F.transform(words, lambda word: F.when(word.isin([gram for gram in grams if " " not in gram]), word))
@@ -169,8 +212,9 @@ def _known_grams(words: Column, grams: Sequence[str]) -> Column:
 
 
 def _logits(grams: Column, model: LicenseModel) -> Column:
-    weights = F.from_json(F.lit(json.dumps(dict(zip(model.grams, model.weights)))), "map<string, array<double>>")
-    rows = F.array_compact(F.transform(grams, lambda gram: weights[gram]))
+    weights = array_literal(model.weights, "array<double>")
+    place_of = constant_lookup({gram: place for place, gram in enumerate(model.grams)})
+    rows = F.array_compact(F.transform(grams, lambda gram: weights[place_of(gram)]))
     bias = array_literal(model.bias, "double")
     return F.aggregate(rows, bias, lambda logits, row: F.zip_with(logits, row, lambda a, b: a + b))
 
@@ -184,19 +228,36 @@ def _background(docs: DataFrame, settings: TrainingSettings) -> DataFrame:
     return store(sampled.where(~sampled.paragraph.rlike(LEGAL_WORDS)).select(_words(sampled.paragraph).alias("prose")))
 
 
-def _examples(sources: DataFrame, background: DataFrame, settings: TrainingSettings) -> DataFrame:
-    """(label, held_out, words): the background, and each source with words lost, every other time behind some prose."""
+def _is_held_out(number: Column | str) -> Column:
+    return F.pmod(number, F.lit(HELD_OUT_ONE_IN)) == HELD_OUT_ONE_IN - 1
+
+
+def _damaged(wordings: DataFrame, settings: TrainingSettings) -> DataFrame:
+    """(label, held_out, draw, words): copies of each wording with words lost."""
+    variants = wordings.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(settings.variants - 1))))
+    draw, words = F.xxhash64("text", "variant"), _words(F.col("text"))
+    damaged = F.filter(words, lambda _, at: F.pmod(F.xxhash64(draw, at), F.lit(1000)) >= 1000 * settings.word_loss)
+    # A short wording that lost a word might have lost the name that makes it a notice.
+    kept = F.when(F.size(words) * settings.word_loss >= 1, damaged).otherwise(words)
+    return variants.select("label", F.lit(False).alias("held_out"), draw.alias("draw"), kept.alias("words"))
+
+
+def _framed(spellings: DataFrame) -> DataFrame:
+    """The same for each name, with some version, in each frame. Whole frames and unlisted licences are held out."""
+    framed = spellings.select("*", F.posexplode(F.lit(FRAMES)).alias("frame_no", "frame"))
+    draw = F.xxhash64("text", "frame")
+    name = F.concat_ws(" ", "text", F.lit(VERSIONS)[F.pmod(F.xxhash64(draw), F.lit(len(VERSIONS)))])
+    held_out = _is_held_out("frame_no") | ((F.col("label") == 0) & _is_held_out("number"))
+    return framed.select("label", held_out, draw, _words(F.replace("frame", F.lit("{}"), name)))
+
+
+def _among_prose(notices: DataFrame, background: DataFrame) -> DataFrame:
+    """(label, held_out, words): the background, and the notices, every other one behind some of its prose."""
     numbered = background.withColumn("slot", F.row_number().over(Window.orderBy("prose")) - 1)
-    variants = sources.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(settings.variants - 1))))
-    draw = F.xxhash64("words", "variant")
-    damaged = F.filter("words", lambda _, at: F.pmod(F.xxhash64(draw, at), F.lit(1000)) >= 1000 * settings.word_loss)
-    notices = (
-        variants.withColumn("slot", F.pmod(draw, F.lit(2 * background.count() + 1)))
-        .join(numbered, "slot", "left")
-        .select("label", "variant", F.concat(F.coalesce("prose", F.array()), damaged))
-    )
-    examples = notices.union(numbered.select(F.lit(0), "slot", "prose")).toDF("label", "fold", "words")
-    return examples.withColumn("held_out", F.col("fold") % HELD_OUT_ONE_IN == 0)
+    slot = F.pmod("draw", F.lit(2 * background.count() + 1))
+    placed = notices.withColumn("slot", slot).join(numbered, "slot", "left")
+    embedded = placed.select("label", "held_out", F.concat(F.coalesce("prose", F.array()), "words").alias("words"))
+    return embedded.union(numbered.select(F.lit(0), _is_held_out("slot"), "prose"))
 
 
 def _calibrate(held_out: DataFrame) -> tuple[float, float]:

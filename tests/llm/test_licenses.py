@@ -1,9 +1,11 @@
 import textwrap
 
+import numpy as np
 import pytest
+import regex
 
 from labelloom.llm.license_templates import TEMPLATES
-from labelloom.llm.licenses import TrainingSettings, fit_license_model, scan_licenses
+from labelloom.llm.licenses import DENIAL, TrainingSettings, fit_license_model, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 # Made-up wordings that are not among the templates.
@@ -28,6 +30,82 @@ NOT_NOTICES = [
     "Sie ist mit der Version 2.0 zufrieden.",
 ]
 
+# More made-up notices, in the ways that projects and sites word them. None is a template or a filled-in frame.
+VARIED_NOTICES = {
+    "MIT": [
+        "The MIT License (MIT)",
+        "Open source under the MIT licence.",
+        "widgetlib is MIT-licensed.",
+        "@license MIT",
+        "Available as open source under the terms of the MIT License.",
+        "Code and docs: MIT License, 2031",
+    ],
+    "BSD": [
+        "Distributed under the BSD license.",
+        "This module carries a 3-clause BSD licence.",
+        "Shipped under the simplified BSD License",
+        "license = 'BSD-2-Clause'",
+        "The parser is BSD-licensed, see COPYING.",
+    ],
+    "ISC": ["Offered to you under the ISC license", '"license": "ISC",', "ISC License (ISCL)"],
+    "Apache": [
+        "This code is distributed under the Apache License 2.0",
+        "Samples are Apache 2.0 licensed.",
+        "Apache License, Version 2.0, January 2004",
+        "Model weights come under the Apache-2.0 license.",
+        "The foundation licenses this file to you under the Apache License, Version 2.0",
+    ],
+    "MPL": ["Covered by MPL 2.0.", "The contents of this file are subject to the Mozilla Public License Version 1.1"],
+    "GPL": [
+        "Licensed under GPLv3.",
+        "Free software under the GNU GPL, version 2 or later.",
+        "This theme inherits the GPL-2.0 license.",
+        "See the GNU General Public License for more details.",
+        "License GPLv3+: GNU GPL version 3 or later",
+        "Redistributable under the terms of the GPL.",
+    ],
+    "LGPL": [
+        "The bindings are LGPL-2.1 licensed.",
+        "Available under LGPLv3.",
+        "See the GNU Lesser General Public License for more details.",
+        "Falls under the GNU Library General Public License, version 2.",
+    ],
+    "AGPL": ["The server is AGPLv3 software.", "Offered under AGPL-3.0-only.", "Terms: GNU Affero GPL version 3"],
+    "CC-BY": [
+        "Photo: J. Doe / CC BY 2.0",
+        "Shared under a Creative Commons Attribution 3.0 Unported licence.",
+        "The dataset is published under CC-BY-4.0.",
+        "Reuse is allowed under the Creative Commons Attribution License (CC BY).",
+    ],
+    "CC-BY-SA": [
+        "Content is available under CC BY-SA 3.0 unless otherwise noted.",
+        "User contributions licensed under cc by-sa.",
+        "Maps come under the Creative Commons Attribution-Share Alike 2.5 Generic license.",
+    ],
+    "CC-BY-ND": ["Republish this under CC BY-ND 4.0.", "Creative Commons Attribution-NoDerivs 3.0 applies here."],
+    "CC-BY-NC": [
+        "Music by the band, CC BY-NC-SA 3.0",
+        "An open access chapter under the CC BY-NC-ND license.",
+        "These notes use a Creative Commons Attribution-NonCommercial 2.5 License.",
+    ],
+    "public-domain": [
+        "The author has placed this code in the public domain.",
+        "Icons released under CC0.",
+        "Offered under The Unlicense.",
+    ],
+    "proprietary": ["(c) 2031 Example Inc., all rights reserved", "This file is proprietary and confidential."],
+}
+UNLISTED_OR_DENIED = [
+    "Licensed under the Educational Community License, Version 2.0.",
+    "SPDX-License-Identifier: BSL-1.0",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Released under the Server Side Public License.",
+    "Contains information licensed under the Open Government Licence v3.0.",
+    "This project is not licensed under the MIT License.",
+    "The fonts are no longer distributed under the GNU General Public License, version 2.0 or later.",
+    "These photos aren't covered by CC BY-SA 4.0.",
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -40,11 +118,13 @@ def test_unseen_wordings_get_their_family_and_other_paragraphs_stay_unknown(spar
     texts = [f"{prose(1, 80)}\n\n{paragraph}\n{prose(2, 30)}" for paragraph in paragraphs]
     found = by_id(scan_licenses(documents(spark, enumerate(texts)), model))
     assert [found[at].license for at in range(len(texts))] == [NOTICES.get(text, "unknown") for text in paragraphs]
-    assert all(found[at].findings[0].paragraph == 2 for at in range(len(NOTICES)))
+    assert all(found[at].findings[0].paragraph == 1 for at in range(len(NOTICES)))
     assert all(0.5 < found[at].findings[0].probability <= 1 for at in range(len(NOTICES)))
 
 
-@pytest.mark.parametrize("width, mark, line_end", [(30, "", "\n"), (40, "# ", "\n"), (72, " * ", "\r\n")])
+@pytest.mark.parametrize(
+    "width, mark, line_end", [(30, "", "\n"), (40, "# ", "\n"), (72, " * ", "\r\n"), (132, "", "\n")]
+)
 def test_hard_wrapped_notices_get_their_family_and_no_other(spark, model, width, mark, line_end):
     families = {text: [family] for family, texts in TEMPLATES.items() for text in texts}
     families |= {text: [family] for text, family in NOTICES.items()} | dict.fromkeys(NOT_NOTICES, [])
@@ -54,6 +134,35 @@ def test_hard_wrapped_notices_get_their_family_and_no_other(spark, model, width,
     assert {text: found[at].licenses for at, text in enumerate(families)} == families
 
 
+def test_varied_notices_are_recognised_and_unlisted_or_denied_licences_are_not(spark, model):
+    families = {text: [family] for family, texts in VARIED_NOTICES.items() for text in texts}
+    found = scan_licenses(documents(spark, enumerate([*families, *UNLISTED_OR_DENIED])), model).collect()
+    missed = {text: row.findings for text, row in zip(families, found) if row.licenses != families[text]}
+    assert len(families) >= 50 and len(missed) <= 0.1 * len(families), missed
+    assert [row.licenses for row in found[len(families) :]] == [[]] * len(UNLISTED_OR_DENIED)
+
+
+def test_findings_are_the_same_at_every_width(spark, model):
+    notices = [*TEMPLATES["MIT"], *TEMPLATES["MPL"], "It is not released under the GPL but under the MIT License."]
+    texts = [textwrap.fill(f"{prose(1, 17)} {text}", width) for text in notices for width in (15, 72, 132, 500)]
+    found = [row[1:] for row in scan_licenses(documents(spark, enumerate(texts)), model).collect()]
+    assert found[::4] == found[1::4] == found[2::4] == found[3::4]
+    assert [licenses for _, licenses, _ in found[::4]] == [["MIT"]] * 4 + [["MPL"]] * 3 + [["MIT"]]
+
+
+def test_the_scan_equals_scoring_each_paragraph_in_python(spark, model):
+    texts = [*NOTICES, *NOT_NOTICES, *UNLISTED_OR_DENIED, *(text for own in VARIED_NOTICES.values() for text in own)]
+    for text, row in zip(texts, scan_licenses(documents(spark, enumerate(texts)), model).collect()):
+        words = regex.findall(r"\p{L}+|[0-9]+", regex.sub(DENIAL, " ", text.lower()).replace("licence", "license"))
+        grams = {*words, *map(" ".join, zip(words, words[1:]))}
+        logits = model.bias + np.isin(model.grams, list(grams)) @ np.array(model.weights)
+        assert bool(row.findings) == bool(best := logits.argmax())
+        if best:
+            similarity = max(sum(own[gram] for gram in grams & own.keys()) for own in model.templates[best])
+            figures = 1 / (1 + np.exp(logits[0] - logits[best])), similarity, similarity >= 0.7
+            assert row.findings[0] == pytest.approx((0, model.classes[best], *figures))
+
+
 def test_notices_on_neighbouring_lines_are_all_found(spark, model):
     footer = "Home\nMaps licensed under CC BY-SA 4.0\nAll rights reserved\nContact"
     header = (
@@ -66,7 +175,7 @@ def test_notices_on_neighbouring_lines_are_all_found(spark, model):
 
 
 def test_a_prediction_that_no_template_confirms_is_reported_but_not_believed(spark, model):
-    (row,) = scan_licenses(documents(spark, [(1, "Apache License 2.0, the Apache")]), model).collect()
+    (row,) = scan_licenses(documents(spark, [(1, "Released under the Apache terms, as is")]), model).collect()
     assert (row.license, row.licenses) == ("unknown", [])
     assert [(finding.family, finding.confirmed) for finding in row.findings] == [("Apache", False)]
 

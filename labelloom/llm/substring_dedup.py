@@ -9,10 +9,14 @@ Words are the runs without ASCII white space, compared as they are. The 64-bit f
 is removed only after it was compared with its source.
 """
 
+import math
+from functools import reduce
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from labelloom.functions.arrays import let
@@ -24,6 +28,11 @@ from labelloom.sizing import shuffle_partitions
 PASSAGE_WINDOWS = 256
 NEIGHBOURS_IN_A_BLOCK = 16
 TEXT_BYTES_PER_BUCKET = 6 << 20
+
+# A few megabytes of directory entries are dealt to at most this many rows, each of which therefore packs about a
+# hundred or more. To reach more buckets than that, entries take several hops and are packed anew after each.
+FAN_OUT = 8192
+ENTRIES = "bucket int, prints array<long>, id_steps array<long>, passages array<int>"
 FACTOR_COLUMNS = "doc_id", "text_hash", "start", "end", "source_id", "source_start"
 
 
@@ -34,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, block_passage
     lacks the removed words and the white space after each. Everything is judged on the input, so the first occurrence
     always stays, and so do repeats inside one document or among rows with the same doc_id. A row without a doc_id
     neither loses words nor makes others lose any. A null text stays null and has no words. Other columns are ignored,
-    and no rows give no rows.
+    and no rows give no rows. A very long text is judged whole, in memory that follows its length.
     """
     factors = _attach(docs, long_factors(docs, min_words, block_passages), "factors", "text_hash", "start", "end")
     own = let(F.xxhash64("text"), lambda text_hash: F.filter("factors", lambda found: found["text_hash"] == text_hash))
@@ -80,15 +89,33 @@ def _routes(docs: DataFrame, width: int) -> DataFrame:
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = shuffle_partitions(docs.sparkSession)
     buckets = (text_bytes // TEXT_BYTES_PER_BUCKET // partitions + 1) * partitions
-    entries = map_slices(
-        docs,
-        lambda batch: _directory_entries(batch.sort_by("doc_id"), width, buckets),
-        "bucket int, prints array<long>, id_steps array<long>, passages array<int>",
-        slice_bytes=4 << 20,
-    )
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
+    base = math.ceil(buckets ** (1 / hops))
+
+    def deal(prints: np.ndarray, ids: np.ndarray, passages: np.ndarray, origin: int, hop: int) -> tuple:
+        """Each hop sets one more digit of an entry's bucket to that of its fingerprint, and keeps the others."""
+        settled = base ** (hop + 1)
+        return _packed(prints, ids, passages, origin - origin % settled, settled)
+
+    def first_hop(batch: pa.RecordBatch) -> tuple:
+        entries = _directory_entries(batch.sort_by("doc_id"), width)
+        return deal(*entries, int(mix(batch["doc_id"].to_numpy()).sum()) % base**hops, 0)
+
+    def by_bucket(entries: DataFrame) -> GroupedData:
+        return entries.repartitionById(partitions, "bucket").groupBy("bucket")
+
+    def next_hop(entries: DataFrame, hop: int) -> DataFrame:
+        def pack_anew(bucket: pa.Table) -> pa.Table:
+            found = _unpacked(bucket)
+            by_id = np.argsort(found[1], kind="stable")
+            columns = deal(*(values[by_id] for values in found), bucket["bucket"][0].as_py(), hop)
+            return pa.table(list(columns), bucket.column_names)
+
+        return by_bucket(entries).applyInArrow(pack_anew, ENTRIES)
+
+    entries = reduce(next_hop, range(1, hops), map_slices(docs, first_hop, ENTRIES, slice_bytes=4 << 20))
     schema = "doc_id long, passage int, source_id long, source_passage int"
-    dealt = entries.repartitionById(partitions, "bucket")
-    return dealt.groupBy("bucket").applyInArrow(_link_to_earlier, schema).distinct()
+    return by_bucket(entries).applyInArrow(_link_to_earlier, schema).distinct()
 
 
 def _repeated(prints: np.ndarray, ids: np.ndarray, passages: np.ndarray) -> np.ndarray:
@@ -99,8 +126,8 @@ def _repeated(prints: np.ndarray, ids: np.ndarray, passages: np.ndarray) -> np.n
     return at[np.lexsort((passages[at], ids[at], prints[at]))]
 
 
-def _directory_entries(batch: pa.RecordBatch, width: int, buckets: int) -> tuple:
-    """The slice's (fingerprint, document, passage) entries, as one row of lists per bucket.
+def _directory_entries(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slice's (fingerprint, document, passage) entries, by document.
 
     A fingerprint that several documents of the slice have goes out once, for the first of them. The others meet that
     document under a salted fingerprint, so however common a window is, its bucket gets one holder per slice.
@@ -120,21 +147,30 @@ def _directory_entries(batch: pa.RecordBatch, width: int, buckets: int) -> tuple
     salted, last_copy = mix(prints[at[later]] ^ mix(ids[first[later]])), np.cumsum(sent) - 1
     prints, ids, passages = (np.repeat(values, sent) for values in (prints, ids, passages))
     prints[last_copy[at[later]]] = prints[last_copy[first[later]]] = salted
+    return prints, ids, passages
 
-    bucket = (prints % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+
+def _packed(prints: np.ndarray, ids: np.ndarray, passages: np.ndarray, first_bucket: int, buckets: int) -> tuple:
+    """Entries with ascending ids as a row of lists for each of some neighbouring buckets, chosen by fingerprint."""
+    bucket = (prints.view(np.uint64) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     firsts, ids = np.flatnonzero(run_starts(bucket[order])), ids[order]
     # Ids ascend inside a row, and their differences compress far better than they do.
     id_steps = np.diff(ids, prepend=0)
     id_steps[firsts] = ids[firsts]
     lists = prints[order].view(np.int64), id_steps, passages[order]
-    return bucket[order[firsts]].astype(np.int32), *(to_lists(values, np.append(firsts, len(ids))) for values in lists)
+    numbers = first_bucket + bucket[order[firsts]].astype(np.int32)
+    return numbers, *(to_lists(values, np.append(firsts, len(ids))) for values in lists)
 
 
-def _link_to_earlier(bucket: pa.Table) -> pa.Table:
+def _unpacked(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     prints, id_steps, passages = (pc.list_flatten(bucket[name]).to_numpy() for name in bucket.column_names[1:])
     counts, totals = pc.list_value_length(bucket["prints"]).to_numpy(), bounds_of(id_steps)
-    ids = totals[1:] - np.repeat(totals[bounds_of(counts)[:-1]], counts)
+    return prints, totals[1:] - np.repeat(totals[bounds_of(counts)[:-1]], counts), passages
+
+
+def _link_to_earlier(bucket: pa.Table) -> pa.Table:
+    prints, ids, passages = _unpacked(bucket)
     at = _repeated(prints, ids, passages)
     own_first = run_heads(run_starts(prints[at], ids[at]))
     follows = ~run_starts(prints[at])[own_first]

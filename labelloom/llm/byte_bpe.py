@@ -93,7 +93,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, packed: bool = Fal
     """One row per input row: doc_id, n_tokens and the token_ids of the whole text, without special tokens.
 
     The ids are an array, or if `packed` the little-endian 32-bit integers that training shards hold. A null or empty
-    text has no tokens. Null and repeated ids pass through, other columns are ignored, and nothing is shuffled.
+    text has no tokens, and a very long one takes memory that follows its length. Null and repeated ids pass through,
+    other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
     return map_slices(id_and_text(docs), _encoder(docs.sparkSession, vocabulary, packed), _schema(packed), SLICE_BYTES)
 

@@ -29,6 +29,7 @@ from labelloom.llm.words import distinct_per_text, mix, plain_words, window_hash
 log = logging.getLogger(__name__)
 
 FILTER_SLOTS_PER_KEY = 16
+SUSPICIOUS_HITS, MAX_WARNINGS = 100, 10
 
 UNSPACED_SCRIPTS = (
     "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tibetan Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese "
@@ -211,7 +212,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: SearchSet
     """One row per input row: doc_id, contaminated, item_ids (ascending, nulls left out) and the best containment.
 
     A clean row has no items and a containment of 0. Each row is judged by its own text, also if its doc_id is null or
-    repeated. Other columns are ignored; an empty benchmark flags nothing.
+    repeated. A null or empty text is clean, and a very long one is searched whole. Other columns are ignored, an empty
+    benchmark flags nothing, and no rows give no rows.
     """
     rows = id_and_text(docs).select("doc_id", F.xxhash64("text").alias("own_hash"))
     return _join_matches(rows, rows["own_hash"], contained_items(docs, benchmark, settings), "left").select(
@@ -222,6 +224,18 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: SearchSet
     )
 
 
+def hits_per_item(contained: DataFrame) -> DataFrame:
+    """For each item_id of `contained_items`, in how many `documents` it was found."""
+    return contained.groupBy("item_id").agg(F.count("*").alias("documents"))
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
-    """The rows of `docs`, in their own columns, that `flag_contaminated` finds clean."""
-    return _join_matches(docs, F.xxhash64(docs["text"]), contained_items(docs, benchmark, settings), "left_anti")
+    """The rows of `docs`, in their own columns, that `flag_contaminated` finds clean.
+
+    An item as short as "The" is in most documents, so a warning first names the items with the most hits, if many.
+    """
+    contained = store(contained_items(docs, benchmark, settings))
+    frequent = hits_per_item(contained).where(F.col("documents") >= SUSPICIOUS_HITS)
+    for item_id, documents in frequent.orderBy(F.desc("documents"), "item_id").limit(MAX_WARNINGS).collect():
+        log.warning("benchmark item %s drops %d documents; it may be a common phrase", item_id, documents)
+    return _join_matches(docs, F.xxhash64(docs["text"]), contained, "left_anti")

@@ -90,7 +90,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Spans are in code points, end exclusive, by kind and then start; revealing terms come last, as the kind `term`.
     Spans of different kinds may overlap, and then share the placeholder of the first. A null text stays null and has no
-    spans. Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
+    spans, and a very long one is searched whole. Null and repeated ids pass through, other columns are ignored, and no
+    rows give no rows.
     """
     rows = id_and_text(docs)
     joined, result = _sanitised(rows, policy)

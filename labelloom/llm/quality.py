@@ -164,7 +164,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), origin:
 
     A row is kept if it breaks no rule and its host, taken from the column `origin`, is not blocked. A null or empty
     text is too short. A row without a host is judged alone. Repeated rows each count, and doc_id may be null. A rate
-    exactly at a limit passes. Other columns are ignored, and no rows give no rows.
+    exactly at a limit passes. A very long text is measured whole. Other columns are ignored, and no rows give no rows.
     """
     return _judge(docs, rules, origin).drop("row_hash")
 

@@ -1,6 +1,7 @@
 """What the corpus operators share in running on a cluster: bounded batches, stored steps, samples and broadcasts."""
 
 import pickle
+import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -19,6 +20,8 @@ from labelloom.sources.storage import Folder
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 STORED_BYTES_PER_TASK = 2 << 20
 
+_changing_settings = threading.Lock()
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that the operators read, so that no other column can clash with a name of theirs."""
@@ -68,13 +71,14 @@ def store(rows: DataFrame) -> DataFrame:
     A small result is read back by one task per core, however many partitions it was computed in.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
-        # A DataFrame takes the setting when it is made, so it holds for this one alone.
-        last_use = rows.select("*")
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+    with _changing_settings:
+        before = settings.get(SHUFFLE_CLEANUP)
+        settings.set(SHUFFLE_CLEANUP, "true")
+        try:
+            # A DataFrame takes the setting when it is made, so it holds for this one alone.
+            last_use = rows.select("*")
+        finally:
+            settings.set(SHUFFLE_CLEANUP, before)
     stored = materialise(last_use)
     path = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
     worthwhile = Folder(rows.sparkSession, path).size() // STORED_BYTES_PER_TASK

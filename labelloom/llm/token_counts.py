@@ -120,7 +120,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, budget: int = 1024, ke
 
     The last two describe the longest prefix within `budget` tokens; a text of exactly that many is not over the limit.
     With `keep_table`, prefix_counts follows: the count for each number of characters from 0, for later questions.
-    A null text counts as empty. Null and repeated ids pass through, other columns are ignored, and nothing is shuffled.
+    A null text counts as empty, and a very long one is counted whole. Null and repeated ids pass through, other columns
+    are ignored, and no rows give no rows. Nothing is shuffled.
     """
     if budget < 0:
         raise ValueError("budget must not be negative")

@@ -133,7 +133,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: doc_id, a score from 0 to 1 that depends on the text alone, and worst_word.
 
     worst_word is where the highest-scoring window starts, the first of equal ones. A null text, or one without words,
-    scores 0 and has none. Null and repeated ids pass through, other columns are ignored, and nothing is shuffled.
+    scores 0 and has none, and every window of a very long text is scored. Null and repeated ids pass through, other
+    columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
     shared = broadcast_model(docs.sparkSession, model)
     return map_slices(
@@ -147,7 +148,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: TrainingSettings = TrainingSettings()) -> ToxicityModel:
     """Fit a model to the documents that `labels` (doc_id, toxic) marks 0 or 1.
 
-    Copies of a text count once, as toxic if any is. Without both classes, every text with words gets the same score.
+    Copies of a text count once, as toxic if any is. Without both classes, as from empty tables, every text with words
+    gets the same score. A class whose texts are all longer than `max_sample_bytes` is refused.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     chosen = lookup_table(bounded_sample(known.distinct(), settings.max_labelled, F.col("doc_id")))
@@ -160,6 +162,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: TrainingSettings
         bounded_sample(eligible.where(F.col("toxic") == label), settings.sample_per_class, F.col("text")).toArrow()
         for label in (0, 1)
     ]
+    if len(totals) == 2 and not all(sample.num_rows for sample in samples):
+        raise ValueError(f"all texts of one class exceed max_sample_bytes ({settings.max_sample_bytes}); raise it")
     return _train([encode(sample["text"].combine_chunks()) for sample in samples], _holders(texts), share, settings)
 
 

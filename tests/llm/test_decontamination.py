@@ -120,3 +120,9 @@ def test_a_prompt_that_all_items_and_documents_share_takes_little_memory():
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, prose(1, 20))])).collect() == []
     assert drop_contaminated(documents(spark, [(1, prose(1, 20))]), benchmark(spark, [])).count() == 1
+
+
+def test_an_item_that_drops_many_documents_is_named_in_a_warning(spark, caplog):
+    docs = documents(spark, [(doc_id, f"The {prose(doc_id, 9)}") for doc_id in range(120)] + [(120, "clean")])
+    assert drop_contaminated(docs, benchmark(spark, [(7, "The"), (8, prose(3, 9))])).count() == 1
+    assert "item 7 drops 120 documents" in caplog.text and "item 8" not in caplog.text

@@ -2,6 +2,7 @@
 
 import os
 import struct
+from functools import partial
 from hashlib import sha256
 
 import duckdb
@@ -10,6 +11,7 @@ import pytest
 import corpus_pipeline
 from labelloom.llm import queries, queries_sql
 from labelloom.llm.tables import SCHEMAS, read_table
+from tests.comparing import side_by_side
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 
 
@@ -88,3 +90,15 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_each_stage_keeps_extra_columns_and_treats_odd_rows_as_stated(spark, tmp_path):
+    good, leaked, contact = prose(1, 40), prose(2, 30), f"{prose(3, 30)} ann@mail.example"
+    rows = [(1, good), (1, good), (2, good), (None, good, None), (3, None), (4, ""), (5, leaked), (6, contact)]
+    docs, folder = documents(spark, rows), write_corpus(spark, tmp_path, [], [(0, leaked)])
+    *kept, tokens = side_by_side(*(partial(stage, spark, docs, folder) for _, stage in corpus_pipeline.STAGES))
+    assert all(result.dtypes == docs.dtypes for result in kept)
+    ids = [sorted(row.doc_id or 0 for row in result.collect()) for result in [*kept, tokens]]
+    assert ids == [[0, 1, 1, 2, 5, 6], [0, 1, 3, 4, 5, 6], [0, 1, 1, 2, 3, 4, 6], *[[0, 1, 1, 2, 3, 4, 5, 6]] * 2]
+    lengths = dict(kept[-1].select("doc_id", "n_chars").collect())
+    assert (lengths[1], lengths[3], lengths[6]) == (len(good), None, len(f"{prose(3, 30)} <email>"))

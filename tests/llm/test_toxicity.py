@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from labelloom.llm import gru
-from labelloom.llm.toxicity import WINDOW, TrainingSettings, fit_toxicity, score_toxicity
+from labelloom.llm.toxicity import STRIDE, WINDOW, TrainingSettings, encode, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 INSULTS = "grobnik grobnak grobbish snarfwit snarfling blurgh".split()
@@ -56,6 +57,33 @@ def test_without_labels_nothing_is_toxic(spark):
     assert score_toxicity(documents(spark, [(1, text_of(7))]), model).first().score == pytest.approx(0.1)
 
 
+def test_a_class_whose_texts_are_all_too_long_is_refused(spark):
+    docs, known = documents(spark, [(1, "short"), (2, text_of(7))]), labels(spark, [(1, 0), (2, 1)])
+    with pytest.raises(ValueError, match="max_sample_bytes"):
+        fit_toxicity(docs, known, TrainingSettings(max_sample_bytes=10))
+
+
+def test_scores_equal_a_plain_network_run_window_by_window(spark, model):
+    def states(inputs, direction):
+        state = np.zeros(model.weights["recurrent"].shape[2])
+        for given in inputs:
+            fed = np.split(model.weights["input"][direction] @ given + model.weights["gate_bias"][direction, :, 0], 3)
+            recalled = np.split(model.weights["recurrent"][direction] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+            yield (state := (1 - update) * state + update * np.tanh(fed[2] + reset * recalled[2]))
+
+    def logit(window):
+        outputs = np.hstack([list(states(window, 0)), list(states(window[::-1], 1))[::-1]])
+        pooled = np.average(outputs, axis=0, weights=np.exp(outputs @ model.weights["attention"]))
+        return pooled @ model.weights["output"] + model.weights["output_bias"][0]
+
+    for row in score_toxicity(documents(spark, [(n, text_of(n)) for n in range(2000, 2015)]), model).collect():
+        encoded = encode(pa.array([text_of(row.doc_id)]))
+        inputs = model.vectors(encoded, encoded.words, model.ratios)
+        worst = max(logit(inputs[at : at + WINDOW]) for at in range(0, max(len(inputs) - WINDOW + STRIDE, 1), STRIDE))
+        assert row.score == pytest.approx(1 / (1 + np.exp(-worst - model.prior)), abs=1e-4)
+
+
 def test_gradients_equal_finite_differences_and_padding_changes_nothing():
     draw = np.random.default_rng(0)
     weights = {name: draw.normal(0, 0.7, value.shape) for name, value in gru.initial_weights(3, 2, draw).items()}

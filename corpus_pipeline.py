@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, sanitise and encode.
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder, and works on all that the stage before it
-kept. How each treats nulls, repeated rows and empty tables is stated at the operator that it calls.
+kept. All but the last return their input's columns, extra ones included. Every stage reads very long texts whole, and
+gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +20,44 @@ from labelloom.session import fresh_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that break no rule and whose source is not blocked."""
+    """Keep the documents that break no rule and whose source is not blocked.
+
+    Null and empty texts go. Repeated rows are judged one by one, and a null doc_id or source is no reason to go.
+    """
     return drop_low_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by a 5-word Jaccard similarity of 0.8 or more."""
+    """Keep the first document of each group that is linked by a 5-word Jaccard similarity of 0.8 or more.
+
+    Null and empty texts link with nothing. Of rows with one doc_id the longest stays, and rows without one all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no item of the folder's benchmark."""
+    """Keep the documents that contain no item of the folder's benchmark.
+
+    Null and empty texts stay. Rows with a null or repeated doc_id are each judged by their own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data, and the terms that give it away, and move n_chars by as much as the text's length."""
+    """Replace personal data, and the terms that give it away, and move n_chars by as much as the text's length.
+
+    Every row stays, repeated or not. A null text stays null, and so does a null n_chars.
+    """
     length = F.coalesce(F.length("text"), F.lit(0))
     sanitised = sanitise_in_place(docs.withColumn("n_chars", F.col("n_chars") - length))
     return sanitised.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document and decode it again: doc_id, n_tokens, token_ids, and the text that they spell."""
+    """Encode each document and decode it again: doc_id, n_tokens, token_ids, and the text that they spell.
+
+    Every row gives a row, repeated or not. A null text is encoded as the empty one, and other columns are ignored.
+    """
     return round_trip(docs, read_ranks(tokenizer_file(ENCODING_RANKS)))
 
 

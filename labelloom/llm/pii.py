@@ -110,12 +110,23 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     With n counting documents, the share is 1 - log(n(t) / n(c, t)) / log(n / n(c)). An entity that every document
     mentions holds no information. All counts are over whole documents. As n(c, t) is at most n(c), a term can only
     disclose too much if n(t) < n(c) * (n / n(c)) ^ (1 - max_disclosure), so commoner terms are never paired with c.
+    Nor is a term that occurs in exactly the documents of some entity, as each name in a list of addresses does: it
+    discloses all of that one, and no other entity can add to that.
     """
     odds = F.lit(docs.count()) / F.col("n_entity")
     max_n_term = F.ceil(F.col("n_entity") * F.pow(odds, 1 - policy.max_disclosure))
     mentions = store(_recurring_mentions(docs, policy).withColumn("max_n_term", max_n_term))
+    rare = _rare_terms(docs, mentions, policy)
+    entity_sets = mentions.where(odds > 1).selectExpr("text_set", "n_entity AS n_term").distinct()
+    inseparable = store(
+        rare.groupBy("term", "n_term")
+        .agg(F.bit_xor("text_hash").alias("text_set"))
+        .join(entity_sets, ["text_set", "n_term"], "left_semi")
+        .select("term", F.lit(1.0).alias("disclosure"))
+    )
+    undecided = look_up(rare, inseparable, "term", "left", spread_by="text_hash").where("disclosure IS NULL")
     pairs = (
-        look_up(_rare_terms(docs, mentions, policy), mentions, "text_hash", spread_by="term")
+        look_up(undecided, mentions.drop("text_set"), "text_hash", spread_by="term")
         .where(F.col("n_term") <= F.col("max_n_term"))
         .groupBy("entity", "n_entity", "term", "n_term")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
@@ -125,6 +136,7 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     revealing = store(
         pairs.groupBy("term")
         .agg(F.max(1 - hidden).alias("disclosure"))
+        .union(inseparable)
         .where(F.col("disclosure") > policy.max_disclosure)
     )
     broader, unsafe = policy.generalise(F.col("term")), revealing.select(F.col("term").alias("unsafe"))
@@ -133,7 +145,7 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _recurring_mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """(entity, text_hash, copies, n_entity) for each different text of the entities that are in `min_texts` or more.
+    """(entity, text_hash, copies, text_set, n_entity) for each different text of the entities in `min_texts` or more.
 
     Entities with the very same texts, as in a list of addresses, give every term the same share, so one stands for all.
     """
@@ -146,7 +158,6 @@ def _recurring_mentions(docs: DataFrame, policy: Policy) -> DataFrame:
         .where(F.col("texts") >= policy.min_texts)
         .groupBy("text_set", "n_entity")
         .agg(F.min("entity").alias("entity"))
-        .drop("text_set")
     )
     return look_up(mentions, recurring, "entity", spread_by="text_hash")
 

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from labelloom.llm import joins, steps
+from labelloom.llm import joins, pii, steps
 from labelloom.llm.pii import Policy, revealing_terms, sanitise, sanitise_in_place
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -133,6 +133,21 @@ def test_disclosures_equal_brute_force_over_whole_documents(spark, monkeypatch,
     assert expected["n0ame"] < 1
 
 
+def test_overlapping_address_lists_make_no_pairs_of_every_name_with_every_address(spark, monkeypatch):
+    paired, look_up = [], pii.look_up
+
+    def counting(rows, table, key, *how, **options):
+        joined = look_up(rows, table, key, *how, **options)
+        paired.extend([joined.count()] if key == "text_hash" else [])
+        return joined
+
+    monkeypatch.setattr(pii, "look_up", counting)
+    texts = [" ".join(f"user{n}@mail.example" for n in random.Random(at).sample(range(600), 300)) for at in range(20)]
+    found = {row.term: row.disclosure for row in revealing_terms(documents(spark, enumerate(texts))).collect()}
+    assert found == {f"user{n}": 1 for n in range(600) if sum(f"user{n}@" in text for text in texts) >= 3}
+    assert paired[0] <= 3 * 20 * 300
+
+
 def test_no_step_repeats_a_text_beside_each_of_its_terms(letters, monkeypatch):
     plans, materialise = [], steps.materialise
 

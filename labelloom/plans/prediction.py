@@ -36,6 +36,7 @@ from labelloom.plans.project import DEFAULT_ENSEMBLE, MULTI_LABEL_LIMIT, Project
 from labelloom.session import fresh_folder, in_parallel, materialise
 from labelloom.sizing import broadcast_if_small, narrow_early
 from labelloom.sources.model_store import load_body, load_class_lists, load_head
+from labelloom.sources.score_matrix import read_mean_scores
 from labelloom.sources.score_store import ScoreStore, model_folder
 from labelloom.sources.storage import report
 from labelloom.sources.submission_files import (
@@ -299,6 +300,29 @@ def ensemble_submission(
     return _submit(lines, output_dir)
 
 
+def matrix_ensemble_submission(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    matrices: Sequence[str],
+    threshold: float,
+    classes_of: str = "net_a",
+) -> DataFrame:
+    """Average positional `.npy` score matrices from any source, apply a threshold and write the submission.
+
+    Every matrix has a row per listed test image and the columns of the model `classes_of`. Scores become labels in the
+    task that reads them, so only label strings are joined with the image list.
+    """
+    if not matrices:
+        raise ValueError("no score matrix given")
+    project = Project(spark, data_dir)
+    classes, (places, count) = load_class_lists(project["model_heads"], [classes_of])[classes_of], project.matrix_rows()
+    means = read_mean_scores(spark, matrices, count, len(classes))
+    labelled = means.select(F.col("ordinal").alias("matrix_row"), _labels_above(classes, threshold).alias("labels"))
+    return _submit(labelled.join(places, "matrix_row"), output_dir)
+
+
 def slice_models_submission(
     spark: SparkSession,
     data_dir: str,

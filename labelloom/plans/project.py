@@ -15,13 +15,14 @@ from labelloom.numerics.head import Head, check_activation
 from labelloom.operators import classes, heads, labels
 from labelloom.operators.classes import ClassSlice
 from labelloom.operators.evaluation import as_cases, index_labels
+from labelloom.operators.ordering import number_by_columns
 from labelloom.operators.outputs import mean_scores, plain_outputs, with_scores
 from labelloom.operators.pictures import jpeg_files
 from labelloom.operators.splits import split_images, split_numbered
 from labelloom.session import materialise
-from labelloom.sizing import broadcast_if_small, spread
+from labelloom.sizing import broadcast_if_at_most, broadcast_if_small, is_small, spread
 from labelloom.sources.csv_files import read_csv
-from labelloom.sources.picture_index import index_pictures
+from labelloom.sources.picture_index import fetch_files, index_pictures
 from labelloom.sources.tables import read_table, table_path
 
 # The most labels that an image may have to serve the multi-label and the single-label trainer.
@@ -173,9 +174,20 @@ class Project:
         return index_pictures(self.spark, table_path(self._data_dir, table), f"{index_dir}/{table}")
 
     def test_files(self, images: DataFrame, table: str = "image_files") -> DataFrame:
-        """The files of the test images in `images`, ready for decoding. Other files are dropped before that."""
+        """The files of the test images in `images`, ready for decoding.
+
+        A short list filters the scan. A long one is joined with the files' places, never with their bytes.
+        """
         files, paths = jpeg_files(self[table], TEST_FOLDER), images.select(picture_path(TEST_FOLDER).alias("file_path"))
-        return spread(files.join(broadcast_if_small(paths, images), "file_path", "left_semi"), "file_path", files)
+        if not is_small(images):
+            return fetch_files(paths, table_path(self._data_dir, table))
+        return spread(files.join(F.broadcast(paths), "file_path", "left_semi"), "file_path", files)
+
+    def matrix_rows(self) -> tuple[DataFrame, int]:
+        """Each listed test image with its `row_no` and its `matrix_row` in a score matrix, and their number."""
+        listed = self["sample_submission"].drop("labels")
+        count = listed.count()
+        return broadcast_if_at_most(number_by_columns(listed, ["row_no", "image_id"], "matrix_row"), count), count
 
     def outputs(self, models: Sequence[str] | None = None, passes: int | None = None) -> DataFrame:
         """The raw outputs of `models` in their first `passes` passes; of all, where None."""

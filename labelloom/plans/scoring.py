@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from labelloom.operators import outputs
 from labelloom.operators.classes import describe
 from labelloom.operators.heads import usable_features, with_logits
-from labelloom.operators.ordering import number_by_columns
 from labelloom.plans.project import DEFAULT_ENSEMBLE, Project
 from labelloom.session import fresh_folder
-from labelloom.sizing import broadcast_if_at_most
 from labelloom.sources.model_store import load_class_lists, load_head
 from labelloom.sources.score_matrix import ScoreMatrices
 from labelloom.sources.score_store import ScoreStore
@@ -70,12 +68,10 @@ def export_score_matrices(
     """
     project = Project(spark, data_dir)
     widths = {model: len(classes) for model, classes in load_class_lists(project["model_heads"], models).items()}
-    places = number_by_columns(project["sample_submission"].drop("labels"), ["row_no", "image_id"], "matrix_row")
-    places, count = places.drop("row_no"), project["sample_submission"].count()
+    places, count = project.matrix_rows()
     matrices = ScoreMatrices(spark, output_dir or fresh_folder(spark, "score_matrices"), count, widths)
-    matrices.write(project.mean_scores(models, passes).join(broadcast_if_at_most(places, count), "image_id"))
-    read_back = matrices.read().join(broadcast_if_at_most(places, count), "matrix_row")
-    return read_back.select("model_name", "matrix_row", "image_id", "scores")
+    matrices.write(project.mean_scores(models, passes).join(places, "image_id"))
+    return matrices.read().join(places, "matrix_row").select("model_name", "matrix_row", "image_id", "scores")
 
 
 def ensemble_mean_scores(spark: SparkSession, data_dir: str, *, models: Sequence[str] = DEFAULT_ENSEMBLE) -> DataFrame:

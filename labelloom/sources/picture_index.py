@@ -43,7 +43,9 @@ def index_pictures(spark: SparkSession, table: str, index_dir: str) -> DataFrame
         judged = materialise(found.join(known, "digest", "left"))
         unseen = in_stored_order(judged.where("known is null").drop("fault"))
         index.append(judged.where("known").unionByName(_with_fault(unseen.withColumn("content", fetch_content(spark)))))
-    return index.read().join(current, STAMP, "left_semi").select("file_path", *PLACE, "digest", "fault")
+    # Two runs that share the index may both have added an entry.
+    entries = index.read().join(current, STAMP, "left_semi").dropDuplicates(["file_path"])
+    return entries.select("file_path", *PLACE, "digest", "fault")
 
 
 def in_stored_order(entries: DataFrame, *tie_breakers: str) -> DataFrame:
@@ -61,6 +63,12 @@ def fetch_content(spark: SparkSession) -> Column:
     return java_function(spark, "ContentReader", "binary", opens_files=True)(*PLACE)
 
 
+def fetch_files(paths: DataFrame, table: str) -> DataFrame:
+    """`file_path` and `content` of the JPEG files of `table` that `paths` lists, for a job that keeps no index."""
+    places = _scan(paths.sparkSession, table).select("file_path", *PLACE).join(paths, "file_path", "left_semi")
+    return in_stored_order(materialise(places)).select("file_path", fetch_content(paths.sparkSession).alias("content"))
+
+
 def _scan(spark: SparkSession, *paths: str) -> DataFrame:
     files = spark.read.schema("file_path string, content binary").parquet(*paths)
     return files.where(F.col("file_path").endswith(PICTURE_ENDING)).selectExpr(

@@ -6,8 +6,9 @@ Rows have a fixed width, so every range has a known place in the file. A row of
 import io
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
@@ -40,33 +41,61 @@ def _header(rows: int, classes: int) -> bytes:
     return header.getvalue()
 
 
-def read_score_matrix(spark: SparkSession, path: str, rows: int, classes: int) -> DataFrame:
-    """The `ordinal` and `scores` of each row of a file that all executors can reach. Another shape is refused.
+class _Matrix(NamedTuple):
+    """A file whose header was checked: where its numbers start, of which type they are, and how many make a row."""
+
+    uri: str
+    offset: int
+    number: np.dtype
+    classes: int
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, rows: int, classes: int) -> "_Matrix":
+        if not Folder(spark, path).has(""):
+            raise ValueError(f"there is no score matrix {path}")
+        with _open(uri := Folder(spark, path).uri) as file:
+            np.lib.format.read_magic(file)
+            shape, by_column, number = np.lib.format.read_array_header_1_0(file)
+            if shape != (rows, classes) or by_column or number.kind != "f":
+                raise ValueError(f"{path} should hold {rows} x {classes} floats row by row, not {shape} of {number}")
+            return cls(uri, file.tell(), number, classes)
+
+    def read(self, first: int, count: int) -> np.ndarray:
+        row_bytes = self.classes * self.number.itemsize
+        with _open(self.uri) as file:
+            content = file.read_at(count * row_bytes, self.offset + first * row_bytes)
+        return np.frombuffer(content, self.number).reshape(count, self.classes)
+
 
-    The scores of a row of NaN are null.
+def read_mean_scores(spark: SparkSession, paths: Sequence[str], rows: int, classes: int) -> DataFrame:
+    """The `ordinal` of each row of some files that all executors can reach, and the mean of their `scores` there.
+
+    A task reads the same range of every file, so nothing is shuffled. A row of NaN takes no part in the mean, and the
+    scores are null if all files have one. A missing file, or one of another shape, is refused.
     """
-    uri = Folder(spark, path).uri
-    with _open(uri) as file:
-        np.lib.format.read_magic(file)
-        shape, by_column, number = np.lib.format.read_array_header_1_0(file)
-        offset = file.tell()
-    if shape != (rows, classes) or by_column or number.kind != "f":
-        raise ValueError(f"{path} should hold {rows} x {classes} floats row by row, but holds {shape} of {number}")
-    row_bytes, step = classes * number.itemsize, _rows_per_task(classes, number)
+    matrices = [_Matrix.at(spark, path, rows, classes) for path in paths]
+    step = _rows_per_task(classes, np.dtype(np.float64))
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _open(uri) as matrix:
-            for first in (first for batch in batches for first in batch["id"].to_pylist()):
-                places = np.arange(min(step, rows - first))
-                content = matrix.read_at(len(places) * row_bytes, offset + first * row_bytes)
-                scores = np.frombuffer(content, number).reshape(len(places), classes).astype(np.float64)
-                scored = pa.array(places, mask=np.isnan(scores).all(axis=1))
-                yield pa.record_batch({"ordinal": first + places, "scores": from_matrix(scores).take(scored)})
+        for first in (first for batch in batches for first in batch["id"].to_pylist()):
+            places = np.arange(min(step, rows - first))
+            sums, counts = np.zeros((len(places), classes)), np.zeros((len(places), 1))
+            for scores in (matrix.read(first, len(places)) for matrix in matrices):
+                is_scored = ~np.isnan(scores).all(axis=1, keepdims=True)
+                np.add(sums, scores, out=sums, where=is_scored)
+                counts += is_scored
+            means = from_matrix(sums / np.maximum(counts, 1)).take(pa.array(places, mask=counts[:, 0] == 0))
+            yield pa.record_batch({"ordinal": first + places, "scores": means})
 
     firsts = spark.range(0, rows, step, numPartitions=rows // step + 1)
     return firsts.mapInArrow(read_ranges, "ordinal bigint, scores array<double>")
 
 
+def read_score_matrix(spark: SparkSession, path: str, rows: int, classes: int) -> DataFrame:
+    """`read_mean_scores` for a single file, whose rows come back as they are."""
+    return read_mean_scores(spark, [path], rows, classes)
+
+
 class ScoreMatrices:
     """The files `<path>/<model>/pred.npy` of some models, each of `rows` rows and that model's number of classes."""
 

@@ -11,6 +11,7 @@ from labelloom import sizing
 from labelloom.numerics.views import FIRST_RANDOM_PASS, Renderer, View, view_of_pass
 from labelloom.operators import feature_store, loading
 from labelloom.operators.feature_store import FeatureStore
+from labelloom.plans.project import Project
 from labelloom.sources import picture_index
 from labelloom.sources.model_store import load_body
 from labelloom.sources.picture_decoder import decode_pictures
@@ -102,6 +103,19 @@ def test_no_picture_is_shuffled_and_each_is_decoded_once_even_if_it_has_most_dra
     assert decoded == [len(files) + 2]
 
 
+def test_a_test_list_that_is_too_long_to_broadcast_moves_no_picture(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    session, files = without_broadcasts(spark), {f"test/{n}.jpg": random.Random(n).randbytes(90_000) for n in range(5)}
+    write_files(tmp_path / "scene_files.parquet", files)
+    listed, found = frame(session, "image_id string", [("1",), ("3",), ("absent",)]), []
+
+    def fetch():
+        found.extend(Project(session, str(tmp_path)).test_files(listed, "scene_files").collect())
+
+    assert shuffled_bytes(session, fetch) < 9000
+    assert found == [(path, files[path]) for path in ("test/1.jpg", "test/3.jpg")]
+
+
 def test_features_are_computed_once_per_body_content_and_view(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feature_store, "VIEWS_PER_CORE_AND_WRITE", 1)
     monkeypatch.setattr(feature_store, "NEIGHBOURS", 1)

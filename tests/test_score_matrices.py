@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from labelloom.plans.ingest import import_scores
+from labelloom.plans.prediction import matrix_ensemble_submission
 from labelloom.plans.scoring import export_score_matrices
 from labelloom.plans.scoring_sql import SCORE_MATRIX_ROWS
 from labelloom.sources import score_matrix
 from labelloom.sources.score_matrix import ScoreMatrices
-from tests.building import frame
+from tests.building import CLASSES, frame, read_csv_parts
 from tests.comparing import assert_matches_sql, side_by_side, sql_rows
 
 
@@ -51,6 +52,24 @@ def test_ranges_without_scores_are_written_and_no_name_leads_out_of_the_folder(s
     assert matrices.read().count() == 14
 
 
+def test_an_ensemble_averages_the_rows_that_numpy_wrote(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(score_matrix, "BYTES_PER_TASK", 1000)
+    first, second = np.random.default_rng(0).random((2, 40, 13), np.float32)
+    first[3:6] = second[5:9] = np.nan
+    np.save(tmp_path / "a.npy", first)
+    np.save(tmp_path / "b.npy", second.astype(">f8"))
+    options = {"matrices": [f"{tmp_path}/a.npy", f"{tmp_path}/b.npy"], "threshold": 0.6}
+    matrix_ensemble_submission(spark, awkward_dir, str(tmp_path), **options)
+
+    means = np.ma.masked_invalid([first, second]).astype(float).mean(axis=0).filled(0)
+    labels = [" ".join(np.array(CLASSES[:11][::-1] + CLASSES[-2:])[row > 0.6]) for row in means]
+    listed = [row["image_id"] for row in sql_rows(awkward_dir, "from sample_submission order by row_no")]
+    assert read_csv_parts(tmp_path / "submission")[1] == list(map(list, zip(listed, labels)))
+    for wrong, refusal in (({"classes_of": "slice_lo"}, "should hold"), ({"matrices": ["c.npy"]}, "no score matrix")):
+        with pytest.raises(ValueError, match=refusal):
+            matrix_ensemble_submission(spark, awkward_dir, **options | wrong)
+
+
 def test_an_unknown_model_is_refused(spark, awkward_dir):
     with pytest.raises(ValueError, match="unknown model"):
         export_score_matrices(spark, awkward_dir, models=["net_x"])

@@ -1,4 +1,4 @@
-"""Language mixtures against a search over all proportions and sets, and held-out accuracy. All languages are made up."""
+"""Language mixtures against a search over all proportions and sets, and held-out accuracy. Languages are made up."""
 
 import random
 import zlib

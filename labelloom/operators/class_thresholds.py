@@ -53,7 +53,7 @@ class ClassThresholds(NamedTuple):
 
 
 class _Postings(NamedTuple):
-    """Flat arrays in the order of case and class. A posting is predicted at the places of the grid up to its `level`."""
+    """Flat arrays in the order of case and class. A posting is predicted at the grid's places up to its `level`."""
 
     case: np.ndarray
     class_idx: np.ndarray
@@ -71,7 +71,7 @@ class _Postings(NamedTuple):
         return np.bincount(self.case, flags)[self.case]
 
     def gains(self, places: np.ndarray) -> np.ndarray:
-        """What predicting a posting adds to its case's F2, with the earlier classes at `places` and the rest untuned."""
+        """What predicting a posting adds to its case's F2, with earlier classes at `places` and the rest untuned."""
         tuned, untuned = self.level >= places[self.class_idx], self.level >= START_PLACE
 
         def among_others(counted: np.ndarray | bool) -> np.ndarray:

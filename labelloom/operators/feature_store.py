@@ -40,7 +40,7 @@ class FeatureStore:
         self.computed = 0
 
     def with_features(self, requests: DataFrame) -> DataFrame:
-        """Add `features` to stored `requests` for sound pictures, after computing and storing those that are missing."""
+        """Add `features` to stored `requests` for sound pictures, after computing and storing the missing ones."""
         keyed = requests.withColumn("view", F.coalesce("view_seed", F.lit(PLAIN_VIEW)))
         wanted = broadcast_if_at_most(keyed.select(KEY), requests.count())
 

@@ -1,6 +1,6 @@
 """Importing the CSV files, picture folders and score matrices in which data is delivered.
 
-Only `import_picture_folders` replaces its table. For the other imports, Spark refuses a table that exists.
+An import never replaces an input table. `import_picture_folders` adds to one, and the others are refused if it exists.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 
 from labelloom.functions.text import PICTURE_ENDING, folder_of, image_id_of
 from labelloom.operators.ordering import number_as_stored, number_by_columns
+from labelloom.session import materialise
 from labelloom.sources.csv_files import parse_cell, read_cells, source_file_name
 from labelloom.sources.model_store import load_class_lists
 from labelloom.sources.picture_decoder import decode_pictures
-from labelloom.sources.picture_folders import PICTURE_TABLE_LAYOUT, picture_folders, read_picture_folders
+from labelloom.sources.picture_folders import (
+    PICTURE_TABLE_LAYOUT,
+    list_picture_folders,
+    picture_folders,
+    read_listed,
+    read_picture_folders,
+)
+from labelloom.sources.picture_index import fetch_files
 from labelloom.sources.score_matrix import read_score_matrix
 from labelloom.sources.score_store import ScoreStore
-from labelloom.sources.tables import COLUMNS, read_table, table_path
+from labelloom.sources.tables import COLUMNS, has_table, read_table, schema_of, table_path
 
 # Per table, the CSV column that each of its columns comes from.
 CSV_COLUMNS = {
@@ -64,13 +72,28 @@ def import_pictures(spark: SparkSession, data_dir: str, *, folders: Sequence[str
     return _add_table(read_picture_folders(spark, *folders), data_dir, "image_files")
 
 
+def _refuse_changed(touched: DataFrame, table: str) -> None:
+    """Compare the listed files whose time has changed with what is stored of them."""
+    if not touched.isEmpty():
+        sides = read_listed(touched), fetch_files(touched.select("file_path"), table)
+        delivered, stored = (files.select("file_path", F.sha2("content", 256)) for files in sides)
+        if changed := delivered.subtract(stored).first():
+            raise ValueError(f"{changed.file_path} differs from the one in {table}; import into a new data folder")
+
+
 def import_picture_folders(spark: SparkSession, data_dir: str, *, root: str) -> DataFrame:
-    """Pack the JPEG files of the folders below `root` into the table `image_files`, and describe what was stored.
+    """Pack the JPEG files of the folders below `root` into the table `image_files`, and describe all that it holds.
 
-    Every file keeps its bytes, also an empty or unreadable one. A rerun replaces the table.
+    Every file keeps its bytes, also an empty or unreadable one. A rerun reads and adds only the files that the table
+    lacks. If a stored file's content has changed since, the import is refused and the table stays as it is.
     """
-    files = read_picture_folders(spark, *picture_folders(spark, root), ending=PICTURE_ENDING)
-    files.write.mode("overwrite").options(**PICTURE_TABLE_LAYOUT).parquet(table_path(data_dir, "image_files"))
+    table = table_path(data_dir, "image_files")
+    earlier = spark.read.schema(schema_of("image_files")).parquet(*[table] * has_table(spark, data_dir, "image_files"))
+    listing = list_picture_folders(spark, *picture_folders(spark, root), ending=PICTURE_ENDING)
+    stored_times = earlier.selectExpr("file_path", "modified_at as stored_at")
+    listing = materialise(listing.join(stored_times, "file_path", "left"))
+    _refuse_changed(listing.where("stored_at != modified_at"), table)
+    read_listed(listing.where("stored_at is null")).write.mode("append").options(**PICTURE_TABLE_LAYOUT).parquet(table)
     stored = read_table(spark, data_dir, "image_files").select(
         "file_path",
         folder_of().alias("folder"),

@@ -144,13 +144,17 @@ def list_picture_folders(spark: SparkSession, *folders: str, ending: str = "") -
 
 
 def read_picture_folders(spark: SparkSession, *folders: str, ending: str = "") -> DataFrame:
-    """The same files, empty or not, as rows of `image_files` in the order of their paths.
+    """The same files, empty or not, as rows of `image_files` in the order of their paths."""
+    return read_listed(materialise(list_picture_folders(spark, *folders, ending=ending)))
+
+
+def read_listed(listing: DataFrame) -> DataFrame:
+    """The files of a stored listing as rows of `image_files`, in the order of their paths.
 
     It is the listing that is sorted and dealt out, to as many tasks as its bytes call for. Content is never shuffled.
     """
-    listing = materialise(list_picture_folders(spark, *folders, ending=ending))
     work = listing.agg(F.sum(F.col("n_bytes") + OPENING_BYTES)).first()[0] or 0
-    dealt = listing.repartitionByRange(tasks_for(spark, work, SPLIT_BYTES), "file_path")
+    dealt = listing.repartitionByRange(tasks_for(listing.sparkSession, work, SPLIT_BYTES), "file_path")
     layout = arrow_schema(schema_of("image_files"))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -69,6 +69,17 @@ def test_an_import_stores_every_jpeg_file_once_for_the_other_jobs(spark, root, t
     assert dict(entries.select("file_path", fetch_content(spark)).collect()) == PICTURES
 
 
+def test_a_rerun_adds_new_files_and_refuses_changed_ones(spark, root, tmp_path):
+    data_dir = str(tmp_path / "data")
+    import_picture_folders(spark, data_dir, root=str(root))
+    for rewritten_or_new in ("train/0.jpg", "train/new.jpg"):
+        (root / rewritten_or_new).write_bytes(SOUND)
+    assert import_picture_folders(spark, data_dir, root=str(root)).count() == len(PICTURES) + 1
+    (root / "train/1.jpg").write_bytes(b"")
+    with pytest.raises(ValueError, match="train/1.jpg differs"):
+        import_picture_folders(spark, data_dir, root=str(root))
+
+
 def test_a_root_without_folders_gives_no_rows_and_a_missing_one_is_refused(spark, tmp_path):
     (tmp_path / "bare").mkdir()
     assert import_picture_folders(spark, str(tmp_path / "data"), root=str(tmp_path / "bare")).collect() == []

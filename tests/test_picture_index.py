@@ -54,7 +54,8 @@ def test_any_row_is_fetched_from_any_layout_in_any_order(spark, tmp_path):
         write_files(tmp_path / "a table" / f"{number}.parquet", {"train/notes.txt": b"", **files}, **layout)
         contents |= files
     entries = index_pictures(spark, str(tmp_path / "a table"), str(tmp_path / "index"))
-    assert {row.file_path: row.fault is None for row in entries.collect()} == {k: v == DARK for k, v in contents.items()}
+    is_sound = {path: content == DARK for path, content in contents.items()}
+    assert {row.file_path: row.fault is None for row in entries.collect()} == is_sound
 
     twice = entries.union(entries).coalesce(1)
     for ordered in (twice.sortWithinPartitions("stored_in", "stored_row"), twice.sortWithinPartitions(F.rand(1))):
@@ -66,7 +67,7 @@ def test_a_rerun_decodes_only_what_has_changed(spark, tmp_path, monkeypatch):
     decoded, table = count_decoded(monkeypatch, picture_index), tmp_path / "table"
 
     def faults():
-        return {row.file_path: row.fault for row in index_pictures(spark, str(table), str(tmp_path / "index")).collect()}
+        return dict(index_pictures(spark, str(table), str(tmp_path / "index")).select("file_path", "fault").collect())
 
     write_files(table / "0.parquet", {"a.jpg": DARK, "b.jpg": b""})
     write_files(table / "1.parquet", {"c.jpg": GREY, "d.jpg": GREY[:-9]})

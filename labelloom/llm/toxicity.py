@@ -1,9 +1,9 @@
 """Toxicity scores from a bidirectional GRU with attention pooling, run over all overlapping windows of a text.
 
 A word enters the network twice: by its own hashed embedding, and by the embeddings of its character n-grams, which
-carry over to spellings that were never seen. Beside each embedding stands the log-count ratio of toxic to other
-labelled documents (Wang and Manning, "Baselines and Bigrams"), counted on the cluster, which lets a few hundred toxic
-examples train the network. Labels belong to documents, so a document scores as its worst window, in training too.
+carry over to spellings that were never seen. These are its only inputs. They are pretrained without the recurrence,
+which lets a few hundred toxic examples suffice, and then trained together with the network. Labels belong to
+documents, so a document scores as its worst window, in training too.
 """
 
 import math
@@ -17,33 +17,37 @@ from pyspark.sql import functions as F
 
 from labelloom.llm import gru
 from labelloom.llm.joins import lookup_table
+from labelloom.llm.pretraining import Bags, pretrain
 from labelloom.llm.ragged import bounds_of, owners, ranges
 from labelloom.llm.steps import bounded_sample, broadcast_model, id_and_text, map_slices, store
 from labelloom.llm.words import GOLDEN, LOW_BYTES, distinct_per_text, plain_words
 
 GRAM_BYTES = 4, 6
 FEATURE_BITS = 22
-EMBEDDING_ROWS = 1 << 16
 EMBEDDING_SIZE = 4
 HIDDEN_SIZE = 8
 WINDOW, STRIDE = 128, 96
 WINDOWS_AT_ONCE = 384
 
-# A feature's toxic share is estimated as if this many more documents had it, at the share of all documents.
-SMOOTHING_DOCUMENTS = 16.0
+# Pretrained word logits reach about 10, where the gates of a fresh network would saturate.
+PRETRAINED_SCALE = 0.5
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """The bounds of the labelled sample, and the schedule of the fit.
 
-    Ratios are counted over at most `max_labelled` documents. The network is fitted on at most `sample_per_class` toxic
-    and as many other ones, whole, from among those of at most `max_sample_bytes`. Scoring has no bound of any kind.
+    The share of toxic texts is taken from at most `max_labelled` documents. Of those with at most `max_sample_bytes`,
+    at most `toxic_sample` toxic and `other_sample` other ones train the model, whole. Scoring has no bound of any kind.
     """
 
     max_labelled: int = 30_000
-    sample_per_class: int = 1000
+    toxic_sample: int = 1000
+    other_sample: int = 3000
     max_sample_bytes: int = 32 << 10
+    pretraining_steps: int = 50
+    lasso: float = 0.2
+    ridge: float = 0.05
     steps: int = 160
     batch_per_class: int = 16
     learning_rate: float = 0.03
@@ -65,6 +69,13 @@ class Encoded(NamedTuple):
         counts = self.gram_bounds[words + 1] - self.gram_bounds[words]
         return self.gram_features[ranges(self.gram_bounds[words], counts)], counts
 
+    def bags(self, rows: np.ndarray) -> Bags:
+        """The texts that have words, with each word as the embedding `rows` of itself and of its n-grams."""
+        words, bounds = distinct_per_text(self.words, self.bounds)
+        features = rows[np.insert(self.gram_features, self.gram_bounds[:-1], self.word_features)]
+        word_bounds = self.gram_bounds + np.arange(len(self.gram_bounds))
+        return Bags(words.astype(np.int64), np.unique(bounds), features.astype(np.int64), word_bounds)
+
     def windows(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Windows over every word of these texts: the (step, window) words, which are present, and windows by text."""
         sizes = self.bounds[texts + 1] - self.bounds[texts]
@@ -94,20 +105,28 @@ def encode(texts: pa.Array) -> Encoded:
 
 
 class ToxicityModel(NamedTuple):
-    """A fitted model of fixed size. `prior` is the log-odds of the labelled documents."""
+    """A fitted model of bounded size. `prior` is the log-odds of the labelled documents.
+
+    `rows` gives each hashed feature its row of `embeddings`. Those that training never saw share row 0, all zeros.
+    """
 
-    ratios: np.ndarray
+    rows: np.ndarray
     embeddings: np.ndarray
     weights: gru.Weights
     prior: float
 
-    def vectors(self, encoded: Encoded, words: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-        """A row per word: its embedding, the mean embedding of its n-grams, its ratio and its n-grams' highest."""
-        own, (grams, counts) = encoded.word_features[words], encoded.grams_of(words)
-        firsts = bounds_of(counts)[:-1]
-        spelled = np.add.reduceat(self.embeddings.take(grams % EMBEDDING_ROWS, axis=0), firsts) / counts[:, None]
-        counted = ratios[own], np.maximum.reduceat(ratios[grams], firsts)
-        return np.column_stack([self.embeddings[own % EMBEDDING_ROWS], spelled, *counted]).astype(np.float32)
+    def vectors(self, encoded: Encoded, words: np.ndarray) -> np.ndarray:
+        """A row per word: its embedding, and the sum of the embeddings of its n-grams."""
+        grams, counts = encoded.grams_of(words)
+        spelled = np.add.reduceat(self.embeddings.take(self.rows[grams], axis=0), bounds_of(counts)[:-1])
+        return np.hstack([self.embeddings[self.rows[encoded.word_features[words]]], spelled])
+
+    def move_embeddings(self, encoded: Encoded, words: np.ndarray, change: np.ndarray) -> None:
+        """Subtract a `change` of the `vectors` of these words from every embedding that they are made of."""
+        (own, spelled), (grams, counts) = np.hsplit(change, 2), encoded.grams_of(words)
+        rows = self.rows[np.concatenate([encoded.word_features[words], grams])]
+        for values, steps in zip(self.embeddings.T, np.vstack([own, np.repeat(spelled, counts, axis=0)]).T):
+            np.subtract.at(values, rows, steps)
 
     def window_logits(self, vectors: np.ndarray, words: np.ndarray, present: np.ndarray) -> np.ndarray:
         """The network's logit for each window, which is the log-odds among equally many toxic and other texts."""
@@ -121,7 +140,7 @@ class ToxicityModel(NamedTuple):
         """Each text's score, and the word at which its worst window starts."""
         encoded = encode(texts)
         words, present, counts = encoded.windows(np.arange(len(texts)))
-        vectors = self.vectors(encoded, np.arange(len(encoded.word_features)), self.ratios)
+        vectors = self.vectors(encoded, np.arange(len(encoded.word_features)))
         logits = self.window_logits(vectors, words, present).astype(np.float64)
         worst, scores, starts = _worst_windows(logits, counts), np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         scores[counts > 0] = gru.sigmoid(logits[worst] + self.prior)
@@ -159,35 +178,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: TrainingSettings
     share = (totals.get(1, 0) + 0.1) / (sum(totals.values()) + 1)
     eligible = texts.where(F.octet_length("text") <= settings.max_sample_bytes)
     samples = [
-        bounded_sample(eligible.where(F.col("toxic") == label), settings.sample_per_class, F.col("text")).toArrow()
-        for label in (0, 1)
+        bounded_sample(eligible.where(F.col("toxic") == label), size, F.col("text")).toArrow()
+        for label, size in enumerate((settings.other_sample, settings.toxic_sample))
     ]
     if len(totals) == 2 and not all(sample.num_rows for sample in samples):
         raise ValueError(f"all texts of one class exceed max_sample_bytes ({settings.max_sample_bytes}); raise it")
-    return _train([encode(sample["text"].combine_chunks()) for sample in samples], _holders(texts), share, settings)
-
-
-def _holders(texts: DataFrame) -> np.ndarray:
-    """For both labels and every feature, how many words have the feature. A text counts each of its words once."""
-
-    def count(batch: pa.RecordBatch) -> tuple:
-        encoded = encode(batch["text"])
-        words, bounds = distinct_per_text(encoded.words, encoded.bounds)
-        grams, counts = encoded.grams_of(words)
-        labels = np.repeat(batch["toxic"].to_numpy() << FEATURE_BITS, np.diff(bounds))
-        keys = np.concatenate([labels | encoded.word_features[words], np.repeat(labels, counts) | grams])
-        return np.unique(keys.astype(np.int32), return_counts=True)
-
-    counted = map_slices(texts, count, "key int, words long", 2 << 20).groupBy("key").agg(F.sum("words").cast("float"))
-    holders = np.zeros(2 << FEATURE_BITS, np.float32)
-    keys, counts = (column.to_numpy() for column in counted.toArrow().columns)
-    holders[keys] = counts
-    return holders.reshape(2, -1)
-
-
-def _log_count_ratios(others: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
-    imagined_toxic, imagined_others = SMOOTHING_DOCUMENTS * share, SMOOTHING_DOCUMENTS * (1 - share)
-    return np.log1p(toxic.clip(0) / imagined_toxic) - np.log1p(others.clip(0) / imagined_others)
+    sample = pa.concat_tables(samples)
+    return _train(encode(sample["text"].combine_chunks()), sample["toxic"].to_numpy(), share, settings)
 
 
 def _inputs(vectors: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -199,48 +196,51 @@ def _worst_windows(logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.lexsort((-logits, owners(counts)))[bounds_of(counts)[:-1][counts > 0]]
 
 
-def _train(samples: list[Encoded], holders: np.ndarray, share: float, settings: TrainingSettings) -> ToxicityModel:
-    """Minimise the cross-entropy of the worst window, on batches with equally many texts of label 0 and 1.
-
-    A word in training sees the ratios without its own count. Otherwise rare words would give their text's label away.
-    """
-    draw, (others, toxic) = np.random.default_rng(settings.seed), holders
-    model = ToxicityModel(
-        _log_count_ratios(others, toxic, share),
-        np.zeros((EMBEDDING_ROWS, EMBEDDING_SIZE), np.float32),
-        gru.initial_weights(2 * EMBEDDING_SIZE + 2, HIDDEN_SIZE, draw),
+def _untrained(sample: Encoded, share: float, draw: np.random.Generator) -> ToxicityModel:
+    """A random network, and an embedding of zeros for every feature of the sample."""
+    seen = np.zeros(1 << FEATURE_BITS, bool)
+    seen[sample.word_features] = seen[sample.gram_features] = True
+    return ToxicityModel(
+        np.cumsum(seen, dtype=np.int32) * seen,
+        np.zeros((seen.sum() + 1, EMBEDDING_SIZE), np.float32),
+        gru.initial_weights(2 * EMBEDDING_SIZE, HIDDEN_SIZE, draw),
         math.log(share / (1 - share)),
     )
-    worded = [np.flatnonzero(np.diff(sample.bounds)) for sample in samples]
-    if not all(map(len, worded)):
+
+
+def _train(sample: Encoded, labels: np.ndarray, share: float, settings: TrainingSettings) -> ToxicityModel:
+    """Pretrain the embeddings' first coordinate, then fit all of them and the network to each text's worst window.
+
+    A batch has equally many texts of label 0 and 1.
+    """
+    draw, worded = np.random.default_rng(settings.seed), np.diff(sample.bounds) > 0
+    model, classes = _untrained(sample, share, draw), [np.flatnonzero(worded & (labels == label)) for label in (0, 1)]
+    if not all(map(len, classes)):
         model.weights["output"][:] = 0
         return model
-    ratios = _log_count_ratios(others - 1, toxic, share), _log_count_ratios(others, toxic - 1, share)
+    bags, schedule = sample.bags(model.rows), (settings.pretraining_steps, settings.lasso, settings.ridge)
+    model.embeddings[:, 0] = PRETRAINED_SCALE * pretrain(bags, labels[worded], len(model.embeddings), *schedule)
     targets, optimiser = np.repeat(np.float32([0, 1]), settings.batch_per_class), gru.Adam(model.weights)
 
-    def draw_windows(label: int, by_network: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words, present, counts = samples[label].windows(draw.choice(worded[label], settings.batch_per_class))
+    def draw_windows(by_network: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        texts = np.concatenate([draw.choice(members, settings.batch_per_class) for members in classes])
+        words, present, counts = sample.windows(texts)
         distinct, numbers = np.unique(words, return_inverse=True)
-        vectors, numbers = model.vectors(samples[label], distinct, ratios[label]), numbers.reshape(words.shape)
-        suspicion = model.window_logits(vectors, numbers, present) if by_network else vectors[numbers, -1].max(axis=0)
+        vectors, numbers = model.vectors(sample, distinct), numbers.reshape(words.shape)
+        if by_network:
+            suspicion = model.window_logits(vectors, numbers, present)
+        else:
+            suspicion = np.where(present, vectors[:, ::EMBEDDING_SIZE].sum(axis=1)[numbers], -np.inf).max(axis=0)
         worst = _worst_windows(suspicion, counts)
         return words[:, worst], _inputs(vectors, numbers[:, worst]), present[:, worst]
 
     for step in range(settings.steps):
-        # An untrained network cannot tell the worst window, so at first the highest ratio picks it.
-        words, inputs, present = zip(*(draw_windows(label, by_network=2 * step >= settings.steps) for label in (0, 1)))
-        inputs, remaining = np.concatenate(inputs, axis=2), 1 - step / settings.steps
-        trace = gru.forward(model.weights, inputs, np.concatenate(present, axis=1))
+        # An untrained network cannot tell the worst window, so at first the highest pretrained word logit picks it.
+        words, inputs, present = draw_windows(by_network=2 * step >= settings.steps)
+        trace, remaining = gru.forward(model.weights, inputs, present), 1 - step / settings.steps
         d_logits = (gru.sigmoid(trace.logits) - targets) / len(targets)
         gradients, d_inputs = gru.backward(model.weights, inputs, trace, d_logits)
         optimiser.step(gradients, settings.learning_rate * remaining)
-        for sample, seen, change in zip(samples, words, np.split(settings.embedding_rate * remaining * d_inputs, 2, 2)):
-            _move_embeddings(model.embeddings, sample, seen.ravel(), change.swapaxes(1, 2).reshape(seen.size, -1))
+        change = settings.embedding_rate * remaining * d_inputs.swapaxes(1, 2)[present]
+        model.move_embeddings(sample, words[present], change)
     return model
-
-
-def _move_embeddings(embeddings: np.ndarray, encoded: Encoded, words: np.ndarray, change: np.ndarray) -> None:
-    grams, counts = encoded.grams_of(words)
-    per_gram = change[:, EMBEDDING_SIZE : 2 * EMBEDDING_SIZE] / counts[:, None].astype(np.float32)
-    np.subtract.at(embeddings, encoded.word_features[words] % EMBEDDING_ROWS, change[:, :EMBEDDING_SIZE])
-    np.subtract.at(embeddings, grams % EMBEDDING_ROWS, np.repeat(per_gram, counts, axis=0))

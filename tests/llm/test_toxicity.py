@@ -7,6 +7,8 @@ import pyarrow as pa
 import pytest
 
 from labelloom.llm import gru
+from labelloom.llm.pretraining import Bags, loss_and_gradient, pretrain
+from labelloom.llm.ragged import bounds_of
 from labelloom.llm.toxicity import STRIDE, WINDOW, TrainingSettings, encode, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
@@ -37,6 +39,20 @@ def test_documents_that_were_held_out_are_classified(spark, model):
     assert sum((row.score >= 0.3) == (row.doc_id % 7 == 0) for row in found.collect()) >= 392
 
 
+def test_the_learned_embeddings_are_all_that_the_network_sees_of_a_word(model):
+    clean = prose(7000, 60).split()
+    texts = pa.array([" ".join(clean), " ".join([*INSULTS[:3], *clean[3:]])])
+    scores, blind = model.score(texts)[0], model._replace(embeddings=0 * model.embeddings).score(texts)[0]
+    assert scores[0] < 0.3 <= scores[1] and blind[0] == pytest.approx(blind[1])
+    assert not model.embeddings[0].any() and model.embeddings[:, 1:].any(axis=0).all()
+
+
+def test_spellings_that_were_never_seen_are_found_by_their_characters(model):
+    clean = prose(7001, 80)
+    scores, _ = model.score(pa.array([clean, f"{clean} grobniks snarfwitty megablurgh"]))
+    assert scores[0] < 0.3 <= scores[1]
+
+
 def test_a_toxic_passage_is_found_anywhere_in_a_long_text_and_in_any_case(spark, model):
     words, places = prose(5000, 30_000).split(), [0, WINDOW - 1, 17_001, 30_000]
     rows = [(at, " ".join([*words[:at], "GROBNIK!! Snarfwit, blurgh", *words[at:]])) for at in places]
@@ -79,7 +95,7 @@ def test_scores_equal_a_plain_network_run_window_by_window(spark, model):
 
     for row in score_toxicity(documents(spark, [(n, text_of(n)) for n in range(2000, 2015)]), model).collect():
         encoded = encode(pa.array([text_of(row.doc_id)]))
-        inputs = model.vectors(encoded, encoded.words, model.ratios)
+        inputs = model.vectors(encoded, encoded.words)
         worst = max(logit(inputs[at : at + WINDOW]) for at in range(0, max(len(inputs) - WINDOW + STRIDE, 1), STRIDE))
         assert row.score == pytest.approx(1 / (1 + np.exp(-worst - model.prior)), abs=1e-4)
 
@@ -97,3 +113,29 @@ def test_gradients_equal_finite_differences_and_padding_changes_nothing():
             slope = (gru.forward(weights, inputs, present).logits - trace.logits) @ pull / 1e-7
             values[at] -= 1e-7
             assert gradient[at] == pytest.approx(slope, abs=1e-5)
+
+
+def bags_of(texts, words):
+    flat = [(np.concatenate(lists), bounds_of([len(own) for own in lists])) for lists in (texts, words)]
+    return Bags(*flat[0], *flat[1])
+
+
+def test_the_pretraining_loss_and_gradient_equal_the_plain_formula():
+    texts, words, marks = [[0, 1], [2], [0, 2, 3]], [[0, 4], [1, 4, 4], [2], [3, 5]], np.array([1, 0, 1])
+
+    def plain(values):
+        odds = [sum(np.exp(values[words[word]].sum() + values[-1]) for word in text) for text in texts]
+        return -sum(np.log((own if mark else 1) / (1 + own)) for own, mark in zip(odds, marks))
+
+    values = np.random.default_rng(0).normal(size=7)
+    loss, d_weights, d_bias = loss_and_gradient(bags_of(texts, words), marks, values[:-1], values[-1])
+    slopes = [(plain(values + 1e-7 * nudge) - plain(values)) / 1e-7 for nudge in np.eye(7)]
+    assert loss == pytest.approx(plain(values)) and [*d_weights, d_bias] == pytest.approx(slopes, abs=1e-5)
+    assert np.isfinite(np.hstack(loss_and_gradient(bags_of(texts, words), marks, 1e4 * values[:-1], 0.0))).all()
+
+
+def test_pretraining_blames_the_word_that_toxic_texts_share_and_not_their_rare_ones():
+    marks = np.arange(60) % 3 == 0
+    texts = [[0, 1, 2 + at] if mark else [1, 2 + at] for at, mark in enumerate(marks)]
+    weights = pretrain(bags_of(texts, [[word] for word in range(62)]), marks, 62, steps=200, lasso=0.2, ridge=0.05)
+    assert weights[0] > 4 and abs(weights[2:]).max() < 0.1

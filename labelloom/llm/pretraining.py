@@ -6,18 +6,34 @@ odds are the sum of its words' odds. That is attention pooling with the logit as
 label best take nearly all of its gradient, and their innocent neighbours none.
 """
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
 from labelloom.llm.gru import Adam
-
-LEARNING_RATE = 0.4
+from labelloom.llm.ragged import bounds_of
 
 # At the start a word is suspect at odds of about 1 to 3,000.
 FIRST_BIAS = -8.0
 
 
+@dataclass(frozen=True)
+class Pretraining:
+    """The schedule of the pretraining, and what keeps it from memorising the texts.
+
+    Every step hides the share `dropout` of each text's words, so that the one word that explains a label best does not
+    leave the others unlearned. The penalties `lasso` and `ridge` are multiplied by the square root of the number of
+    texts with label 1, as the noise in a gradient grows like that.
+    """
+
+    steps: int = 50
+    learning_rate: float = 0.4
+    dropout: float = 0.5
+    lasso: float = 0.004
+    ridge: float = 0.001
+
+
 class Bags(NamedTuple):
     """Texts as lists of their distinct words, and words as lists of feature numbers. No list is empty."""
 
@@ -26,6 +42,12 @@ class Bags(NamedTuple):
     features: np.ndarray
     word_bounds: np.ndarray
 
+    def thinned(self, dropout: float, draw: np.random.Generator) -> "Bags":
+        """These texts without a random share of their words. Each keeps at least one."""
+        kept = draw.random(len(self.words)) >= dropout
+        kept[draw.integers(self.text_bounds[:-1], self.text_bounds[1:])] = True
+        return self._replace(words=self.words[kept], text_bounds=bounds_of(kept)[self.text_bounds])
+
 
 def loss_and_gradient(bags: Bags, labels: np.ndarray, weights: np.ndarray, bias: float) -> tuple:
     """The summed cross-entropy of the texts, its gradient by feature, and its slope in the bias."""
@@ -43,18 +65,18 @@ def loss_and_gradient(bags: Bags, labels: np.ndarray, weights: np.ndarray, bias:
     return (softplus - labels * logits).sum(), d_weights, d_logits.sum()
 
 
-def pretrain(bags: Bags, labels: np.ndarray, size: int, steps: int, lasso: float, ridge: float) -> np.ndarray:
-    """The weights of `size` features after `steps` steps of Adam on all texts, under an elastic-net penalty.
+def pretrain(bags: Bags, labels: np.ndarray, size: int, settings: Pretraining, draw: np.random.Generator) -> np.ndarray:
+    """The weights of `size` features, by steps of Adam on all texts.
 
-    A weight leaves 0 only if its gradient outweighs `lasso`, and stops at 0 rather than change its sign. So a rare
-    word cannot simply memorise the label of its text.
+    A weight leaves 0 only if its gradient outweighs the lasso penalty, and stops at 0 rather than change its sign.
     """
     weights, bias = np.zeros(size), np.array([FIRST_BIAS])
+    lasso, ridge = np.sqrt(labels.sum()) * np.array([settings.lasso, settings.ridge])
     optimiser = Adam({"weights": weights, "bias": bias})
-    for step in range(steps):
-        _, slope, d_bias = loss_and_gradient(bags, labels, weights, bias[0])
+    for step in range(settings.steps):
+        _, slope, d_bias = loss_and_gradient(bags.thinned(settings.dropout, draw), labels, weights, bias[0])
         signs = np.sign(weights)
         slope += np.where(signs == 0, -slope.clip(-lasso, lasso), lasso * signs + ridge * weights)
-        optimiser.step({"weights": slope, "bias": d_bias}, LEARNING_RATE * (1 - step / steps))
+        optimiser.step({"weights": slope, "bias": d_bias}, settings.learning_rate * (1 - step / settings.steps))
         weights[signs * weights < 0] = 0
     return weights

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from labelloom.llm import gru
 from labelloom.llm.joins import lookup_table
-from labelloom.llm.pretraining import Bags, pretrain
+from labelloom.llm.pretraining import Bags, Pretraining, pretrain
 from labelloom.llm.ragged import bounds_of, owners, ranges
 from labelloom.llm.steps import bounded_sample, broadcast_model, id_and_text, map_slices, store
 from labelloom.llm.words import GOLDEN, LOW_BYTES, distinct_per_text, plain_words
@@ -45,9 +45,7 @@ class TrainingSettings:
     toxic_sample: int = 1000
     other_sample: int = 3000
     max_sample_bytes: int = 32 << 10
-    pretraining_steps: int = 50
-    lasso: float = 0.2
-    ridge: float = 0.05
+    pretraining: Pretraining = Pretraining()
     steps: int = 160
     batch_per_class: int = 16
     learning_rate: float = 0.03
@@ -218,8 +216,8 @@ def _train(sample: Encoded, labels: np.ndarray, share: float, settings: Training
     if not all(map(len, classes)):
         model.weights["output"][:] = 0
         return model
-    bags, schedule = sample.bags(model.rows), (settings.pretraining_steps, settings.lasso, settings.ridge)
-    model.embeddings[:, 0] = PRETRAINED_SCALE * pretrain(bags, labels[worded], len(model.embeddings), *schedule)
+    pretrained = pretrain(sample.bags(model.rows), labels[worded], len(model.embeddings), settings.pretraining, draw)
+    model.embeddings[:, 0] = PRETRAINED_SCALE * pretrained
     targets, optimiser = np.repeat(np.float32([0, 1]), settings.batch_per_class), gru.Adam(model.weights)
 
     def draw_windows(by_network: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from labelloom.llm import gru
-from labelloom.llm.pretraining import Bags, loss_and_gradient, pretrain
+from labelloom.llm.pretraining import Bags, Pretraining, loss_and_gradient, pretrain
 from labelloom.llm.ragged import bounds_of
 from labelloom.llm.toxicity import STRIDE, WINDOW, TrainingSettings, encode, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -137,5 +137,13 @@ def test_the_pretraining_loss_and_gradient_equal_the_plain_formula():
 def test_pretraining_blames_the_word_that_toxic_texts_share_and_not_their_rare_ones():
     marks = np.arange(60) % 3 == 0
     texts = [[0, 1, 2 + at] if mark else [1, 2 + at] for at, mark in enumerate(marks)]
-    weights = pretrain(bags_of(texts, [[word] for word in range(62)]), marks, 62, steps=200, lasso=0.2, ridge=0.05)
+    bags = bags_of(texts, [[word] for word in range(62)])
+    settings = Pretraining(steps=200, dropout=0, lasso=0.045, ridge=0.01)
+    weights = pretrain(bags, marks, 62, settings, np.random.default_rng(0))
     assert weights[0] > 4 and abs(weights[2:]).max() < 0.1
+
+
+def test_dropout_leaves_every_text_a_word_of_its_own():
+    texts = [[0, 1, 2], [3], [4, 5]]
+    thinned = bags_of(texts, [[word] for word in range(6)]).thinned(1.0, np.random.default_rng(0))
+    assert thinned.text_bounds.tolist() == [0, 1, 2, 3] and all(word in own for word, own in zip(thinned.words, texts))

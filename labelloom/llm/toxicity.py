@@ -2,7 +2,7 @@
 
 A word enters the network twice: by its own hashed embedding, and by the embeddings of its character n-grams, which
 carry over to spellings that were never seen. These are its only inputs. They are pretrained without the recurrence,
-which lets a few hundred toxic examples suffice, and then trained together with the network. Labels belong to
+which lets a few dozen toxic examples suffice, and then trained together with the network. Labels belong to
 documents, so a document scores as its worst window, in training too.
 """
 

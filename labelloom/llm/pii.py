@@ -21,7 +21,7 @@ from labelloom.llm.steps import id_and_text, store
 
 SPANS = "array<struct<kind: string, start: int, end: int, value: string, replacement: string>>"
 REMOVED = "<removed>"
-SEPARATOR = "\n"
+SEPARATOR = " "
 
 
 def _digits(number: Column) -> Column:
@@ -108,49 +108,69 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """(term, disclosure, replacement) of each lower-case term or generalisation that discloses too much of an entity.
 
     With n counting documents, the share is 1 - log(n(t) / n(c, t)) / log(n / n(c)). An entity that every document
-    mentions holds no information. All counts are over whole documents. As n(c, t) is at most n(c), a term can only
-    disclose too much if n(t) < n(c) * (n / n(c)) ^ (1 - max_disclosure), so commoner terms are never paired with c.
-    Nor is a term that occurs in exactly the documents of some entity, as each name in a list of addresses does: it
-    discloses all of that one, and no other entity can add to that.
+    mentions holds no information. All counts are over whole documents.
+
+    Three bounds spare pairing a term with the entities of its texts, and none changes a result. As n(c, t) is at most
+    n(c), a term can only disclose too much if n(t) < n(c) * (n / n(c)) ^ (1 - max_disclosure). No entity loses more to
+    a term than one found in exactly those of its texts that mention any. So if even that loss is allowed, the term is
+    safe; and if there is such an entity, as for each name in a list of addresses, its loss is the term's disclosure.
     """
-    odds = F.lit(docs.count()) / F.col("n_entity")
-    max_n_term = F.ceil(F.col("n_entity") * F.pow(odds, 1 - policy.max_disclosure))
-    mentions = store(_recurring_mentions(docs, policy).withColumn("max_n_term", max_n_term))
-    rare = _rare_terms(docs, mentions, policy)
-    entity_sets = mentions.where(odds > 1).selectExpr("text_set", "n_entity AS n_term").distinct()
-    inseparable = store(
+    return _revealing_terms(_profiles(docs, F.lit(0), policy), policy)
+
+
+def _profiles(docs: DataFrame, row_key: Column, policy: Policy) -> DataFrame:
+    """Each row's key, text_hash, and distinct entities and terms, stored so that no count has to search a text again.
+
+    The terms are kept as one string, which takes a third of the room of an array.
+    """
+    text = text_or_empty(docs["text"])
+    joined_terms = F.array_join(_distinct_terms(text), SEPARATOR)
+    profiles = docs.select(row_key, F.xxhash64(text), _distinct_entities(text, policy), joined_terms)
+    return store(profiles.toDF("row_key", "text_hash", "entities", "terms"))
+
+
+def _revealing_terms(profiles: DataFrame, policy: Policy) -> DataFrame:
+    n_documents = F.lit(profiles.count())
+
+    def disclosure(together: str, n_entity: str) -> Column:
+        return 1 - F.try_divide(F.log(F.col("n_term") / F.col(together)), F.log(n_documents / F.col(n_entity)))
+
+    max_n_term = F.ceil(F.col("n_entity") * F.pow(n_documents / F.col("n_entity"), 1 - policy.max_disclosure))
+    mentions = store(_recurring_mentions(profiles, policy).withColumn("max_n_term", max_n_term))
+    rare = _rare_terms(profiles, mentions, policy)
+    shared = F.sum("copies").alias("together"), F.count("*").alias("texts")
+    entity_sets = mentions.selectExpr("text_set", "n_entity AS together", "true AS is_reached").distinct()
+    suspects = store(
         rare.groupBy("term", "n_term")
-        .agg(F.bit_xor("text_hash").alias("text_set"))
-        .join(entity_sets, ["text_set", "n_term"], "left_semi")
-        .select("term", F.lit(1.0).alias("disclosure"))
+        .agg(*shared, F.bit_xor("text_hash").alias("text_set"))
+        .withColumn("at_most", disclosure("together", "together"))
+        .where((F.col("texts") >= policy.min_texts) & (F.col("at_most") > policy.max_disclosure))
+        .join(entity_sets, ["text_set", "together"], "left")
+        .select("term", "at_most", "is_reached")
     )
-    undecided = look_up(rare, inseparable, "term", "left", spread_by="text_hash").where("disclosure IS NULL")
-    pairs = (
-        look_up(undecided, mentions.drop("text_set"), "text_hash", spread_by="term")
+    undecided = look_up(rare, suspects.where("is_reached IS NULL").select("term"), "term", spread_by="text_hash")
+    paired = (
+        look_up(undecided, mentions.drop("text_set", "copies"), "text_hash", spread_by="term")
         .where(F.col("n_term") <= F.col("max_n_term"))
         .groupBy("entity", "n_entity", "term", "n_term")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+        .agg(*shared)
         .where(F.col("texts") >= policy.min_texts)
-    )
-    hidden = F.try_divide(F.log(F.col("n_term") / F.col("together")), F.log(odds))
-    revealing = store(
-        pairs.groupBy("term")
-        .agg(F.max(1 - hidden).alias("disclosure"))
-        .union(inseparable)
+        .groupBy("term")
+        .agg(F.max(disclosure("together", "n_entity")).alias("disclosure"))
         .where(F.col("disclosure") > policy.max_disclosure)
     )
+    revealing = store(paired.union(suspects.where("is_reached").select("term", "at_most")))
     broader, unsafe = policy.generalise(F.col("term")), revealing.select(F.col("term").alias("unsafe"))
     replacement = F.coalesce(F.when(F.col("unsafe").isNull(), broader), F.lit(REMOVED)).alias("replacement")
     return revealing.join(unsafe, broader == F.col("unsafe"), "left").select("term", "disclosure", replacement)
 
 
-def _recurring_mentions(docs: DataFrame, policy: Policy) -> DataFrame:
+def _recurring_mentions(profiles: DataFrame, policy: Policy) -> DataFrame:
     """(entity, text_hash, copies, text_set, n_entity) for each different text of the entities in `min_texts` or more.
 
     Entities with the very same texts, as in a list of addresses, give every term the same share, so one stands for all.
     """
-    text = text_or_empty(F.col("text"))
-    seen = _keyed_elements(docs, F.xxhash64(text), _distinct_entities(text, policy)).toDF("text_hash", "entity")
+    seen = profiles.select("text_hash", F.explode("entities").alias("entity"))
     mentions = store(seen.groupBy("text_hash", "entity").agg(F.count("*").alias("copies")))
     recurring = store(
         mentions.groupBy("entity")
@@ -162,22 +182,16 @@ def _recurring_mentions(docs: DataFrame, policy: Policy) -> DataFrame:
     return look_up(mentions, recurring, "entity", spread_by="text_hash")
 
 
-def _rare_terms(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """The distinct (text_hash, term, n_term) of the terms that are rare enough to reveal an entity of their text."""
-    text = text_or_empty(F.col("text"))
-    term = F.explode(_terms_and_generalisations(text, policy)).alias("term")
+def _rare_terms(profiles: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """The distinct (text_hash, copies, term, n_term) of the terms rare enough to reveal an entity of their text."""
+    term = F.explode(_with_generalisations(_stored_terms(), policy)).alias("term")
     loosest = mentions.agg(F.max("max_n_term")).first()[0]
-    counted = docs.select(term).groupBy("term").agg(F.count("*").alias("n_term"))
+    counted = profiles.select(term).groupBy("term").agg(F.count("*").alias("n_term"))
     frequencies = store(counted.where(F.col("n_term").between(policy.min_texts, F.lit(loosest))))
-    bounds = lookup_table(mentions.groupBy("text_hash").agg(F.max("max_n_term").alias("max_n_term")))
-    mentioning = docs.select("text").join(bounds, F.xxhash64(text) == F.col("text_hash"))
-    held = look_up(mentioning.select("text_hash", "max_n_term", term), frequencies, "term", spread_by="text_hash")
-    return store(held.where(F.col("n_term") <= F.col("max_n_term")).select("text_hash", "term", "n_term").distinct())
-
-
-def _keyed_elements(docs: DataFrame, key: Column, of_text: Column) -> DataFrame:
-    """`key` beside each element of an array. Selected in one step, Spark would copy and hash the text per element."""
-    return docs.select(key.alias("key"), "text").select("key", F.explode(of_text))
+    bounds = lookup_table(mentions.groupBy("text_hash", "copies").agg(F.max("max_n_term").alias("max_n_term")))
+    mentioning = profiles.where("size(entities) > 0").join(bounds, "text_hash").select(*bounds.columns, term)
+    held = look_up(mentioning, frequencies, "term", spread_by="text_hash")
+    return store(held.where(F.col("n_term") <= F.col("max_n_term")).drop("max_n_term").distinct())
 
 
 def _located(text: Column, kind: str, pattern: str, replacement: Callable[[Column], Column]) -> Column:
@@ -218,11 +232,15 @@ def _distinct_terms(text: Column) -> Column:
     return F.transform(F.array_distinct(terms(text)), lambda term: F.lower(term))
 
 
-def _terms_and_generalisations(text: Column, policy: Policy) -> Column:
+def _stored_terms() -> Column:
+    return F.when(F.col("terms") != "", F.split("terms", SEPARATOR))
+
+
+def _with_generalisations(own: Column, policy: Policy) -> Column:
     def both(found: Column) -> Column:
         return F.array_union(found, F.transform(found, lambda term: F.coalesce(policy.generalise(term), term)))
 
-    return let(_distinct_terms(text), both)
+    return let(own, both)
 
 
 def _distinct_entities(text: Column, policy: Policy) -> Column:
@@ -257,8 +275,9 @@ def _replaced(text: Column, spans: Column) -> Column:
 def _sanitised(docs: DataFrame, policy: Policy) -> tuple[DataFrame, Column]:
     """`docs` joined with the replacements for each row's own terms, and the struct of its spans and new text."""
     text, row_key = text_or_empty(docs["text"]), F.xxhash64(docs["doc_id"], docs["text"])
-    revealing = store(revealing_terms(docs.select("text"), policy).drop("disclosure"))
-    held = _keyed_elements(docs, row_key, _distinct_terms(text)).toDF("row_key", "term")
+    profiles = _profiles(docs, row_key, policy)
+    revealing = store(_revealing_terms(profiles, policy).drop("disclosure"))
+    held = profiles.select("row_key", F.explode(_stored_terms()).alias("term"))
     own = lookup_table(
         look_up(held, revealing, "term", spread_by="row_key")
         .groupBy("row_key")

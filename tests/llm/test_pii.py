@@ -133,21 +133,52 @@ def test_disclosures_equal_brute_force_over_whole_documents(spark, monkeypatch,
     assert expected["n0ame"] < 1
 
 
-def test_overlapping_address_lists_make_no_pairs_of_every_name_with_every_address(spark, monkeypatch):
-    paired, look_up = [], pii.look_up
+@pytest.fixture
+def paired(monkeypatch):
+    """A list that gains the number of (term, entity) pairs that each run forms."""
+    counts, look_up = [], pii.look_up
 
     def counting(rows, table, key, *how, **options):
         joined = look_up(rows, table, key, *how, **options)
-        paired.extend([joined.count()] if key == "text_hash" else [])
+        counts.extend([joined.count()] if key == "text_hash" else [])
         return joined
 
     monkeypatch.setattr(pii, "look_up", counting)
-    texts = [" ".join(f"user{n}@mail.example" for n in random.Random(at).sample(range(600), 300)) for at in range(20)]
+    return counts
+
+
+def address_lists(users):
+    chosen = (random.Random(at).sample(range(users), users // 2) for at in range(20))
+    return [" ".join(f"user{n}@mail.example" for n in listed) for listed in chosen]
+
+
+def test_overlapping_address_lists_make_no_pairs_of_every_name_with_every_address(spark, paired):
+    texts = address_lists(600)
     found = {row.term: row.disclosure for row in revealing_terms(documents(spark, enumerate(texts))).collect()}
     assert found == {f"user{n}": 1 for n in range(600) if sum(f"user{n}@" in text for text in texts) >= 3}
     assert paired[0] <= 3 * 20 * 300
 
 
+def test_listed_names_that_also_occur_elsewhere_make_no_pairs_either(spark, paired):
+    elsewhere = [f"user{at % 90} wrote {prose(at, 5)}" for at in range(100)]
+    texts = [*address_lists(80), *elsewhere, *(f"mail example {prose(at, 9)}" for at in range(300))]
+    found = {row.term: row.disclosure for row in revealing_terms(documents(spark, enumerate(texts))).collect()}
+    assert found == pytest.approx(disclosures(texts, Policy()))
+    assert 40 < len(found) < 80 and max(found.values()) < 1
+    assert paired == [0]
+
+
+def test_texts_are_read_once_to_be_counted_and_once_to_be_rewritten(spark, letters):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    assert 2 * len(sanitise(letters.mapInArrow(counting, letters.schema)).collect()) == reads.value
+
+
 def test_no_step_repeats_a_text_beside_each_of_its_terms(letters, monkeypatch):
     plans, materialise = [], steps.materialise
 
@@ -159,7 +190,7 @@ def test_no_step_repeats_a_text_beside_each_of_its_terms(letters, monkeypatch):
     sanitise(letters)
     carried = re.findall(r"Generate explode\(.*?(\[[^\[\]]*\])?, false, \[[^\[\]]*\]$", "\n".join(plans), re.MULTILINE)
     assert any("key#" in columns for columns in carried)
-    assert not any("text#" in columns for columns in carried)
+    assert not any("text#" in columns or "terms#" in columns for columns in carried)
 
 
 def test_named_entities_and_a_taxonomy(spark):

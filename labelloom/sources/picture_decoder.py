@@ -1,7 +1,7 @@
 """Decoding picture files with the JVM's native readers, which every executor has.
 
 Spark's `image` source uses the same readers, but cannot take a column and holds all of a picture's pixels at once.
-`PictureDecoder.java` offers them as a SQL function that works strip by strip.
+`PictureDecoder.java` offers them as a SQL function that takes a large picture row by row or strip by strip.
 """
 
 from pyspark.sql import DataFrame
@@ -17,11 +17,12 @@ MAX_RGB_SIDE = 4096
 def decode_pictures(rows: DataFrame, max_side: int = MAX_RGB_SIDE, strip_pixels: int = STRIP_PIXELS) -> DataFrame:
     """Replace `content` by the picture's size, its channels' means and mean squares, and its `rgb` bytes, row by row.
 
-    A picture of any size is decoded, `strip_pixels` at a time, and every pixel counts in the means. In `rgb`, whose
-    rows hold `rgb_width` pixels, a side longer than `max_side` is averaged down to that length; 0 asks for no pixels.
+    A picture of any size is decoded, at most `strip_pixels` at a time, and every pixel counts in the means. Grey levels
+    and printing inks (CMYK) become colours. In `rgb`, whose rows hold `rgb_width` pixels, a side longer than `max_side`
+    is averaged down to that length; 0 asks for no pixels.
 
     All are null if there is a `fault`: 'unreadable' for what is no complete picture, and 'unsupported' for the rare
-    kinds of JPEG that the JVM lacks (arithmetic, lossless, 12-bit, CMYK). Works on streams too.
+    kinds of JPEG that the JVM lacks (arithmetic, lossless, 12-bit). Works on streams too.
     """
     decode = java_function(rows.sparkSession, "PictureDecoder", DECODED)
     decoded = decode("content", F.lit(max_side), F.lit(strip_pixels))

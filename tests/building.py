@@ -105,8 +105,8 @@ def flat_jpeg(width: int, height: int, first_steps: Sequence[int] = (0,)) -> byt
         segment(0xC4, 0x10, 1, *[0] * 15, 0),
         segment(0xDA, len(channels), *(value for channel in channels for value in (channel, 0)), 0, 63, 0),
     ]
-    bits = "".join({0: "00", 1: "1010000000000", -1: "1001111111110"}[step] for step in first_steps).ljust(40, "0")
-    opening = int(bits, 2).to_bytes(5, "big").replace(b"\xff", b"\xff\x00")
+    bits = "".join({0: "00", 1: "1010000000000", -1: "1001111111110"}[step] for step in first_steps).ljust(56, "0")
+    opening = int(bits, 2).to_bytes(7, "big").replace(b"\xff", b"\xff\x00")
     unchanged = bytes(math.ceil(width / 8) * math.ceil(height / 8) * len(channels) // 4 + 1)
     return b"".join([b"\xff\xd8", *header, opening, unchanged, b"\xff\xd9"])
 

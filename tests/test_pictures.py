@@ -3,6 +3,7 @@
 import colorsys
 import json
 import random
+import time
 from functools import partial
 
 import numpy as np
@@ -125,6 +126,28 @@ def test_strips_of_any_height_give_the_same_picture(spark, sound_files):
     assert decode_pictures(files, strip_pixels=500).collect() == decode_pictures(files).collect()
 
 
+def test_a_picture_of_thousands_of_strips_is_not_decoded_anew_for_each(spark):
+    files, started = frame(spark, "content binary", [(flat_jpeg(1000, 20_000, (0, -1, 1)),)]), time.monotonic()
+    assert decode_pictures(files, max_side=0, strip_pixels=1000).first().means == [218, 104, 15]
+    # Strip by strip, this would decode 2 x 10^11 pixels.
+    assert time.monotonic() - started < 60
+
+
+def test_printing_inks_become_colours(spark):
+    def with_transform(content, transform):
+        return content[:2] + b"\xff\xee\x00\x0eAdobe\x00\x64" + bytes([0, 0, 0, 0, transform]) + content[2:]
+
+    inks = flat_jpeg(24, 40, (0, -1, 1, 1))
+    contents = [inks, with_transform(inks, 0), with_transform(inks, 2), inks[:-20]]
+    plain, marked, with_chroma, cut = decoded = decode(spark, contents)
+    assert plain == marked and plain.means == [round(light * 192 / 255) for light in (128, 64, 192)]
+    assert with_chroma.means == [round((255 - ink) * 192 / 255) for ink in (218, 104, 15)]
+    assert plain.rgb == bytes(map(int, plain.means)) * (24 * 40) and cut.fault == "unreadable"
+    files = frame(spark, "content binary", [(content,) for content in contents])
+    assert decode_pictures(files, strip_pixels=170).collect() == decoded
+    assert decode_pictures(files, max_side=7, strip_pixels=170).first().rgb == plain.rgb[: 3 * 7 * 7]
+
+
 def test_long_sides_are_averaged_down_and_every_pixel_counts(spark):
     noise = np.random.default_rng(3).integers(0, 256, (40, 70, 3))
     files = frame(spark, "content binary", [(encode_jpeg(spark, noise),)])

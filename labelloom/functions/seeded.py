@@ -19,6 +19,11 @@ def random_bits(seed: int | str, bits: int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(str(seed)), *keys), 64 - bits)
 
 
+def random_share(seed: int | str, *keys: Column | str) -> Column:
+    """A uniform number from 0 up to, but without, 1."""
+    return random_bits(seed, 53, *keys) / float(1 << 53)
+
+
 def random_below(seed: int | str, limit: Column, *keys: Column | str) -> Column:
     """A uniform whole number from 0 to `limit` - 1."""
-    return F.least(F.floor(random_bits(seed, 53, *keys) / float(1 << 53) * limit), limit - 1)
+    return F.least(F.floor(random_share(seed, *keys) * limit), limit - 1)

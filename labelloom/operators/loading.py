@@ -6,6 +6,7 @@ the plain picture. Requests are narrow, so they travel to the pictures rather th
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from labelloom.functions.targets import multi_label_target
 from labelloom.functions.text import picture_path
+from labelloom.functions.weights import inverse_frequency_weight
 from labelloom.numerics.views import FIRST_RANDOM_PASS, INPUT_SIZE, Renderer, View, view_of_pass
 from labelloom.operators.pictures import (
     AUGMENTATION,
@@ -27,7 +29,8 @@ from labelloom.operators.pictures import (
     tile_means,
     view_seed,
 )
-from labelloom.operators.sampling import DRAWS_PER_EPOCH, draw_epochs
+from labelloom.operators.sampling import DRAWS_PER_EPOCH, weight_column_of
+from labelloom.operators.steady_sampling import steady_draws
 from labelloom.operators.validation import MULTI_LABEL_BATCH
 from labelloom.sizing import tasks_for
 from labelloom.sources.model_store import Body
@@ -80,8 +83,15 @@ def draw_batches(located: DataFrame, epochs: Iterable[int], loading: Loading, se
     """Resample stored, located images by rarity, as a request per draw with its `batch_no` and multi-label target.
 
     Draws are independent, so the order of their numbers already is a shuffle. Each has an augmentation of its own.
+    When images come or go, the others keep their draws and augmentations, save those pushed past the epoch's end.
     """
-    return draw_epochs(located, epochs, loading.batched_draws, seed).select(
+
+    def draw(epoch: int) -> DataFrame:
+        column = weight_column_of(epoch, seed)
+        drawn = steady_draws(located, inverse_frequency_weight(column), loading.batched_draws, f"{seed}:{epoch}")
+        return drawn.withColumns({"epoch": F.lit(epoch), "weight_column": F.lit(column)})
+
+    return reduce(DataFrame.unionByName, map(draw, epochs)).select(
         "epoch",
         "draw_no",
         F.expr(f"int(draw_no div {loading.batch_size:d}) as batch_no"),
@@ -90,7 +100,7 @@ def draw_batches(located: DataFrame, epochs: Iterable[int], loading: Loading, se
         *multi_label_target(),
         *PLACE,
         "digest",
-        view_seed(seed, "epoch", "draw_no"),
+        view_seed(seed, "epoch", "image_id", "turn"),
     )
 
 

@@ -87,6 +87,18 @@ def test_an_epoch_does_not_depend_on_the_stored_order(spark, sample_dir, epoch,
     assert rows_of(epochs.epoch_network_input(spark, str(tmp_path), loading=SMALL_EPOCH).orderBy("draw_no")) == epoch[0]
 
 
+def test_when_some_pictures_are_lost_the_others_keep_their_draws_and_views(spark, sample_dir, epoch, tmp_path):
+    for table in ("trainable_classes", "human_labels"):
+        shutil.copy(table_path(sample_dir, table), tmp_path)
+    files = pq.read_table(table_path(sample_dir, "scene_files"))
+    is_left = [not path.endswith("0.jpg") for path in files["file_path"].to_pylist()]
+    pq.write_table(files.filter(is_left), table_path(str(tmp_path), "scene_files"))
+    later = rows_of(epochs.epoch_network_input(spark, str(tmp_path), loading=SMALL_EPOCH).orderBy("draw_no"))
+    before, after = ([(row["image_id"], row["crop"], row["jitter"]) for row in rows] for rows in (epoch[0], later))
+    kept = [view for view in before if not view[0].endswith("0")]
+    assert len(kept) < len(before) == len(after) and after[: len(kept)] == kept
+
+
 def test_full_batches_hold_the_same_draws(spark, sample_dir, epoch):
     rows, folder = epoch
     options = {"class_slice": ClassSlice("trainable", 0, 20), "loading": Loading(draws=70, batch_size=32, input_size=8)}

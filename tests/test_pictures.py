@@ -295,3 +295,15 @@ def test_a_saved_body_scores_every_picture_and_pass(spark, data_dir, true_pixels
             assert row.features == pytest.approx(pooled, abs=1e-4)
         red, green, blue = row.features
         assert [*row.logits, row.count_output] == pytest.approx([red - green + 0.5, 2 * blue + 1])
+
+
+@pytest.mark.parametrize("mirrored", [False, True])
+def test_a_large_picture_is_resized_without_reading_far_away_pixels(mirrored):
+    pixels, flip = np.random.default_rng(7).integers(0, 256, (700, 900, 3)).astype(float), 1 - 2 * mirrored
+    resized = views.bilinear_weights(700, 200) @ pixels.transpose(2, 0, 1) @ views.bilinear_weights(900, 200).T
+    expected, render = (resized / 255 - MEANS) / STDS, views.Renderer(200)
+    np.testing.assert_allclose(render(pixels, views.View(mirrored))[:, :, ::flip], expected, atol=1e-5)
+    # NaN spoils every sum that it enters, even with a weight of zero.
+    pixels[0] = pixels[:, 0] = np.nan
+    spoilt = render(pixels, views.View(mirrored))[:, :, ::flip]
+    np.testing.assert_allclose(spoilt[:, 100:, 100:], expected[:, 100:, 100:], atol=1e-5)

@@ -307,3 +307,11 @@ def test_a_large_picture_is_resized_without_reading_far_away_pixels(mirrored):
     pixels[0] = pixels[:, 0] = np.nan
     spoilt = render(pixels, views.View(mirrored))[:, :, ::flip]
     np.testing.assert_allclose(spoilt[:, 100:, 100:], expected[:, 100:, 100:], atol=1e-5)
+
+
+def test_an_augmented_view_is_made_from_the_pixels_of_its_crop_alone():
+    pixels, render = gradient(640, 640), views.Renderer(256)
+    view = views.View(True, (50, 60, 220, 210), {"hue": 0.1, "contrast": 0.2})
+    expected = render(pixels, view)
+    pixels[:90] = pixels[550:] = pixels[:, :110] = pixels[:, 550:] = np.nan
+    assert (render(pixels, view) == expected).all()

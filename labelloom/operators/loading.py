@@ -35,7 +35,7 @@ from labelloom.operators.validation import MULTI_LABEL_BATCH
 from labelloom.sizing import tasks_for
 from labelloom.sources.model_store import Body
 from labelloom.sources.picture_decoder import decode_pictures
-from labelloom.sources.picture_index import FETCHES_PER_TASK, PLACE, fetch_content, in_stored_order
+from labelloom.sources.picture_index import FETCHES_PER_TASK, PLACE, fetch_content, in_stored_order, opens_run
 from labelloom.sources.tables import arrow_schema
 
 
@@ -146,16 +146,11 @@ def _render(requests: DataFrame, added: str, size: int, open_step: Callable[[],
 
 
 def _decode_once(ordered: DataFrame) -> DataFrame:
-    """Fetch and decode a picture for the first of the neighbouring requests for it, which `opens` their run."""
+    """Fetch and decode a picture for the first of the neighbouring requests for it, which `opens` their run.
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = [None]
-        for batch in batches:
-            places = [places[-1], *zip(*(batch[name].to_pylist() for name in PLACE))]
-            opens = [place != before for before, place in zip(places, places[1:])]
-            yield batch.append_column("opens", pa.array(opens, pa.bool_()))
-
-    marked = ordered.mapInArrow(mark, ordered.withColumn("opens", F.lit(None).cast("boolean")).schema)
+    All of this happens in the JVM, so a task that goes on to render the pictures needs a single Python worker.
+    """
+    marked = ordered.withColumn("opens", opens_run(ordered.sparkSession))
     fetched = marked.withColumn("content", F.when(F.col("opens"), fetch_content(ordered.sparkSession)))
     checked = fetched.withColumn("as_indexed", F.expr("unhex(sha2(content, 256)) <=> digest"))
     return decode_pictures(checked).select(*marked.columns, "as_indexed", "rgb_width", "rgb")

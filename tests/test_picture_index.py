@@ -1,6 +1,7 @@
 """Fetching pictures through the index, and the features that are stored by their content."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from labelloom import sizing
 from labelloom.numerics.views import FIRST_RANDOM_PASS, Renderer, View, view_of_pass
 from labelloom.operators import feature_store, loading
 from labelloom.operators.feature_store import FeatureStore
+from labelloom.operators.pictures import as_dicts
 from labelloom.plans.project import Project
 from labelloom.sources import picture_index
 from labelloom.sources.model_store import load_body
@@ -142,3 +144,26 @@ def test_features_are_computed_once_per_body_content_and_view(spark, tmp_path, m
     (set(tmp_path.glob("features/*/*/_SUCCESS")) - written).pop().unlink()
     assert computed({"a.jpg": GREY, "b.jpg": LIGHT, "c.jpg": DARK}) == 2
     assert computed({"a.jpg": GREY}, body._replace(digest="retrained")) == 2
+
+
+def test_one_python_worker_renders_a_task_even_if_a_picture_spans_its_partitions(spark, tmp_path):
+    write_files(tmp_path / "table/0.parquet", {"a.jpg": DARK, "b.jpg": LIGHT})
+    entries = index_pictures(spark, str(tmp_path / "table"), str(tmp_path / "index"))
+    rendered = loading.with_input(entries.withColumn("view_seed", F.expr("explode(sequence(1L, 9))")), 4)
+    assert rendered._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
+    rows = rendered.coalesce(1).collect()
+    assert len(rows) == 18
+    for row in rows:
+        pixels = np.full((8, 8, 3), {"a.jpg": 64, "b.jpg": 192}[row.file_path])
+        expected = Renderer(4)(pixels, view_of_pass(FIRST_RANDOM_PASS, row.view_seed))
+        assert row.pixels == pytest.approx(expected.ravel(), abs=1e-5)
+
+
+def test_a_batch_of_pictures_is_not_held_a_second_time_as_objects(spark):
+    batches = arrow_table("number int, rgb binary", [(number, bytes(50_000)) for number in range(200)]).to_batches()
+    tracemalloc.start()
+    try:
+        assert [row["number"] for row in as_dicts(batches)] == list(range(200))
+        assert tracemalloc.get_traced_memory()[1] < 1_000_000
+    finally:
+        tracemalloc.stop()

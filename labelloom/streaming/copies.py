@@ -2,10 +2,11 @@
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+MAX_REMEMBERED_KEYS = 1 << 14
+
 
 def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row to arrive for each value of `keys`."""
@@ -13,15 +14,21 @@ def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per value of `keys` and Arrow batch, in the task that reads them.
+    """Drop the rows whose value of `keys` the task that reads them has seen lately, however short its batches are.
 
     On a stream Spark shuffles every row before it looks for copies, which would send all copies of a row to one task.
     """
     keys = list(keys)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            yield batch.take(numbered.group_by(keys).aggregate([("_row", "min")])["_row_min"].to_numpy())
+            if len(seen) > MAX_REMEMBERED_KEYS:
+                seen.clear()
+            is_new = []
+            for key in zip(*(batch[name].to_pylist() for name in keys)):
+                is_new.append(key not in seen)
+                seen.add(key)
+            yield batch.filter(pa.array(is_new, pa.bool_()))
 
     return stream.mapInArrow(thin, stream.schema)

@@ -19,6 +19,9 @@ from labelloom.streaming.copies import thin_copies
 UNITS_PER_SCORE = 1 << 40
 STATE = "passes binary, sums binary"
 
+# A worker holds two pandas frames for every image until its result rows fill a batch, so batches have to be short.
+IMAGES_AT_ONCE = 256
+
 
 def as_summed(score: float) -> float:
     """A score as the sums see it. A threshold must be taken so, or scores that equal it could come out above it."""
@@ -29,6 +32,7 @@ def running_mean_scores(outputs: DataFrame, activation: str, images: DataFrame)
     """From a stream of one model's usable outputs: the `passes` and mean `scores` of the `images` that a batch changes.
 
     A pass that was seen before changes nothing and gives no row. State never expires, as no row is too late.
+    Start the stream with `batches_of_at_most` `IMAGES_AT_ONCE` rows.
     """
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -43,8 +47,12 @@ def running_mean_scores(outputs: DataFrame, activation: str, images: DataFrame)
             state.update((seen.tobytes(), sums.tobytes()))
             means = sums / (len(seen) * UNITS_PER_SCORE)
             yield pd.DataFrame({"image_id": key[:1], "passes": [len(seen)], "scores": [means]})
+        else:
+            # Without a row to fill the batch, the states of unchanged images would pile up until the task ends.
+            yield pd.DataFrame({"image_id": key[:1], "passes": [0], "scores": [np.zeros(0)]})
 
     distinct = thin_copies(outputs.select("image_id", "tta_pass", "logits"), ["image_id", "tta_pass"])
     by_image = distinct.join(broadcast_if_small(images), "image_id", "left_semi").groupBy("image_id")
     result = "image_id string, passes int, scores array<double>"
-    return by_image.applyInPandasWithState(update, result, STATE, "update", GroupStateTimeout.NoTimeout)
+    updated = by_image.applyInPandasWithState(update, result, STATE, "update", GroupStateTimeout.NoTimeout)
+    return updated.where("passes > 0")

@@ -19,11 +19,12 @@ from labelloom.operators.evaluation import STANDARD_THRESHOLDS
 from labelloom.operators.labels import fold_labels, positive_verdicts
 from labelloom.operators.submissions import label_string
 from labelloom.operators.training_log import current_checkpoints, scored_validations
+from labelloom.session import batches_of_at_most
 from labelloom.sizing import broadcast_if_small
 from labelloom.sources.model_store import load_class_lists
 from labelloom.streaming.copies import drop_copies
 from labelloom.streaming.live_table import LiveTable, keep_current, resumable
-from labelloom.streaming.running_mean import as_summed, running_mean_scores
+from labelloom.streaming.running_mean import IMAGES_AT_ONCE, as_summed, running_mean_scores
 
 
 def track_class_counts(
@@ -64,7 +65,8 @@ def track_predictions(
     means = running_mean_scores(usable, activation, sample_submission.select("image_id"))
     labels = label_string(classes, indexes_above(F.col("scores"), as_summed(threshold)))
     predictions = means.select("image_id", "passes", labels.alias("labels"))
-    live = keep_current(predictions, ["image_id"], output_dir, every)
+    with batches_of_at_most(model_outputs.sparkSession, IMAGES_AT_ONCE):
+        live = keep_current(predictions, ["image_id"], output_dir, every)
 
     unusable = outputs.with_fault(own, heads).where("reason is not null")
     quarantine = resumable(unusable, f"{output_dir}/quarantine_progress", every)

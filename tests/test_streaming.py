@@ -1,19 +1,24 @@
 """Live tables that are fed out of order, stopped inside a batch and resumed."""
 
+import gc
 import os
 import shutil
 from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from labelloom.numerics.head import to_scores
 from labelloom.plans import monitoring
 from labelloom.plans.common_sql import MODELS
 from labelloom.plans.pictures import channel_statistics
+from labelloom.session import BATCH_ROWS_SETTING
 from labelloom.sources.tables import read_table, schema_of, table_path
-from labelloom.streaming import trackers, trackers_sql
+from labelloom.streaming import running_mean, trackers, trackers_sql
+from labelloom.streaming.copies import thin_copies
 from labelloom.streaming.live_table import read_stream
 from labelloom.streaming.running_mean import UNITS_PER_SCORE
 from tests.building import NOON, arrow_table
@@ -126,3 +131,36 @@ def test_an_image_keeps_one_vector_of_state_however_many_passes_and_copies_arriv
     assert [row.table_version for row in live.table.read().collect()] == [1] and live.table.versions() == [0, 1, 2]
     (state,) = spark.read.format("statestore").load(str(tmp_path / "progress")).select("value.groupState.*").collect()
     assert np.frombuffer(state.sums, "<i8") / (200 * UNITS_PER_SCORE) == pytest.approx(means, abs=1e-12)
+
+
+def test_a_worker_holds_few_frames_however_many_images_change_or_repeat(spark, awkward_dir, tmp_path, monkeypatch):
+    def counting(logits, activation):
+        if logits[0, 0]:
+            gc.collect()
+            with (tmp_path / "frames").open("a") as counts:
+                print(sum(type(held) is pd.DataFrame for held in gc.get_objects()), file=counts)
+        return to_scores(logits, activation)
+
+    monkeypatch.setattr(running_mean, "to_scores", counting)
+    session, images = spark.newSession(), [f"{number:03d}" for number in range(900)]
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    (tmp_path / "outputs").mkdir()
+    for delivery in range(2):
+        rows = [(image, "slice_lo", 0, [0.0] * 6, 1.0, NOON) for image in images]
+        rows.append(("last", "slice_lo", delivery, [1.0] * 6, 1.0, NOON))
+        pq.write_table(arrow_table(schema_of("model_outputs"), rows), tmp_path / f"outputs/{delivery}.parquet")
+    stream = read_stream(session, str(tmp_path / "outputs"), "model_outputs", files_per_batch=1)
+    listed = session.createDataFrame(arrow_table("image_id string", [(image,) for image in [*images, "last"]]))
+    heads, configured = read_table(session, awkward_dir, "model_heads"), session.conf.get(BATCH_ROWS_SETTING)
+    found = trackers.track_predictions(stream, heads, listed, str(tmp_path), "slice_lo", 0.5).wait()
+
+    assert dict(found.select("image_id", "passes").collect()) == dict.fromkeys(images, 1) | {"last": 2}
+    assert [int(count) < 600 for count in (tmp_path / "frames").read_text().split()] == [True, True]
+    assert session.conf.get(BATCH_ROWS_SETTING) == configured
+
+
+def test_copies_are_thinned_across_short_batches(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_ROWS_SETTING, 4)
+    rows = session.range(100, numPartitions=1).selectExpr("id", "nullif(id % 3, 2) as key")
+    assert thin_copies(rows, ["key"]).collect() == [(0, 0), (1, 1), (2, None)]

@@ -2,7 +2,7 @@
 
 Every stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder, and works on all that the stage before it
 kept. All but the last return their input's columns, extra ones included. Every stage reads very long texts whole, and
-gives no rows for no rows.
+gives no rows for no rows. Those that pass texts to Python make the session `send_small_batches`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from labelloom.llm.jaccard_join import drop_near_duplicates
 from labelloom.llm.pii import sanitise_in_place
 from labelloom.llm.quality import drop_low_quality
 from labelloom.llm.queries import ENCODING_RANKS
+from labelloom.llm.steps import send_small_batches
 from labelloom.llm.tables import read_documents, read_table
 from labelloom.llm.vocabulary import read_ranks, tokenizer_file
 from labelloom.session import fresh_folder
@@ -32,6 +33,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Null and empty texts link with nothing. Of rows with one doc_id the longest stays, and rows without one all stay.
     """
+    send_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -40,6 +42,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Null and empty texts stay. Rows with a null or repeated doc_id are each judged by their own text.
     """
+    send_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -58,6 +61,7 @@ def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row gives a row, repeated or not. A null text is encoded as the empty one, and other columns are ignored.
     """
+    send_small_batches(spark)
     return round_trip(docs, read_ranks(tokenizer_file(ENCODING_RANKS)))
 
 

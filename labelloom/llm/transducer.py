@@ -8,13 +8,13 @@ is written as soon as all paths agree on it, after a lookahead that depends on t
 
 import marshal
 import struct
-from array import array
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from labelloom.llm.byte_pool import BytePool
 from labelloom.llm.lazy_table import LazyTable
 from labelloom.llm.pieces import MAX_LOCK_STEP_BYTES, lock_step
 from labelloom.llm.ragged import bounds_of, from_binary, run_starts, to_binary
@@ -36,10 +36,9 @@ class Transducer:
 
     def __init__(self, vocabulary: Vocabulary, max_states: int = 320_000):
         self.vocabulary, self.max_states = vocabulary, max_states
-        self._packed = {token: struct.pack("<I", token_id) for token, token_id in vocabulary.ids.items()}
         self._unfinished = {vocabulary.beginnings.get(beginning[:-1]) for beginning in vocabulary.beginnings} - {None}
         # With a rank file, a piece that is a token is that token, whatever its merges give.
-        whole = self._packed if vocabulary.merges is None else {}
+        whole = {token: self._packed(token) for token in vocabulary.ids} if vocabulary.merges is None else {}
         self._whole, self._whole_ids = (pa.array(list(side), pa.large_binary()) for side in (whole, whole.values()))
         self._arcs = LazyTable(bits=20)
         self._forget()
@@ -57,15 +56,18 @@ class Transducer:
         """Build the arc for a byte or `END_OF_PIECE`: the next state, and the ids that it writes."""
         paths = marshal.loads(self._paths[state // INPUTS])
         if symbol == END_OF_PIECE:
-            return 0, b"".join(map(self._packed.get, paths[-1][1:-1]))
+            return 0, b"".join(map(self._packed, paths[-1][1:-1]))
         paths, written = self._advance(paths, bytes((symbol,))), b""
         while len(paths[0]) > 2:
             if len({path[1] for path in paths}) > 1:
                 # No path can still end a token next to the written one, so states that differ only in it are one.
                 return self._state_of([(b"", *path[1:]) for path in paths]), written
-            paths, written = [path[1:] for path in paths], written + self._packed[paths[0][1]]
+            paths, written = [path[1:] for path in paths], written + self._packed(paths[0][1])
         return self._state_of(paths), written
 
+    def _packed(self, token: bytes) -> bytes:
+        return struct.pack("<I", self.vocabulary.ids[token])
+
     def _run_many(self, pieces: pa.Array) -> pa.Array:
         if len(self._paths) > self.max_states:
             self._forget()
@@ -75,8 +77,7 @@ class Transducer:
         for at in lock_step(bounds[:-1], np.diff(bounds)):
             arcs = self._arcs.get(states[: len(at)] + symbols[at], self._numbered_arc)
             states, outputs[at] = arcs >> 32, arcs & 0xFFFFFFFF
-        written = to_binary(bytes(self._written), np.array(self._written_bounds)).take(outputs)
-        data, written_bounds = from_binary(written)
+        data, written_bounds = from_binary(self._outputs.take(outputs))
         return to_binary(data, written_bounds[bounds])
 
     def _run_one(self, piece: bytes) -> bytes:
@@ -91,8 +92,7 @@ class Transducer:
         return bytes(written)
 
     def _forget(self, keep: Paths = START) -> int:
-        self._paths, self._states = [], {}
-        self._outputs, self._written, self._written_bounds = {}, bytearray(), array("q", [0])
+        self._paths, self._outputs = BytePool(), BytePool()
         self._arcs.clear()
         self._state_of(START)
         return self._state_of(keep)
@@ -100,19 +100,11 @@ class Transducer:
     def _numbered_arc(self, key: int) -> int:
         """An arc as one integer: the next state, and below it the number of what it writes."""
         state, ids = self.step(key, key % INPUTS)
-        if ids not in self._outputs:
-            self._outputs[ids] = len(self._outputs)
-            self._written += ids
-            self._written_bounds.append(len(self._written))
-        return state << 32 | self._outputs[ids]
+        return state << 32 | self._outputs.number_of(ids)
 
     def _state_of(self, paths: Paths) -> int:
         # Flat bytes take a third of the memory of nested tuples. This format gives equal bytes for equal values.
-        flat = marshal.dumps(paths, 2)
-        state = self._states.setdefault(flat, len(self._paths) * INPUTS)
-        if len(self._states) > len(self._paths):
-            self._paths.append(flat)
-        return state
+        return self._paths.number_of(marshal.dumps(paths, 2)) * INPUTS
 
     def _advance(self, paths: Paths, byte: bytes) -> Paths:
         """The paths that can read `byte`, from the deepest in the trie to the one that is then back at the root."""

@@ -36,37 +36,41 @@ class Vocabulary:
         if known is None:
             if len(self._neighbours) >= MAX_REMEMBERED_PAIRS:
                 self._neighbours.clear()
-            known = self._history(token)[-1][0] == token and (not previous or self._stay_apart(previous, token))
+            known = self._history(token)[-3] == token and (not previous or self._stay_apart(previous, token))
             self._neighbours[previous, token] = known
         return known
 
     def _rank(self, left: bytes, right: bytes) -> float:
         return self.ids.get(left + right, math.inf) if self.merges is None else self.merges.get((left, right), math.inf)
 
-    def _history(self, token: bytes) -> list[tuple[bytes, bytes, float]]:
-        """The first part, the last part and the rank of the next merge, at each stage of merging a token's bytes."""
+    def _history(self, token: bytes) -> tuple[bytes | float, ...]:
+        """The first part, the last part and the rank of the next merge, at each stage of merging a token's bytes.
+
+        The stages lie end to end and point at the vocabulary's own strings, so a history is a single new object.
+        """
         if token not in self._histories:
-            parts, stages = [bytes([byte]) for byte in token], []
-            while not stages or stages[-1][2] < math.inf:
+            parts, stages = [self.beginnings[bytes([byte])] for byte in token], []
+            while not stages or stages[-1] < math.inf:
                 rank, at = min(zip(map(self._rank, parts, parts[1:]), range(len(parts))), default=(math.inf, 0))
-                stages.append((parts[0], parts[-1], rank))
-                parts[at : at + 2] = [b"".join(parts[at : at + 2])]
-            self._histories[token] = stages
+                stages += parts[0], parts[-1], rank
+                parts[at : at + 2] = [self.beginnings[b"".join(parts[at : at + 2])]]
+            self._histories[token] = tuple(stages)
         return self._histories[token]
 
     def _stay_apart(self, left: bytes, right: bytes) -> bool:
         """Replay both tokens' merges by rank, the leftmost first, and see whether one across their border cuts in."""
-        lefts, rights = iter(self._history(left)), iter(self._history(right))
-        (_, last, left_rank), (first, _, right_rank) = next(lefts), next(rights)
+        lefts, rights, on_left, on_right = self._history(left), self._history(right), 0, 0
         while True:
+            last, left_rank = lefts[on_left + 1], lefts[on_left + 2]
+            first, right_rank = rights[on_right], rights[on_right + 2]
             if left_rank > self._rank(last, first) <= right_rank:
                 return False
             if left_rank == right_rank == math.inf:
                 return True
             if left_rank <= right_rank:
-                _, last, left_rank = next(lefts)
+                on_left += 3
             else:
-                first, _, right_rank = next(rights)
+                on_right += 3
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -6,6 +6,7 @@ from functools import partial
 from hashlib import sha256
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -102,3 +103,16 @@ def test_each_stage_keeps_extra_columns_and_treats_odd_rows_as_stated(spark, tmp
     assert ids == [[0, 1, 1, 2, 5, 6], [0, 1, 3, 4, 5, 6], [0, 1, 1, 2, 3, 4, 6], *[[0, 1, 1, 2, 3, 4, 5, 6]] * 2]
     lengths = dict(kept[-1].select("doc_id", "n_chars").collect())
     assert (lengths[1], lengths[3], lengths[6]) == (len(good), None, len(f"{prose(3, 30)} <email>"))
+
+
+@pytest.mark.parametrize("own_limit, most", [(None, 3_000_000), ("100k", 200_000)])
+def test_the_pipeline_hands_texts_to_python_in_small_batches(spark, own_limit, most):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    docs = session.range(1000, numPartitions=1).selectExpr("id as doc_id", "repeat('word ', 2000) as text")
+    corpus_pipeline.byte_bpe(session, docs, "")
+    assert max(row.bytes for row in docs.mapInArrow(sizes, "bytes long").collect()) < most

@@ -14,8 +14,8 @@ from labelloom.llm.transducer import Transducer
 from labelloom.llm.vocabulary import Vocabulary
 
 ID_BYTES = 4
-# Large slices repeat more of their pieces, and each distinct piece of a slice is encoded once.
-SLICE_BYTES = 2 << 20
+# Each distinct piece of a slice is encoded once, but the work on a slice takes nearly 40 times its size in memory.
+SLICE_BYTES = 1 << 19
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 # Well-formed UTF-8 by the Unicode Standard: for each lead byte, how many bytes follow and the range of the first.

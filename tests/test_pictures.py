@@ -10,9 +10,11 @@ import numpy as np
 import pytest
 
 from labelloom.numerics import views
+from labelloom.operators.pictures import network_input
 from labelloom.plans import pictures
 from labelloom.plans.ingest import import_pictures
 from labelloom.sources.picture_decoder import decode_pictures
+from labelloom.sources.view_renderer import render_views
 from tests.building import NOON, encode_jpeg, flat_jpeg, frame, relu_as_onnx, reported_view, write_tables
 from tests.comparing import assert_same_table, rows_of, side_by_side, sql_rows
 
@@ -315,3 +317,32 @@ def test_an_augmented_view_is_made_from_the_pixels_of_its_crop_alone():
     expected = render(pixels, view)
     pixels[:90] = pixels[550:] = pixels[:, :110] = pixels[:, 550:] = np.nan
     assert (render(pixels, view) == expected).all()
+
+
+@pytest.mark.parametrize("size, tiles", [(256, 4), (50, None), (1, None)])
+def test_views_are_the_same_in_the_jvm_as_in_python(spark, size, tiles):
+    noise, side = np.random.default_rng(8), tiles or size
+    sources = [noise.integers(0, 256, (*shape, 3), np.uint8) for shape in [(1, 1), (9, 14), (700, 333), (64, 2)]]
+    sources += [sources[1] // 128 * 255, sources[1][:, :, :1].repeat(3, axis=2)]
+    by_order = {tuple(view.jitter): view for view in map(partial(views.view_of_pass, 2), range(500))}
+    cases = [(pixels, view) for view in [views.View(), views.View(True), *by_order.values()] for pixels in sources]
+    drawn = ("crop", "jitter", "jitter_order")
+    rows = [
+        (case, pixels.tobytes(), pixels.shape[1], view.mirrored, *map(view.augmentation().get, drawn))
+        for case, (pixels, view) in enumerate(cases)
+    ]
+    schema = """case_no int, rgb binary, rgb_width int,
+        mirrored boolean, crop array<int>, jitter array<double>, jitter_order array<int>"""
+    rendered = render_views(frame(spark, schema, rows), size, tiles).toArrow().sort_by("case_no")["pixels"]
+    for (pixels, view), found in zip(cases, rendered, strict=True):
+        expected = views.Renderer(size)(pixels, view).reshape(3, side, size // side, side, -1).mean((2, 4), float)
+        np.testing.assert_allclose(found.values, expected.ravel(), atol=1e-5)
+
+
+def test_network_input_is_rendered_once_and_no_pixels_go_to_python(spark, data_dir):
+    rendered = network_input(spark.read.parquet(f"{data_dir}/image_files.parquet"), range(3), 1, tiles=4)
+    sound = rendered.where("pixels is not null")
+    steps = sound._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not any("rgb" in step for step in steps if "MapInArrow" in step)
+    assert [sum(name in step for step in steps) for name in ("picturedecoder", "viewrenderer")] == [1, 1]
+    assert {(row.tta_pass, row.mirrored is None) for row in sound.collect()} == {(0, True), (1, True), (2, False)}

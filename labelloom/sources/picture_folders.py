@@ -14,11 +14,13 @@ import json
 import math
 import os
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import product
+from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache, partial
+from itertools import groupby, islice, product
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -35,6 +37,13 @@ MAX_LISTERS = 16
 FILES_PER_BATCH = 4096
 BYTES_PER_BATCH = 1 << 24
 
+# The disk is asked for this many bytes of each of this many files before the first of them is read.
+FILES_AHEAD = 64
+BYTES_AHEAD = 1 << 16
+
+# Most files may lie in one folder, so up to this many folders are each listed by all cores.
+FOLDERS_ON_ALL_CORES = 2
+
 # Opening a file costs about as much as reading this many bytes.
 OPENING_BYTES = 1 << 14
 
@@ -86,46 +95,82 @@ class _FolderReader(DataSourceReader):
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
         if partition is None:
             return iter(())
-        uri, own, shares = partition.value
-
-        def is_own(name: str) -> bool:
-            return name.endswith(self._ending) and zlib.crc32(os.fsencode(name)) % shares == own
-
-        return _in_batches(_list(uri, is_own), self._layout)
+        return _in_layout(_list(*partition.value, self._ending), self._layout)
 
 
-def _list(uri: str, is_own: Callable[[str], bool]) -> Iterator[dict]:
+def _list(uri: str, own: int, shares: int, ending: str) -> Iterator[pa.RecordBatch]:
+    """The `LISTING` of one of the `shares` of a folder."""
     system, path = task_file_system(uri.rstrip("/"))
-
-    def row(name: str, size: int, nanoseconds: int) -> dict:
-        file_path = f"{path.rpartition('/')[2]}/{name}"
-        return {"file_path": file_path, "folder_uri": uri, "n_bytes": size, "modified_at": nanoseconds // 1000}
-
     if isinstance(system, LocalFileSystem):
-        with os.scandir(path) as entries:
-            for entry in (entry for entry in entries if is_own(entry.name) and entry.is_file()):
-                yield row(entry.name, entry.stat().st_size, entry.stat().st_mtime_ns)
+        files = _scan_mounted(path, own, shares, ending)
     else:
         found = (entry for entry in system.get_file_info(FileSelector(path)) if entry.is_file)
-        yield from (row(entry.base_name, entry.size, entry.mtime_ns) for entry in found if is_own(entry.base_name))
-
-
-def _in_batches(files: Iterable[dict], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Listed files in batches of bounded size, with their `content` if the layout has that column."""
-    folders, rows, size = {}, [], 0
-    for file in files:
-        if "content" in layout.names:
-            uri = file["folder_uri"]
-            system, path = folders[uri] = folders.get(uri) or task_file_system(uri)
-            with system.open_input_stream(f"{path}/{file['file_path'].rpartition('/')[2]}", None) as stream:
-                file["content"] = stream.read()
-            size += len(file["content"])
-        rows.append(file)
-        if size >= BYTES_PER_BATCH or len(rows) == FILES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(rows, layout)
-            rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, layout)
+        files = ((entry.base_name, entry.size, entry.mtime_ns) for entry in found if entry.base_name.endswith(ending))
+    folder = path.rpartition("/")[2]
+    while group := list(islice(files, FILES_PER_BATCH)):
+        names, sizes, times = zip(*group)
+        yield pa.record_batch(
+            {
+                "file_path": pa.array([f"{folder}/{name}" for name in names], pa.string()),
+                "folder_uri": pa.repeat(uri, len(names)),
+                "n_bytes": pa.array(sizes, pa.int64()),
+                "modified_at": pa.array([nanoseconds // 1000 for nanoseconds in times], pa.timestamp("us")),
+            }
+        )
+
+
+def _scan_mounted(path: str, own: int, shares: int, ending: str) -> Iterator[tuple[str, int, int]]:
+    """Name, size and time of the files whose name has the `ending` and hashes to the share `own`."""
+    suffix = os.fsencode(ending)
+    with os.scandir(os.fsencode(path)) as entries:
+        for entry in entries:
+            if zlib.crc32(entry.name) % shares == own and entry.name.endswith(suffix) and entry.is_file():
+                found = entry.stat()
+                yield os.fsdecode(entry.name), found.st_size, found.st_mtime_ns
+
+
+def _in_layout(listing: Iterable[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The layout's columns of listed files, whose `content` is read only if it is among them."""
+    for batch in _with_content(listing) if "content" in layout.names else listing:
+        yield pa.record_batch([batch[field.name].cast(field.type) for field in layout], schema=layout)
+
+
+def _with_content(listing: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Listed files with their `content`, in batches of bounded size."""
+    locate = lru_cache(task_file_system)
+    for batch in listing:
+        files = zip(batch["folder_uri"].to_pylist(), batch["file_path"].to_pylist())
+        start, contents, size = 0, [], 0
+        for uri, own in groupby(files, itemgetter(0)):
+            system, folder = locate(uri)
+            for content in _read(system, (f"{folder}/{path.rpartition('/')[2]}" for _, path in own)):
+                contents.append(content)
+                size += len(content)
+                end = start + len(contents)
+                if size >= BYTES_PER_BATCH or len(contents) == FILES_PER_BATCH or end == batch.num_rows:
+                    columns = [*batch[start:end].columns, pa.array(contents, pa.binary())]
+                    start, contents, size = end, [], 0
+                    yield pa.record_batch(columns, [*batch.schema.names, "content"])
+
+
+def _read(system: FileSystem, paths: Iterator[str]) -> Iterator[bytes]:
+    """The content of each file. Mounted ones are asked for in groups, so their waits for the disk overlap."""
+    if not isinstance(system, LocalFileSystem) or not hasattr(os, "posix_fadvise"):
+        for path in paths:
+            with system.open_input_stream(path, None) as stream:
+                yield stream.read()
+        return
+    while group := list(islice(paths, FILES_AHEAD)):
+        opened = []
+        try:
+            for path in group:
+                opened.append(os.open(path, os.O_RDONLY))
+                os.posix_fadvise(opened[-1], 0, BYTES_AHEAD, os.POSIX_FADV_WILLNEED)
+            for file in opened:
+                yield b"".join(iter(partial(os.read, file, BYTES_AHEAD), b""))
+        finally:
+            for file in opened:
+                os.close(file)
 
 
 def picture_folders(spark: SparkSession, root: str) -> list[str]:
@@ -138,7 +183,8 @@ def picture_folders(spark: SparkSession, root: str) -> list[str]:
 def list_picture_folders(spark: SparkSession, *folders: str, ending: str = "") -> DataFrame:
     """The `LISTING` of every file of `folders` whose name has the `ending`. No file is opened."""
     spark.dataSource.register(PictureFolders)
-    listers = min(MAX_LISTERS, max(2, math.ceil(spark.sparkContext.defaultParallelism / max(len(folders), 1))))
+    cores = spark.sparkContext.defaultParallelism / max(len(folders) / FOLDERS_ON_ALL_CORES, 1)
+    listers = min(MAX_LISTERS, max(2, math.ceil(cores)))
     reader = spark.read.format(PictureFolders.name()).schema(LISTING).options(ending=ending, listers=listers)
     return reader.load([Folder(spark, folder).uri for folder in folders])
 
@@ -155,9 +201,5 @@ def read_listed(listing: DataFrame) -> DataFrame:
     """
     work = listing.agg(F.sum(F.col("n_bytes") + OPENING_BYTES)).first()[0] or 0
     dealt = listing.repartitionByRange(tasks_for(listing.sparkSession, work, SPLIT_BYTES), "file_path")
-    layout = arrow_schema(schema_of("image_files"))
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _in_batches((file for batch in batches for file in batch.to_pylist()), layout)
-
+    read_files = partial(_in_layout, layout=arrow_schema(schema_of("image_files")))
     return dealt.sortWithinPartitions("file_path").mapInArrow(read_files, schema_of("image_files"))

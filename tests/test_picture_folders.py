@@ -1,12 +1,16 @@
 """Listing and importing real folders. The damaged and misnamed files are made up."""
 
 import hashlib
+import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from labelloom.plans.ingest import import_picture_folders
 from labelloom.plans.pictures import decode_images
+from labelloom.sources import picture_folders
 from labelloom.sources.picture_folders import PictureFolders, list_picture_folders, read_picture_folders
 from labelloom.sources.picture_index import fetch_content, index_pictures
 from labelloom.sources.tables import table_path
@@ -85,3 +89,41 @@ def test_a_root_without_folders_gives_no_rows_and_a_missing_one_is_refused(spark
     assert import_picture_folders(spark, str(tmp_path / "data"), root=str(tmp_path / "bare")).collect() == []
     with pytest.raises(ValueError, match="no folder"):
         import_picture_folders(spark, str(tmp_path / "data"), root=str(tmp_path / "absent"))
+
+
+def read_in_one_task(folder):
+    source = PictureFolders({"path": folder.as_uri(), "listers": "1"})
+    reader = source.reader(StructType.fromDDL("file_path string, modified_at timestamp_ntz, content binary"))
+    return reader.read(*reader.partitions())
+
+
+def test_all_cores_list_a_large_folder_beside_a_small_one(spark, root):
+    listing = list_picture_folders(spark, str(root / "train"), str(root / "test"))
+    tasks = listing.select("file_path", F.spark_partition_id()).collect()
+    assert len({task for path, task in tasks if path.startswith("train/")}) == 3
+
+
+def test_the_disk_is_asked_for_a_group_of_files_before_the_first_is_read(spark, tmp_path, monkeypatch):
+    asked = []
+    monkeypatch.setattr(os, "posix_fadvise", lambda file, *_: asked.append(file))
+    monkeypatch.setattr(picture_folders, "BYTES_PER_BATCH", 1)
+    for number in range(200):
+        (tmp_path / f"{number}.jpg").write_bytes(SOUND)
+    batches = read_in_one_task(tmp_path)
+    assert next(batches).num_rows == 1 and len(asked) == 64
+    assert len(list(batches)) == 199 and len(asked) == 200
+
+
+def test_files_keep_their_bytes_and_times_across_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(picture_folders, "BYTES_PER_BATCH", 300_000)
+    monkeypatch.setattr(picture_folders, "FILES_PER_BATCH", 70)
+    expected = {}
+    for number in range(150):
+        file, content = tmp_path / f"{number}.jpg", b"%03d" % number * (number % 5 * 20_000)
+        file.write_bytes(content)
+        os.utime(file, ns=(0, 1000 * number + 999))
+        expected[f"{tmp_path.name}/{file.name}"] = datetime(1970, 1, 1, microsecond=number), content
+    batches = list(read_in_one_task(tmp_path))
+    rows = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+    assert sorted(rows) == sorted((path, *own) for path, own in expected.items())
+    assert max(batch.nbytes for batch in batches) < 600_000
